@@ -1,0 +1,209 @@
+"""The work of one task: a bounded block of queries against one bounded cell of training rows.
+
+The cell is halved repeatedly into leaves, and a query meets only the leaves that reach into its
+search radius. Matrix products pick out the candidates there. Their distances are then summed
+exactly, feature by feature, so that ties are real ties. All distances here are squared.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+# Covers the rounding error of distances taken from matrix products and of distances to leaves.
+_ROUNDING = 1e-9
+
+# Candidates are thinned out to each query's best whenever this many have piled up.
+_PENDING_CANDIDATES = 1 << 21
+
+# The most numbers in any temporary matrix.
+_TILE = 1 << 18
+
+# Query positions, training positions and their distances.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def halving_cut(points: np.ndarray) -> tuple[int, float] | None:
+    """The widest feature and a value near its median, or None if all points are equal.
+
+    Some points lie at or below the value and some above it.
+    """
+    varies = points.max(axis=0) > points.min(axis=0)
+    if not varies.any():
+        return None
+    few = points[:: max(1, len(points) // 128)]
+    width = np.abs(few - np.median(few, axis=0)).mean(axis=0)
+    feature = int(np.where(varies, width, -1).argmax())
+    values = np.sort(points[:, feature])
+    steps = np.flatnonzero(values[1:] > values[:-1])
+    step = steps[np.abs(steps + 1 - len(values) / 2).argmin()]
+    middle = values[step] / 2 + values[step + 1] / 2
+    return feature, float(middle if values[step] <= middle < values[step + 1] else values[step])
+
+
+@dataclass
+class _Node:
+    """The rows ``order[start:stop]``, which lie in the box from ``low`` to ``high``."""
+
+    start: int
+    stop: int
+    low: np.ndarray
+    high: np.ndarray
+    feature: int = 0
+    cut: float = 0.0
+    halves: tuple[_Node, ...] = ()
+
+    def gap(self, feature: int, values: np.ndarray) -> np.ndarray:
+        """The squared distance of values from the box, along one feature."""
+        return (values - values.clip(self.low[feature], self.high[feature])) ** 2
+
+
+class Cell:
+    """Training vectors prepared for searches of ``k`` neighbours. Earlier rows win ties."""
+
+    def __init__(self, points: np.ndarray, k: int):
+        self.points, self.k = points, k
+        self.leaf_rows = max(4 * k, min(64 * points.shape[1], 512))
+        self.order = np.arange(len(points))
+        self.root = _Node(0, len(points), points.min(axis=0), points.max(axis=0))
+        pending = [self.root]
+        while pending:
+            node = pending.pop()
+            if node.stop - node.start > self.leaf_rows:
+                self._halve(node)
+                pending.extend(node.halves)
+
+    def nearest(self, queries: np.ndarray, radius: np.ndarray, slack: float = 0.0) -> Matches:
+        """Each query's k nearest rows within its radius, sorted by query and then by nearness.
+
+        With ``slack``, leaves farther away than the radius over (1 + slack) are skipped.
+        """
+        first_radius, from_own_leaf = self._first_radius(queries)
+        radius = np.fmin(radius, first_radius)
+        # A query that may not find k rows in its own leaf cannot afford to skip any other.
+        reach = radius * (1 + _ROUNDING) / (1 + slack * from_own_leaf) ** 2
+        best = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+        pending, n_pending = [], 0
+        for leaf, visitors in self._leaves_within(queries, reach):
+            rows = self.order[leaf.start : leaf.stop]
+            for askers, products, norms, error in self._tiles(queries, visitors, rows):
+                limit = radius[askers] + error - norms
+                hits = np.flatnonzero(~(products > limit[:, None]))
+                pending.append((askers[hits // len(rows)], rows[hits % len(rows)]))
+                n_pending += len(hits)
+                if n_pending > _PENDING_CANDIDATES:
+                    best = self._keep_best(queries, best, pending, radius)
+                    pending, n_pending = [], 0
+        return self._keep_best(queries, best, pending, radius)
+
+    def _halve(self, node: _Node) -> None:
+        rows = self.order[node.start : node.stop]
+        halving = halving_cut(self.points[rows])
+        if halving is None:
+            node.stop = node.start + self.k  # Of equal rows, only the first k can be neighbours.
+            return
+        node.feature, node.cut = halving
+        values = self.points[rows, node.feature]
+        start = node.start
+        sides = [(rows[side], values[side]) for side in (values <= node.cut, values > node.cut)]
+        for members, own in sides:
+            half = _Node(start, start + len(members), node.low.copy(), node.high.copy())
+            half.low[node.feature], half.high[node.feature] = own.min(), own.max()
+            self.order[half.start : half.stop] = members
+            node.halves += (half,)
+            start = half.stop
+
+    def _first_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A radius sure to hold k rows, and whether each query's own leaf sufficed to find it."""
+        radius, from_own_leaf = np.full(len(queries), np.inf), np.zeros(len(queries), bool)
+        pending = [(self.root, np.arange(len(queries)))] if len(self.points) >= self.k else []
+        while pending:
+            node, visitors = pending.pop()
+            if node.halves:
+                lower = queries[visitors, node.feature] <= node.cut
+                sides = zip(node.halves, (visitors[lower], visitors[~lower]))
+                pending.extend(side for side in sides if len(side[1]))
+                continue
+            rows = self.order[node.start : node.stop]
+            if 4 * len(rows) >= self.leaf_rows:
+                from_own_leaf[visitors] = True
+            else:
+                start = max(0, min(node.start, len(self.points) - self.leaf_rows))
+                rows = self.order[start : start + self.leaf_rows]
+            for askers, products, norms, error in self._tiles(queries, visitors, rows):
+                products.partition(self.k - 1, axis=1)
+                radius[askers] = products[:, self.k - 1] + norms + error
+        return np.where(np.isfinite(radius), radius, np.inf), from_own_leaf
+
+    def _leaves_within(
+        self, queries: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[_Node, np.ndarray]]:
+        """Each leaf with the queries that belong to it or lie within ``reach`` of its box."""
+        everyone = np.arange(len(queries))
+        outside = ((queries - queries.clip(self.root.low, self.root.high)) ** 2).sum(axis=1)
+        pending = [(self.root, everyone, outside, np.ones(len(queries), bool))]
+        while pending:
+            node, visitors, distance, at_home = pending.pop()
+            if not node.halves:
+                yield node, visitors
+                continue
+            values = queries[visitors, node.feature]
+            other_features = distance - node.gap(node.feature, values)
+            for half, side in zip(node.halves, (values <= node.cut, values > node.cut)):
+                closer, home = other_features + half.gap(node.feature, values), at_home & side
+                goes = home | ~(closer > reach[visitors])
+                if goes.any():
+                    pending.append((half, visitors[goes], closer[goes], home[goes]))
+
+    def _tiles(
+        self, queries: np.ndarray, visitors: np.ndarray, rows: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Slices of the visitors, whose distances to the rows are products + norms ± error."""
+        centre = self.points[rows[0]]
+        targets = self.points[rows] - centre
+        target_norms = np.vecdot(targets, targets)
+        factors = np.vstack([-2 * targets.T, target_norms])
+        step = max(1, _TILE // len(rows))
+        for first in range(0, len(visitors), step):
+            askers = visitors[first : first + step]
+            sources = np.ones((len(askers), len(factors)))
+            offsets = np.subtract(queries[askers], centre, out=sources[:, :-1])
+            norms = np.vecdot(offsets, offsets)
+            yield askers, sources @ factors, norms, _ROUNDING * (norms + target_norms.max())
+
+    def _keep_best(
+        self,
+        queries: np.ndarray,
+        best: Matches,
+        pending: list[tuple[np.ndarray, np.ndarray]],
+        radius: np.ndarray,
+    ) -> Matches:
+        """Merge candidates into the best matches so far, and tighten ``radius`` in place."""
+        if not pending:
+            return best
+        askers, rows = map(np.concatenate, zip(*pending))
+        fresh = askers, rows, self._exact_distances(queries, askers, rows)
+        askers, rows, distances = map(np.concatenate, zip(best, fresh))
+        levels, nearness = np.unique(distances, return_inverse=True)
+        shape = len(queries), max(len(levels), 1), len(self.points)
+        ranking = np.sort(np.ravel_multi_index((askers, nearness, rows), shape))
+        counts = np.bincount(askers, minlength=len(queries))
+        places = np.arange(len(ranking)) - np.repeat(counts.cumsum() - counts, counts)
+        askers, nearness, rows = np.unravel_index(ranking[places < self.k], shape)
+        last = places[places < self.k] == self.k - 1
+        radius[askers[last]] = np.minimum(radius[askers[last]], levels[nearness[last]])
+        return askers, rows, levels[nearness]
+
+    def _exact_distances(
+        self, queries: np.ndarray, askers: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        distances = np.zeros(len(rows))
+        step = max(1, _TILE // (4 * queries.shape[1]))
+        for first in range(0, len(rows), step):
+            part = slice(first, first + step)
+            offsets = queries.take(askers[part], axis=0) - self.points.take(rows[part], axis=0)
+            for squares in (offsets * offsets).T:
+                distances[part] += squares
+        return distances
