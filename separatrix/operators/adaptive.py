@@ -16,7 +16,7 @@ from separatrix.functions.vectors import collect_in_order
 from separatrix.operators.classifiers import Classifier
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup, join_on
-from separatrix.operators.results import risk_summary, union_all
+from separatrix.operators.results import RISK_DECIMALS, risk_summary, union_all
 from separatrix.operators.sampling import repeated_training_sample, require_positive
 from separatrix.operators.trials import Trials
 from separatrix.operators.validation import trial_risks
@@ -51,7 +51,8 @@ def holdout_risk_until_stable(
 
     def summarise(risks: DataFrame) -> DataFrame:
         so_far = over(by, "step, trial", ROWS_SO_FAR)
-        error = f"try_divide(stddev_pop(risk) {so_far}, sqrt(count(risk) {so_far})) AS std_error"
+        ratio = f"try_divide(stddev_pop(risk) {so_far}, sqrt(count(risk) {so_far}))"
+        error = f"round({ratio}, {RISK_DECIMALS}) AS std_error"
         stable = f"trial = {replicates_per_round - 1} AND std_error <= {precision}D"
         return aggregate(
             _up_to_first(risks.selectExpr("*", error), by, "step, trial", stable),

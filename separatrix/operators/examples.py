@@ -17,6 +17,12 @@ BINARY = (0, 1)
 # A label with more values than this is an id or a measurement rather than a class.
 MAX_CLASSES = 1000
 
+# Columns that fitting, predicting and validating add, so a key cannot have one of these names.
+RESERVED_NAMES = frozenset(
+    {"row_id", "features", "label", "n_rows", "mean", "m2", "parts", "counts"}
+    | {"model", "prediction", "score", "probability", "held_out", "trial", "risk"}
+)
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -124,6 +130,8 @@ def require_two_classes(classes: Sequence[int], what: str) -> None:
 def _standard_columns(
     df: DataFrame, vector: str, label: str | None, id_col: str, carried: Sequence[str]
 ) -> DataFrame:
+    if clashes := RESERVED_NAMES.intersection(map(str.lower, carried)):
+        raise ValueError(f"rename the columns {sorted(clashes)}: results use these names")
     return df.selectExpr(
         *quoted(carried),
         f"{quote(id_col)} AS row_id",

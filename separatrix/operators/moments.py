@@ -52,7 +52,7 @@ _Partial = tuple[int, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Moments:
-    """A frame with one row per group and ``label``: ``n``, ``mean`` and the flat matrix ``m2``.
+    """A frame with one row per group and ``label``: ``n_rows``, ``mean`` and the flat matrix ``m2``.
 
     The other attributes are those of the ``Examples`` that it summarises.
     """
@@ -81,7 +81,7 @@ class Moments:
 
     def per_group(self) -> DataFrame:
         """One row per group, with its classes in the array ``parts``."""
-        return aggregate(self.frame, self.by, "collect_list(struct(label, n, mean, m2)) AS parts")
+        return aggregate(self.frame, self.by, "collect_list(struct(label, n_rows, mean, m2)) AS parts")
 
     def solve(self, solver: Solver, columns: Mapping[str, DataType]) -> DataFrame:
         """Run matrix algebra on the statistics of every group, a batch of groups at a time.
@@ -130,13 +130,13 @@ def moments_of_other_segments(examples: Examples, segment: str) -> Moments:
     every_class = f"explode({literal_array(examples.classes, 'int')}) AS label"
     parts = own.per_group().selectExpr("*", every_class)
     parts = parts.selectExpr(*quoted(keys), "get(filter(parts, p -> p.label = label), 0) AS part")
-    whole = class_moments(examples).frame.selectExpr(*quoted(group), "struct(n, mean, m2) AS whole")
-    removed = "struct(-part.n AS n, part.mean AS mean, transform(part.m2, v -> -v) AS m2)"
+    whole = class_moments(examples).frame.selectExpr(*quoted(group), "struct(n_rows, mean, m2) AS whole")
+    removed = "struct(-part.n_rows AS n_rows, part.mean AS mean, transform(part.m2, v -> -v) AS m2)"
     shrunk = f"rest.m2[i * {width + 1}] < {_SAFE_REMAINDER} * whole.m2[i * {width + 1}]"
     rests = materialize(
         Lookup(whole, group)
         .attach(parts)
-        .where("whole.n > coalesce(part.n, 0)")
+        .where("whole.n_rows > coalesce(part.n_rows, 0)")
         .selectExpr("*", f"{removed} AS removed")
         .selectExpr("*", f"IF(part IS NULL, whole, {_combine('whole', 'removed', width)}) AS rest")
         .selectExpr(
@@ -164,10 +164,21 @@ def _native_moments(rows: DataFrame, keys: Sequence[str], width: int) -> DataFra
     positions = range(width)
     columns = rows.selectExpr(*quoted(keys), *(f"features[{i}] AS _x{i}" for i in positions))
     pairs = combinations_with_replacement(positions, 2)
-    cells = {pair: f"covar_pop(_x{pair[0]}, _x{pair[1]}) * count(*)" for pair in pairs}
-    mean = array(f"avg(_x{i})" for i in positions)
-    m2 = array(cells[min(pair), max(pair)] for pair in product(positions, positions))
-    return aggregate(columns, keys, "count(*) AS n", f"{mean} AS mean", f"{m2} AS m2")
+    summary = aggregate(
+        columns,
+        keys,
+        "count(*) AS n_rows",
+        *(f"IF(min(_x{i}) = max(_x{i}), min(_x{i}), avg(_x{i})) AS _mean{i}" for i in positions),
+        *(f"min(_x{i}) < max(_x{i}) AS _varies{i}" for i in positions),
+        *(f"covar_pop(_x{i}, _x{j}) AS _cov{i}_{j}" for i, j in pairs),
+    )
+    # Rounding would give a constant feature a tiny variance, which a classifier then divides by.
+    m2 = array(
+        f"IF(_varies{i} AND _varies{j}, _cov{min(i, j)}_{max(i, j)} * n_rows, 0D)"
+        for i, j in product(positions, positions)
+    )
+    mean = array(f"_mean{i}" for i in positions)
+    return summary.selectExpr(*quoted(keys), "n_rows", f"{mean} AS mean", f"{m2} AS m2")
 
 
 def _matrix_moments(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
@@ -185,7 +196,7 @@ def _matrix_moments(rows: DataFrame, keys: Sequence[str], width: int) -> DataFra
         if partials:
             yield _partials_to_batch(partials, batch.schema, keys)
 
-    schema = extended_schema(rows, keys, {"n": LongType(), "mean": _VECTOR, "m2": _VECTOR})
+    schema = extended_schema(rows, keys, {"n_rows": LongType(), "mean": _VECTOR, "m2": _VECTOR})
     parts = rows.mapInArrow(partial_moments, schema)
     lots = parts.selectExpr("*", f"spark_partition_id() % {_MERGE_LOTS} AS _lot")
     return _merge(_merge(lots, [*keys, "_lot"], width), keys, width)
@@ -211,13 +222,13 @@ def _partials_to_batch(
         key: pa.array(values, schema.field(key).type) for key, values in zip(keys, zip(*partials))
     }
     n, mean, m2 = map(np.array, zip(*partials.values()))
-    return pa.record_batch(columns | {"n": n, "mean": to_lists(mean), "m2": to_lists(m2)})
+    return pa.record_batch(columns | {"n_rows": n, "mean": to_lists(mean), "m2": to_lists(m2)})
 
 
 def _merge(parts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Merge the few partial moments of each key, in an order that does not depend on the run."""
-    lists = aggregate(parts, keys, "sort_array(collect_list(struct(n, mean, m2))) AS parts")
-    first = "CAST(get(parts, 0) AS struct<n: bigint, mean: array<double>, m2: array<double>>)"
+    lists = aggregate(parts, keys, "sort_array(collect_list(struct(n_rows, mean, m2))) AS parts")
+    first = "CAST(get(parts, 0) AS struct<n_rows: bigint, mean: array<double>, m2: array<double>>)"
     step = f"(so_far, part) -> {_combine('so_far', 'part', width)}"
     merged = f"aggregate(slice(parts, 2, size(parts)), {first}, {step})"
     return lists.selectExpr(*quoted(keys), f"inline(array({merged}))")
@@ -225,14 +236,14 @@ def _merge(parts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
 
 def _combine(a: str, b: str, width: int) -> str:
     """The moments of two structs of moments together."""
-    share = f"({b}.n / ({a}.n + {b}.n))"
+    share = f"({b}.n_rows / ({a}.n_rows + {b}.n_rows))"
 
     def step(position: str) -> str:
         return f"({b}.mean[{position}] - {a}.mean[{position}])"
 
-    between = f"{step(f'int(i DIV {width})')} * {step(f'i % {width}')} * {a}.n * {share}"
+    between = f"{step(f'int(i DIV {width})')} * {step(f'i % {width}')} * {a}.n_rows * {share}"
     return (
-        f"struct({a}.n + {b}.n AS n,"
+        f"struct({a}.n_rows + {b}.n_rows AS n_rows,"
         f" transform({a}.mean, (v, i) -> v + {step('i')} * {share}) AS mean,"
         f" transform({a}.m2, (v, i) -> v + {b}.m2[i] + {between}) AS m2)"
     )
@@ -245,7 +256,7 @@ def _statistics(parts: pa.ListArray, classes: Sequence[int], width: int) -> Clas
     slots = groups, np.searchsorted(classes, to_vector(flat.field("label")))
     count = np.zeros(shape, np.int64)
     mean, m2 = np.zeros((*shape, width)), np.zeros((*shape, width, width))
-    count[slots] = to_vector(flat.field("n"))
+    count[slots] = to_vector(flat.field("n_rows"))
     mean[slots] = to_tensor(flat.field("mean"), width)
     m2[slots] = to_tensor(flat.field("m2"), width, width)
     return ClassStatistics.without_overflow(count, mean, m2)

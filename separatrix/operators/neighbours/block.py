@@ -184,7 +184,9 @@ class Cell:
         if not pending:
             return best
         askers, rows = map(np.concatenate, zip(*pending))
-        fresh = askers, rows, self._exact_distances(queries, askers, rows)
+        distances = self._exact_distances(queries, askers, rows)
+        within = distances <= radius[askers]
+        fresh = askers[within], rows[within], distances[within]
         askers, rows, distances = map(np.concatenate, zip(best, fresh))
         levels, nearness = np.unique(distances, return_inverse=True)
         shape = len(queries), max(len(levels), 1), len(self.points)

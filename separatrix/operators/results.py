@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from separatrix.functions.sql import Scalar, aggregate, literal, over, quote, quoted
 from separatrix.functions.vectors import collect_in_order
 
-# Summaries are rounded here so that the order of summation cannot break a tie between models.
-_DECIMALS = 13
+# Summaries of risks are rounded here, so that the order of summation cannot break an exact tie.
+RISK_DECIMALS = 13
 
 
 def risk_summary(
@@ -34,8 +34,8 @@ def risk_summary(
         by,
         "count(*) AS n_runs",
         f"count(*) - count({risk}) AS n_failed",
-        f"round(avg({risk}), {_DECIMALS}) AS mean_risk",
-        f"round(stddev_pop({risk}), {_DECIMALS}) AS std_risk",
+        f"round(avg({risk}), {RISK_DECIMALS}) AS mean_risk",
+        f"round(stddev_pop({risk}), {RISK_DECIMALS}) AS std_risk",
         *listing,
         *measures,
     )

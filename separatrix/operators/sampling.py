@@ -34,6 +34,8 @@ SMALL_STRATUM_ROWS = 4096
 # A cut-off lies outside the searched band with probability below 2 * exp(-_TAIL), about 1e-20.
 _TAIL = 47
 
+_NOT_UNIQUE = "raise_error('cannot meet the quota exactly: row ids must be unique')"
+
 # Maps a row's draw and the number of a cut to the draw by which that cut orders the rows.
 _Ordering = Callable[[str, str], str]
 
@@ -229,8 +231,9 @@ def _sorted_cutoffs(draws: DataFrame, keys: Sequence[str], ordering: _Ordering)
     """Cut-offs of small strata, whose draws are shuffled once however many cuts there are."""
     strata = aggregate(draws, keys, "collect_list(_draw) AS _draws", "first(_ranks) AS _ranks")
     ordered = f"sort_array(transform(_draws, item -> {ordering('item', 'cut')}))"
-    cutoffs = f"transform(_ranks, (place, cut) -> get({ordered}, int(place) - 1)) AS _cutoffs"
-    return strata.selectExpr(*quoted(keys), cutoffs)
+    with_next = f"transform(_ranks, (r, cut) -> IF(r = 0, NULL, slice({ordered}, int(r), 2)))"
+    cutoff = f"IF(pair[0] = get(pair, 1), {_NOT_UNIQUE}, pair[0])"
+    return strata.selectExpr(*quoted(keys), f"transform({with_next}, pair -> {cutoff}) AS _cutoffs")
 
 
 def _banded_cutoffs(draws: DataFrame, keys: Sequence[str], ordering: _Ordering) -> DataFrame:
@@ -251,8 +254,7 @@ def _banded_cutoffs(draws: DataFrame, keys: Sequence[str], ordering: _Ordering)
         "*", f"sum(_rows) {over(cut, '_value NULLS FIRST', ROWS_SO_FAR)} AS _reached"
     )
     found = aggregate(ranked, cut, "max(_value) FILTER (WHERE _reached = _rank) AS _value")
-    failure = "raise_error('cannot meet the quota exactly: row ids must be unique')"
-    cutoff = f"IF(_rank = 0, NULL, coalesce(_value, {failure}))"
+    cutoff = f"IF(_rank = 0, NULL, coalesce(_value, {_NOT_UNIQUE}))"
     return aggregate(found, keys, f"{collect_in_order(cutoff, '_cut')} AS _cutoffs")
 
 

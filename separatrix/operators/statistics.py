@@ -50,14 +50,14 @@ def class_priors(
 def class_means(moments: Moments) -> DataFrame:
     """One row per class and ``feature_index``, with ``n_rows`` and the ``mean``."""
     keys = [*quoted(moments.by), "label"]
-    entries = moments.frame.selectExpr(*keys, "n", "posexplode(mean) AS (feature_index, mean)")
-    return entries.selectExpr(*keys, "feature_index", "n AS n_rows", "mean")
+    entries = moments.frame.selectExpr(*keys, "n_rows", "posexplode(mean) AS (feature_index, mean)")
+    return entries.selectExpr(*keys, "feature_index", "n_rows", "mean")
 
 
 def class_covariance(moments: Moments) -> DataFrame:
     """Each class's sample ``covariance`` of features ``i`` and ``j``; null for a lone row."""
     return _cells(moments).selectExpr(
-        *quoted(moments.by), "label", "i", "j", "n AS n_rows", "try_divide(m2, n - 1) AS covariance"
+        *quoted(moments.by), "label", "i", "j", "n_rows", "try_divide(m2, n_rows - 1) AS covariance"
     )
 
 
@@ -66,14 +66,14 @@ def within_scatter(moments: Moments, ridge: float = 1e-3) -> DataFrame:
 
     ``scatter`` is null unless every class has at least two rows.
     """
-    complete = f"count_if(n >= 2) = {len(moments.classes)}"
-    scatter = f"sum(try_divide(m2, n - 1)) + IF(i = j, {literal(float(ridge))}, 0D)"
+    complete = f"count_if(n_rows >= 2) = {len(moments.classes)}"
+    scatter = f"sum(try_divide(m2, n_rows - 1)) + IF(i = j, {literal(float(ridge))}, 0D)"
     return _matrix(moments, f"IF({complete}, {scatter}, NULL) AS scatter")
 
 
 def pooled_covariance(moments: Moments) -> DataFrame:
     """The ``covariance`` within classes, with divisor rows minus classes; null if that is 0."""
-    return _matrix(moments, "try_divide(sum(m2), sum(n - 1)) AS covariance")
+    return _matrix(moments, "try_divide(sum(m2), sum(n_rows - 1)) AS covariance")
 
 
 def _cells(moments: Moments) -> DataFrame:

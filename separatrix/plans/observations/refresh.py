@@ -6,7 +6,6 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from separatrix.operators.classifiers import Fisher
 from separatrix.operators.lookup import join_on
@@ -37,7 +36,7 @@ def incremental_model_refresh(
     months = fresh.selectExpr("trunc(loaded_on, 'month')").distinct()
     for (month,) in sorted(collect_at_most(months, MAX_MONTHS, "months of loads")):
         apply_month(observations, month, store)
-    return store.read_all(store.parts("models"), StructType.fromDDL(_MODEL_COLUMNS))
+    return store.read_parts("models", _MODEL_COLUMNS)
 
 
 def apply_month(observations: DataFrame, month: date, store: TableStore) -> None:

@@ -13,7 +13,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -77,10 +77,14 @@ class TableStore:
             raise FileNotFoundError(f"no complete table {table!r} in {self.folder}")
         return self.spark.read.parquet(folder)
 
-    def read_all(self, tables: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of those ``tables`` that are complete."""
-        folders = [folder for folder in map(self.location, tables) if folder]
-        return self.spark.read.schema(schema).parquet(*folders)
+    def read_all(self, tables: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
+        """The rows of those ``tables`` that are complete. Given a schema, there may be none."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*filter(None, map(self.location, tables)))
+
+    def read_parts(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """All rows of a table that is written part by part, such as by a stream."""
+        return self.read_all(self.parts(table), schema)
 
     def _next_version(self, table: str) -> str:
         last = max((int(version[1:]) for version in self._versions(table)), default=0)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from separatrix.functions.sql import aggregate
 from separatrix.plans.exports.files import EXPORT_FORMAT
@@ -38,6 +37,6 @@ def stream_exports(
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
     run_stream(read_lines(reader, input_dir), store, publish, every)
     columns = ", ".join(["file_name string", *(f"{name} bigint" for name in _LEDGER)])
-    entries = store.read_all(store.parts("ledger"), StructType.fromDDL(columns))
+    entries = store.read_parts("ledger", columns)
     # The parts of one export may arrive in different batches.
     return aggregate(entries, ["file_name"], *(f"sum({name}) AS {name}" for name in _LEDGER))

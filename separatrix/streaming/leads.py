@@ -51,7 +51,7 @@ def stream_score_leads(
         store.write(f"quarantine/{batch}", unusable_rows(versions, NUMBERS))
 
     run_stream(_versions(spark, data_dir, *NUMBERS), store, publish, every)
-    return store.read_all(store.parts("scores"), schema)
+    return store.read_parts("scores", schema)
 
 
 def _versions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

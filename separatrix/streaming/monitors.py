@@ -22,13 +22,13 @@ def stream_class_moments(
     measures = {
         "mean_x1": "mean[0]",
         "mean_x2": "mean[1]",
-        "var_x1": "try_divide(m2[0], n - 1)",
-        "var_x2": "try_divide(m2[3], n - 1)",
-        "cov_x1_x2": "try_divide(m2[1], n - 1)",
+        "var_x1": "try_divide(m2[0], n_rows - 1)",
+        "var_x2": "try_divide(m2[3], n_rows - 1)",
+        "cov_x1_x2": "try_divide(m2[1], n_rows - 1)",
     }
     keys = ["cohort_id", "label"]
     totals = class_moments(observations).frame.selectExpr(
-        *keys, "n AS n_rows", *(f"{text} AS {name}" for name, text in measures.items())
+        *keys, "n_rows", *(f"{text} AS {name}" for name, text in measures.items())
     )
     current = keep_current(totals, store, "class_statistics", keys, every)
     prior = "n_rows / sum(n_rows) OVER (PARTITION BY cohort_id) AS prior"
