@@ -7,10 +7,20 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+def extended_schema(
+    df: DataFrame, kept: Sequence[str], added: Mapping[str, DataType]
+) -> StructType:
+    """The schema of a task's output: the columns ``kept``, followed by new ones."""
+    types = {name: df.schema[name].dataType for name in kept} | dict(added)
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
 def contiguous(column: ArrowColumn) -> pa.Array:
     """A column as one array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -35,6 +35,20 @@ class ClassStatistics:
         count[overflowed] = mean[overflowed] = m2[overflowed] = 0
         return cls(count, mean, m2)
 
+    @classmethod
+    def of_samples(cls, vectors: np.ndarray, slots: np.ndarray, n_classes: int) -> ClassStatistics:
+        """The statistics of G small samples: vectors (G, n, p) with class positions (G, n)."""
+        member = slots[:, None] == np.arange(n_classes)[:, None]
+        count = member.sum(axis=2)
+        # Measuring from a row of the class keeps the variance of a constant feature exactly zero.
+        origin = np.take_along_axis(vectors, member.argmax(axis=2)[..., None], axis=1)
+        columns = np.ascontiguousarray(vectors.swapaxes(1, 2))
+        offsets = (columns[:, None] - origin[..., None]) * member[:, :, None]
+        shift = offsets.sum(axis=3) / np.maximum(count, 1)[..., None]
+        centred = (offsets - shift[..., None]) * member[:, :, None]
+        mean = (origin + shift) * (count > 0)[..., None]
+        return cls.without_overflow(count, mean, centred @ centred.swapaxes(2, 3))
+
     @property
     def prior(self) -> np.ndarray:
         """Each class's share of its group."""

@@ -59,6 +59,11 @@ def total(terms: Iterable[str]) -> str:
     return _balanced(list(terms) or ["0"], "+")
 
 
+def dot(left: Iterable[str], right: Iterable[str]) -> str:
+    """The sum of the products of two equally long lists of expressions."""
+    return total(f"{a} * {b}" for a, b in zip(left, right, strict=True))
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of conditions; true without any."""
     return _balanced(list(conditions) or ["true"], "AND")

@@ -19,7 +19,7 @@ from separatrix.operators.lookup import Lookup, join_on
 from separatrix.operators.results import RISK_DECIMALS, risk_summary, union_all
 from separatrix.operators.sampling import repeated_training_sample, require_positive
 from separatrix.operators.trials import Trials
-from separatrix.operators.validation import trial_risks
+from separatrix.operators.validation import split_risks, trial_risks
 from separatrix.session import materialize
 
 SIZES_PER_PASS = 3
@@ -46,8 +46,7 @@ def holdout_risk_until_stable(
 
     def measure(planned: DataFrame) -> DataFrame:
         rounds = examples.with_frame(planned, "step")
-        trials = Trials.holdout(rounds, replicates_per_round, test_size, seed)
-        return trial_risks(trials, {"model": classifier})
+        return split_risks(rounds, {"model": classifier}, replicates_per_round, test_size, seed)
 
     def summarise(risks: DataFrame) -> DataFrame:
         so_far = over(by, "step, trial", ROWS_SO_FAR)
@@ -133,7 +132,7 @@ def _run(
     measured = []
     while True:
         measured.append(materialize(measure(planned)))
-        summary = summarise(union_all(measured))
+        summary = materialize(summarise(union_all(measured)))
         steps = _steps_by_group(plan(summary), by)
         if steps.is_empty:
             return summary

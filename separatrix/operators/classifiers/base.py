@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from separatrix.functions.sql import literal_array
-from separatrix.operators.examples import Examples
+from separatrix.operators.examples import Examples, require_two_classes
 
 OUTPUTS = ("prediction", "score", "probability")
 
@@ -29,6 +30,13 @@ class Model(ABC):
 class Classifier(ABC):
     """A way to learn a ``Model``."""
 
+    two_classes_only: ClassVar[bool] = False
+
+    def check_classes(self, classes: Sequence[int]) -> None:
+        """Raise if the classifier cannot tell this many classes apart."""
+        if self.two_classes_only:
+            require_two_classes(classes, type(self).__name__)
+
     @abstractmethod
     def fit(self, train: Examples) -> Model:
         """Fit every group on its labelled rows. A group that cannot be fitted stops no other."""

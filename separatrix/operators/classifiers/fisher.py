@@ -15,10 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from separatrix.functions.matrices import ClassStatistics, diagonal, log_share
-from separatrix.functions.sql import INFINITY, aggregate, literal_array, project, quoted, total
+from separatrix.functions.sql import INFINITY, aggregate, dot, literal_array, project, quoted
 from separatrix.functions.vectors import count_below
-from separatrix.operators.classifiers.rules import Parameters, RuleClassifier, Rules, rule_schema
-from separatrix.operators.examples import Examples, require_two_classes
+from separatrix.operators.classifiers.rules import (
+    Parameters,
+    RuleClassifier,
+    Rules,
+    RuleSql,
+    rule_schema,
+)
+from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup, join_on
 from separatrix.operators.moments import Moments
 from separatrix.operators.roc import min_error_threshold
@@ -26,14 +32,15 @@ from separatrix.session import collect_at_most
 
 MAX_THRESHOLDS = 10_000
 
+# The search for the best cut starts from at most this many bins on either side of the midpoint.
+_MAX_BIN = 4096
+
 
 class _Projection(RuleClassifier):
     """The two discriminants are the threshold and the row's projection."""
 
     ridge: float
-
-    def check_classes(self, classes: Sequence[int]) -> None:
-        require_two_classes(classes, "Fisher's discriminant")
+    two_classes_only = True
 
     def direction(self, statistics: ClassStatistics) -> np.ndarray:
         """The weights (G, p) of the projection."""
@@ -47,10 +54,10 @@ class _Projection(RuleClassifier):
         scores = _project(rule["weights"], vectors)
         return np.stack(np.broadcast_arrays(rule["threshold"][:, None], scores), axis=1)
 
-    def discriminant_sql(self, rule: str, slot: int, width: int) -> str:
+    def discriminant_sql(self, rule: RuleSql, slot: int, features: Sequence[str]) -> str:
         if slot == 0:
-            return f"{rule}.threshold"
-        return total(f"{rule}.weights[{j}] * features[{j}]" for j in range(width))
+            return rule("threshold")
+        return dot([rule(f"weights[{j}]") for j in range(len(features))], features)
 
     def terms(self, width: int, n_classes: int) -> int:
         return width
@@ -127,13 +134,17 @@ class MinErrorFisher(_Projection):
     ridge: float = 1e-8
     min_difference: float = 1e-9
 
-    schema = rule_schema(["weights"], ["threshold"])
+    schema = rule_schema(["weights"], ["threshold", "bins_per_unit"])
 
     def solve(self, statistics: ClassStatistics) -> tuple[Parameters, np.ndarray]:
         weights = self.direction(statistics)
         midpoint = np.vecdot(weights, statistics.mean.mean(axis=1))
         apart = (np.abs(statistics.mean_difference) > self.min_difference).any(axis=1)
-        return {"weights": weights, "threshold": midpoint}, apart & statistics.every_class_has(2)
+        # The distance of the projected means is also the sum of the classes' projected variances.
+        spread = np.sqrt(np.where(apart, np.abs(np.vecdot(weights, statistics.mean_difference)), 1))
+        bins_per_spread = np.minimum(np.sqrt(statistics.count.sum(axis=1)) / 2, _MAX_BIN / 8)
+        rule = {"weights": weights, "threshold": midpoint, "bins_per_unit": bins_per_spread / spread}
+        return rule, apart & statistics.every_class_has(2)
 
     def fit_moments(self, moments: Moments) -> Rules:
         raise ValueError("the cut with the fewest errors needs the training rows, not their moments")
@@ -141,7 +152,9 @@ class MinErrorFisher(_Projection):
     def tune(self, rules: Rules, name: str, train: Examples) -> Rules:
         """Replace the midpoint by the best cut, and record that cut's ``n_errors`` in the rule."""
         scored = rules.predict_each(train.labelled(), ["score"], [name])
-        cuts = min_error_threshold(scored, train.by, train.classes[1])
+        scored = rules.with_parameters(scored, ["threshold", "bins_per_unit"], name)
+        position = f"least(greatest((score - threshold) * bins_per_unit, -{_MAX_BIN}), {_MAX_BIN})"
+        cuts = min_error_threshold(scored, train.by, train.classes[1], bins=f"floor({position})")
         cuts = cuts.selectExpr(*quoted(train.by), "struct(threshold, n_errors) AS _cut")
         rule = F.col(rules.column(name))
         for field in ("threshold", "n_errors"):

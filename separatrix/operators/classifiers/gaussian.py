@@ -6,13 +6,14 @@ unless every class has that many rows; by default an absent class just gets prob
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 from separatrix.functions.matrices import ClassStatistics, Spectrum, diagonal, log_share
-from separatrix.functions.sql import total
-from separatrix.operators.classifiers.rules import Parameters, RuleClassifier, rule_schema
+from separatrix.functions.sql import dot, total
+from separatrix.operators.classifiers.rules import Parameters, RuleClassifier, RuleSql, rule_schema
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,11 @@ class GaussianNB(RuleClassifier):
         precision = 1 / rule["variance"].reshape(*offsets.shape[:2], 1, -1)
         return rule["bias"][..., None] - (precision @ offsets**2)[:, :, 0] / 2
 
-    def discriminant_sql(self, rule: str, slot: int, width: int) -> str:
-        squares = (
-            f"{offset} * {offset} / {rule}.variance[{slot * width + j}]"
-            for j, offset in enumerate(_offsets_sql(f"{rule}.mean", slot, width))
-        )
-        return f"{rule}.bias[{slot}] - {total(squares)} / 2"
+    def discriminant_sql(self, rule: RuleSql, slot: int, features: Sequence[str]) -> str:
+        offsets = _offsets_sql(rule, "mean", slot, features)
+        variances = _row_sql(rule, "variance", slot, len(features))
+        squares = total(f"{x} * {x} / {variance}" for x, variance in zip(offsets, variances))
+        return f"{rule(f'bias[{slot}]')} - {squares} * 0.5D"
 
 
 @dataclass(frozen=True)
@@ -92,12 +92,9 @@ class LDA(RuleClassifier):
         weights = rule["weights"].reshape(len(vectors), -1, vectors.shape[2])
         return rule["bias"][..., None] + weights @ _offsets(rule["origin"], vectors)[:, 0]
 
-    def discriminant_sql(self, rule: str, slot: int, width: int) -> str:
-        products = (
-            f"{rule}.weights[{slot * width + j}] * {offset}"
-            for j, offset in enumerate(_offsets_sql(f"{rule}.origin", 0, width))
-        )
-        return f"{rule}.bias[{slot}] + {total(products)}"
+    def discriminant_sql(self, rule: RuleSql, slot: int, features: Sequence[str]) -> str:
+        weights = _row_sql(rule, "weights", slot, len(features))
+        return f"{rule(f'bias[{slot}]')} + {dot(weights, _offsets_sql(rule, 'origin', 0, features))}"
 
 
 @dataclass(frozen=True)
@@ -147,13 +144,11 @@ class QDA(RuleClassifier):
         whitened = rule["whitening"].reshape(*offsets.shape[:3], -1) @ offsets
         return rule["bias"][..., None] - (whitened**2).sum(axis=2) / 2
 
-    def discriminant_sql(self, rule: str, slot: int, width: int) -> str:
-        offsets = _offsets_sql(f"{rule}.mean", slot, width)
-        axes = (
-            total(f"{rule}.whitening[{row * width + j}] * {x}" for j, x in enumerate(offsets))
-            for row in range(slot * width, (slot + 1) * width)
-        )
-        return f"{rule}.bias[{slot}] - {total(f'pow({axis}, 2)' for axis in axes)} / 2"
+    def discriminant_sql(self, rule: RuleSql, slot: int, features: Sequence[str]) -> str:
+        width, offsets = len(features), _offsets_sql(rule, "mean", slot, features)
+        rows = (_row_sql(rule, "whitening", slot * width + i, width) for i in range(width))
+        squares = total(f"pow({dot(row, offsets)}, 2)" for row in rows)
+        return f"{rule(f'bias[{slot}]')} - {squares} * 0.5D"
 
     def terms(self, width: int, n_classes: int) -> int:
         return width * width * n_classes
@@ -165,5 +160,11 @@ def _offsets(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return columns[:, None] - centres.reshape(len(vectors), -1, vectors.shape[2], 1)
 
 
-def _offsets_sql(centres: str, slot: int, width: int) -> list[str]:
-    return [f"(features[{j}] - {centres}[{slot * width + j}])" for j in range(width)]
+def _row_sql(rule: RuleSql, field: str, row: int, width: int) -> list[str]:
+    """One row of a matrix that a rule stores flat."""
+    return [rule(f"{field}[{row * width + j}]") for j in range(width)]
+
+
+def _offsets_sql(rule: RuleSql, centres: str, slot: int, features: Sequence[str]) -> list[str]:
+    centre = _row_sql(rule, centres, slot, len(features))
+    return [f"({feature} - {value})" for feature, value in zip(features, centre)]

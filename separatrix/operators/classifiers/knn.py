@@ -29,6 +29,11 @@ class KNN(Classifier):
     def __post_init__(self) -> None:
         require_positive(k=self.k)
 
+    @property
+    def quorum(self) -> int:
+        """The fewest training rows with which a vote counts."""
+        return self.k if self.needs_k_rows else 1
+
     def fit(self, train: Examples) -> Model:
         return _Neighbourhood(self, train.labelled())
 
@@ -61,7 +66,7 @@ def vote(
     ``votes``, the winner's number of votes.
     """
     ballots = array(
-        f"struct({literal(name)} AS model, IF(size(labels) >= {c.k if c.needs_k_rows else 1},"
+        f"struct({literal(name)} AS model, IF(size(labels) >= {c.quorum},"
         f" slice(labels, 1, {c.k}), NULL) AS _ballots)"
         for name, c in classifiers.items()
     )

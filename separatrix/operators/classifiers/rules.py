@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import json
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -16,21 +17,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from separatrix.functions.arrow import key_tuples, rows_by_key, to_lists, to_structs, to_tensor
+from separatrix.functions.arrow import (
+    extended_schema,
+    key_tuples,
+    rows_by_key,
+    to_lists,
+    to_structs,
+    to_tensor,
+)
 from separatrix.functions.matrices import ClassStatistics
 from separatrix.functions.sql import array, literal, literal_array, project, quoted
 from separatrix.functions.vectors import argmax, softmax
 from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
-from separatrix.operators.moments import Moments, class_moments, extended_schema
+from separatrix.operators.moments import Moments, class_moments
 from separatrix.sources.store import TableStore
 
 # Beyond this many products per row, matrix products in NumPy beat generated code.
-MAX_NATIVE_TERMS = 200
+MAX_NATIVE_TERMS = 100
+
+# Beyond this many, fused code exceeds the method size that the JVM compiles, and runs 30 times slower.
+MAX_FUSED_TERMS = 24
 
 Parameters = dict[str, np.ndarray]
 
+# Gives the SQL for one number of a rule, such as "bias[1]" or "threshold".
+RuleSql = Callable[[str], str]
+
 
 def rule_schema(arrays: Sequence[str], numbers: Sequence[str] = ()) -> StructType:
     """The type of a rule that consists of flat arrays and single numbers."""
@@ -62,9 +76,6 @@ class RuleClassifier(Classifier):
         rules = _rule_frame({"rule": self}, moments)
         return rules.selectExpr(*quoted(moments.by), "counts", "rule.*")
 
-    def check_classes(self, classes: Sequence[int]) -> None:
-        """Raise if the classifier cannot tell this many classes apart."""
-
     @abstractmethod
     def solve(self, statistics: ClassStatistics) -> tuple[Parameters, np.ndarray]:
         """The fields of ``schema`` for every group, and whether each group's fit succeeded."""
@@ -82,8 +93,8 @@ class RuleClassifier(Classifier):
         """The discriminants (G, K, n) of vectors (G, n, p)."""
 
     @abstractmethod
-    def discriminant_sql(self, rule: str, slot: int, width: int) -> str:
-        """The discriminant of ``features`` for the class at position ``slot``."""
+    def discriminant_sql(self, rule: RuleSql, slot: int, features: Sequence[str]) -> str:
+        """The discriminant of a row for the class at position ``slot``."""
 
     def terms(self, width: int, n_classes: int) -> int:
         """How many products it takes to score one row."""
@@ -167,7 +178,7 @@ class Rules(Model):
         terms = sum(self.classifiers[name].terms(self.width, len(self.classes)) for name in names)
         if terms > MAX_NATIVE_TERMS and self.table.is_small:
             return self._matrix_discriminants(examples, names)
-        return self._native_discriminants(examples, names)
+        return self._native_discriminants(examples, names, fused=terms <= MAX_FUSED_TERMS)
 
     def save(self, store: TableStore, name: str) -> None:
         """Write the rules, with all that is needed to apply them, as one table."""
@@ -190,15 +201,29 @@ class Rules(Model):
         }
         return cls(Lookup(frame, saved["by"]), classifiers, saved["width"], tuple(saved["classes"]))
 
-    def _native_discriminants(self, examples: Examples, names: Sequence[str]) -> DataFrame:
-        arrays = []
+    def _native_discriminants(
+        self, examples: Examples, names: Sequence[str], fused: bool
+    ) -> DataFrame:
+        """Each number of a rule becomes a plain column before the join, which keeps code small."""
+        numbers: dict[str, str] = {}
+
+        def number(rule: str, field: str) -> str:
+            return numbers.setdefault(f"{rule}.{field}", f"_number{len(numbers)}")
+
+        features, arrays = [f"_x{j}" for j in range(self.width)], []
         for name in names:
-            classifier, rule = self.classifiers[name], self.column(name)
-            slots = range(len(self.classes))
-            values = array(classifier.discriminant_sql(rule, slot, self.width) for slot in slots)
-            arrays.append(f"IF({rule} IS NULL, CAST(NULL AS array<double>), {values}) AS {rule}")
-        rows = self.table.attach(examples.frame, "left", [self.column(name) for name in names])
-        return rows.selectExpr(*quoted(_carried_columns(examples)), *arrays)
+            formula = partial(self.classifiers[name].discriminant_sql, partial(number, self.column(name)))
+            values = array(formula(slot, features) for slot in range(len(self.classes)))
+            fitted = numbers.setdefault(f"{self.column(name)} IS NOT NULL", f"_number{len(numbers)}")
+            if not fused:
+                # A lambda takes a projection out of fused code, so that Spark splits it into methods.
+                fitted = f"exists(array({fitted}), flag -> flag)"
+            arrays.append(f"IF({fitted}, CAST({values} AS array<double>), NULL) {self.column(name)}")
+        carried = quoted(_carried_columns(examples))
+        entries = (f"features[{j}] AS {feature}" for j, feature in enumerate(features))
+        columns = [f"{text} AS {alias}" for text, alias in numbers.items()]
+        rows = self.table.attach(examples.frame.selectExpr(*carried, *entries), "left", columns)
+        return rows.selectExpr(*carried, *arrays)
 
     def _matrix_discriminants(self, examples: Examples, names: Sequence[str]) -> DataFrame:
         keys, width, n_classes = self.table.keys, self.width, len(self.classes)

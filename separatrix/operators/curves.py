@@ -14,8 +14,8 @@ from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.classifiers import RuleClassifier
 from separatrix.operators.examples import Examples
 from separatrix.operators.results import risk_summary, union_tagged
-from separatrix.operators.sampling import replicate_samples
-from separatrix.operators.small_samples import MAX_PACKED_VALUES, CurveDesign, packed_sample_risks
+from separatrix.operators.sampling import replicate_samples, sample_candidates
+from separatrix.operators.small_samples import CurveDesign, max_pooled_rows, pooled_risks
 from separatrix.operators.trials import Models, Trials
 from separatrix.operators.validation import (
     NEIGHBOUR_COUNTS,
@@ -42,11 +42,10 @@ def risk_by_segment(
     """
     if not methods or not set(methods) <= set(METHODS):
         raise ValueError(f"methods must be among {METHODS}")
-    packable = all(isinstance(model, RuleClassifier) for model in models.values())
-    if packable and max(design.sizes) * examples.width <= MAX_PACKED_VALUES:
-        for model in models.values():
-            model.check_classes(examples.classes)
-        risks = packed_sample_risks(examples, models, methods, design)
+    if max(design.sizes) <= max_pooled_rows(examples, models):
+        rows, by = examples.labelled().frame, examples.by
+        drawn = sample_candidates(rows, "row_id", design.sizes, design.replicates, design.seed, by)
+        risks = pooled_risks(examples.with_frame(drawn), models, methods, design)
     else:
         risks = _distributed_sample_risks(examples, models, methods, design)
     keys = [*examples.by, "method", "model", "n"]

@@ -108,12 +108,8 @@ class Examples:
         return self.with_frame(Lookup(enough.where("_enough"), self.by).attach(rows).drop("_enough"))
 
     def materialized(self) -> Examples:
-        """Store the rows for repeated passes, in enough partitions to occupy every core."""
-        stored = materialize(self.frame)
-        cores = stored.sparkSession.sparkContext.defaultParallelism
-        if 2 * stored.rdd.getNumPartitions() <= cores:
-            stored = materialize(stored.repartition(cores, "row_id"))
-        return self.with_frame(stored)
+        """The same rows, stored for repeated passes."""
+        return self.with_frame(materialize(self.frame))
 
 
 def unusable_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:

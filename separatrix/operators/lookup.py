@@ -23,36 +23,40 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 class Lookup:
     """A materialized table with a few rows for each value of ``keys``. Null is a key like any."""
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str]):
+    def __init__(self, frame: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()):
         self.frame = materialize(frame)
         self.keys = tuple(keys)
+        self._measures = measures
 
     @cached_property
-    def _size(self) -> Row:
+    def summary(self) -> Row:
+        """The table's ``n_rows`` and ``n_bytes``, and the aggregates asked for as ``measures``."""
         row_bytes = total(_bytes(quote(f.name), f.dataType) for f in self.frame.schema)
-        measures = ["count(*) AS n_rows", f"coalesce(sum(8L + {row_bytes}), 0) AS n_bytes"]
-        return self.frame.selectExpr(*measures).collect()[0]
+        size = ["count(*) AS n_rows", f"coalesce(sum(8L + {row_bytes}), 0) AS n_bytes"]
+        return self.frame.selectExpr(*size, *self._measures).collect()[0]
 
     @property
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return self._size.n_rows == 0
+        return self.summary.n_rows == 0
 
     @property
     def is_small(self) -> bool:
-        """Whether the table's measured size allows a copy on every executor."""
+        """Whether the table is a single row, or measures little enough to copy to every executor."""
+        if not self.keys:
+            return True
         limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
-        return self._size.n_bytes <= int(limit or DEFAULT_BROADCAST_BYTES)
+        return self.summary.n_bytes <= int(limit or DEFAULT_BROADCAST_BYTES)
 
     def attach(
         self, rows: DataFrame, how: str = "inner", columns: Sequence[str] | None = None
     ) -> DataFrame:
-        """Add this table's ``columns``, by default all, to ``rows`` by an inner or left join.
+        """Add this table's columns, or the expressions ``columns``, by an inner or left join.
 
         A small table is broadcast. A large one is joined by shuffle, with the rows of each crowded
         key spread over several tasks.
         """
-        table = self.frame if columns is None else project(self.frame, *self.keys, *columns)
+        table = self.frame if columns is None else self.frame.selectExpr(*quoted(self.keys), *columns)
         if not self.keys:
             return _join_only_row(rows, table, how)
         if self.is_small:

@@ -14,9 +14,9 @@ from itertools import combinations_with_replacement, product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
 
-from separatrix.functions.arrow import rows_by_key, to_lists, to_tensor, to_vector
+from separatrix.functions.arrow import extended_schema, rows_by_key, to_lists, to_tensor, to_vector
 from separatrix.functions.matrices import ClassStatistics
 from separatrix.functions.sql import (
     EARLIER_ROWS,
@@ -33,7 +33,7 @@ from separatrix.operators.lookup import Lookup
 from separatrix.session import materialize
 
 # Up to this width, one built-in covariance per pair of features beats a matrix product in Python.
-NATIVE_WIDTH = 7
+NATIVE_WIDTH = 4
 
 # A task hands over its partial moments once they take this many bytes.
 _PARTIAL_BYTES = 32 << 20
@@ -152,14 +152,6 @@ def moments_of_other_segments(examples: Examples, segment: str) -> Moments:
     return replace(own, frame=frame)
 
 
-def extended_schema(
-    df: DataFrame, kept: Sequence[str], added: Mapping[str, DataType]
-) -> StructType:
-    """The schema of the columns ``kept`` followed by new ones."""
-    types = {name: df.schema[name].dataType for name in kept} | dict(added)
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
-
-
 def _native_moments(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     positions = range(width)
     columns = rows.selectExpr(*quoted(keys), *(f"features[{i}] AS _x{i}" for i in positions))
@@ -197,6 +189,8 @@ def _matrix_moments(rows: DataFrame, keys: Sequence[str], width: int) -> DataFra
             yield _partials_to_batch(partials, batch.schema, keys)
 
     schema = extended_schema(rows, keys, {"n_rows": LongType(), "mean": _VECTOR, "m2": _VECTOR})
+    if len(keys) > 1:  # With many groups, a batch would otherwise hold only a row or two of each.
+        rows = rows.sortWithinPartitions(*quoted(keys))
     parts = rows.mapInArrow(partial_moments, schema)
     lots = parts.selectExpr("*", f"spark_partition_id() % {_MERGE_LOTS} AS _lot")
     return _merge(_merge(lots, [*keys, "_lot"], width), keys, width)

@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-from separatrix.functions.arrow import to_tensor
+from separatrix.functions.arrow import extended_schema, to_tensor
 from separatrix.functions.draws import draw, to_unit
 from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.lookup import Lookup, join_on
-from separatrix.operators.moments import extended_schema
 from separatrix.operators.neighbours.block import halving_cut
 from separatrix.operators.ordered import first_rows
 from separatrix.session import materialize

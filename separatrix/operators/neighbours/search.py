@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from separatrix.functions.arrow import contiguous, to_tensor, to_vector
+from separatrix.functions.arrow import contiguous, extended_schema, to_tensor, to_vector
 from separatrix.functions.sql import INFINITY, aggregate, project, quoted
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup, join_on
-from separatrix.operators.moments import extended_schema
 from separatrix.operators.neighbours.block import Cell
 from separatrix.operators.neighbours.cells import Cells, cut_into_cells
 from separatrix.operators.ordered import first_rows
@@ -113,9 +112,9 @@ class _Search:
         """Deal each cell's queries into blocks, and give every block a copy of the cell."""
         keys = [*self.by, "_cell"]
         spark = queries.sparkSession
-        demand = Lookup(aggregate(queries, keys, "count(*) AS _queries"), keys)
-        n_queries = demand.frame.selectExpr("coalesce(sum(_queries), 0)").collect()[0][0]
-        fair_share = n_queries // spark.sparkContext.defaultParallelism + 1
+        counts = aggregate(queries, keys, "count(*) AS _queries")
+        demand = Lookup(counts, keys, ["coalesce(sum(_queries), 0) AS n_queries"])
+        fair_share = demand.summary.n_queries // spark.sparkContext.defaultParallelism + 1
         n_blocks = f"int(ceil(_queries / {min(max(fair_share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)}))"
         tasks = shuffle_partitions(spark)
 

@@ -26,6 +26,7 @@ from separatrix.operators.ordered import RANGE, in_ranges, running_totals
 from separatrix.session import materialize
 
 _CLASS_TOTALS = ("sum(n_positive) AS n_positive", "sum(n_negative) AS n_negative")
+_HAS_BOTH_LABELS = "n_negative > 0 AND n_positive > 0"
 _TIED_WINS = "n_positive * (n_negative / 2) AS wins"
 _AREA = "try_divide(wins, double(n_positive) * n_negative) AS auc"
 
@@ -87,22 +88,24 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), positive: int = 1) -> D
     )
 
 
-def min_error_threshold(scored: DataFrame, by: Sequence[str] = (), positive: int = 1) -> DataFrame:
+def min_error_threshold(
+    scored: DataFrame, by: Sequence[str] = (), positive: int = 1, bins: str | None = None
+) -> DataFrame:
     """The cut of the rule ``score >= threshold`` with the fewest errors, the lowest on ties.
 
     With the rows ordered by score and then label, the candidates are the midpoints of neighbours
     whose labels differ. Returns ``n_rows``, ``threshold`` and ``n_errors``; the last two are null
     for a group with one class.
+
+    A caller that knows the scale of the scores can pass ``bins``, an expression with some thousands
+    of values at most that never falls as the score rises. The result is the same, but only the rows
+    of the few bins that could hold the best cut are sorted.
     """
-    runs = in_ranges(_score_counts(scored, by, positive), by, ["score"]).selectExpr(
-        "* EXCEPT (score)",
-        "score AS lowest",
-        "score AS highest",
-        "n_negative = 0 AS starts_positive",
-        "n_positive > 0 AS ends_positive",
-        "IF(n_negative > 0 AND n_positive > 0, struct(0L AS cost, score AS cut), NULL) AS best",
-    )
-    whole = _join_cut_runs(_join_cut_runs(runs, [RANGE, *by]), by)
+    if bins is None:
+        runs = _single_score_runs(scored, by, positive)
+    else:
+        runs = _pruned_runs(scored.selectExpr("*", f"{bins} AS _bin"), by, positive)
+    whole = _join_cut_runs(_join_cut_runs(in_ranges(runs, by, ["lowest"]), [RANGE, *by]), by)
     return whole.selectExpr(
         *quoted(by),
         "n_negative + n_positive AS n_rows",
@@ -124,8 +127,7 @@ def approx_min_error_threshold(
     scored: DataFrame, by: Sequence[str] = (), positive: int = 1, tolerance: float = 0.002
 ) -> DataFrame:
     """A score to cut at whose exact ``n_errors`` is within ``tolerance * n_rows`` of the fewest."""
-    cost = f"coalesce(sum(n_positive - n_negative) {over(by, 'score', EARLIER_ROWS)}, 0) AS cost"
-    bins = _score_histogram(scored, by, positive, tolerance).selectExpr("*", cost)
+    bins = _score_histogram(scored, by, positive, tolerance).selectExpr("*", _cost_so_far(by, "score"))
     best = "IF(sum(n_positive) > 0 AND sum(n_negative) > 0, min(struct(cost, score)), NULL) AS best"
     return aggregate(bins, by, *_CLASS_TOTALS, best).selectExpr(
         *quoted(by),
@@ -181,12 +183,53 @@ def _join_area_runs(
     return aggregate(runs.selectExpr("*", lower), keys, *_CLASS_TOTALS, wins, *more)
 
 
+def _single_score_runs(scored: DataFrame, by: Sequence[str], positive: int) -> DataFrame:
+    return _score_counts(scored, by, positive).selectExpr(
+        "* EXCEPT (score)",
+        "score AS lowest",
+        "score AS highest",
+        "n_negative = 0 AS starts_positive",
+        "n_positive > 0 AS ends_positive",
+        f"IF({_HAS_BOTH_LABELS}, struct(0L AS cost, score AS cut), NULL) AS best",
+    )
+
+
+def _pruned_runs(binned: DataFrame, by: Sequence[str], positive: int) -> DataFrame:
+    """Runs of single scores where the best cut may lie, and one run per bin elsewhere.
+
+    A bin with both labels has a candidate that costs at most its left edge plus its positives, and
+    no cut in a bin costs less than its left edge minus its negatives.
+    """
+    is_positive = f"label = {positive}"
+    bins = aggregate(
+        binned,
+        [*by, "_bin"],
+        *_class_counts(positive),
+        "min(score) AS lowest",
+        "max(score) AS highest",
+        f"NOT min(score) FILTER (WHERE NOT {is_positive}) <=> min(score) AS starts_positive",
+        f"max(score) FILTER (WHERE {is_positive}) <=> max(score) AS ends_positive",
+    ).selectExpr("*", _cost_so_far(by, "_bin"))
+    attainable = f"min(IF({_HAS_BOTH_LABELS}, cost + n_positive, NULL)) {over(by)}"
+    is_open = f"{_HAS_BOTH_LABELS} AND cost - n_negative <= {attainable} AS _open"
+    bins = materialize(bins.selectExpr("* EXCEPT (cost)", is_open))
+    open_bins = Lookup(aggregate(bins.where("_open"), by, "collect_list(_bin) AS _open_bins"), by)
+    close_calls = open_bins.attach(binned).where("array_contains(_open_bins, _bin)")
+    settled = bins.where("NOT _open").drop("_bin", "_open")
+    return _single_score_runs(close_calls, by, positive).unionByName(settled, True)
+
+
+def _cost_so_far(keys: Sequence[str], order: str) -> str:
+    """Moving the cut past a positive adds an error, and past a negative removes one."""
+    return f"coalesce(sum(n_positive - n_negative) {over(keys, order, EARLIER_ROWS)}, 0) AS cost"
+
+
 def _join_cut_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The best cut lies inside a run or on a border. Its cost is relative to cutting below all."""
     ordered = over(keys, "lowest")
     placed = runs.selectExpr(
         "*",
-        f"coalesce(sum(n_positive - n_negative) {over(keys, 'lowest', EARLIER_ROWS)}, 0) AS cost",
+        _cost_so_far(keys, "lowest"),
         f"lag(highest) {ordered} AS before",
         f"lag(ends_positive) {ordered} <> starts_positive AS label_changes",
     )

@@ -19,6 +19,7 @@ from separatrix.functions.sql import (
     EARLIER_ROWS,
     ROWS_SO_FAR,
     aggregate,
+    array,
     literal_array,
     over,
     project,
@@ -27,6 +28,8 @@ from separatrix.functions.sql import (
 )
 from separatrix.functions.vectors import collect_in_order
 from separatrix.operators.lookup import Lookup
+from separatrix.operators.results import union_all
+from separatrix.session import shuffle_partitions
 
 # The draws of a stratum up to this size are simply sorted as one array.
 SMALL_STRATUM_ROWS = 4096
@@ -34,6 +37,9 @@ SMALL_STRATUM_ROWS = 4096
 # A cut-off lies outside the searched band with probability below 2 * exp(-_TAIL), about 1e-20.
 _TAIL = 47
 
+# So many draws of a row are written out in one expression. More would be too long to compile well.
+DRAWS_PER_LOT = 20
+
 _NOT_UNIQUE = "raise_error('cannot meet the quota exactly: row ids must be unique')"
 
 # Maps a row's draw and the number of a cut to the draw by which that cut orders the rows.
@@ -67,20 +73,19 @@ def repeated_stratified_split(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``held_out``: for each of several independent splits, whether the row is tested."""
-    share = training_share(test_size)
     strata, group = [*by, label], over(by)
     counts = aggregate(df, strata, "count(*) AS _rows")
     counts = counts.selectExpr("*", f"sum(_rows) {group} AS _total")
-    # Products of two row counts can exceed 64 bits, hence the decimals.
-    places = f"CAST(_total AS decimal(19)) * {share.numerator} DIV {share.denominator}"
+    places = training_rows("_total", test_size)
+    # A product of two row counts can exceed 64 bits, hence the decimal.
     claims = counts.selectExpr(
-        "*", f"{places} AS _places", f"CAST(_rows AS decimal(19)) * ({places}) AS _claim"
+        "*", f"{places} AS _places", f"CAST(_rows AS decimal(19)) * {places} AS _claim"
     )
     leftover = f"_places - sum(_claim DIV _total) {group}"
     priority = f"row_number() {over(by, f'_claim % _total DESC, {quote(label)}')}"
     quota = f"_claim DIV _total + int({priority} <= {leftover}) AS _quota"
     quotas = claims.selectExpr(*quoted(strata), "_rows", quota)
-    return _hold_out(df, quotas, strata, draw(seed, "split", [*by, id_col]), replicates)
+    return _hold_out(df, quotas, strata, split_draw(seed, by, id_col), replicates)
 
 
 def repeated_training_sample(
@@ -115,10 +120,11 @@ def stratified_kfold(
     ranks = f"transform(sequence(1, {k - 1}), folds -> {rank}) AS _ranks"
     rows = _with_cutoffs(
         df.selectExpr("*", f"{draw(seed, 'fold', [*by, id_col])} AS _draw"),
-        Lookup(counts.selectExpr(*quoted(strata), "_rows", ranks), strata),
-        lambda row_draw, _: row_draw,
+        counts.selectExpr(*quoted(strata), "_rows", ranks),
+        strata,
+        _same_order,
     )
-    fold = "size(filter(_cutoffs, cutoff -> cutoff IS NULL OR cutoff < _draw)) AS fold"
+    fold = f"size(array_remove({_beyond_cutoffs(k - 1, _same_order)}, false)) AS fold"
     return rows.selectExpr("* EXCEPT (_draw, _cutoffs)", fold)
 
 
@@ -151,12 +157,16 @@ def replicate_samples(
     replicate, a smaller sample is the start of the larger ones.
     """
     candidates = sample_candidates(df, id_col, sizes, replicates, seed, by)
-    draw_no = f"row_number() {over([*by, 'replicate'], f'draw, {quote(id_col)}')} AS draw_no"
+    per_replicate = (
+        candidates.selectExpr("*", "posexplode(draws) AS (_place, _draw)")
+        .where(f"{to_unit('_draw')} <= reach")
+        .selectExpr(*quoted(df.columns), "first_replicate + _place AS replicate", "_draw", "sizes")
+    )
+    draw_no = f"row_number() {over([*by, 'replicate'], f'_draw, {quote(id_col)}')} AS draw_no"
     return (
-        candidates.selectExpr("*", draw_no)
-        .selectExpr("*", f"explode({literal_array(sorted(set(sizes)), 'int')}) AS n")
-        .where("n BETWEEN draw_no AND largest_size")
-        .drop("draw", "largest_size")
+        per_replicate.selectExpr("*", draw_no)
+        .selectExpr("* EXCEPT (_draw, sizes)", "explode(sizes) AS n")
+        .where("draw_no <= n")
     )
 
 
@@ -168,25 +178,35 @@ def sample_candidates(
     seed: int,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """For each group and ``replicate``, slightly more rows than its ``largest_size``.
+    """The rows of ``with_replicate_draws`` that may be in a sample, and the ``sizes`` they fill.
 
-    The sample of size n consists of the n rows with the lowest ``draw``. All other rows are
-    discarded where they are read, so what goes on depends on the sizes and not on the table.
+    A sample of size n consists of the n rows with the lowest draws, and these lie within ``reach``.
+    All other rows are discarded where they are read, so the sizes bound what goes on.
     """
-    require_positive(replicates=replicates, sizes=min(sizes, default=0))
-    largest = f"array_max(filter({literal_array(sizes, 'int')}, n -> n <= _rows))"
-    groups = aggregate(df, by, "count(*) AS _rows").selectExpr("*", f"{largest} AS largest_size")
-    reach = f"(largest_size + {_margin('largest_size')}) / _rows AS _reach"
-    groups = groups.where("largest_size IS NOT NULL").selectExpr("* EXCEPT (_rows)", reach)
-    rows = df.selectExpr("*", f"{draw(seed, 'sample', [*by, id_col])} AS _draw")
-    return (
-        Lookup(groups, by)
-        .attach(rows)
-        .selectExpr("*", f"explode(sequence(0, {replicates - 1})) AS replicate")
-        .selectExpr("* EXCEPT (_draw)", f"{redraw('_draw', 'replicate')} AS draw")
-        .where(f"{to_unit('draw')} <= _reach")
-        .drop("_reach")
-    )
+    require_positive(sizes=min(sizes, default=0))
+    filled = f"filter({literal_array(sorted(set(sizes)), 'int')}, n -> n <= _rows) AS sizes"
+    groups = aggregate(df, by, "count(*) AS _rows").selectExpr("*", filled).where("size(sizes) > 0")
+    reach = f"(array_max(sizes) + {_margin('array_max(sizes)')}) / _rows AS reach"
+    rows = Lookup(groups.selectExpr("* EXCEPT (_rows)", reach), by).attach(df)
+    drawn = with_replicate_draws(rows, draw(seed, "sample", [*by, id_col]), replicates)
+    return drawn.where(f"{to_unit('array_min(draws)')} <= reach")
+
+
+def with_replicate_draws(df: DataFrame, row_draw: str, replicates: int) -> DataFrame:
+    """Each row once per lot of replicates, with the lot's ``first_replicate`` and its ``draws``."""
+    require_positive(replicates=replicates)
+    lots = f"explode(sequence(0, {replicates - 1}, {DRAWS_PER_LOT})) AS first_replicate"
+    places = range(min(replicates, DRAWS_PER_LOT))
+    draws = array(redraw("_draw", f"first_replicate + {place}") for place in places)
+    if replicates % len(places):
+        draws = f"slice({draws}, 1, {replicates} - first_replicate)"
+    rows = df.selectExpr("*", f"{row_draw} AS _draw").selectExpr("*", lots)
+    return rows.selectExpr("* EXCEPT (_draw)", f"{draws} AS draws")
+
+
+def split_draw(seed: int, by: Sequence[str], id_col: str) -> str:
+    """The draw from which a row's side in each replicate of a stratified split follows."""
+    return draw(seed, "split", [*by, id_col])
 
 
 def training_share(test_size: float) -> Fraction:
@@ -196,6 +216,12 @@ def training_share(test_size: float) -> Fraction:
     return 1 - Fraction(test_size).limit_denominator(10**9)
 
 
+def training_rows(n_rows: str, test_size: float) -> str:
+    """How many of ``n_rows`` rows train, as an expression."""
+    share = training_share(test_size)
+    return f"(CAST({n_rows} AS decimal(19)) * {share.numerator} DIV {share.denominator})"
+
+
 def require_positive(**counts: int) -> None:
     """Raise unless every named count is at least 1."""
     for name, count in counts.items():
@@ -209,31 +235,51 @@ def _hold_out(
     """In each replicate, hold out all but ``_quota`` random rows of every stratum."""
     require_positive(replicates=replicates)
     ranks = quotas.selectExpr("* EXCEPT (_quota)", f"array_repeat(_quota, {replicates}) AS _ranks")
-    rows = _with_cutoffs(df.selectExpr("*", f"{row_draw} AS _draw"), Lookup(ranks, strata), redraw)
-    beyond = f"cutoff IS NULL OR cutoff < {redraw('_draw', 'cut')}"
-    held_out = f"transform(_cutoffs, (cutoff, cut) -> {beyond}) AS held_out"
+    rows = _with_cutoffs(df.selectExpr("*", f"{row_draw} AS _draw"), ranks, strata, redraw)
+    held_out = f"{_beyond_cutoffs(replicates, redraw)} AS held_out"
     return rows.selectExpr("* EXCEPT (_draw, _cutoffs)", held_out)
 
 
-def _with_cutoffs(rows: DataFrame, strata: Lookup, ordering: _Ordering) -> DataFrame:
+def _same_order(row_draw: str, cut: str) -> str:
+    return row_draw
+
+
+def _beyond_cutoffs(count: int, ordering: _Ordering) -> str:
+    """For each cut, whether the row lies beyond it. Written out, it runs faster than a lambda."""
+
+    def beyond(cutoff: str, cut: str) -> str:
+        return f"coalesce({cutoff} < {ordering('_draw', cut)}, true)"
+
+    if count <= DRAWS_PER_LOT:
+        return array(beyond(f"get(_cutoffs, {cut})", str(cut)) for cut in range(count))
+    return f"transform(_cutoffs, (cutoff, cut) -> {beyond('cutoff', 'cut')})"
+
+
+def _with_cutoffs(
+    rows: DataFrame, ranks: DataFrame, keys: Sequence[str], ordering: _Ordering
+) -> DataFrame:
     """Add ``_cutoffs``: the stratum's draw at each of its ``_ranks``, null for rank 0."""
-    keys = strata.keys
+    is_small = f"_rows <= {SMALL_STRATUM_ROWS}"
+    strata = Lookup(ranks, keys, [f"any({is_small}) AS any_small", f"every({is_small}) all_small"])
     draws = strata.attach(project(rows, *keys, "_draw"))
-    small = _sorted_cutoffs(draws.where(f"_rows <= {SMALL_STRATUM_ROWS}"), keys, ordering)
-    large = _banded_cutoffs(draws.where(f"_rows > {SMALL_STRATUM_ROWS}"), keys, ordering)
-    cutoffs = small.unionByName(large)
-    if not keys:
-        cutoffs = cutoffs.where("size(_cutoffs) > 0")
-    return Lookup(cutoffs, keys).attach(rows)
+    parts = []
+    if strata.summary.any_small:
+        parts.append(_sorted_cutoffs(draws.where(is_small), strata, ordering))
+    if not strata.summary.all_small:
+        parts.append(_banded_cutoffs(draws.where(f"NOT {is_small}"), keys, ordering))
+    return Lookup(union_all(parts), keys).attach(rows)
 
 
-def _sorted_cutoffs(draws: DataFrame, keys: Sequence[str], ordering: _Ordering) -> DataFrame:
+def _sorted_cutoffs(draws: DataFrame, strata: Lookup, ordering: _Ordering) -> DataFrame:
     """Cut-offs of small strata, whose draws are shuffled once however many cuts there are."""
-    strata = aggregate(draws, keys, "collect_list(_draw) AS _draws", "first(_ranks) AS _ranks")
+    keys = quoted(strata.keys)
+    if keys:
+        draws = draws.repartition(shuffle_partitions(draws.sparkSession), *keys)
+    lists = strata.attach(aggregate(draws, strata.keys, "collect_list(_draw) AS _draws"))
     ordered = f"sort_array(transform(_draws, item -> {ordering('item', 'cut')}))"
     with_next = f"transform(_ranks, (r, cut) -> IF(r = 0, NULL, slice({ordered}, int(r), 2)))"
     cutoff = f"IF(pair[0] = get(pair, 1), {_NOT_UNIQUE}, pair[0])"
-    return strata.selectExpr(*quoted(keys), f"transform({with_next}, pair -> {cutoff}) AS _cutoffs")
+    return lists.selectExpr(*keys, f"transform({with_next}, pair -> {cutoff}) AS _cutoffs")
 
 
 def _banded_cutoffs(draws: DataFrame, keys: Sequence[str], ordering: _Ordering) -> DataFrame:

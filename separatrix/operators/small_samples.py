@@ -1,35 +1,47 @@
 """Hold-out and cross-validated risk of very many small samples.
 
-A learning curve per segment means millions of fits on a few hundred rows each. Spark draws the
-samples and packs each into one row, whose size the largest sample size bounds. A task then splits,
-fits and tests a batch of them at once, which spares the folds every further shuffle.
+A learning curve per segment means millions of fits on a few hundred rows each. Spark draws the rows
+and gathers those of up to twenty replicates in one *pool*, whose size is bounded. A task then
+splits, fits and tests a batch of samples at once, so neither replicates nor folds multiply the rows
+in a shuffle.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
-from separatrix.functions.arrow import to_tensor, to_vector
+from separatrix.functions.arrow import extended_schema, to_tensor, to_vector
 from separatrix.functions.matrices import ClassStatistics
-from separatrix.functions.sql import aggregate, project, quoted
-from separatrix.operators.classifiers import RuleClassifier
+from separatrix.functions.sql import aggregate, quoted
+from separatrix.operators.classifiers import KNN, RuleClassifier
 from separatrix.operators.examples import Examples
-from separatrix.operators.moments import extended_schema
-from separatrix.operators.sampling import require_positive, sample_candidates, training_share
+from separatrix.operators.neighbours.block import Cell
+from separatrix.operators.sampling import DRAWS_PER_LOT, require_positive, training_share
 from separatrix.session import shuffle_partitions
 
-# A sample is packed into one row only if it has at most this many numbers.
-MAX_PACKED_VALUES = 100_000
+# Samples are pooled only up to this many rows, and up to this many numbers in their vectors.
+MAX_POOLED_ROWS = 2_000
+MAX_POOLED_VALUES = 100_000
 
 # The most numbers that a task works on at a time.
 _BATCH_VALUES = 1 << 17
 
+_RESULT = {
+    "replicate": IntegerType(),
+    "n": IntegerType(),
+    "method": StringType(),
+    "model": StringType(),
+    "risk": DoubleType(),
+}
+
 
 @dataclass(frozen=True)
 class CurveDesign:
@@ -44,89 +56,110 @@ class CurveDesign:
 
     def __post_init__(self) -> None:
         require_positive(replicates=self.replicates, n_repeats=self.n_repeats)
-        if self.folds < 2:
-            raise ValueError("cross-validation needs at least two folds")
-        smallest = min(self.sizes, default=0)
-        if smallest < max(self.folds, 4) or smallest * training_share(self.test_size) < 2:
-            raise ValueError("every size must fill the folds and leave two rows to train on")
+        training_share(self.test_size)
+        if not 2 <= self.folds <= min(self.sizes, default=0):
+            raise ValueError("there must be at least two folds, and every size must fill them")
+
+
+class _Samples(NamedTuple):
+    """G samples of n rows, each sorted by class and within a class by its draws."""
+
+    vectors: np.ndarray
+    slots: np.ndarray
+    id_ranks: np.ndarray
+
+    def take(self, members: np.ndarray) -> _Samples:
+        """Samples of the rows at the flat positions ``members``."""
+        vectors = self.vectors.reshape(-1, self.vectors.shape[-1]).take(members, axis=0)
+        return _Samples(vectors, self.slots.take(members), self.id_ranks.take(members))
+
+    def where(self, mask: np.ndarray) -> _Samples:
+        """The masked rows, of which every sample has equally many."""
+        return self.take(np.flatnonzero(mask).reshape(len(mask), mask[0].sum()))
+
+
+def max_pooled_rows(examples: Examples, models: Mapping[str, object]) -> int:
+    """The largest sample that can be pooled; 0 if a model can only be fitted by Spark jobs."""
+    if all(isinstance(model, (RuleClassifier, KNN)) for model in models.values()):
+        return min(MAX_POOLED_ROWS, MAX_POOLED_VALUES // examples.width)
+    return 0
 
 
-def packed_sample_risks(
-    examples: Examples,
-    models: Mapping[str, RuleClassifier],
+def pooled_risks(
+    drawn: Examples,
+    models: Mapping[str, RuleClassifier | KNN],
     methods: Sequence[str],
     design: CurveDesign,
 ) -> DataFrame:
-    """The ``risk`` of each ``method``, ``model``, ``n`` and ``replicate``; null for failed fits."""
-    keys, width, classes = [*examples.by, "replicate"], examples.width, examples.classes
-    rows = project(examples.labelled().frame, *examples.by, "row_id", "label", "features")
-    candidates = sample_candidates(
-        rows, "row_id", design.sizes, design.replicates, design.seed, examples.by
-    )
-    drawn = "sort_array(collect_list(struct(draw, label, features)))"
-    samples = aggregate(
-        candidates.repartition(shuffle_partitions(rows.sparkSession), *quoted(keys)),
+    """The ``risk`` of each ``replicate``, ``n``, ``method`` and ``model``; null for failed fits.
+
+    The rows must have the columns of ``with_replicate_draws``, and their group's sample ``sizes``.
+    A replicate's sample of size n consists of the n rows with the lowest draws.
+    """
+    by, width, classes = drawn.by, drawn.width, drawn.classes
+    for model in models.values():
+        model.check_classes(classes)
+    keys = [*by, "first_replicate"]
+    pools = aggregate(
+        drawn.frame.repartition(shuffle_partitions(drawn.frame.sparkSession), *quoted(keys)),
         keys,
-        f"slice({drawn}, 1, first(largest_size)) AS sample",
+        "first(sizes) AS sizes",
+        "sort_array(collect_list(struct(row_id, label, features, draws))) AS pool",
     )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for n, chosen, vectors, slots in _unpack(batch["sample"], design.sizes, width, classes):
-                identity = {key: batch[key].take(chosen) for key in keys}
+            for sources, replicates, samples in _unpack(batch, width, classes):
+                identity = {key: batch[key].take(sources) for key in by} | {"replicate": replicates}
                 for method in methods:
-                    risks = _risks(vectors, slots, len(classes), models, method, design)
-                    for model, risk in risks.items():
-                        tags = {"n": pa.scalar(n, pa.int32()), "method": method, "model": model}
-                        columns = {name: pa.repeat(tag, len(chosen)) for name, tag in tags.items()}
+                    for model, risk in _risks(samples, len(classes), models, method, design).items():
+                        n = pa.scalar(samples.slots.shape[1], pa.int32())
+                        tags = {"n": n, "method": method, "model": model}
+                        columns = {name: pa.repeat(tag, len(risk)) for name, tag in tags.items()}
                         columns["risk"] = pa.array(risk, from_pandas=True)
                         yield pa.record_batch(identity | columns)
 
-    added = {"n": IntegerType(), "method": StringType(), "model": StringType(), "risk": DoubleType()}
-    return samples.mapInArrow(measure, extended_schema(samples, keys, added))
+    return pools.mapInArrow(measure, extended_schema(pools, by, _RESULT))
 
 
 def _unpack(
-    samples: pa.ListArray, sizes: Sequence[int], width: int, classes: Sequence[int]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per size n, batches of samples: their positions, vectors (G, n, p) and classes (G, n).
-
-    A sample's rows come sorted by class, and within a class in the random order of their draws.
-    """
-    lengths, rows = to_vector(samples.value_lengths()), samples.flatten()
-    starts = lengths.cumsum() - lengths
-    vectors = to_tensor(rows.field("features"), width)
+    batch: pa.RecordBatch, width: int, classes: Sequence[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray, _Samples]]:
+    """Batches of equally large samples, with the pool and the replicate that each comes from."""
+    rows = batch["pool"].flatten()
     slots = np.searchsorted(classes, to_vector(rows.field("label"))).astype(np.int16)
-    for n in sorted(set(sizes)):
-        long_enough = np.flatnonzero(lengths >= n)
+    everything = _Samples(to_tensor(rows.field("features"), width), slots, np.arange(len(rows)))
+    by_size, start = defaultdict(list), 0
+    for source, length in enumerate(batch["pool"].value_lengths().to_pylist()):
+        orders = start + to_tensor(rows.field("draws").slice(start, length), -1).T.argsort(axis=1)
+        for n in batch["sizes"][source].as_py():
+            numbered = enumerate(orders[:, :n], batch["first_replicate"][source].as_py())
+            by_size[n] += [(source, replicate, members) for replicate, members in numbered]
+        start += length
+    for n, entries in by_size.items():
         step = max(1, _BATCH_VALUES // (max(n, width) * width * len(classes)))
-        for first in range(0, len(long_enough), step):
-            chosen = long_enough[first : first + step]
-            members = starts[chosen, None] + np.arange(n)
-            members = starts[chosen, None] + slots[members].argsort(axis=1, kind="stable")
-            yield n, chosen, vectors.take(members, axis=0), slots[members]
+        for first in range(0, len(entries), step):
+            sources, replicates, members = map(np.array, zip(*entries[first : first + step]))
+            by_class = slots[members].argsort(axis=1, kind="stable")
+            samples = everything.take(np.take_along_axis(members, by_class, axis=1))
+            yield sources, replicates.astype(np.int32), samples
 
 
 def _risks(
-    vectors: np.ndarray,
-    slots: np.ndarray,
+    samples: _Samples,
     n_classes: int,
-    models: Mapping[str, RuleClassifier],
+    models: Mapping[str, RuleClassifier | KNN],
     method: str,
     design: CurveDesign,
 ) -> dict[str, np.ndarray]:
     """Each model's mean test error over the trials that it could be fitted in, else NaN."""
-    error_sum = {name: np.zeros(len(slots)) for name in models}
-    n_fitted = {name: np.zeros(len(slots)) for name in models}
+    error_sum = {name: np.zeros(len(samples.slots)) for name in models}
+    n_fitted = {name: np.zeros(len(samples.slots)) for name in models}
     with np.errstate(all="ignore"):  # Failed fits are computed along with the rest and masked.
-        for tested in _test_masks(slots, n_classes, method, design):
-            train, test = (_side(vectors, slots, mask) for mask in (~tested, tested))
-            statistics = _statistics(*train, n_classes)
-            for name, model in models.items():
-                rule, fitted = model.solve(statistics)
-                rule = model.tune_samples(rule, *train)
-                wrong = model.winner(model.discriminants(rule, test[0])) != test[1]
-                error_sum[name] += wrong.mean(axis=1) * fitted
+        for tested in _test_masks(samples.slots, n_classes, method, design):
+            train, test = samples.where(~tested), samples.where(tested)
+            for name, predicted, fitted in _predict(train, test, n_classes, models):
+                error_sum[name] += (predicted != test.slots).mean(axis=1) * fitted
                 n_fitted[name] += fitted
         return {name: error_sum[name] / n_fitted[name] for name in models}
 
@@ -153,20 +186,30 @@ def _test_masks(
         yield from (folds == fold for fold in range(design.folds))
 
 
-def _side(vectors: np.ndarray, slots: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The masked rows, of which every sample has equally many."""
-    members = np.flatnonzero(mask).reshape(len(slots), -1)
-    return vectors.reshape(-1, vectors.shape[2]).take(members, axis=0), slots.take(members)
-
-
-def _statistics(vectors: np.ndarray, slots: np.ndarray, n_classes: int) -> ClassStatistics:
-    member = slots[:, None] == np.arange(n_classes)[:, None]
-    count = member.sum(axis=2)
-    # Measuring from a row of the class keeps the variance of a constant feature at exactly zero.
-    origin = np.take_along_axis(vectors, member.argmax(axis=2)[..., None], axis=1)
-    columns = np.ascontiguousarray(vectors.swapaxes(1, 2))
-    offsets = (columns[:, None] - origin[..., None]) * member[:, :, None]
-    shift = offsets.sum(axis=3) / np.maximum(count, 1)[..., None]
-    centred = (offsets - shift[..., None]) * member[:, :, None]
-    mean = (origin + shift) * (count > 0)[..., None]
-    return ClassStatistics.without_overflow(count, mean, centred @ centred.swapaxes(2, 3))
+def _predict(
+    train: _Samples, test: _Samples, n_classes: int, models: Mapping[str, RuleClassifier | KNN]
+) -> Iterator[tuple[str, np.ndarray, np.ndarray | bool]]:
+    """Each model's predicted class positions, and in which samples it could be fitted."""
+    n_train = train.slots.shape[1]
+    rules = {name: m for name, m in models.items() if isinstance(m, RuleClassifier)}
+    voters = {name: m for name, m in models.items() if name not in rules and m.quorum <= n_train}
+    if rules and n_train >= 2:
+        statistics = ClassStatistics.of_samples(train.vectors, train.slots, n_classes)
+        for name, model in rules.items():
+            rule, fitted = model.solve(statistics)
+            rule = model.tune_samples(rule, train.vectors, train.slots)
+            yield name, model.winner(model.discriminants(rule, test.vectors)), fitted
+    if voters:
+        k = max(voter.k for voter in voters.values())
+        ballots = np.array([_nearest_slots(*sample, k) for sample in zip(*train, test.vectors)])
+        for name, voter in voters.items():
+            votes = [(ballots[..., : voter.k] == slot).sum(axis=2) for slot in range(n_classes)]
+            yield name, np.argmax(votes, axis=0), True
+
+
+def _nearest_slots(
+    vectors: np.ndarray, slots: np.ndarray, id_ranks: np.ndarray, queries: np.ndarray, k: int
+) -> np.ndarray:
+    by_id = id_ranks.argsort()
+    _, nearest, _ = Cell(vectors[by_id], k).nearest(queries, np.full(len(queries), np.inf))
+    return slots[by_id[nearest]].reshape(len(queries), -1)

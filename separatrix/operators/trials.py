@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import array, project, quoted, total
+from separatrix.functions.sql import array, literal_array, project, quoted, total
 from separatrix.operators.classifiers import (
     KNN,
     Classifier,
@@ -33,8 +33,8 @@ from separatrix.session import materialize
 
 Models = Mapping[str, Classifier | Estimator]
 
-# A neighbour carries the trials that hold it out as the bits of one integer.
-_MASK_BITS = 63
+# A neighbour's ballot is one integer: a bit per trial that holds it out, and above these its class.
+_MASK_BITS = 52
 
 
 @dataclass(frozen=True)
@@ -137,12 +137,16 @@ def _held_out_neighbours(trials: Trials, k: int) -> DataFrame:
     examples, train = trials.examples, trials.train()
     width = _search_width(k, trials.training_share, examples.frame.count() * trials.count)
     mask = total(f"shiftleft(bigint(held_out[{t}]), {t})" for t in range(trials.count))
-    marked = examples.with_frame(examples.frame.selectExpr("*", f"{mask} AS mask"))
-    found = nearest_neighbours(marked, examples, width, carry=["label", "mask"])
-    nearest = f"slice(filter(neighbours, n -> getbit(n.mask, trial) = 0), 1, {k}).label AS labels"
-    unsettled = f"IF(size(labels) < {k} AND size(neighbours) = {width}, features, NULL) AS features"
-    rows = _by_trial(found, tested=True).selectExpr("*", nearest)
-    rows = materialize(rows.selectExpr("* EXCEPT (neighbours, features)", unsettled))
+    classes = literal_array(examples.classes, "int")
+    ballot = f"shiftleft(array_position({classes}, label) - 1, {_MASK_BITS}) + {mask} AS ballot"
+    voters = examples.with_frame(examples.frame.selectExpr("*", ballot))
+    found = nearest_neighbours(voters, examples, width, carry=["ballot"])
+    found = found.selectExpr("* EXCEPT (neighbours)", "neighbours.ballot AS ballots")
+    valid = f"slice(filter(ballots, b -> getbit(b, trial) = 0), 1, {k})"
+    labels = f"transform({valid}, b -> {classes}[int(shiftright(b, {_MASK_BITS}))]) AS labels"
+    unsettled = f"IF(size(labels) < {k} AND size(ballots) = {width}, features, NULL) AS features"
+    rows = _by_trial(found, tested=True).selectExpr("*", labels)
+    rows = materialize(rows.selectExpr("* EXCEPT (ballots, features)", unsettled))
     again = rows.where("features IS NOT NULL").drop("labels")
     if again.isEmpty():
         return rows.drop("features")

@@ -23,10 +23,17 @@ from separatrix.operators.classifiers import (
     Rules,
 )
 from separatrix.operators.examples import Examples
+from separatrix.operators.lookup import Lookup
 from separatrix.operators.metrics import evaluate, require_known_metrics
 from separatrix.operators.moments import class_moments, moments_of_other_segments
-from separatrix.operators.results import mark_best, risk_summary
-from separatrix.operators.sampling import repeated_stratified_kfold
+from separatrix.operators.results import mark_best, risk_summary, union_all
+from separatrix.operators.sampling import (
+    repeated_stratified_kfold,
+    split_draw,
+    training_rows,
+    with_replicate_draws,
+)
+from separatrix.operators.small_samples import CurveDesign, max_pooled_rows, pooled_risks
 from separatrix.operators.trials import Models, Trials, predict_held_out
 
 # The usual line-up for a prepared two-class table.
@@ -111,6 +118,36 @@ def trial_risks(trials: Trials, models: Models) -> DataFrame:
     return aggregate(predictions, keys, "count(*) AS n_test", "avg(int(prediction <> label)) risk")
 
 
+def split_risks(
+    examples: Examples, models: Models, replicates: int, test_size: float, seed: int
+) -> DataFrame:
+    """``trial_risks`` of repeated stratified splits.
+
+    Small groups are pooled, which gives the same splits and risks with far less shuffling.
+    """
+    rows, by = examples.labelled().frame, examples.by
+    is_small = f"_rows <= {max_pooled_rows(examples, models)}"
+    groups = Lookup(
+        aggregate(rows, by, "count(*) AS _rows"),
+        by,
+        [f"any({is_small}) AS any_small", f"every({is_small}) AS all_small"],
+    )
+    parts = []
+    if groups.summary.any_small:
+        sized = groups.attach(rows)
+        small = sized.where(is_small).selectExpr("* EXCEPT (_rows)", "array(int(_rows)) AS sizes")
+        drawn = with_replicate_draws(small, split_draw(seed, by, "row_id"), replicates)
+        design = CurveDesign(test_size=test_size)
+        n_test = f"n - {training_rows('n', test_size)} AS n_test"
+        risks = pooled_risks(examples.with_frame(drawn), models, ["holdout"], design)
+        parts.append(risks.selectExpr(*quoted(by), "model", "replicate AS trial", n_test, "risk"))
+        rows = sized.where(f"NOT {is_small}").drop("_rows")
+    if not groups.summary.all_small:
+        trials = Trials.holdout(examples.with_frame(rows), replicates, test_size, seed)
+        parts.append(trial_risks(trials, models))
+    return union_all(parts)
+
+
 def holdout_risk(
     examples: Examples,
     models: Models = RISK_MODELS,
@@ -119,7 +156,7 @@ def holdout_risk(
     seed: int = 42,
 ) -> DataFrame:
     """Each ``model``'s test errors over repeated stratified splits, as ``risk_summary`` lists."""
-    risks = trial_risks(Trials.holdout(examples, replicates, test_size, seed), models)
+    risks = split_risks(examples, models, replicates, test_size, seed)
     return risk_summary(risks, [*examples.by, "model", "n_test"], listed_by="trial")
 
 

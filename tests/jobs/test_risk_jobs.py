@@ -161,9 +161,14 @@ def samples(spark, tables):
     return drawn.merge(tables.observations()[["obs_id", "x"]]).sort_values(["label", "draw_no"])
 
 
+def split_in_draw_order(sample):
+    quotas = sample.label.map(brute.training_quotas(sample.label))
+    trains = sample.groupby("label").cumcount() < quotas
+    return sample[trains].sort_values("obs_id"), sample[~trains]
+
+
 def sample_holdout_risk(classifier, sample):
-    trains = sample.groupby("label").cumcount() < sample.label.map(brute.training_quotas(sample.label))
-    return brute.risk(classifier, sample[trains], sample[~trains])
+    return brute.risk(classifier, *split_in_draw_order(sample))
 
 
 def sample_cv_risk(classifier, sample):
@@ -206,13 +211,9 @@ def test_holdout_and_cross_validation_side_by_side(spark, tables, samples, tmp_p
 
 
 def test_neighbour_curves(spark, tables, samples):
-    keys = ["scenario_id", "replicate", "n"]
-    types = "scenario_id long, replicate int, n int, obs_id long, label int"
-    ids = spark.createDataFrame(samples[[*keys, "obs_id", "label"]], types)
-    sides = fetch(stratified_split(ids, "label", "obs_id", seed=DESIGN.seed, by=keys))
     risks = []
-    for (scenario, _, n), rows in samples.merge(sides).sort_values("obs_id").groupby(keys):
-        train, test = rows[rows.side == "train"], rows[rows.side == "test"]
+    for (scenario, _, n), sample in samples.groupby(["scenario_id", "replicate", "n"]):
+        train, test = split_in_draw_order(sample)
         for k in (1, 3, 5, 11, 21):
             wrong = brute.apply(partial(brute.knn, k=k), train, test).prediction != test.label
             risks.append({"scenario_id": scenario, "k": k, "n": n, "risk": wrong.mean()})

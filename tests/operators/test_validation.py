@@ -7,8 +7,8 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 import separatrix as sx
-from separatrix.operators import curves, trials
-from separatrix.operators.validation import knn_models
+from separatrix.operators import small_samples, trials
+from separatrix.operators.validation import RISK_MODELS, knn_models, split_risks
 from tests.compare import assert_same, fetch
 from tests.frames import examples, frame, normal_classes
 
@@ -55,16 +55,27 @@ def test_closed_form_of_stated_distributions(spark):
     assert (tie.log_odds, tie.prediction) == (0, 0)
 
 
-def test_packed_and_distributed_curves_agree(population, monkeypatch):
+def test_pooled_and_distributed_curves_agree(population, monkeypatch):
     design = sx.CurveDesign(sizes=(20, 300), replicates=60, n_repeats=2)
-    packed = fetch(sx.risk_by_segment(population, design=design))
-    monkeypatch.setattr(curves, "MAX_PACKED_VALUES", 0)
+    pooled = fetch(sx.risk_by_segment(population, design=design))
+    monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 0)
     spread = fetch(sx.risk_by_segment(population, design=design))
-    both = packed.merge(spread, on=["method", "model", "n"])
+    both = pooled.merge(spread, on=["method", "model", "n"])
     assert len(both) == 16
     error = np.hypot(both.std_risk_x, both.std_risk_y) / np.sqrt(design.replicates)
     assert (abs(both.mean_risk_x - both.mean_risk_y) < 3 * error).all()
-    assert np.allclose(packed.mean_risk[packed.n == 300], TRUE_RISK[0.5], atol=0.02)
+    assert np.allclose(pooled.mean_risk[pooled.n == 300], TRUE_RISK[0.5], atol=0.02)
+
+
+def test_pooling_small_groups_changes_no_risk(spark, monkeypatch):
+    x, y = normal_classes(900)
+    group = np.minimum(np.sqrt(2 * np.arange(900)).round(), 30).astype(int)
+    rows = examples(spark, x, y, group)
+    models = {**RISK_MODELS, **knn_models([1, 5]), "any": sx.KNN(5), "priors": sx.Fisher()}
+    monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 100)
+    mixed = split_risks(rows, models, replicates=23, test_size=0.25, seed=5)
+    monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 0)
+    assert_same(mixed, split_risks(rows, models, replicates=23, test_size=0.25, seed=5))
 
 
 def test_one_search_serves_all_trials(spark, monkeypatch):
