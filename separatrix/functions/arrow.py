@@ -36,11 +36,15 @@ def to_tensor(column: ArrowColumn, *shape: int) -> np.ndarray:
     return to_vector(contiguous(column).flatten()).reshape(len(column), *shape)
 
 
-def to_lists(tensor: np.ndarray, valid: np.ndarray | None = None) -> pa.ListArray:
-    """One flat list per entry of an array's first axis, null where not ``valid``."""
-    offsets = pa.array(np.arange(len(tensor) + 1) * math.prod(tensor.shape[1:]), pa.int32())
-    mask = None if valid is None else pa.array(~valid)
-    return pa.ListArray.from_arrays(offsets, pa.array(tensor.ravel()), mask=mask)
+def to_lists(tensor: np.ndarray) -> pa.ListArray:
+    """One flat list per entry of an array's first axis."""
+    return to_ragged(tensor.ravel(), np.full(len(tensor), math.prod(tensor.shape[1:])))
+
+
+def to_ragged(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive values cut into lists of the given lengths."""
+    offsets = pa.array(np.concatenate([[0], lengths.cumsum()]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, values)
 
 
 def to_structs(fields: Mapping[str, np.ndarray], valid: np.ndarray) -> pa.StructArray:

@@ -87,6 +87,15 @@ def is_finite(number: str) -> str:
     return f"({number} > -{INFINITY} AND {number} < {INFINITY})"
 
 
+def unfused(value: str) -> str:
+    """The same value, in a form that keeps its whole projection out of whole-stage code.
+
+    Fused into one method, a very long projection exceeds the size that the JVM compiles and runs
+    many times slower. Spark never fuses a lambda, and splits unfused code into small methods.
+    """
+    return f"transform(array({value}), same -> same)[0]"
+
+
 def over(keys: Sequence[str], order: str | None = None, rows: str = "") -> str:
     """A window clause, partitioned by the columns ``keys``."""
     partition = f"PARTITION BY {', '.join(quoted(keys))}" if keys else ""

@@ -21,8 +21,9 @@ def argmax(vector: str) -> str:
 
 def softmax(vector: str) -> str:
     """Probabilities from log weights, shifted so that even tiny weights stay representable."""
-    weights = f"transform({vector}, g -> exp(g - array_max({vector})))"
-    return f"aggregate({weights}, 0D, (s, w) -> s + w, s -> transform({weights}, w -> w / s))"
+    shares = "aggregate(odds, 0D, (s, w) -> s + w, s -> transform(odds, w -> w / s))"
+    odds = f"transform(array({vector}), logs -> transform(logs, g -> exp(g - array_max(logs))))"
+    return f"transform({odds}, odds -> {shares})[0]"
 
 
 def count_below(ascending: str, value: str, max_size: int) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -40,6 +41,7 @@ class _Projection(RuleClassifier):
     """The two discriminants are the threshold and the row's projection."""
 
     ridge: float
+    passes: ClassVar[str]
     two_classes_only = True
 
     def direction(self, statistics: ClassStatistics) -> np.ndarray:
@@ -62,13 +64,14 @@ class _Projection(RuleClassifier):
     def terms(self, width: int, n_classes: int) -> int:
         return width
 
-    @staticmethod
-    def _outputs(discriminants: str, classes: Sequence[int], comparison: str) -> dict[str, str]:
-        passes = f"int({discriminants}[1] {comparison} {discriminants}[0])"
+    def outputs_sql(self, discriminants: Sequence[str], classes: Sequence[int]) -> dict[str, str]:
+        """There are no probabilities, but ``threshold`` is a further output."""
+        threshold, score = discriminants
         return {
-            "prediction": f"{literal_array(classes, 'int')}[{passes}]",
-            "score": f"{discriminants}[1]",
+            "prediction": f"{literal_array(classes, 'int')}[int({score} {self.passes} {threshold})]",
+            "score": score,
             "probability": "CAST(NULL AS array<double>)",
+            "threshold": threshold,
         }
 
 
@@ -87,6 +90,7 @@ class Fisher(_Projection):
     cost_fp: float = 1.0
     cost_fn: float = 1.0
 
+    passes = ">"
     schema = rule_schema(["weights", "mean0", "mean1"], ["midpoint", "slope", "threshold"])
 
     def __post_init__(self) -> None:
@@ -111,9 +115,6 @@ class Fisher(_Projection):
         cut = {"midpoint": midpoint, "slope": slope, "threshold": threshold}
         return {"weights": weights} | means | cut, fitted
 
-    def outputs_sql(self, discriminants: str, classes: Sequence[int]) -> dict[str, str]:
-        return self._outputs(discriminants, classes, ">")
-
     def _log_stakes(self, statistics: ClassStatistics) -> np.ndarray:
         if self.priors == "empirical":
             shares = np.maximum(statistics.count, 1)
@@ -134,6 +135,7 @@ class MinErrorFisher(_Projection):
     ridge: float = 1e-8
     min_difference: float = 1e-9
 
+    passes = ">="
     schema = rule_schema(["weights"], ["threshold", "bins_per_unit"])
 
     def solve(self, statistics: ClassStatistics) -> tuple[Parameters, np.ndarray]:
@@ -151,8 +153,8 @@ class MinErrorFisher(_Projection):
 
     def tune(self, rules: Rules, name: str, train: Examples) -> Rules:
         """Replace the midpoint by the best cut, and record that cut's ``n_errors`` in the rule."""
-        scored = rules.predict_each(train.labelled(), ["score"], [name])
-        scored = rules.with_parameters(scored, ["threshold", "bins_per_unit"], name)
+        scored = rules.predict_each(train.labelled(), ["score", "threshold"], [name])
+        scored = rules.with_parameters(scored, ["bins_per_unit"], name)
         position = f"least(greatest((score - threshold) * bins_per_unit, -{_MAX_BIN}), {_MAX_BIN})"
         cuts = min_error_threshold(scored, train.by, train.classes[1], bins=f"floor({position})")
         cuts = cuts.selectExpr(*quoted(train.by), "struct(threshold, n_errors) AS _cut")
@@ -180,9 +182,6 @@ class MinErrorFisher(_Projection):
     def winner(self, discriminants: np.ndarray) -> np.ndarray:
         return (discriminants[:, 1] >= discriminants[:, 0]).astype(int)
 
-    def outputs_sql(self, discriminants: str, classes: Sequence[int]) -> dict[str, str]:
-        return self._outputs(discriminants, classes, ">=")
-
 
 def fisher_threshold(model: Rules, policies: DataFrame) -> DataFrame:
     """Add to each policy the ``threshold`` that it implies for a fitted ``Fisher``.

@@ -21,12 +21,11 @@ from separatrix.functions.arrow import (
     extended_schema,
     key_tuples,
     rows_by_key,
-    to_lists,
     to_structs,
     to_tensor,
 )
 from separatrix.functions.matrices import ClassStatistics
-from separatrix.functions.sql import array, literal, literal_array, project, quoted
+from separatrix.functions.sql import any_of, array, literal, literal_array, project, quoted, unfused
 from separatrix.functions.vectors import argmax, softmax
 from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
 from separatrix.operators.examples import Examples
@@ -37,7 +36,7 @@ from separatrix.sources.store import TableStore
 # Beyond this many products per row, matrix products in NumPy beat generated code.
 MAX_NATIVE_TERMS = 100
 
-# Beyond this many, fused code exceeds the method size that the JVM compiles, and runs 30 times slower.
+# Beyond this many, generated code is too long to be fused with the rest of its stage.
 MAX_FUSED_TERMS = 24
 
 Parameters = dict[str, np.ndarray]
@@ -104,14 +103,16 @@ class RuleClassifier(Classifier):
         """The position of the predicted class. Ties go to the smallest label."""
         return discriminants.argmax(axis=1)
 
-    def outputs_sql(self, discriminants: str, classes: Sequence[int]) -> dict[str, str]:
+    def outputs_sql(self, discriminants: Sequence[str], classes: Sequence[int]) -> dict[str, str]:
         """The expressions of ``OUTPUTS``. The score is the log-odds, which never saturate."""
-        two_classes = len(classes) == 2
-        return {
-            "prediction": f"{literal_array(classes, 'int')}[{argmax(discriminants)}]",
-            "score": f"{discriminants}[1] - {discriminants}[0]" if two_classes else "double(NULL)",
-            "probability": softmax(discriminants),
-        }
+        fitted = any_of(f"{value} IS NOT NULL" for value in discriminants[:1])
+        values = f"IF({fitted}, CAST({array(discriminants)} AS array<double>), NULL)"
+        slot, score = argmax(values), "double(NULL)"
+        if len(classes) == 2:
+            first, second = discriminants
+            slot, score = f"int({second} > {first})", f"{second} - {first}"
+        prediction = f"{literal_array(classes, 'int')}[{slot}]"
+        return {"prediction": prediction, "score": score, "probability": softmax(values)}
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,10 @@ class Rules(Model):
         """The column of ``table`` that holds a classifier's rule, null where its fit failed."""
         return _rule_columns(self.classifiers)[name]
 
+    def discriminant_columns(self, name: str = "model") -> list[str]:
+        """The names under which ``discriminants`` gives a classifier's value for each class."""
+        return [f"{self.column(name)}_{slot}" for slot in range(len(self.classes))]
+
     def parameters(self, name: str = "model") -> DataFrame:
         """Each group's keys, its class sizes as ``counts``, and the fields of its rule."""
         keys = quoted(self.table.keys)
@@ -162,7 +167,7 @@ class Rules(Model):
         names = names or list(self.classifiers)
         verdicts = []
         for name in names:
-            texts = self.classifiers[name].outputs_sql(self.column(name), self.classes)
+            texts = self.classifiers[name].outputs_sql(self.discriminant_columns(name), self.classes)
             verdicts.append([f"{literal(name)} AS model", *(f"{texts[o]} AS {o}" for o in outputs)])
         carried = quoted(_carried_columns(examples))
         scored = self.discriminants(examples, names)
@@ -172,7 +177,7 @@ class Rules(Model):
         return scored.selectExpr(*carried, f"inline({structs})")
 
     def discriminants(self, examples: Examples, names: Sequence[str] = ("model",)) -> DataFrame:
-        """Every row with, in each classifier's ``column``, the array of its discriminants."""
+        """Every row, with ``features`` replaced by the classifiers' ``discriminant_columns``."""
         if examples.width != self.width:
             raise ValueError(f"fitted on {self.width} features, but given {examples.width}")
         terms = sum(self.classifiers[name].terms(self.width, len(self.classes)) for name in names)
@@ -210,41 +215,39 @@ class Rules(Model):
         def number(rule: str, field: str) -> str:
             return numbers.setdefault(f"{rule}.{field}", f"_number{len(numbers)}")
 
-        features, arrays = [f"_x{j}" for j in range(self.width)], []
+        features, values = [f"_x{j}" for j in range(self.width)], []
         for name in names:
-            formula = partial(self.classifiers[name].discriminant_sql, partial(number, self.column(name)))
-            values = array(formula(slot, features) for slot in range(len(self.classes)))
-            fitted = numbers.setdefault(f"{self.column(name)} IS NOT NULL", f"_number{len(numbers)}")
-            if not fused:
-                # A lambda takes a projection out of fused code, so that Spark splits it into methods.
-                fitted = f"exists(array({fitted}), flag -> flag)"
-            arrays.append(f"IF({fitted}, CAST({values} AS array<double>), NULL) {self.column(name)}")
+            classifier, rule = self.classifiers[name], partial(number, self.column(name))
+            for slot, column in enumerate(self.discriminant_columns(name)):
+                values.append(f"{classifier.discriminant_sql(rule, slot, features)} AS {column}")
+        if not fused:
+            values[0] = f"{unfused('0D')} + {values[0]}"
         carried = quoted(_carried_columns(examples))
         entries = (f"features[{j}] AS {feature}" for j, feature in enumerate(features))
         columns = [f"{text} AS {alias}" for text, alias in numbers.items()]
         rows = self.table.attach(examples.frame.selectExpr(*carried, *entries), "left", columns)
-        return rows.selectExpr(*carried, *arrays)
+        return rows.selectExpr(*carried, *values)
 
     def _matrix_discriminants(self, examples: Examples, names: Sequence[str]) -> DataFrame:
-        keys, width, n_classes = self.table.keys, self.width, len(self.classes)
-        classifiers = {self.column(name): self.classifiers[name] for name in names}
-        carried = _carried_columns(examples)
-        table = project(self.table.frame, *keys, *classifiers).toArrow()
-        positions = {key: position for position, key in enumerate(key_tuples(table, keys))}
-        shared = examples.frame.sparkSession.sparkContext.broadcast((table, positions))
+        """The rules, which have been measured to be small, go to every task as one Arrow table."""
+        keys, width, carried = self.table.keys, self.width, _carried_columns(examples)
+        models = [(self.classifiers[n], self.column(n), self.discriminant_columns(n)) for n in names]
+        table = project(self.table.frame, *keys, *map(self.column, names)).toArrow()
+        places = {key: place for place, key in enumerate(key_tuples(table, keys))}
+        shared = examples.frame.sparkSession.sparkContext.broadcast((table, places))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rules, position_of = shared.value
+            rules, place_of = shared.value
             for batch in batches:
                 vectors = to_tensor(batch["features"], width)
-                groups = [(position_of[k], m) for k, m in rows_by_key(batch, keys) if k in position_of]
-                scored = {
-                    column: _score_groups(classifier, rules[column], groups, vectors, n_classes)
-                    for column, classifier in classifiers.items()
-                }
-                yield pa.record_batch({name: batch[name] for name in carried} | scored)
-
-        added = dict.fromkeys(classifiers, ArrayType(DoubleType()))
+                groups = {place_of.get(key): rows for key, rows in rows_by_key(batch, keys)}
+                result = {name: batch[name] for name in carried}
+                for classifier, column, outputs in models:
+                    values = _score_groups(classifier, rules[column], groups, vectors, len(outputs))
+                    result |= dict(zip(outputs, values))
+                yield pa.record_batch(result)
+
+        added = {output: DoubleType() for _, _, outputs in models for output in outputs}
         return examples.frame.mapInArrow(score, extended_schema(examples.frame, carried, added))
 
 
@@ -287,17 +290,16 @@ def _carried_columns(examples: Examples) -> list[str]:
 def _score_groups(
     classifier: RuleClassifier,
     rules: pa.ChunkedArray,
-    groups: Sequence[tuple[int, np.ndarray]],
+    groups: Mapping[int | None, np.ndarray],
     vectors: np.ndarray,
     n_classes: int,
-) -> pa.ListArray:
-    """Discriminants of a batch, given the position of each group's rule and of its rows."""
-    values = np.zeros((len(vectors), n_classes))
-    fitted = np.zeros(len(vectors), bool)
-    for position, members in groups:
-        stored = rules[position].as_py()
-        if stored is not None:
-            rule = {name: np.array([value]) for name, value in stored.items()}
-            values[members] = classifier.discriminants(rule, vectors[None, members])[0].T
-            fitted[members] = True
-    return to_lists(values, fitted)
+) -> list[pa.Array]:
+    """Each class's discriminants. ``groups`` maps a rule's place, if any, to its rows' places."""
+    values = np.zeros((n_classes, len(vectors)))
+    failed = np.ones(len(vectors), bool)
+    for place, members in groups.items():
+        if place is not None and rules[place].is_valid:
+            rule = {name: np.array([value]) for name, value in rules[place].as_py().items()}
+            values[:, members] = classifier.discriminants(rule, vectors[None, members])[0]
+            failed[members] = False
+    return [pa.array(column, mask=failed) for column in values]

@@ -93,13 +93,14 @@ class OneHotEncoder:
         """The indicators' names: the column, an underscore and the level."""
         return [f"{name}_{level}" for name, levels in self.indicated.items() for level in levels]
 
-    def vector(self) -> str:
-        """All indicators as one array of integers."""
-        pieces = [literal_array([], "int")]
+    def vector(self, element_type: str = "int") -> str:
+        """All indicators as one array. A column's part is a window on zeros around a single 1."""
+        pieces = [literal_array([], element_type)]
         for name, levels in self.indicated.items():
-            zeros = f"coalesce({code_of(name, levels)}, {len(levels)})"
-            padded = f"concat(array_repeat(0, {zeros}), array(1), array_repeat(0, {len(levels)}))"
-            pieces.append(f"slice({padded}, 1, {len(levels)})")
+            zeros = [0] * len(levels)
+            place = f"coalesce(array_position({literal_array(levels, 'string')}, {quote(name)}), 0)"
+            template = literal_array([*zeros, 1, *zeros], element_type)
+            pieces.append(f"slice({template}, {len(levels) + 2} - int({place}), {len(levels)})")
         return f"concat({', '.join(pieces)})"
 
     def unseen(self) -> str:

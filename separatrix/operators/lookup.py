@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from separatrix.functions.sql import aggregate, all_of, project, quote, quoted, total
+from separatrix.functions.sql import aggregate, all_of, any_of, project, quote, quoted, total
 from separatrix.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.separatrix.broadcastBytes"
@@ -30,10 +30,11 @@ class Lookup:
 
     @cached_property
     def summary(self) -> Row:
-        """The table's ``n_rows`` and ``n_bytes``, and the aggregates asked for as ``measures``."""
+        """``n_rows``, ``n_bytes``, ``has_null_key``, and the aggregates given as ``measures``."""
         row_bytes = total(_bytes(quote(f.name), f.dataType) for f in self.frame.schema)
         size = ["count(*) AS n_rows", f"coalesce(sum(8L + {row_bytes}), 0) AS n_bytes"]
-        return self.frame.selectExpr(*size, *self._measures).collect()[0]
+        null_keys = f"any({any_of(f'{key} IS NULL' for key in quoted(self.keys))}) AS has_null_key"
+        return self.frame.selectExpr(*size, null_keys, *self._measures).collect()[0]
 
     @property
     def is_empty(self) -> bool:
@@ -60,18 +61,19 @@ class Lookup:
         if not self.keys:
             return _join_only_row(rows, table, how)
         if self.is_small:
-            return join_on(rows, F.broadcast(table), self.keys, how)
+            return join_on(rows, F.broadcast(table), self.keys, how, self.summary.has_null_key)
         return _join_salted(rows, table, self.keys, how)
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = True
 ) -> DataFrame:
-    """Join on equally named columns, matching null with null and keeping the left side's keys."""
+    """Join on equally named columns, keeping the left side's. By default null matches null."""
     if not keys:
         return _join_only_row(left, right, how)
     aliases = {key: f"_key{position}" for position, key in enumerate(keys)}
-    condition = all_of(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
+    equals = "<=>" if nulls_match else "="
+    condition = all_of(f"{quote(key)} {equals} {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
 

@@ -31,9 +31,11 @@ WHOLE_SPACE = "'' AS _cell"
 # A box lists the features that it restricts, each to low < value <= high.
 _WALL = pa.struct([("feature", pa.int32()), ("low", pa.float64()), ("high", pa.float64())])
 _BOXES = pa.list_(pa.list_(_WALL))
+_VECTORS = pa.list_(pa.list_(pa.float64()))
 _Box = dict[int, tuple[float, float]]
 
 _INSIDE = "forall(box, w -> features[w.feature] > w.low AND features[w.feature] <= w.high)"
+_INSET = "least(features[w.feature] - w.low, w.high - features[w.feature])"
 _GAP = "greatest(w.low - features[w.feature], features[w.feature] - w.high, 0D)"
 
 
@@ -45,20 +47,23 @@ class Cells:
     levels: Sequence[Lookup]
 
     def with_home_cell(self, queries: DataFrame) -> DataFrame:
-        """Add the ``_cell`` in which each query lies."""
-        queries = queries.selectExpr("*", WHOLE_SPACE)
+        """Add the ``_cell`` in which each query lies, and ``_room``: how far its walls are, squared."""
+        queries = queries.selectExpr("*", WHOLE_SPACE, "double(NULL) AS _room")
         for level in self.levels:
-            queries = _descend(queries, level)
+            room = f"coalesce(array_min(transform(_boxes[_place], w -> pow({_INSET}, 2))), _room)"
+            queries = _descend(queries, level).selectExpr(
+                "* EXCEPT (_boxes, _place, _room)", f"{room} AS _room"
+            )
         return queries
 
     def with_cells_in_reach(self, queries: DataFrame, reach: str) -> DataFrame:
         """Each query once for every ``_cell`` within the squared distance ``reach``."""
         distance = f"aggregate(box, 0D, (so_far, w) -> so_far + pow({_GAP}, 2))"
-        child = f"IF({distance} <= {reach}, concat(_cell, '/', place + 1), NULL)"
+        child = f"IF({distance} <= {reach}, concat(_cell, '/', place), NULL)"
         children = f"array_compact(transform(_boxes, (box, place) -> {child}))"
         queries = queries.selectExpr("*", WHOLE_SPACE)
         for level in self.levels:
-            queries = level.attach(queries, "left").selectExpr(
+            queries = level.attach(queries, "left", ["_boxes"]).selectExpr(
                 "* EXCEPT (_cell, _boxes)", f"explode(coalesce({children}, array(_cell))) AS _cell"
             )
         return queries
@@ -70,35 +75,40 @@ def cut_into_cells(
     """Place the training rows in cells of at most ``cell_rows``, which must be at least ``k``."""
     keys = [*by, "_cell"]
     rows, levels = train.selectExpr("*", WHOLE_SPACE), []
-    if _crowded(rows, keys, cell_rows).isEmpty():
-        return Cells(rows, levels)
-    # No cut can part equal vectors, and only the k with the smallest ids can ever be neighbours.
-    rows = rows.selectExpr("*", "xxhash64(features) AS _hash")
-    rows = materialize(first_rows(rows, ["_hash", *by, "features"], "row_id", k).drop("_hash"))
     while True:
-        crowded = _crowded(rows, keys, cell_rows)
+        crowded = aggregate(rows, keys, "count(*) AS _rows").where(f"_rows > {cell_rows}")
         if levels:
             crowded = join_on(crowded, _boxes_by_cell(levels[-1], by), keys)
         crowded = Lookup(crowded, keys)
         if crowded.is_empty:
             return Cells(rows, levels)
         levels.append(_cut_level(rows, crowded, width, cell_rows))
-        rows = materialize(_descend(rows, levels[-1]))
+        thinned = _without_spare_copies(rows, levels[-1], k)
+        rows = materialize(_descend(thinned, levels[-1]).drop("_boxes", "_place"))
 
 
-def _crowded(rows: DataFrame, keys: Sequence[str], cell_rows: int) -> DataFrame:
-    return aggregate(rows, keys, "count(*) AS _rows").where(f"_rows > {cell_rows}")
+def _without_spare_copies(rows: DataFrame, level: Lookup, k: int) -> DataFrame:
+    """No cut can part equal vectors, but only the k with the smallest ids can be neighbours."""
+    if not level.summary.has_copies:
+        return rows
+    marked = level.attach(rows, "left", ["_copied"]).selectExpr(
+        "* EXCEPT (_copied)", "array_contains(_copied, features) <=> true AS _is_copy"
+    )
+    kept = first_rows(marked.where("_is_copy"), [*level.keys, "features"], "row_id", k)
+    return marked.where("NOT _is_copy").unionByName(kept).drop("_is_copy")
 
 
 def _descend(rows: DataFrame, level: Lookup) -> DataFrame:
-    place = f"array_position(transform(_boxes, box -> {_INSIDE}), true)"
-    cell = f"coalesce(concat(_cell, '/', {place}), _cell) AS _cell"
-    return level.attach(rows, "left").selectExpr("* EXCEPT (_cell, _boxes)", cell)
+    """Move each row of a cut cell into its box, which is the one at ``_place`` in ``_boxes``."""
+    place = f"int(array_position(transform(_boxes, box -> {_INSIDE}), true)) - 1 AS _place"
+    cell = "coalesce(concat(_cell, '/', _place), _cell) AS _cell"
+    placed = level.attach(rows, "left", ["_boxes"]).selectExpr("*", place)
+    return placed.selectExpr("* EXCEPT (_cell)", cell)
 
 
 def _boxes_by_cell(level: Lookup, by: Sequence[str]) -> DataFrame:
     boxes = level.frame.selectExpr("*", "posexplode(_boxes) AS (_place, _box)")
-    return boxes.selectExpr(*quoted(by), "concat(_cell, '/', _place + 1) AS _cell", "_box")
+    return boxes.selectExpr(*quoted(by), "concat(_cell, '/', _place) AS _cell", "_box")
 
 
 def _cut_level(rows: DataFrame, crowded: Lookup, width: int, cell_rows: int) -> Lookup:
@@ -112,27 +122,36 @@ def _cut_level(rows: DataFrame, crowded: Lookup, width: int, cell_rows: int) ->
         outer = {wall["feature"]: (wall["low"], wall["high"]) for wall in cell.get("_box", [])}
         # Aim well below the limit, so that sampling error seldom calls for another level.
         capacity = 0.8 * cell_rows * sample.num_rows / cell["_rows"]
-        boxes = _cut_sample(to_tensor(sample["features"], width), outer, capacity)
+        boxes, copied = _cut_sample(to_tensor(sample["features"], width), outer, capacity)
         walls = [[(feature, *box[feature]) for feature in sorted(box)] for box in boxes]
-        return sample.select(keys).slice(0, 1).append_column("_boxes", pa.array([walls], _BOXES))
+        cuts = {"_boxes": pa.array([walls], _BOXES), "_copied": pa.array([copied], _VECTORS)}
+        return pa.table({key: sample[key][:1] for key in keys} | cuts)
+
+    added = {"_boxes": from_arrow_type(_BOXES), "_copied": from_arrow_type(_VECTORS)}
+    level = samples.groupBy(*quoted(keys)).applyInArrow(cut, extended_schema(samples, keys, added))
+    return Lookup(level, keys, ["any(size(_copied) > 0) AS has_copies"])
 
-    schema = extended_schema(samples, keys, {"_boxes": from_arrow_type(_BOXES)})
-    return Lookup(samples.groupBy(*quoted(keys)).applyInArrow(cut, schema), keys)
 
+def _cut_sample(
+    points: np.ndarray, outer: _Box, capacity: float
+) -> tuple[list[_Box], list[np.ndarray]]:
+    """Halve the fullest box until all fit ``capacity`` or there are ``FAN_OUT`` of them.
 
-def _cut_sample(points: np.ndarray, outer: _Box, capacity: float) -> list[_Box]:
-    """Halve the fullest box until all fit ``capacity`` or there are ``FAN_OUT`` of them."""
-    settled, open_boxes = [], [(points, outer)]
+    Also returns the vectors whose copies alone overfill a box.
+    """
+    settled, copied, open_boxes = [], [], [(points, outer)]
     while open_boxes and len(settled) + len(open_boxes) < FAN_OUT:
         open_boxes.sort(key=lambda entry: len(entry[0]))
         members, box = open_boxes.pop()
         halving = halving_cut(members) if len(members) > capacity else None
         if halving is None:
             settled.append(box)
+            if len(members) > capacity:
+                copied.append(members[0])
             continue
         feature, cut = halving
         low, high = box.get(feature, (-math.inf, math.inf))
         lower = members[:, feature] <= cut
         open_boxes.append((members[lower], box | {feature: (low, cut)}))
         open_boxes.append((members[~lower], box | {feature: (cut, high)}))
-    return settled + [box for _, box in open_boxes]
+    return settled + [box for _, box in open_boxes], copied

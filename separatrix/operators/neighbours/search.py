@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from separatrix.functions.arrow import contiguous, extended_schema, to_tensor, to_vector
+from separatrix.functions.arrow import contiguous, extended_schema, to_ragged, to_tensor, to_vector
 from separatrix.functions.sql import INFINITY, aggregate, project, quoted
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup, join_on
@@ -42,9 +42,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Add ``neighbours``: each query's k nearest training rows of its own group, nearest first.
 
-    A neighbour is a struct of the squared Euclidean ``distance2`` and the training columns
-    ``carry``. Equal distances go to the smaller ``row_id``. A group with fewer than k training
-    rows gives all of them.
+    A neighbour is a struct of the squared Euclidean ``distance2`` and at least the training
+    columns ``carry``. Equal distances go to the smaller ``row_id``. A group with fewer than k
+    training rows gives all of them.
 
     The search is exact unless ``slack`` is positive. The i-th neighbour is then at most
     (1 + slack) times as far as the true i-th (Arya et al., 1998), and usually is the true one.
@@ -61,11 +61,8 @@ def nearest_neighbours(
     at_home = cells.with_home_cell(queries.frame).selectExpr("*", f"{INFINITY} AS _radius")
     if not cells.levels:
         return search.in_cells(at_home, queries.frame.columns, carry)
-    found = search.in_cells(at_home, [*queries.frame.columns, "_cell"], identified)
-    fields = ", ".join(f"n.{name} AS {name}" for name in quoted(["distance2", *carry]))
-    return search.completed(materialize(found), identified).selectExpr(
-        *quoted(queries.frame.columns), f"transform(neighbours, n -> struct({fields})) neighbours"
-    )
+    found = search.in_cells(at_home, [*queries.frame.columns, "_cell", "_room"], identified)
+    return search.completed(materialize(found), identified).drop("_cell", "_room")
 
 
 @dataclass(frozen=True)
@@ -96,17 +93,22 @@ class _Search:
     def completed(self, found: DataFrame, carry: Sequence[str]) -> DataFrame:
         """Improve the neighbours found in each query's own cell by those in the cells around."""
         query = [*self.by, "row_id"]
-        radius = f"coalesce(get(neighbours, {self.k - 1}).distance2, {INFINITY}) AS _radius"
-        balls = found.selectExpr(*quoted(query), "features", radius, "_cell AS _home")
-        probes = self.cells.with_cells_in_reach(balls, f"_radius / {(1 + self.slack) ** 2}D")
-        abroad = self.in_cells(probes.where("_cell <> _home").drop("_home"), query, carry)
+        radius = f"coalesce(get(neighbours, {self.k - 1}).distance2, {INFINITY})"
+        reach = f"_radius / {(1 + self.slack) ** 2}D"
+        found = found.selectExpr("*", f"{radius} AS _radius")
+        settled = found.where(f"_room IS NULL OR _room > {reach}")
+        near_a_wall = found.where(f"_room <= {reach}")
+        balls = near_a_wall.selectExpr(*quoted(query), "features", "_radius", "_cell AS _home")
+        probes = self.cells.with_cells_in_reach(balls, reach).where("_cell <> _home").drop("_home")
+        abroad = self.in_cells(materialize(probes), query, carry)
         candidates = abroad.selectExpr(*quoted(query), "explode(neighbours) AS candidate")
         nearest = first_rows(candidates, query, "candidate.distance2, candidate.row_id", self.k)
         others = aggregate(nearest, query, "collect_list(candidate) AS _others")
         merged = f"slice(sort_array(concat(neighbours, _others)), 1, {self.k})"
-        return join_on(found, others, query, "left").selectExpr(
+        improved = join_on(near_a_wall, others, query, "left").selectExpr(
             "* EXCEPT (neighbours, _others)", f"coalesce({merged}, neighbours) AS neighbours"
         )
+        return settled.unionByName(improved).drop("_radius")
 
     def _in_blocks(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal each cell's queries into blocks, and give every block a copy of the cell."""
@@ -116,7 +118,8 @@ class _Search:
         demand = Lookup(counts, keys, ["coalesce(sum(_queries), 0) AS n_queries"])
         fair_share = demand.summary.n_queries // spark.sparkContext.defaultParallelism + 1
         n_blocks = f"int(ceil(_queries / {min(max(fair_share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)}))"
-        tasks = shuffle_partitions(spark)
+        # Blocks differ widely in cost, so a large search gets several times the usual tasks.
+        tasks = shuffle_partitions(spark) * (4 if fair_share > 10 * MIN_BLOCK_ROWS else 1)
 
         def placed(rows: DataFrame, block: str) -> DataFrame:
             task = f"int(pmod(bigint(hash({', '.join(quoted(keys))})) + _block, {tasks})) AS _task"
@@ -141,6 +144,5 @@ def _neighbour_lists(
             prepared = Cell(to_tensor(cell["features"], width), k)
             askers, rows, distances = prepared.nearest(queries, radius, slack)
     fields = [pa.array(distances), *(contiguous(cell[name]).take(rows) for name in carry)]
-    offsets = np.searchsorted(askers, np.arange(block.num_rows + 1))
     entries = pa.StructArray.from_arrays(fields, names=["distance2", *carry])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
+    return to_ragged(entries, np.bincount(askers, minlength=block.num_rows))

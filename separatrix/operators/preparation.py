@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import all_of, array, is_finite, literal, quote, quoted
+from separatrix.functions.sql import all_of, array, is_finite, literal, quote, quoted, unfused
 from separatrix.operators.categories import Categories
 from separatrix.operators.encoding import NO_YES, OneHotEncoder, code_of
 from separatrix.operators.examples import Examples
@@ -106,14 +106,14 @@ class Preparation:
         spec = self.spec
         filled = impute(spec.codable(df), self.categories, id_cols, spec.texts, self.seed)
         plain = [*quoted(spec.numbers), *(code_of(*entry) for entry in spec.coded.items())]
-        vectors = array(f"double({entry})" for entry in plain), self.encoder.vector()
+        vectors = array(f"double({entry})" for entry in plain), self.encoder.vector("double")
         label = code_of(spec.label, NO_YES) if spec.label in df.columns else "int(NULL)"
         return filled.selectExpr(
             *quoted(id_cols),
             f"{label} AS label",
-            "n_imputed",
+            f"{unfused('n_imputed')} AS n_imputed",
             f"{len(self.feature_names)} AS n_features",
-            f"concat({', '.join(f'CAST({v} AS array<double>)' for v in vectors)}) AS features",
+            f"concat({', '.join(vectors)}) AS features",
         )
 
     def examples(self, prepared: DataFrame, id_col: str) -> Examples:

@@ -7,12 +7,16 @@ many Spark jobs as a single split.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
+from separatrix.functions.arrow import extended_schema, to_ragged, to_tensor, to_vector
 from separatrix.functions.sql import array, literal_array, project, quoted, total
 from separatrix.operators.classifiers import (
     KNN,
@@ -142,11 +146,7 @@ def _held_out_neighbours(trials: Trials, k: int) -> DataFrame:
     voters = examples.with_frame(examples.frame.selectExpr("*", ballot))
     found = nearest_neighbours(voters, examples, width, carry=["ballot"])
     found = found.selectExpr("* EXCEPT (neighbours)", "neighbours.ballot AS ballots")
-    valid = f"slice(filter(ballots, b -> getbit(b, trial) = 0), 1, {k})"
-    labels = f"transform({valid}, b -> {classes}[int(shiftright(b, {_MASK_BITS}))]) AS labels"
-    unsettled = f"IF(size(labels) < {k} AND size(ballots) = {width}, features, NULL) AS features"
-    rows = _by_trial(found, tested=True).selectExpr("*", labels)
-    rows = materialize(rows.selectExpr("* EXCEPT (ballots, features)", unsettled))
+    rows = materialize(_valid_ballots(found, examples.classes, trials.count, k, width))
     again = rows.where("features IS NOT NULL").drop("labels")
     if again.isEmpty():
         return rows.drop("features")
@@ -156,6 +156,38 @@ def _held_out_neighbours(trials: Trials, k: int) -> DataFrame:
     return rows.where("features IS NULL").drop("features").unionByName(searched)
 
 
+def _valid_ballots(
+    found: DataFrame, classes: Sequence[int], n_trials: int, k: int, width: int
+) -> DataFrame:
+    """Each row once per ``trial`` that tests it, with the first k ``labels`` that train in it.
+
+    ``features`` is kept only where a full list of ballots held too few, and is null elsewhere.
+    """
+    carried = [name for name in found.columns if name not in ("features", "held_out", "ballots")]
+
+    def strike_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = to_vector(batch["ballots"].value_lengths())
+            ballots = np.full((batch.num_rows, width), -1)  # Padding is held out of every trial.
+            ballots[np.arange(width) < lengths[:, None]] = to_vector(batch["ballots"].flatten())
+            for trial, tested in enumerate(to_tensor(batch["held_out"], n_trials).T):
+                rows = np.flatnonzero(tested)
+                own = ballots[rows]
+                valid = own & (1 << trial) == 0
+                valid &= valid.cumsum(axis=1, dtype=np.int32) <= k
+                counts = valid.sum(axis=1)
+                settled = (counts == k) | (lengths[rows] < width)
+                yield pa.record_batch(
+                    {name: batch[name].take(rows) for name in carried}
+                    | {"features": batch["features"].take(pa.array(rows, mask=settled))}
+                    | {"trial": np.full(len(rows), trial, np.int32)}
+                    | {"labels": to_ragged(np.int32(classes)[own[valid] >> _MASK_BITS], counts)}
+                )
+
+    added = {"trial": IntegerType(), "labels": ArrayType(IntegerType())}
+    return found.mapInArrow(strike_out, extended_schema(found, [*carried, "features"], added))
+
+
 def _search_width(k: int, training_share: float, n_searches: int) -> int:
     """Enough neighbours, the row itself included, that all searches will likely find k to train."""
 

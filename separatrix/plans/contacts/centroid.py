@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from separatrix.functions.sql import literal, total
+from separatrix.functions.sql import dot, literal, unfused
 
 
 class NearestCentroid(Estimator):
@@ -35,11 +35,11 @@ class NearestCentroidModel(Model):
         self.weights, self.midpoint = weights, midpoint
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        products = (f"{literal(weight)} * _x[{j}]" for j, weight in enumerate(self.weights))
-        margin = F.expr(f"{total(products)} - {literal(self.midpoint)}")
-        outputs = {
-            "rawPrediction": array_to_vector(F.array(-margin, margin)),
-            "prediction": (margin > 0).cast("double"),
-        }
-        arrays = dataset.withColumn("_x", vector_to_array(F.col("features")))
-        return arrays.withColumns(outputs).drop("_x")
+        entries = (f"_x[{j}]" for j in range(len(self.weights)))
+        margin = f"{dot(map(literal, self.weights), entries)} - {literal(self.midpoint)}"
+        return (
+            dataset.withColumn("_x", vector_to_array(F.col("features")))
+            .selectExpr("* EXCEPT (_x)", f"{unfused(margin)} AS _margin")
+            .withColumn("rawPrediction", array_to_vector(F.expr("array(-_margin, _margin)")))
+            .selectExpr("* EXCEPT (_margin)", "double(_margin > 0) AS prediction")
+        )

@@ -15,6 +15,7 @@ from separatrix.plans.contacts.inputs import NUMBERS, numeric_examples, read_con
 from separatrix.sources.tables import read_table
 
 _NAMES = literal_array(NUMBERS, "string")
+_VERDICT = ("score", "threshold", "prediction")
 
 
 def within_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +54,8 @@ def fisher_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def fisher_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact's score, and its class under a threshold that respects the class imbalance."""
     contacts = numeric_examples(read_contacts(spark, data_dir))
-    model = Fisher().fit(contacts)
-    scored = model.with_parameters(model.predict(contacts), ["threshold"])
-    return scored.where("threshold IS NOT NULL").selectExpr(
-        "row_id AS contact_id", "score", "threshold", "prediction"
-    )
+    scored = Fisher().fit(contacts).predict_each(contacts, _VERDICT)
+    return scored.where("threshold IS NOT NULL").selectExpr("row_id AS contact_id", *_VERDICT)
 
 
 def fisher_policy_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +81,5 @@ def out_of_fold_predictions(
     """Every labelled contact scored by a model that never saw it, for honest error analysis."""
     trials = Trials.kfold(numeric_examples(read_contacts(spark, data_dir)), folds, seed)
     model = Fisher().fit_moments(trials.training_moments())
-    return model.with_parameters(model.predict(trials.test()), ["threshold"]).selectExpr(
-        "row_id AS contact_id", "label", "trial AS fold", "score", "threshold", "prediction"
-    )
+    scored = model.predict_each(trials.test(), _VERDICT)
+    return scored.selectExpr("row_id AS contact_id", "label", "trial AS fold", *_VERDICT)
