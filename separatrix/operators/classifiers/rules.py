@@ -27,6 +27,7 @@ from separatrix.functions.arrow import (
 from separatrix.functions.matrices import ClassStatistics
 from separatrix.functions.sql import any_of, array, literal, literal_array, project, quoted, unfused
 from separatrix.functions.vectors import argmax, softmax
+from separatrix.operators.blocks import apply_in_blocks
 from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
@@ -44,6 +45,9 @@ Parameters = dict[str, np.ndarray]
 # Gives the SQL for one number of a rule, such as "bias[1]" or "threshold".
 RuleSql = Callable[[str], str]
 
+# The place of a rule in its table, and the places of the rows that it applies to.
+_RowsByRule = Mapping[int, np.ndarray]
+
 
 def rule_schema(arrays: Sequence[str], numbers: Sequence[str] = ()) -> StructType:
     """The type of a rule that consists of flat arrays and single numbers."""
@@ -181,7 +185,7 @@ class Rules(Model):
         if examples.width != self.width:
             raise ValueError(f"fitted on {self.width} features, but given {examples.width}")
         terms = sum(self.classifiers[name].terms(self.width, len(self.classes)) for name in names)
-        if terms > MAX_NATIVE_TERMS and self.table.is_small:
+        if terms > MAX_NATIVE_TERMS:
             return self._matrix_discriminants(examples, names)
         return self._native_discriminants(examples, names, fused=terms <= MAX_FUSED_TERMS)
 
@@ -229,26 +233,33 @@ class Rules(Model):
         return rows.selectExpr(*carried, *values)
 
     def _matrix_discriminants(self, examples: Examples, names: Sequence[str]) -> DataFrame:
-        """The rules, which have been measured to be small, go to every task as one Arrow table."""
+        """Rules that measure small go to every task, and others meet their rows in a shuffle."""
         keys, width, carried = self.table.keys, self.width, _carried_columns(examples)
         models = [(self.classifiers[n], self.column(n), self.discriminant_columns(n)) for n in names]
-        table = project(self.table.frame, *keys, *map(self.column, names)).toArrow()
-        places = {key: place for place, key in enumerate(key_tuples(table, keys))}
-        shared = examples.frame.sparkSession.sparkContext.broadcast((table, places))
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rules, place_of = shared.value
+        def score(rows: pa.Table, rules: pa.Table, groups: _RowsByRule) -> pa.Table:
+            vectors, result = to_tensor(rows["features"], width), {c: rows[c] for c in carried}
+            for classifier, column, outputs in models:
+                values = _score_groups(classifier, rules[column], groups, vectors, len(outputs))
+                result |= dict(zip(outputs, values))
+            return pa.table(result)
+
+        def score_block(block: pa.Table, own_rule: pa.Table) -> pa.Table:
+            return score(block, own_rule, {0: np.arange(len(block))} if len(own_rule) else {})
+
+        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            places = {key: place for place, key in enumerate(key_tuples(shared.value, keys))}
             for batch in batches:
-                vectors = to_tensor(batch["features"], width)
-                groups = {place_of.get(key): rows for key, rows in rows_by_key(batch, keys)}
-                result = {name: batch[name] for name in carried}
-                for classifier, column, outputs in models:
-                    values = _score_groups(classifier, rules[column], groups, vectors, len(outputs))
-                    result |= dict(zip(outputs, values))
-                yield pa.record_batch(result)
+                groups = {places[key]: rows for key, rows in rows_by_key(batch, keys) if key in places}
+                yield from score(pa.table(batch), shared.value, groups).to_batches()
 
+        table = project(self.table.frame, *keys, *map(self.column, names))
         added = {output: DoubleType() for _, _, outputs in models for output in outputs}
-        return examples.frame.mapInArrow(score, extended_schema(examples.frame, carried, added))
+        schema = extended_schema(examples.frame, carried, added)
+        if not self.table.is_small:
+            return apply_in_blocks(examples.frame, table, keys, score_block, schema)
+        shared = table.sparkSession.sparkContext.broadcast(table.toArrow())
+        return examples.frame.mapInArrow(score_batches, schema)
 
 
 def fit_rules(
@@ -290,15 +301,15 @@ def _carried_columns(examples: Examples) -> list[str]:
 def _score_groups(
     classifier: RuleClassifier,
     rules: pa.ChunkedArray,
-    groups: Mapping[int | None, np.ndarray],
+    groups: _RowsByRule,
     vectors: np.ndarray,
     n_classes: int,
 ) -> list[pa.Array]:
-    """Each class's discriminants. ``groups`` maps a rule's place, if any, to its rows' places."""
+    """Each class's discriminants, null for rows without a fitted rule."""
     values = np.zeros((n_classes, len(vectors)))
     failed = np.ones(len(vectors), bool)
     for place, members in groups.items():
-        if place is not None and rules[place].is_valid:
+        if rules[place].is_valid:
             rule = {name: np.array([value]) for name, value in rules[place].as_py().items()}
             values[:, members] = classifier.discriminants(rule, vectors[None, members])[0]
             failed[members] = False

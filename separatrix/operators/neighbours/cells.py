@@ -20,7 +20,7 @@ from separatrix.functions.arrow import extended_schema, to_tensor
 from separatrix.functions.draws import draw, to_unit
 from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.lookup import Lookup, join_on
-from separatrix.operators.neighbours.block import halving_cut
+from separatrix.operators.neighbours.within_cell import halving_cut
 from separatrix.operators.ordered import first_rows
 from separatrix.session import materialize
 

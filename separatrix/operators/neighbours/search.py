@@ -17,21 +17,18 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from separatrix.functions.arrow import contiguous, extended_schema, to_ragged, to_tensor, to_vector
 from separatrix.functions.sql import INFINITY, aggregate, project, quoted
+from separatrix.operators.blocks import apply_in_blocks
 from separatrix.operators.examples import Examples
-from separatrix.operators.lookup import Lookup, join_on
-from separatrix.operators.neighbours.block import Cell
+from separatrix.operators.lookup import join_on
 from separatrix.operators.neighbours.cells import Cells, cut_into_cells
+from separatrix.operators.neighbours.within_cell import Cell
 from separatrix.operators.ordered import first_rows
 from separatrix.operators.sampling import require_positive
-from separatrix.session import materialize, shuffle_partitions
+from separatrix.session import materialize
 
 CELL_ROWS_SETTING = "spark.separatrix.cellRows"
 DEFAULT_CELL_ROWS = 100_000
 
-# Queries per task: few enough to occupy all cores, yet enough to repay reading the cell.
-MIN_BLOCK_ROWS = 2_000
-MAX_BLOCK_ROWS = 50_000
-
 
 def nearest_neighbours(
     train: Examples,
@@ -84,11 +81,7 @@ class _Search:
         rows = self.cells.rows
         fields = [StructField("distance2", DoubleType()), *extended_schema(rows, carry, {})]
         schema = extended_schema(queries, kept, {"neighbours": ArrayType(StructType(fields))})
-        blocks, cells = (
-            side.groupBy(*quoted(["_task", *self.by, "_cell", "_block"]))
-            for side in self._in_blocks(queries)
-        )
-        return blocks.cogroup(cells).applyInArrow(search_block, schema)
+        return apply_in_blocks(queries, rows, [*self.by, "_cell"], search_block, schema)
 
     def completed(self, found: DataFrame, carry: Sequence[str]) -> DataFrame:
         """Improve the neighbours found in each query's own cell by those in the cells around."""
@@ -110,29 +103,6 @@ class _Search:
         )
         return settled.unionByName(improved).drop("_radius")
 
-    def _in_blocks(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Deal each cell's queries into blocks, and give every block a copy of the cell."""
-        keys = [*self.by, "_cell"]
-        spark = queries.sparkSession
-        counts = aggregate(queries, keys, "count(*) AS _queries")
-        demand = Lookup(counts, keys, ["coalesce(sum(_queries), 0) AS n_queries"])
-        fair_share = demand.summary.n_queries // spark.sparkContext.defaultParallelism + 1
-        n_blocks = f"int(ceil(_queries / {min(max(fair_share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)}))"
-        # Blocks differ widely in cost, so a large search gets several times the usual tasks.
-        tasks = shuffle_partitions(spark) * (4 if fair_share > 10 * MIN_BLOCK_ROWS else 1)
-
-        def placed(rows: DataFrame, block: str) -> DataFrame:
-            task = f"int(pmod(bigint(hash({', '.join(quoted(keys))})) + _block, {tasks})) AS _task"
-            rows = demand.attach(rows).selectExpr("* EXCEPT (_queries)", f"{block} AS _block")
-            # Fresh aliases keep the two sides apart when both stem from one frame.
-            columns = (f"{name} AS {name}" for name in quoted(rows.columns))
-            return rows.selectExpr(*columns, task).repartitionById(tasks, "_task")
-
-        return (
-            placed(queries, f"pmod(hash(row_id), {n_blocks})"),
-            placed(self.cells.rows, f"explode(sequence(0, {n_blocks} - 1))"),
-        )
-
 
 def _neighbour_lists(
     block: pa.Table, cell: pa.Table, width: int, k: int, slack: float, carry: Sequence[str]

@@ -23,7 +23,7 @@ from separatrix.functions.matrices import ClassStatistics
 from separatrix.functions.sql import aggregate, quoted
 from separatrix.operators.classifiers import KNN, RuleClassifier
 from separatrix.operators.examples import Examples
-from separatrix.operators.neighbours.block import Cell
+from separatrix.operators.neighbours.within_cell import Cell
 from separatrix.operators.sampling import DRAWS_PER_LOT, require_positive, training_share
 from separatrix.session import shuffle_partitions
 

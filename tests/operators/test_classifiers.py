@@ -20,7 +20,9 @@ from separatrix import (
     class_moments,
     fit_rules,
 )
+from separatrix.operators import blocks
 from separatrix.operators.classifiers import rules as rules_module
+from separatrix.operators.lookup import BROADCAST_BYTES_SETTING
 from separatrix.operators.validation import RISK_MODELS
 from tests import brute
 from tests.compare import assert_same, fetch
@@ -106,7 +108,7 @@ def test_degenerate_groups_fail_alone(spark):
         assert np.isfinite(own.score).all(), name
 
 
-def test_generated_code_and_matrix_products_agree(spark, monkeypatch):
+def test_generated_code_and_matrix_products_agree(spark, monkeypatch, configure):
     x, y = normal_classes(300, width=4)
     group = np.arange(300) % 4
     y[group == 2] = 0
@@ -116,6 +118,9 @@ def test_generated_code_and_matrix_products_agree(spark, monkeypatch):
     native = rules.predict_each(rows)
     monkeypatch.setattr(rules_module, "MAX_NATIVE_TERMS", 0)
     assert_same(rules.predict_each(rows), native)
+    configure(BROADCAST_BYTES_SETTING, 10)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 20)
+    assert_same(rules.predict_each(rows), native)
 
 
 def test_probabilities_of_a_far_outlier_stay_finite(spark, ten_points):
@@ -166,7 +171,7 @@ def test_only_complete_finite_vectors_become_examples(spark):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(*[st.lists(st.integers(-4, 4), min_size=1, max_size=12)] * 2)
-def test_the_cut_of_a_packed_sample_is_the_best_candidate(negatives, positives):
+def test_the_cut_of_a_pooled_sample_is_the_best_candidate(negatives, positives):
     scores = np.array(negatives + positives, float)
     slots = np.array([0] * len(negatives) + [1] * len(positives))
     rule = {"weights": np.ones((1, 1))}

@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from separatrix import KNN, nearest_neighbours
+from separatrix.operators import blocks
 from separatrix.operators.lookup import BROADCAST_BYTES_SETTING
-from separatrix.operators.neighbours import block, cells, search
+from separatrix.operators.neighbours import cells, within_cell
 from separatrix.operators.neighbours.search import CELL_ROWS_SETTING
 from tests import brute
 from tests.compare import fetch
@@ -29,8 +30,8 @@ def test_a_cell_finds_what_a_full_scan_finds(seed, rows, width, k):
     points, queries = awkward_points(rng, rows, width), awkward_points(rng, 60, width)
     radius = np.where(rng.random(60) < 0.5, np.inf, 0.25)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(block, "_PENDING_CANDIDATES", 100)
-        askers, found, distances = block.Cell(points, k).nearest(queries, radius)
+        patch.setattr(within_cell, "_PENDING_CANDIDATES", 100)
+        askers, found, distances = within_cell.Cell(points, k).nearest(queries, radius)
     for number, query in enumerate(queries):
         nearest, squares = brute.neighbours(points, query, k)
         assert list(found[askers == number]) == list(nearest[squares <= radius[number]])
@@ -42,7 +43,7 @@ def test_search_through_several_levels_of_cells(spark, configure, monkeypatch, l
     configure(CELL_ROWS_SETTING, 40)
     configure(BROADCAST_BYTES_SETTING, limit)
     monkeypatch.setattr(cells, "FAN_OUT", 8)
-    monkeypatch.setattr(search, "MAX_BLOCK_ROWS", 25)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 25)
     rng = np.random.default_rng(0)
     points, queries = awkward_points(rng, 2000, 3), awkward_points(rng, 400, 3)
     group, asked = rng.choice([None, 1, 1, 1], 2000), rng.choice([None, 1, 2, 3], 400)
