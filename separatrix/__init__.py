@@ -19,6 +19,7 @@ from separatrix.operators.classifiers import (
     KNN,
     LDA,
     QDA,
+    AsEstimator,
     Classifier,
     Fisher,
     FromEstimator,
@@ -46,7 +47,7 @@ from separatrix.operators.encoding import (
     ordinal_encode,
     select_features,
 )
-from separatrix.operators.examples import Examples
+from separatrix.operators.examples import Examples, observed_classes
 from separatrix.operators.imputation import impute_proportional
 from separatrix.operators.metrics import (
     accuracy,
@@ -114,6 +115,7 @@ from separatrix.sources.delimited import LineFormat, csv_scan
 from separatrix.sources.store import TableStore
 
 __all__ = [
+    "AsEstimator",
     "Categories",
     "Classifier",
     "CurveDesign",
@@ -179,6 +181,7 @@ __all__ = [
     "min_error_threshold",
     "model_comparison",
     "nearest_neighbours",
+    "observed_classes",
     "one_hot",
     "one_hot_levels",
     "ordinal_encode",

@@ -29,7 +29,9 @@ class ClassStatistics:
     m2: np.ndarray
 
     @classmethod
-    def without_overflow(cls, count: np.ndarray, mean: np.ndarray, m2: np.ndarray) -> ClassStatistics:
+    def without_overflow(
+        cls, count: np.ndarray, mean: np.ndarray, m2: np.ndarray
+    ) -> ClassStatistics:
         """Statistics in which a group whose sums overflowed is empty, so that its fits fail."""
         overflowed = ~(np.isfinite(mean).all(axis=(1, 2)) & np.isfinite(m2).all(axis=(1, 2, 3)))
         count[overflowed] = mean[overflowed] = m2[overflowed] = 0

@@ -49,6 +49,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def struct(**fields: str) -> str:
+    """A struct of named expressions."""
+    return f"struct({', '.join(f'{text} AS {name}' for name, text in fields.items())})"
+
+
 def literal_array(values: Iterable[Scalar], element_type: str) -> str:
     """A constant array that keeps its type when it is empty."""
     return f"CAST({array(map(literal, values))} AS array<{element_type}>)"

@@ -150,5 +150,5 @@ def _once_per_step(rows: DataFrame, steps: Lookup) -> DataFrame:
 def _up_to_first(runs: DataFrame, by: Sequence[str], order: str, condition: str) -> DataFrame:
     """Each group's runs up to the first that meets ``condition``, which is marked by ``stops``."""
     marked = runs.selectExpr("*", f"coalesce({condition}, false) AS stops")
-    late = marked.selectExpr("*", f"count_if(stops) {over(by, order, EARLIER_ROWS)} > 0 AS too_late")
-    return late.where("NOT too_late")
+    earlier_stops = f"count_if(stops) {over(by, order, EARLIER_ROWS)} AS earlier_stops"
+    return marked.selectExpr("*", earlier_stops).where("earlier_stops = 0")

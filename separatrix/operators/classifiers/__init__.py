@@ -1,7 +1,7 @@
 """Classifiers. Each one fits a separate model for every group of its ``Examples``."""
 
 from separatrix.operators.classifiers.base import Classifier, Model
-from separatrix.operators.classifiers.estimator import FromEstimator
+from separatrix.operators.classifiers.estimator import AsEstimator, FromEstimator
 from separatrix.operators.classifiers.fisher import Fisher, MinErrorFisher
 from separatrix.operators.classifiers.gaussian import LDA, QDA, GaussianNB
 from separatrix.operators.classifiers.knn import KNN
@@ -11,6 +11,7 @@ __all__ = [
     "KNN",
     "LDA",
     "QDA",
+    "AsEstimator",
     "Classifier",
     "Fisher",
     "FromEstimator",

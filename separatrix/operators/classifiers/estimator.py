@@ -1,7 +1,8 @@
-"""Any ``pyspark.ml`` estimator as a classifier of this library."""
+"""Bridges between the classifiers of this library and ``pyspark.ml``, in both directions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from separatrix.functions.sql import aggregate, array, literal_array, quote, quoted
 from separatrix.operators.classifiers.base import Classifier, Model
-from separatrix.operators.examples import Examples
+from separatrix.operators.examples import Examples, observed_classes
 from separatrix.operators.results import union_all
 from separatrix.session import collect_at_most
 
@@ -49,7 +50,7 @@ class _FittedEstimators(Model):
     classes: tuple[int, ...]
 
     def predict(self, examples: Examples) -> DataFrame:
-        carried = quoted(name for name in examples.frame.columns if name != "features")
+        carried = quoted(examples.carried)
         unfitted, parts = examples.frame, []
         for member, transformer in self.fitted:
             result = transformer.transform(_with_vectors(examples.frame.where(member)))
@@ -76,5 +77,42 @@ class _FittedEstimators(Model):
         )
 
 
+class AsEstimator(Estimator):
+    """A classifier of this library as a stage of a ``pyspark.ml.Pipeline``.
+
+    It reads the vector ``features`` and the whole number ``label``, and adds ``prediction``,
+    ``score`` and the array ``probability``. Rows with features that are not finite are left out.
+    """
+
+    def __init__(self, classifier: Classifier, id_col: str, by: Sequence[str] = ()):
+        super().__init__()
+        self.classifier, self.id_col, self.by = classifier, id_col, by
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        width = len(dataset.select("features").first().features)
+
+        def as_examples(rows: DataFrame, label: str | None = None) -> Examples:
+            whole = rows.withColumn("_row", F.struct("*"))
+            arrays = whole.withColumn("features", vector_to_array(F.col("features")))
+            return Examples.from_vectors(
+                arrays, "features", width, label, self.id_col, self.by, keep=["_row"]
+            )
+
+        train = as_examples(dataset, "label")
+        model = self.classifier.fit(train.with_classes(observed_classes(train.frame)))
+        return _AsTransformer(model, as_examples)
+
+
+class _AsTransformer(Transformer):
+    def __init__(self, model: Model, as_examples: Callable[[DataFrame], Examples]):
+        super().__init__()
+        self.model, self.as_examples = model, as_examples
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.model.predict(self.as_examples(dataset)).selectExpr(
+            "_row.*", "double(prediction) AS prediction", "score", "probability"
+        )
+
+
 def _with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))

@@ -18,13 +18,8 @@ from pyspark.sql import functions as F
 from separatrix.functions.matrices import ClassStatistics, diagonal, log_share
 from separatrix.functions.sql import INFINITY, aggregate, dot, literal_array, project, quoted
 from separatrix.functions.vectors import count_below
-from separatrix.operators.classifiers.rules import (
-    Parameters,
-    RuleClassifier,
-    Rules,
-    RuleSql,
-    rule_schema,
-)
+from separatrix.operators.classifiers.rules import RuleClassifier, Rules, rule_schema
+from separatrix.operators.classifiers.scoring import Parameters, RuleSql
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup, join_on
 from separatrix.operators.moments import Moments
@@ -67,8 +62,9 @@ class _Projection(RuleClassifier):
     def outputs_sql(self, discriminants: Sequence[str], classes: Sequence[int]) -> dict[str, str]:
         """There are no probabilities, but ``threshold`` is a further output."""
         threshold, score = discriminants
+        slot = f"int({score} {self.passes} {threshold})"
         return {
-            "prediction": f"{literal_array(classes, 'int')}[int({score} {self.passes} {threshold})]",
+            "prediction": f"{literal_array(classes, 'int')}[{slot}]",
             "score": score,
             "probability": "CAST(NULL AS array<double>)",
             "threshold": threshold,
@@ -144,12 +140,12 @@ class MinErrorFisher(_Projection):
         apart = (np.abs(statistics.mean_difference) > self.min_difference).any(axis=1)
         # The distance of the projected means is also the sum of the classes' projected variances.
         spread = np.sqrt(np.where(apart, np.abs(np.vecdot(weights, statistics.mean_difference)), 1))
-        bins_per_spread = np.minimum(np.sqrt(statistics.count.sum(axis=1)) / 2, _MAX_BIN / 8)
-        rule = {"weights": weights, "threshold": midpoint, "bins_per_unit": bins_per_spread / spread}
+        n_bins = np.minimum(np.sqrt(statistics.count.sum(axis=1)) / 2, _MAX_BIN / 8)
+        rule = {"weights": weights, "threshold": midpoint, "bins_per_unit": n_bins / spread}
         return rule, apart & statistics.every_class_has(2)
 
     def fit_moments(self, moments: Moments) -> Rules:
-        raise ValueError("the cut with the fewest errors needs the training rows, not their moments")
+        raise ValueError("the cut with the fewest errors needs the training rows themselves")
 
     def tune(self, rules: Rules, name: str, train: Examples) -> Rules:
         """Replace the midpoint by the best cut, and record that cut's ``n_errors`` in the rule."""

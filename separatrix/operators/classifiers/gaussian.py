@@ -13,7 +13,8 @@ import numpy as np
 
 from separatrix.functions.matrices import ClassStatistics, Spectrum, diagonal, log_share
 from separatrix.functions.sql import dot, total
-from separatrix.operators.classifiers.rules import Parameters, RuleClassifier, RuleSql, rule_schema
+from separatrix.operators.classifiers.rules import RuleClassifier, rule_schema
+from separatrix.operators.classifiers.scoring import Parameters, RuleSql
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,8 @@ class LDA(RuleClassifier):
 
     def discriminant_sql(self, rule: RuleSql, slot: int, features: Sequence[str]) -> str:
         weights = _row_sql(rule, "weights", slot, len(features))
-        return f"{rule(f'bias[{slot}]')} + {dot(weights, _offsets_sql(rule, 'origin', 0, features))}"
+        offsets = _offsets_sql(rule, "origin", 0, features)
+        return f"{rule(f'bias[{slot}]')} + {dot(weights, offsets)}"
 
 
 @dataclass(frozen=True)

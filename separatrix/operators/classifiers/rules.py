@@ -5,11 +5,9 @@ Any number of them share one pass to fit and one pass to predict, for any number
 
 from __future__ import annotations
 
-import json
 from abc import abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 import numpy as np
@@ -17,36 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from separatrix.functions.arrow import (
-    extended_schema,
-    key_tuples,
-    rows_by_key,
-    to_structs,
-    to_tensor,
-)
+from separatrix.functions.arrow import to_structs
 from separatrix.functions.matrices import ClassStatistics
-from separatrix.functions.sql import any_of, array, literal, literal_array, project, quoted, unfused
+from separatrix.functions.sql import any_of, array, literal, literal_array, quoted
 from separatrix.functions.vectors import argmax, softmax
-from separatrix.operators.blocks import apply_in_blocks
 from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
+from separatrix.operators.classifiers.scoring import Formula, Parameters, Scorer, with_discriminants
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
 from separatrix.operators.moments import Moments, class_moments
-from separatrix.sources.store import TableStore
-
-# Beyond this many products per row, matrix products in NumPy beat generated code.
-MAX_NATIVE_TERMS = 100
-
-# Beyond this many, generated code is too long to be fused with the rest of its stage.
-MAX_FUSED_TERMS = 24
-
-Parameters = dict[str, np.ndarray]
-
-# Gives the SQL for one number of a rule, such as "bias[1]" or "threshold".
-RuleSql = Callable[[str], str]
-
-# The place of a rule in its table, and the places of the rows that it applies to.
-_RowsByRule = Mapping[int, np.ndarray]
+from separatrix.sources.store import TableStore, settings_of, with_settings
 
 
 def rule_schema(arrays: Sequence[str], numbers: Sequence[str] = ()) -> StructType:
@@ -55,7 +33,7 @@ def rule_schema(arrays: Sequence[str], numbers: Sequence[str] = ()) -> StructTyp
     return StructType(fields + [StructField(name, DoubleType()) for name in numbers])
 
 
-class RuleClassifier(Classifier):
+class RuleClassifier(Classifier, Formula):
     """A classifier that gives each class a discriminant and picks the largest.
 
     Subclasses are frozen dataclasses. Their NumPy methods handle G groups at once.
@@ -91,18 +69,6 @@ class RuleClassifier(Classifier):
         """As ``tune``, for samples (G, n, p) whose rows are sorted by class position (G, n)."""
         return rule
 
-    @abstractmethod
-    def discriminants(self, rule: Parameters, vectors: np.ndarray) -> np.ndarray:
-        """The discriminants (G, K, n) of vectors (G, n, p)."""
-
-    @abstractmethod
-    def discriminant_sql(self, rule: RuleSql, slot: int, features: Sequence[str]) -> str:
-        """The discriminant of a row for the class at position ``slot``."""
-
-    def terms(self, width: int, n_classes: int) -> int:
-        """How many products it takes to score one row."""
-        return width * n_classes
-
     def winner(self, discriminants: np.ndarray) -> np.ndarray:
         """The position of the predicted class. Ties go to the smallest label."""
         return discriminants.argmax(axis=1)
@@ -152,9 +118,8 @@ class Rules(Model):
     def require_fitted(self) -> Rules:
         """Raise unless there were training rows and every fit succeeded."""
         checks = [f"every({self.column(name)} IS NOT NULL)" for name in self.classifiers]
-        for classifier, fitted in zip(
-            self.classifiers.values(), self.table.frame.selectExpr(*checks).collect()[0]
-        ):
+        outcomes = self.table.frame.selectExpr(*checks).first()
+        for classifier, fitted in zip(self.classifiers.values(), outcomes):
             if not fitted:
                 raise ValueError(f"{classifier} cannot be fitted: too few or too uniform rows")
         return self
@@ -171,9 +136,10 @@ class Rules(Model):
         names = names or list(self.classifiers)
         verdicts = []
         for name in names:
-            texts = self.classifiers[name].outputs_sql(self.discriminant_columns(name), self.classes)
+            columns = self.discriminant_columns(name)
+            texts = self.classifiers[name].outputs_sql(columns, self.classes)
             verdicts.append([f"{literal(name)} AS model", *(f"{texts[o]} AS {o}" for o in outputs)])
-        carried = quoted(_carried_columns(examples))
+        carried = quoted(examples.carried)
         scored = self.discriminants(examples, names)
         if len(names) == 1:
             return scored.selectExpr(*carried, *verdicts[0])
@@ -184,10 +150,11 @@ class Rules(Model):
         """Every row, with ``features`` replaced by the classifiers' ``discriminant_columns``."""
         if examples.width != self.width:
             raise ValueError(f"fitted on {self.width} features, but given {examples.width}")
-        terms = sum(self.classifiers[name].terms(self.width, len(self.classes)) for name in names)
-        if terms > MAX_NATIVE_TERMS:
-            return self._matrix_discriminants(examples, names)
-        return self._native_discriminants(examples, names, fused=terms <= MAX_FUSED_TERMS)
+        scorers = [
+            Scorer(self.classifiers[name], self.column(name), self.discriminant_columns(name))
+            for name in names
+        ]
+        return with_discriminants(examples, self.table, scorers)
 
     def save(self, store: TableStore, name: str) -> None:
         """Write the rules, with all that is needed to apply them, as one table."""
@@ -197,70 +164,19 @@ class Rules(Model):
             "classes": self.classes,
             "by": self.table.keys,
         }
-        store.write(name, self.table.frame.withMetadata("counts", {"rules": json.dumps(description)}))
+        store.write(name, with_settings(self.table.frame, description))
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> Rules:
         """Read what ``save`` wrote."""
         frame = store.read(name)
-        saved = json.loads(frame.schema["counts"].metadata["rules"])
+        saved = settings_of(frame)
         classifiers = {
             model: RuleClassifier.kinds[kind](**settings)
             for model, (kind, settings) in saved["classifiers"].items()
         }
         return cls(Lookup(frame, saved["by"]), classifiers, saved["width"], tuple(saved["classes"]))
 
-    def _native_discriminants(
-        self, examples: Examples, names: Sequence[str], fused: bool
-    ) -> DataFrame:
-        """Each number of a rule becomes a plain column before the join, which keeps code small."""
-        numbers: dict[str, str] = {}
-
-        def number(rule: str, field: str) -> str:
-            return numbers.setdefault(f"{rule}.{field}", f"_number{len(numbers)}")
-
-        features, values = [f"_x{j}" for j in range(self.width)], []
-        for name in names:
-            classifier, rule = self.classifiers[name], partial(number, self.column(name))
-            for slot, column in enumerate(self.discriminant_columns(name)):
-                values.append(f"{classifier.discriminant_sql(rule, slot, features)} AS {column}")
-        if not fused:
-            values[0] = f"{unfused('0D')} + {values[0]}"
-        carried = quoted(_carried_columns(examples))
-        entries = (f"features[{j}] AS {feature}" for j, feature in enumerate(features))
-        columns = [f"{text} AS {alias}" for text, alias in numbers.items()]
-        rows = self.table.attach(examples.frame.selectExpr(*carried, *entries), "left", columns)
-        return rows.selectExpr(*carried, *values)
-
-    def _matrix_discriminants(self, examples: Examples, names: Sequence[str]) -> DataFrame:
-        """Rules that measure small go to every task, and others meet their rows in a shuffle."""
-        keys, width, carried = self.table.keys, self.width, _carried_columns(examples)
-        models = [(self.classifiers[n], self.column(n), self.discriminant_columns(n)) for n in names]
-
-        def score(rows: pa.Table, rules: pa.Table, groups: _RowsByRule) -> pa.Table:
-            vectors, result = to_tensor(rows["features"], width), {c: rows[c] for c in carried}
-            for classifier, column, outputs in models:
-                values = _score_groups(classifier, rules[column], groups, vectors, len(outputs))
-                result |= dict(zip(outputs, values))
-            return pa.table(result)
-
-        def score_block(block: pa.Table, own_rule: pa.Table) -> pa.Table:
-            return score(block, own_rule, {0: np.arange(len(block))} if len(own_rule) else {})
-
-        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            places = {key: place for place, key in enumerate(key_tuples(shared.value, keys))}
-            for batch in batches:
-                groups = {places[key]: rows for key, rows in rows_by_key(batch, keys) if key in places}
-                yield from score(pa.table(batch), shared.value, groups).to_batches()
-
-        table = project(self.table.frame, *keys, *map(self.column, names))
-        added = {output: DoubleType() for _, _, outputs in models for output in outputs}
-        schema = extended_schema(examples.frame, carried, added)
-        if not self.table.is_small:
-            return apply_in_blocks(examples.frame, table, keys, score_block, schema)
-        shared = table.sparkSession.sparkContext.broadcast(table.toArrow())
-        return examples.frame.mapInArrow(score_batches, schema)
-
 
 def fit_rules(
     classifiers: Mapping[str, RuleClassifier], train: Examples, moments: Moments | None = None
@@ -292,25 +208,3 @@ def _rule_frame(columns: Mapping[str, RuleClassifier], moments: Moments) -> Data
 def _rule_columns(classifiers: Mapping[str, RuleClassifier]) -> dict[str, str]:
     """Columns are numbered because model names may differ only in case."""
     return {name: f"rule{position}" for position, name in enumerate(classifiers)}
-
-
-def _carried_columns(examples: Examples) -> list[str]:
-    return [name for name in examples.frame.columns if name != "features"]
-
-
-def _score_groups(
-    classifier: RuleClassifier,
-    rules: pa.ChunkedArray,
-    groups: _RowsByRule,
-    vectors: np.ndarray,
-    n_classes: int,
-) -> list[pa.Array]:
-    """Each class's discriminants, null for rows without a fitted rule."""
-    values = np.zeros((n_classes, len(vectors)))
-    failed = np.ones(len(vectors), bool)
-    for place, members in groups.items():
-        if rules[place].is_valid:
-            rule = {name: np.array([value]) for name, value in rules[place].as_py().items()}
-            values[:, members] = classifier.discriminants(rule, vectors[None, members])[0]
-            failed[members] = False
-    return [pa.array(column, mask=failed) for column in values]

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from separatrix.functions.sql import aggregate, project, quoted
-from separatrix.operators.classifiers import RuleClassifier
 from separatrix.operators.examples import Examples
 from separatrix.operators.results import risk_summary, union_tagged
 from separatrix.operators.sampling import replicate_samples, sample_candidates
@@ -90,9 +89,8 @@ def _distributed_sample_risks(
     examples: Examples, models: Models, methods: Sequence[str], design: CurveDesign
 ) -> DataFrame:
     """Treat each sample as a group of its own, which suits any size and any classifier."""
-    rows = replicate_samples(
-        examples.labelled().frame, "row_id", design.sizes, design.replicates, design.seed, examples.by
-    )
+    rows, by = examples.labelled().frame, examples.by
+    rows = replicate_samples(rows, "row_id", design.sizes, design.replicates, design.seed, by)
     samples = examples.with_frame(rows.drop("draw_no"), "replicate", "n").materialized()
 
     def risks(method: str) -> DataFrame:

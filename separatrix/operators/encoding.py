@@ -143,7 +143,8 @@ def one_hot_levels(categories: Categories, columns: Sequence[str]) -> DataFrame:
 
     Unlike the encoder, this table can describe any number of levels.
     """
-    levels = categories.known(columns).selectExpr("*", f"{code_of('column_name', columns)} AS place")
+    place = f"{code_of('column_name', columns)} AS place"
+    levels = categories.known(columns).selectExpr("*", place)
     firsts = Lookup(aggregate(levels, ["place"], "min(category) AS first"), ["place"])
     marked = firsts.attach(levels).selectExpr("*", "category = first AS is_dropped")
     numbered = running_totals(marked, [], ["place", "category"], {"so_far": "int(NOT is_dropped)"})

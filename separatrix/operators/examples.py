@@ -32,13 +32,14 @@ class Examples:
         frame: The rows. ``row_id`` is unique within a group and never null. Further columns are
             carried along into predictions.
         width: The length of ``features``, an array of finite doubles.
-        classes: The possible labels, ascending. Probabilities are listed in this order.
+        classes: The possible labels, ascending. Probabilities are listed in this order. None
+            admits any label, which is enough for class statistics but not for a classifier.
         by: Grouping columns. Each group is sampled, fitted and judged on its own, in one job.
     """
 
     frame: DataFrame
     width: int
-    classes: tuple[int, ...] = BINARY
+    classes: tuple[int, ...] | None = BINARY
     by: tuple[str, ...] = ()
 
     @classmethod
@@ -74,6 +75,11 @@ class Examples:
         frame = _standard_columns(usable, vector, label, id_col, [*by, *keep])
         return cls(frame, width, by=tuple(by))
 
+    @property
+    def carried(self) -> list[str]:
+        """The columns that predictions keep."""
+        return [name for name in self.frame.columns if name != "features"]
+
     def with_frame(self, frame: DataFrame, *more_keys: str) -> Examples:
         """Other rows of the same shape, optionally grouped by further columns."""
         return replace(self, frame=frame, by=(*self.by, *more_keys))
@@ -88,30 +94,38 @@ class Examples:
 
     def labelled(self) -> Examples:
         """The rows whose label is one of ``classes``."""
+        if self.classes is None:
+            return self.where("label IS NOT NULL")
         return self.where(f"label IN ({', '.join(map(literal, self.classes)) or 'NULL'})")
 
     def unlabelled(self) -> Examples:
         """The rows that are still to be classified."""
         return self.where("label IS NULL")
 
-    def with_observed_classes(self, min_rows: int = 1) -> Examples:
-        """Take as ``classes`` every label that occurs on at least ``min_rows`` rows."""
-        counts = self.frame.where("label IS NOT NULL").groupBy("label").count()
-        found = collect_at_most(counts.where(f"count >= {min_rows}"), MAX_CLASSES, "classes")
-        return replace(self, classes=tuple(sorted(row.label for row in found)))
+    def with_classes(self, classes: Sequence[int] | None) -> Examples:
+        """The same rows with other possible labels."""
+        return replace(self, classes=None if classes is None else tuple(sorted(classes)))
 
     def in_groups_with(self, min_rows: int = 1, min_class_rows: int = 0) -> Examples:
         """The labelled rows of those groups that are large enough, overall and in every class."""
         rows = self.labelled().frame
-        sizes = [f"count_if(label = {label}) >= {min_class_rows}" for label in self.classes]
-        enough = aggregate(rows, self.by, f"{all_of([f'count(*) >= {min_rows}', *sizes])} AS _enough")
-        return self.with_frame(Lookup(enough.where("_enough"), self.by).attach(rows).drop("_enough"))
+        class_sizes = (f"count_if(label = {label}) >= {min_class_rows}" for label in self.classes)
+        enough = all_of([f"count(*) >= {min_rows}", *class_sizes])
+        groups = aggregate(rows, self.by, f"{enough} AS _enough").where("_enough")
+        return self.with_frame(Lookup(groups, self.by).attach(rows).drop("_enough"))
 
     def materialized(self) -> Examples:
         """The same rows, stored for repeated passes."""
         return self.with_frame(materialize(self.frame))
 
 
+def observed_classes(df: DataFrame, label: str = "label", min_rows: int = 1) -> list[int]:
+    """The labels that occur on at least ``min_rows`` rows."""
+    counts = aggregate(df.where(f"{quote(label)} IS NOT NULL"), [label], "count(*) AS _rows")
+    found = collect_at_most(counts.where(f"_rows >= {min_rows}"), MAX_CLASSES, "classes")
+    return sorted(row[0] for row in found)
+
+
 def unusable_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows that ``Examples.from_columns`` leaves out."""
     return df.where(f"NOT coalesce({all_of(map(is_finite, quoted(features)))}, false)")

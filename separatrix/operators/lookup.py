@@ -43,7 +43,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        """Whether the table is a single row, or measures little enough to copy to every executor."""
+        """Whether the table is one row, or measures small enough to copy to every executor."""
         if not self.keys:
             return True
         limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
@@ -57,7 +57,9 @@ class Lookup:
         A small table is broadcast. A large one is joined by shuffle, with the rows of each crowded
         key spread over several tasks.
         """
-        table = self.frame if columns is None else self.frame.selectExpr(*quoted(self.keys), *columns)
+        table = self.frame
+        if columns is not None:
+            table = table.selectExpr(*quoted(self.keys), *columns)
         if not self.keys:
             return _join_only_row(rows, table, how)
         if self.is_small:
@@ -66,7 +68,11 @@ class Lookup:
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = True,
 ) -> DataFrame:
     """Join on equally named columns, keeping the left side's. By default null matches null."""
     if not keys:

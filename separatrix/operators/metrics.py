@@ -122,7 +122,8 @@ def evaluate(
         else:
             counts = confusion_counts(predictions, by, classes[1])
         cells = (f"IF({_ALL_PREDICTED}, {name}, NULL) AS {name}" for name in CONFUSION_COUNTS)
-        return with_binary_metrics(counts, counted).selectExpr(*quoted(by), "n_rows", *cells, *metrics)
+        result = with_binary_metrics(counts, counted)
+        return result.selectExpr(*quoted(by), "n_rows", *cells, *metrics)
     if "auc" not in metrics:
         return class_metrics(predictions, metrics, by)
     stored = materialize(project(predictions, *by, "label", "prediction", "probability"))
@@ -186,7 +187,8 @@ def _binary_cells(positive: int) -> dict[str, str]:
 def _tallies(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the array ``tallies``: how often each class is labelled, predicted and both."""
     cells = aggregate(predictions, [*by, "label", "prediction"], "count(*) AS n")
-    sides = cells.selectExpr("*", "explode(array_distinct(array(label, prediction))) class_label")
+    concerned = "array_distinct(array(label, prediction))"
+    sides = cells.selectExpr("*", f"explode({concerned}) AS class_label")
     per_class = aggregate(
         sides,
         [*by, "class_label"],

@@ -27,6 +27,7 @@ from separatrix.functions.sql import (
     project,
     quote,
     quoted,
+    struct,
 )
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
@@ -52,14 +53,14 @@ _Partial = tuple[int, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Moments:
-    """A frame with one row per group and ``label``: ``n_rows``, ``mean`` and the flat matrix ``m2``.
+    """One row per group and ``label``, with ``n_rows``, ``mean`` and the flat matrix ``m2``.
 
     The other attributes are those of the ``Examples`` that it summarises.
     """
 
     frame: DataFrame
     width: int
-    classes: tuple[int, ...]
+    classes: tuple[int, ...] | None
     by: tuple[str, ...] = ()
 
     def merged_with(self, other: Moments) -> Moments:
@@ -81,7 +82,8 @@ class Moments:
 
     def per_group(self) -> DataFrame:
         """One row per group, with its classes in the array ``parts``."""
-        return aggregate(self.frame, self.by, "collect_list(struct(label, n_rows, mean, m2)) AS parts")
+        parts = "collect_list(struct(label, n_rows, mean, m2)) AS parts"
+        return aggregate(self.frame, self.by, parts)
 
     def solve(self, solver: Solver, columns: Mapping[str, DataType]) -> DataFrame:
         """Run matrix algebra on the statistics of every group, a batch of groups at a time.
@@ -89,6 +91,8 @@ class Moments:
         Returns the keys, the class sizes as the array ``counts``, and the solver's ``columns``.
         """
         by, classes, width = self.by, self.classes, self.width
+        if classes is None:
+            raise ValueError("fitting needs the list of classes")
 
         def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -124,25 +128,9 @@ def moments_of_other_segments(examples: Examples, segment: str) -> Moments:
     where a segment holds nearly all of a feature's scatter is the remainder aggregated afresh; a
     class has at most two such segments per feature.
     """
-    width, name = examples.width, quote(segment)
-    group, keys = [*examples.by, "label"], [*examples.by, segment, "label"]
+    group, name = [*examples.by, "label"], quote(segment)
     own = class_moments(examples.grouped_by(*examples.by, segment))
-    every_class = f"explode({literal_array(examples.classes, 'int')}) AS label"
-    parts = own.per_group().selectExpr("*", every_class)
-    parts = parts.selectExpr(*quoted(keys), "get(filter(parts, p -> p.label = label), 0) AS part")
-    whole = class_moments(examples).frame.selectExpr(*quoted(group), "struct(n_rows, mean, m2) AS whole")
-    removed = "struct(-part.n_rows AS n_rows, part.mean AS mean, transform(part.m2, v -> -v) AS m2)"
-    shrunk = f"rest.m2[i * {width + 1}] < {_SAFE_REMAINDER} * whole.m2[i * {width + 1}]"
-    rests = materialize(
-        Lookup(whole, group)
-        .attach(parts)
-        .where("whole.n_rows > coalesce(part.n_rows, 0)")
-        .selectExpr("*", f"{removed} AS removed")
-        .selectExpr("*", f"IF(part IS NULL, whole, {_combine('whole', 'removed', width)}) AS rest")
-        .selectExpr(
-            *quoted(keys), "rest.*", f"exists(sequence(0, {width - 1}), i -> {shrunk}) AS imprecise"
-        )
-    )
+    rests = materialize(_subtract(class_moments(examples), own))
     frame = rests.where("NOT imprecise").drop("imprecise")
     redo = Lookup(rests.where("imprecise").selectExpr(*quoted(group), f"{name} AS _without"), group)
     if not redo.is_empty:
@@ -152,6 +140,28 @@ def moments_of_other_segments(examples: Examples, segment: str) -> Moments:
     return replace(own, frame=frame)
 
 
+def _subtract(totals: Moments, segments: Moments) -> DataFrame:
+    """Each class's total without each segment, and whether the difference is ``imprecise``."""
+    width, group, keys = totals.width, [*totals.by, "label"], [*quoted(segments.by), "label"]
+    wholes = totals.frame.selectExpr(*quoted(group), "struct(n_rows, mean, m2) AS whole")
+    parts = (
+        segments.per_group()
+        .selectExpr("*", f"explode({literal_array(totals.classes, 'int')}) AS label")
+        .selectExpr(*keys, "get(filter(parts, p -> p.label = label), 0) AS part")
+    )
+    negated = struct(n_rows="-part.n_rows", mean="part.mean", m2="transform(part.m2, v -> -v)")
+    shrunk = f"rest.m2[i * {width + 1}] < {_SAFE_REMAINDER} * whole.m2[i * {width + 1}]"
+    imprecise = f"exists(sequence(0, {width - 1}), i -> {shrunk}) AS imprecise"
+    return (
+        Lookup(wholes, group)
+        .attach(parts)
+        .where("whole.n_rows > coalesce(part.n_rows, 0)")
+        .selectExpr("*", f"{negated} AS negated")
+        .selectExpr("*", f"IF(part IS NULL, whole, {_combine('whole', 'negated', width)}) AS rest")
+        .selectExpr(*keys, "rest.*", imprecise)
+    )
+
+
 def _native_moments(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     positions = range(width)
     columns = rows.selectExpr(*quoted(keys), *(f"features[{i}] AS _x{i}" for i in positions))
@@ -236,10 +246,10 @@ def _combine(a: str, b: str, width: int) -> str:
         return f"({b}.mean[{position}] - {a}.mean[{position}])"
 
     between = f"{step(f'int(i DIV {width})')} * {step(f'i % {width}')} * {a}.n_rows * {share}"
-    return (
-        f"struct({a}.n_rows + {b}.n_rows AS n_rows,"
-        f" transform({a}.mean, (v, i) -> v + {step('i')} * {share}) AS mean,"
-        f" transform({a}.m2, (v, i) -> v + {b}.m2[i] + {between}) AS m2)"
+    return struct(
+        n_rows=f"{a}.n_rows + {b}.n_rows",
+        mean=f"transform({a}.mean, (v, i) -> v + {step('i')} * {share})",
+        m2=f"transform({a}.m2, (v, i) -> v + {b}.m2[i] + {between})",
     )
 
 

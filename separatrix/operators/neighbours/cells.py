@@ -47,7 +47,7 @@ class Cells:
     levels: Sequence[Lookup]
 
     def with_home_cell(self, queries: DataFrame) -> DataFrame:
-        """Add the ``_cell`` in which each query lies, and ``_room``: how far its walls are, squared."""
+        """Add the ``_cell`` in which each query lies, and its squared ``_room`` to the walls."""
         queries = queries.selectExpr("*", WHOLE_SPACE, "double(NULL) AS _room")
         for level in self.levels:
             room = f"coalesce(array_min(transform(_boxes[_place], w -> pow({_INSET}, 2))), _room)"

@@ -48,10 +48,11 @@ def running_totals(
     # At most one group continues into each range, so the carries are as few as the ranges.
     carries = Lookup(carries.where("_continues").drop("_continues"), local)
     so_far = over(local, ", ".join(quoted(order)), ROWS_SO_FAR)
-    return carries.attach(ranged, "left").selectExpr(
-        *quoted(df.columns),
-        *(f"coalesce({c}, 0) + sum({totals[n]}) {so_far} AS {quote(n)}" for n, c in carried.items()),
+    running = (
+        f"coalesce({carry}, 0) + sum({totals[name]}) {so_far} AS {quote(name)}"
+        for name, carry in carried.items()
     )
+    return carries.attach(ranged, "left").selectExpr(*quoted(df.columns), *running)
 
 
 def first_rows(df: DataFrame, by: Sequence[str], order: str, count: int = 1) -> DataFrame:

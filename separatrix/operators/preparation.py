@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import all_of, array, is_finite, literal, quote, quoted, unfused
+from separatrix.functions.sql import (
+    all_of,
+    array,
+    is_finite,
+    literal,
+    quote,
+    quoted,
+    struct,
+    unfused,
+)
 from separatrix.operators.categories import Categories
 from separatrix.operators.encoding import NO_YES, OneHotEncoder, code_of
 from separatrix.operators.examples import Examples
 from separatrix.operators.imputation import impute
 from separatrix.operators.profiling import SENTINEL
-from separatrix.sources.store import TableStore
+from separatrix.sources.store import TableStore, settings_of, with_settings
 
 
 @dataclass(frozen=True)
@@ -68,7 +76,7 @@ class TableSpec:
             cell, is_number = quote(name), name in self.numbers
             reason = f"IF({cell} IS NULL, 'missing', '{'not_finite' if is_number else 'unlisted'}')"
             text = "string(NULL)" if is_number else cell
-            entry = f"struct({literal(name)} AS column_name, {reason} AS reason, {text} AS bad_text)"
+            entry = struct(column_name=literal(name), reason=reason, bad_text=text)
             entries.append(f"IF({check}, NULL, {entry})")
         failing = df.where(f"NOT coalesce({all_of(checks.values())}, false)")
         return failing.selectExpr("*", f"array_compact({array(entries)}) AS violations")
@@ -123,14 +131,14 @@ class Preparation:
 
     def save(self, store: TableStore, name: str) -> None:
         """Write the counts, the column roles and the seed as one table."""
-        settings = json.dumps({"spec": asdict(self.spec), "seed": self.seed})
-        store.write(name, self.categories.counts.withMetadata("category", {"preparation": settings}))
+        settings = {"spec": asdict(self.spec), "seed": self.seed}
+        store.write(name, with_settings(self.categories.counts, settings))
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> Preparation:
         """Read what ``save`` wrote."""
         counts = store.read(name)
-        saved = json.loads(counts.schema["category"].metadata["preparation"])
+        saved = settings_of(counts)
         spec = TableSpec(**saved["spec"])
         return cls(spec, Categories(counts, spec.sentinel), saved["seed"])
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
-from separatrix.functions.sql import aggregate, array, literal, quote, quoted
+from separatrix.functions.sql import aggregate, array, literal, quote, quoted, struct
 from separatrix.operators.lookup import Lookup
 from separatrix.operators.ordered import running_totals
 from separatrix.session import materialize
@@ -55,7 +55,7 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
 def missing_counts(
     df: DataFrame, columns: Sequence[str], sentinel: str = SENTINEL, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``n_rows``, ``n_unknown``, ``n_null`` and ``pct_unknown`` of text columns, also on streams."""
+    """``n_rows``, ``n_unknown``, ``n_null`` and ``pct_unknown`` per column, also of a stream."""
 
     def measures(name: str) -> dict[str, str]:
         withheld = f"count_if({quote(name)} = {literal(sentinel)})"
@@ -85,11 +85,12 @@ def sentinel_columns(df: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
 def cell_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` for each ``column_name`` and ``category``: a value as text, or null if missing."""
     cells = array(
-        f"struct({literal(name)} AS column_name, string({_present(df, name)}) AS category)"
+        struct(column_name=literal(name), category=f"string({_present(df, name)})")
         for name in columns
     )
     typed = f"CAST({cells} AS array<struct<column_name: string, category: string>>)"
-    return aggregate(df.selectExpr(f"inline({typed})"), ["column_name", "category"], "count(*) n_rows")
+    unpivoted = df.selectExpr(f"inline({typed})")
+    return aggregate(unpivoted, ["column_name", "category"], "count(*) AS n_rows")
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -121,14 +122,15 @@ def known_value_shares(
         f"sum(n_rows) FILTER (WHERE NOT {withheld}) AS n_known",
         f"any({withheld}) AS affected",
     )
-    known = Lookup(totals.where("affected"), ["column_name"]).attach(counts.where(f"NOT {withheld}"))
+    affected = Lookup(totals.where("affected"), ["column_name"])
+    known = affected.attach(counts.where(f"NOT {withheld}"))
     return known.selectExpr("column_name", "category", "n_rows", "n_rows / n_known AS share")
 
 
 def column_audit(counts: DataFrame, schema: StructType, sentinel: str = SENTINEL) -> DataFrame:
     """The exact profile of every column of ``schema``, from the table's ``cell_counts``."""
     types = array(
-        f"struct({literal(name)} AS column_name, {literal(_type_name(schema, name))} AS data_type)"
+        struct(column_name=literal(name), data_type=literal(_type_name(schema, name)))
         for name in schema.names
     )
     declared = counts.sparkSession.sql(f"SELECT inline({types}), 0L AS n_rows")
@@ -142,7 +144,9 @@ def column_audit(counts: DataFrame, schema: StructType, sentinel: str = SENTINEL
         f"sum(IF(category = {literal(sentinel)}, n_rows, 0)) AS n_unknown",
     )
     return audit.selectExpr(
-        "*", "try_divide(100D * n_unknown, n_rows) pct_unknown", "n_unknown > 0 needs_imputation"
+        "*",
+        "try_divide(100D * n_unknown, n_rows) AS pct_unknown",
+        "n_unknown > 0 AS needs_imputation",
     )
 
 
@@ -153,10 +157,7 @@ def _per_column(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Compute the same aggregates for several columns at once, and give each column a row."""
-    structs = []
-    for name in columns:
-        fields = {"column_name": literal(name), **measures(name)}
-        structs.append(f"struct({', '.join(f'{text} AS {f}' for f, text in fields.items())})")
+    structs = (struct(column_name=literal(name), **measures(name)) for name in columns)
     return aggregate(df, by, f"{array(structs)} AS _all").selectExpr(*quoted(by), "inline(_all)")
 
 

@@ -49,14 +49,17 @@ def roc_auc(
     return whole.selectExpr(*quoted(by), "n_positive", "n_negative", _AREA, *quoted(extra))
 
 
-def roc_auc_ovr(predictions: DataFrame, classes: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+def roc_auc_ovr(
+    predictions: DataFrame, classes: Sequence[int], by: Sequence[str] = ()
+) -> DataFrame:
     """The support-weighted mean of each occurring class's ROC area against all the others.
 
     ``probability`` lists the scores of ``classes``. Returns ``n_rows``, ``n_classes`` and ``auc``.
     """
-    against_rest = predictions.selectExpr(
-        *quoted(by), "label", "posexplode(probability) AS (_class, score)"
-    ).selectExpr("* EXCEPT (label)", f"int(label = {literal_array(classes, 'int')}[_class]) label")
+    is_own_class = f"int(label = {literal_array(classes, 'int')}[_class]) AS label"
+    every_class = "posexplode(probability) AS (_class, score)"
+    scores = predictions.selectExpr(*quoted(by), "label", every_class)
+    against_rest = scores.selectExpr("* EXCEPT (label)", is_own_class)
     return aggregate(
         roc_auc(against_rest, [*by, "_class"]).where("n_positive > 0"),
         by,
@@ -127,7 +130,8 @@ def approx_min_error_threshold(
     scored: DataFrame, by: Sequence[str] = (), positive: int = 1, tolerance: float = 0.002
 ) -> DataFrame:
     """A score to cut at whose exact ``n_errors`` is within ``tolerance * n_rows`` of the fewest."""
-    bins = _score_histogram(scored, by, positive, tolerance).selectExpr("*", _cost_so_far(by, "score"))
+    bins = _score_histogram(scored, by, positive, tolerance)
+    bins = bins.selectExpr("*", _cost_so_far(by, "score"))
     best = "IF(sum(n_positive) > 0 AND sum(n_negative) > 0, min(struct(cost, score)), NULL) AS best"
     return aggregate(bins, by, *_CLASS_TOTALS, best).selectExpr(
         *quoted(by),
@@ -211,12 +215,15 @@ def _pruned_runs(binned: DataFrame, by: Sequence[str], positive: int) -> DataFra
         f"max(score) FILTER (WHERE {is_positive}) <=> max(score) AS ends_positive",
     ).selectExpr("*", _cost_so_far(by, "_bin"))
     attainable = f"min(IF({_HAS_BOTH_LABELS}, cost + n_positive, NULL)) {over(by)}"
-    is_open = f"{_HAS_BOTH_LABELS} AND cost - n_negative <= {attainable} AS _open"
-    bins = materialize(bins.selectExpr("* EXCEPT (cost)", is_open))
-    open_bins = Lookup(aggregate(bins.where("_open"), by, "collect_list(_bin) AS _open_bins"), by)
-    close_calls = open_bins.attach(binned).where("array_contains(_open_bins, _bin)")
+    promising = f"IF({_HAS_BOTH_LABELS} AND cost - n_negative <= {attainable}, _bin, NULL)"
+    is_open = f"(_bin BETWEEN min(_promising) {over(by)} AND max(_promising) {over(by)}) <=> true"
+    bins = bins.selectExpr("* EXCEPT (cost)", f"{promising} AS _promising")
+    bins = materialize(bins.selectExpr("* EXCEPT (_promising)", f"{is_open} AS _open"))
+    spans = aggregate(bins.where("_open"), by, "min(_bin) AS _first", "max(_bin) AS _last")
+    close_calls = Lookup(spans, by).attach(binned).where("_bin BETWEEN _first AND _last")
     settled = bins.where("NOT _open").drop("_bin", "_open")
-    return _single_score_runs(close_calls, by, positive).unionByName(settled, True)
+    runs = _single_score_runs(close_calls, by, positive)
+    return runs.unionByName(settled, allowMissingColumns=True)
 
 
 def _cost_so_far(keys: Sequence[str], order: str) -> str:

@@ -24,7 +24,7 @@ from separatrix.functions.sql import aggregate, quoted
 from separatrix.operators.classifiers import KNN, RuleClassifier
 from separatrix.operators.examples import Examples
 from separatrix.operators.neighbours.within_cell import Cell
-from separatrix.operators.sampling import DRAWS_PER_LOT, require_positive, training_share
+from separatrix.operators.sampling import require_positive, training_share
 from separatrix.session import shuffle_partitions
 
 # Samples are pooled only up to this many rows, and up to this many numbers in their vectors.
@@ -111,9 +111,10 @@ def pooled_risks(
         for batch in batches:
             for sources, replicates, samples in _unpack(batch, width, classes):
                 identity = {key: batch[key].take(sources) for key in by} | {"replicate": replicates}
+                n = pa.scalar(samples.slots.shape[1], pa.int32())
                 for method in methods:
-                    for model, risk in _risks(samples, len(classes), models, method, design).items():
-                        n = pa.scalar(samples.slots.shape[1], pa.int32())
+                    risks = _risks(samples, len(classes), models, method, design)
+                    for model, risk in risks.items():
                         tags = {"n": n, "method": method, "model": model}
                         columns = {name: pa.repeat(tag, len(risk)) for name, tag in tags.items()}
                         columns["risk"] = pa.array(risk, from_pandas=True)

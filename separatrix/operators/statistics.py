@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import aggregate, literal, literal_array, quote, quoted
+from separatrix.functions.sql import aggregate, literal, literal_array, over, project, quote, quoted
 from separatrix.operators.examples import BINARY, require_two_classes
 from separatrix.operators.lookup import join_on
 from separatrix.operators.moments import Moments
@@ -49,16 +49,13 @@ def class_priors(
 
 def class_means(moments: Moments) -> DataFrame:
     """One row per class and ``feature_index``, with ``n_rows`` and the ``mean``."""
-    keys = [*quoted(moments.by), "label"]
-    entries = moments.frame.selectExpr(*keys, "n_rows", "posexplode(mean) AS (feature_index, mean)")
-    return entries.selectExpr(*keys, "feature_index", "n_rows", "mean")
+    return project(_features(moments), *moments.by, "label", "feature_index", "n_rows", "mean")
 
 
 def class_covariance(moments: Moments) -> DataFrame:
     """Each class's sample ``covariance`` of features ``i`` and ``j``; null for a lone row."""
-    return _cells(moments).selectExpr(
-        *quoted(moments.by), "label", "i", "j", "n_rows", "try_divide(m2, n_rows - 1) AS covariance"
-    )
+    covariance = "try_divide(m2, n_rows - 1) AS covariance"
+    return _cells(moments).selectExpr(*quoted(moments.by), "label", "i", "j", "n_rows", covariance)
 
 
 def within_scatter(moments: Moments, ridge: float = 1e-3) -> DataFrame:
@@ -76,6 +73,29 @@ def pooled_covariance(moments: Moments) -> DataFrame:
     return _matrix(moments, "try_divide(sum(m2), sum(n_rows - 1)) AS covariance")
 
 
+def naive_bayes_parameters(moments: Moments, smoothing: float = 1e-9) -> DataFrame:
+    """What ``GaussianNB`` learns: ``prior``, ``mean`` and ``variance`` by class and feature."""
+    feature = [*moments.by, "feature_index"]
+    shares = _features(moments).selectExpr(
+        "* EXCEPT (m2)",
+        f"m2[feature_index * {moments.width + 1}] / n_rows AS within",
+        f"n_rows / sum(n_rows) {over(feature)} AS prior",
+        f"mean - min(mean) {over(feature)} AS shift",
+    )
+    between = f"pow(shift - sum(prior * shift) {over(feature)}, 2) AS between_classes"
+    overall = f"sum(prior * (within + between_classes)) {over(feature)} AS overall"
+    variance = f"within + {literal(smoothing)} * max(overall) {over(moments.by)} AS variance"
+    return (
+        shares.selectExpr("*", between)
+        .selectExpr("*", overall)
+        .selectExpr(*quoted(moments.by), "label", "feature_index", "prior", "mean", variance)
+    )
+
+
+def _features(moments: Moments) -> DataFrame:
+    return moments.frame.selectExpr("* EXCEPT (mean)", "posexplode(mean) AS (feature_index, mean)")
+
+
 def _cells(moments: Moments) -> DataFrame:
     cells = moments.frame.selectExpr("* EXCEPT (mean, m2)", "posexplode(m2) AS (cell, m2)")
     return cells.selectExpr("* EXCEPT (cell)", *_coordinates("cell", moments.width))

@@ -121,8 +121,7 @@ def predict_held_out(trials: Trials, models: Models, outputs: Sequence[str] = OU
     for name, model in others.items():
         classifier = FromEstimator(model) if isinstance(model, Estimator) else model
         parts.append(union_tagged({name: classifier.fit(train).predict(test)}, "model"))
-    carried = [name for name in test.frame.columns if name != "features"]
-    return union_all(project(part, *carried, "model", *outputs) for part in parts)
+    return union_all(project(part, *test.carried, "model", *outputs) for part in parts)
 
 
 def _by_trial(rows: DataFrame, tested: bool) -> DataFrame:

@@ -115,7 +115,8 @@ def trial_risks(trials: Trials, models: Models) -> DataFrame:
     """``n_test`` and the misclassified share, ``risk``, of each ``model`` and ``trial``."""
     predictions = predict_held_out(trials, models, ["prediction"])
     keys = [*trials.examples.by, "model", "trial"]
-    return aggregate(predictions, keys, "count(*) AS n_test", "avg(int(prediction <> label)) risk")
+    risk = "avg(int(prediction <> label)) AS risk"
+    return aggregate(predictions, keys, "count(*) AS n_test", risk)
 
 
 def split_risks(

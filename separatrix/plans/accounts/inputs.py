@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from separatrix.operators.classifiers import LDA, QDA, GaussianNB
-from separatrix.operators.examples import Examples
+from separatrix.operators.examples import Examples, observed_classes
 from separatrix.sources.tables import read_table
 
 PROFILE_WIDTH = 24
@@ -14,8 +14,14 @@ PROFILE_WIDTH = 24
 GAUSSIAN_MODELS = {"naive_bayes": GaussianNB(), "lda": LDA(), "qda": QDA(shrinkage=0.1)}
 
 
-def read_accounts(spark: SparkSession, data_dir: str, min_class_rows: int = 1) -> Examples:
-    """Accounts with a complete profile. The classes are the plans held by enough of them."""
+def read_profiles(spark: SparkSession, data_dir: str) -> Examples:
+    """Accounts with a complete profile, labelled by whatever plan they have."""
     table = read_table(spark, data_dir, "account_vectors")
     accounts = Examples.from_vectors(table, "features", PROFILE_WIDTH, "label", "account_id")
-    return accounts.with_observed_classes(min_class_rows)
+    return accounts.with_classes(None)
+
+
+def read_accounts(spark: SparkSession, data_dir: str, min_class_rows: int = 1) -> Examples:
+    """The profiles, ready for classifiers. The classes are the plans that enough of them have."""
+    accounts = read_profiles(spark, data_dir)
+    return accounts.with_classes(observed_classes(accounts.frame, min_rows=min_class_rows))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from separatrix.functions.sql import literal_array
 from separatrix.operators import statistics
-from separatrix.operators.classifiers import LDA, GaussianNB, Rules
+from separatrix.operators.classifiers import LDA
 from separatrix.operators.examples import Examples
 from separatrix.operators.moments import class_moments
-from separatrix.plans.accounts.inputs import read_accounts
+from separatrix.plans.accounts.inputs import read_accounts, read_profiles
 from separatrix.sources.tables import read_table
 
 EMBEDDING_WIDTH = 64
@@ -17,44 +17,34 @@ EMBEDDING_WIDTH = 64
 
 def class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean profile of every plan."""
-    return statistics.class_means(class_moments(read_accounts(spark, data_dir)))
+    return statistics.class_means(class_moments(read_profiles(spark, data_dir)))
 
 
 def class_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full sample covariance matrix of every plan's profiles."""
-    return statistics.class_covariance(class_moments(read_accounts(spark, data_dir)))
+    return statistics.class_covariance(class_moments(read_profiles(spark, data_dir)))
 
 
 def pooled_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariance matrix that all classes of the embeddings share."""
     table = read_table(spark, data_dir, "embeddings")
     vectors = Examples.from_vectors(table, "embedding", EMBEDDING_WIDTH, "label", "vec_id")
-    return statistics.pooled_covariance(class_moments(vectors.with_observed_classes()))
+    return statistics.pooled_covariance(class_moments(vectors.with_classes(None)))
 
 
 def gaussian_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priors, means and smoothed variances of naive Bayes."""
-    return _by_class_and_feature(
-        GaussianNB().fit(read_accounts(spark, data_dir)),
-        "prior[slot] AS prior",
-        "mean[cell] AS mean",
-        "variance[cell] AS variance",
-    )
+    return statistics.naive_bayes_parameters(class_moments(read_profiles(spark, data_dir)))
 
 
 def lda_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and intercepts of linear discriminant analysis."""
-    model = LDA().fit(read_accounts(spark, data_dir))
-    return _by_class_and_feature(model, "weights[cell] AS weight", "intercept[slot] AS intercept")
-
-
-def _by_class_and_feature(model: Rules, *columns: str) -> DataFrame:
-    """``columns`` may index per-class arrays by ``slot`` and per-feature ones by ``cell``."""
+    accounts = read_accounts(spark, data_dir)
+    own_weights = f"slice(weights, slot * {accounts.width} + 1, {accounts.width})"
     return (
-        model.parameters()
-        .where("bias IS NOT NULL")
-        .selectExpr("*", f"posexplode({literal_array(model.classes, 'int')}) AS (slot, label)")
-        .selectExpr("*", f"explode(sequence(0, {model.width - 1})) AS feature_index")
-        .selectExpr("*", f"slot * {model.width} + feature_index AS cell")
-        .selectExpr("label", "feature_index", *columns)
+        LDA()
+        .parameters_from(class_moments(accounts))
+        .selectExpr("*", f"posexplode({literal_array(accounts.classes, 'int')}) AS (slot, label)")
+        .selectExpr("*", f"posexplode({own_weights}) AS (feature_index, weight)")
+        .selectExpr("label", "feature_index", "weight", "intercept[slot] AS intercept")
     )

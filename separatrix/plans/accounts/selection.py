@@ -25,9 +25,9 @@ def multiclass_holdout_comparison(spark: SparkSession, data_dir: str, seed: int
         accounts = accounts.where("false")
     trials = Trials.holdout(accounts, seed=seed)
     metrics = ["accuracy", "precision_weighted", "f1_weighted", "auc"]
-    return trial_metrics(trials, GAUSSIAN_MODELS | {"knn": KNN()}, metrics).selectExpr(
-        "model", f"{trials.examples.frame.count()}L - n_rows AS n_train", "n_rows n_test", *metrics
-    )
+    figures = trial_metrics(trials, GAUSSIAN_MODELS | {"knn": KNN()}, metrics)
+    n_train = f"{trials.examples.frame.count()}L - n_rows AS n_train"
+    return figures.selectExpr("model", n_train, "n_rows AS n_test", *metrics)
 
 
 def qda_shrinkage_sweep(
@@ -39,7 +39,11 @@ def qda_shrinkage_sweep(
     """The cross-validated risk of QDA at each shrinkage, all from the same moments."""
     models = {str(pct): QDA(shrinkage=pct / 100, min_eigenvalue=1e-9) for pct in percentages}
     risks = cv_risk(read_accounts(spark, data_dir, FOLDS), models, FOLDS, seed=seed).selectExpr(
-        "int(model) AS shrinkage_pct", "n_rows", "int(n_failed) n_failed", "mean_risk", "std_risk"
+        "int(model) AS shrinkage_pct",
+        "n_rows",
+        "int(n_failed) AS n_failed",
+        "mean_risk",
+        "std_risk",
     )
     return mark_best(risks, [], tie_break="shrinkage_pct")
 
@@ -49,6 +53,11 @@ def cv_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.cv_learning_curve(read_accounts(spark, data_dir, FOLDS), GAUSSIAN_MODELS)
 
 
+def knn_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the error of nearest neighbours depends on their number and on the labelled accounts."""
+    return curves.knn_learning_curve(read_accounts(spark, data_dir, FOLDS))
+
+
 def stratified_kfold(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The fold of every labelled account, in a deal that keeps the plans' proportions."""
     accounts = read_table(spark, data_dir, "account_vectors").where("label IS NOT NULL")

@@ -29,8 +29,8 @@ def within_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 def fisher_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's class means and weight, and the midpoint of the projected means."""
     model = Fisher(priors=None).fit(numeric_examples(read_contacts(spark, data_dir)))
-    features = f"inline(arrays_zip({_NAMES}, mean0, mean1, weights)) (feature, mean0, mean1, weight)"
-    return model.parameters().selectExpr(features, "midpoint")
+    rows = f"inline(arrays_zip({_NAMES}, mean0, mean1, weights)) AS (feature, mean0, mean1, weight)"
+    return model.parameters().selectExpr(rows, "midpoint")
 
 
 def fisher_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,8 @@ def fisher_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the classifier would have done each month, retrained on all earlier calls."""
     month = "trunc(date(contacted_at), 'month') AS month_start"
     dated = read_contacts(spark, data_dir).selectExpr("*", month)
-    result = backtest(numeric_examples(dated, keep=["month_start"]), Fisher(), "month_start", ["auc"])
+    contacts = numeric_examples(dated, keep=["month_start"])
+    result = backtest(contacts, Fisher(), "month_start", ["auc"])
     return project(result, "month_start", "n_train", "n_test", *CONFUSION_COUNTS, "auc")
 
 

@@ -47,7 +47,9 @@ def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaign_contacts")
 
 
-def numeric_examples(contacts: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()) -> Examples:
+def numeric_examples(
+    contacts: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> Examples:
     """Contacts with seven finite ``NUMBERS``. Takers are class 1 and refusers class 0."""
     coded = binary_encode(contacts, ["y"])
     return Examples.from_columns(coded, NUMBERS, "y", "contact_id", by, keep)

@@ -27,8 +27,9 @@ def publish_preparation(calls: DataFrame, store: TableStore, seed: int) -> Prepa
     """Learn the preparation of some calls, and publish ``quarantine`` and ``feature_names``."""
     store.stage("quarantine", lambda: CAMPAIGN.uncodable(calls))
     fitted = Preparation.fit(calls, CAMPAIGN, seed)
-    names = f"posexplode({literal_array(fitted.feature_names, 'string')}) (feature_index, feature)"
-    store.stage("feature_names", lambda: store.spark.sql(f"SELECT {names}"))
+    names = literal_array(fitted.feature_names, "string")
+    listing = f"SELECT posexplode({names}) AS (feature_index, feature)"
+    store.stage("feature_names", lambda: store.spark.sql(listing))
     return fitted
 
 
@@ -65,7 +66,8 @@ def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circumstances of each call as named 0/1 columns, for tools that want a flat table."""
     columns = ["contact", "contact_month", "day_of_week", "poutcome"]
-    return encoding.one_hot(project(read_contacts(spark, data_dir), "contact_id", *columns), columns)
+    circumstances = project(read_contacts(spark, data_dir), "contact_id", *columns)
+    return encoding.one_hot(circumstances, columns)
 
 
 def binary_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from separatrix.functions.sql import project
 from separatrix.operators.categories import Categories
 from separatrix.operators.classifiers import LDA, GaussianNB, Model, Rules
-from separatrix.operators.encoding import OneHotEncoder
+from separatrix.operators.encoding import OneHotEncoder, filter_rows
 from separatrix.operators.examples import Examples, unusable_rows
 from separatrix.operators.ordered import first_rows
 from separatrix.operators.preparation import Preparation
@@ -23,15 +23,21 @@ VERSION_KEYS = ("lead_id", "revision")
 MAX_WEEKS = 10_000
 
 
+def returning_takers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A call list that needs no model: current leads who accepted before and are not in default."""
+    leads = _latest(read_table(spark, data_dir, "campaign_leads"))
+    chosen = filter_rows(leads, equals={"poutcome": "accepted"}, not_equals={"in_default": "yes"})
+    return project(chosen, *VERSION_KEYS, "contact", "in_default")
+
+
 def one_hot_encode_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead version under the indicators learned from past calls, with its unseen answers."""
     categories = Categories.fit(read_contacts(spark, data_dir), CAMPAIGN.nominals)
     encoder = OneHotEncoder(categories, CAMPAIGN.nominals)
     leads = read_table(spark, data_dir, "campaign_leads")
-    return (
-        project(leads, *VERSION_KEYS, *CAMPAIGN.nominals)
-        .distinct()
-        .selectExpr(*VERSION_KEYS, f"{encoder.vector()} indicators", f"{encoder.unseen()} n_unseen")
+    versions = project(leads, *VERSION_KEYS, *CAMPAIGN.nominals).distinct()
+    return versions.selectExpr(
+        *VERSION_KEYS, f"{encoder.vector()} AS indicators", f"{encoder.unseen()} AS n_unseen"
     )
 
 
@@ -89,10 +95,11 @@ def lead_scores_upsert(
     store = TableStore.open(spark, output_dir, "lead_scores_upsert")
     schema = _score_batch(leads, model).schema
     table = KeyedTable(store, "lead_scores", schema, keys=["lead_id"], version="revision")
-    mondays = leads.selectExpr("trunc(date(arrived_at), 'week')").distinct()
-    for (monday,) in sorted(collect_at_most(mondays, MAX_WEEKS, "weeks of arrivals")):
-        start, end = (f"TIMESTAMP_NTZ '{day}'" for day in (monday, monday + timedelta(weeks=1)))
-        table.upsert(_score_batch(leads.where(f"arrived_at >= {start} AND arrived_at < {end}"), model))
+    # Filed by week once, the feed need not be scanned again for every batch.
+    weekly = leads.selectExpr(*VERSION_KEYS, *NUMBERS, "trunc(date(arrived_at), 'week') AS week")
+    arrivals = store.write("arrivals", weekly, partition_by=["week"])
+    for (week,) in sorted(collect_at_most(arrivals.select("week").distinct(), MAX_WEEKS, "weeks")):
+        table.upsert(_score_batch(arrivals.where(f"week = DATE '{week}'"), model))
     return table.compact()
 
 

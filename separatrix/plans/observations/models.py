@@ -8,23 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from separatrix.operators.classifiers import LDA, QDA, Classifier, GaussianNB, MinErrorFisher
 from separatrix.operators.classifiers.knn import neighbour_labels, vote
+from separatrix.operators.examples import Examples
 from separatrix.operators.validation import NEIGHBOUR_COUNTS, knn_models
-from separatrix.plans.observations.inputs import by_cohort
+from separatrix.plans.observations.inputs import by_cohort, by_scenario
 
 
 def gaussian_nb_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled observations classified by their own cohort's naive Bayes model."""
-    return _classify_by_cohort(spark, data_dir, GaussianNB(min_class_rows=2))
+    return _classify(by_cohort(spark, data_dir), GaussianNB(min_class_rows=2))
 
 
 def lda_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled observations classified by their own cohort's linear discriminant."""
-    return _classify_by_cohort(spark, data_dir, LDA(min_class_rows=2))
+    return _classify(by_cohort(spark, data_dir), LDA(min_class_rows=2))
 
 
 def qda_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled observations classified by their own cohort's unshrunk quadratic discriminant."""
-    return _classify_by_cohort(spark, data_dir, QDA(min_class_rows=2))
+    return _classify(by_cohort(spark, data_dir), QDA(min_class_rows=2))
+
+
+def qda_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled observations classified by their scenario's QDA, which serves tiny cohorts too."""
+    return _classify(by_scenario(spark, data_dir), QDA(min_class_rows=2))
 
 
 def knn_classify_by_cohort(
@@ -51,7 +57,6 @@ def fisher_min_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _classify_by_cohort(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
-    observations = by_cohort(spark, data_dir)
-    predictions = classifier.fit(observations).predict(observations.unlabelled())
-    return predictions.selectExpr("row_id obs_id", "cohort_id", "score AS log_odds", "prediction")
+def _classify(observations: Examples, classifier: Classifier) -> DataFrame:
+    rows = classifier.fit(observations).predict(observations.unlabelled())
+    return rows.selectExpr("row_id AS obs_id", *observations.by, "score AS log_odds", "prediction")

@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from separatrix.operators.classifiers import Fisher
-from separatrix.operators.lookup import join_on
 from separatrix.operators.moments import class_moments
 from separatrix.plans.observations.inputs import as_examples
-from separatrix.session import collect_at_most
+from separatrix.session import collect_at_most, materialize
 from separatrix.sources.store import TableStore
 from separatrix.sources.tables import read_table
 
@@ -40,7 +39,7 @@ def incremental_model_refresh(
 
 
 def apply_month(observations: DataFrame, month: date, store: TableStore) -> None:
-    """Publish ``moments/<month>`` and ``models/<month>`` from the month's rows and the state before.
+    """Publish ``moments/<month>`` and ``models/<month>`` from its rows and the state before.
 
     The latest month may be applied again, say after more of its rows have come. It starts from the
     same earlier state each time, so no row counts twice.
@@ -52,15 +51,14 @@ def apply_month(observations: DataFrame, month: date, store: TableStore) -> None
         raise ValueError(f"cannot add {month} after {applied[-1]}")
     start = f"DATE '{month}'"
     load = observations.where(f"loaded_on >= {start} AND loaded_on < add_months({start}, 1)")
-    usable = as_examples(load, "scenario_id").labelled()
-    moments = class_moments(usable)
-    earlier = [other for other in applied if other < month]
-    if earlier:
-        before = store.read_all([f"moments/{earlier[-1]}"], moments.frame.schema)
-        moments = moments.merged_with(replace(moments, frame=before))
+    moments = class_moments(as_examples(load, "scenario_id"))
+    added = moments = replace(moments, frame=materialize(moments.frame))
+    if earlier := [other for other in applied if other < month]:
+        before = store.read_all([f"moments/{earlier[-1]}"], added.frame.schema)
+        moments = added.merged_with(replace(added, frame=before))
     moments = replace(moments, frame=store.write(f"moments/{month}", moments.frame))
     models = Fisher(priors=None).parameters_from(moments)
-    refreshed = join_on(models, usable.frame.select(*usable.by).distinct(), usable.by, "left_semi")
+    refreshed = models.join(added.frame, "scenario_id", "left_semi")
     version = refreshed.selectExpr(
         "scenario_id",
         f"{start} AS month_start",

@@ -28,9 +28,8 @@ def holdout_risk(
 ) -> DataFrame:
     """Four classifiers' test error and its spread over repeated splits of each scenario."""
     risks = validation.holdout_risk(by_scenario(spark, data_dir), replicates=replicates, seed=seed)
-    return risks.selectExpr(
-        "scenario_id", "model", "n_test", "risks", "int(n_failed) n_failed", "mean_risk", "std_risk"
-    )
+    summary = ["int(n_failed) AS n_failed", "mean_risk", "std_risk"]
+    return risks.selectExpr("scenario_id", "model", "n_test", "risks", *summary)
 
 
 def cv_risk(spark: SparkSession, data_dir: str, n_repeats: int = 2, seed: int = 123) -> DataFrame:

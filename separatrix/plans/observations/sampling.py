@@ -39,7 +39,8 @@ def replicate_samples(
     """The random samples of each scenario on which its learning curves are measured."""
     usable = by_scenario(spark, data_dir).labelled()
     samples = sampling.replicate_samples(usable.frame, "row_id", sizes, replicates, seed, usable.by)
-    return samples.selectExpr("scenario_id", "n", "replicate", "draw_no", "row_id obs_id", "label")
+    keys = ["scenario_id", "n", "replicate", "draw_no"]
+    return samples.selectExpr(*keys, "row_id AS obs_id", "label")
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:

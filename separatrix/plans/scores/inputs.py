@@ -41,7 +41,7 @@ def decided_events(log: DataFrame, *columns: str) -> DataFrame:
 def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers with a known preference and complete probabilities; the likeliest is predicted."""
     complete = is_finite_vector("probabilities", len(PRODUCTS))
-    offers = read_table(spark, data_dir, "offer_scores").where(f"label IN {PRODUCTS} AND {complete}")
-    return offers.selectExpr(
+    offers = read_table(spark, data_dir, "offer_scores")
+    return offers.where(f"label IN {PRODUCTS} AND {complete}").selectExpr(
         "model", "label", "probabilities AS probability", f"{argmax('probabilities')} AS prediction"
     )

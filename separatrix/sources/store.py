@@ -1,12 +1,13 @@
 """A folder of named Parquet tables that jobs publish to and resume from.
 
 Every write goes to a new subfolder, ``<table>/v000001`` and so on, and a table's content is its
-newest subfolder with a ``_SUCCESS`` marker. A stopped job therefore leaves the last complete version
+newest subfolder with a ``_SUCCESS`` marker. A stopped job thus leaves the last complete version
 readable, and nothing is ever overwritten or removed. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -52,10 +53,10 @@ class TableStore:
         """The names ``<table>/<part>`` of a table that is written part by part, in order."""
         return [f"{table}/{part}" for part in self._list(table)]
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
+    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a new version of the table, and return it as read from there."""
         folder = self._next_version(table)
-        _writer(df).parquet(folder)
+        _writer(df).partitionBy(*partition_by).parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def write_text(self, table: str, lines: DataFrame) -> None:
@@ -100,10 +101,21 @@ class TableStore:
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
 
+def with_settings(df: DataFrame, settings: dict) -> DataFrame:
+    """Put settings into a frame's schema, so that they are published in one step with its rows."""
+    return df.withMetadata(df.columns[-1], {"settings": json.dumps(settings)})
+
+
+def settings_of(df: DataFrame) -> dict:
+    """What ``with_settings`` put there."""
+    return json.loads(df.schema[-1].metadata["settings"])
+
+
 def absolute_path(spark: SparkSession, folder: str) -> str:
     """A folder's full path within its file system, without scheme or host."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toUri().getPath()
 
 
 def _writer(df: DataFrame) -> DataFrameWriter:

@@ -79,6 +79,6 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """A table as a stream of the files that it has and gains."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -24,7 +24,7 @@ def stream_exports(
     every: str | None = None,
     max_files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """Append new files to ``calls``, ``rejected_lines`` and the ``ledger``, and return the ledger."""
+    """Append new files to ``calls``, ``rejected_lines`` and the returned ``ledger``."""
     store = TableStore.open(spark, output_dir, "stream_exports")
 
     def publish(lines: DataFrame, batch: str) -> None:

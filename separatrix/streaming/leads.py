@@ -14,7 +14,7 @@ from separatrix.plans.leads.scoring import VERSION_KEYS
 from separatrix.session import materialize
 from separatrix.sources.store import TableStore
 from separatrix.sources.tables import stream_table
-from separatrix.streaming.runner import keep_current, run_stream
+from separatrix.streaming.runner import keep_current, run_stream, without_copies
 
 _SCORE_COLUMNS = "lead_id bigint, revision int, score double, prediction int"
 
@@ -56,4 +56,4 @@ def stream_score_leads(
 
 def _versions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     feed = stream_table(spark, data_dir, "campaign_leads").selectExpr(*VERSION_KEYS, *columns)
-    return feed.dropDuplicates(list(VERSION_KEYS))
+    return without_copies(feed, VERSION_KEYS)

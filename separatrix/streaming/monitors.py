@@ -10,7 +10,7 @@ from separatrix.plans.observations.inputs import as_examples
 from separatrix.plans.scores.inputs import DAY, DECISION, IS_DECIDED
 from separatrix.sources.store import TableStore
 from separatrix.sources.tables import stream_table
-from separatrix.streaming.runner import keep_current
+from separatrix.streaming.runner import keep_current, without_copies
 
 
 def stream_class_moments(
@@ -40,12 +40,9 @@ def stream_daily_metrics(
 ) -> DataFrame:
     """Keep ``daily_metrics`` current: each model's confusion counts, accuracy and F1 per day."""
     store = TableStore.open(spark, output_dir, "stream_daily_metrics")
-    events = (
-        stream_table(spark, data_dir, "score_log")
-        .where(IS_DECIDED)
-        .selectExpr("score_id", "model", DAY, "label", f"{DECISION} AS prediction")
-        .dropDuplicates(["score_id"])
-    )
+    log = stream_table(spark, data_dir, "score_log").where(IS_DECIDED)
+    decisions = log.selectExpr("score_id", "model", DAY, "label", f"{DECISION} AS prediction")
+    events = without_copies(decisions, ["score_id"])
     keys = ["model", "event_date"]
     totals = with_binary_metrics(confusion_counts(events, keys), ["accuracy", "f1_weighted"])
     return keep_current(totals, store, "daily_metrics", keys, every).drop("n_rows")

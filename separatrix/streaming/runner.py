@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from separatrix.functions.arrow import contiguous
 from separatrix.sources.keyed_table import KeyedTable
 from separatrix.sources.store import TableStore
 
@@ -20,6 +23,22 @@ _STATE_DEFAULTS = {
 }
 
 
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, however late or often it arrives. Rows with equal keys must be copies.
+
+    Spark shuffles every copy to the task that holds its key's state. Thinning each Arrow batch
+    beforehand keeps a row that is repeated without end from swamping that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_place", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(contiguous(firsts["_place_min"]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def run_stream(
     stream: DataFrame,
     store: TableStore,

@@ -96,7 +96,8 @@ def lda(x: np.ndarray, y: np.ndarray, test: np.ndarray) -> Verdict | None:
     precision, columns = lda_precision(x, y), []
     for label in np.unique(y):
         offsets = test - x[y == label].mean(axis=0)
-        columns.append(np.log(np.mean(y == label)) - (offsets @ precision * offsets).sum(axis=1) / 2)
+        distances = (offsets @ precision * offsets).sum(axis=1)
+        columns.append(np.log(np.mean(y == label)) - distances / 2)
     return from_log_weights(np.unique(y), columns)
 
 

@@ -16,7 +16,9 @@ def fetch(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
-def assert_same(actual: DataFrame, expected: Rows, rel: float = 1e-7, absolute: float = 1e-9) -> None:
+def assert_same(
+    actual: DataFrame, expected: Rows, rel: float = 1e-7, absolute: float = 1e-9
+) -> None:
     """Both have the same columns and, in any order, the same rows.
 
     NaN in an expected table stands for null, as is usual in pandas. NaN in a result is an error.

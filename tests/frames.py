@@ -16,8 +16,8 @@ from separatrix import Examples
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     types = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(types.names, row)) for row in rows], to_arrow_schema(types))
-    return spark.createDataFrame(table, types)
+    records = [dict(zip(types.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(types)), types)
 
 
 def examples(

@@ -90,7 +90,7 @@ def test_neighbour_votes(spark, tables, accounts):
 
 
 @pytest.mark.parametrize("cell_rows", [100_000, 200], ids=["one cell", "many cells"])
-def test_approximate_neighbours_are_mostly_the_true_ones(spark, tables, accounts, configure, cell_rows):
+def test_approximate_neighbours_are_mostly_right(spark, tables, accounts, configure, cell_rows):
     configure(CELL_ROWS_SETTING, cell_rows)
     known, unknown = (rows.set_index("account_id") for rows in accounts)
     result = classification.approx_knn_classify(spark, tables.dir).collect()
@@ -148,6 +148,13 @@ def test_shrinkage_sweep(spark, tables, accounts):
     assert_same(selection.qda_shrinkage_sweep(spark, tables.dir), expected)
 
 
+def test_many_neighbours_need_many_labelled_accounts(spark, tables):
+    curve = fetch(selection.knn_learning_curve(spark, tables.dir))
+    risks = curve.pivot(index="k", columns="n", values="mean_risk")
+    assert list(risks.index) == [1, 3, 5, 11, 21]
+    assert (risks[200] < risks[50]).all() and risks[50].idxmax() == 21
+
+
 def test_more_labelled_accounts_lower_the_cross_validated_error(spark, tables):
     curve = fetch(selection.cv_learning_curve(spark, tables.dir))
     risks = curve.pivot(index="model", columns="n", values="mean_risk")

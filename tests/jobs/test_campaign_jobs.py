@@ -104,7 +104,8 @@ def test_holdout_figures_follow_from_the_published_split(spark, tables, tmp_path
     expected = []
     for model, classifier in brute.COMPARED.items():
         figures = brute.metrics(test.label, brute.apply(classifier, train, test))
-        expected.append({"model": model} | sizes | {name: figures[name] for name in result.columns[4:]})
+        figures = {name: figures[name] for name in result.columns[4:]}
+        expected.append({"model": model} | sizes | figures)
     assert_same(result, expected)
     assert len(stored(spark, tmp_path, "test_predictions")) == 5 * len(test)
     cells = stored(spark, tmp_path, "confusion_matrices")

@@ -74,17 +74,23 @@ def test_excess_risk_on_unseen_cohorts(spark, tables):
 
 
 @pytest.mark.parametrize(
-    ("job", "classifier"),
-    [(models.gaussian_nb_by_cohort, brute.naive_bayes), (models.lda_by_cohort, brute.lda)],
+    ("job", "key", "classifier"),
+    [
+        (models.gaussian_nb_by_cohort, "cohort_id", brute.naive_bayes),
+        (models.lda_by_cohort, "cohort_id", brute.lda),
+        (models.qda_by_scenario, "scenario_id", brute.qda),
+    ],
 )
-def test_one_model_per_cohort(spark, tables, job, classifier):
+def test_one_model_per_group(spark, tables, job, key, classifier):
     expected = []
-    for _, rows in tables.observations().groupby("cohort_id"):
+    for _, rows in tables.observations().groupby(key):
         train, test, verdict = brute.two_class(rows), rows[rows.label.isna()], None
         if len(test) and brute.has_two_of_each(train.label):
             verdict = brute.apply(classifier, train, test)
-        outputs = {"log_odds": verdict and verdict.score, "prediction": verdict and verdict.prediction}
-        expected += test[["obs_id", "cohort_id"]].assign(**outputs).to_dict("records")
+        classified = test[["obs_id", key]].assign(
+            log_odds=verdict and verdict.score, prediction=verdict and verdict.prediction
+        )
+        expected += classified.to_dict("records")
     assert_same(job(spark, tables.dir), expected, absolute=1e-6)
 
 

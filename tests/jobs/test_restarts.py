@@ -1,4 +1,4 @@
-"""Jobs that keep state: feeding them in pieces, stopping them and repeating them changes nothing."""
+"""Jobs that keep state: input in pieces, stops and repeats change nothing."""
 
 from datetime import date
 
@@ -24,8 +24,8 @@ def run_until_written(table_prefix, job):
     """Run a job and stop it right after it has published a table whose name starts like this."""
     write = TableStore.write
 
-    def write_then_stop(store, table, df):
-        written = write(store, table, df)
+    def write_then_stop(store, table, df, **options):
+        written = write(store, table, df, **options)
         if table.startswith(table_prefix):
             raise RuntimeError("stopped on purpose")
         return written

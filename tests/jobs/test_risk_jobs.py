@@ -22,8 +22,8 @@ DESIGN = CurveDesign(sizes=(50, 100), replicates=3)
 def usable(spark, tables, key):
     """The usable observations, and their ids, labels and keys as a Spark frame."""
     rows = brute.two_class(tables.observations()).dropna(subset=key).astype({key: int})
-    ids = spark.createDataFrame(rows[["obs_id", key, "label"]], f"obs_id long, {key} long, label int")
-    return rows, ids
+    schema = f"obs_id long, {key} long, label int"
+    return rows, spark.createDataFrame(rows[["obs_id", key, "label"]], schema)
 
 
 def replicate_risks(classifier, rows):
@@ -36,7 +36,8 @@ def fold_risks(classifier, rows):
 
 def test_holdout_risk(spark, tables):
     rows, ids = usable(spark, tables, "scenario_id")
-    rows = rows.merge(fetch(repeated_stratified_split(ids, "label", "obs_id", 4, by=["scenario_id"])))
+    splits = repeated_stratified_split(ids, "label", "obs_id", 4, by=["scenario_id"])
+    rows = rows.merge(fetch(splits))
     expected = []
     for scenario, own in rows.groupby("scenario_id"):
         for model, classifier in brute.STUDIED.items():
@@ -48,7 +49,8 @@ def test_holdout_risk(spark, tables):
 
 def test_neighbour_count_sweep(spark, tables):
     rows, ids = usable(spark, tables, "scenario_id")
-    rows = rows.merge(fetch(repeated_stratified_split(ids, "label", "obs_id", 2, by=["scenario_id"])))
+    splits = repeated_stratified_split(ids, "label", "obs_id", 2, by=["scenario_id"])
+    rows = rows.merge(fetch(splits))
     expected = []
     for scenario, own in rows.groupby("scenario_id"):
         candidates = []
@@ -97,7 +99,8 @@ def test_five_models_on_one_split_of_each_scenario(spark, small_tables):
     rows = rows.merge(fetch(stratified_split(ids, "label", "obs_id", by=["scenario_id"])))
     own = rows[rows.scenario_id == rows.scenario_id.mode()[0]]
     train, test = own[own.side == "train"], own[own.side == "test"]
-    result = fetch(risk.model_comparison(spark, small_tables.dir)).set_index(["scenario_id", "model"])
+    result = fetch(risk.model_comparison(spark, small_tables.dir))
+    result = result.set_index(["scenario_id", "model"])
     for model, classifier in brute.COMPARED.items():
         figures = brute.metrics(test.label, brute.apply(classifier, train, test))
         got = result.loc[own.scenario_id.iloc[0], model].drop("n_test")
@@ -140,7 +143,8 @@ def test_training_size_doubles_until_the_risk_is_near_the_best(spark, tables):
     sizes = rows.scenario_id.value_counts()
     best = fetch(benchmarks.bayes_risk_by_scenario(spark, tables.dir)).dropna(subset="bayes_risk")
     result = risk.sample_size_search(spark, tables.dir).collect()
-    assert {row.scenario_id for row in result} == set(sizes.index[sizes >= 100]) & set(best.scenario_id)
+    eligible = set(sizes.index[sizes >= 100]) & set(best.scenario_id)
+    assert {row.scenario_id for row in result} == eligible
     first = ids.selectExpr("*", "50L AS step")
     drawn = repeated_training_sample(first, "obs_id", "step", 20, by=["scenario_id", "step"])
     rows = rows.merge(fetch(drawn))
@@ -151,7 +155,8 @@ def test_training_size_doubles_until_the_risk_is_near_the_best(spark, tables):
         assert reached or 2 * final_n > sizes[scenario] / 2
         own = rows[rows.scenario_id == scenario]
         assert set((~np.stack(own.held_out)).sum(axis=0)) == {50}
-        assert risks[0] == pytest.approx(brute.summary(replicate_risks(brute.qda, own))["mean_risk"])
+        at_first_size = brute.summary(replicate_risks(brute.qda, own))
+        assert risks[0] == pytest.approx(at_first_size["mean_risk"])
 
 
 @pytest.fixture
@@ -192,7 +197,8 @@ def assert_sorted(table, keys):
 
 
 def test_risk_curves_and_their_gap_to_the_bayes_risk(spark, tables, samples, tmp_path):
-    best = fetch(benchmarks.bayes_risk_by_scenario(spark, tables.dir))[["scenario_id", "bayes_risk"]]
+    best = fetch(benchmarks.bayes_risk_by_scenario(spark, tables.dir))
+    best = best[["scenario_id", "bayes_risk"]]
     expected = pd.DataFrame(curve_points(samples, sample_holdout_risk)).merge(best, how="left")
     expected["gap"] = expected.mean_risk - expected.bayes_risk
     assert_same(curves.risk_curve_study(spark, tables.dir, str(tmp_path), DESIGN), expected)

@@ -16,21 +16,20 @@ def events(tables):
     return log.assign(week_start=log.scored_at.dt.to_period("W").dt.start_time.dt.date)
 
 
+def at_cutoff(rows):
+    predictions = (rows.score > rows.cutoff).to_numpy(int)
+    return brute.metrics(rows.label, brute.Verdict(predictions, rows.score.to_numpy()))
+
+
 def test_report_lines_average_the_weeks(spark, tables, events, tmp_path):
     expected = []
     for model, rows in events[np.isfinite(events.cutoff)].groupby("model"):
-        weeks = pd.DataFrame(
-            [
-                brute.metrics(week.label, brute.Verdict(1 * (score > week.cutoff.to_numpy()), score))
-                for _, week in rows.groupby("week_start")
-                for score in [week.score.to_numpy()]
-            ],
-            dtype=float,
-        )
+        weeks = pd.DataFrame([at_cutoff(own) for _, own in rows.groupby("week_start")], dtype=float)
         mean = weeks.mean()
         report = (
             f"{model} | Acc={mean.accuracy:.3f}±{np.std(weeks.accuracy):.3f}"
-            f" | BAcc={mean.balanced_accuracy:.3f} | F1w={mean.f1_weighted:.3f} | AUC={mean.auc:.3f}"
+            f" | BAcc={mean.balanced_accuracy:.3f} | F1w={mean.f1_weighted:.3f}"
+            f" | AUC={mean.auc:.3f}"
         )
         expected.append({"model": model, "n_weeks": len(weeks), "report": report})
     assert_same(decisions.metric_report_lines(spark, tables.dir, str(tmp_path)), expected)

@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import VectorAssembler
 
 from separatrix import (
     KNN,
     LDA,
     QDA,
+    AsEstimator,
     Examples,
     Fisher,
     FromEstimator,
@@ -21,7 +24,7 @@ from separatrix import (
     fit_rules,
 )
 from separatrix.operators import blocks
-from separatrix.operators.classifiers import rules as rules_module
+from separatrix.operators.classifiers import scoring
 from separatrix.operators.lookup import BROADCAST_BYTES_SETTING
 from separatrix.operators.validation import RISK_MODELS
 from tests import brute
@@ -80,14 +83,15 @@ def test_a_score_on_the_threshold_passes_only_the_min_error_cut(spark):
 
 def test_degenerate_groups_fail_alone(spark):
     square = [(0, 0), (2, 0), (0, 2), (2, 2)]
+    all_but_qda = {"naive_bayes", "lda", "fisher"}
     groups = {
         "sound": (POINTS, LABELS, {"naive_bayes", "lda", "qda", "fisher"}),
         "one class": (POINTS, [0] * 10, set()),
         "a lone row": (POINTS, [0] * 9 + [1], set()),
         "no labels": (POINTS, [None] * 10, set()),
-        "constant": ([(a, 0.1) for a, _ in POINTS], LABELS, {"naive_bayes", "lda", "fisher"}),
-        "copied": ([(a, a) for a, _ in POINTS], LABELS, {"naive_bayes", "lda", "fisher"}),
-        "huge copy": ([(a * 1e9,) * 2 for a, _ in POINTS], LABELS, {"naive_bayes", "lda", "fisher"}),
+        "constant": ([(a, 0.1) for a, _ in POINTS], LABELS, all_but_qda),
+        "copied": ([(a, a) for a, _ in POINTS], LABELS, all_but_qda),
+        "huge copy": ([(a * 1e9,) * 2 for a, _ in POINTS], LABELS, all_but_qda),
         "equal means": (square * 2, [0] * 4 + [1] * 4, {"naive_bayes", "lda", "qda"}),
         "all equal": ([(0.1, 0.7)] * 10, LABELS, {"lda"}),
         "overflowing": ([(1e200, 0), *POINTS[1:]], LABELS, set()),
@@ -114,9 +118,9 @@ def test_generated_code_and_matrix_products_agree(spark, monkeypatch, configure)
     y[group == 2] = 0
     rows = examples(spark, x, y, group)
     rules = fit_rules({**RISK_MODELS, "priors": Fisher()}, rows.where("g < 3"))
-    monkeypatch.setattr(rules_module, "MAX_NATIVE_TERMS", 10_000)
+    monkeypatch.setattr(scoring, "MAX_NATIVE_TERMS", 10_000)
     native = rules.predict_each(rows)
-    monkeypatch.setattr(rules_module, "MAX_NATIVE_TERMS", 0)
+    monkeypatch.setattr(scoring, "MAX_NATIVE_TERMS", 0)
     assert_same(rules.predict_each(rows), native)
     configure(BROADCAST_BYTES_SETTING, 10)
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 20)
@@ -137,6 +141,24 @@ def test_naive_bayes_agrees_with_mllib(spark):
     assert_same(ours, theirs, absolute=1e-6)
 
 
+def test_a_classifier_can_end_a_pipeline(spark, ten_points):
+    rows = ten_points.frame.selectExpr("row_id", "features[0] AS a", "features[1] AS b", "label")
+    assembler = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+    fitted = Pipeline(stages=[assembler, AsEstimator(LDA(), "row_id")]).fit(rows)
+    result = fitted.transform(rows.drop("label"))
+    assert result.columns == ["row_id", "a", "b", "features", "prediction", "score", "probability"]
+    direct = LDA().fit(ten_points).predict(ten_points).drop("label")
+    assert_same(result.drop("a", "b", "features"), direct)
+
+
+def test_equal_wide_vectors_get_exactly_equal_results(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    x, y = normal_classes(300, width=24, shift=0.2)
+    rules = fit_rules({"nb": GaussianNB(), "lda": LDA(), "qda": QDA(0.1)}, examples(spark, x, y))
+    verdicts = rules.predict_each(examples(spark, [x[0]] * 301))
+    assert verdicts.drop("row_id").distinct().count() == 3
+
+
 def test_saved_rules_predict_alike(spark, ten_points, tmp_path):
     rules = fit_rules({"a": QDA(shrinkage=0.2), "A": MinErrorFisher()}, ten_points)
     rules.save(TableStore(spark, str(tmp_path)), "rules")

@@ -85,8 +85,8 @@ def test_approximations_keep_their_tolerance_on_any_scale(spark):
     label = (rng.random(40_000) < 0.1).astype("int32")
     signal = rng.normal(size=40_000) + 1.5 * label
     scales = [signal, 1e9 + signal / 1e4, np.tanh(9 * signal), np.round(signal), 0 * signal]
-    table = pd.concat(pd.DataFrame({"g": g, "label": label, "score": s}) for g, s in enumerate(scales))
-    rows = spark.createDataFrame(table)
+    parts = (pd.DataFrame({"g": g, "label": label, "score": s}) for g, s in enumerate(scales))
+    rows = spark.createDataFrame(pd.concat(parts))
     assert_same(sx.approx_roc_auc(rows, ["g"]), sx.roc_auc(rows, ["g"]), absolute=0.002)
     fewest = fetch(sx.roc_curve(rows, ["g"])).groupby("g").n_errors.min()
     for g, n_rows, threshold, n_errors in sx.approx_min_error_threshold(rows, ["g"]).collect():
@@ -115,7 +115,8 @@ def test_errors_at_chosen_thresholds(spark, eight_rows):
 
 def test_summaries_skip_failed_runs_and_ties_stay_ties(spark):
     runs = [("a", 0, 0.1), ("a", 1, 0.2), ("a", 2, math.nan), ("b", 0, 0.15), ("c", 0, None)]
-    summary = sx.risk_summary(frame(spark, "m string, t int, risk double", runs), ["m"], listed_by="t")
+    table = frame(spark, "m string, t int, risk double", runs)
+    summary = sx.risk_summary(table, ["m"], listed_by="t")
     assert sorted(mark_best(summary, [], tie_break="m").collect()) == [
         ("a", 3, 1, 0.15, 0.05, [0.1, 0.2, None], True),
         ("b", 1, 0, 0.15, 0, [0.15], False),

@@ -49,7 +49,8 @@ def test_leaving_out_a_segment_of_huge_outliers_loses_no_precision(spark):
     segment = np.arange(300) % 6
     x[segment == 2] *= 1e9
     y[segment == 3] = 1
-    rows = moments_of_other_segments(examples(spark, x, y, segment).grouped_by(), "g").frame.collect()
+    ungrouped = examples(spark, x, y, segment).grouped_by()
+    rows = moments_of_other_segments(ungrouped, "g").frame.collect()
     assert len(rows) == 12
     for row in rows:
         assert_moments(row, x[(segment != row.g) & (y == row.label)])

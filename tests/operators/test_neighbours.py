@@ -48,7 +48,8 @@ def test_search_through_several_levels_of_cells(spark, configure, monkeypatch, l
     points, queries = awkward_points(rng, 2000, 3), awkward_points(rng, 400, 3)
     group, asked = rng.choice([None, 1, 1, 1], 2000), rng.choice([None, 1, 2, 3], 400)
     group[:3] = 2
-    found = nearest_neighbours(examples(spark, points, group=group), examples(spark, queries, group=asked), 7)
+    train = examples(spark, points, group=group)
+    found = nearest_neighbours(train, examples(spark, queries, group=asked), 7)
     lists = column(found, "neighbours")
     assert len(lists) == 400
     for query, key, neighbours in zip(queries, asked, lists):

@@ -13,7 +13,7 @@ from tests.compare import assert_same, fetch
 from tests.frames import column, frame
 
 # Values made up for the test to look like SQL, variable references and escapes.
-AWKWARD = ["", " unknown", "${env:HOME}", "It's", "UNKNOWN", "a`b.c", "back\\slash", "it's", "é", "😀"]
+AWKWARD = ["", " unknown", "${env:HOME}", "It's", "UNKNOWN", "a`b.c", "b\\n", "it's", "é", "😀"]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,8 @@ def test_draws_are_proportional_and_independent(half_withheld):
     filled = fetch(sx.impute_proportional(half_withheld, ["id"]))
     drawn = filled[filled.id % 2 == 0]
     shares = np.array([0.6, 0.2, 0.2])
-    assert np.allclose(pd.crosstab(drawn.a, drawn.b, normalize=True), np.outer(shares, shares), atol=0.015)
+    pairs = pd.crosstab(drawn.a, drawn.b, normalize=True)
+    assert np.allclose(pairs, np.outer(shares, shares), atol=0.015)
     assert filled.c.isna().all() and set(drawn.n_imputed) == {3}
 
 

@@ -41,7 +41,8 @@ def test_fold_sizes_differ_by_at_most_one(uneven):
 
 def test_lone_rows_do_not_all_land_in_the_first_fold(spark):
     rows = spark.range(1000).selectExpr("id", "id AS g", "0 AS label")
-    assert np.bincount(fetch(sampling.stratified_kfold(rows, "label", "id", by=["g"])).fold).min() > 150
+    dealt = fetch(sampling.stratified_kfold(rows, "label", "id", by=["g"]))
+    assert np.bincount(dealt.fold, minlength=5).min() > 150
 
 
 @pytest.mark.parametrize("assign", [sampling.stratified_split, sampling.stratified_kfold])
@@ -53,7 +54,9 @@ def test_assignments_depend_on_nothing_but_seed_and_ids(uneven, assign, monkeypa
     assert_same(assign(uneven.repartition(5), "label", "id", by=["g"]), usual)
 
 
-@pytest.mark.parametrize(("rows", "test_size", "n_test"), [(10, 0.3, 3), (100, 0.07, 7), (9, 1 / 3, 3)])
+@pytest.mark.parametrize(
+    ("rows", "test_size", "n_test"), [(10, 0.3, 3), (100, 0.07, 7), (9, 1 / 3, 3)]
+)
 def test_the_test_share_is_not_inflated_by_rounding(spark, rows, test_size, n_test):
     ids = spark.range(rows).selectExpr("string(id) AS id", "'only' AS label")
     split = sampling.stratified_split(ids, "label", "id", test_size)

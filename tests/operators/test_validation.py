@@ -48,7 +48,8 @@ def test_closed_form_of_stated_distributions(spark):
         (7, 0.5, [2, 2], [3, 3], [-1, 0, 0, -1], IDENTITY),
         (8, np.nan, [2, 2], [3, 3], IDENTITY, None),
     ]
-    rows, table = examples(spark, [(2.75, 2.75)] * 9, [0] * 9, range(9)), frame(spark, STATED, stated)
+    rows = examples(spark, [(2.75, 2.75)] * 9, [0] * 9, range(9))
+    table = frame(spark, STATED, stated)
     risks = {row.g: row.bayes_risk for row in sx.stated_bayes_risk(rows, table).collect()}
     assert risks == pytest.approx({0: TRUE_RISK[0.5], 1: TRUE_RISK[0.8], 2: 0.3}, abs=1e-6)
     tie = sx.bayes_rule_classify(rows, table).where("g = 0").first()
@@ -99,8 +100,10 @@ def test_any_mllib_estimator_can_be_cross_validated(population):
 def test_adaptive_studies_work_without_groups(spark):
     rows = examples(spark, *normal_classes(400))
     stable = sx.holdout_risk_until_stable(rows, sx.LDA(), precision=1e-6, max_rounds=2).first()
-    assert (stable.n_rows, stable.n_rounds, len(stable.risks), stable.converged) == (400, 2, 40, False)
-    search = sx.sample_size_search(rows, sx.QDA(), frame(spark, "target double", [(0.0,)]), 20).first()
+    assert (stable.n_rows, stable.n_rounds, len(stable.risks)) == (400, 2, 40)
+    assert not stable.converged
+    out_of_reach = frame(spark, "target double", [(0.0,)])
+    search = sx.sample_size_search(rows, sx.QDA(), out_of_reach, first_size=20).first()
     assert (search.final_n, search.reached, len(search.risks)) == (160, False, 4)
 
 

@@ -25,7 +25,8 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
 
 def test_only_a_resumed_run_reuses_stages(spark, tmp_path):
     TableStore(spark, str(tmp_path)).stage("t", lambda: spark.range(1))
-    assert TableStore(spark, str(tmp_path), resume=True).stage("t", lambda: spark.range(2)).count() == 1
+    resumed = TableStore(spark, str(tmp_path), resume=True)
+    assert resumed.stage("t", lambda: spark.range(2)).count() == 1
     assert TableStore(spark, str(tmp_path)).stage("t", lambda: spark.range(3)).count() == 3
 
 
@@ -43,7 +44,8 @@ def test_upserts_keep_the_highest_version_through_compactions(spark, tmp_path):
 
 
 def test_results_default_to_the_shared_folder(spark):
-    assert TableStore.open(spark, None, "job").folder.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
+    shared = spark.conf.get(SHARED_FOLDER_SETTING)
+    assert TableStore.open(spark, None, "job").folder.startswith(shared)
 
 
 def test_a_cluster_must_name_its_shared_folder():

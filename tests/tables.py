@@ -100,7 +100,8 @@ def write_damaged_copy(source: Tables, folder: Path) -> Tables:
     for name, filled in _NEVER_NULL.items():
         rows = source.arrow(name)
         if name in _COPIES_SHARE:
-            rows = rows.filter(~rows.select(_COPIES_SHARE[name]).to_pandas().duplicated().to_numpy())
+            is_copy = rows.select(_COPIES_SHARE[name]).to_pandas().duplicated()
+            rows = rows.filter(~is_copy.to_numpy())
         positions = np.arange(rows.num_rows)
         columns = {}
         for column in rows.column_names:
