@@ -36,9 +36,11 @@ def apply_in_blocks(
     counts = aggregate(rows, keys, "count(*) AS _rows")
     demand = Lookup(counts, keys, ["coalesce(sum(_rows), 0) AS total"])
     per_core = demand.summary.total // spark.sparkContext.defaultParallelism + 1
-    n_blocks = f"int(ceil(_rows / {min(max(per_core, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)}))"
+    block_rows = min(max(per_core, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    n_blocks = f"int(ceil(_rows / {block_rows}))"
     # Blocks differ widely in cost, so a large input gets several times the usual tasks.
     tasks = shuffle_partitions(spark) * (4 if per_core > MAX_BLOCK_ROWS else 1)
+    tasks = min(tasks, max(demand.summary.n_rows, 1) + demand.summary.total // block_rows)
 
     def grouped(side: DataFrame, block: str) -> GroupedData:
         side = demand.attach(side).selectExpr("* EXCEPT (_rows)", f"{block} AS _block")

@@ -51,22 +51,23 @@ class Cells:
         queries = queries.selectExpr("*", WHOLE_SPACE, "double(NULL) AS _room")
         for level in self.levels:
             room = f"coalesce(array_min(transform(_boxes[_place], w -> pow({_INSET}, 2))), _room)"
-            queries = _descend(queries, level).selectExpr(
-                "* EXCEPT (_boxes, _place, _room)", f"{room} AS _room"
-            )
+            placed = _descend(queries, level)
+            queries = placed.selectExpr("* EXCEPT (_boxes, _place, _room)", f"{room} AS _room")
+            queries = materialize(queries)
         return queries
 
-    def with_cells_in_reach(self, queries: DataFrame, reach: str) -> DataFrame:
-        """Each query once for every ``_cell`` within the squared distance ``reach``."""
+    def with_other_cells(self, queries: DataFrame, reach: str) -> DataFrame:
+        """Each query once per ``_cell`` within the squared distance ``reach``, bar its own."""
         distance = f"aggregate(box, 0D, (so_far, w) -> so_far + pow({_GAP}, 2))"
         child = f"IF({distance} <= {reach}, concat(_cell, '/', place), NULL)"
-        children = f"array_compact(transform(_boxes, (box, place) -> {child}))"
-        queries = queries.selectExpr("*", WHOLE_SPACE)
+        children = f"filter(transform(_boxes, (box, place) -> {child}), c -> c IS NOT NULL)"
+        probes = queries.selectExpr("* EXCEPT (_cell)", "_cell AS _home", WHOLE_SPACE)
         for level in self.levels:
-            queries = level.attach(queries, "left", ["_boxes"]).selectExpr(
+            probes = level.attach(probes, "left", ["_boxes"]).selectExpr(
                 "* EXCEPT (_cell, _boxes)", f"explode(coalesce({children}, array(_cell))) AS _cell"
             )
-        return queries
+            probes = materialize(probes.where("_cell <> _home"))
+        return probes.drop("_home")
 
 
 def cut_into_cells(
@@ -117,12 +118,12 @@ def _cut_level(rows: DataFrame, crowded: Lookup, width: int, cell_rows: int) ->
     samples = crowded.attach(project(rows, *keys, "row_id", "features")).where(chosen)
 
     def cut(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("row_id")
         cell = sample.slice(0, 1).to_pylist()[0]
         outer = {wall["feature"]: (wall["low"], wall["high"]) for wall in cell.get("_box", [])}
         # Aim well below the limit, so that sampling error seldom calls for another level.
         capacity = 0.8 * cell_rows * sample.num_rows / cell["_rows"]
-        boxes, copied = _cut_sample(to_tensor(sample["features"], width), outer, capacity)
+        points, copied = _set_copies_aside(to_tensor(sample["features"], width), capacity)
+        boxes = _cut_sample(points, outer, capacity)
         walls = [[(feature, *box[feature]) for feature in sorted(box)] for box in boxes]
         cuts = {"_boxes": pa.array([walls], _BOXES), "_copied": pa.array([copied], _VECTORS)}
         return pa.table({key: sample[key][:1] for key in keys} | cuts)
@@ -132,26 +133,26 @@ def _cut_level(rows: DataFrame, crowded: Lookup, width: int, cell_rows: int) ->
     return Lookup(level, keys, ["any(size(_copied) > 0) AS has_copies"])
 
 
-def _cut_sample(
-    points: np.ndarray, outer: _Box, capacity: float
-) -> tuple[list[_Box], list[np.ndarray]]:
-    """Halve the fullest box until all fit ``capacity`` or there are ``FAN_OUT`` of them.
+def _set_copies_aside(points: np.ndarray, capacity: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sample as it will be once the commonest vectors are thinned out, and those vectors."""
+    distinct, counts = np.unique(points, axis=0, return_counts=True)
+    common = counts > max(capacity / 4, len(points) / FAN_OUT, 1)
+    return np.repeat(distinct, np.where(common, 1, counts), axis=0), list(distinct[common])
+
 
-    Also returns the vectors whose copies alone overfill a box.
-    """
-    settled, copied, open_boxes = [], [], [(points, outer)]
+def _cut_sample(points: np.ndarray, outer: _Box, capacity: float) -> list[_Box]:
+    """Halve the fullest box until all fit ``capacity`` or there are ``FAN_OUT`` of them."""
+    settled, open_boxes = [], [(points, outer)]
     while open_boxes and len(settled) + len(open_boxes) < FAN_OUT:
         open_boxes.sort(key=lambda entry: len(entry[0]))
         members, box = open_boxes.pop()
         halving = halving_cut(members) if len(members) > capacity else None
         if halving is None:
             settled.append(box)
-            if len(members) > capacity:
-                copied.append(members[0])
             continue
         feature, cut = halving
         low, high = box.get(feature, (-math.inf, math.inf))
         lower = members[:, feature] <= cut
         open_boxes.append((members[lower], box | {feature: (low, cut)}))
         open_boxes.append((members[~lower], box | {feature: (cut, high)}))
-    return settled + [box for _, box in open_boxes], copied
+    return settled + [box for _, box in open_boxes]

@@ -91,9 +91,8 @@ class _Search:
         found = found.selectExpr("*", f"{radius} AS _radius")
         settled = found.where(f"_room IS NULL OR _room > {reach}")
         near_a_wall = found.where(f"_room <= {reach}")
-        balls = near_a_wall.selectExpr(*quoted(query), "features", "_radius", "_cell AS _home")
-        probes = self.cells.with_cells_in_reach(balls, reach).where("_cell <> _home").drop("_home")
-        abroad = self.in_cells(materialize(probes), query, carry)
+        balls = project(near_a_wall, *query, "features", "_radius", "_cell")
+        abroad = self.in_cells(self.cells.with_other_cells(balls, reach), query, carry)
         candidates = abroad.selectExpr(*quoted(query), "explode(neighbours) AS candidate")
         nearest = first_rows(candidates, query, "candidate.distance2, candidate.row_id", self.k)
         others = aggregate(nearest, query, "collect_list(candidate) AS _others")

@@ -29,7 +29,6 @@ from separatrix.functions.sql import (
 from separatrix.functions.vectors import collect_in_order
 from separatrix.operators.lookup import Lookup
 from separatrix.operators.results import union_all
-from separatrix.session import shuffle_partitions
 
 # The draws of a stratum up to this size are simply sorted as one array.
 SMALL_STRATUM_ROWS = 4096
@@ -273,8 +272,8 @@ def _with_cutoffs(
 def _sorted_cutoffs(draws: DataFrame, strata: Lookup, ordering: _Ordering) -> DataFrame:
     """Cut-offs of small strata, whose draws are shuffled once however many cuts there are."""
     keys = quoted(strata.keys)
-    if keys:
-        draws = draws.repartition(shuffle_partitions(draws.sparkSession), *keys)
+    if keys:  # Gathering lists before the shuffle would cost a sort and save nothing.
+        draws = draws.repartition(*keys)
     lists = strata.attach(aggregate(draws, strata.keys, "collect_list(_draw) AS _draws"))
     ordered = f"sort_array(transform(_draws, item -> {ordering('item', 'cut')}))"
     with_next = f"transform(_ranks, (r, cut) -> IF(r = 0, NULL, slice({ordered}, int(r), 2)))"

@@ -25,7 +25,6 @@ from separatrix.operators.classifiers import KNN, RuleClassifier
 from separatrix.operators.examples import Examples
 from separatrix.operators.neighbours.within_cell import Cell
 from separatrix.operators.sampling import require_positive, training_share
-from separatrix.session import shuffle_partitions
 
 # Samples are pooled only up to this many rows, and up to this many numbers in their vectors.
 MAX_POOLED_ROWS = 2_000
@@ -101,7 +100,7 @@ def pooled_risks(
         model.check_classes(classes)
     keys = [*by, "first_replicate"]
     pools = aggregate(
-        drawn.frame.repartition(shuffle_partitions(drawn.frame.sparkSession), *quoted(keys)),
+        drawn.frame.repartition(*quoted(keys)),
         keys,
         "first(sizes) AS sizes",
         "sort_array(collect_list(struct(row_id, label, features, draws))) AS pool",

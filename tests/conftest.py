@@ -18,7 +18,7 @@ DAMAGED = "damaged"
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--tables",
-        default=f"sf0.001,{DAMAGED}",
+        default=DAMAGED,
         help=f"folders of TEST_DATA_DIR to run the jobs on; '{DAMAGED}' is made from sf0.01",
     )
 

@@ -65,8 +65,9 @@ def test_cells_are_bounded_and_a_query_meets_few_of_them(spark):
     cut = cells.cut_into_cells(examples(spark, points).frame, [], 2, k=5, cell_rows=500)
     sizes = fetch(cut.rows).groupby("_cell").size()
     assert sizes.max() <= 500 and len(sizes) > 25
-    probes = cut.with_cells_in_reach(examples(spark, rng.random((1000, 2))).frame, "1e-4")
-    assert 1000 <= probes.count() < 1500
+    queries = cut.with_home_cell(examples(spark, rng.random((1000, 2))).frame)
+    assert queries.count() == 1000
+    assert 0 < cut.with_other_cells(queries, "1e-4").count() < 500
 
 
 def test_ties_go_to_the_smaller_id_and_the_smaller_label(spark):
