@@ -34,7 +34,7 @@ class Examples:
         width: The length of ``features``, an array of finite doubles.
         classes: The possible labels, ascending. Probabilities are listed in this order. None
             admits any label, which is enough for class statistics but not for a classifier.
-        by: Grouping columns. Each group is sampled, fitted and judged on its own, in one job.
+        by: Grouping columns. Each group is sampled, fitted and tested on its own, in one job.
     """
 
     frame: DataFrame

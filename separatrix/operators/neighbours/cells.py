@@ -2,7 +2,8 @@
 
 A crowded cell is cut into up to ``FAN_OUT`` boxes, chosen from a small sample of its rows, and this
 is repeated until none is crowded. The number of levels grows with the logarithm of the largest
-group, and all groups and cells of a level are cut in the same job.
+group, and all groups and cells of a level are cut in the same job. A cell is named by the numbers
+of the boxes that lead to it, such as "/3/17".
 """
 
 from __future__ import annotations
@@ -26,42 +27,54 @@ from separatrix.session import materialize
 
 FAN_OUT = 64
 SAMPLE_ROWS = 4096
-WHOLE_SPACE = "'' AS _cell"
+
+# The empty name. As a constant, it would be folded away and leave a join without a key.
+_WHOLE_SPACE = "substring(string(row_id), 1, 0) AS _cell"
 
 # A box lists the features that it restricts, each to low < value <= high.
-_WALL = pa.struct([("feature", pa.int32()), ("low", pa.float64()), ("high", pa.float64())])
-_BOXES = pa.list_(pa.list_(_WALL))
-_VECTORS = pa.list_(pa.list_(pa.float64()))
 _Box = dict[int, tuple[float, float]]
-
-_INSIDE = "forall(box, w -> features[w.feature] > w.low AND features[w.feature] <= w.high)"
+_WALL = pa.struct({"feature": pa.int32(), "low": pa.float64(), "high": pa.float64()})
+
+# A cut moves the rows of one box that lie above a value into a new box.
+_Cut = tuple[int, int, float, int]
+_CUT = pa.struct(
+    {"box": pa.int32(), "feature": pa.int32(), "value": pa.float64(), "to": pa.int32()}
+)
+
+# What a level holds for each cell that it cuts.
+_LEVEL_COLUMNS = {
+    "_cuts": pa.list_(_CUT),
+    "_boxes": pa.list_(pa.list_(_WALL)),
+    "_copied": pa.list_(pa.list_(pa.float64())),
+}
+
+# How far a row lies inside the wall ``w``; negative if it lies outside.
 _INSET = "least(features[w.feature] - w.low, w.high - features[w.feature])"
-_GAP = "greatest(w.low - features[w.feature], features[w.feature] - w.high, 0D)"
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The training ``rows`` with their ``_cell``, and per level the boxes of each cut cell."""
+    """The training ``rows`` with their ``_cell``, and the levels of cuts that led there."""
 
     rows: DataFrame
     levels: Sequence[Lookup]
 
     def with_home_cell(self, queries: DataFrame) -> DataFrame:
         """Add the ``_cell`` in which each query lies, and its squared ``_room`` to the walls."""
-        queries = queries.selectExpr("*", WHOLE_SPACE, "double(NULL) AS _room")
+        nearest_wall = f"array_min(transform(_boxes[_box], w -> pow({_INSET}, 2)))"
+        room = f"coalesce({nearest_wall}, _room) AS _room"
+        queries = queries.selectExpr("*", _WHOLE_SPACE, "double(NULL) AS _room")
         for level in self.levels:
-            room = f"coalesce(array_min(transform(_boxes[_place], w -> pow({_INSET}, 2))), _room)"
-            placed = _descend(queries, level)
-            queries = placed.selectExpr("* EXCEPT (_boxes, _place, _room)", f"{room} AS _room")
-            queries = materialize(queries)
+            placed = _descend(level.attach(queries, "left", ["_cuts", "_boxes"]))
+            queries = materialize(placed.selectExpr("* EXCEPT (_boxes, _box, _room)", room))
         return queries
 
     def with_other_cells(self, queries: DataFrame, reach: str) -> DataFrame:
         """Each query once per ``_cell`` within the squared distance ``reach``, bar its own."""
-        distance = f"aggregate(box, 0D, (so_far, w) -> so_far + pow({_GAP}, 2))"
-        child = f"IF({distance} <= {reach}, concat(_cell, '/', place), NULL)"
-        children = f"filter(transform(_boxes, (box, place) -> {child}), c -> c IS NOT NULL)"
-        probes = queries.selectExpr("* EXCEPT (_cell)", "_cell AS _home", WHOLE_SPACE)
+        distance = f"aggregate(walls, 0D, (so_far, w) -> so_far + pow(least({_INSET}, 0D), 2))"
+        child = f"IF({distance} <= {reach}, concat(_cell, '/', box), NULL)"
+        children = f"filter(transform(_boxes, (walls, box) -> {child}), c -> c IS NOT NULL)"
+        probes = queries.selectExpr("* EXCEPT (_cell)", "_cell AS _home", _WHOLE_SPACE)
         for level in self.levels:
             probes = level.attach(probes, "left", ["_boxes"]).selectExpr(
                 "* EXCEPT (_cell, _boxes)", f"explode(coalesce({children}, array(_cell))) AS _cell"
@@ -75,17 +88,26 @@ def cut_into_cells(
 ) -> Cells:
     """Place the training rows in cells of at most ``cell_rows``, which must be at least ``k``."""
     keys = [*by, "_cell"]
-    rows, levels = train.selectExpr("*", WHOLE_SPACE), []
+    rows, levels = train.selectExpr("*", _WHOLE_SPACE), []
     while True:
-        crowded = aggregate(rows, keys, "count(*) AS _rows").where(f"_rows > {cell_rows}")
+        sizes = aggregate(rows, keys, "count(*) AS _rows").where(f"_rows > {cell_rows}")
         if levels:
-            crowded = join_on(crowded, _boxes_by_cell(levels[-1], by), keys)
-        crowded = Lookup(crowded, keys)
+            sizes = join_on(sizes, _walls_by_cell(levels[-1], by), keys)
+        crowded = Lookup(sizes, keys)
         if crowded.is_empty:
             return Cells(rows, levels)
-        levels.append(_cut_level(rows, crowded, width, cell_rows))
-        thinned = _without_spare_copies(rows, levels[-1], k)
-        rows = materialize(_descend(thinned, levels[-1]).drop("_boxes", "_place"))
+        level = _cut_level(rows, crowded, width, cell_rows)
+        thinned = _without_spare_copies(rows, level, k)
+        rows = materialize(_descend(level.attach(thinned, "left", ["_cuts"])).drop("_box"))
+        levels.append(level)
+
+
+def _descend(rows: DataFrame) -> DataFrame:
+    """Follow each row's ``_cuts``, if its cell has any, to the number of its ``_box``."""
+    step = "IF(box = cut.box AND features[cut.feature] > cut.value, cut.to, box)"
+    box = f"aggregate(_cuts, 0, (box, cut) -> {step}) AS _box"
+    cell = "coalesce(concat(_cell, '/', _box), _cell) AS _cell"
+    return rows.selectExpr("* EXCEPT (_cuts)", box).selectExpr("* EXCEPT (_cell)", cell)
 
 
 def _without_spare_copies(rows: DataFrame, level: Lookup, k: int) -> DataFrame:
@@ -99,17 +121,9 @@ def _without_spare_copies(rows: DataFrame, level: Lookup, k: int) -> DataFrame:
     return marked.where("NOT _is_copy").unionByName(kept).drop("_is_copy")
 
 
-def _descend(rows: DataFrame, level: Lookup) -> DataFrame:
-    """Move each row of a cut cell into its box, which is the one at ``_place`` in ``_boxes``."""
-    place = f"int(array_position(transform(_boxes, box -> {_INSIDE}), true)) - 1 AS _place"
-    cell = "coalesce(concat(_cell, '/', _place), _cell) AS _cell"
-    placed = level.attach(rows, "left", ["_boxes"]).selectExpr("*", place)
-    return placed.selectExpr("* EXCEPT (_cell)", cell)
-
-
-def _boxes_by_cell(level: Lookup, by: Sequence[str]) -> DataFrame:
-    boxes = level.frame.selectExpr("*", "posexplode(_boxes) AS (_place, _box)")
-    return boxes.selectExpr(*quoted(by), "concat(_cell, '/', _place) AS _cell", "_box")
+def _walls_by_cell(level: Lookup, by: Sequence[str]) -> DataFrame:
+    boxes = level.frame.selectExpr("*", "posexplode(_boxes) AS (_box, _walls)")
+    return boxes.selectExpr(*quoted(by), "concat(_cell, '/', _box) AS _cell", "_walls")
 
 
 def _cut_level(rows: DataFrame, crowded: Lookup, width: int, cell_rows: int) -> Lookup:
@@ -119,16 +133,17 @@ def _cut_level(rows: DataFrame, crowded: Lookup, width: int, cell_rows: int) ->
 
     def cut(sample: pa.Table) -> pa.Table:
         cell = sample.slice(0, 1).to_pylist()[0]
-        outer = {wall["feature"]: (wall["low"], wall["high"]) for wall in cell.get("_box", [])}
+        outer = {wall["feature"]: (wall["low"], wall["high"]) for wall in cell.get("_walls", [])}
         # Aim well below the limit, so that sampling error seldom calls for another level.
         capacity = 0.8 * cell_rows * sample.num_rows / cell["_rows"]
         points, copied = _set_copies_aside(to_tensor(sample["features"], width), capacity)
-        boxes = _cut_sample(points, outer, capacity)
+        cuts, boxes = _cut_sample(points, outer, capacity)
         walls = [[(feature, *box[feature]) for feature in sorted(box)] for box in boxes]
-        cuts = {"_boxes": pa.array([walls], _BOXES), "_copied": pa.array([copied], _VECTORS)}
-        return pa.table({key: sample[key][:1] for key in keys} | cuts)
+        values = {"_cuts": cuts, "_boxes": walls, "_copied": copied}
+        columns = {name: pa.array([values[name]], kind) for name, kind in _LEVEL_COLUMNS.items()}
+        return pa.table({key: sample[key][:1] for key in keys} | columns)
 
-    added = {"_boxes": from_arrow_type(_BOXES), "_copied": from_arrow_type(_VECTORS)}
+    added = {name: from_arrow_type(kind) for name, kind in _LEVEL_COLUMNS.items()}
     level = samples.groupBy(*quoted(keys)).applyInArrow(cut, extended_schema(samples, keys, added))
     return Lookup(level, keys, ["any(size(_copied) > 0) AS has_copies"])
 
@@ -140,19 +155,19 @@ def _set_copies_aside(points: np.ndarray, capacity: float) -> tuple[np.ndarray,
     return np.repeat(distinct, np.where(common, 1, counts), axis=0), list(distinct[common])
 
 
-def _cut_sample(points: np.ndarray, outer: _Box, capacity: float) -> list[_Box]:
+def _cut_sample(points: np.ndarray, outer: _Box, capacity: float) -> tuple[list[_Cut], list[_Box]]:
     """Halve the fullest box until all fit ``capacity`` or there are ``FAN_OUT`` of them."""
-    settled, open_boxes = [], [(points, outer)]
-    while open_boxes and len(settled) + len(open_boxes) < FAN_OUT:
-        open_boxes.sort(key=lambda entry: len(entry[0]))
-        members, box = open_boxes.pop()
-        halving = halving_cut(members) if len(members) > capacity else None
-        if halving is None:
-            settled.append(box)
+    cuts, boxes, members = [], [outer], {0: points}
+    while members and len(boxes) < FAN_OUT:
+        fullest = max(members, key=lambda box: len(members[box]))
+        own = members.pop(fullest)
+        if len(own) <= capacity or (halving := halving_cut(own)) is None:
             continue
-        feature, cut = halving
-        low, high = box.get(feature, (-math.inf, math.inf))
-        lower = members[:, feature] <= cut
-        open_boxes.append((members[lower], box | {feature: (low, cut)}))
-        open_boxes.append((members[~lower], box | {feature: (cut, high)}))
-    return settled + [box for _, box in open_boxes]
+        feature, value = halving
+        above = own[:, feature] > value
+        members |= {fullest: own[~above], len(boxes): own[above]}
+        cuts.append((fullest, feature, value, len(boxes)))
+        low, high = boxes[fullest].get(feature, (-math.inf, math.inf))
+        boxes.append(boxes[fullest] | {feature: (value, high)})
+        boxes[fullest] = boxes[fullest] | {feature: (low, value)}
+    return cuts, boxes

@@ -207,7 +207,7 @@ def backtest(
     """For each calendar ``period``, the metrics of a model trained on all earlier ones."""
     periods = examples.labelled().grouped_by(*examples.by, period)
     training = class_moments(periods).of_earlier_periods(period)
-    return _judge(periods, classifier.fit_moments(training), metrics)
+    return _test(periods, classifier.fit_moments(training), metrics)
 
 
 def leave_one_segment_out(
@@ -216,10 +216,10 @@ def leave_one_segment_out(
     """For each ``segment``, the metrics of a model trained on the other segments of its group."""
     rows = examples.labelled()
     model = classifier.fit_moments(moments_of_other_segments(rows, segment))
-    return _judge(rows.grouped_by(*examples.by, segment), model, metrics)
+    return _test(rows.grouped_by(*examples.by, segment), model, metrics)
 
 
-def _judge(test: Examples, model: Rules, metrics: Sequence[str]) -> DataFrame:
+def _test(test: Examples, model: Rules, metrics: Sequence[str]) -> DataFrame:
     """The result of ``evaluate``, with ``n_train`` and ``n_test``."""
     result = evaluate(model.predict(test), metrics, test.classes, test.by)
     return model.table.attach(result, "left", ["counts"]).selectExpr(

@@ -1 +1 @@
-"""Jobs that judge the scores of outside models."""
+"""Jobs that evaluate the scores of outside models."""

@@ -1,4 +1,4 @@
-"""Judging models that choose among several products."""
+"""Evaluating models that choose among several products."""
 
 from __future__ import annotations
 

@@ -30,14 +30,13 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # Tests are many short jobs, which finish sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, so that a result that depends on the session's zone shows up.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

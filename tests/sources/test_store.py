@@ -1,6 +1,8 @@
 """Published tables are complete or absent, and upserts merge in any order."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -44,11 +46,21 @@ def test_upserts_keep_the_highest_version_through_compactions(spark, tmp_path):
 
 
 def test_results_default_to_the_shared_folder(spark):
-    shared = spark.conf.get(SHARED_FOLDER_SETTING)
-    assert TableStore.open(spark, None, "job").folder.startswith(shared)
+    assert TableStore.open(spark, None, "job").folder.startswith(shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_on(master, settings):
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_the_sessions_own_folder_is_used():
+    session = session_on("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared"})
+    assert shared_folder(session) == "hdfs:///shared"
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_only_a_single_machine_may_leave_the_folder_out():
+    assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_on("yarn", {}))
