@@ -40,6 +40,11 @@ def has_two_of_each(y: np.ndarray) -> bool:
     return min((y == 0).sum(), (y == 1).sum()) >= 2
 
 
+def mean(x: np.ndarray) -> np.ndarray:
+    """Column means from exact sums. NumPy adds rows one by one, which loses digits."""
+    return np.array([math.fsum(column) for column in x.T]) / len(x)
+
+
 def covariance(x: np.ndarray) -> np.ndarray:
     return np.atleast_2d(np.cov((x - x[0]).T))
 
@@ -54,8 +59,8 @@ def is_singular(matrix: np.ndarray) -> bool:
     return np.linalg.det(matrix) <= 1e-9 * np.prod(np.diag(matrix))
 
 
-def log_density(x: np.ndarray, mean: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    offsets = x - mean
+def log_density(x: np.ndarray, centre: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    offsets = x - centre
     distances = (offsets * np.linalg.solve(matrix, offsets.T).T).sum(axis=1)
     return -(np.linalg.slogdet(2 * np.pi * matrix)[1] + distances) / 2
 
@@ -75,7 +80,7 @@ def naive_bayes(x: np.ndarray, y: np.ndarray, test: np.ndarray) -> Verdict | Non
     for label in np.unique(y):
         own = x[y == label]
         spread = np.diag(own.var(axis=0) + extra)
-        columns.append(np.log(len(own) / len(x)) + log_density(test, own.mean(axis=0), spread))
+        columns.append(np.log(len(own) / len(x)) + log_density(test, mean(own), spread))
     return from_log_weights(np.unique(y), columns)
 
 
@@ -95,7 +100,7 @@ def lda(x: np.ndarray, y: np.ndarray, test: np.ndarray) -> Verdict | None:
         return None
     precision, columns = lda_precision(x, y), []
     for label in np.unique(y):
-        offsets = test - x[y == label].mean(axis=0)
+        offsets = test - mean(x[y == label])
         distances = (offsets @ precision * offsets).sum(axis=1)
         columns.append(np.log(np.mean(y == label)) - distances / 2)
     return from_log_weights(np.unique(y), columns)
@@ -111,7 +116,7 @@ def qda(x: np.ndarray, y: np.ndarray, test: np.ndarray, shrinkage: float = 0.0)
         matrix = (1 - shrinkage) * covariance(own) + shrinkage * np.eye(x.shape[1])
         if not shrinkage and is_singular(matrix):
             return None
-        columns.append(np.log(len(own)) + log_density(test, own.mean(axis=0), matrix))
+        columns.append(np.log(len(own)) + log_density(test, mean(own), matrix))
     return from_log_weights(np.unique(y), columns)
 
 
@@ -130,7 +135,7 @@ def knn(x: np.ndarray, y: np.ndarray, test: np.ndarray, k: int = 5) -> Verdict:
 
 
 def fisher_direction(x: np.ndarray, y: np.ndarray, ridge: float) -> tuple[np.ndarray, ...]:
-    mean0, mean1 = x[y == 0].mean(axis=0), x[y == 1].mean(axis=0)
+    mean0, mean1 = mean(x[y == 0]), mean(x[y == 1])
     scatter = covariance(x[y == 0]) + covariance(x[y == 1]) + ridge * np.eye(x.shape[1])
     return np.linalg.solve(scatter, mean1 - mean0), mean0, mean1
 

@@ -52,3 +52,8 @@ def normal_classes(
 def column(df: DataFrame, name: str, order: str = "row_id") -> list:
     """One column's values, in the order of another."""
     return df.toArrow().sort_by(order)[name].to_pylist()
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -8,11 +8,7 @@ from separatrix.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from separatrix.operators.ordered import first_rows, running_totals
 from separatrix.session import collect_at_most
 from tests.compare import assert_same, fetch
-from tests.frames import frame
-
-
-def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+from tests.frames import frame, plan_of
 
 
 @pytest.fixture
