@@ -11,7 +11,7 @@ from separatrix.functions.sql import array, literal, literal_array
 from separatrix.functions.vectors import argmax
 from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
 from separatrix.operators.examples import Examples
-from separatrix.operators.neighbours import nearest_neighbours
+from separatrix.operators.neighbours import neighbour_labels
 from separatrix.operators.sampling import require_positive
 
 
@@ -48,12 +48,6 @@ class _Neighbourhood(Model):
         return vote(labels, {"model": self.classifier}, self.train.classes).drop("model")
 
 
-def neighbour_labels(train: Examples, queries: Examples, k: int) -> DataFrame:
-    """Every query row, with ``features`` replaced by its neighbours' ``labels``, nearest first."""
-    found = nearest_neighbours(train, queries, k, carry=["label"])
-    return found.selectExpr("* EXCEPT (features, neighbours)", "neighbours.label AS labels")
-
-
 def vote(
     rows: DataFrame,
     classifiers: Mapping[str, KNN],

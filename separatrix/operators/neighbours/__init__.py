@@ -1,5 +1,5 @@
 """Nearest-neighbour search as a join between query rows and cells of training rows."""
 
-from separatrix.operators.neighbours.search import nearest_neighbours
+from separatrix.operators.neighbours.search import nearest_neighbours, neighbour_labels
 
-__all__ = ["nearest_neighbours"]
+__all__ = ["nearest_neighbours", "neighbour_labels"]

@@ -157,14 +157,14 @@ def _set_copies_aside(points: np.ndarray, capacity: float) -> tuple[np.ndarray,
 
 def _cut_sample(points: np.ndarray, outer: _Box, capacity: float) -> tuple[list[_Cut], list[_Box]]:
     """Halve the fullest box until all fit ``capacity`` or there are ``FAN_OUT`` of them."""
-    cuts, boxes, members = [], [outer], {0: points}
+    cuts, boxes, members = [], [outer], {0: np.arange(len(points))}
     while members and len(boxes) < FAN_OUT:
         fullest = max(members, key=lambda box: len(members[box]))
         own = members.pop(fullest)
-        if len(own) <= capacity or (halving := halving_cut(own)) is None:
+        if len(own) <= capacity or (halving := halving_cut(points, own)) is None:
             continue
         feature, value = halving
-        above = own[:, feature] > value
+        above = points[own, feature] > value
         members |= {fullest: own[~above], len(boxes): own[above]}
         cuts.append((fullest, feature, value, len(boxes)))
         low, high = boxes[fullest].get(feature, (-math.inf, math.inf))

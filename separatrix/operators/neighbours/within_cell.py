@@ -25,18 +25,20 @@ _TILE = 1 << 18
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def halving_cut(points: np.ndarray) -> tuple[int, float] | None:
-    """The widest feature and a value near its median, or None if all points are equal.
+def halving_cut(points: np.ndarray, rows: np.ndarray) -> tuple[int, float] | None:
+    """The feature in which some rows spread most and a value near their median in it.
 
-    Some points lie at or below the value and some above it.
+    Some of the rows lie at or below the value and some above it. None if all of them are equal.
     """
-    varies = points.max(axis=0) > points.min(axis=0)
-    if not varies.any():
+    for inspected in (rows[:: max(1, len(rows) // 128)], rows):
+        ordered = np.sort(points[inspected], axis=0)
+        spread = np.abs(ordered - ordered[len(ordered) // 2]).sum(axis=0)
+        if spread.any():
+            break
+    else:
         return None
-    few = points[:: max(1, len(points) // 128)]
-    width = np.abs(few - np.median(few, axis=0)).mean(axis=0)
-    feature = int(np.where(varies, width, -1).argmax())
-    values = np.sort(points[:, feature])
+    feature = int(spread.argmax())
+    values = np.sort(points[rows, feature])
     steps = np.flatnonzero(values[1:] > values[:-1])
     step = steps[np.abs(steps + 1 - len(values) / 2).argmin()]
     middle = values[step] / 2 + values[step + 1] / 2
@@ -100,7 +102,7 @@ class Cell:
 
     def _halve(self, node: _Node) -> None:
         rows = self.order[node.start : node.stop]
-        halving = halving_cut(self.points[rows])
+        halving = halving_cut(self.points, rows)
         if halving is None:
             node.stop = node.start + self.k  # Of equal rows, only the first k can be neighbours.
             return

@@ -6,18 +6,13 @@ many Spark jobs as a single split.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType
 
-from separatrix.functions.arrow import extended_schema, to_ragged, to_tensor, to_vector
-from separatrix.functions.sql import array, literal_array, project, quoted, total
+from separatrix.functions.sql import array, project
 from separatrix.operators.classifiers import (
     KNN,
     Classifier,
@@ -26,20 +21,16 @@ from separatrix.operators.classifiers import (
     fit_rules,
 )
 from separatrix.operators.classifiers.base import OUTPUTS
-from separatrix.operators.classifiers.knn import neighbour_labels, vote
+from separatrix.operators.classifiers.knn import vote
 from separatrix.operators.examples import Examples
-from separatrix.operators.lookup import Lookup
 from separatrix.operators.moments import Moments, class_moments
-from separatrix.operators.neighbours import nearest_neighbours
+from separatrix.operators.neighbours import neighbour_labels
+from separatrix.operators.neighbours.across_trials import MAX_TRIALS, labels_across_trials
 from separatrix.operators.results import union_all, union_tagged
 from separatrix.operators.sampling import repeated_stratified_split, stratified_kfold
-from separatrix.session import materialize
 
 Models = Mapping[str, Classifier | Estimator]
 
-# A neighbour's ballot is one integer: a bit per trial that holds it out, and above these its class.
-_MASK_BITS = 52
-
 
 @dataclass(frozen=True)
 class Trials:
@@ -130,77 +121,9 @@ def _by_trial(rows: DataFrame, tested: bool) -> DataFrame:
 
 
 def _held_out_neighbours(trials: Trials, k: int) -> DataFrame:
-    """The ``labels`` of each test row's k nearest training rows in each of its trials.
-
-    One wider search among all rows serves every trial, which strikes out the rows that it holds
-    out. The rare row left with too few neighbours is searched again within its own trial.
-    """
-    if trials.training_share is None or not 1 < trials.count <= _MASK_BITS:
+    """The ``labels`` of each test row's k nearest training rows in each of its trials."""
+    if trials.training_share is None or not 1 < trials.count <= MAX_TRIALS:
         return neighbour_labels(trials.train(), trials.test(), k)
-    examples, train = trials.examples, trials.train()
-    width = _search_width(k, trials.training_share, examples.frame.count() * trials.count)
-    mask = total(f"shiftleft(bigint(held_out[{t}]), {t})" for t in range(trials.count))
-    classes = literal_array(examples.classes, "int")
-    ballot = f"shiftleft(array_position({classes}, label) - 1, {_MASK_BITS}) + {mask} AS ballot"
-    voters = examples.with_frame(examples.frame.selectExpr("*", ballot))
-    found = nearest_neighbours(voters, examples, width, carry=["ballot"])
-    found = found.selectExpr("* EXCEPT (neighbours)", "neighbours.ballot AS ballots")
-    rows = materialize(_valid_ballots(found, examples.classes, trials.count, k, width))
-    again = rows.where("features IS NOT NULL").drop("labels")
-    if again.isEmpty():
-        return rows.drop("features")
-    affected = Lookup(again.selectExpr(*quoted(train.by), "true AS _again").distinct(), train.by)
-    own_trial = train.with_frame(affected.attach(train.frame))
-    searched = neighbour_labels(own_trial, train.with_frame(again), k)
-    return rows.where("features IS NULL").drop("features").unionByName(searched)
-
-
-def _valid_ballots(
-    found: DataFrame, classes: Sequence[int], n_trials: int, k: int, width: int
-) -> DataFrame:
-    """Each row once per ``trial`` that tests it, with the first k ``labels`` that train in it.
-
-    ``features`` is kept only where a full list of ballots held too few, and is null elsewhere.
-    """
-    carried = [name for name in found.columns if name not in ("features", "held_out", "ballots")]
-
-    def strike_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = to_vector(batch["ballots"].value_lengths())
-            ballots = np.full((batch.num_rows, width), -1)  # Padding is held out of every trial.
-            ballots[np.arange(width) < lengths[:, None]] = to_vector(batch["ballots"].flatten())
-            for trial, tested in enumerate(to_tensor(batch["held_out"], n_trials).T):
-                rows = np.flatnonzero(tested)
-                own = ballots[rows]
-                valid = own & (1 << trial) == 0
-                valid &= valid.cumsum(axis=1, dtype=np.int32) <= k
-                counts = valid.sum(axis=1)
-                settled = (counts == k) | (lengths[rows] < width)
-                yield pa.record_batch(
-                    {name: batch[name].take(rows) for name in carried}
-                    | {"features": batch["features"].take(pa.array(rows, mask=settled))}
-                    | {"trial": np.full(len(rows), trial, np.int32)}
-                    | {"labels": to_ragged(np.int32(classes)[own[valid] >> _MASK_BITS], counts)}
-                )
-
-    added = {"trial": IntegerType(), "labels": ArrayType(IntegerType())}
-    return found.mapInArrow(strike_out, extended_schema(found, [*carried, "features"], added))
-
-
-def _search_width(k: int, training_share: float, n_searches: int) -> int:
-    """Enough neighbours, the row itself included, that all searches will likely find k to train."""
-
-    def too_few(others: int) -> float:
-        return sum(
-            math.exp(
-                math.log(math.comb(others, kept))
-                + kept * math.log(training_share)
-                + (others - kept) * math.log1p(-training_share)
-            )
-            for kept in range(k)
-        )
-
-    others = k
-    while too_few(others) * n_searches > 0.01:
-        others += 1 + others // 50
-    return others + 1
+    return labels_across_trials(
+        trials.examples, trials.train(), trials.count, trials.training_share, k
+    )

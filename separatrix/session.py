@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import DataFrame, Row, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -25,7 +26,10 @@ def build_session(
     builder = SparkSession.builder.appName("separatrix")
     if master:
         builder = builder.master(master)
-    return builder.config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    spark = builder.config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    if _is_one_machine(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = _temporary_folder()
     if not in_use:
@@ -46,6 +50,10 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="separatrix-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -68,5 +76,5 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle may use: the session's setting, and at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(_PARTITIONS_SETTING))
     return max(configured, spark.sparkContext.defaultParallelism)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 import separatrix as sx
-from separatrix.operators import small_samples, trials
+from separatrix.operators import small_samples
+from separatrix.operators.neighbours import across_trials
 from separatrix.operators.validation import RISK_MODELS, knn_models, split_risks
 from tests.compare import assert_same, fetch
 from tests.frames import examples, frame, normal_classes
@@ -84,7 +85,7 @@ def test_one_search_serves_all_trials(spark, monkeypatch):
     splits = sx.Trials.holdout(examples(spark, x.round(1), y, np.arange(600) // 590), replicates=4)
     models = knn_models([1, 9])
     usual = fetch(sx.predict_held_out(splits, models))
-    monkeypatch.setattr(trials, "_search_width", lambda k, *_: k + 3)
+    monkeypatch.setattr(across_trials, "_search_width", lambda k, *_: k + 3)
     assert_same(sx.predict_held_out(splits, models), usual)
     assert_same(sx.predict_held_out(sx.Trials(splits.examples, 4), models), usual)
 
