@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from separatrix.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, aggregate, over, quote, quoted
 from separatrix.operators.lookup import Lookup
-from separatrix.session import materialize
+from separatrix.session import materialize, shuffle_partitions
 
 RANGE = "_range"
 
@@ -24,8 +24,7 @@ def in_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
     Range borders come from a sample and differ between runs, so the result must be read by one
     consumer or be materialized. Rows with equal keys share a range: aggregate ties first.
     """
-    ranged = df.repartitionByRange(*quoted([*by, *order]))
-    return ranged.selectExpr("*", f"spark_partition_id() AS {RANGE}")
+    return _one_task_per_range(_with_range(df, [*by, *order]))
 
 
 def running_totals(
@@ -35,7 +34,7 @@ def running_totals(
 
     The columns ``order`` must identify a row within its group.
     """
-    ranged = materialize(in_ranges(df, by, order))
+    ranged = materialize(_with_range(df, [*by, *order]))
     local = [RANGE, *by]
     carried = {name: f"_carried{position}" for position, name in enumerate(totals)}
     sums = aggregate(ranged, local, *(f"sum({totals[n]}) AS {c}" for n, c in carried.items()))
@@ -52,7 +51,8 @@ def running_totals(
         f"coalesce({carry}, 0) + sum({totals[name]}) {so_far} AS {quote(name)}"
         for name, carry in carried.items()
     )
-    return carries.attach(ranged, "left").selectExpr(*quoted(df.columns), *running)
+    rows = _one_task_per_range(carries.attach(ranged, "left"))
+    return rows.selectExpr(*quoted(df.columns), *running)
 
 
 def first_rows(df: DataFrame, by: Sequence[str], order: str, count: int = 1) -> DataFrame:
@@ -62,3 +62,12 @@ def first_rows(df: DataFrame, by: Sequence[str], order: str, count: int = 1) ->
     """
     numbered = df.selectExpr("*", f"row_number() {over(by, order)} AS _place")
     return numbered.where(f"_place <= {count}").drop("_place")
+
+
+def _with_range(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    return df.repartitionByRange(*quoted(order)).selectExpr("*", f"spark_partition_id() AS {RANGE}")
+
+
+def _one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Left to itself, a window would hash the ranges and pile several of them on one task."""
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), RANGE)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from separatrix.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
-from separatrix.operators.ordered import first_rows, running_totals
+from separatrix.operators.ordered import RANGE, first_rows, in_ranges, running_totals
 from separatrix.session import collect_at_most
 from tests.compare import assert_same, fetch
 from tests.frames import frame, plan_of
@@ -66,6 +66,14 @@ def test_running_totals_carry_across_partitions(skewed, by):
     assert rows.place.equals(groups.cumcount() + 1)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_windows_within_ranges_are_evenly_loaded(skewed):
+    window = f"row_number() OVER (PARTITION BY {RANGE}, `the.key` ORDER BY id)"
+    ranked = in_ranges(skewed, ["the.key"], ["id"]).selectExpr(f"{window} AS place")
+    tasks = fetch(ranked.selectExpr("place", "spark_partition_id() AS task")).task
+    assert tasks.value_counts(normalize=True).max() < 0.2
+
+
 def test_first_rows_thins_groups_before_the_shuffle(skewed):
     firsts = first_rows(skewed.where("`the.key` = 0"), ["the.key"], "id", 2)
     assert sorted(row.id for row in firsts.collect()) == [0, 3]
