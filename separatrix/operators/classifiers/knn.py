@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import array, literal, literal_array
+from separatrix.functions.sql import array, literal, literal_array, struct, total
 from separatrix.functions.vectors import argmax
 from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
 from separatrix.operators.examples import Examples
@@ -59,20 +59,44 @@ def vote(
     One search at the largest k serves all classifiers. Besides the usual outputs there is
     ``votes``, the winner's number of votes.
     """
-    ballots = array(
-        f"struct({literal(name)} AS model, IF(size(labels) >= {c.quorum},"
-        f" slice(labels, 1, {c.k}), NULL) AS _ballots)"
-        for name, c in classifiers.items()
+    tallied = count_votes(rows, neighbour_counts(classifiers), classes)
+    return verdicts(tallied, classifiers, classes, outputs)
+
+
+def neighbour_counts(classifiers: Mapping[str, KNN]) -> list[int]:
+    """The different values of k, ascending."""
+    return sorted({classifier.k for classifier in classifiers.values()})
+
+
+def count_votes(rows: DataFrame, ks: Sequence[int], classes: Sequence[int]) -> DataFrame:
+    """Replace ``labels`` by ``tallies``: for each k in turn, every class's number of votes."""
+    ballots = [f"slice(labels, 1, {k})" for k in ks]
+    tallies = array(f"size({b}) - size(array_remove({b}, {c}))" for b in ballots for c in classes)
+    return rows.selectExpr("* EXCEPT (labels)", f"CAST({tallies} AS array<int>) AS tallies")
+
+
+def verdicts(
+    rows: DataFrame, classifiers: Mapping[str, KNN], classes: Sequence[int], outputs: Sequence[str]
+) -> DataFrame:
+    """As ``vote``, from the ``tallies`` at the classifiers' ``neighbour_counts``."""
+    ks, n_classes = neighbour_counts(classifiers), len(classes)
+    polls = array(
+        struct(
+            model=literal(name),
+            _quorum=str(classifier.quorum),
+            _votes=f"slice(tallies, {ks.index(classifier.k) * n_classes + 1}, {n_classes})",
+        )
+        for name, classifier in classifiers.items()
     )
-    votes = array(f"size(_ballots) - size(array_remove(_ballots, {c}))" for c in classes)
     texts = {
         "prediction": f"{literal_array(classes, 'int')}[{argmax('_votes')}]",
-        "score": "_votes[1] / size(_ballots)" if len(classes) == 2 else "double(NULL)",
-        "probability": "transform(_votes, n -> n / size(_ballots))",
+        "score": "_votes[1] / _voters" if n_classes == 2 else "double(NULL)",
+        "probability": "transform(_votes, n -> n / _voters)",
         "votes": "array_max(_votes)",
     }
+    results = (f"IF(_voters >= _quorum, {texts[name]}, NULL) AS {name}" for name in outputs)
     return (
-        rows.selectExpr("* EXCEPT (labels)", f"inline({ballots})")
-        .selectExpr("*", f"IF(_ballots IS NULL, CAST(NULL AS array<int>), {votes}) AS _votes")
-        .selectExpr("* EXCEPT (_ballots, _votes)", *(f"{texts[o]} AS {o}" for o in outputs))
+        rows.selectExpr("* EXCEPT (tallies)", f"inline({polls})")
+        .selectExpr("*", f"{total(f'_votes[{slot}]' for slot in range(n_classes))} AS _voters")
+        .selectExpr("* EXCEPT (_quorum, _votes, _voters)", *results)
     )

@@ -15,48 +15,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
-from separatrix.functions.arrow import extended_schema, to_ragged, to_tensor, to_vector
+from separatrix.functions.arrow import extended_schema, to_lists, to_tensor, to_vector
 from separatrix.functions.sql import aggregate, literal_array, total
+from separatrix.operators.classifiers.knn import count_votes
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
-from separatrix.operators.neighbours.search import nearest_neighbours, neighbour_labels
+from separatrix.operators.neighbours.search import neighbour_labels, neighbour_lists
 from separatrix.session import materialize
 
 # A neighbour's ballot is one integer: a bit per trial that holds it out, and above these its class.
 MAX_TRIALS = 52
 
 
-def labels_across_trials(
-    examples: Examples, train: Examples, n_trials: int, training_share: float, k: int
+def tallies_across_trials(
+    examples: Examples, train: Examples, n_trials: int, training_share: float, ks: Sequence[int]
 ) -> DataFrame:
-    """The result of ``neighbour_labels`` for each row and each ``trial`` that holds it out.
+    """The result of ``count_votes`` for each row and each ``trial`` that holds it out.
 
     ``examples`` has the array ``held_out``, and ``train`` lists the same rows by training trial.
+    ``ks`` must be ascending.
     """
-    width = _search_width(k, training_share, examples.frame.count() * n_trials)
+    width = _search_width(ks[-1], training_share, examples.frame.count() * n_trials)
     mask = total(f"shiftleft(bigint(held_out[{trial}]), {trial})" for trial in range(n_trials))
     slot = f"array_position({literal_array(examples.classes, 'int')}, label) - 1"
     voters = examples.frame.selectExpr("*", f"shiftleft({slot}, {MAX_TRIALS}) + {mask} AS ballot")
-    found = nearest_neighbours(examples.with_frame(voters), examples, width, carry=["ballot"])
+    found = neighbour_lists(examples.with_frame(voters), examples, width, ["ballot"])
     found = found.selectExpr("* EXCEPT (neighbours)", "neighbours.ballot AS ballots")
-    rows = materialize(_valid_ballots(found, examples.classes, n_trials, k, width))
+    rows = materialize(_count_valid_ballots(found, len(examples.classes), n_trials, ks, width))
     settled = rows.where("features IS NULL").drop("features")
-    again = rows.where("features IS NOT NULL").drop("labels")
+    again = rows.where("features IS NOT NULL").drop("tallies")
     if again.isEmpty():
         return settled
     affected = Lookup(aggregate(again, train.by, "count(*) AS _again"), train.by)
     own_trials = train.with_frame(affected.attach(train.frame))
-    return settled.unionByName(neighbour_labels(own_trials, train.with_frame(again), k))
+    labels = neighbour_labels(own_trials, train.with_frame(again), ks[-1])
+    return settled.unionByName(count_votes(labels, ks, examples.classes))
 
 
-def _valid_ballots(
-    found: DataFrame, classes: Sequence[int], n_trials: int, k: int, width: int
+def _count_valid_ballots(
+    found: DataFrame, n_classes: int, n_trials: int, ks: Sequence[int], width: int
 ) -> DataFrame:
-    """Each row once per ``trial`` that tests it, with the first k ``labels`` that train in it.
+    """Each row once per ``trial`` that tests it, with the ``tallies`` of the rows that train in it.
 
     ``features`` is kept only where a full list of ballots held too few, and is null elsewhere.
     """
     carried = [name for name in found.columns if name not in ("features", "held_out", "ballots")]
+    first_poll = np.searchsorted(ks, np.arange(ks[-1] + 1))
 
     def strike_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,17 +71,21 @@ def _valid_ballots(
                 rows = np.flatnonzero(tested)
                 own = ballots[rows]
                 valid = (own & (1 << trial)) == 0
-                valid &= valid.cumsum(axis=1, dtype=np.int32) <= k
-                counts = valid.sum(axis=1)
-                settled = (counts == k) | (lengths[rows] < width)
+                rank = valid.cumsum(axis=1, dtype=np.int32)
+                cast = np.flatnonzero(valid & (rank <= ks[-1]))
+                # A ballot counts for the smallest k that reaches its rank, and for every larger k.
+                poll = cast // width * len(ks) + first_poll[rank.take(cast)]
+                boxes = poll * n_classes + (own.take(cast) >> MAX_TRIALS)
+                votes = np.bincount(boxes, minlength=len(rows) * len(ks) * n_classes)
+                tallies = votes.reshape(-1, len(ks), n_classes).cumsum(axis=1, dtype=np.int32)
+                settled = (rank[:, -1] >= ks[-1]) | (lengths[rows] < width)
                 yield pa.record_batch(
                     {name: batch[name].take(rows) for name in carried}
                     | {"features": batch["features"].take(pa.array(rows, mask=settled))}
-                    | {"trial": np.full(len(rows), trial, np.int32)}
-                    | {"labels": to_ragged(np.int32(classes)[own[valid] >> MAX_TRIALS], counts)}
+                    | {"trial": np.full(len(rows), trial, np.int32), "tallies": to_lists(tallies)}
                 )
 
-    added = {"trial": IntegerType(), "labels": ArrayType(IntegerType())}
+    added = {"trial": IntegerType(), "tallies": ArrayType(IntegerType())}
     return found.mapInArrow(strike_out, extended_schema(found, [*carried, "features"], added))
 
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
 
 from separatrix.functions.arrow import contiguous, extended_schema, to_ragged, to_tensor, to_vector
-from separatrix.functions.sql import INFINITY, aggregate, project, quoted
+from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.blocks import apply_in_blocks
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import join_on
@@ -39,85 +40,151 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Add ``neighbours``: each query's k nearest training rows of its own group, nearest first.
 
-    A neighbour is a struct of the squared Euclidean ``distance2`` and at least the training
-    columns ``carry``. Equal distances go to the smaller ``row_id``. A group with fewer than k
-    training rows gives all of them.
+    A neighbour is a struct of the squared Euclidean ``distance2`` and the training columns
+    ``carry``. Equal distances go to the smaller ``row_id``. A group with fewer than k training rows
+    gives all of them.
 
     The search is exact unless ``slack`` is positive. The i-th neighbour is then at most
     (1 + slack) times as far as the true i-th (Arya et al., 1998), and usually is the true one.
     """
+    fields = ["distance2", *carry]
+    found = neighbour_lists(train, queries, k, fields, slack)
+    lists = ", ".join(f"neighbours.{name}" for name in quoted(fields))
+    return found.selectExpr("* EXCEPT (neighbours)", f"arrays_zip({lists}) AS neighbours")
+
+
+def neighbour_labels(train: Examples, queries: Examples, k: int) -> DataFrame:
+    """Every query row, with ``features`` replaced by its neighbours' ``labels``, nearest first."""
+    found = neighbour_lists(train, queries, k, ["label"])
+    return found.selectExpr("* EXCEPT (features, neighbours)", "neighbours.label AS labels")
+
+
+def neighbour_lists(
+    train: Examples, queries: Examples, k: int, fields: Sequence[str], slack: float = 0.0
+) -> DataFrame:
+    """As ``nearest_neighbours``, but ``neighbours`` is a struct with one array for each field.
+
+    ``fields`` are training columns or ``distance2``. Nothing else is stored of the neighbours of a
+    query that its own cell settles, which keeps a deep search from multiplying the table's size.
+    """
     require_positive(k=k)
     if slack < 0 or train.width != queries.width:
         raise ValueError("slack must not be negative, and both sides need the same features")
     setting = train.frame.sparkSession.conf.get(CELL_ROWS_SETTING, None)
     cell_rows = max(int(setting or DEFAULT_CELL_ROWS), 2 * k)
-    identified = list(dict.fromkeys(["row_id", *carry]))
-    rows = project(train.frame, *train.by, "features", *identified)
+    stored = ["row_id", *(name for name in fields if name not in ("distance2", "row_id"))]
+    rows = project(train.frame, *train.by, "features", *stored)
     cells = cut_into_cells(rows, train.by, train.width, k, cell_rows)
-    search = _Search(cells, train.by, train.width, k, slack)
-    at_home = cells.with_home_cell(queries.frame).selectExpr("*", f"{INFINITY} AS _radius")
-    if not cells.levels:
-        return search.in_cells(at_home, queries.frame.columns, carry)
-    found = search.in_cells(at_home, [*queries.frame.columns, "_cell", "_room"], identified)
-    return search.completed(materialize(found), identified).drop("_cell", "_room")
-
-
-def neighbour_labels(train: Examples, queries: Examples, k: int) -> DataFrame:
-    """Every query row, with ``features`` replaced by its neighbours' ``labels``, nearest first."""
-    found = nearest_neighbours(train, queries, k, carry=["label"])
-    return found.selectExpr("* EXCEPT (features, neighbours)", "neighbours.label AS labels")
+    entry = StructType([StructField("distance2", DoubleType()), *extended_schema(rows, stored, {})])
+    search = _Search(cells, train.by, train.width, k, slack, fields, entry)
+    found = search.at_home(cells.with_home_cell(queries.frame))
+    if cells.levels:
+        found = search.completed(materialize(found))
+    return project(found, *queries.frame.columns, "neighbours")
 
 
 @dataclass(frozen=True)
 class _Search:
+    """``entry`` describes a neighbour in full. Entries sort by distance and then by id."""
+
     cells: Cells
     by: Sequence[str]
     width: int
     k: int
     slack: float
+    fields: Sequence[str]
+    entry: StructType
 
-    def in_cells(self, queries: DataFrame, kept: Sequence[str], carry: Sequence[str]) -> DataFrame:
-        """The columns ``kept`` of each query, with its ``neighbours`` in the cell it names."""
-        width, k, slack = self.width, self.k, self.slack
+    def at_home(self, queries: DataFrame) -> DataFrame:
+        """Add the ``neighbours`` in each query's own cell, and the ``_radius`` that holds them.
+
+        Where that radius reaches a wall the query is ``_open``, and also gets their ``_entries``.
+        """
+        match = partial(_Matches, width=self.width, k=self.k, slack=self.slack)
+        kept, fields, names = queries.columns, self.fields, self.entry.names
+        stretch = (1 + self.slack) ** 2
+
+        def search_block(block: pa.Table, cell: pa.Table) -> pa.Table:
+            matches = match(block, cell, np.full(len(block), np.inf))
+            is_open = to_vector(block["_room"]) <= matches.radius / stretch
+            lists = pa.StructArray.from_arrays(list(map(matches.lists, fields)), names=fields)
+            return (
+                block.select(kept)
+                .append_column("neighbours", lists)
+                .append_column("_radius", pa.array(matches.radius))
+                .append_column("_open", pa.array(is_open))
+                .append_column("_entries", matches.entries(names, is_open))
+            )
+
+        arrays = [StructField(name, ArrayType(self.entry[name].dataType)) for name in fields]
+        added = {
+            "neighbours": StructType(arrays),
+            "_radius": DoubleType(),
+            "_open": BooleanType(),
+            "_entries": ArrayType(self.entry),
+        }
+        schema = extended_schema(queries, kept, added)
+        return apply_in_blocks(queries, self.cells.rows, [*self.by, "_cell"], search_block, schema)
+
+    def abroad(self, probes: DataFrame) -> DataFrame:
+        """Each query's keys once per ``_entry`` within its radius in the cells that it probes."""
+        match = partial(_Matches, width=self.width, k=self.k, slack=self.slack)
+        query, names = [*self.by, "row_id"], self.entry.names
 
         def search_block(block: pa.Table, cell: pa.Table) -> pa.Table:
-            found = _neighbour_lists(block, cell.sort_by("row_id"), width, k, slack, carry)
-            return block.select(kept).append_column("neighbours", found)
-
-        rows = self.cells.rows
-        fields = [StructField("distance2", DoubleType()), *extended_schema(rows, carry, {})]
-        schema = extended_schema(queries, kept, {"neighbours": ArrayType(StructType(fields))})
-        return apply_in_blocks(queries, rows, [*self.by, "_cell"], search_block, schema)
-
-    def completed(self, found: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """Improve the neighbours found in each query's own cell by those in the cells around."""
-        query = [*self.by, "row_id"]
-        radius = f"coalesce(get(neighbours, {self.k - 1}).distance2, {INFINITY})"
-        reach = f"_radius / {(1 + self.slack) ** 2}D"
-        found = found.selectExpr("*", f"{radius} AS _radius")
-        settled = found.where(f"_room IS NULL OR _room > {reach}")
-        near_a_wall = found.where(f"_room <= {reach}")
+            matches = match(block, cell, to_vector(block["_radius"]))
+            entries = matches.entries(names, np.ones(len(block), bool))
+            return block.select(query).append_column("_entries", entries)
+
+        schema = extended_schema(probes, query, {"_entries": ArrayType(self.entry)})
+        found = apply_in_blocks(probes, self.cells.rows, [*self.by, "_cell"], search_block, schema)
+        return found.selectExpr(*quoted(query), "explode(_entries) AS _entry")
+
+    def completed(self, found: DataFrame) -> DataFrame:
+        """Improve the neighbours of each open query by those in the cells around its own."""
+        query, near_a_wall = [*self.by, "row_id"], found.where("_open")
         balls = project(near_a_wall, *query, "features", "_radius", "_cell")
-        abroad = self.in_cells(self.cells.with_other_cells(balls, reach), query, carry)
-        candidates = abroad.selectExpr(*quoted(query), "explode(neighbours) AS candidate")
-        nearest = first_rows(candidates, query, "candidate.distance2, candidate.row_id", self.k)
-        others = aggregate(nearest, query, "collect_list(candidate) AS _others")
-        merged = f"slice(sort_array(concat(neighbours, _others)), 1, {self.k})"
-        improved = join_on(near_a_wall, others, query, "left").selectExpr(
-            "* EXCEPT (neighbours, _others)", f"coalesce({merged}, neighbours) AS neighbours"
+        probes = self.cells.with_other_cells(balls, f"_radius / {(1 + self.slack) ** 2}D")
+        nearest = first_rows(self.abroad(probes), query, "_entry.distance2, _entry.row_id", self.k)
+        others = aggregate(nearest, query, "collect_list(_entry) AS _others")
+        best = f"coalesce(slice(sort_array(concat(_entries, _others)), 1, {self.k}), _entries)"
+        lists = ", ".join(f"_best.{name} AS {name}" for name in quoted(self.fields))
+        improved = (
+            join_on(near_a_wall.drop("neighbours"), others, query, "left")
+            .selectExpr("* EXCEPT (_others)", f"{best} AS _best")
+            .selectExpr("* EXCEPT (_best)", f"struct({lists}) AS neighbours")
         )
-        return settled.unionByName(improved).drop("_radius")
-
-
-def _neighbour_lists(
-    block: pa.Table, cell: pa.Table, width: int, k: int, slack: float, carry: Sequence[str]
-) -> pa.ListArray:
-    askers, rows, distances = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    if block.num_rows and cell.num_rows:
-        queries, radius = to_tensor(block["features"], width), to_vector(block["_radius"])
-        with np.errstate(over="ignore", invalid="ignore"):
-            prepared = Cell(to_tensor(cell["features"], width), k)
-            askers, rows, distances = prepared.nearest(queries, radius, slack)
-    fields = [pa.array(distances), *(contiguous(cell[name]).take(rows) for name in carry)]
-    entries = pa.StructArray.from_arrays(fields, names=["distance2", *carry])
-    return to_ragged(entries, np.bincount(askers, minlength=block.num_rows))
+        return found.where("NOT _open").unionByName(improved)
+
+
+class _Matches:
+    """What a block of queries finds in a cell. ``radius`` is infinite short of k neighbours."""
+
+    def __init__(
+        self, block: pa.Table, cell: pa.Table, within: np.ndarray, width: int, k: int, slack: float
+    ):
+        self._cell = cell = cell.sort_by("row_id")
+        found = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        if len(block) and len(cell):
+            with np.errstate(over="ignore", invalid="ignore"):
+                prepared = Cell(to_tensor(cell["features"], width), k)
+                found = prepared.nearest(to_tensor(block["features"], width), within, slack)
+        self._askers, self._rows, self._distances = found
+        self._counts = np.bincount(self._askers, minlength=len(block))
+        full = self._counts == k
+        self.radius = np.full(len(block), np.inf)
+        self.radius[full] = self._distances[self._counts.cumsum()[full] - 1]
+
+    def lists(self, name: str) -> pa.ListArray:
+        """One field of each query's neighbours."""
+        return to_ragged(self._values(name, slice(None)), self._counts)
+
+    def entries(self, names: Sequence[str], wanted: np.ndarray) -> pa.ListArray:
+        """Several fields of the neighbours of the ``wanted`` queries, and none of the others'."""
+        values = [self._values(name, wanted[self._askers]) for name in names]
+        return to_ragged(pa.StructArray.from_arrays(values, names=names), self._counts * wanted)
+
+    def _values(self, name: str, chosen: slice | np.ndarray) -> pa.Array:
+        if name == "distance2":
+            return pa.array(self._distances[chosen])
+        return contiguous(self._cell[name]).take(self._rows[chosen])

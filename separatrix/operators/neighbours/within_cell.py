@@ -15,6 +15,11 @@ import numpy as np
 # Covers the rounding error of distances taken from matrix products and of distances to leaves.
 _ROUNDING = 1e-9
 
+# Single precision halves the cost of the products. It is used for squared lengths in this range,
+# where it neither overflows nor underflows, if its error stays below this share of a usual radius.
+_SINGLE_RANGE = (1e-20, 1e20)
+_SINGLE_BLUR = 0.01
+
 # Candidates are thinned out to each query's best whenever this many have piled up.
 _PENDING_CANDIDATES = 1 << 21
 
@@ -88,10 +93,11 @@ class Cell:
         reach = radius * (1 + _ROUNDING) / (1 + slack * from_own_leaf) ** 2
         best = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         pending, n_pending = [], 0
+        blur = _SINGLE_BLUR * np.median(radius) if self.root.halves else 0.0
         for leaf, visitors in self._leaves_within(queries, reach):
             rows = self.order[leaf.start : leaf.stop]
-            for askers, products, norms, error in self._tiles(queries, visitors, rows):
-                limit = radius[askers] + error - norms
+            for askers, products, norms, error in self._tiles(queries, visitors, rows, blur):
+                limit = (radius[askers] + error - norms).astype(products.dtype)
                 hits = np.flatnonzero(~(products > limit[:, None]))
                 pending.append((askers[hits // len(rows)], rows[hits % len(rows)]))
                 n_pending += len(hits)
@@ -160,20 +166,30 @@ class Cell:
                     pending.append((half, visitors[goes], closer[goes], home[goes]))
 
     def _tiles(
-        self, queries: np.ndarray, visitors: np.ndarray, rows: np.ndarray
+        self, queries: np.ndarray, visitors: np.ndarray, rows: np.ndarray, blur: float = 0.0
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Slices of the visitors, whose distances to the rows are products + norms ± error."""
+        """Slices of the visitors, whose distances to the rows are products + norms ± error.
+
+        An error of up to about ``blur`` is accepted in return for speed.
+        """
         centre = self.points[rows[0]]
         targets = self.points[rows] - centre
         target_norms = np.vecdot(targets, targets)
-        factors = np.vstack([-2 * targets.T, target_norms])
+        factors, spread = np.vstack([-2 * targets.T, target_norms]), target_norms.max()
+        single_rounding = 2 * (len(factors) + 2) * float(np.finfo(np.float32).eps)
+        may_blur = _SINGLE_RANGE[0] < spread and single_rounding * spread < blur
         step = max(1, _TILE // len(rows))
         for first in range(0, len(visitors), step):
             askers = visitors[first : first + step]
-            sources = np.ones((len(askers), len(factors)))
-            offsets = np.subtract(queries[askers], centre, out=sources[:, :-1])
+            offsets = queries.take(askers, axis=0)
+            offsets -= centre
             norms = np.vecdot(offsets, offsets)
-            yield askers, sources @ factors, norms, _ROUNDING * (norms + target_norms.max())
+            single = may_blur and norms.max() + spread < _SINGLE_RANGE[1]
+            dtype, rounding = (np.float32, single_rounding) if single else (np.float64, _ROUNDING)
+            sources = np.empty((len(askers), len(factors)), dtype)
+            sources[:, :-1], sources[:, -1] = offsets, 1
+            products = sources @ factors.astype(dtype, copy=False)
+            yield askers, products, norms, rounding * (norms + spread)
 
     def _keep_best(
         self,

@@ -157,7 +157,7 @@ def replicate_samples(
     """
     candidates = sample_candidates(df, id_col, sizes, replicates, seed, by)
     per_replicate = (
-        candidates.selectExpr("*", "posexplode(draws) AS (_place, _draw)")
+        candidates.selectExpr("*", f"posexplode({lot_draws(replicates)}) AS (_place, _draw)")
         .where(f"{to_unit('_draw')} <= reach")
         .selectExpr(*quoted(df.columns), "first_replicate + _place AS replicate", "_draw", "sizes")
     )
@@ -177,7 +177,7 @@ def sample_candidates(
     seed: int,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of ``with_replicate_draws`` that may be in a sample, and the ``sizes`` they fill.
+    """The rows of ``in_replicate_lots`` that may be in a sample, and the ``sizes`` they fill.
 
     A sample of size n consists of the n rows with the lowest draws, and these lie within ``reach``.
     All other rows are discarded where they are read, so the sizes bound what goes on.
@@ -187,20 +187,24 @@ def sample_candidates(
     groups = aggregate(df, by, "count(*) AS _rows").selectExpr("*", filled).where("size(sizes) > 0")
     reach = f"(array_max(sizes) + {_margin('array_max(sizes)')}) / _rows AS reach"
     rows = Lookup(groups.selectExpr("* EXCEPT (_rows)", reach), by).attach(df)
-    drawn = with_replicate_draws(rows, draw(seed, "sample", [*by, id_col]), replicates)
-    return drawn.where(f"{to_unit('array_min(draws)')} <= reach")
+    lots = in_replicate_lots(rows, draw(seed, "sample", [*by, id_col]), replicates)
+    return lots.where(f"{to_unit(f'array_min({lot_draws(replicates)})')} <= reach")
 
 
-def with_replicate_draws(df: DataFrame, row_draw: str, replicates: int) -> DataFrame:
-    """Each row once per lot of replicates, with the lot's ``first_replicate`` and its ``draws``."""
+def in_replicate_lots(df: DataFrame, row_draw: str, replicates: int) -> DataFrame:
+    """Each row with its ``row_draw``, once per lot of replicates from ``first_replicate`` on."""
     require_positive(replicates=replicates)
     lots = f"explode(sequence(0, {replicates - 1}, {DRAWS_PER_LOT})) AS first_replicate"
+    return df.selectExpr("*", f"{row_draw} AS row_draw").selectExpr("*", lots)
+
+
+def lot_draws(replicates: int) -> str:
+    """A row's draws for the replicates of its lot. They cost less to repeat than to shuffle."""
     places = range(min(replicates, DRAWS_PER_LOT))
-    draws = array(redraw("_draw", f"first_replicate + {place}") for place in places)
+    draws = array(redraw("row_draw", f"first_replicate + {place}") for place in places)
     if replicates % len(places):
-        draws = f"slice({draws}, 1, {replicates} - first_replicate)"
-    rows = df.selectExpr("*", f"{row_draw} AS _draw").selectExpr("*", lots)
-    return rows.selectExpr("* EXCEPT (_draw)", f"{draws} AS draws")
+        return f"slice({draws}, 1, {replicates} - first_replicate)"
+    return draws
 
 
 def split_draw(seed: int, by: Sequence[str], id_col: str) -> str:

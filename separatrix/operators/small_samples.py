@@ -24,7 +24,7 @@ from separatrix.functions.sql import aggregate, quoted
 from separatrix.operators.classifiers import KNN, RuleClassifier
 from separatrix.operators.examples import Examples
 from separatrix.operators.neighbours.within_cell import Cell
-from separatrix.operators.sampling import require_positive, training_share
+from separatrix.operators.sampling import lot_draws, require_positive, training_share
 
 # Samples are pooled only up to this many rows, and up to this many numbers in their vectors.
 MAX_POOLED_ROWS = 2_000
@@ -92,15 +92,16 @@ def pooled_risks(
 ) -> DataFrame:
     """The ``risk`` of each ``replicate``, ``n``, ``method`` and ``model``; null for failed fits.
 
-    The rows must have the columns of ``with_replicate_draws``, and their group's sample ``sizes``.
+    The rows must have the columns of ``in_replicate_lots``, and their group's sample ``sizes``.
     A replicate's sample of size n consists of the n rows with the lowest draws.
     """
     by, width, classes = drawn.by, drawn.width, drawn.classes
     for model in models.values():
         model.check_classes(classes)
     keys = [*by, "first_replicate"]
+    gathered = drawn.frame.repartition(*quoted(keys))
     pools = aggregate(
-        drawn.frame.repartition(*quoted(keys)),
+        gathered.selectExpr("*", f"{lot_draws(design.replicates)} AS draws"),
         keys,
         "first(sizes) AS sizes",
         "sort_array(collect_list(struct(row_id, label, features, draws))) AS pool",

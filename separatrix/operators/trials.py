@@ -21,11 +21,11 @@ from separatrix.operators.classifiers import (
     fit_rules,
 )
 from separatrix.operators.classifiers.base import OUTPUTS
-from separatrix.operators.classifiers.knn import vote
+from separatrix.operators.classifiers.knn import count_votes, neighbour_counts, verdicts
 from separatrix.operators.examples import Examples
 from separatrix.operators.moments import Moments, class_moments
 from separatrix.operators.neighbours import neighbour_labels
-from separatrix.operators.neighbours.across_trials import MAX_TRIALS, labels_across_trials
+from separatrix.operators.neighbours.across_trials import MAX_TRIALS, tallies_across_trials
 from separatrix.operators.results import union_all, union_tagged
 from separatrix.operators.sampling import repeated_stratified_split, stratified_kfold
 
@@ -107,8 +107,8 @@ def predict_held_out(trials: Trials, models: Models, outputs: Sequence[str] = OU
     if rules:
         parts.append(fit_rules(rules, train, trials.training_moments()).predict_each(test, outputs))
     if voters:
-        labels = _held_out_neighbours(trials, max(voter.k for voter in voters.values()))
-        parts.append(vote(labels, voters, train.classes, outputs))
+        tallies = _held_out_tallies(trials, neighbour_counts(voters))
+        parts.append(verdicts(tallies, voters, train.classes, outputs))
     for name, model in others.items():
         classifier = FromEstimator(model) if isinstance(model, Estimator) else model
         parts.append(union_tagged({name: classifier.fit(train).predict(test)}, "model"))
@@ -120,10 +120,9 @@ def _by_trial(rows: DataFrame, tested: bool) -> DataFrame:
     return every_trial.where(f"_tested = {tested}").drop("_tested")
 
 
-def _held_out_neighbours(trials: Trials, k: int) -> DataFrame:
-    """The ``labels`` of each test row's k nearest training rows in each of its trials."""
+def _held_out_tallies(trials: Trials, ks: Sequence[int]) -> DataFrame:
+    """The ``tallies`` of each test row's nearest training rows in each of its trials."""
+    train = trials.train()
     if trials.training_share is None or not 1 < trials.count <= MAX_TRIALS:
-        return neighbour_labels(trials.train(), trials.test(), k)
-    return labels_across_trials(
-        trials.examples, trials.train(), trials.count, trials.training_share, k
-    )
+        return count_votes(neighbour_labels(train, trials.test(), max(ks)), ks, train.classes)
+    return tallies_across_trials(trials.examples, train, trials.count, trials.training_share, ks)

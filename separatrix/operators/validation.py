@@ -28,10 +28,10 @@ from separatrix.operators.metrics import evaluate, require_known_metrics
 from separatrix.operators.moments import class_moments, moments_of_other_segments
 from separatrix.operators.results import mark_best, risk_summary, union_all
 from separatrix.operators.sampling import (
+    in_replicate_lots,
     repeated_stratified_kfold,
     split_draw,
     training_rows,
-    with_replicate_draws,
 )
 from separatrix.operators.small_samples import CurveDesign, max_pooled_rows, pooled_risks
 from separatrix.operators.trials import Models, Trials, predict_held_out
@@ -137,8 +137,8 @@ def split_risks(
     if groups.summary.any_small:
         sized = groups.attach(rows)
         small = sized.where(is_small).selectExpr("* EXCEPT (_rows)", "array(int(_rows)) AS sizes")
-        drawn = with_replicate_draws(small, split_draw(seed, by, "row_id"), replicates)
-        design = CurveDesign(test_size=test_size)
+        drawn = in_replicate_lots(small, split_draw(seed, by, "row_id"), replicates)
+        design = CurveDesign(replicates=replicates, test_size=test_size)
         n_test = f"n - {training_rows('n', test_size)} AS n_test"
         risks = pooled_risks(examples.with_frame(drawn), models, ["holdout"], design)
         parts.append(risks.selectExpr(*quoted(by), "model", "replicate AS trial", n_test, "risk"))

@@ -9,7 +9,7 @@ from separatrix import KNN, nearest_neighbours
 from separatrix.operators import blocks
 from separatrix.operators.lookup import BROADCAST_BYTES_SETTING
 from separatrix.operators.neighbours import cells, within_cell
-from separatrix.operators.neighbours.search import CELL_ROWS_SETTING
+from separatrix.operators.neighbours.search import CELL_ROWS_SETTING, neighbour_lists
 from tests import brute
 from tests.compare import fetch
 from tests.frames import column, examples
@@ -38,6 +38,26 @@ def test_a_cell_finds_what_a_full_scan_finds(seed, rows, width, k):
         assert list(distances[askers == number]) == list(squares[squares <= radius[number]])
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1e-9, 1.0, 1e9, 1e30])
+def test_differences_below_single_precision_decide_at_any_scale(scale):
+    rng = np.random.default_rng(2)
+    corners = rng.integers(0, 3, size=(3040, 12)) + rng.normal(size=(3040, 12)) * 1e-11
+    points, queries = corners[:3000] * scale, corners[3000:] * scale
+    _, found, _ = within_cell.Cell(points, 9).nearest(queries, np.full(40, np.inf))
+    assert list(found) == [row for q in queries for row in brute.neighbours(points, q, 9)[0]]
+
+
+@pytest.mark.parametrize("cell_rows", [50, 1000], ids=["many cells", "one cell"])
+def test_lists_hold_only_the_fields_asked_for(spark, configure, cell_rows):
+    configure(CELL_ROWS_SETTING, cell_rows)
+    rng = np.random.default_rng(3)
+    points, queries = awkward_points(rng, 600, 2), awkward_points(rng, 100, 2)
+    labels = rng.permutation(600)
+    found = neighbour_lists(examples(spark, points, labels), examples(spark, queries), 4, ["label"])
+    expected = [{"label": list(labels[brute.neighbours(points, q, 4)[0]])} for q in queries]
+    assert column(found, "neighbours") == expected
+
+
 @pytest.mark.parametrize("limit", [1 << 20, 10], ids=["broadcast", "shuffled"])
 def test_search_through_several_levels_of_cells(spark, configure, monkeypatch, limit):
     configure(CELL_ROWS_SETTING, 40)
