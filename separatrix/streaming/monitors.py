@@ -36,13 +36,19 @@ def stream_class_moments(
 
 
 def stream_daily_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_disorder: str | None = None,
 ) -> DataFrame:
     """Keep ``daily_metrics`` current: each model's confusion counts, accuracy and F1 per day."""
     store = TableStore.open(spark, output_dir, "stream_daily_metrics")
     log = stream_table(spark, data_dir, "score_log").where(IS_DECIDED)
-    decisions = log.selectExpr("score_id", "model", DAY, "label", f"{DECISION} AS prediction")
-    events = without_copies(decisions, ["score_id"])
+    decisions = log.selectExpr(
+        "score_id", "arrived_at", "model", DAY, "label", f"{DECISION} AS prediction"
+    )
+    events = without_copies(decisions, ["score_id"], max_disorder)
     keys = ["model", "event_date"]
     totals = with_binary_metrics(confusion_counts(events, keys), ["accuracy", "f1_weighted"])
     return keep_current(totals, store, "daily_metrics", keys, every).drop("n_rows")

@@ -63,6 +63,17 @@ def test_monitors_survive_a_failed_batch(spark, damaged_tables, tmp_path, stream
     assert_same(result, damaged_tables.sql(statement_of(stream)))
 
 
+def test_a_feed_in_arrival_order_lets_old_keys_be_forgotten(spark, small_tables, tmp_path):
+    log, output = small_tables.arrow("score_log").sort_by("arrived_at"), tmp_path / "output"
+    half = log.num_rows // 2
+    for delivery in (log[:half], log[half:], log):
+        add_file(tmp_path, "score_log", delivery)
+        result = stream_daily_metrics(spark, str(tmp_path), str(output), max_disorder="2 days")
+    assert_same(result, small_tables.sql(statement_of(stream_daily_metrics)))
+    seen_keys = spark.read.load(str(output / "progress"), format="statestore", operatorId=1)
+    assert seen_keys.select("key.score_id").count() < log.num_rows / 4
+
+
 def test_each_lead_version_is_scored_once(spark, tables, tmp_path):
     def job():
         return stream_score_leads(spark, str(tmp_path), str(tmp_path / "output"))
