@@ -22,7 +22,8 @@ from separatrix.operators.trials import Trials
 from separatrix.operators.validation import split_risks, trial_risks
 from separatrix.session import materialize
 
-SIZES_PER_PASS = 3
+# A search starts with this many sizes. Each later pass adds twice as many as have been tried.
+FIRST_SIZES = 2
 
 
 def holdout_risk_until_stable(
@@ -108,15 +109,17 @@ def sample_size_search(
             f"{collect_in_order('mean_risk', 'step')} AS risks",
         )
 
-    def sizes_from(groups: DataFrame, size: str) -> DataFrame:
-        doubled = f"transform(sequence(0, {SIZES_PER_PASS - 1}), i -> shiftleft(bigint({size}), i))"
+    def sizes_from(groups: DataFrame, size: str, count: str) -> DataFrame:
+        # As doubles, the sizes far beyond a group cannot overflow before they are discarded.
+        doubled = f"transform(sequence(0, {count} - 1), i -> {size} * pow(2, i))"
         sizes = groups.selectExpr("*", f"explode({doubled}) AS step").where("2 * step <= n_rows")
-        return project(sizes, *by, "step")
+        return sizes.selectExpr(*quoted(by), "bigint(step) AS step")
 
     def plan(summary: DataFrame) -> DataFrame:
-        return sizes_from(goals.attach(summary.where("NOT reached")), "2 * final_n")
+        unfinished = goals.attach(summary.where("NOT reached"))
+        return sizes_from(unfinished, "2 * final_n", "2 * size(risks)")
 
-    first = _steps_by_group(sizes_from(goals.frame, str(first_size)), by)
+    first = _steps_by_group(sizes_from(goals.frame, str(first_size), str(FIRST_SIZES)), by)
     return _run(rows, by, _once_per_step(rows, first), measure, summarise, plan)
 
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from separatrix.functions.sql import aggregate, array, literal_array, quote, quoted
 from separatrix.operators.classifiers.base import Classifier, Model
 from separatrix.operators.examples import Examples, observed_classes
 from separatrix.operators.results import union_all
-from separatrix.session import collect_at_most
+from separatrix.session import collect_at_most, side_by_side
 
 
 @dataclass(frozen=True)
@@ -34,13 +35,16 @@ class FromEstimator(Classifier):
         rows = train.labelled().materialized().frame
         groups = aggregate(rows, train.by, "min(label) < max(label) AS _mixed").where("_mixed")
         position = f"double(array_position({literal_array(train.classes, 'int')}, label) - 1)"
-        fitted = []
-        for group in collect_at_most(groups, self.max_groups, "groups to fit one by one"):
+
+        def fit_group(group: Row) -> tuple[Column, Transformer]:
             member = F.lit(True)
             for key in train.by:
                 member &= F.col(quote(key)).eqNullSafe(group[key])
             own = _with_vectors(rows.where(member)).withColumn("label", F.expr(position))
-            fitted.append((member, self.estimator.fit(own)))
+            return member, self.estimator.copy().fit(own)
+
+        listed = collect_at_most(groups, self.max_groups, "groups to fit one by one")
+        fitted = side_by_side(rows.sparkSession, *(partial(fit_group, group) for group in listed))
         return _FittedEstimators(fitted, train.classes)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ from separatrix.operators.neighbours import neighbour_labels
 from separatrix.operators.neighbours.across_trials import MAX_TRIALS, tallies_across_trials
 from separatrix.operators.results import union_all, union_tagged
 from separatrix.operators.sampling import repeated_stratified_split, stratified_kfold
+from separatrix.session import side_by_side
 
 Models = Mapping[str, Classifier | Estimator]
 
@@ -103,15 +105,22 @@ def predict_held_out(trials: Trials, models: Models, outputs: Sequence[str] = OU
     rules = {name: m for name, m in models.items() if isinstance(m, RuleClassifier)}
     voters = {name: m for name, m in models.items() if isinstance(m, KNN)}
     others = {name: m for name, m in models.items() if name not in rules and name not in voters}
-    train, test, parts = trials.train(), trials.test(), []
-    if rules:
-        parts.append(fit_rules(rules, train, trials.training_moments()).predict_each(test, outputs))
-    if voters:
+    train, test = trials.train(), trials.test()
+
+    def by_rules() -> DataFrame:
+        return fit_rules(rules, train, trials.training_moments()).predict_each(test, outputs)
+
+    def by_votes() -> DataFrame:
         tallies = _held_out_tallies(trials, neighbour_counts(voters))
-        parts.append(verdicts(tallies, voters, train.classes, outputs))
-    for name, model in others.items():
+        return verdicts(tallies, voters, train.classes, outputs)
+
+    def on_its_own(name: str, model: Classifier | Estimator) -> DataFrame:
         classifier = FromEstimator(model) if isinstance(model, Estimator) else model
-        parts.append(union_tagged({name: classifier.fit(train).predict(test)}, "model"))
+        return union_tagged({name: classifier.fit(train).predict(test)}, "model")
+
+    shared = [step for step, members in [(by_rules, rules), (by_votes, voters)] if members]
+    single = [partial(on_its_own, name, model) for name, model in others.items()]
+    parts = side_by_side(test.frame.sparkSession, *shared, *single)
     return union_all(project(part, *test.carried, "model", *outputs) for part in parts)
 
 

@@ -10,6 +10,7 @@ from separatrix.operators.categories import Categories
 from separatrix.operators.preparation import Preparation
 from separatrix.operators.profiling import text_columns
 from separatrix.plans.contacts.inputs import CAMPAIGN, EDUCATION_LEVELS, read_contacts
+from separatrix.session import side_by_side
 from separatrix.sources.store import TableStore
 
 
@@ -25,12 +26,18 @@ def campaign_prepare(
 
 def publish_preparation(calls: DataFrame, store: TableStore, seed: int) -> Preparation:
     """Learn the preparation of some calls, and publish ``quarantine`` and ``feature_names``."""
-    store.stage("quarantine", lambda: CAMPAIGN.uncodable(calls))
-    fitted = Preparation.fit(calls, CAMPAIGN, seed)
-    names = literal_array(fitted.feature_names, "string")
-    listing = f"SELECT posexplode({names}) AS (feature_index, feature)"
-    store.stage("feature_names", lambda: store.spark.sql(listing))
-    return fitted
+
+    def learn() -> Preparation:
+        fitted = Preparation.fit(calls, CAMPAIGN, seed)
+        names = literal_array(fitted.feature_names, "string")
+        listing = f"SELECT posexplode({names}) AS (feature_index, feature)"
+        store.stage("feature_names", lambda: store.spark.sql(listing))
+        return fitted
+
+    def set_aside() -> None:
+        store.stage("quarantine", lambda: CAMPAIGN.uncodable(calls))
+
+    return side_by_side(store.spark, learn, set_aside)[0]
 
 
 def prepare_table(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from separatrix.operators.results import sort_results
 from separatrix.operators.small_samples import CurveDesign
 from separatrix.plans.observations.benchmarks import bayes_risk_by_scenario
 from separatrix.plans.observations.inputs import by_cohort, by_scenario, read_scenarios
-from separatrix.session import materialize
+from separatrix.session import materialize, side_by_side
 from separatrix.sources.store import TableStore
 
 _SCENARIO = ["scenario_id"]
@@ -30,9 +31,9 @@ def risk_curve_study(
 ) -> DataFrame:
     """Publish ``risk_curves``: four classifiers' error by sample size, and its gap to the best."""
     store = TableStore.open(spark, output_dir, "risk_curve_study")
-    curve = curves.learning_curve(_in_stated_scenarios(spark, data_dir), design=design)
-    gaps = excess_risk(curve, bayes_risk_by_scenario(spark, data_dir), _SCENARIO)
-    return _publish_sorted(store, "risk_curves", gaps, ["scenario_id", "model", "n"])
+    curve, benchmarks = _measure(spark, data_dir, partial(curves.learning_curve, design=design))
+    gaps = excess_risk(curve, benchmarks, _SCENARIO)
+    return store.write("risk_curves", sort_results(gaps, ["scenario_id", "model", "n"]))
 
 
 def knn_risk_curve_study(
@@ -43,9 +44,9 @@ def knn_risk_curve_study(
 ) -> DataFrame:
     """Publish ``knn_risk_curves``: error by neighbour count and sample size, and its gap."""
     store = TableStore.open(spark, output_dir, "knn_risk_curve_study")
-    curve = curves.knn_learning_curve(_in_stated_scenarios(spark, data_dir), design=design)
-    gaps = excess_risk(curve, bayes_risk_by_scenario(spark, data_dir), _SCENARIO)
-    return _publish_sorted(store, "knn_risk_curves", gaps, ["scenario_id", "k", "n"])
+    curve, benchmarks = _measure(spark, data_dir, partial(curves.knn_learning_curve, design=design))
+    gaps = excess_risk(curve, benchmarks, _SCENARIO)
+    return store.write("knn_risk_curves", sort_results(gaps, ["scenario_id", "k", "n"]))
 
 
 def holdout_vs_cv_study(
@@ -63,12 +64,12 @@ def holdout_vs_cv_study(
     settings = read_scenarios(spark, data_dir).selectExpr(
         "scenario_id", "difficulty", "prior0", "cov0 = cov1 AS equal_cov"
     )
-    both = curves.risk_by_segment(_in_stated_scenarios(spark, data_dir), design=design)
-    both = materialize(join_on(both, settings, _SCENARIO))
+    both, benchmarks = _measure(spark, data_dir, partial(curves.risk_by_segment, design=design))
+    both = join_on(both, settings, _SCENARIO)
     order = ["equal_cov", "difficulty", "model", "n", "scenario_id"]
     for method in METHODS:
         store.write(f"{method}_risks", sort_results(both.where(f"method = '{method}'"), order))
-    benchmarks = store.write("bayes_risks", bayes_risk_by_scenario(spark, data_dir))
+    benchmarks = store.write("bayes_risks", benchmarks)
     table = join_on(curves.holdout_vs_cv(both, settings.columns), benchmarks, _SCENARIO, "left")
     keys = ["scenario_id", "model", "n", "difficulty", "prior0", "equal_cov"]
     return project(table, *keys, "holdout_mean", "holdout_std", "cv_mean", "cv_std", "bayes_risk")
@@ -82,18 +83,19 @@ def risk_curves_by_cohort(
 ) -> DataFrame:
     """Publish ``cohort_curves``: hold-out and cross-validated learning curves of every cohort."""
     store = TableStore.open(spark, output_dir, "risk_curves_by_cohort")
-    table = curves.risk_by_segment(by_cohort(spark, data_dir), design=design)
-    return _publish_sorted(store, "cohort_curves", table, ["cohort_id", "method", "model", "n"])
+    # A sort reads its input twice, once to sample it, so the table is computed beforehand.
+    table = materialize(curves.risk_by_segment(by_cohort(spark, data_dir), design=design))
+    return store.write("cohort_curves", sort_results(table, ["cohort_id", "method", "model", "n"]))
 
 
-def _in_stated_scenarios(spark: SparkSession, data_dir: str) -> Examples:
+def _measure(
+    spark: SparkSession, data_dir: str, study: Callable[[Examples], DataFrame]
+) -> list[DataFrame]:
+    """The stored result of a study of the stated scenarios, and their stored Bayes risks."""
     observations = by_scenario(spark, data_dir)
     stated = observations.frame.join(read_scenarios(spark, data_dir), _SCENARIO, "left_semi")
-    return observations.with_frame(stated)
-
-
-def _publish_sorted(
-    store: TableStore, name: str, table: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """A sort reads its input twice, once to sample it, so the table is computed beforehand."""
-    return store.write(name, sort_results(materialize(table), order))
+    return side_by_side(
+        spark,
+        lambda: materialize(study(observations.with_frame(stated))),
+        lambda: materialize(bayes_risk_by_scenario(spark, data_dir)),
+    )

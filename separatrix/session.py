@@ -1,15 +1,20 @@
-"""The Spark session, its shared folder, and the two ways in which results leave a plan."""
+"""The Spark session, its shared folder, and the ways in which plans are run."""
 
 from __future__ import annotations
 
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MAX_CONCURRENT_STEPS = 8
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -74,6 +79,20 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that each uses the cores that the others leave idle.
+
+    Returns their results in order. A failure is raised only when all steps have ended, so none of
+    them goes on writing after the call.
+    """
+    if len(steps) < 2:
+        return [step() for step in steps]
+    shared_folder(spark)
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle may use: the session's setting, and at least one per core."""
     configured = int(spark.conf.get(_PARTITIONS_SETTING))
