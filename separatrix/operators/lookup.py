@@ -64,7 +64,7 @@ class Lookup:
             return _join_only_row(rows, table, how)
         if self.is_small:
             return join_on(rows, F.broadcast(table), self.keys, how, self.summary.has_null_key)
-        return _join_salted(rows, table, self.keys, how)
+        return join_salted(rows, table, self.keys, how)
 
 
 def join_on(
@@ -92,7 +92,8 @@ def _join_only_row(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     return joined.selectExpr("* EXCEPT (_only)", "_only.*")
 
 
-def _join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join by shuffle, spreading the rows of each crowded key over several tasks."""
     crowded = F.broadcast(_crowded_keys(rows, keys))
     hashable = [f.name for f in rows.schema if "map<" not in f.dataType.simpleString()]
     salt = f"IF(_ways IS NULL, 0, pmod(hash({', '.join(quoted(hashable))}), _ways)) AS _salt"
