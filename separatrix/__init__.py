@@ -22,6 +22,7 @@ from separatrix.operators.classifiers import (
     AsEstimator,
     Classifier,
     Fisher,
+    FromArrays,
     FromEstimator,
     GaussianNB,
     MinErrorFisher,
@@ -92,6 +93,7 @@ from separatrix.operators.sampling import (
     stratified_kfold,
     stratified_split,
 )
+from separatrix.operators.selection import BestModels
 from separatrix.operators.small_samples import CurveDesign
 from separatrix.operators.statistics import (
     class_covariance,
@@ -116,11 +118,13 @@ from separatrix.sources.store import TableStore
 
 __all__ = [
     "AsEstimator",
+    "BestModels",
     "Categories",
     "Classifier",
     "CurveDesign",
     "Examples",
     "Fisher",
+    "FromArrays",
     "FromEstimator",
     "GaussianNB",
     "KNN",

@@ -34,8 +34,8 @@ class ClassStatistics:
     ) -> ClassStatistics:
         """Statistics in which a group whose sums overflowed is empty, so that its fits fail."""
         overflowed = ~(np.isfinite(mean).all(axis=(1, 2)) & np.isfinite(m2).all(axis=(1, 2, 3)))
-        count[overflowed] = mean[overflowed] = m2[overflowed] = 0
-        return cls(count, mean, m2)
+        mean[overflowed] = m2[overflowed] = 0
+        return cls(count * ~overflowed[:, None], mean, m2)
 
     @classmethod
     def of_samples(cls, vectors: np.ndarray, slots: np.ndarray, n_classes: int) -> ClassStatistics:

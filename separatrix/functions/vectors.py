@@ -22,14 +22,14 @@ def argmax(vector: str) -> str:
 def softmax(vector: str) -> str:
     """Probabilities from log weights, shifted so that even tiny weights stay representable."""
     shares = "aggregate(odds, 0D, (s, w) -> s + w, s -> transform(odds, w -> w / s))"
-    odds = f"transform(array({vector}), logs -> transform(logs, g -> exp(g - array_max(logs))))"
-    return f"transform({odds}, odds -> {shares})[0]"
+    odds = "transform(array(array_max(logs)), top -> transform(logs, g -> exp(g - top)))"
+    return f"transform(array({vector}), logs -> transform({odds}, odds -> {shares})[0])[0]"
 
 
-def count_below(ascending: str, value: str, max_size: int) -> str:
-    """How many elements of a sorted array are less than ``value``, by binary search."""
+def count_below(ascending: str, value: str, max_size: int, below: str = "<") -> str:
+    """How many elements of a sorted array are ``below`` a value, by binary search."""
     steps = array(str(1 << bit) for bit in reversed(range(max(max_size, 1).bit_length())))
-    advance = f"IF(get({ascending}, _found + _step - 1) < {value}, _found + _step, _found)"
+    advance = f"IF(get({ascending}, _found + _step - 1) {below} {value}, _found + _step, _found)"
     return f"aggregate({steps}, 0, (_found, _step) -> {advance})"
 
 

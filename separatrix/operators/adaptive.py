@@ -90,14 +90,15 @@ def sample_size_search(
     and the mean ``risks`` of all sizes tried.
     """
     require_positive(first_size=first_size)
-    by, rows = examples.by, examples.labelled().frame
+    by, rows = examples.by, examples.labelled().spread().frame
     counts = aggregate(rows, by, "count(*) AS n_rows")
     goals = Lookup(join_on(counts, project(targets, *by, "target").dropna(subset="target"), by), by)
 
     def measure(planned: DataFrame) -> DataFrame:
         keys = [*by, "step"]
         marked = repeated_training_sample(planned, "row_id", "step", replicates, seed, keys)
-        trials = Trials(examples.with_frame(marked, "step").materialized(), replicates)
+        # Only the samples' cut-off draws are stored; each scan finds a row's sides from those.
+        trials = Trials(examples.with_frame(marked, "step"), replicates)
         return risk_summary(trial_risks(trials, {"model": classifier}), keys)
 
     def summarise(risks: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from separatrix.session import shuffle_partitions
 
 # Rows per block: few enough to occupy all cores, yet enough to repay the copy.
 MIN_BLOCK_ROWS = 2_000
-MAX_BLOCK_ROWS = 25_000
+MAX_BLOCK_ROWS = 100_000
 
 
 def apply_in_blocks(
@@ -27,6 +27,7 @@ def apply_in_blocks(
     keys: Sequence[str],
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
+    max_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Call ``function`` on each block of ``rows`` and the ``companions`` with the same keys.
 
@@ -36,15 +37,16 @@ def apply_in_blocks(
     counts = aggregate(rows, keys, "count(*) AS _rows")
     demand = Lookup(counts, keys, ["coalesce(sum(_rows), 0) AS total"])
     per_core = demand.summary.total // spark.sparkContext.defaultParallelism + 1
-    block_rows = min(max(per_core, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    block_rows = min(max(per_core, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS, max_rows)
     n_blocks = f"int(ceil(_rows / {block_rows}))"
     # Blocks differ widely in cost, so a large input gets several times the usual tasks.
-    tasks = shuffle_partitions(spark) * (4 if per_core > MAX_BLOCK_ROWS else 1)
+    tasks = shuffle_partitions(spark) * (4 if per_core > MAX_BLOCK_ROWS // 4 else 1)
     tasks = min(tasks, max(demand.summary.n_rows, 1) + demand.summary.total // block_rows)
 
     def grouped(side: DataFrame, block: str) -> GroupedData:
         side = demand.attach(side).selectExpr("* EXCEPT (_rows)", f"{block} AS _block")
-        task = f"int(pmod(bigint(hash({', '.join(quoted(keys))})) + _block, {tasks})) AS _task"
+        first_task = f"bigint(hash({', '.join(quoted(keys)) or 0}))"
+        task = f"int(pmod({first_task} + _block, {tasks})) AS _task"
         # Fresh aliases keep the two sides apart when both stem from one frame.
         side = side.selectExpr(*(f"{name} AS {name}" for name in quoted(side.columns)), task)
         return side.repartitionById(tasks, "_task").groupBy(*quoted(["_task", *keys, "_block"]))

@@ -1,5 +1,6 @@
 """Classifiers. Each one fits a separate model for every group of its ``Examples``."""
 
+from separatrix.operators.classifiers.arrays import FromArrays
 from separatrix.operators.classifiers.base import Classifier, Model
 from separatrix.operators.classifiers.estimator import AsEstimator, FromEstimator
 from separatrix.operators.classifiers.fisher import Fisher, MinErrorFisher
@@ -14,6 +15,7 @@ __all__ = [
     "AsEstimator",
     "Classifier",
     "Fisher",
+    "FromArrays",
     "FromEstimator",
     "GaussianNB",
     "MinErrorFisher",

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import literal_array
+from separatrix.functions.sql import literal_array, with_columns
 from separatrix.operators.examples import Examples, require_two_classes
 
 OUTPUTS = ("prediction", "score", "probability")
@@ -42,9 +44,21 @@ class Classifier(ABC):
         """Fit every group on its labelled rows. A group that cannot be fitted stops no other."""
 
 
+class FailureGuard(AbstractContextManager):
+    """Surrounds a call of a user's classifier: its error is logged, and only the block ends."""
+
+    def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> bool:
+        if failed := isinstance(error, Exception):
+            logging.getLogger("separatrix").warning("a classifier failed on a group: %r", error)
+        return failed
+
+
 def class_probabilities(predictions: DataFrame, classes: Sequence[int]) -> DataFrame:
     """Each prediction once per ``class_label``, with that class's own ``probability``."""
-    every_class = f"posexplode({literal_array(classes, 'int')}) AS (_slot, class_label)"
-    return predictions.selectExpr("*", every_class).selectExpr(
-        "* EXCEPT (_slot, probability)", "probability[_slot] AS probability"
+    lists = {
+        "class_label": literal_array(classes, "int"),
+        "probability": "coalesce(probability, array())",
+    }
+    return with_columns(predictions, lists).selectExpr(
+        "* EXCEPT (class_label, probability)", "inline(arrays_zip(class_label, probability))"
     )

@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from separatrix.functions.sql import aggregate, array, literal_array, quote, quoted
-from separatrix.operators.classifiers.base import Classifier, Model
+from separatrix.functions.sql import aggregate, literal_array, project, quote, quoted
+from separatrix.operators.classifiers.base import Classifier, FailureGuard, Model
 from separatrix.operators.examples import Examples, observed_classes
+from separatrix.operators.lookup import join_on
 from separatrix.operators.results import union_all
-from separatrix.session import collect_at_most, side_by_side
+from separatrix.session import materialize, side_by_side
+
+# So many groups' predictions are stored together, which keeps each plan small.
+_WAVE = 32
 
 
 @dataclass(frozen=True)
@@ -24,46 +29,48 @@ class FromEstimator(Classifier):
 
     It is given ``features`` as a vector and ``label`` as the class's position, and must add
     ``prediction`` and may add ``probability`` or ``rawPrediction``. It knows nothing of groups, so
-    it is fitted once per group, of which there may be ``max_groups``. A group with a single class
-    counts as a failed fit.
+    each takes Spark jobs of its own: for very many small groups, ``FromArrays`` is far quicker. A
+    group with a single class counts as a failed fit, as does one on which the estimator raises.
     """
 
     estimator: Estimator
-    max_groups: int = 200
 
     def fit(self, train: Examples) -> Model:
         rows = train.labelled().materialized().frame
-        groups = aggregate(rows, train.by, "min(label) < max(label) AS _mixed").where("_mixed")
+        mixed = aggregate(rows, train.by, "min(label) < max(label) AS _mixed").where("_mixed")
         position = f"double(array_position({literal_array(train.classes, 'int')}, label) - 1)"
 
-        def fit_group(group: Row) -> tuple[Column, Transformer]:
-            member = F.lit(True)
-            for key in train.by:
-                member &= F.col(quote(key)).eqNullSafe(group[key])
-            own = _with_vectors(rows.where(member)).withColumn("label", F.expr(position))
-            return member, self.estimator.copy().fit(own)
+        def fit_group(group: Row) -> tuple[Row, Transformer] | None:
+            own = _own_rows(rows, group).withColumn("label", F.expr(position))
+            with FailureGuard():
+                return group, self.estimator.copy().fit(own)
 
-        listed = collect_at_most(groups, self.max_groups, "groups to fit one by one")
-        fitted = side_by_side(rows.sparkSession, *(partial(fit_group, group) for group in listed))
-        return _FittedEstimators(fitted, train.classes)
+        groups = mixed.drop("_mixed").collect()
+        fitted = side_by_side(rows.sparkSession, *(partial(fit_group, group) for group in groups))
+        return _FittedEstimators(list(filter(None, fitted)), train.classes)
 
 
 @dataclass(frozen=True)
 class _FittedEstimators(Model):
-    fitted: list[tuple[Column, Transformer]]
+    fitted: list[tuple[Row, Transformer]]
     classes: tuple[int, ...]
 
     def predict(self, examples: Examples) -> DataFrame:
-        carried = quoted(examples.carried)
-        unfitted, parts = examples.frame, []
-        for member, transformer in self.fitted:
-            result = transformer.transform(_with_vectors(examples.frame.where(member)))
-            parts.append(self._outputs(result, carried))
-            unfitted = unfitted.where(~member)
-        failed = self._outputs(unfitted.selectExpr("*", "double(NULL) AS prediction"), carried)
-        return union_all([*parts, failed])
-
-    def _outputs(self, result: DataFrame, carried: list[str]) -> DataFrame:
+        rows, keys = examples.frame, [*examples.by, "row_id"]
+
+        def predict_group(group: Row, transformer: Transformer) -> DataFrame | None:
+            with FailureGuard():
+                result = transformer.transform(_own_rows(rows, group))
+                return materialize(self._outputs(result, keys))
+
+        nothing = self._outputs(rows.limit(0).selectExpr("*", "double(NULL) AS prediction"), keys)
+        waves = [nothing]
+        for wave in batched(self.fitted, _WAVE):
+            parts = side_by_side(rows.sparkSession, *(partial(predict_group, *fit) for fit in wave))
+            waves.append(materialize(union_all([nothing, *filter(None, parts)])))
+        return join_on(project(rows, *examples.carried), union_all(waves), keys, "left")
+
+    def _outputs(self, result: DataFrame, keys: list[str]) -> DataFrame:
         score, probability = "double(NULL)", "CAST(NULL AS array<double>)"
         evidence = [name for name in ("probability", "rawPrediction") if name in result.columns]
         if evidence:
@@ -71,10 +78,10 @@ class _FittedEstimators(Model):
             if len(self.classes) == 2:
                 score = "_evidence[1]"
         if "probability" in evidence:
-            slots = range(len(self.classes))
-            probability = array(f"coalesce(get(_evidence, {slot}), 0D)" for slot in slots)
+            unseen = f"array_repeat(0D, {len(self.classes)} - size(_evidence))"
+            probability = f"concat(_evidence, {unseen})"
         return result.selectExpr(
-            *carried,
+            *quoted(keys),
             f"{literal_array(self.classes, 'int')}[int(prediction)] AS prediction",
             f"{score} AS score",
             f"{probability} AS probability",
@@ -118,5 +125,8 @@ class _AsTransformer(Transformer):
         )
 
 
-def _with_vectors(rows: DataFrame) -> DataFrame:
+def _own_rows(rows: DataFrame, group: Row) -> DataFrame:
+    """The rows of one group, with MLlib vectors."""
+    for key, value in zip(group.__fields__, group):
+        rows = rows.where(F.col(quote(key)).eqNullSafe(value))
     return rows.withColumn("features", array_to_vector(F.col("features")))

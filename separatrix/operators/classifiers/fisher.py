@@ -24,9 +24,6 @@ from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup, join_on
 from separatrix.operators.moments import Moments
 from separatrix.operators.roc import min_error_threshold
-from separatrix.session import collect_at_most
-
-MAX_THRESHOLDS = 10_000
 
 # The search for the best cut starts from at most this many bins on either side of the midpoint.
 _MAX_BIN = 4096
@@ -210,7 +207,7 @@ def errors_at_thresholds(scored: DataFrame, candidates: DataFrame, positive: int
     than a short list, use ``roc_curve``.
     """
     distinct = project(candidates, "threshold").dropna().distinct()
-    cuts = sorted(row.threshold for row in collect_at_most(distinct, MAX_THRESHOLDS, "thresholds"))
+    cuts = sorted(row.threshold for row in distinct.collect())
 
     def cuts_below(value: str) -> str:
         return count_below(literal_array(cuts, "double"), value, len(cuts))

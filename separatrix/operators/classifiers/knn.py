@@ -7,13 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import array, literal, literal_array, struct, total
+from separatrix.functions.sql import array, literal, literal_array, struct, total, with_columns
 from separatrix.functions.vectors import argmax
 from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
 from separatrix.operators.examples import Examples
 from separatrix.operators.neighbours import neighbour_labels
 from separatrix.operators.sampling import require_positive
 
+# Up to this many classes, tallies are written out one by one, which runs faster than a lambda.
+_LISTED_CLASSES = 16
+
 
 @dataclass(frozen=True)
 class KNN(Classifier):
@@ -21,10 +24,14 @@ class KNN(Classifier):
 
     Equal distances go to the smaller id and equal votes to the smaller label. In a group with
     fewer than ``k`` training rows all of them vote, unless ``needs_k_rows`` makes that a failure.
+
+    The search is exact by default. With ``slack``, each neighbour may be up to (1 + slack) times as
+    far as the true one, which saves most of the work on wide vectors.
     """
 
     k: int = 5
     needs_k_rows: bool = False
+    slack: float = 0.0
 
     def __post_init__(self) -> None:
         require_positive(k=self.k)
@@ -44,23 +51,42 @@ class _Neighbourhood(Model):
     train: Examples
 
     def predict(self, examples: Examples) -> DataFrame:
-        labels = neighbour_labels(self.train, examples, self.classifier.k)
+        labels = neighbour_labels(self.train, examples, self.classifier.k, self.classifier.slack)
         return vote(labels, {"model": self.classifier}, self.train.classes).drop("model")
 
 
 def vote(
     rows: DataFrame,
     classifiers: Mapping[str, KNN],
-    classes: Sequence[int],
+    classes: Sequence[int] | None,
     outputs: Sequence[str] = OUTPUTS,
 ) -> DataFrame:
     """Every row once per ``model``, with the array ``labels`` replaced by that model's verdict.
 
-    One search at the largest k serves all classifiers. Besides the usual outputs there is
-    ``votes``, the winner's number of votes.
+    One search at the largest k serves all classifiers. Besides the usual outputs there are the
+    winner's ``votes`` and its ``share``. Only ``score`` and ``probability`` need the ``classes``.
     """
-    tallied = count_votes(rows, neighbour_counts(classifiers), classes)
-    return verdicts(tallied, classifiers, classes, outputs)
+
+    def votes(label: str) -> str:
+        return f"(size(_poll) - size(array_remove(_poll, {label})))"
+
+    standing = struct(behind=f"-{votes('c')}", label="c")
+    winner = f"array_min(transform(array_distinct(_poll), c -> {standing}))"
+    texts = {
+        "prediction": "_winner.label",
+        "votes": "-_winner.behind",
+        "share": "-_winner.behind / _voters",
+        "score": "double(NULL)",
+        "probability": "CAST(NULL AS array<double>)",
+    }
+    if classes is not None:
+        every_class = literal_array(classes, "int")
+        texts["probability"] = f"transform({every_class}, c -> {votes('c')} / _voters)"
+        if len(classes) == 2:
+            texts["score"] = f"{votes(str(classes[1]))} / _voters"
+    polls = {name: f"slice(labels, 1, {voter.k})" for name, voter in classifiers.items()}
+    counts = {"_voters": "size(_poll)", "_winner": winner}
+    return _hold_polls(rows, "labels", classifiers, polls, counts, {o: texts[o] for o in outputs})
 
 
 def neighbour_counts(classifiers: Mapping[str, KNN]) -> list[int]:
@@ -71,7 +97,12 @@ def neighbour_counts(classifiers: Mapping[str, KNN]) -> list[int]:
 def count_votes(rows: DataFrame, ks: Sequence[int], classes: Sequence[int]) -> DataFrame:
     """Replace ``labels`` by ``tallies``: for each k in turn, every class's number of votes."""
     ballots = [f"slice(labels, 1, {k})" for k in ks]
-    tallies = array(f"size({b}) - size(array_remove({b}, {c}))" for b in ballots for c in classes)
+    votes = "size({0}) - size(array_remove({0}, {1}))".format
+    if len(classes) <= _LISTED_CLASSES:
+        tallies = array(votes(ballot, label) for ballot in ballots for label in classes)
+    else:
+        per_class = f"transform({literal_array(classes, 'int')}, c -> {votes('ballot', 'c')})"
+        tallies = f"flatten(transform({array(ballots)}, ballot -> {per_class}))"
     return rows.selectExpr("* EXCEPT (labels)", f"CAST({tallies} AS array<int>) AS tallies")
 
 
@@ -80,23 +111,34 @@ def verdicts(
 ) -> DataFrame:
     """As ``vote``, from the ``tallies`` at the classifiers' ``neighbour_counts``."""
     ks, n_classes = neighbour_counts(classifiers), len(classes)
-    polls = array(
-        struct(
-            model=literal(name),
-            _quorum=str(classifier.quorum),
-            _votes=f"slice(tallies, {ks.index(classifier.k) * n_classes + 1}, {n_classes})",
-        )
-        for name, classifier in classifiers.items()
-    )
+    polls = {
+        name: f"slice(tallies, {ks.index(voter.k) * n_classes + 1}, {n_classes})"
+        for name, voter in classifiers.items()
+    }
+    counts = {"_voters": "aggregate(_poll, 0, (so_far, n) -> so_far + n)"}
+    if n_classes <= _LISTED_CLASSES:
+        counts = {"_voters": total(f"_poll[{slot}]" for slot in range(n_classes))}
     texts = {
-        "prediction": f"{literal_array(classes, 'int')}[{argmax('_votes')}]",
-        "score": "_votes[1] / _voters" if n_classes == 2 else "double(NULL)",
-        "probability": "transform(_votes, n -> n / _voters)",
-        "votes": "array_max(_votes)",
+        "prediction": f"{literal_array(classes, 'int')}[{argmax('_poll')}]",
+        "score": "_poll[1] / _voters" if n_classes == 2 else "double(NULL)",
+        "probability": "transform(_poll, n -> n / _voters)",
     }
-    results = (f"IF(_voters >= _quorum, {texts[name]}, NULL) AS {name}" for name in outputs)
-    return (
-        rows.selectExpr("* EXCEPT (tallies)", f"inline({polls})")
-        .selectExpr("*", f"{total(f'_votes[{slot}]' for slot in range(n_classes))} AS _voters")
-        .selectExpr("* EXCEPT (_quorum, _votes, _voters)", *results)
+    return _hold_polls(rows, "tallies", classifiers, polls, counts, {o: texts[o] for o in outputs})
+
+
+def _hold_polls(
+    rows: DataFrame,
+    source: str,
+    classifiers: Mapping[str, KNN],
+    polls: Mapping[str, str],
+    counts: Mapping[str, str],
+    outputs: Mapping[str, str],
+) -> DataFrame:
+    """Replace ``source`` by each model's outputs, which are null if too few ``_voters`` came."""
+    entries = array(
+        struct(model=literal(name), _quorum=str(classifiers[name].quorum), _poll=poll)
+        for name, poll in polls.items()
     )
+    held = with_columns(rows.selectExpr(f"* EXCEPT ({source})", f"inline({entries})"), counts)
+    results = (f"IF(_voters >= _quorum, {text}, NULL) AS {name}" for name, text in outputs.items())
+    return held.selectExpr(f"* EXCEPT (_quorum, _poll, {', '.join(counts)})", *results)

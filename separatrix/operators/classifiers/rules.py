@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from separatrix.functions.arrow import to_structs
 from separatrix.functions.matrices import ClassStatistics
-from separatrix.functions.sql import any_of, array, literal, literal_array, quoted
+from separatrix.functions.sql import array, literal, literal_array, quoted
 from separatrix.functions.vectors import argmax, softmax
 from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
 from separatrix.operators.classifiers.scoring import Formula, Parameters, Scorer, with_discriminants
@@ -75,12 +75,13 @@ class RuleClassifier(Classifier, Formula):
 
     def outputs_sql(self, discriminants: Sequence[str], classes: Sequence[int]) -> dict[str, str]:
         """The expressions of ``OUTPUTS``. The score is the log-odds, which never saturate."""
-        fitted = any_of(f"{value} IS NOT NULL" for value in discriminants[:1])
-        values = f"IF({fitted}, CAST({array(discriminants)} AS array<double>), NULL)"
-        slot, score = argmax(values), "double(NULL)"
         if len(classes) == 2:
             first, second = discriminants
+            values = f"IF({first} IS NULL, NULL, {array(discriminants)})"
             slot, score = f"int({second} > {first})", f"{second} - {first}"
+        else:
+            (values,) = discriminants
+            slot, score = argmax(values), "double(NULL)"
         prediction = f"{literal_array(classes, 'int')}[{slot}]"
         return {"prediction": prediction, "score": score, "probability": softmax(values)}
 
@@ -99,8 +100,8 @@ class Rules(Model):
         return _rule_columns(self.classifiers)[name]
 
     def discriminant_columns(self, name: str = "model") -> list[str]:
-        """The names under which ``discriminants`` gives a classifier's value for each class."""
-        return [f"{self.column(name)}_{slot}" for slot in range(len(self.classes))]
+        """Where ``discriminants`` puts a classifier's values: two columns, or else one array."""
+        return self._scorer(name).outputs
 
     def parameters(self, name: str = "model") -> DataFrame:
         """Each group's keys, its class sizes as ``counts``, and the fields of its rule."""
@@ -150,11 +151,10 @@ class Rules(Model):
         """Every row, with ``features`` replaced by the classifiers' ``discriminant_columns``."""
         if examples.width != self.width:
             raise ValueError(f"fitted on {self.width} features, but given {examples.width}")
-        scorers = [
-            Scorer(self.classifiers[name], self.column(name), self.discriminant_columns(name))
-            for name in names
-        ]
-        return with_discriminants(examples, self.table, scorers)
+        return with_discriminants(examples, self.table, list(map(self._scorer, names)))
+
+    def _scorer(self, name: str) -> Scorer:
+        return Scorer(self.classifiers[name], self.column(name), len(self.classes))
 
     def save(self, store: TableStore, name: str) -> None:
         """Write the rules, with all that is needed to apply them, as one table."""

@@ -14,10 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
-from separatrix.functions.arrow import extended_schema, key_tuples, rows_by_key, to_tensor
-from separatrix.functions.sql import project, quoted, unfused
+from separatrix.functions.arrow import extended_schema, key_tuples, rows_by_key, to_lists, to_tensor
+from separatrix.functions.sql import array, project, quoted, unfused
 from separatrix.operators.blocks import apply_in_blocks
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
@@ -31,6 +31,9 @@ MAX_FUSED_TERMS = 24
 # Products of one fixed shape always round alike, so equal vectors get exactly equal results.
 _TILE_ROWS = 256
 
+# With many classes, fewer rows are taken at a time, so that no array exceeds this many numbers.
+_MAX_NUMBERS = 1 << 22
+
 # The fields of the rules of G groups, each with the groups along its first axis.
 Parameters = dict[str, np.ndarray]
 
@@ -58,16 +61,21 @@ class Formula(ABC):
 
 
 class Scorer(NamedTuple):
-    """A formula, the column that holds its rules, and the column to give each class's result."""
+    """A formula, the column that holds its rules, and the number of classes."""
 
     formula: Formula
     rule: str
-    outputs: Sequence[str]
+    n_classes: int
+
+    @property
+    def outputs(self) -> list[str]:
+        """The columns of the discriminants: one for each of two classes, or else one array."""
+        return [f"{self.rule}_{slot}" for slot in ((0, 1) if self.n_classes == 2 else ("all",))]
 
 
 def with_discriminants(examples: Examples, rules: Lookup, scorers: Sequence[Scorer]) -> DataFrame:
     """Every row, with ``features`` replaced by the scorers' outputs; null without a rule."""
-    terms = sum(scorer.formula.terms(examples.width, len(scorer.outputs)) for scorer in scorers)
+    terms = sum(scorer.formula.terms(examples.width, scorer.n_classes) for scorer in scorers)
     if terms > MAX_NATIVE_TERMS:
         return _by_matrix_products(examples, rules, scorers)
     return _by_generated_code(examples, rules, scorers, fused=terms <= MAX_FUSED_TERMS)
@@ -83,13 +91,17 @@ def _by_generated_code(
         return numbers.setdefault(f"{rule}.{field}", f"_number{len(numbers)}")
 
     features = [f"_x{j}" for j in range(examples.width)]
-    values = [
-        f"{formula.discriminant_sql(partial(number, rule), slot, features)} AS {output}"
-        for formula, rule, outputs in scorers
-        for slot, output in enumerate(outputs)
-    ]
+    values = []
+    for formula, rule, n_classes in scorers:
+        slots = range(n_classes)
+        own = [formula.discriminant_sql(partial(number, rule), slot, features) for slot in slots]
+        fitted = f"{own[0]} IS NOT NULL" if own else "false"
+        listed = f"IF({fitted}, CAST({array(own)} AS array<double>), NULL)"
+        values += own if n_classes == 2 else [listed]
     if not fused:
-        values[-1] = f"{unfused('0D')} + {values[-1]}"
+        values[-1] = unfused(values[-1])
+    outputs = (output for scorer in scorers for output in scorer.outputs)
+    values = [f"{value} AS {output}" for value, output in zip(values, outputs)]
     carried = quoted(examples.carried)
     entries = (f"features[{j}] AS {feature}" for j, feature in enumerate(features))
     columns = [f"{text} AS {alias}" for text, alias in numbers.items()]
@@ -100,7 +112,9 @@ def _by_generated_code(
 def _by_matrix_products(examples: Examples, rules: Lookup, scorers: Sequence[Scorer]) -> DataFrame:
     keys, width, carried = rules.keys, examples.width, examples.carried
     table = project(rules.frame, *keys, *(scorer.rule for scorer in scorers))
-    added = {output: DoubleType() for scorer in scorers for output in scorer.outputs}
+    kind = DoubleType() if scorers[0].n_classes == 2 else ArrayType(DoubleType())
+    added = {output: kind for scorer in scorers for output in scorer.outputs}
+    batch_rows = max(1, _MAX_NUMBERS // sum(scorer.n_classes for scorer in scorers))
     schema = extended_schema(examples.frame, carried, added)
 
     def score(rows: pa.Table, stored: pa.Table, groups: _RowsByRule) -> pa.Table:
@@ -113,12 +127,12 @@ def _by_matrix_products(examples: Examples, rules: Lookup, scorers: Sequence[Sco
         return score(block, own_rule, {0: np.arange(len(block))} if len(own_rule) else {})
 
     if not rules.is_small:
-        return apply_in_blocks(examples.frame, table, keys, score_block, schema)
+        return apply_in_blocks(examples.frame, table, keys, score_block, schema, batch_rows)
     shared = table.sparkSession.sparkContext.broadcast(table.toArrow())
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {key: place for place, key in enumerate(key_tuples(shared.value, keys))}
-        for batch in batches:
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(batch_rows)):
             groups = {places[key]: rows for key, rows in rows_by_key(batch, keys) if key in places}
             yield from score(pa.table(batch), shared.value, groups).to_batches()
 
@@ -128,14 +142,22 @@ def _by_matrix_products(examples: Examples, rules: Lookup, scorers: Sequence[Sco
 def _score_groups(
     scorer: Scorer, stored: pa.ChunkedArray, groups: _RowsByRule, vectors: np.ndarray
 ) -> dict[str, pa.Array]:
-    values = np.zeros((len(scorer.outputs), len(vectors)))
+    values = np.zeros((scorer.n_classes, len(vectors)))
     failed = np.ones(len(vectors), bool)
+    tile_rows = max(1, min(_TILE_ROWS, _MAX_NUMBERS // (scorer.n_classes * vectors.shape[1])))
     for place, members in groups.items():
         if not stored[place].is_valid:
             continue
         failed[members] = False
-        rule = {name: np.array([value]) for name, value in stored[place].as_py().items()}
+        rule = {name: _numbers(field)[None] for name, field in stored[place].items()}
         # The last tile is filled up by starting over with the first rows.
-        for tile in np.resize(members, (-(-len(members) // _TILE_ROWS), _TILE_ROWS)):
+        for tile in np.resize(members, (-(-len(members) // tile_rows), tile_rows)):
             values[:, tile] = scorer.formula.discriminants(rule, vectors[None, tile])[0]
-    return {name: pa.array(column, mask=failed) for name, column in zip(scorer.outputs, values)}
+    if scorer.n_classes == 2:
+        return {name: pa.array(column, mask=failed) for name, column in zip(scorer.outputs, values)}
+    fitted_rows = pa.array(np.arange(len(vectors)), mask=failed)
+    return {scorer.outputs[0]: to_lists(values.T).take(fitted_rows)}
+
+
+def _numbers(field: pa.Scalar) -> np.ndarray:
+    return np.array(field.values if isinstance(field, pa.ListScalar) else field.as_py())

@@ -10,19 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import aggregate, project, quoted
+from separatrix.functions.sql import aggregate, over, quoted, with_columns
 from separatrix.operators.examples import Examples
+from separatrix.operators.lookup import Lookup
 from separatrix.operators.results import risk_summary, union_tagged
-from separatrix.operators.sampling import replicate_samples, sample_candidates
+from separatrix.operators.sampling import replicate_samples, sample_candidates, training_quotas
 from separatrix.operators.small_samples import CurveDesign, max_pooled_rows, pooled_risks
 from separatrix.operators.trials import Models, Trials
-from separatrix.operators.validation import (
-    NEIGHBOUR_COUNTS,
-    RISK_MODELS,
-    cv_risk,
-    knn_models,
-    trial_risks,
-)
+from separatrix.operators.validation import NEIGHBOUR_COUNTS, RISK_MODELS, knn_models, trial_risks
 
 METHODS = ("holdout", "cv")
 DEFAULT_DESIGN = CurveDesign()
@@ -39,18 +34,7 @@ def risk_by_segment(
     A sample's ``holdout`` risk is its test error in a stratified split. Its ``cv`` risk is the mean
     error of the stratified folds that could be fitted. ``n_failed`` counts samples without a risk.
     """
-    if not methods or not set(methods) <= set(METHODS):
-        raise ValueError(f"methods must be among {METHODS}")
-    if max(design.sizes) <= max_pooled_rows(examples, models):
-        rows, by = examples.labelled().frame, examples.by
-        drawn = sample_candidates(rows, "row_id", design.sizes, design.replicates, design.seed, by)
-        risks = pooled_risks(examples.with_frame(drawn), models, methods, design)
-    else:
-        risks = _distributed_sample_risks(examples, models, methods, design)
-    keys = [*examples.by, "method", "model", "n"]
-    return risk_summary(risks, keys).selectExpr(
-        *quoted(keys), "int(n_failed) AS n_failed", "mean_risk", "std_risk"
-    )
+    return _curves(examples, models, methods, design).drop("n_failed_folds")
 
 
 def learning_curve(
@@ -63,8 +47,8 @@ def learning_curve(
 def cv_learning_curve(
     examples: Examples, models: Models = RISK_MODELS, design: CurveDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Cross-validated risk by ``model`` and sample size ``n``."""
-    return risk_by_segment(examples, models, ["cv"], design).drop("method")
+    """Cross-validated risk by ``model`` and sample size ``n``, which skips ``n_failed_folds``."""
+    return _curves(examples, models, ["cv"], design).drop("method")
 
 
 def knn_learning_curve(
@@ -85,19 +69,55 @@ def holdout_vs_cv(curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(curves, [*by, "model", "n"], *figures)
 
 
-def _distributed_sample_risks(
+def sample_risks(
+    examples: Examples, models: Models, methods: Sequence[str], design: CurveDesign
+) -> DataFrame:
+    """The ``risk`` and ``n_failed_folds`` of each ``replicate``, ``n``, ``method`` and ``model``.
+
+    Small samples are fitted in batches and large ones as groups of their own. Both divide a sample
+    by the order in which its rows were drawn, so they give the same figures.
+    """
+    if not methods or not set(methods) <= set(METHODS):
+        raise ValueError(f"methods must be among {METHODS}")
+    rows = examples.labelled().frame
+    drawing = rows, "row_id", design.sizes, design.replicates, design.seed, examples.by
+    if max(design.sizes) <= max_pooled_rows(examples, models):
+        drawn, lots = sample_candidates(*drawing)
+        return pooled_risks(examples.with_frame(drawn), lots, models, methods, design)
+    samples = examples.with_frame(replicate_samples(*drawing), "replicate", "n").materialized()
+    divisions = {"holdout": _split_in_draw_order, "cv": _fold_in_draw_order}
+    figures = "avg(risk) AS risk", "count(*) - count(risk) AS n_failed_folds"
+    risks = {method: trial_risks(divisions[method](samples, design), models) for method in methods}
+    keys = [*samples.by, "model"]
+    return union_tagged({m: aggregate(risks[m], keys, *figures) for m in methods}, "method")
+
+
+def _curves(
     examples: Examples, models: Models, methods: Sequence[str], design: CurveDesign
 ) -> DataFrame:
-    """Treat each sample as a group of its own, which suits any size and any classifier."""
-    rows, by = examples.labelled().frame, examples.by
-    rows = replicate_samples(rows, "row_id", design.sizes, design.replicates, design.seed, by)
-    samples = examples.with_frame(rows.drop("draw_no"), "replicate", "n").materialized()
-
-    def risks(method: str) -> DataFrame:
-        if method == "holdout":
-            return trial_risks(Trials.holdout(samples, 1, design.test_size, design.seed), models)
-        folds = cv_risk(samples, models, design.folds, design.n_repeats, design.seed)
-        return folds.withColumnRenamed("mean_risk", "risk")
-
-    tables = {method: project(risks(method), *samples.by, "model", "risk") for method in methods}
-    return union_tagged(tables, "method")
+    keys = [*examples.by, "method", "model", "n"]
+    risks = sample_risks(examples, models, methods, design)
+    summary = risk_summary(risks, keys, measures=["int(sum(n_failed_folds)) AS n_failed_folds"])
+    return summary.selectExpr(
+        *quoted(keys), "int(n_failed) AS n_failed", "n_failed_folds", "mean_risk", "std_risk"
+    )
+
+
+def _split_in_draw_order(samples: Examples, design: CurveDesign) -> Trials:
+    """The rows of each class that were drawn first fill its training quota."""
+    strata = [*samples.by, "label"]
+    quotas = Lookup(training_quotas(samples.frame, "label", design.test_size, samples.by), strata)
+    held_out = f"array(row_number() {over(strata, 'draw_no')} > _quota) AS held_out"
+    rows = quotas.attach(samples.frame).selectExpr("* EXCEPT (_rows, _quota, draw_no)", held_out)
+    return Trials(samples.with_frame(rows).materialized(), 1)
+
+
+def _fold_in_draw_order(samples: Examples, design: CurveDesign) -> Trials:
+    """The rows are dealt out class after class, first as drawn and in later repeats reshuffled."""
+    place = f"row_number() {over(samples.by, 'label, draw_no')} - 1"
+    rows = with_columns(samples.frame, {"_place": place})
+    rows = rows.selectExpr("*", f"explode(sequence(0, {design.n_repeats - 1})) AS repeat_no")
+    order = f"label, IF(repeat_no = 0, '', {design.reshuffle_sql('repeat_no', '_place')}), _place"
+    fold = f"(row_number() {over([*samples.by, 'repeat_no'], order)} - 1) % {design.folds} AS fold"
+    rows = rows.selectExpr("* EXCEPT (_place, draw_no)", fold)
+    return Trials.from_folds(samples.with_frame(rows, "repeat_no").materialized(), design.folds)

@@ -24,6 +24,7 @@ from separatrix.operators.categories import Categories
 from separatrix.operators.lookup import Lookup
 from separatrix.operators.ordered import running_totals
 from separatrix.operators.profiling import SENTINEL
+from separatrix.operators.results import union_all
 
 # The answers of a yes/no column, in the order of their codes.
 NO_YES = ("no", "yes")
@@ -80,55 +81,86 @@ def select_features(df: DataFrame, label: str, id_col: str, drop: Sequence[str]
 class OneHotEncoder:
     """Indicators for the learned levels of some columns, by column and then in code-point order.
 
-    A dropped first level, null, the sentinel and a value never seen all give zeros.
+    A dropped first level, null, the sentinel and a value never seen all give zeros. The expressions
+    ``vector`` and ``unseen`` apply to rows that have been through ``locate``.
     """
 
     def __init__(self, categories: Categories, columns: Sequence[str], drop_first: bool = True):
-        self.sentinel = categories.sentinel
-        self.levels = {name: list(categories.levels(name)) for name in columns}
-        self.indicated = {name: levels[int(drop_first) :] for name, levels in self.levels.items()}
+        self.categories, self.dropped = categories, int(drop_first)
+        self.places = {name: f"_place{position}" for position, name in enumerate(columns)}
+        self.widths = {c: max(categories.totals(c).n_levels - self.dropped, 0) for c in columns}
 
     @property
     def names(self) -> list[str]:
         """The indicators' names: the column, an underscore and the level."""
-        return [f"{name}_{level}" for name, levels in self.indicated.items() for level in levels]
+        levels = {name: list(self.categories.levels(name))[self.dropped :] for name in self.places}
+        return [f"{name}_{level}" for name in levels for level in levels[name]]
+
+    def name_table(self, leading: Sequence[str] = ()) -> DataFrame:
+        """Some ``leading`` names and then ``names``, as ``feature_index`` and ``feature``."""
+        listing = f"posexplode({literal_array(leading, 'string')}) AS (feature_index, feature)"
+        tables, start = [self.categories.counts.sparkSession.sql(f"SELECT {listing}")], len(leading)
+        for name, width in self.widths.items():
+            index = f"int(place + {start - 1 - self.dropped}) AS feature_index"
+            levels = self.categories.numbered(name).where(f"place > {self.dropped}")
+            tables.append(levels.selectExpr(index, f"{literal(name + '_')} || category AS feature"))
+            start += width
+        return union_all(tables)
+
+    def locate(self, df: DataFrame) -> DataFrame:
+        """Add each cell's place among its column's levels. Very many levels are found by a join."""
+        listed = {}
+        for name, place in self.places.items():
+            if self.categories.totals(name).is_listable:
+                levels = literal_array(self.categories.levels(name), "string")
+                listed[place] = f"int(coalesce(array_position({levels}, {quote(name)}), 0))"
+            else:
+                levels = self.categories.numbered(name).toDF(name, place)
+                df = Lookup(levels, [name]).attach(df, "left")
+                listed[place] = f"int(coalesce({place}, 0))"
+        return with_columns(df, listed)
 
     def vector(self, element_type: str = "int") -> str:
         """All indicators as one array. A column's part is a window on zeros around a single 1."""
         pieces = [literal_array([], element_type)]
-        for name, levels in self.indicated.items():
-            zeros = [0] * len(levels)
-            place = f"coalesce(array_position({literal_array(levels, 'string')}, {quote(name)}), 0)"
-            template = literal_array([*zeros, 1, *zeros], element_type)
-            pieces.append(f"slice({template}, {len(levels) + 2} - int({place}), {len(levels)})")
+        for name, width in self.widths.items():
+            zeros = f"array_repeat({element_type}(0), {width})"
+            start = f"{width + 2} - greatest({self.places[name]} - {self.dropped}, 0)"
+            template = f"concat({zeros}, {literal_array([1], element_type)}, {zeros})"
+            pieces.append(f"slice({template}, {start}, {width})")
         return f"concat({', '.join(pieces)})"
 
     def unseen(self) -> str:
         """How many of a row's cells hold a value that training never met."""
-        known = {name: [self.sentinel, *levels] for name, levels in self.levels.items()}
+        sentinel = literal(self.categories.sentinel)
         return total(
-            f"int(array_contains({literal_array(values, 'string')}, {quote(name)}) <=> false)"
-            for name, values in known.items()
+            f"int(({place} = 0 AND {quote(name)} <> {sentinel}) <=> true)"
+            for name, place in self.places.items()
         )
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the columns by one column per indicator.
+        """Replace the columns by one column per indicator, after all others.
 
         Spark ignores case in column names, so a name that would clash gets trailing underscores.
         """
-        kept = [name for name in df.columns if name not in self.levels]
-        taken, aliases = {name.lower() for name in kept}, []
+        kept = [name for name in df.columns if name not in self.places]
+        taken, aliases = set(map(_without_case, kept)), []
         for alias in self.names:
-            while alias.lower() in taken:
+            while _without_case(alias) in taken:
                 alias += "_"
-            taken.add(alias.lower())
+            taken.add(_without_case(alias))
             aliases.append(alias)
         indicators = (
-            f"int({quote(name)} <=> {literal(level)})"
-            for name, levels in self.indicated.items()
-            for level in levels
+            f"int({place} = {position + 1 + self.dropped})"
+            for name, place in self.places.items()
+            for position in range(self.widths[name])
         )
-        return df.selectExpr(*quoted(kept), *indicators).toDF(*kept, *aliases)
+        return self.locate(df).selectExpr(*quoted(kept), *indicators).toDF(*kept, *aliases)
+
+
+def _without_case(name: str) -> str:
+    """A name as Spark compares it: letter by letter, so that "ß" stays apart from "ss"."""
+    return "".join((c.upper() if len(c.upper()) == 1 else c).lower()[0] for c in name)
 
 
 def one_hot(
@@ -139,10 +171,7 @@ def one_hot(
 
 
 def one_hot_levels(categories: Categories, columns: Sequence[str]) -> DataFrame:
-    """Every level with its ``indicator_name`` and ``indicator_index``, unless it ``is_dropped``.
-
-    Unlike the encoder, this table can describe any number of levels.
-    """
+    """Every level with its ``indicator_name`` and ``indicator_index``, unless ``is_dropped``."""
     place = f"{code_of('column_name', columns)} AS place"
     levels = categories.known(columns).selectExpr("*", place)
     firsts = Lookup(aggregate(levels, ["place"], "min(category) AS first"), ["place"])

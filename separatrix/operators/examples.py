@@ -10,13 +10,10 @@ from pyspark.sql import DataFrame
 from separatrix.functions.sql import aggregate, all_of, array, is_finite, literal, quote, quoted
 from separatrix.functions.vectors import is_finite_vector
 from separatrix.operators.lookup import Lookup
-from separatrix.session import collect_at_most, materialize
+from separatrix.session import materialize, spread
 
 BINARY = (0, 1)
 
-# A label with more values than this is an id or a measurement rather than a class.
-MAX_CLASSES = 1000
-
 # Columns that fitting, predicting and validating add, so a key cannot have one of these names.
 RESERVED_NAMES = frozenset(
     {"row_id", "features", "label", "n_rows", "mean", "m2", "parts", "counts"}
@@ -33,7 +30,7 @@ class Examples:
             carried along into predictions.
         width: The length of ``features``, an array of finite doubles.
         classes: The possible labels, ascending. Probabilities are listed in this order. None
-            admits any label, which is enough for class statistics but not for a classifier.
+            admits any label, which is enough for class statistics and for neighbours' votes.
         by: Grouping columns. Each group is sampled, fitted and tested on its own, in one job.
     """
 
@@ -118,12 +115,15 @@ class Examples:
         """The same rows, stored for repeated passes."""
         return self.with_frame(materialize(self.frame))
 
+    def spread(self) -> Examples:
+        """As ``materialized``, for work that is heavy even on a table of one file."""
+        return self.with_frame(spread(self.frame))
+
 
 def observed_classes(df: DataFrame, label: str = "label", min_rows: int = 1) -> list[int]:
     """The labels that occur on at least ``min_rows`` rows."""
     counts = aggregate(df.where(f"{quote(label)} IS NOT NULL"), [label], "count(*) AS _rows")
-    found = collect_at_most(counts.where(f"_rows >= {min_rows}"), MAX_CLASSES, "classes")
-    return sorted(row[0] for row in found)
+    return sorted(row[0] for row in counts.where(f"_rows >= {min_rows}").collect())
 
 
 def unusable_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,34 +7,30 @@ and one group may hold a large part of all rows, so the join is chosen from a me
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from separatrix.functions.sql import aggregate, all_of, any_of, project, quote, quoted, total
-from separatrix.session import materialize, shuffle_partitions
+from separatrix.session import materialize, materialize_measured, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.separatrix.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 class Lookup:
-    """A materialized table with a few rows for each value of ``keys``. Null is a key like any."""
+    """A materialized table with a few rows for each value of ``keys``. Null is a key like any.
+
+    ``summary`` has ``n_rows``, ``n_bytes``, ``has_null_key`` and the aggregates ``measures``.
+    """
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()):
-        self.frame = materialize(frame)
         self.keys = tuple(keys)
-        self._measures = measures
-
-    @cached_property
-    def summary(self) -> Row:
-        """``n_rows``, ``n_bytes``, ``has_null_key``, and the aggregates given as ``measures``."""
-        row_bytes = total(_bytes(quote(f.name), f.dataType) for f in self.frame.schema)
+        row_bytes = total(_bytes(quote(f.name), f.dataType) for f in frame.schema)
         size = ["count(*) AS n_rows", f"coalesce(sum(8L + {row_bytes}), 0) AS n_bytes"]
-        null_keys = f"any({any_of(f'{key} IS NULL' for key in quoted(self.keys))}) AS has_null_key"
-        return self.frame.selectExpr(*size, null_keys, *self._measures).collect()[0]
+        null_keys = f"any({any_of(f'{key} IS NULL' for key in quoted(keys))}) AS has_null_key"
+        self.frame, self.summary = materialize_measured(frame, [*size, null_keys, *measures])
 
     @property
     def is_empty(self) -> bool:
@@ -43,9 +39,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        """Whether the table is one row, or measures small enough to copy to every executor."""
-        if not self.keys:
-            return True
+        """Whether the table measures small enough to copy to every executor."""
         limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
         return self.summary.n_bytes <= int(limit or DEFAULT_BROADCAST_BYTES)
 

@@ -96,10 +96,10 @@ class Moments:
 
         def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                statistics = _statistics(batch["parts"], classes, width)
+                count, mean, m2 = _dense(batch["parts"], classes, width)
+                solved = solver(ClassStatistics.without_overflow(count, mean, m2))
                 keys = {key: batch[key] for key in by}
-                counts = {"counts": to_lists(statistics.count)}
-                yield pa.record_batch({**keys, **counts, **solver(statistics)})
+                yield pa.record_batch({**keys, "counts": to_lists(count), **solved})
 
         groups = self.per_group().where("size(parts) > 0")
         added = {"counts": ArrayType(LongType()), **columns}
@@ -253,7 +253,7 @@ def _combine(a: str, b: str, width: int) -> str:
     )
 
 
-def _statistics(parts: pa.ListArray, classes: Sequence[int], width: int) -> ClassStatistics:
+def _dense(parts: pa.ListArray, classes: Sequence[int], width: int) -> tuple[np.ndarray, ...]:
     """Spread the classes of each group over dense arrays."""
     flat, shape = parts.flatten(), (len(parts), len(classes))
     groups = np.repeat(np.arange(len(parts)), to_vector(parts.value_lengths()))
@@ -263,4 +263,4 @@ def _statistics(parts: pa.ListArray, classes: Sequence[int], width: int) -> Clas
     count[slots] = to_vector(flat.field("n_rows"))
     mean[slots] = to_tensor(flat.field("mean"), width)
     m2[slots] = to_tensor(flat.field("m2"), width, width)
-    return ClassStatistics.without_overflow(count, mean, m2)
+    return count, mean, m2

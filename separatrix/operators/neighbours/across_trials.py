@@ -23,12 +23,19 @@ from separatrix.operators.lookup import Lookup
 from separatrix.operators.neighbours.search import neighbour_labels, neighbour_lists
 from separatrix.session import materialize
 
-# A neighbour's ballot is one integer: a bit per trial that holds it out, and above these its class.
-MAX_TRIALS = 52
+
+def fits_a_ballot(n_trials: int, n_classes: int) -> bool:
+    """A neighbour's ballot is one integer: a bit per trial that holds it out, then its class."""
+    return n_classes << n_trials < 1 << 63
 
 
 def tallies_across_trials(
-    examples: Examples, train: Examples, n_trials: int, training_share: float, ks: Sequence[int]
+    examples: Examples,
+    train: Examples,
+    n_trials: int,
+    training_share: float,
+    ks: Sequence[int],
+    slack: float,
 ) -> DataFrame:
     """The result of ``count_votes`` for each row and each ``trial`` that holds it out.
 
@@ -38,8 +45,8 @@ def tallies_across_trials(
     width = _search_width(ks[-1], training_share, examples.frame.count() * n_trials)
     mask = total(f"shiftleft(bigint(held_out[{trial}]), {trial})" for trial in range(n_trials))
     slot = f"array_position({literal_array(examples.classes, 'int')}, label) - 1"
-    voters = examples.frame.selectExpr("*", f"shiftleft({slot}, {MAX_TRIALS}) + {mask} AS ballot")
-    found = neighbour_lists(examples.with_frame(voters), examples, width, ["ballot"])
+    voters = examples.frame.selectExpr("*", f"shiftleft({slot}, {n_trials}) + {mask} AS ballot")
+    found = neighbour_lists(examples.with_frame(voters), examples, width, ["ballot"], slack)
     found = found.selectExpr("* EXCEPT (neighbours)", "neighbours.ballot AS ballots")
     rows = materialize(_count_valid_ballots(found, len(examples.classes), n_trials, ks, width))
     settled = rows.where("features IS NULL").drop("features")
@@ -48,7 +55,7 @@ def tallies_across_trials(
         return settled
     affected = Lookup(aggregate(again, train.by, "count(*) AS _again"), train.by)
     own_trials = train.with_frame(affected.attach(train.frame))
-    labels = neighbour_labels(own_trials, train.with_frame(again), ks[-1])
+    labels = neighbour_labels(own_trials, train.with_frame(again), ks[-1], slack)
     return settled.unionByName(count_votes(labels, ks, examples.classes))
 
 
@@ -75,7 +82,7 @@ def _count_valid_ballots(
                 cast = np.flatnonzero(valid & (rank <= ks[-1]))
                 # A ballot counts for the smallest k that reaches its rank, and for every larger k.
                 poll = cast // width * len(ks) + first_poll[rank.take(cast)]
-                boxes = poll * n_classes + (own.take(cast) >> MAX_TRIALS)
+                boxes = poll * n_classes + (own.take(cast) >> n_trials)
                 votes = np.bincount(boxes, minlength=len(rows) * len(ks) * n_classes)
                 tallies = votes.reshape(-1, len(ks), n_classes).cumsum(axis=1, dtype=np.int32)
                 settled = (rank[:, -1] >= ks[-1]) | (lengths[rows] < width)

@@ -3,7 +3,8 @@
 A crowded cell is cut into up to ``FAN_OUT`` boxes, chosen from a small sample of its rows, and this
 is repeated until none is crowded. The number of levels grows with the logarithm of the largest
 group, and all groups and cells of a level are cut in the same job. A cell is named by the numbers
-of the boxes that lead to it, such as "/3/17".
+of the boxes that lead to it, such as "/3/17". Only the cuts are stored: rows and queries find their
+cells anew whenever they are read, so no level makes a copy of the vectors.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.lookup import Lookup, join_on
 from separatrix.operators.neighbours.within_cell import halving_cut
 from separatrix.operators.ordered import first_rows
-from separatrix.session import materialize
 
 FAN_OUT = 64
 SAMPLE_ROWS = 4096
@@ -66,7 +66,7 @@ class Cells:
         queries = queries.selectExpr("*", _WHOLE_SPACE, "double(NULL) AS _room")
         for level in self.levels:
             placed = _descend(level.attach(queries, "left", ["_cuts", "_boxes"]))
-            queries = materialize(placed.selectExpr("* EXCEPT (_boxes, _box, _room)", room))
+            queries = placed.selectExpr("* EXCEPT (_boxes, _box, _room)", room)
         return queries
 
     def with_other_cells(self, queries: DataFrame, reach: str) -> DataFrame:
@@ -79,8 +79,7 @@ class Cells:
             probes = level.attach(probes, "left", ["_boxes"]).selectExpr(
                 "* EXCEPT (_cell, _boxes)", f"explode(coalesce({children}, array(_cell))) AS _cell"
             )
-            probes = materialize(probes.where("_cell <> _home"))
-        return probes.drop("_home")
+        return probes.where("_cell <> _home").drop("_home")
 
 
 def cut_into_cells(
@@ -98,7 +97,7 @@ def cut_into_cells(
             return Cells(rows, levels)
         level = _cut_level(rows, crowded, width, cell_rows)
         thinned = _without_spare_copies(rows, level, k)
-        rows = materialize(_descend(level.attach(thinned, "left", ["_cuts"])).drop("_box"))
+        rows = _descend(level.attach(thinned, "left", ["_cuts"])).drop("_box")
         levels.append(level)
 
 
@@ -115,10 +114,13 @@ def _without_spare_copies(rows: DataFrame, level: Lookup, k: int) -> DataFrame:
     if not level.summary.has_copies:
         return rows
     marked = level.attach(rows, "left", ["_copied"]).selectExpr(
-        "* EXCEPT (_copied)", "array_contains(_copied, features) <=> true AS _is_copy"
+        "* EXCEPT (_copied)", "array_position(_copied, features) AS _copy"
     )
-    kept = first_rows(marked.where("_is_copy"), [*level.keys, "features"], "row_id", k)
-    return marked.where("NOT _is_copy").unionByName(kept).drop("_is_copy")
+    keys = [*level.keys, "_copy"]
+    kept = first_rows(project(marked.where("_copy > 0"), *keys, "row_id"), keys, "row_id", k)
+    limits = Lookup(aggregate(kept, keys, "max(row_id) AS _last"), keys)
+    thinned = limits.attach(marked, "left").where("_last IS NULL OR row_id <= _last")
+    return thinned.drop("_copy", "_last")
 
 
 def _walls_by_cell(level: Lookup, by: Sequence[str]) -> DataFrame:

@@ -53,9 +53,9 @@ def nearest_neighbours(
     return found.selectExpr("* EXCEPT (neighbours)", f"arrays_zip({lists}) AS neighbours")
 
 
-def neighbour_labels(train: Examples, queries: Examples, k: int) -> DataFrame:
+def neighbour_labels(train: Examples, queries: Examples, k: int, slack: float = 0.0) -> DataFrame:
     """Every query row, with ``features`` replaced by its neighbours' ``labels``, nearest first."""
-    found = neighbour_lists(train, queries, k, ["label"])
+    found = neighbour_lists(train, queries, k, ["label"], slack)
     return found.selectExpr("* EXCEPT (features, neighbours)", "neighbours.label AS labels")
 
 

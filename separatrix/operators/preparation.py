@@ -12,10 +12,12 @@ from separatrix.functions.sql import (
     array,
     is_finite,
     literal,
+    project,
     quote,
     quoted,
     struct,
     unfused,
+    with_columns,
 )
 from separatrix.operators.categories import Categories
 from separatrix.operators.encoding import NO_YES, OneHotEncoder, code_of
@@ -109,6 +111,15 @@ class Preparation:
         """The name of each entry of ``features``."""
         return [*self.spec.numbers, *self.spec.coded, *self.encoder.names]
 
+    @property
+    def width(self) -> int:
+        """The length of ``features``."""
+        return len(self.spec.numbers) + len(self.spec.coded) + sum(self.encoder.widths.values())
+
+    def feature_table(self) -> DataFrame:
+        """``feature_names`` as a table, however many there are."""
+        return self.encoder.name_table([*self.spec.numbers, *self.spec.coded])
+
     def transform(self, df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
         """The codable rows as ids, ``label``, ``n_imputed``, ``n_features`` and ``features``."""
         spec = self.spec
@@ -116,18 +127,27 @@ class Preparation:
         plain = [*quoted(spec.numbers), *(code_of(*entry) for entry in spec.coded.items())]
         vectors = array(f"double({entry})" for entry in plain), self.encoder.vector("double")
         label = code_of(spec.label, NO_YES) if spec.label in df.columns else "int(NULL)"
-        return filled.selectExpr(
+        return self.encoder.locate(filled).selectExpr(
             *quoted(id_cols),
             f"{label} AS label",
             f"{unfused('n_imputed')} AS n_imputed",
-            f"{len(self.feature_names)} AS n_features",
+            f"{self.width} AS n_features",
             f"concat({', '.join(vectors)}) AS features",
         )
 
+    def flatten(self, df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+        """The values of ``transform`` as named columns in the table's order, indicators last."""
+        spec = self.spec
+        filled = impute(spec.codable(df), self.categories, id_cols, spec.texts, self.seed)
+        levels = spec.coded | {spec.label: NO_YES}
+        used = [name for name in df.columns if name in {*spec.numbers, *levels, *spec.nominals}]
+        codes = {name: code_of(name, levels[name]) for name in used if name in levels}
+        return self.encoder.transform(with_columns(project(filled, *id_cols, *used), codes))
+
     def examples(self, prepared: DataFrame, id_col: str) -> Examples:
         """The result of ``transform`` as input for classifiers."""
         rows = prepared.selectExpr("*", f"{quote(id_col)} AS row_id")
-        return Examples(rows, len(self.feature_names))
+        return Examples(rows, self.width)
 
     def save(self, store: TableStore, name: str) -> None:
         """Write the counts, the column roles and the seed as one table."""

@@ -14,6 +14,9 @@ from separatrix.functions.vectors import collect_in_order
 # Summaries of risks are rounded here, so that the order of summation cannot break an exact tie.
 RISK_DECIMALS = 13
 
+# Risks this close count as equal.
+RISK_TIE = 1e-9
+
 
 def risk_summary(
     runs: DataFrame,
@@ -44,12 +47,12 @@ def risk_summary(
 def mark_best(summary: DataFrame, by: Sequence[str], tie_break: str | None = None) -> DataFrame:
     """Add ``is_best`` for the lowest ``mean_risk`` among each group's candidates.
 
-    With ``tie_break``, only the candidate lowest in that column wins; without, all within 1e-9 do.
+    With ``tie_break``, only the candidate lowest in that column wins; without, all that tie do.
     """
     if tie_break:
         leads = f"row_number() {over(by, f'mean_risk NULLS LAST, {quote(tie_break)}')} = 1"
     else:
-        leads = f"mean_risk <= min(mean_risk) {over(by)} + 1e-9"
+        leads = f"mean_risk <= min(mean_risk) {over(by)} + {RISK_TIE}"
     return summary.selectExpr("*", f"mean_risk IS NOT NULL AND {leads} AS is_best")
 
 

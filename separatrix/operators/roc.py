@@ -8,6 +8,7 @@ each range of scores and then across ranges gives exact results without sorting
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -120,24 +121,33 @@ def min_error_threshold(
 def approx_roc_auc(
     scored: DataFrame, by: Sequence[str] = (), positive: int = 1, tolerance: float = 0.002
 ) -> DataFrame:
-    """As ``roc_auc``, within ``tolerance``, from two scans and no shuffle of the rows."""
-    runs = _score_histogram(scored, by, positive, tolerance).selectExpr("*", _TIED_WINS)
-    whole = _join_area_runs(runs, by, "score")
-    return whole.selectExpr(*quoted(by), "n_positive", "n_negative", _AREA)
+    """As ``roc_auc``, within ``tolerance``, from one aggregation that shuffles no row."""
+    sketches, size = _class_quantiles(scored, by, positive, tolerance)
+    beaten, not_above = (count_below("_negatives", "p", size, below) for below in ("<", "<="))
+    half_wins = f"aggregate(_positives, 0D, (so_far, p) -> so_far + {beaten} + {not_above})"
+    area = f"IF({_HAS_BOTH_LABELS}, {half_wins} / {2 * size**2}D, NULL) AS auc"
+    return sketches.selectExpr(*quoted(by), "n_positive", "n_negative", area)
 
 
 def approx_min_error_threshold(
     scored: DataFrame, by: Sequence[str] = (), positive: int = 1, tolerance: float = 0.002
 ) -> DataFrame:
-    """A score to cut at whose exact ``n_errors`` is within ``tolerance * n_rows`` of the fewest."""
-    bins = _score_histogram(scored, by, positive, tolerance)
-    bins = bins.selectExpr("*", _cost_so_far(by, "score"))
-    best = "IF(sum(n_positive) > 0 AND sum(n_negative) > 0, min(struct(cost, score)), NULL) AS best"
-    return aggregate(bins, by, *_CLASS_TOTALS, best).selectExpr(
-        *quoted(by),
-        "n_negative + n_positive AS n_rows",
-        "best.score AS threshold",
-        "n_negative + best.cost AS n_errors",
+    """A score to cut at whose exact ``n_errors`` is within ``tolerance * n_rows`` of the fewest.
+
+    One aggregation chooses the cut, and a second counts its errors.
+    """
+    sketches, size = _class_quantiles(scored, by, positive, tolerance)
+    missed, spared = (count_below(own, "cut", size) for own in ("_positives", "_negatives"))
+    cost = f"double(n_positive) * {missed} - double(n_negative) * {spared}"
+    candidates = "concat(_positives, _negatives, array(_highest))"
+    best = f"array_min(transform({candidates}, cut -> struct({cost} AS cost, cut AS score))).score"
+    cuts = Lookup(sketches.selectExpr(*quoted(by), f"{best} AS _cut"), by)
+    return aggregate(
+        cuts.attach(scored),
+        by,
+        "count(*) AS n_rows",
+        "max(_cut) AS threshold",
+        f"sum(bigint((score >= _cut) <> (label = {positive}))) AS n_errors",
     )
 
 
@@ -155,26 +165,24 @@ def _score_counts(
     return aggregate(scored, [*by, "score"], *_class_counts(positive), *more)
 
 
-def _score_histogram(
+def _class_quantiles(
     scored: DataFrame, by: Sequence[str], positive: int, tolerance: float
-) -> DataFrame:
-    """Class counts and the lowest ``score`` of bins between sketched quantiles.
+) -> tuple[DataFrame, int]:
+    """Each group's class counts with equally spaced quantiles of either class, and their number.
 
-    Each quantile is a bin of its own, so heavy ties stay exact. A bin of mixed scores holds at most
-    the quantile spacing plus twice the sketch's error, which together stay below ``tolerance``.
+    Half their spacing and the sketch's error each stay within a quarter of ``tolerance``. So the
+    share of the quantiles below any score is within half of it of the share of the class's rows.
     """
     if not 0 < tolerance < 1:
         raise ValueError("tolerance must lie strictly between 0 and 1")
-    n_edges = int(2 / tolerance)
-    quantiles = literal_array(((i + 1) / n_edges for i in range(n_edges)), "double")
-    sketch = f"array_distinct(percentile_approx(score, {quantiles}, {4 * n_edges})) AS _edges"
-    binned = (
-        Lookup(aggregate(scored, by, sketch), by)
-        .attach(scored)
-        .selectExpr("*", f"{count_below('_edges', 'score', n_edges)} AS _below")
-        .selectExpr("*", "2 * _below + int(get(_edges, _below) <=> score) AS _bin")
+    size = math.ceil(2 / tolerance)
+    shares = literal_array(((i + 0.5) / size for i in range(size)), "double")
+    sketches = (
+        f"percentile_approx(score, {shares}, {3 * size}) FILTER (WHERE label {test}) AS {name}"
+        for name, test in [("_positives", f"= {positive}"), ("_negatives", f"<> {positive}")]
     )
-    return aggregate(binned, [*by, "_bin"], "min(score) AS score", *_class_counts(positive))
+    measures = *_class_counts(positive), "max(score) AS _highest", *sketches
+    return aggregate(scored, by, *measures), size
 
 
 def _join_area_runs(

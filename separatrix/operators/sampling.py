@@ -10,6 +10,7 @@ through a shuffle. Applying it is a comparison, so the table itself is never sor
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ from separatrix.functions.sql import (
 from separatrix.functions.vectors import collect_in_order
 from separatrix.operators.lookup import Lookup
 from separatrix.operators.results import union_all
+from separatrix.session import shuffle_partitions
 
 # The draws of a stratum up to this size are simply sorted as one array.
 SMALL_STRATUM_ROWS = 4096
@@ -38,6 +40,7 @@ _TAIL = 47
 
 # So many draws of a row are written out in one expression. More would be too long to compile well.
 DRAWS_PER_LOT = 20
+_LOTS_PER_TASK = 4
 
 _NOT_UNIQUE = "raise_error('cannot meet the quota exactly: row ids must be unique')"
 
@@ -72,6 +75,12 @@ def repeated_stratified_split(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``held_out``: for each of several independent splits, whether the row is tested."""
+    quotas = training_quotas(df, label, test_size, by)
+    return _hold_out(df, quotas, [*by, label], split_draw(seed, by, id_col), replicates)
+
+
+def training_quotas(df: DataFrame, label: str, test_size: float, by: Sequence[str]) -> DataFrame:
+    """Each class's ``_rows``, and the ``_quota`` of them that trains in a stratified split."""
     strata, group = [*by, label], over(by)
     counts = aggregate(df, strata, "count(*) AS _rows")
     counts = counts.selectExpr("*", f"sum(_rows) {group} AS _total")
@@ -83,8 +92,7 @@ def repeated_stratified_split(
     leftover = f"_places - sum(_claim DIV _total) {group}"
     priority = f"row_number() {over(by, f'_claim % _total DESC, {quote(label)}')}"
     quota = f"_claim DIV _total + int({priority} <= {leftover}) AS _quota"
-    quotas = claims.selectExpr(*quoted(strata), "_rows", quota)
-    return _hold_out(df, quotas, strata, split_draw(seed, by, id_col), replicates)
+    return claims.selectExpr(*quoted(strata), "_rows", quota)
 
 
 def repeated_training_sample(
@@ -155,9 +163,9 @@ def replicate_samples(
     Each group gets ``replicates`` independent samples of every size that it can fill. Within one
     replicate, a smaller sample is the start of the larger ones.
     """
-    candidates = sample_candidates(df, id_col, sizes, replicates, seed, by)
+    candidates, lots = sample_candidates(df, id_col, sizes, replicates, seed, by)
     per_replicate = (
-        candidates.selectExpr("*", f"posexplode({lot_draws(replicates)}) AS (_place, _draw)")
+        candidates.selectExpr("*", f"posexplode({lots.draws}) AS (_place, _draw)")
         .where(f"{to_unit('_draw')} <= reach")
         .selectExpr(*quoted(df.columns), "first_replicate + _place AS replicate", "_draw", "sizes")
     )
@@ -176,8 +184,8 @@ def sample_candidates(
     replicates: int,
     seed: int,
     by: Sequence[str] = (),
-) -> DataFrame:
-    """The rows of ``in_replicate_lots`` that may be in a sample, and the ``sizes`` they fill.
+) -> tuple[DataFrame, Lots]:
+    """The dealt rows that may be in a sample, with the ``sizes`` they fill; and their lots.
 
     A sample of size n consists of the n rows with the lowest draws, and these lie within ``reach``.
     All other rows are discarded where they are read, so the sizes bound what goes on.
@@ -186,25 +194,40 @@ def sample_candidates(
     filled = f"filter({literal_array(sorted(set(sizes)), 'int')}, n -> n <= _rows) AS sizes"
     groups = aggregate(df, by, "count(*) AS _rows").selectExpr("*", filled).where("size(sizes) > 0")
     reach = f"(array_max(sizes) + {_margin('array_max(sizes)')}) / _rows AS reach"
-    rows = Lookup(groups.selectExpr("* EXCEPT (_rows)", reach), by).attach(df)
-    lots = in_replicate_lots(rows, draw(seed, "sample", [*by, id_col]), replicates)
-    return lots.where(f"{to_unit(f'array_min({lot_draws(replicates)})')} <= reach")
-
-
-def in_replicate_lots(df: DataFrame, row_draw: str, replicates: int) -> DataFrame:
-    """Each row with its ``row_draw``, once per lot of replicates from ``first_replicate`` on."""
-    require_positive(replicates=replicates)
-    lots = f"explode(sequence(0, {replicates - 1}, {DRAWS_PER_LOT})) AS first_replicate"
-    return df.selectExpr("*", f"{row_draw} AS row_draw").selectExpr("*", lots)
-
-
-def lot_draws(replicates: int) -> str:
-    """A row's draws for the replicates of its lot. They cost less to repeat than to shuffle."""
-    places = range(min(replicates, DRAWS_PER_LOT))
-    draws = array(redraw("row_draw", f"first_replicate + {place}") for place in places)
-    if replicates % len(places):
-        return f"slice({draws}, 1, {replicates} - first_replicate)"
-    return draws
+    groups = Lookup(groups.selectExpr("* EXCEPT (_rows)", reach), by)
+    lots = Lots.for_groups(groups, replicates)
+    dealt = lots.deal(groups.attach(df), draw(seed, "sample", [*by, id_col]))
+    return dealt.where(f"{to_unit(f'array_min({lots.draws})')} <= reach"), lots
+
+
+@dataclass(frozen=True)
+class Lots:
+    """Replicates in lots of ``size``, whose rows travel together. No draw depends on the size."""
+
+    replicates: int
+    size: int
+
+    @classmethod
+    def for_groups(cls, groups: Lookup, replicates: int) -> Lots:
+        """Large lots shuffle less, but few groups need small ones to give every task some work."""
+        require_positive(replicates=replicates)
+        wanted = _LOTS_PER_TASK * shuffle_partitions(groups.frame.sparkSession)
+        size = min(groups.summary.n_rows * replicates // wanted, replicates, DRAWS_PER_LOT)
+        return cls(replicates, max(size, 1))
+
+    def deal(self, df: DataFrame, row_draw: str) -> DataFrame:
+        """Each row with its ``row_draw``, once per lot, which begins at ``first_replicate``."""
+        lots = f"explode(sequence(0, {self.replicates - 1}, {self.size})) AS first_replicate"
+        return df.selectExpr("*", f"{row_draw} AS row_draw").selectExpr("*", lots)
+
+    @property
+    def draws(self) -> str:
+        """A row's draws for the replicates of its lot. They cost less to repeat than to shuffle."""
+        places = range(self.size)
+        draws = array(redraw("row_draw", f"first_replicate + {place}") for place in places)
+        if self.replicates % self.size:
+            return f"slice({draws}, 1, {self.replicates} - first_replicate)"
+        return draws
 
 
 def split_draw(seed: int, by: Sequence[str], id_col: str) -> str:

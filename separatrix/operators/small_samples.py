@@ -11,20 +11,22 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from hashlib import sha1
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, IntegerType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from separatrix.functions.arrow import extended_schema, to_tensor, to_vector
 from separatrix.functions.matrices import ClassStatistics
 from separatrix.functions.sql import aggregate, quoted
-from separatrix.operators.classifiers import KNN, RuleClassifier
+from separatrix.operators.classifiers import KNN, Classifier, FromArrays, RuleClassifier
 from separatrix.operators.examples import Examples
 from separatrix.operators.neighbours.within_cell import Cell
-from separatrix.operators.sampling import lot_draws, require_positive, training_share
+from separatrix.operators.sampling import Lots, require_positive, training_share
+from separatrix.session import shuffle_partitions
 
 # Samples are pooled only up to this many rows, and up to this many numbers in their vectors.
 MAX_POOLED_ROWS = 2_000
@@ -39,6 +41,7 @@ _RESULT = {
     "method": StringType(),
     "model": StringType(),
     "risk": DoubleType(),
+    "n_failed_folds": LongType(),
 }
 
 
@@ -59,6 +62,14 @@ class CurveDesign:
         if not 2 <= self.folds <= min(self.sizes, default=0):
             raise ValueError("there must be at least two folds, and every size must fill them")
 
+    def reshuffle(self, repeat_no: int, place: int) -> str:
+        """The key by which a later repeat reorders a sample's classes."""
+        return sha1(f"{self.seed}:{repeat_no}:{place}".encode()).hexdigest()
+
+    def reshuffle_sql(self, repeat_no: str, place: str) -> str:
+        """``reshuffle`` as an expression."""
+        return f"sha1(concat_ws(':', {self.seed}, {repeat_no}, {place}))"
+
 
 class _Samples(NamedTuple):
     """G samples of n rows, each sorted by class and within a class by its draws."""
@@ -79,29 +90,31 @@ class _Samples(NamedTuple):
 
 def max_pooled_rows(examples: Examples, models: Mapping[str, object]) -> int:
     """The largest sample that can be pooled; 0 if a model can only be fitted by Spark jobs."""
-    if all(isinstance(model, (RuleClassifier, KNN)) for model in models.values()):
-        return min(MAX_POOLED_ROWS, MAX_POOLED_VALUES // examples.width)
-    return 0
+    if not all(isinstance(model, (RuleClassifier, KNN, FromArrays)) for model in models.values()):
+        return 0
+    own_bounds = (model.max_rows for model in models.values() if isinstance(model, FromArrays))
+    return min(MAX_POOLED_ROWS, MAX_POOLED_VALUES // examples.width, *own_bounds)
 
 
 def pooled_risks(
     drawn: Examples,
-    models: Mapping[str, RuleClassifier | KNN],
+    lots: Lots,
+    models: Mapping[str, Classifier],
     methods: Sequence[str],
     design: CurveDesign,
 ) -> DataFrame:
     """The ``risk`` of each ``replicate``, ``n``, ``method`` and ``model``; null for failed fits.
 
-    The rows must have the columns of ``in_replicate_lots``, and their group's sample ``sizes``.
-    A replicate's sample of size n consists of the n rows with the lowest draws.
+    ``n_failed_folds`` counts the trials that a risk skips. The rows must be dealt into ``lots`` and
+    have their group's sample ``sizes``. A sample of size n has the n rows with the lowest draws.
     """
     by, width, classes = drawn.by, drawn.width, drawn.classes
     for model in models.values():
         model.check_classes(classes)
     keys = [*by, "first_replicate"]
-    gathered = drawn.frame.repartition(*quoted(keys))
+    gathered = drawn.frame.repartition(shuffle_partitions(drawn.frame.sparkSession), *quoted(keys))
     pools = aggregate(
-        gathered.selectExpr("*", f"{lot_draws(design.replicates)} AS draws"),
+        gathered.selectExpr("*", f"{lots.draws} AS draws"),
         keys,
         "first(sizes) AS sizes",
         "sort_array(collect_list(struct(row_id, label, features, draws))) AS pool",
@@ -113,12 +126,11 @@ def pooled_risks(
                 identity = {key: batch[key].take(sources) for key in by} | {"replicate": replicates}
                 n = pa.scalar(samples.slots.shape[1], pa.int32())
                 for method in methods:
-                    risks = _risks(samples, len(classes), models, method, design)
-                    for model, risk in risks.items():
+                    for model, risk, n_failed in _risks(samples, classes, models, method, design):
                         tags = {"n": n, "method": method, "model": model}
                         columns = {name: pa.repeat(tag, len(risk)) for name, tag in tags.items()}
                         columns["risk"] = pa.array(risk, from_pandas=True)
-                        yield pa.record_batch(identity | columns)
+                        yield pa.record_batch(identity | columns | {"n_failed_folds": n_failed})
 
     return pools.mapInArrow(measure, extended_schema(pools, by, _RESULT))
 
@@ -128,7 +140,7 @@ def _unpack(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, _Samples]]:
     """Batches of equally large samples, with the pool and the replicate that each comes from."""
     rows = batch["pool"].flatten()
-    slots = np.searchsorted(classes, to_vector(rows.field("label"))).astype(np.int16)
+    slots = np.searchsorted(classes, to_vector(rows.field("label"))).astype(np.int32)
     everything = _Samples(to_tensor(rows.field("features"), width), slots, np.arange(len(rows)))
     by_size, start = defaultdict(list), 0
     for source, length in enumerate(batch["pool"].value_lengths().to_pylist()):
@@ -148,21 +160,22 @@ def _unpack(
 
 def _risks(
     samples: _Samples,
-    n_classes: int,
-    models: Mapping[str, RuleClassifier | KNN],
+    classes: Sequence[int],
+    models: Mapping[str, Classifier],
     method: str,
     design: CurveDesign,
-) -> dict[str, np.ndarray]:
-    """Each model's mean test error over the trials that it could be fitted in, else NaN."""
+) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """Each model's mean test error over the trials it was fitted in (else NaN), and the others."""
     error_sum = {name: np.zeros(len(samples.slots)) for name in models}
-    n_fitted = {name: np.zeros(len(samples.slots)) for name in models}
+    n_fitted = {name: np.zeros(len(samples.slots), np.int64) for name in models}
+    trials = list(_test_masks(samples.slots, len(classes), method, design))
     with np.errstate(all="ignore"):  # Failed fits are computed along with the rest and masked.
-        for tested in _test_masks(samples.slots, n_classes, method, design):
+        for tested in trials:
             train, test = samples.where(~tested), samples.where(tested)
-            for name, predicted, fitted in _predict(train, test, n_classes, models):
+            for name, predicted, fitted in _predict(train, test, classes, models):
                 error_sum[name] += (predicted != test.slots).mean(axis=1) * fitted
                 n_fitted[name] += fitted
-        return {name: error_sum[name] / n_fitted[name] for name in models}
+        return [(name, error_sum[name] / n, len(trials) - n) for name, n in n_fitted.items()]
 
 
 def _test_masks(
@@ -179,21 +192,21 @@ def _test_masks(
         quotas += priority < n_train - quotas.sum(axis=1, keepdims=True)
         yield places >= np.take_along_axis(counts.cumsum(axis=1) - counts + quotas, slots, axis=1)
         return
-    shuffler = np.random.default_rng(abs(design.seed))
     for repeat_no in range(design.n_repeats):
         if repeat_no:
-            places = (slots + shuffler.random(n)).argsort(axis=1).argsort(axis=1)
+            turns = np.argsort([design.reshuffle(repeat_no, place) for place in range(n)]).argsort()
+            places = (slots + turns / n).argsort(axis=1).argsort(axis=1)
         folds = places % design.folds
         yield from (folds == fold for fold in range(design.folds))
 
 
 def _predict(
-    train: _Samples, test: _Samples, n_classes: int, models: Mapping[str, RuleClassifier | KNN]
+    train: _Samples, test: _Samples, classes: Sequence[int], models: Mapping[str, Classifier]
 ) -> Iterator[tuple[str, np.ndarray, np.ndarray | bool]]:
     """Each model's predicted class positions, and in which samples it could be fitted."""
-    n_train = train.slots.shape[1]
+    n_train, n_classes = train.slots.shape[1], len(classes)
     rules = {name: m for name, m in models.items() if isinstance(m, RuleClassifier)}
-    voters = {name: m for name, m in models.items() if name not in rules and m.quorum <= n_train}
+    voters = {name: m for name, m in models.items() if isinstance(m, KNN) and m.quorum <= n_train}
     if rules and n_train >= 2:
         statistics = ClassStatistics.of_samples(train.vectors, train.slots, n_classes)
         for name, model in rules.items():
@@ -206,6 +219,22 @@ def _predict(
         for name, voter in voters.items():
             votes = [(ballots[..., : voter.k] == slot).sum(axis=2) for slot in range(n_classes)]
             yield name, np.argmax(votes, axis=0), True
+    for name, model in models.items():
+        if isinstance(model, FromArrays) and n_train:
+            yield name, *_one_by_one(model, train, test, np.array(classes, np.int32))
+
+
+def _one_by_one(
+    model: FromArrays, train: _Samples, test: _Samples, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    predicted, fitted = np.full(test.slots.shape, -1), np.zeros(len(test.slots), bool)
+    for sample, (vectors, slots, id_ranks, queries) in enumerate(zip(*train, test.vectors)):
+        by_id = id_ranks.argsort()
+        labels = model.fit_and_predict(vectors[by_id], classes[slots[by_id]], queries)
+        if labels is not None:
+            found = np.searchsorted(classes[:-1], labels)
+            predicted[sample], fitted[sample] = np.where(classes[found] == labels, found, -1), True
+    return predicted, fitted
 
 
 def _nearest_slots(

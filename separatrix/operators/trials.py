@@ -26,7 +26,7 @@ from separatrix.operators.classifiers.knn import count_votes, neighbour_counts,
 from separatrix.operators.examples import Examples
 from separatrix.operators.moments import Moments, class_moments
 from separatrix.operators.neighbours import neighbour_labels
-from separatrix.operators.neighbours.across_trials import MAX_TRIALS, tallies_across_trials
+from separatrix.operators.neighbours.across_trials import fits_a_ballot, tallies_across_trials
 from separatrix.operators.results import union_all, union_tagged
 from separatrix.operators.sampling import repeated_stratified_split, stratified_kfold
 from separatrix.session import side_by_side
@@ -58,7 +58,9 @@ class Trials:
         frame = repeated_stratified_split(
             examples.labelled().frame, "label", "row_id", replicates, test_size, seed, examples.by
         )
-        return cls(examples.with_frame(frame).materialized(), replicates, False, 1 - test_size)
+        rows = examples.with_frame(frame)
+        stored = rows.spread() if replicates > 1 else rows.materialized()
+        return cls(stored, replicates, False, 1 - test_size)
 
     @classmethod
     def kfold(cls, examples: Examples, folds: int = 5, seed: int = 42) -> Trials:
@@ -111,7 +113,8 @@ def predict_held_out(trials: Trials, models: Models, outputs: Sequence[str] = OU
         return fit_rules(rules, train, trials.training_moments()).predict_each(test, outputs)
 
     def by_votes() -> DataFrame:
-        tallies = _held_out_tallies(trials, neighbour_counts(voters))
+        slack = min(voter.slack for voter in voters.values())
+        tallies = _held_out_tallies(trials, neighbour_counts(voters), slack)
         return verdicts(tallies, voters, train.classes, outputs)
 
     def on_its_own(name: str, model: Classifier | Estimator) -> DataFrame:
@@ -129,9 +132,9 @@ def _by_trial(rows: DataFrame, tested: bool) -> DataFrame:
     return every_trial.where(f"_tested = {tested}").drop("_tested")
 
 
-def _held_out_tallies(trials: Trials, ks: Sequence[int]) -> DataFrame:
+def _held_out_tallies(trials: Trials, ks: Sequence[int], slack: float) -> DataFrame:
     """The ``tallies`` of each test row's nearest training rows in each of its trials."""
-    train = trials.train()
-    if trials.training_share is None or not 1 < trials.count <= MAX_TRIALS:
-        return count_votes(neighbour_labels(train, trials.test(), max(ks)), ks, train.classes)
-    return tallies_across_trials(trials.examples, train, trials.count, trials.training_share, ks)
+    train, share = trials.train(), trials.training_share
+    if share is not None and trials.count > 1 and fits_a_ballot(trials.count, len(train.classes)):
+        return tallies_across_trials(trials.examples, train, trials.count, share, ks, slack)
+    return count_votes(neighbour_labels(train, trials.test(), max(ks), slack), ks, train.classes)

@@ -1,7 +1,7 @@
 """Comparing classifiers on rows that they have not seen: hold-out and cross-validation.
 
-``models`` maps names to classifiers of this library or to ``pyspark.ml`` estimators. All models
-share their splits and folds, so the differences between them are paired.
+``models`` maps names to classifiers of this library, to your own wrapped in ``FromArrays``, or to
+``pyspark.ml`` estimators. All share their splits and folds, so their differences are paired.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from separatrix.operators.metrics import evaluate, require_known_metrics
 from separatrix.operators.moments import class_moments, moments_of_other_segments
 from separatrix.operators.results import mark_best, risk_summary, union_all
 from separatrix.operators.sampling import (
-    in_replicate_lots,
+    Lots,
     repeated_stratified_kfold,
     split_draw,
     training_rows,
@@ -137,10 +137,11 @@ def split_risks(
     if groups.summary.any_small:
         sized = groups.attach(rows)
         small = sized.where(is_small).selectExpr("* EXCEPT (_rows)", "array(int(_rows)) AS sizes")
-        drawn = in_replicate_lots(small, split_draw(seed, by, "row_id"), replicates)
+        lots = Lots.for_groups(groups, replicates)
+        drawn = lots.deal(small, split_draw(seed, by, "row_id"))
         design = CurveDesign(replicates=replicates, test_size=test_size)
         n_test = f"n - {training_rows('n', test_size)} AS n_test"
-        risks = pooled_risks(examples.with_frame(drawn), models, ["holdout"], design)
+        risks = pooled_risks(examples.with_frame(drawn), lots, models, ["holdout"], design)
         parts.append(risks.selectExpr(*quoted(by), "model", "replicate AS trial", n_test, "risk"))
         rows = sized.where(f"NOT {is_small}").drop("_rows")
     if not groups.summary.all_small:

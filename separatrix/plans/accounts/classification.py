@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from separatrix.operators.classifiers import KNN, base, fit_rules
 from separatrix.operators.classifiers.knn import neighbour_labels, vote
 from separatrix.operators.neighbours import nearest_neighbours
-from separatrix.plans.accounts.inputs import GAUSSIAN_MODELS, read_accounts
+from separatrix.plans.accounts.inputs import GAUSSIAN_MODELS, read_accounts, read_profiles
 
 _ACCOUNT_ID = "row_id AS account_id"
-_CONFIDENCE = "array_max(probability) AS probability"
 
 
 def gaussian_nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def class_probabilities(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 def knn_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each account's nearest labelled accounts, as the evidence behind its classification."""
-    accounts = read_accounts(spark, data_dir)
+    accounts = read_profiles(spark, data_dir)
     found = nearest_neighbours(accounts.labelled(), accounts.unlabelled(), k)
     return found.selectExpr(_ACCOUNT_ID, "posexplode(neighbours) AS (place, neighbour)").selectExpr(
         "account_id",
@@ -54,17 +53,17 @@ def knn_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def knn_classify(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The plan that most of an account's exact nearest neighbours have."""
-    accounts = read_accounts(spark, data_dir)
+    accounts = read_profiles(spark, data_dir)
     labels = neighbour_labels(accounts.labelled(), accounts.unlabelled(), k)
-    voted = vote(labels, {"knn": KNN(k)}, accounts.classes, ["prediction", "votes", "probability"])
-    return voted.selectExpr(_ACCOUNT_ID, "prediction", "votes", _CONFIDENCE)
+    voted = vote(labels, {"knn": KNN(k)}, accounts.classes, ["prediction", "votes", "share"])
+    return voted.selectExpr(_ACCOUNT_ID, "prediction", "votes", "share AS probability")
 
 
 def approx_knn_classify(
     spark: SparkSession, data_dir: str, k: int = 5, slack: float = 1.0
 ) -> DataFrame:
     """As ``knn_classify``, but skipping regions that could improve a neighbour only a little."""
-    accounts = read_accounts(spark, data_dir)
+    accounts = read_profiles(spark, data_dir)
     found = nearest_neighbours(accounts.labelled(), accounts.unlabelled(), k, slack=slack)
     lists = found.selectExpr(
         _ACCOUNT_ID, "neighbours.row_id AS neighbour_ids", "neighbours.label AS labels"
@@ -74,5 +73,5 @@ def approx_knn_classify(
 
 def _classify(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     accounts = read_accounts(spark, data_dir)
-    predictions = GAUSSIAN_MODELS[model].fit(accounts).predict(accounts.unlabelled())
-    return predictions.selectExpr(_ACCOUNT_ID, "prediction", _CONFIDENCE)
+    rows = GAUSSIAN_MODELS[model].fit(accounts).predict(accounts.unlabelled())
+    return rows.selectExpr(_ACCOUNT_ID, "prediction", "array_max(probability) AS probability")

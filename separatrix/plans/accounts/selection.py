@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from separatrix.functions.sql import literal_array
 from separatrix.operators import curves, sampling
 from separatrix.operators.classifiers import KNN, QDA
 from separatrix.operators.results import mark_best
@@ -36,12 +37,17 @@ def qda_shrinkage_sweep(
     percentages: Sequence[int] = (0, 1, 10, 50, 90),
     seed: int = 42,
 ) -> DataFrame:
-    """The cross-validated risk of QDA at each shrinkage, all from the same moments."""
+    """The cross-validated risk of QDA at each shrinkage, all from the same moments.
+
+    If no plan has enough accounts, every fold of every setting counts as failed.
+    """
     models = {str(pct): QDA(shrinkage=pct / 100, min_eigenvalue=1e-9) for pct in percentages}
-    risks = cv_risk(read_accounts(spark, data_dir, FOLDS), models, FOLDS, seed=seed).selectExpr(
+    risks = cv_risk(read_accounts(spark, data_dir, FOLDS), models, FOLDS, seed=seed)
+    settings = spark.sql(f"SELECT explode({literal_array(models, 'string')}) AS model")
+    risks = settings.join(risks, "model", "left").selectExpr(
         "int(model) AS shrinkage_pct",
-        "n_rows",
-        "int(n_failed) AS n_failed",
+        "coalesce(n_rows, 0) AS n_rows",
+        f"int(coalesce(n_failed, {FOLDS})) AS n_failed",
         "mean_risk",
         "std_risk",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from separatrix.functions.sql import literal_array, project
+from separatrix.functions.sql import array, literal_array, project
 from separatrix.operators import encoding, imputation, preparation, sampling
 from separatrix.operators.categories import Categories
 from separatrix.operators.preparation import Preparation
@@ -24,14 +24,39 @@ def campaign_prepare(
     return store.write("prepared", fitted.transform(contacts, ["contact_id"]))
 
 
+def campaign_flat_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 11
+) -> DataFrame:
+    """Publish ``flat_table``: the model-ready contacts with a named column for every feature.
+
+    ``indicator_names`` pairs each indicator's name with its column's, which differs where two names
+    differ only in case. The stored table is returned in a form of fixed width: its indicators are
+    counted in ``n_indicators``, and those that hold 1 are named in ``indicators``.
+    """
+    store = TableStore.open(spark, output_dir, "campaign_flat_table")
+    contacts = read_contacts(spark, data_dir)
+    fitted = publish_preparation(contacts, store, seed)
+    flat = store.write("flat_table", fitted.flatten(contacts, ["contact_id"]))
+
+    names = fitted.encoder.names
+    plain = flat.columns[: len(flat.columns) - len(names)]
+    original, stored = (literal_array(n, "string") for n in (names, flat.columns[len(plain) :]))
+    pairs = f"inline(arrays_zip({original}, {stored})) AS (original_name, stored_name)"
+    store.write("indicator_names", spark.sql(f"SELECT {pairs}"))
+
+    numbered = [f"_indicator{position}" for position in range(len(names))]
+    cells = f"CAST({array(numbered)} AS array<int>)"
+    ones = f"array_compact(zip_with({original}, {cells}, (name, cell) -> IF(cell = 1, name, NULL)))"
+    summary = f"{len(numbered)} AS n_indicators", f"{ones} AS indicators"
+    return flat.toDF(*plain, *numbered).selectExpr(*plain, *summary)
+
+
 def publish_preparation(calls: DataFrame, store: TableStore, seed: int) -> Preparation:
     """Learn the preparation of some calls, and publish ``quarantine`` and ``feature_names``."""
 
     def learn() -> Preparation:
         fitted = Preparation.fit(calls, CAMPAIGN, seed)
-        names = literal_array(fitted.feature_names, "string")
-        listing = f"SELECT posexplode({names}) AS (feature_index, feature)"
-        store.stage("feature_names", lambda: store.spark.sql(listing))
+        store.stage("feature_names", fitted.feature_table)
         return fitted
 
     def set_aside() -> None:
@@ -71,10 +96,9 @@ def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The circumstances of each call as named 0/1 columns, for tools that want a flat table."""
-    columns = ["contact", "contact_month", "day_of_week", "poutcome"]
-    circumstances = project(read_contacts(spark, data_dir), "contact_id", *columns)
-    return encoding.one_hot(circumstances, columns)
+    """The nominal answers of each call as named 0/1 columns. A withheld answer gives zeros."""
+    answers = project(read_contacts(spark, data_dir), "contact_id", *CAMPAIGN.nominals)
+    return encoding.one_hot(answers, CAMPAIGN.nominals)
 
 
 def binary_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,12 @@ from separatrix.operators.examples import Examples, unusable_rows
 from separatrix.operators.ordered import first_rows
 from separatrix.operators.preparation import Preparation
 from separatrix.plans.contacts.inputs import CAMPAIGN, NUMBERS, numeric_examples, read_contacts
-from separatrix.session import collect_at_most, materialize
+from separatrix.session import materialize
 from separatrix.sources.keyed_table import KeyedTable
 from separatrix.sources.store import TableStore
 from separatrix.sources.tables import read_table
 
 VERSION_KEYS = ("lead_id", "revision")
-MAX_WEEKS = 10_000
 
 
 def returning_takers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def one_hot_encode_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = OneHotEncoder(categories, CAMPAIGN.nominals)
     leads = read_table(spark, data_dir, "campaign_leads")
     versions = project(leads, *VERSION_KEYS, *CAMPAIGN.nominals).distinct()
-    return versions.selectExpr(
+    return encoder.locate(versions).selectExpr(
         *VERSION_KEYS, f"{encoder.vector()} AS indicators", f"{encoder.unseen()} AS n_unseen"
     )
 
@@ -98,7 +97,7 @@ def lead_scores_upsert(
     # Filed by week once, the feed need not be scanned again for every batch.
     weekly = leads.selectExpr(*VERSION_KEYS, *NUMBERS, "trunc(date(arrived_at), 'week') AS week")
     arrivals = store.write("arrivals", weekly, partition_by=["week"])
-    for (week,) in sorted(collect_at_most(arrivals.select("week").distinct(), MAX_WEEKS, "weeks")):
+    for (week,) in sorted(arrivals.select("week").distinct().collect()):
         table.upsert(_score_batch(arrivals.where(f"week = DATE '{week}'"), model))
     return table.compact()
 

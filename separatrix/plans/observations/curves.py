@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from separatrix.functions.sql import project
 from separatrix.operators import curves
 from separatrix.operators.bayes import excess_risk
+from separatrix.operators.classifiers import FromArrays
 from separatrix.operators.curves import DEFAULT_DESIGN, METHODS
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import join_on
 from separatrix.operators.results import sort_results
 from separatrix.operators.small_samples import CurveDesign
+from separatrix.operators.trials import Models
+from separatrix.operators.validation import RISK_MODELS
 from separatrix.plans.observations.benchmarks import bayes_risk_by_scenario
+from separatrix.plans.observations.centroid import NearestMean
 from separatrix.plans.observations.inputs import by_cohort, by_scenario, read_scenarios
 from separatrix.session import materialize, side_by_side
 from separatrix.sources.store import TableStore
@@ -88,6 +92,30 @@ def risk_curves_by_cohort(
     return store.write("cohort_curves", sort_results(table, ["cohort_id", "method", "model", "n"]))
 
 
+def custom_classifier_risk_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: CurveDesign = DEFAULT_DESIGN,
+) -> DataFrame:
+    """Publish ``cv_risk_curves`` for a home-made classifier beside three built-in ones."""
+    models = {name: RISK_MODELS[name] for name in ("naive_bayes", "lda", "qda")}
+    models["nearest_centroid"] = FromArrays(NearestMean(min_class_rows=5))
+    store = TableStore.open(spark, output_dir, "custom_classifier_risk_curve")
+    return publish_cv_curves(by_scenario(spark, data_dir), models, store, design)
+
+
+def publish_cv_curves(
+    examples: Examples, models: Models, store: TableStore, design: CurveDesign = DEFAULT_DESIGN
+) -> DataFrame:
+    """Publish ``cv_risk_curves``: any named classifiers' cross-validated error by sample size.
+
+    A fold in which a model fails or raises is skipped for that model, and counted.
+    """
+    curve = materialize(curves.cv_learning_curve(examples, models, design).drop("n_failed"))
+    return store.write("cv_risk_curves", sort_results(curve, [*examples.by, "model", "n"]))
+
+
 def _measure(
     spark: SparkSession, data_dir: str, study: Callable[[Examples], DataFrame]
 ) -> list[DataFrame]:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from separatrix.operators.classifiers import LDA, QDA, Classifier, GaussianNB, MinErrorFisher
 from separatrix.operators.classifiers.knn import neighbour_labels, vote
 from separatrix.operators.examples import Examples
+from separatrix.operators.selection import BestModels
 from separatrix.operators.validation import NEIGHBOUR_COUNTS, knn_models
 from separatrix.plans.observations.inputs import by_cohort, by_scenario
+from separatrix.sources.store import TableStore
 
 
 def gaussian_nb_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,35 @@ def fisher_min_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classify_with_best_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Run ``choose_cohort_models`` and ``classify_observations``, which share only a folder."""
+    folder = TableStore.open(spark, output_dir, "cohort_models").folder
+    choose_cohort_models(spark, data_dir, folder, seed=seed)
+    return classify_observations(spark, data_dir, folder, folder)
+
+
+def choose_cohort_models(
+    spark: SparkSession, data_dir: str, model_dir: str, folds: int = 5, seed: int = 42
+) -> None:
+    """Publish each cohort's risks and winner as ``choices``, and save the ``winners`` refitted."""
+    best = BestModels.fit(by_cohort(spark, data_dir), folds=folds, seed=seed)
+    store = TableStore(spark, model_dir)
+    store.write("choices", best.choices())
+    best.save(store, "winners")
+
+
+def classify_observations(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish ``classified``: each unlabelled observation under its cohort's saved winner."""
+    best = BestModels.load(TableStore(spark, model_dir), "winners")
+    rows = best.predict(by_cohort(spark, data_dir).unlabelled())
+    rows = rows.selectExpr("row_id AS obs_id", "cohort_id", "cv_risks", "model", "prediction")
+    return TableStore.open(spark, output_dir, "classified_observations").write("classified", rows)
+
+
 def _classify(observations: Examples, classifier: Classifier) -> DataFrame:
     rows = classifier.fit(observations).predict(observations.unlabelled())
     return rows.selectExpr("row_id AS obs_id", *observations.by, "score AS log_odds", "prediction")

@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from separatrix.operators.classifiers import Fisher
 from separatrix.operators.moments import class_moments
 from separatrix.plans.observations.inputs import as_examples
-from separatrix.session import collect_at_most, materialize
+from separatrix.session import materialize
 from separatrix.sources.store import TableStore
 from separatrix.sources.tables import read_table
 
-MAX_MONTHS = 10_000
-
 _MODEL_COLUMNS = (
     "scenario_id bigint, month_start date, n0 bigint, n1 bigint, w1 double, w2 double,"
     " midpoint double"
@@ -25,15 +23,18 @@ _MODEL_COLUMNS = (
 def incremental_model_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply every month of loads that is not applied yet, and return all model versions."""
+    """Apply every month of loads that is not applied yet, and return all model versions.
+
+    The last run may have fallen in the middle of its latest month, so that month is applied again.
+    """
     store = TableStore.open(spark, output_dir, "incremental_model_refresh")
     observations = read_table(spark, data_dir, "observations")
     applied = _applied_months(store)
     fresh = observations
     if applied:
-        fresh = observations.where(f"loaded_on >= add_months(DATE '{applied[-1]}', 1)")
+        fresh = observations.where(f"loaded_on >= DATE '{applied[-1]}'")
     months = fresh.selectExpr("trunc(loaded_on, 'month')").distinct()
-    for (month,) in sorted(collect_at_most(months, MAX_MONTHS, "months of loads")):
+    for (month,) in sorted(months.collect()):
         apply_month(observations, month, store)
     return store.read_parts("models", _MODEL_COLUMNS)
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import atexit
+import json
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -71,12 +73,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a frame that must be small. A larger one is an error and is never cut short."""
-    rows = df.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return rows
+def materialize_measured(df: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Row]:
+    """Materialize a frame, and take counts and flags of it in the same job."""
+    observed = df.observe("measures", *map(F.expr, measures))
+    stored = materialize(observed)
+    # An Observation would wait for a listener event, which a busy session is free to drop.
+    found = observed._jdf.queryExecution().observedMetrics().get("measures")
+    if found.isEmpty():  # A plan that turns out to be empty is pruned, observer and all.
+        return stored, stored.selectExpr(*measures).first()
+    return stored, Row(**json.loads(found.get().json()))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Materialize a frame, and deal it out anew if its partitions would leave most cores idle."""
+    stored, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    if 2 * stored.rdd.getNumPartitions() >= cores:
+        return stored
+    return materialize(stored.repartition(cores))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

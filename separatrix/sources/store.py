@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from separatrix.session import shared_folder
 
+RESULTS_FOLDER_SETTING = "spark.separatrix.resultsDir"
+
 _VERSION = re.compile(r"v\d{6}")
 
 
@@ -34,8 +36,14 @@ class TableStore:
     def open(
         cls, spark: SparkSession, folder: str | None, job: str, resume: bool = False
     ) -> TableStore:
-        """The store at ``folder``, or else a new one for ``job`` in the session's shared folder."""
-        return cls(spark, folder or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}", resume)
+        """The store at ``folder``, or else a new one for ``job`` in the session's results folder.
+
+        Without ``RESULTS_FOLDER_SETTING``, that is the shared folder of intermediate results.
+        """
+        if not folder:
+            results = spark.conf.get(RESULTS_FOLDER_SETTING, None) or shared_folder(spark)
+            folder = f"{results}/{job}-{uuid.uuid4().hex}"
+        return cls(spark, folder, resume)
 
     def has(self, table: str) -> bool:
         """Whether a complete version of the table exists."""

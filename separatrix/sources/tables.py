@@ -31,18 +31,19 @@ CALL_FIELDS = {
 LEAD_FIELDS = {name: kind for name, kind in CALL_FIELDS.items() if name not in ("duration", "y")}
 
 
-def _declare(fields: dict[str, str]) -> str:
+def declare(fields: dict[str, str]) -> str:
+    """Names and types as the text of a schema."""
     return ", ".join(f"{name} {kind}" for name, kind in fields.items())
 
 
 # Timestamps hold UTC without a zone, so days and weeks do not depend on the session's time zone.
 SCHEMAS = {
     "campaign_contacts": (
-        f"contact_id bigint, branch_id bigint, contacted_at timestamp_ntz, {_declare(CALL_FIELDS)}"
+        f"contact_id bigint, branch_id bigint, contacted_at timestamp_ntz, {declare(CALL_FIELDS)}"
     ),
     "campaign_leads": (
         "lead_id bigint, revision int, updated_at timestamp_ntz, arrived_at timestamp_ntz, "
-        + _declare(LEAD_FIELDS)
+        + declare(LEAD_FIELDS)
     ),
     "contact_export_lines": (
         "file_name string, line_no bigint, received_at timestamp_ntz, raw_line string"

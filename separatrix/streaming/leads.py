@@ -22,26 +22,18 @@ _SCORE_COLUMNS = "lead_id bigint, revision int, score double, prediction int"
 
 
 def stream_sentinel_rate(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    max_disorder: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``daily_missing`` current: each day's withheld and missing answers per column."""
     store = TableStore.open(spark, output_dir, "stream_sentinel_rate")
     columns = ["date(updated_at) AS event_date", *CAMPAIGN.texts]
-    versions = _versions(spark, data_dir, columns, max_disorder)
+    versions = _versions(spark, data_dir, columns)
     totals = missing_counts(versions, CAMPAIGN.texts, by=["event_date"])
     return keep_current(totals, store, "daily_missing", ["event_date", "column_name"], every)
 
 
 def stream_score_leads(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    max_disorder: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append each version's Fisher score to ``scores``, or the version to ``quarantine``.
 
@@ -61,13 +53,10 @@ def stream_score_leads(
         store.write(f"scores/{batch}", project(model.predict(usable), *schema.names))
         store.write(f"quarantine/{batch}", unusable_rows(versions, NUMBERS))
 
-    run_stream(_versions(spark, data_dir, NUMBERS, max_disorder), store, publish, every)
+    run_stream(_versions(spark, data_dir, NUMBERS), store, publish, every)
     return store.read_parts("scores", schema)
 
 
-def _versions(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], max_disorder: str | None
-) -> DataFrame:
+def _versions(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     feed = stream_table(spark, data_dir, "campaign_leads")
-    versions = feed.selectExpr(*VERSION_KEYS, "arrived_at", *columns)
-    return without_copies(versions, VERSION_KEYS, max_disorder)
+    return without_copies(feed.selectExpr(*VERSION_KEYS, *columns), VERSION_KEYS)

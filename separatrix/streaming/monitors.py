@@ -4,51 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from separatrix.functions.sql import aggregate, array, struct
 from separatrix.operators.metrics import confusion_counts, with_binary_metrics
-from separatrix.operators.moments import class_moments
 from separatrix.plans.observations.inputs import as_examples
 from separatrix.plans.scores.inputs import DAY, DECISION, IS_DECIDED
 from separatrix.sources.store import TableStore
 from separatrix.sources.tables import stream_table
 from separatrix.streaming.runner import keep_current, without_copies
 
+_CLASS_MEASURES = {
+    "mean_x1": "avg(features[0])",
+    "mean_x2": "avg(features[1])",
+    "var_x1": "var_samp(features[0])",
+    "var_x2": "var_samp(features[1])",
+    "cov_x1_x2": "covar_samp(features[0], features[1])",
+}
+
 
 def stream_class_moments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep ``class_statistics`` current, and return them with each class's prior in its cohort."""
+    """Keep ``class_statistics`` current: each class's size, prior, means and covariances.
+
+    A cohort's classes share one row of state, so a new observation republishes both priors.
+    """
     store = TableStore.open(spark, output_dir, "stream_class_moments")
-    observations = as_examples(stream_table(spark, data_dir, "observations"), "cohort_id")
-    measures = {
-        "mean_x1": "mean[0]",
-        "mean_x2": "mean[1]",
-        "var_x1": "try_divide(m2[0], n_rows - 1)",
-        "var_x2": "try_divide(m2[3], n_rows - 1)",
-        "cov_x1_x2": "try_divide(m2[1], n_rows - 1)",
-    }
-    keys = ["cohort_id", "label"]
-    totals = class_moments(observations).frame.selectExpr(
-        *keys, "n_rows", *(f"{text} AS {name}" for name, text in measures.items())
-    )
-    current = keep_current(totals, store, "class_statistics", keys, every)
-    prior = "n_rows / sum(n_rows) OVER (PARTITION BY cohort_id) AS prior"
-    return current.selectExpr(*keys, "n_rows", prior, *measures)
+    rows = as_examples(stream_table(spark, data_dir, "observations"), "cohort_id").labelled()
+
+    def of_class(label: int) -> str:
+        measures = {"n_rows": "count(*)"} | _CLASS_MEASURES
+        own = {name: f"{text} FILTER (WHERE label = {label})" for name, text in measures.items()}
+        return struct(label=str(label), **own)
+
+    classes = f"{array(map(of_class, rows.classes))} AS classes"
+    cohorts = aggregate(rows.frame, rows.by, "count(*) AS n_cohort", classes)
+    present = cohorts.selectExpr("*", "inline(classes)").where("n_rows > 0")
+    keys, prior = ["cohort_id", "label"], "n_rows / n_cohort AS prior"
+    totals = present.selectExpr(*keys, "n_rows", "n_cohort", prior, *_CLASS_MEASURES)
+    return keep_current(totals, store, "class_statistics", keys, every, "n_cohort").drop("n_cohort")
 
 
 def stream_daily_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    max_disorder: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``daily_metrics`` current: each model's confusion counts, accuracy and F1 per day."""
     store = TableStore.open(spark, output_dir, "stream_daily_metrics")
     log = stream_table(spark, data_dir, "score_log").where(IS_DECIDED)
-    decisions = log.selectExpr(
-        "score_id", "arrived_at", "model", DAY, "label", f"{DECISION} AS prediction"
-    )
-    events = without_copies(decisions, ["score_id"], max_disorder)
+    decisions = log.selectExpr("score_id", "model", DAY, "label", f"{DECISION} AS prediction")
+    events = without_copies(decisions, ["score_id"])
     keys = ["model", "event_date"]
     totals = with_binary_metrics(confusion_counts(events, keys), ["accuracy", "f1_weighted"])
     return keep_current(totals, store, "daily_metrics", keys, every).drop("n_rows")

@@ -22,21 +22,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A watermark needs an instant. A plain cast would read the UTC time in the session's zone.
-_ARRIVAL_INSTANT = "timestamp_seconds(bigint(arrived_at - TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
 
-
-def without_copies(
-    stream: DataFrame, keys: Sequence[str], max_disorder: str | None = None
-) -> DataFrame:
-    """Each row once, however late or often it comes, and without its first arrival ``arrived_at``.
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, however late or often it comes. Every key is remembered.
 
     Rows with equal keys must be copies. Spark shuffles every copy to the task that holds its key's
     state. Thinning each Arrow batch beforehand keeps an endlessly repeated row from swamping it.
-
-    By default every key is remembered. ``max_disorder``, an interval like "2 days", states that a
-    row is always read before those that arrived so much later. Any older row is then known to be a
-    copy, so the state holds only the keys of that interval.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,16 +36,7 @@ def without_copies(
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
             yield batch.take(contiguous(firsts["_place_min"]))
 
-    if max_disorder is None:
-        rows = stream.drop("arrived_at")
-        return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
-    return (
-        stream.mapInArrow(thin_out, stream.schema)
-        .selectExpr("* EXCEPT (arrived_at)", f"{_ARRIVAL_INSTANT} AS _arrival")
-        .withWatermark("_arrival", max_disorder)
-        .dropDuplicates([*keys, "_arrival"])
-        .drop("_arrival")
-    )
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
 def run_stream(
@@ -83,13 +65,18 @@ def run_stream(
 
 
 def keep_current(
-    totals: DataFrame, store: TableStore, name: str, keys: Sequence[str], every: str | None = None
+    totals: DataFrame,
+    store: TableStore,
+    name: str,
+    keys: Sequence[str],
+    every: str | None = None,
+    version: str = "n_rows",
 ) -> DataFrame:
     """Upsert a streaming aggregation into a stored table after each batch, and return that table.
 
-    A group's ``n_rows`` only ever grows, so it tells the newest version of the group's row.
+    ``version`` is a count that grows whenever a row changes, and so tells its newest form.
     """
-    table = KeyedTable(store, name, totals.schema, keys, version="n_rows")
+    table = KeyedTable(store, name, totals.schema, keys, version)
     run_stream(totals, store, lambda changed, _: table.upsert(changed), every)
     return table.read()
 

@@ -56,7 +56,9 @@ def pooled(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def is_singular(matrix: np.ndarray) -> bool:
-    return np.linalg.det(matrix) <= 1e-9 * np.prod(np.diag(matrix))
+    """Whether the other features explain all but a billionth of some feature's variance."""
+    minors = [np.delete(np.delete(matrix, j, 0), j, 1) for j in range(len(matrix))]
+    return (np.linalg.det(matrix) <= 1e-9 * np.diag(matrix) * np.linalg.det(minors)).any()
 
 
 def log_density(x: np.ndarray, centre: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -248,6 +250,27 @@ def training_quotas(labels: pd.Series) -> dict:
     return quotas
 
 
+def split_in_draw_order(sample: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The sides of a sample that is sorted by class and draw. Training rows follow their ids."""
+    trains = sample.groupby("label").cumcount() < sample.label.map(training_quotas(sample.label))
+    return sample[trains].sort_values("row_id"), sample[~trains]
+
+
+def sample_holdout_risk(classifier: Callable, sample: pd.DataFrame) -> float | None:
+    return risk(classifier, *split_in_draw_order(sample))
+
+
+def sample_cv_risk(
+    classifier: Callable, sample: pd.DataFrame, fold_risk: Callable = risk
+) -> float | None:
+    fold = np.arange(len(sample)) % 5
+    risks = [fold_risk(classifier, sample[fold != f], sample[fold == f]) for f in range(5)]
+    return summary(risks)["mean_risk"]
+
+
+SAMPLE_RISKS = {"holdout": sample_holdout_risk, "cv": sample_cv_risk}
+
+
 def assert_exact_split(rows: pd.DataFrame) -> None:
     assert set(rows.side) <= {"train", "test"}
     assert Counter(rows.label[rows.side == "train"]) == Counter(training_quotas(rows.label))

@@ -1,15 +1,18 @@
 """The jobs on wide vectors with several classes, against direct computation."""
 
 from functools import partial
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from separatrix import repeated_stratified_kfold, stratified_split
+from separatrix import CurveDesign, repeated_stratified_kfold, replicate_samples, stratified_split
 from separatrix.operators.neighbours.search import CELL_ROWS_SETTING
 from separatrix.plans.accounts import classification, parameters, selection
 from tests import brute
 from tests.compare import assert_same, fetch
+from tests.tables import Tables, add_file
 
 MODELS = {name: brute.COMPARED[name] for name in ("naive_bayes", "lda", "qda", "knn")}
 
@@ -148,15 +151,56 @@ def test_shrinkage_sweep(spark, tables, accounts):
     assert_same(selection.qda_shrinkage_sweep(spark, tables.dir), expected)
 
 
-def test_many_neighbours_need_many_labelled_accounts(spark, tables):
-    curve = fetch(selection.knn_learning_curve(spark, tables.dir))
-    risks = curve.pivot(index="k", columns="n", values="mean_risk")
+def test_shrinkage_sweep_lists_every_setting_without_a_common_class(spark, small_tables, tmp_path):
+    few = add_file(tmp_path, "account_vectors", small_tables.arrow("account_vectors")[:4])
+    rows = sorted(selection.qda_shrinkage_sweep(spark, few.dir).collect())
+    assert rows == [(percent, 0, 5, None, None, False) for percent in (0, 1, 10, 50, 90)]
+
+
+def test_over_a_thousand_classes(spark, data_root, tmp_path):
+    table = Tables(data_root / "sf0.01").arrow("account_vectors")[:2000]
+    labels = table["label"].to_pandas()
+    labels[labels.dropna().index[:1100]] = range(100, 1200)
+    labels[labels.index[labels.isna()][20:]] = 1
+    table = table.drop("label").append_column("label", pa.array(labels, pa.int32()))
+    tables = add_file(tmp_path, "account_vectors", table)
+    rows = tables.accounts()
+    accounts = rows[rows.label.notna()].astype({"label": int}), rows[rows.label.isna()]
+    test_probabilities_of_all_classes_under_all_models(spark, tables, accounts)
+    test_discriminant_predictions(spark, tables, accounts, classification.lda_predict, "lda")
+    test_neighbour_votes(spark, tables, accounts)
+    assert parameters.lda_fit(spark, tables.dir).count() == 24 * accounts[0].label.nunique()
+
+
+@pytest.fixture
+def samples(spark, accounts):
+    """The samples behind the learning curves, by size, each sorted by class and draw."""
+    rows, ids = in_common_classes(spark, accounts[0])
+    drawn = fetch(replicate_samples(ids, "account_id", CurveDesign().sizes)).merge(rows)
+    drawn = drawn.rename(columns={"account_id": "row_id"}).sort_values(["label", "draw_no"])
+    return {n: [own for _, own in sized.groupby("replicate")] for n, sized in drawn.groupby("n")}
+
+
+def error(classifier, train, test):
+    return np.mean(brute.apply(classifier, train, test).prediction != test.label)
+
+
+def test_many_neighbours_need_many_labelled_accounts(spark, tables, samples):
+    curve = selection.knn_learning_curve(spark, tables.dir)
+    risks = fetch(curve).pivot(index="k", columns="n", values="mean_risk")
     assert list(risks.index) == [1, 3, 5, 11, 21]
     assert (risks[200] < risks[50]).all() and risks[50].idxmax() == 21
+    for k, n in product(risks.index, (50, 200)):
+        sides = map(brute.split_in_draw_order, samples[n])
+        errors = [error(partial(brute.knn, k=k), train, test) for train, test in sides]
+        assert risks[n][k] == pytest.approx(np.mean(errors))
 
 
-def test_more_labelled_accounts_lower_the_cross_validated_error(spark, tables):
+def test_more_labelled_accounts_lower_the_cross_validated_error(spark, tables, samples):
     curve = fetch(selection.cv_learning_curve(spark, tables.dir))
     risks = curve.pivot(index="model", columns="n", values="mean_risk")
     assert not curve.n_failed.any()
     assert (risks[200] < risks[50]).all()
+    for model, n in product(risks.index, (50, 200)):
+        errors = [brute.sample_cv_risk(MODELS[model], sample, error) for sample in samples[n]]
+        assert risks[n][model] == pytest.approx(np.mean(errors))

@@ -73,9 +73,33 @@ def test_imputation_keeps_the_distribution_of_known_answers(spark, tables):
 
 
 def test_flat_indicators_match_pandas(spark, tables):
-    rows = tables.pandas("campaign_contacts")[["contact_id", *NOMINALS[2:]]]
-    expected = pd.get_dummies(rows, drop_first=True, dtype=int)
-    assert_same(preparation.one_hot(spark, tables.dir), expected)
+    rows = tables.pandas("campaign_contacts")[["contact_id", *NOMINALS]]
+    expected = pd.get_dummies(rows.mask(rows == "unknown"), drop_first=True, dtype=int)
+    result = preparation.one_hot(spark, tables.dir)
+    assert [name.rstrip("_") for name in result.columns] == [name.rstrip("_") for name in expected]
+    assert_same(result.toDF(*expected), expected)
+
+
+def test_flat_table_names_every_entry_of_the_prepared_vectors(spark, tables, tmp_path):
+    result = preparation.campaign_flat_table(spark, tables.dir, str(tmp_path))
+    kept = codable(tables.pandas("campaign_contacts"))
+    levels = {name: sorted(set(kept[name].dropna()) - {"unknown"})[1:] for name in NOMINALS}
+    names = np.array([f"{name}_{level}" for name in NOMINALS for level in levels[name]], object)
+    prepared = fetch(preparation.prepare_table(spark, tables.dir)).sort_values("contact_id")
+    plain, indicators = np.hsplit(np.stack(prepared.features), [11])
+    expected = pd.DataFrame(plain, prepared.index, [*NUMBERS, "education", *FLAGS]).assign(
+        contact_id=prepared.contact_id,
+        y=prepared.label,
+        n_indicators=len(names),
+        indicators=[list(names[row == 1]) for row in indicators],
+    )
+    leading = ["contact_id", "age", "education", *FLAGS, *NUMBERS[1:], "y"]
+    assert_same(result, expected[[*leading, "n_indicators", "indicators"]])
+
+    flat = stored(spark, tmp_path, "flat_table")
+    columns = stored(spark, tmp_path, "indicator_names").set_index("original_name").stored_name
+    assert list(flat) == [*leading, *columns[names]]
+    assert (flat[columns[names]].to_numpy() == indicators).all()
 
 
 def test_split_is_exact_and_unrelated_to_ids(spark, tables):

@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -63,15 +64,15 @@ def test_monitors_survive_a_failed_batch(spark, damaged_tables, tmp_path, stream
     assert_same(result, damaged_tables.sql(statement_of(stream)))
 
 
-def test_a_feed_in_arrival_order_lets_old_keys_be_forgotten(spark, small_tables, tmp_path):
-    log, output = small_tables.arrow("score_log").sort_by("arrived_at"), tmp_path / "output"
-    half = log.num_rows // 2
-    for delivery in (log[:half], log[half:], log):
-        add_file(tmp_path, "score_log", delivery)
-        result = stream_daily_metrics(spark, str(tmp_path), str(output), max_disorder="2 days")
-    assert_same(result, small_tables.sql(statement_of(stream_daily_metrics)))
-    seen_keys = spark.read.load(str(output / "progress"), format="statestore", operatorId=1)
-    assert seen_keys.select("key.score_id").count() < log.num_rows / 4
+def test_a_batch_of_one_class_republishes_the_priors_of_both(spark, small_tables, tmp_path):
+    rows, output = small_tables.arrow("observations"), str(tmp_path / "output")
+    for label in (0, 1):
+        so_far = add_file(tmp_path, "observations", rows.filter(pc.field("label") == label))
+        stream_class_moments(spark, so_far.dir, output)
+        parts = fetch(TableStore(spark, output).read_parts("class_statistics"))
+        priors = parts.sort_values("n_cohort").groupby(["cohort_id", "label"]).prior.last()
+        expected = so_far.sql(statement_of(stream_class_moments)).set_index(["cohort_id", "label"])
+        assert priors.to_dict() == pytest.approx(expected.prior.to_dict())
 
 
 def test_each_lead_version_is_scored_once(spark, tables, tmp_path):
@@ -118,6 +119,15 @@ def test_a_refresh_needs_no_earlier_load(spark, small_tables, tmp_path):
     assert_same(incremental_model_refresh(spark, later.dir, output), expected)
 
 
+def test_a_refresh_in_mid_month_loses_nothing(spark, small_tables, tmp_path):
+    rows, day = small_tables.arrow("observations"), pc.field("loaded_on")
+    early = day < date(2025, 7, 20)
+    for delivery in (early, ~early & (day < date(2025, 9, 1))):
+        so_far = add_file(tmp_path, "observations", rows.filter(delivery))
+        result = incremental_model_refresh(spark, so_far.dir, str(tmp_path / "output"))
+    assert_same(result, so_far.sql(statement_of(incremental_model_refresh)))
+
+
 def deliver(tables, folder, which=slice(None)):
     folder.mkdir(exist_ok=True)
     lines = tables.pandas("contact_export_lines").sort_values("line_no")

@@ -6,15 +6,17 @@ from statistics import pvariance
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from separatrix import TableStore, repeated_stratified_kfold, stratified_kfold, stratified_split
 from separatrix.operators.sampling import repeated_stratified_split, repeated_training_sample
 from separatrix.operators.small_samples import CurveDesign
-from separatrix.plans.observations import benchmarks, curves, risk, sampling
+from separatrix.plans.observations import benchmarks, curves, models, risk, sampling
 from tests import brute
 from tests.compare import assert_same, fetch
+from tests.tables import add_file
 
 DESIGN = CurveDesign(sizes=(50, 100), replicates=3)
 
@@ -83,6 +85,30 @@ def test_cross_validated_risk_of_each_cohort(spark, tables):
     assert_same(risk.cv_risk_by_cohort(spark, tables.dir), expected)
 
 
+def test_each_cohort_is_classified_by_its_refitted_winner(spark, tables, tmp_path):
+    risks = fetch(risk.cv_risk_by_cohort(spark, tables.dir))
+    risks = risks.pivot(index="cohort_id", columns="model", values="cv_risk")[list(brute.STUDIED)]
+    rows, expected = tables.observations(), []
+    for cohort, asked in rows[rows.label.isna()].groupby("cohort_id"):
+        known = brute.two_class(rows[rows.cohort_id == cohort])
+        own = risks.reindex([cohort]).iloc[0]
+        verdicts = {m: brute.apply(brute.STUDIED[m], known, asked) for m in own.dropna().index}
+        candidates = own[[name for name, verdict in verdicts.items() if verdict]]
+        winner = next(iter(candidates.index[candidates <= candidates.min() + 1e-9]), None)
+        predictions = verdicts[winner].prediction if winner else [None] * len(asked)
+        expected += [
+            {"obs_id": obs_id, "cohort_id": cohort, "cv_risks": list(own)}
+            | {"model": winner, "prediction": prediction}
+            for obs_id, prediction in zip(asked.obs_id, predictions)
+        ]
+    assert_same(models.classify_with_best_model(spark, tables.dir, str(tmp_path)), expected)
+    assert published(spark, tmp_path, "choices").model.nunique() == 4
+
+    unlabelled = tables.arrow("observations").filter(pc.field("label").is_null())
+    feed = add_file(tmp_path / "feed", "observations", unlabelled)
+    assert_same(models.classify_observations(spark, feed.dir, str(tmp_path)), expected)
+
+
 def test_repeated_cross_validation_lists_all_folds_of_all_repeats(spark, small_tables):
     rows, ids = usable(spark, small_tables, "scenario_id")
     dealt = repeated_stratified_kfold(ids, "label", "obs_id", n_repeats=2, by=["scenario_id"])
@@ -163,24 +189,10 @@ def test_training_size_doubles_until_the_risk_is_near_the_best(spark, tables):
 def samples(spark, tables):
     """The samples behind the scenario curves, each sorted by class and then by draw."""
     drawn = fetch(sampling.replicate_samples(spark, tables.dir, DESIGN.sizes, DESIGN.replicates))
+    drawn["row_id"] = drawn.obs_id
     return drawn.merge(tables.observations()[["obs_id", "x"]]).sort_values(["label", "draw_no"])
 
 
-def split_in_draw_order(sample):
-    quotas = sample.label.map(brute.training_quotas(sample.label))
-    trains = sample.groupby("label").cumcount() < quotas
-    return sample[trains].sort_values("obs_id"), sample[~trains]
-
-
-def sample_holdout_risk(classifier, sample):
-    return brute.risk(classifier, *split_in_draw_order(sample))
-
-
-def sample_cv_risk(classifier, sample):
-    dealt = sample.assign(fold=np.arange(len(sample)) % 5)
-    return brute.summary(fold_risks(classifier, dealt))["mean_risk"]
-
-
 def curve_points(samples, sample_risk):
     for (scenario, n), replicates in samples.groupby(["scenario_id", "n"]):
         for model, classifier in brute.STUDIED.items():
@@ -199,7 +211,7 @@ def assert_sorted(table, keys):
 def test_risk_curves_and_their_gap_to_the_bayes_risk(spark, tables, samples, tmp_path):
     best = fetch(benchmarks.bayes_risk_by_scenario(spark, tables.dir))
     best = best[["scenario_id", "bayes_risk"]]
-    expected = pd.DataFrame(curve_points(samples, sample_holdout_risk)).merge(best, how="left")
+    expected = pd.DataFrame(curve_points(samples, brute.sample_holdout_risk)).merge(best, "left")
     expected["gap"] = expected.mean_risk - expected.bayes_risk
     assert_same(curves.risk_curve_study(spark, tables.dir, str(tmp_path), DESIGN), expected)
     assert_sorted(published(spark, tmp_path, "risk_curves"), ["scenario_id", "model", "n"])
@@ -207,26 +219,58 @@ def test_risk_curves_and_their_gap_to_the_bayes_risk(spark, tables, samples, tmp
 
 def test_holdout_and_cross_validation_side_by_side(spark, tables, samples, tmp_path):
     result = curves.holdout_vs_cv_study(spark, tables.dir, str(tmp_path), DESIGN)
-    for method, sample_risk in {"holdout": sample_holdout_risk, "cv": sample_cv_risk}.items():
+    for method, sample_risk in brute.SAMPLE_RISKS.items():
         figures = f"{method}_mean AS mean_risk", f"{method}_std AS std_risk"
         expected = pd.DataFrame(curve_points(samples, sample_risk)).drop(columns="n_failed")
         assert_same(result.selectExpr("scenario_id", "model", "n", *figures), expected)
         table = published(spark, tmp_path, f"{method}_risks")
         assert_sorted(table, ["equal_cov", "difficulty", "model", "n"])
-    assert len(published(spark, tmp_path, "bayes_risks"))
+    best = published(spark, tmp_path, "bayes_risks")
+    assert_same(benchmarks.bayes_risk_by_scenario(spark, tables.dir), best)
+    settings = "scenario_id, difficulty, prior0, cov0 = cov1 AS equal_cov"
+    stated = tables.sql(f"SELECT {settings} FROM scenarios")
+    stated = stated[stated.scenario_id.isin(samples.scenario_id)].astype({"scenario_id": int})
+    stated = stated.merge(best[["scenario_id", "bayes_risk"]], "left")
+    assert_same(result.select(*stated).distinct(), stated)
+
+
+def test_a_custom_classifier_skips_the_folds_on_which_it_raises(spark, tables, samples, tmp_path):
+    def nearest_centroid(x, y, test):
+        if min(np.bincount(y)) >= 5:
+            first, second = (((test - x[y == c].mean(axis=0)) ** 2).sum(axis=1) for c in (0, 1))
+            return brute.Verdict((second < first).astype(int), None)
+
+    built_in = {name: brute.STUDIED[name] for name in ("naive_bayes", "lda", "qda")}
+    expected = []
+    for (scenario, n), replicates in samples.groupby(["scenario_id", "n"]):
+        dealt = [rows.assign(fold=np.arange(n) % 5) for _, rows in replicates.groupby("replicate")]
+        for model, classifier in (built_in | {"nearest_centroid": nearest_centroid}).items():
+            runs = [brute.summary(fold_risks(classifier, rows)) for rows in dealt]
+            figures = brute.summary([run["mean_risk"] for run in runs])
+            expected.append(
+                {"scenario_id": scenario, "model": model, "n": n}
+                | {"n_failed_folds": sum(run["n_failed"] for run in runs)}
+                | {name: figures[name] for name in ("mean_risk", "std_risk")}
+            )
+    result = curves.custom_classifier_risk_curve(spark, tables.dir, str(tmp_path), DESIGN)
+    assert_same(result, expected)
+    failures = published(spark, tmp_path, "cv_risk_curves").groupby("model").n_failed_folds.sum()
+    assert failures.nearest_centroid > failures.lda
 
 
 def test_neighbour_curves(spark, tables, samples):
     risks = []
     for (scenario, _, n), sample in samples.groupby(["scenario_id", "replicate", "n"]):
-        train, test = split_in_draw_order(sample)
+        train, test = brute.split_in_draw_order(sample)
         for k in (1, 3, 5, 11, 21):
             wrong = brute.apply(partial(brute.knn, k=k), train, test).prediction != test.label
             risks.append({"scenario_id": scenario, "k": k, "n": n, "risk": wrong.mean()})
     points = pd.DataFrame(risks).groupby(["scenario_id", "k", "n"]).risk
     expected = pd.DataFrame({"mean_risk": points.mean(), "std_risk": points.std(ddof=0)})
-    result = curves.knn_risk_curve_study(spark, tables.dir, design=DESIGN)
-    assert_same(result.drop("bayes_risk", "gap"), expected.reset_index())
+    best = fetch(benchmarks.bayes_risk_by_scenario(spark, tables.dir))
+    expected = expected.reset_index().merge(best[["scenario_id", "bayes_risk"]], "left")
+    expected["gap"] = expected.mean_risk - expected.bayes_risk
+    assert_same(curves.knn_risk_curve_study(spark, tables.dir, design=DESIGN), expected)
 
 
 def test_every_cohort_gets_the_sizes_that_it_can_fill(spark, tables, tmp_path):

@@ -29,7 +29,7 @@ from separatrix.operators.lookup import BROADCAST_BYTES_SETTING
 from separatrix.operators.validation import RISK_MODELS
 from tests import brute
 from tests.compare import assert_same, fetch
-from tests.frames import column, examples, frame, normal_classes
+from tests.frames import column, examples, frame, normal_classes, plan_of
 
 POINTS = [(0, 0), (1, 0), (0, 1), (2, 1), (1, 2), (2, 2), (1, 1), (3, 2), (3, 4), (5, 5)]
 LABELS = [0] * 6 + [1] * 4
@@ -104,8 +104,10 @@ def test_degenerate_groups_fail_alone(spark):
         )
     )
     rows = examples(spark, x, y, group)
-    verdicts = fetch(fit_rules(RISK_MODELS, rows).predict_each(rows))
+    rules = fit_rules(RISK_MODELS, rows)
+    verdicts = fetch(rules.predict_each(rows))
     assert len(verdicts) == 4 * len(x)
+    assert column(rules.parameters("fisher"), "counts", "g")[-1] == [6, 4]
     for number, (name, (_, _, expected)) in enumerate(groups.items()):
         own = verdicts[(verdicts.g == number) & verdicts.prediction.notna()]
         assert set(own.model) == expected, name
@@ -127,6 +129,16 @@ def test_generated_code_and_matrix_products_agree(spark, monkeypatch, configure)
     assert_same(rules.predict_each(rows), native)
 
 
+def test_an_ungrouped_rule_that_measures_large_is_not_broadcast(spark, configure):
+    x, y = normal_classes(300, width=8)
+    rows = examples(spark, x, y + (x[:, 0] > 2), classes=(0, 1, 2))
+    rules = QDA().fit(rows)
+    broadcast = rules.predict(rows)
+    configure(BROADCAST_BYTES_SETTING, 10)
+    assert "CoGroups" in plan_of(rules.predict(rows))
+    assert_same(rules.predict(rows), broadcast)
+
+
 def test_probabilities_of_a_far_outlier_stay_finite(spark, ten_points):
     rules = fit_rules({"nb": GaussianNB(), "lda": LDA(), "qda": QDA()}, ten_points)
     for row in rules.predict_each(examples(spark, [(1e6, 1e6)])).collect():

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from separatrix.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from separatrix.operators.ordered import RANGE, first_rows, in_ranges, running_totals
-from separatrix.session import collect_at_most
 from tests.compare import assert_same, fetch
-from tests.frames import frame, plan_of
+from tests.frames import plan_of
 
 
 @pytest.fixture
@@ -80,8 +79,12 @@ def test_first_rows_thins_groups_before_the_shuffle(skewed):
     assert "Partial" in plan_of(firsts)
 
 
-def test_a_frame_that_must_be_small_is_never_cut_short(spark):
-    rows = frame(spark, "n int", [(1,), (2,), (3,)])
-    assert len(collect_at_most(rows, 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="more than 2 numbers"):
-        collect_at_most(rows, 2, "numbers")
+def test_a_table_without_keys_is_measured_too(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, 1000)
+    assert not Lookup(spark.range(1).selectExpr("sequence(1, 500) AS payload"), []).is_small
+
+
+def test_a_table_that_turns_out_empty_has_a_summary(spark):
+    counts = spark.range(100).groupBy("id").count()
+    for nothing in (counts.where("false"), counts.join(counts.where("count > 1"), "id", "semi")):
+        assert Lookup(nothing, ["id"]).is_empty

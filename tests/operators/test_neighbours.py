@@ -102,3 +102,13 @@ def test_fewer_training_rows_than_neighbours(spark):
     assert KNN(5).fit(train).predict(origin).first().probability == [1 / 3, 2 / 3]
     assert KNN(5, needs_k_rows=True).fit(train).predict(origin).first().prediction is None
     assert KNN(5).fit(train.where("false")).predict(origin).first().prediction is None
+
+
+def test_slack_is_off_by_default_and_changes_few_votes(spark):
+    rng = np.random.default_rng(4)
+    points, queries = rng.normal(size=(6000, 6)), rng.normal(size=(300, 6))
+    labels = (points.sum(axis=1) > 0).astype(int)
+    train, asked = examples(spark, points, labels), examples(spark, queries)
+    truth = brute.knn(points, labels, queries).score
+    assert column(KNN().fit(train).predict(asked), "score") == list(truth)
+    assert 0.7 < np.mean(column(KNN(slack=3).fit(train).predict(asked), "score") == truth) < 1

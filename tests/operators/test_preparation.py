@@ -72,18 +72,30 @@ def test_a_column_with_very_many_levels_gets_the_same_draws(half_withheld, monke
     monkeypatch.setattr(categories, "MAX_LISTED_LEVELS", 10)
     monkeypatch.setattr(imputation, "PAGE_TICKETS", 64)
     assert_same(sx.impute_proportional(rows.repartition(3), ["id"]), listed)
-    with pytest.raises(ValueError, match="too many levels"):
-        sx.one_hot(rows, ["b"])
 
 
-def test_awkward_levels_each_get_their_own_indicator(spark):
+def test_a_table_with_very_many_levels_is_prepared(spark):
+    rows = spark.range(12_000).selectExpr("id", "lpad(id, 5, 0) AS job", "'a' AS kind", "'no' AS y")
+    fitted = sx.Preparation.fit(rows, sx.TableSpec("y", ["id"], nominals=["job", "kind"]))
+    assert column(fitted.feature_table(), "feature", "feature_index") == fitted.feature_names
+    for row in fitted.transform(rows.where("id % 3000 = 1"), ["id"]).collect():
+        assert row.n_features == len(row.features) == 12_000
+        assert list(np.flatnonzero(row.features)) == [0, row.id]
+
+
+@pytest.mark.parametrize("listed_levels", [100, 0], ids=["listed", "joined"])
+def test_awkward_levels_each_get_their_own_indicator(spark, monkeypatch, listed_levels):
+    monkeypatch.setattr(categories, "MAX_LISTED_LEVELS", listed_levels)
     rows = frame(spark, "id int, v string", list(enumerate([*AWKWARD, "unknown", None])))
     expected = np.eye(len(AWKWARD) + 2, len(AWKWARD) - 1, k=-1)
     flat = fetch(sx.one_hot(rows, ["v"])).set_index("id").sort_index()
     assert (flat.to_numpy() == expected).all()
     assert {"v_It's", "v_it's_", "v_${env:HOME}"} <= set(flat)
     encoder = sx.OneHotEncoder(sx.Categories.fit(rows, ["v"]), ["v"])
-    assert column(rows.selectExpr("id", f"{encoder.vector()} AS x"), "x", "id") == expected.tolist()
+    located = encoder.locate(rows.union(frame(spark, "id int, v string", [(99, "new")])))
+    coded = located.selectExpr("id", f"{encoder.vector()} AS x", f"{encoder.unseen()} AS n")
+    assert column(coded, "x", "id") == [*expected.tolist(), [0] * expected.shape[1]]
+    assert column(coded, "n", "id") == [0] * len(expected) + [1]
 
 
 def test_a_preparation_applies_unchanged_after_loading(spark, tmp_path):

@@ -4,12 +4,19 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 
 import separatrix as sx
 from separatrix.operators import small_samples
+from separatrix.operators.classifiers import estimator
 from separatrix.operators.neighbours import across_trials
-from separatrix.operators.validation import RISK_MODELS, knn_models, split_risks
+from separatrix.operators.sampling import Lots
+from separatrix.operators.validation import RISK_MODELS, knn_models, split_risks, trial_risks
+from separatrix.plans.contacts.centroid import NearestCentroid
+from separatrix.plans.observations.centroid import NearestMean
 from tests.compare import assert_same, fetch
 from tests.frames import examples, frame, normal_classes
 
@@ -58,15 +65,69 @@ def test_closed_form_of_stated_distributions(spark):
 
 
 def test_pooled_and_distributed_curves_agree(population, monkeypatch):
-    design = sx.CurveDesign(sizes=(20, 300), replicates=60, n_repeats=2)
-    pooled = fetch(sx.risk_by_segment(population, design=design))
+    design = sx.CurveDesign(sizes=(12, 300), replicates=60, n_repeats=2)
+    models = {**RISK_MODELS, "knn": sx.KNN(3), "own": sx.FromArrays(NearestMean(4))}
+    pooled = fetch(sx.risk_by_segment(population, models, design=design))
     monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 0)
-    spread = fetch(sx.risk_by_segment(population, design=design))
-    both = pooled.merge(spread, on=["method", "model", "n"])
-    assert len(both) == 16
-    error = np.hypot(both.std_risk_x, both.std_risk_y) / np.sqrt(design.replicates)
-    assert (abs(both.mean_risk_x - both.mean_risk_y) < 3 * error).all()
-    assert np.allclose(pooled.mean_risk[pooled.n == 300], TRUE_RISK[0.5], atol=0.02)
+    assert_same(sx.risk_by_segment(population, models, design=design), pooled)
+    assert len(pooled) == 24 and pooled.n_failed[pooled.model == "own"].any()
+    large = pooled[(pooled.n == 300) & (pooled.model != "knn")]
+    assert np.allclose(large.mean_risk, TRUE_RISK[0.5], atol=0.02)
+
+
+def test_samples_of_one_group_are_fitted_in_many_tasks(spark, population, monkeypatch, tmp_path):
+    class Witness(NearestMean):
+        def fit(self, vectors, labels):
+            (tmp_path / str(TaskContext.get().partitionId())).touch()
+            return super().fit(vectors, labels)
+
+    models = {"own": sx.FromArrays(Witness()), "lda": sx.LDA()}
+    apart = fetch(sx.learning_curve(population, models))
+    assert len(list(tmp_path.iterdir())) >= 6
+    monkeypatch.setattr(Lots, "for_groups", lambda groups, replicates: Lots(replicates, 7))
+    assert_same(sx.learning_curve(population, models), apart)
+
+
+class Fussy(NearestCentroid):
+    """Cannot be fitted without row 0, and cannot predict row 1."""
+
+    def _fit(self, dataset):
+        if dataset.where("row_id = 0").isEmpty():
+            raise ValueError("failed on purpose")
+        model = super()._fit(dataset)
+        check = SQLTransformer(statement="FROM __THIS__ SELECT * WHERE 1 / (row_id - 1) <> 0")
+        return PipelineModel([check, model])
+
+
+def test_an_estimator_that_raises_fails_only_that_fold(spark, monkeypatch):
+    monkeypatch.setattr(estimator, "_WAVE", 2)
+    rows = examples(spark, *normal_classes(200))
+    dealt = rows.with_frame(rows.frame.selectExpr("*", "row_id % 4 AS fold")).materialized()
+    risks = trial_risks(sx.Trials.from_folds(dealt, 4), {"fussy": Fussy(), "lda": sx.LDA()})
+    risks = fetch(risks).set_index(["model", "trial"]).sort_index()
+    assert list(risks.index[risks.risk.isna()]) == [("fussy", 0), ("fussy", 1)]
+    assert list(risks.n_test) == [50] * 8 and risks.risk.max() < 0.3
+
+
+def test_a_classifier_on_arrays_sees_a_bounded_sample_and_may_give_probabilities(spark):
+    class Counting:
+        def fit(self, vectors, labels):
+            self.n_rows = len(labels)
+
+        def predict(self, vectors):
+            return np.full(len(vectors), self.n_rows)
+
+        def predict_proba(self, vectors):
+            return np.tile([0.25, 0.75], (len(vectors), 1))
+
+    x, y = normal_classes(100)
+    rows = examples(spark, x, 2 * y, np.digitize(np.arange(100), [70, 90]), classes=(0, 1, 2))
+    predicted = sx.FromArrays(Counting(), max_rows=30).fit(rows.where("g < 2")).predict(rows)
+    assert sorted(predicted.groupBy("g", "prediction", "probability").count().collect()) == [
+        (0, 30, [0.25, 0, 0.75], 70),
+        (1, 20, [0.25, 0, 0.75], 20),
+        (2, None, None, 10),
+    ]
 
 
 def test_pooling_small_groups_changes_no_risk(spark, monkeypatch):

@@ -64,3 +64,9 @@ def test_only_a_single_machine_may_leave_the_folder_out():
     assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(session_on("yarn", {}))
+
+
+def test_results_go_to_their_own_folder_if_one_is_set(spark, configure, tmp_path):
+    configure("spark.separatrix.resultsDir", tmp_path)
+    TableStore.open(spark, None, "job").write("numbers", spark.range(3))
+    assert len(list(tmp_path.glob("job-*/numbers/v000001/_SUCCESS"))) == 1
