@@ -56,7 +56,8 @@ class _FittedEstimators(Model):
     classes: tuple[int, ...]
 
     def predict(self, examples: Examples) -> DataFrame:
-        rows, keys = examples.frame, [*examples.by, "row_id"]
+        # Stored first, or Spark could push a group's transformer down to the other groups' rows.
+        rows, keys = examples.materialized().frame, [*examples.by, "row_id"]
 
         def predict_group(group: Row, transformer: Transformer) -> DataFrame | None:
             with FailureGuard():
