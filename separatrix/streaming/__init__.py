@@ -4,6 +4,5 @@ A job works off the files that have come since its last run and then returns its
 progress lies in ``output_dir``, so calling it again with the same folder continues the stream, also
 after a failure, without losing or repeating a row. With ``every`` it keeps running instead.
 
-Jobs that skip copies remember every key, unless ``max_disorder`` says how far out of arrival order
-the files can be. It must be either given in all runs on a folder or in none.
+Jobs that skip copies remember every key, so a row counts once however late or often it comes.
 """
