@@ -26,7 +26,7 @@ def min_error_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, tolerance: float = 0.002) -> DataFrame:
     """Each model's weekly ROC area within ``tolerance``, without sorting the log."""
-    events = materialize(ranked_events(read_log(spark, data_dir), WEEK))
+    events = ranked_events(read_log(spark, data_dir), WEEK)
     return roc.approx_roc_auc(events, ["model", "week_start"], tolerance=tolerance)
 
 
