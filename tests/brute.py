@@ -57,6 +57,10 @@ def pooled(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def is_singular(matrix: np.ndarray) -> bool:
     """Whether the other features explain all but a billionth of some feature's variance."""
+    scale = np.sqrt(np.diag(matrix))
+    # Two or more short of full rank, the determinants below are all rounding noise.
+    if not scale.all() or np.linalg.matrix_rank(matrix / np.outer(scale, scale)) < len(matrix):
+        return True
     minors = [np.delete(np.delete(matrix, j, 0), j, 1) for j in range(len(matrix))]
     return (np.linalg.det(matrix) <= 1e-9 * np.diag(matrix) * np.linalg.det(minors)).any()
 

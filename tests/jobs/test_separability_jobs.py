@@ -18,7 +18,9 @@ def contacts(small_tables):
 
 def first_points(spark, contacts, by, design):
     """Both kinds of risk of every group and model at the design's smallest size."""
-    ids = spark.createDataFrame(contacts[["row_id", *by]])
+    # Draws hash the keys, and pandas has turned the branch ids into floats for their nulls.
+    ids = spark.createDataFrame(contacts[["row_id", "branch_id", "contact"]])
+    ids = ids.withColumn("branch_id", ids.branch_id.try_cast("long")).select("row_id", *by)
     drawn = fetch(replicate_samples(ids, "row_id", design.sizes[:1], by=by))
     drawn = drawn.merge(contacts[["row_id", "label", "x"]]).sort_values(["label", "draw_no"])
     return pd.DataFrame(
