@@ -51,9 +51,9 @@ class BlockLabeller:
         label themselves. They are also shown with that markup hidden, which teaches the network to
         decide from words, layout and context on pages that have none.
         """
-        rows = pages.select(whole_text(html).alias("text"), F.lit(0).alias("stratum"))
+        rows = pages.select(whole_text(html).alias("text"))
         vectors = map_slices(partial(_training_vectors, window), F.col("text"), "array<float>")
-        sample = sample_texts(rows, "stratum", sample_size, seed)
+        sample = sample_texts(rows, sample_size, seed)
         sample = sample.select("place", vectors.alias("vectors")).toArrow().sort_by("place")
         sequences = [to_vector(v.values).reshape(-1, features.WIDTH) for v in sample["vectors"]]
         blank = np.zeros((1, features.WIDTH), np.float32)

@@ -76,7 +76,7 @@ class LanguageModel:
         """
         rows = docs.select(whole_text(text), column(lang).cast("string")).toDF("text", "lang")
         rows = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-        sample = sample_texts(rows, "lang", sample_size, seed)
+        sample = sample_texts(rows, sample_size, seed, ["lang"])
         languages = sorted(row.lang for row in sample.where("place = 1").select("lang").collect())
         family_of = {code: family for family, codes in families.items() for code in codes}
         present = {}

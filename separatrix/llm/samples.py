@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from separatrix.functions.draws import draw, to_unit
-from separatrix.functions.sql import aggregate
+from separatrix.functions.sql import aggregate, over, quoted
 from separatrix.operators.lookup import Lookup
 from separatrix.session import materialize
 
 
-def sample_texts(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
-    """At most ``size`` distinct values of the column ``text`` per stratum, ranked by ``place``.
+def sample_texts(rows: DataFrame, size: int, seed: int, by: Sequence[str] = ()) -> DataFrame:
+    """At most ``size`` distinct values of the column ``text`` per group, ranked by ``place``.
 
     The texts with the lowest hashes are taken, so neither copies nor partitioning sway the sample.
-    Little more than the sample gets past the scan, however large a stratum is.
+    Little more than the sample gets past the scan, however large a group is.
     """
-    rows = rows.selectExpr(stratum, "text", f"{to_unit(draw(seed, 'sample', ['text']))} AS draw")
-    rate = f"{1.5 * size + 20}D / approx_count_distinct(draw) AS rate"
-    rates = Lookup(aggregate(rows, [stratum], rate), [stratum])
+    rows = rows.selectExpr(*quoted(by), "text", f"{to_unit(draw(seed, 'sample', ['text']))} AS draw")
+    rate = f"try_divide({1.5 * size + 20}D, approx_count_distinct(draw)) AS rate"
+    rates = Lookup(aggregate(rows, by, rate), by)
     drawn = rates.attach(rows).where("draw < rate").drop("rate").distinct()
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy("draw"))
-    ranked = drawn.select(stratum, "text", place.alias("place"))
-    return materialize(ranked.where(F.col("place") <= size))
+    ranked = drawn.selectExpr(*quoted(by), "text", f"row_number() {over(by, 'draw')} AS place")
+    return materialize(ranked.where(f"place <= {size}"))

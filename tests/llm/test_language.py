@@ -75,9 +75,9 @@ def test_machine_reaches_the_minimum_of_its_loss():
 def test_sample_is_bounded_and_ignores_copies_and_partitioning(spark):
     rows = [("many", str(n)) for n in range(3000)] + [("few", "same")] * 500
     rows = frame(spark, "lang string, text string", rows)
-    sample = fetch(sample_texts(rows, "lang", 40, seed=0))
+    sample = fetch(sample_texts(rows, 40, seed=0, by=["lang"]))
     assert sample.lang.value_counts().to_dict() == {"many": 40, "few": 1}
-    assert_same(sample_texts(rows.union(rows).repartition(5), "lang", 40, seed=0), sample)
+    assert_same(sample_texts(rows.union(rows).repartition(5), 40, seed=0, by=["lang"]), sample)
 
 
 def test_job_is_accurate_on_held_out_documents(spark, data_root):
