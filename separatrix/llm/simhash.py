@@ -60,13 +60,13 @@ class SimHash:
 
     def deduplicate(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """Exactly one row of each group, unchanged: one with the least id, null ids coming last."""
-        identity = {"id": column(id_col), "digest": F.xxhash64(whole_text(text))}
-        prints = pack(docs, [], **identity, fingerprint=self.fingerprint(text)).drop("row")
-        first = "min(struct(id IS NULL, id, digest)) AS first"
-        chosen = aggregate(self._rooted(prints), ["root"], first)
-        chosen = chosen.selectExpr("struct(first.id, first.digest) AS key")
+        # A struct as key would be cast for the join, which then shuffles the texts a second time.
+        key = F.concat_ws(":", column(id_col).cast("string"), F.xxhash64(whole_text(text)))
+        prints = pack(docs, [], id=column(id_col), key=key, fingerprint=self.fingerprint(text))
+        first = "min(struct(id IS NULL, id, key)).key AS key"
+        chosen = aggregate(self._rooted(prints.drop("row")), ["root"], first).select("key")
 
-        rows = pack(docs, **identity).selectExpr("row", "struct(id, digest) AS key")
+        rows = pack(docs, key=key)
         others = [F.col("row")[name] for name in docs.columns if name != text]
         rows = rows.withColumn("tie", F.struct(*others).cast("string"))
         return unpack(first_rows(rows, ["key"], "tie").join(chosen.hint("merge"), "key", "semi"))

@@ -14,7 +14,7 @@ from separatrix.llm.bk_trees import Forest, bucket_masks, hamming, hamming_links
 from separatrix.llm.components import LINKS_TYPE, connected_components
 from separatrix.operators.lookup import BROADCAST_BYTES_SETTING
 from tests.compare import assert_same
-from tests.frames import frame
+from tests.frames import frame, plan_of
 from tests.llm.texts import AWKWARD, documents, prose
 
 
@@ -90,7 +90,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     stay = [(1, a, "x"), (1, b, "x"), (None, c, "x"), (7, d, "x"), (8, None, "x")]
     go = [(1, a, "x"), (1, a, "y"), (2, a + " coda", "x"), (None, c, "x"), (None, d, "x")]
     docs = frame(spark, "doc_id long, text string, key string", go + stay + [(9, "", "x")])
-    assert Counter(SimHash().deduplicate(docs).collect()) == Counter(stay)
+    kept = SimHash().deduplicate(docs)
+    # One shuffle chooses the keys, one brings them to the texts, and one moves the texts.
+    assert plan_of(kept).count("Exchange") == 3
+    assert Counter(kept.collect()) == Counter(stay)
 
 
 def test_job_matches_brute_force(spark, small_tables):
