@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,18 @@ from separatrix.session import materialize
 LINKS_TYPE = "node long, root long"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, run_links: int = 1_000_000) -> DataFrame:
     """From links between ``node`` and ``root``, each node's smallest connected node as ``root``.
 
-    The smallest node of a component gets no row. Rounds alternate between uniting what lies in one
-    partition, and moving every link on to its root's smallest neighbour; these are the small-star
-    and large-star steps of Kiveris and others (2014), so even a chain takes few rounds.
+    The smallest node of a component gets no row. Rounds alternate between uniting runs of links,
+    and moving every link on to its root's smallest neighbour; these are the small-star and
+    large-star steps of Kiveris and others (2014), so even a chain takes few rounds. A task holds
+    about ``run_links`` links at a time, however large its partition is.
     """
     links = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
     while True:
-        stars = materialize(links.repartition("node").mapInArrow(_unite_partition, LINKS_TYPE))
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        stars = materialize(by_node.mapInArrow(partial(_unite_runs, run_links), LINKS_TYPE))
         ends = stars.selectExpr("stack(2, node, root, root, bigint(NULL)) AS (root, above)")
         measures = "min(above) AS lowest", "count(*) AS n_links"
         inner = aggregate(ends, ["root"], *measures).where("lowest IS NOT NULL AND n_links > 1")
@@ -59,9 +62,22 @@ class DisjointSets:
         return pa.record_batch(ends, ["node", "root"])
 
 
-def _unite_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        links = pa.Table.from_batches(batches)
-        sets = DisjointSets(np.append(to_vector(links["node"]), to_vector(links["root"])))
-        sets.unite(*np.arange(2 * len(links)).reshape(2, -1))
-        yield sets.links()
+def _unite_runs(run_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links come sorted by node. Runs end between nodes, so that all roots of a node meet."""
+    held = []
+    for batch in batches:
+        nodes = to_vector(batch["node"])
+        cut = np.searchsorted(nodes, nodes[-1])
+        if cut and sum(map(len, held)) + cut >= run_links:
+            yield _unite([*held, batch[:cut]])
+            held, batch = [], batch[cut:]
+        held.append(batch)
+    if held:
+        yield _unite(held)
+
+
+def _unite(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    links = pa.Table.from_batches(batches)
+    sets = DisjointSets(np.append(to_vector(links["node"]), to_vector(links["root"])))
+    sets.unite(*np.arange(2 * len(links)).reshape(2, -1))
+    return sets.links()

@@ -75,6 +75,14 @@ def test_a_long_chain_and_a_large_star_become_two_groups(spark):
     assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys(range(1001, 2001), 1000)
 
 
+def test_links_are_united_across_the_runs_of_one_partition(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
+    chain = random.Random(0).sample(range(60), 60)
+    links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 150))]
+    roots = dict(connected_components(frame(spark, LINKS_TYPE, links), run_links=10).collect())
+    assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 150), 200], 100)
+
+
 def test_groups_of_awkward_texts_and_copies(spark):
     long = prose(0, 20_000)
     texts = [*AWKWARD, "TWO words", "a b c a b c", long, long + " coda", *[prose(1)] * 30]
