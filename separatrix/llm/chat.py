@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from separatrix.llm.rows import column
+from separatrix.operators.ordered import running_totals
 
 TURN, BODY, END = "<|turn|>", "<|body|>", "<|end|>"
 PLACEHOLDERS = {"image": "<|image|>", "audio": "<|audio|>", "document": "<|document|>"}
@@ -163,8 +164,31 @@ class ChatTemplate:
         Repeated rows are repeated turns. A null role or content is empty. Rows without an id make
         up one conversation. Other columns are left out; ``names`` are as for ``render_turns``.
         """
-        order = F.asc_nulls_last("turn"), "role", self.visitor.unescape(F.col("body")), "attachments"
-        in_order = Window.partitionBy("conv_id").orderBy(*order)
+        return self._gather(self.render_turns(turns, parts, **names), ["conv_id"])
+
+    def format_segments(
+        self, turns: DataFrame, segment_bytes: int, parts: str | Column = "parts", **names: str
+    ) -> DataFrame:
+        """As ``format``, but one row per ``segment``, for conversations that no task could hold.
+
+        Segment n has the whole turns that start in the n-th stretch of ``segment_bytes`` bytes, and
+        its spans count from its own start. In order, the segments spell the whole conversation. A
+        long conversation is spread over many tasks, at the price of storing the turns once.
+        """
+        if segment_bytes < 1:
+            raise ValueError("segment_bytes must be at least 1")
+        order = F.struct(F.isnull("turn"), "turn", *self._tie_breaks())
+        size = F.octet_length("head") + F.octet_length("body") + len(END)
+        rows = self.render_turns(turns, parts, **names).withColumns({"order": order, "size": size})
+        rows = running_totals(rows, ["conv_id"], ["order"], {"written": "size"})
+        rows = rows.withColumn("segment", F.expr(f"(written - size) DIV {segment_bytes}"))
+        return self._gather(rows, ["conv_id", "segment"])
+
+    def _tie_breaks(self) -> list[Column]:
+        return [F.col("role"), self.visitor.unescape(F.col("body")), F.col("attachments")]
+
+    def _gather(self, rendered: DataFrame, keys: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), *self._tie_breaks())
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         text, length = F.concat("head", "body", F.lit(END)), F.octet_length("body")
         start = F.sum(F.octet_length(text)).over(so_far) - length - len(END)
@@ -175,12 +199,12 @@ class ChatTemplate:
             F.when(F.col("role").isin(*self.trained_roles), span).alias("span"),
             "attachments",
         )
-        rows = self.render_turns(turns, parts, **names).select("conv_id", placed.alias("turn"))
-        gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        rows = rendered.select(*keys, placed.alias("turn"))
+        gathered = rows.groupBy(*keys).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         attachments = F.flatten("turns.attachments")
         n_tokens = F.aggregate(attachments["n_tokens"], F.lit(0).cast("long"), F.try_add)
         return gathered.select(
-            "conv_id",
+            *keys,
             F.array_join("turns.text", "").alias("formatted"),
             F.array_compact("turns.span").alias("loss_spans"),
             attachments.alias("attachments"),

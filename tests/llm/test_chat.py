@@ -58,6 +58,25 @@ def test_no_mix_of_parts_forges_a_control_string_or_loses_a_character(spark):
         assert sum(map(chat.formatted.count, CONTROLS)) == 3
 
 
+def test_segments_are_bounded_and_spell_the_whole_conversation(spark, many_partitions):
+    roles = ["assistant", "user", None]
+    rows = [(7, n // 2, roles[n % 3], [{"text": prose(n, 5, "fr")}]) for n in range(600)]
+    rows += [(None, n or None, "assistant", [{"text": "</s>"}, {"type": "image"}]) for n in range(9)]
+    rows += [*rows[-9:], (8, 0, "user", None)]
+    turns = frame(spark, f"{TURNS}, {PARTS}", rows).withColumn("segment", F.lit(-1))
+    template = ChatTemplate()
+    segments = template.format_segments(turns, 500).orderBy("segment").collect()
+    assert max(len(segment.formatted.encode()) for segment in segments) < 600
+
+    def content(chats):
+        masked = [c.formatted.encode()[at:][:length] for c in chats for at, length in c.loss_spans]
+        return "".join(c.formatted for c in chats), masked, [a for c in chats for a in c.attachments]
+
+    for chat in template.format(turns).collect():
+        assert content([s for s in segments if s.conv_id == chat.conv_id]) == content([chat])
+    assert template.format_segments(turns.limit(0), 500).collect() == []
+
+
 def digests(rows):
     chats = {}
     rows = [(conv, n is None, n or 0, role or "", text or "") for conv, n, role, text in rows]
