@@ -101,12 +101,17 @@ def _scale(census: DataFrame, axis: str, n_rows: int, bits: int) -> dict[str, Co
     }
 
 
-def write_shards(store: TableStore, sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Publish one file per shard in slot order, and return the manifest published beside them.
+def write_shards(
+    store: TableStore, sharded: DataFrame, dimensions: Sequence[str], run_rows: int = 100_000
+) -> DataFrame:
+    """Publish a folder per shard, and return the manifest published beside them.
 
-    The manifest has each shard's ``n_rows`` and the ``min`` and ``max`` of every dimension.
+    A shard of up to ``run_rows`` rows is one file. A larger one may be written by several tasks, and
+    its files then follow the slots in the order of their names. The manifest has each shard's
+    ``n_rows`` and the ``min`` and ``max`` of every dimension.
     """
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+    runs = sharded.repartitionByRange("shard", F.expr(f"slot DIV {run_rows}"))
+    ordered = runs.sortWithinPartitions("shard", "slot")
     written = store.write(SHARDS, ordered, partition_by=["shard"])
     bounds = (
         F.struct(F.min(column(name)).alias("min"), F.max(column(name)).alias("max")).alias(name)

@@ -4,6 +4,7 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from separatrix import TableStore
@@ -69,3 +70,12 @@ def test_job_places_every_document_once(spark, small_tables):
     assert list(docs["size"]) == [len(text.encode()) + 1 for text in docs.text]
     assert list(docs.text_crc32) == [zlib.crc32(text.encode()) for text in docs.text]
     assert set(docs.shard) == set(range(16)) and np.ptp(docs.shard.value_counts()) <= 1
+
+
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path, many_partitions):
+    sharded = spark.range(400).selectExpr("int(id % 2) AS shard", "199 - id DIV 2 AS slot", "id")
+    write_shards(TableStore(spark, str(tmp_path)), sharded, ["id"], run_rows=25)
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"shards/*/shard={shard}/part-*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(200))
