@@ -88,7 +88,7 @@ def test_samples_are_nested_and_skip_sizes_beyond_the_group(uneven):
 
 
 def test_only_a_few_more_rows_than_the_sample_are_shuffled(spark):
-    candidates = sampling.sample_candidates(spark.range(1_000_000), "id", [500], 1, seed=3)
+    candidates, _ = sampling.sample_candidates(spark.range(1_000_000), "id", [500], 1, seed=3)
     assert 500 <= candidates.count() <= 900
 
 
