@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with ``documents``, ``pages`` and ``embeddings`` as Parquet."""
+"""Ready-made jobs over a folder of Parquet tables, such as ``documents`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ from separatrix.llm.chat import ChatTemplate, content_part
 from separatrix.llm.extraction import BlockLabeller
 from separatrix.llm.language import LanguageModel
 from separatrix.llm.mixing import mix_sources, word_count
+from separatrix.llm.periodic import periodic_runs, strongest_run
 from separatrix.llm.quality import assess_quality
 from separatrix.llm.search import quantize, top_k_search
 from separatrix.llm.sharding import hilbert_shards
 from separatrix.llm.simhash import SimHash
 from separatrix.llm.token_counts import count_tokens
+from separatrix.llm.toxicity import ToxicityModel
 from separatrix.llm.vocabulary import vocabulary_path
 
 ENCODING_VOCABULARY = "byte_bpe_50k.json"
@@ -45,8 +47,7 @@ def similar_embeddings(
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth is ``held_out`` of training, to measure by."""
-    docs = read_corpus_table(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, held_out = read_corpus_table(spark, data_dir), _held_out()
     model = LanguageModel.fit(docs.where(~held_out))
     predicted = model.predict(docs.select("doc_id", "text"))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
@@ -140,5 +141,35 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. The labels of a fifth are ``held_out``."""
+    docs = read_corpus_table(spark, data_dir)
+    model = ToxicityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
+    scored = model.score(docs, keep=["doc_id"])
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the strongest one, and digests of the full result.
+
+    ``runs_sha256`` is over a line ``start,length,period`` for each run, and ``collapsed_sha256``
+    over the text without its repeats. ``exponent_milli`` is the strongest run's repeats in
+    thousandths.
+    """
+    lines = "transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\\n')"
+    return periodic_runs(docs, keep=["doc_id"]).withColumn("top", strongest_run()).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "top.*",
+        "1000 * top.length DIV top.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def _length(name: str) -> Column:
     return F.length(name).cast("long")
