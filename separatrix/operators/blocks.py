@@ -6,12 +6,13 @@ dealt into blocks of bounded size instead, and each block gets one copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
+from separatrix.functions.arrow import key_tuples, rows_by_key
 from separatrix.functions.sql import aggregate, quoted
 from separatrix.operators.lookup import Lookup
 from separatrix.session import shuffle_partitions
@@ -37,10 +38,11 @@ def apply_in_blocks(
     counts = aggregate(rows, keys, "count(*) AS _rows")
     demand = Lookup(counts, keys, ["coalesce(sum(_rows), 0) AS total"])
     per_core = demand.summary.total // spark.sparkContext.defaultParallelism + 1
-    block_rows = min(max(per_core, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS, max_rows)
+    # Blocks differ widely in cost, so a large input gets several of them for every core.
+    waves = min(max(per_core // (3 * MIN_BLOCK_ROWS), 1), 4)
+    block_rows = min(max(per_core // waves, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS, max_rows)
     n_blocks = f"int(ceil(_rows / {block_rows}))"
-    # Blocks differ widely in cost, so a large input gets several times the usual tasks.
-    tasks = shuffle_partitions(spark) * (4 if per_core > MAX_BLOCK_ROWS // 4 else 1)
+    tasks = shuffle_partitions(spark) * waves
     tasks = min(tasks, max(demand.summary.n_rows, 1) + demand.summary.total // block_rows)
 
     def grouped(side: DataFrame, block: str) -> GroupedData:
@@ -54,3 +56,54 @@ def apply_in_blocks(
     blocks = grouped(rows, f"pmod(hash(row_id), {n_blocks})")
     copies = grouped(companions, f"explode(sequence(0, {n_blocks} - 1))")
     return blocks.cogroup(copies).applyInArrow(function, schema)
+
+
+def apply_by_key(
+    rows: DataFrame,
+    companions: Lookup,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """As ``apply_in_blocks``, but companions that measure small travel instead of the rows."""
+    keys = companions.keys if keys is None else keys
+    if not companions.is_small:
+        return apply_in_blocks(rows, companions.frame, keys, function, schema)
+    table = companions.frame.toArrow().combine_chunks()
+    shared = rows.sparkSession.sparkContext.broadcast((table, dict(rows_by_key(table, keys))))
+
+    def with_companions(block: pa.Table) -> Iterator[pa.Table]:
+        (stored, places), (key,) = shared.value, key_tuples(block[:1], keys)
+        yield function(block, stored.take(places[key]) if key in places else stored[:0])
+
+    return map_by_key(rows, keys, with_companions, schema)
+
+
+def map_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table], Iterable[pa.Table]],
+    schema: StructType,
+    max_bytes: int = 16 << 20,
+) -> DataFrame:
+    """Without a shuffle, call ``function`` on each key's share of every ``max_bytes`` of rows."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _stretches(batches, max_bytes):
+            for _, members in rows_by_key(stretch, keys):
+                block = stretch if len(members) == len(stretch) else stretch.take(members)
+                for result in function(block):
+                    yield from result.to_batches()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= max_bytes:
+            stretch, held = pa.Table.from_batches(held).combine_chunks(), []
+            yield stretch
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()

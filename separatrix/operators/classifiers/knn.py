@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +11,9 @@ from separatrix.functions.sql import array, literal, literal_array, struct, tota
 from separatrix.functions.vectors import argmax
 from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
 from separatrix.operators.examples import Examples
-from separatrix.operators.neighbours import neighbour_labels
+from separatrix.operators.neighbours import NeighbourIndex, neighbour_labels
 from separatrix.operators.sampling import require_positive
+from separatrix.sources.store import TableStore, settings_of
 
 # Up to this many classes, tallies are written out one by one, which runs faster than a lambda.
 _LISTED_CLASSES = 16
@@ -41,18 +42,33 @@ class KNN(Classifier):
         """The fewest training rows with which a vote counts."""
         return self.k if self.needs_k_rows else 1
 
-    def fit(self, train: Examples) -> Model:
-        return _Neighbourhood(self, train.labelled())
+    def fit(self, train: Examples) -> Neighbourhood:
+        return Neighbourhood(self, NeighbourIndex.build(train.labelled(), self.k), train.classes)
 
 
 @dataclass(frozen=True)
-class _Neighbourhood(Model):
+class Neighbourhood(Model):
+    """A fitted ``KNN``: the index of its training rows, which every prediction reuses."""
+
     classifier: KNN
-    train: Examples
+    index: NeighbourIndex
+    classes: tuple[int, ...] | None
 
     def predict(self, examples: Examples) -> DataFrame:
-        labels = neighbour_labels(self.train, examples, self.classifier.k, self.classifier.slack)
-        return vote(labels, {"model": self.classifier}, self.train.classes).drop("model")
+        labels = neighbour_labels(self.index, examples, self.classifier.k, self.classifier.slack)
+        return vote(labels, {"model": self.classifier}, self.classes).drop("model")
+
+    def save(self, store: TableStore, name: str) -> None:
+        """Write the index, with all that is needed to hold votes in it."""
+        self.index.save(store, name, classifier=asdict(self.classifier), classes=self.classes)
+
+    @classmethod
+    def load(cls, store: TableStore, name: str) -> Neighbourhood:
+        """Read what ``save`` wrote."""
+        index = NeighbourIndex.load(store, name)
+        saved = settings_of(index.cells.rows)
+        classes = None if saved["classes"] is None else tuple(saved["classes"])
+        return cls(KNN(**saved["classifier"]), index, classes)
 
 
 def vote(

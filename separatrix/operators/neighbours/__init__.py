@@ -1,5 +1,6 @@
-"""Nearest-neighbour search as a join between query rows and cells of training rows."""
+"""Exact nearest-neighbour search that never pairs all rows."""
 
+from separatrix.operators.neighbours.index import NeighbourIndex
 from separatrix.operators.neighbours.search import nearest_neighbours, neighbour_labels
 
-__all__ = ["nearest_neighbours", "neighbour_labels"]
+__all__ = ["NeighbourIndex", "nearest_neighbours", "neighbour_labels"]

@@ -22,7 +22,7 @@ from separatrix.functions.arrow import extended_schema, to_tensor
 from separatrix.functions.draws import draw, to_unit
 from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.lookup import Lookup, join_on
-from separatrix.operators.neighbours.within_cell import halving_cut
+from separatrix.operators.neighbours.trees import halving_cut
 from separatrix.operators.ordered import first_rows
 
 FAN_OUT = 64
@@ -54,7 +54,7 @@ _INSET = "least(features[w.feature] - w.low, w.high - features[w.feature])"
 
 @dataclass(frozen=True)
 class Cells:
-    """The training ``rows`` with their ``_cell``, and the levels of cuts that led there."""
+    """Training ``rows``, or pages of them, with their ``_cell``; and the cuts that led there."""
 
     rows: DataFrame
     levels: Sequence[Lookup]

@@ -1,8 +1,8 @@
 """The distributed search.
 
 A query first meets the cell in which it lies. The k-th distance found there is its radius, and it
-then meets only those other cells that reach into that radius. A task holds one bounded cell and one
-bounded block of queries, however large or uneven the groups are.
+then meets only those other cells whose rows may reach into that radius. A task holds one bounded
+cell and one bounded block of queries, however large or uneven the groups are.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
 
 from separatrix.functions.arrow import contiguous, extended_schema, to_ragged, to_tensor, to_vector
@@ -21,18 +22,18 @@ from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.blocks import apply_in_blocks
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import join_on
-from separatrix.operators.neighbours.cells import Cells, cut_into_cells
+from separatrix.operators.neighbours.index import NeighbourIndex
+from separatrix.operators.neighbours.pages import unpack
 from separatrix.operators.neighbours.within_cell import Cell
 from separatrix.operators.ordered import first_rows
 from separatrix.operators.sampling import require_positive
 from separatrix.session import materialize
 
-CELL_ROWS_SETTING = "spark.separatrix.cellRows"
-DEFAULT_CELL_ROWS = 100_000
+Searchable = Examples | NeighbourIndex
 
 
 def nearest_neighbours(
-    train: Examples,
+    train: Searchable,
     queries: Examples,
     k: int,
     carry: Sequence[str] = ("row_id", "label"),
@@ -40,6 +41,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Add ``neighbours``: each query's k nearest training rows of its own group, nearest first.
 
+    ``train`` is the rows themselves or, for repeated searches, their ``NeighbourIndex``.
+
     A neighbour is a struct of the squared Euclidean ``distance2`` and the training columns
     ``carry``. Equal distances go to the smaller ``row_id``. A group with fewer than k training rows
     gives all of them.
@@ -53,14 +56,14 @@ def nearest_neighbours(
     return found.selectExpr("* EXCEPT (neighbours)", f"arrays_zip({lists}) AS neighbours")
 
 
-def neighbour_labels(train: Examples, queries: Examples, k: int, slack: float = 0.0) -> DataFrame:
+def neighbour_labels(train: Searchable, queries: Examples, k: int, slack: float = 0.0) -> DataFrame:
     """Every query row, with ``features`` replaced by its neighbours' ``labels``, nearest first."""
     found = neighbour_lists(train, queries, k, ["label"], slack)
     return found.selectExpr("* EXCEPT (features, neighbours)", "neighbours.label AS labels")
 
 
 def neighbour_lists(
-    train: Examples, queries: Examples, k: int, fields: Sequence[str], slack: float = 0.0
+    train: Searchable, queries: Examples, k: int, fields: Sequence[str], slack: float = 0.0
 ) -> DataFrame:
     """As ``nearest_neighbours``, but ``neighbours`` is a struct with one array for each field.
 
@@ -70,15 +73,15 @@ def neighbour_lists(
     require_positive(k=k)
     if slack < 0 or train.width != queries.width:
         raise ValueError("slack must not be negative, and both sides need the same features")
-    setting = train.frame.sparkSession.conf.get(CELL_ROWS_SETTING, None)
-    cell_rows = max(int(setting or DEFAULT_CELL_ROWS), 2 * k)
-    stored = ["row_id", *(name for name in fields if name not in ("distance2", "row_id"))]
-    rows = project(train.frame, *train.by, "features", *stored)
-    cells = cut_into_cells(rows, train.by, train.width, k, cell_rows)
-    entry = StructType([StructField("distance2", DoubleType()), *extended_schema(rows, stored, {})])
-    search = _Search(cells, train.by, train.width, k, slack, fields, entry)
-    found = search.at_home(cells.with_home_cell(queries.frame))
-    if cells.levels:
+    stored = list(dict.fromkeys(["row_id", *(name for name in fields if name != "distance2")]))
+    index = train if isinstance(train, NeighbourIndex) else NeighbourIndex.build(train, k, stored)
+    if k > index.max_k or not set(stored) <= set(index.columns.names):
+        raise ValueError(f"the index gives {index.columns.names} of up to {index.max_k} neighbours")
+    types = {"distance2": DoubleType()} | {name: index.columns[name].dataType for name in stored}
+    entry = StructType([StructField(*field) for field in types.items()])
+    search = _Search(index, k, slack, fields, entry)
+    found = search.at_home(index.cells.with_home_cell(queries.frame))
+    if index.cells.levels:
         found = search.completed(materialize(found))
     return project(found, *queries.frame.columns, "neighbours")
 
@@ -87,9 +90,7 @@ def neighbour_lists(
 class _Search:
     """``entry`` describes a neighbour in full. Entries sort by distance and then by id."""
 
-    cells: Cells
-    by: Sequence[str]
-    width: int
+    index: NeighbourIndex
     k: int
     slack: float
     fields: Sequence[str]
@@ -100,12 +101,11 @@ class _Search:
 
         Where that radius reaches a wall the query is ``_open``, and also gets their ``_entries``.
         """
-        match = partial(_Matches, width=self.width, k=self.k, slack=self.slack)
-        kept, fields, names = queries.columns, self.fields, self.entry.names
+        match, kept, fields = self._matcher(), queries.columns, self.fields
         stretch = (1 + self.slack) ** 2
 
-        def search_block(block: pa.Table, cell: pa.Table) -> pa.Table:
-            matches = match(block, cell, np.full(len(block), np.inf))
+        def search_block(block: pa.Table, pages: pa.Table) -> pa.Table:
+            matches = match(block, pages, np.full(len(block), np.inf))
             is_open = to_vector(block["_room"]) <= matches.radius / stretch
             lists = pa.StructArray.from_arrays(list(map(matches.lists, fields)), names=fields)
             return (
@@ -113,7 +113,7 @@ class _Search:
                 .append_column("neighbours", lists)
                 .append_column("_radius", pa.array(matches.radius))
                 .append_column("_open", pa.array(is_open))
-                .append_column("_entries", matches.entries(names, is_open))
+                .append_column("_entries", matches.entries(is_open))
             )
 
         arrays = [StructField(name, ArrayType(self.entry[name].dataType)) for name in fields]
@@ -123,30 +123,32 @@ class _Search:
             "_open": BooleanType(),
             "_entries": ArrayType(self.entry),
         }
-        schema = extended_schema(queries, kept, added)
-        return apply_in_blocks(queries, self.cells.rows, [*self.by, "_cell"], search_block, schema)
+        schema, keys = extended_schema(queries, kept, added), [*self.index.by, "_cell"]
+        return apply_in_blocks(queries, self._pages(), keys, search_block, schema)
 
-    def abroad(self, probes: DataFrame) -> DataFrame:
-        """Each query's keys once per ``_entry`` within its radius in the cells that it probes."""
-        match = partial(_Matches, width=self.width, k=self.k, slack=self.slack)
-        query, names = [*self.by, "row_id"], self.entry.names
+    def abroad(self, balls: DataFrame) -> DataFrame:
+        """Each query's keys once per other cell that has ``_entries`` within its radius."""
+        match, by = self._matcher(), self.index.by
 
-        def search_block(block: pa.Table, cell: pa.Table) -> pa.Table:
-            matches = match(block, cell, to_vector(block["_radius"]))
-            entries = matches.entries(names, np.ones(len(block), bool))
-            return block.select(query).append_column("_entries", entries)
+        def search_block(block: pa.Table, pages: pa.Table) -> pa.Table:
+            matches = match(block, pages, to_vector(block["_radius"]))
+            entries = matches.entries(np.ones(len(block), bool))
+            found = block.select([*by, "row_id"]).append_column("_entries", entries)
+            return found.filter(to_vector(entries.value_lengths()) > 0)
 
-        schema = extended_schema(probes, query, {"_entries": ArrayType(self.entry)})
-        found = apply_in_blocks(probes, self.cells.rows, [*self.by, "_cell"], search_block, schema)
-        return found.selectExpr(*quoted(query), "explode(_entries) AS _entry")
+        reach = f"_radius / {(1 + self.slack) ** 2}D"
+        past_walls = self.index.cells.with_other_cells(balls, reach)
+        probes = materialize(self.index.within_reach(past_walls, reach))
+        schema = extended_schema(probes, [*by, "row_id"], {"_entries": ArrayType(self.entry)})
+        return apply_in_blocks(probes, self._pages(), [*by, "_cell"], search_block, schema)
 
     def completed(self, found: DataFrame) -> DataFrame:
         """Improve the neighbours of each open query by those in the cells around its own."""
-        query, near_a_wall = [*self.by, "row_id"], found.where("_open")
-        balls = project(near_a_wall, *query, "features", "_radius", "_cell")
-        probes = self.cells.with_other_cells(balls, f"_radius / {(1 + self.slack) ** 2}D")
-        nearest = first_rows(self.abroad(probes), query, "_entry.distance2, _entry.row_id", self.k)
-        others = aggregate(nearest, query, "collect_list(_entry) AS _others")
+        query, near_a_wall = [*self.index.by, "row_id"], found.where("_open")
+        offers = self.abroad(project(near_a_wall, *query, "features", "_radius", "_cell"))
+        # However many cells answer, the k best entries are in the k lists that start best.
+        nearest = first_rows(offers, query, "_entries[0].distance2, _entries[0].row_id", self.k)
+        others = aggregate(nearest, query, "flatten(collect_list(_entries)) AS _others")
         best = f"coalesce(slice(sort_array(concat(_entries, _others)), 1, {self.k}), _entries)"
         lists = ", ".join(f"_best.{name} AS {name}" for name in quoted(self.fields))
         improved = (
@@ -156,19 +158,34 @@ class _Search:
         )
         return found.where("NOT _open").unionByName(improved)
 
+    def _pages(self) -> DataFrame:
+        return self.index.cells.rows.drop("_extent")
+
+    def _matcher(self) -> partial[_Matches]:
+        settings = {"width": self.index.width, "k": self.k, "slack": self.slack}
+        return partial(_Matches, entry=to_arrow_schema(self.entry), **settings)
+
 
 class _Matches:
     """What a block of queries finds in a cell. ``radius`` is infinite short of k neighbours."""
 
     def __init__(
-        self, block: pa.Table, cell: pa.Table, within: np.ndarray, width: int, k: int, slack: float
+        self,
+        block: pa.Table,
+        pages: pa.Table,
+        within: np.ndarray,
+        entry: pa.Schema,
+        width: int,
+        k: int,
+        slack: float,
     ):
-        self._cell = cell = cell.sort_by("row_id")
+        self._cell, self._names = entry.empty_table(), entry.names
         found = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-        if len(block) and len(cell):
+        if len(block) and len(pages):
+            self._cell, tree = unpack(pages)
             with np.errstate(over="ignore", invalid="ignore"):
-                prepared = Cell(to_tensor(cell["features"], width), k)
-                found = prepared.nearest(to_tensor(block["features"], width), within, slack)
+                cell = Cell(to_tensor(self._cell["features"], width), k, tree)
+                found = cell.nearest(to_tensor(block["features"], width), within, slack)
         self._askers, self._rows, self._distances = found
         self._counts = np.bincount(self._askers, minlength=len(block))
         full = self._counts == k
@@ -179,10 +196,10 @@ class _Matches:
         """One field of each query's neighbours."""
         return to_ragged(self._values(name, slice(None)), self._counts)
 
-    def entries(self, names: Sequence[str], wanted: np.ndarray) -> pa.ListArray:
-        """Several fields of the neighbours of the ``wanted`` queries, and none of the others'."""
-        values = [self._values(name, wanted[self._askers]) for name in names]
-        return to_ragged(pa.StructArray.from_arrays(values, names=names), self._counts * wanted)
+    def entries(self, wanted: np.ndarray) -> pa.ListArray:
+        """All fields of the neighbours of the ``wanted`` queries, and none of the others'."""
+        values = [self._values(name, wanted[self._askers]) for name in self._names]
+        return to_ragged(pa.StructArray.from_arrays(values, self._names), self._counts * wanted)
 
     def _values(self, name: str, chosen: slice | np.ndarray) -> pa.Array:
         if name == "distance2":

@@ -8,10 +8,11 @@ exactly, feature by feature, so that ties are real ties. All distances here are
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 
+from separatrix.operators.neighbours.trees import Node, Tree, leaf_rows
+
 # Covers the rounding error of distances taken from matrix products and of distances to leaves.
 _ROUNDING = 1e-9
 
@@ -30,57 +31,13 @@ _TILE = 1 << 18
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def halving_cut(points: np.ndarray, rows: np.ndarray) -> tuple[int, float] | None:
-    """The feature in which some rows spread most and a value near their median in it.
-
-    Some of the rows lie at or below the value and some above it. None if all of them are equal.
-    """
-    for inspected in (rows[:: max(1, len(rows) // 128)], rows):
-        ordered = np.sort(points[inspected], axis=0)
-        spread = np.abs(ordered - ordered[len(ordered) // 2]).sum(axis=0)
-        if spread.any():
-            break
-    else:
-        return None
-    feature = int(spread.argmax())
-    values = np.sort(points[rows, feature])
-    steps = np.flatnonzero(values[1:] > values[:-1])
-    step = steps[np.abs(steps + 1 - len(values) / 2).argmin()]
-    middle = values[step] / 2 + values[step + 1] / 2
-    return feature, float(middle if values[step] <= middle < values[step + 1] else values[step])
-
-
-@dataclass
-class _Node:
-    """The rows ``order[start:stop]``, which lie in the box from ``low`` to ``high``."""
-
-    start: int
-    stop: int
-    low: np.ndarray
-    high: np.ndarray
-    feature: int = 0
-    cut: float = 0.0
-    halves: tuple[_Node, ...] = ()
-
-    def gap(self, feature: int, values: np.ndarray) -> np.ndarray:
-        """The squared distance of values from the box, along one feature."""
-        return (values - values.clip(self.low[feature], self.high[feature])) ** 2
-
-
 class Cell:
     """Training vectors prepared for searches of ``k`` neighbours. Earlier rows win ties."""
 
-    def __init__(self, points: np.ndarray, k: int):
-        self.points, self.k = points, k
-        self.leaf_rows = max(4 * k, min(64 * points.shape[1], 512))
-        self.order = np.arange(len(points))
-        self.root = _Node(0, len(points), points.min(axis=0), points.max(axis=0))
-        pending = [self.root]
-        while pending:
-            node = pending.pop()
-            if node.stop - node.start > self.leaf_rows:
-                self._halve(node)
-                pending.extend(node.halves)
+    def __init__(self, points: np.ndarray, k: int, tree: Tree | None = None):
+        tree = tree or Tree.grow(points, k)
+        self.points, self.k, self.leaf_rows = points, k, leaf_rows(points.shape[1], k)
+        self.order, self.root = tree.order, tree.root(points)
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray, slack: float = 0.0) -> Matches:
         """Each query's k nearest rows within its radius, sorted by query and then by nearness.
@@ -99,30 +56,15 @@ class Cell:
             for askers, products, norms, error in self._tiles(queries, visitors, rows, blur):
                 limit = (radius[askers] + error - norms).astype(products.dtype)
                 hits = np.flatnonzero(~(products > limit[:, None]))
-                pending.append((askers[hits // len(rows)], rows[hits % len(rows)]))
+                asker, row = np.divmod(hits, len(rows))
+                rough = products.take(hits) + norms[asker]
+                pending.append((askers[asker], rows[row], rough, error[asker]))
                 n_pending += len(hits)
                 if n_pending > _PENDING_CANDIDATES:
                     best = self._keep_best(queries, best, pending, radius)
                     pending, n_pending = [], 0
         return self._keep_best(queries, best, pending, radius)
 
-    def _halve(self, node: _Node) -> None:
-        rows = self.order[node.start : node.stop]
-        halving = halving_cut(self.points, rows)
-        if halving is None:
-            node.stop = node.start + self.k  # Of equal rows, only the first k can be neighbours.
-            return
-        node.feature, node.cut = halving
-        values = self.points[rows, node.feature]
-        start = node.start
-        sides = [(rows[side], values[side]) for side in (values <= node.cut, values > node.cut)]
-        for members, own in sides:
-            half = _Node(start, start + len(members), node.low.copy(), node.high.copy())
-            half.low[node.feature], half.high[node.feature] = own.min(), own.max()
-            self.order[half.start : half.stop] = members
-            node.halves += (half,)
-            start = half.stop
-
     def _first_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A radius sure to hold k rows, and whether each query's own leaf sufficed to find it."""
         radius, from_own_leaf = np.full(len(queries), np.inf), np.zeros(len(queries), bool)
@@ -147,7 +89,7 @@ class Cell:
 
     def _leaves_within(
         self, queries: np.ndarray, reach: np.ndarray
-    ) -> Iterator[tuple[_Node, np.ndarray]]:
+    ) -> Iterator[tuple[Node, np.ndarray]]:
         """Each leaf with the queries that belong to it or lie within ``reach`` of its box."""
         everyone = np.arange(len(queries))
         outside = ((queries - queries.clip(self.root.low, self.root.high)) ** 2).sum(axis=1)
@@ -195,13 +137,16 @@ class Cell:
         self,
         queries: np.ndarray,
         best: Matches,
-        pending: list[tuple[np.ndarray, np.ndarray]],
+        pending: list[tuple[np.ndarray, ...]],
         radius: np.ndarray,
     ) -> Matches:
         """Merge candidates into the best matches so far, and tighten ``radius`` in place."""
         if not pending:
             return best
-        askers, rows = map(np.concatenate, zip(*pending))
+        askers, rows, rough, error = map(np.concatenate, zip(*pending))
+        _tighten(radius, askers, rough + error, self.k)
+        hopeful = ~(rough - error > radius[askers])
+        askers, rows = askers[hopeful], rows[hopeful]
         distances = self._exact_distances(queries, askers, rows)
         within = distances <= radius[askers]
         fresh = askers[within], rows[within], distances[within]
@@ -227,3 +172,12 @@ class Cell:
             for squares in (offsets * offsets).T:
                 distances[part] += squares
         return distances
+
+
+def _tighten(radius: np.ndarray, askers: np.ndarray, ceilings: np.ndarray, k: int) -> None:
+    """Lower each radius to the k-th smallest ceiling on a distance, which spares exact sums."""
+    # The upper half of a double's bits, rounded up, sorts in one key with the query's position.
+    halves = (np.fmin(np.abs(ceilings), np.finfo(float).max).view(np.int64) >> 32) + 1
+    ranking, counts = np.sort(askers << 32 | halves), np.bincount(askers, minlength=len(radius))
+    kth = ranking[(counts.cumsum() - counts + k - 1)[counts >= k]] << 32
+    radius[counts >= k] = np.fmin(radius[counts >= k], kth.view(np.float64))

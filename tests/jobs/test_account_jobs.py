@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from separatrix import CurveDesign, repeated_stratified_kfold, replicate_samples, stratified_split
-from separatrix.operators.neighbours.search import CELL_ROWS_SETTING
+from separatrix.operators.neighbours.index import CELL_ROWS_SETTING
 from separatrix.plans.accounts import classification, parameters, selection
 from tests import brute
 from tests.compare import assert_same, fetch

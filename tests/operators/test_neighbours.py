@@ -9,7 +9,8 @@ from separatrix import KNN, nearest_neighbours
 from separatrix.operators import blocks
 from separatrix.operators.lookup import BROADCAST_BYTES_SETTING
 from separatrix.operators.neighbours import cells, within_cell
-from separatrix.operators.neighbours.search import CELL_ROWS_SETTING, neighbour_lists
+from separatrix.operators.neighbours.index import CELL_ROWS_SETTING
+from separatrix.operators.neighbours.search import neighbour_lists
 from tests import brute
 from tests.compare import fetch
 from tests.frames import column, examples

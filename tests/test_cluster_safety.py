@@ -7,7 +7,7 @@ import pytest
 from pyspark import cloudpickle
 
 from separatrix import QDA
-from separatrix.operators.neighbours.search import CELL_ROWS_SETTING
+from separatrix.operators.neighbours.index import CELL_ROWS_SETTING
 from separatrix.operators.neighbours.within_cell import Cell
 from separatrix.plans.accounts.classification import knn_classify
 from separatrix.plans.contacts.fisher import fisher_policy_thresholds, fisher_predict
