@@ -121,3 +121,19 @@ def with_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def project(df: DataFrame, *names: str) -> DataFrame:
     """Select columns by their exact names."""
     return df.selectExpr(*quoted(names))
+
+
+def distinct_names(names: Iterable[str], beside: Iterable[str] = ()) -> list[str]:
+    """The names, with trailing underscores on any that Spark could not tell from an earlier one."""
+    taken, distinct = set(map(_without_case, beside)), []
+    for name in names:
+        while _without_case(name) in taken:
+            name += "_"
+        taken.add(_without_case(name))
+        distinct.append(name)
+    return distinct
+
+
+def _without_case(name: str) -> str:
+    """A name as Spark compares it: letter by letter, so that "ß" stays apart from "ss"."""
+    return "".join((c.upper() if len(c.upper()) == 1 else c).lower()[0] for c in name)

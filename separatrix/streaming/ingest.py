@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from separatrix.functions.sql import aggregate
 from separatrix.plans.exports.files import EXPORT_FORMAT
-from separatrix.sources.delimited import load_lines, loaded_rows, read_lines, rejected_lines
+from separatrix.sources.delimited import load_lines, loaded_rows, rejected_lines
+from separatrix.sources.lines import read_lines
 from separatrix.sources.store import TableStore
 from separatrix.streaming.runner import run_stream
 
