@@ -19,12 +19,13 @@ from separatrix.operators.classifiers import (
     KNN,
     LDA,
     QDA,
-    AsEstimator,
     Classifier,
     Fisher,
     FromArrays,
     FromEstimator,
+    FromSummaries,
     GaussianNB,
+    ManyClassModel,
     MinErrorFisher,
     Model,
     Rules,
@@ -32,6 +33,7 @@ from separatrix.operators.classifiers import (
 )
 from separatrix.operators.classifiers.base import class_probabilities
 from separatrix.operators.classifiers.fisher import errors_at_thresholds, fisher_threshold
+from separatrix.operators.classifiers.knn import Neighbourhood
 from separatrix.operators.curves import (
     cv_learning_curve,
     holdout_vs_cv,
@@ -41,10 +43,12 @@ from separatrix.operators.curves import (
 )
 from separatrix.operators.encoding import (
     OneHotEncoder,
+    SparseLayout,
     binary_encode,
     filter_rows,
     one_hot,
     one_hot_levels,
+    one_hot_sparse,
     ordinal_encode,
     select_features,
 )
@@ -62,7 +66,7 @@ from separatrix.operators.metrics import (
     zero_one_risk,
 )
 from separatrix.operators.moments import Moments, class_moments
-from separatrix.operators.neighbours import nearest_neighbours
+from separatrix.operators.neighbours import NeighbourIndex, nearest_neighbours
 from separatrix.operators.preparation import (
     Preparation,
     TableSpec,
@@ -95,14 +99,17 @@ from separatrix.operators.sampling import (
 )
 from separatrix.operators.selection import BestModels
 from separatrix.operators.small_samples import CurveDesign
+from separatrix.operators.sparse import SparseRules, WithIndicators, cooccurrences, sparse_moments
 from separatrix.operators.statistics import (
     class_covariance,
     class_means,
     class_priors,
+    correlated_features,
     pooled_covariance,
     within_scatter,
 )
-from separatrix.operators.trials import Trials, predict_held_out
+from separatrix.operators.tiles import TiledMoments, tiled_moments
+from separatrix.operators.trials import Trials, cross_predict, predict_held_out
 from separatrix.operators.validation import (
     backtest,
     cross_validate,
@@ -115,6 +122,8 @@ from separatrix.operators.validation import (
 from separatrix.session import build_session
 from separatrix.sources.delimited import LineFormat, csv_scan
 from separatrix.sources.store import TableStore
+from separatrix.sources.undeclared import InferredTable
+from separatrix.stages import AsEstimator, PrepareTable
 
 __all__ = [
     "AsEstimator",
@@ -126,20 +135,30 @@ __all__ = [
     "Fisher",
     "FromArrays",
     "FromEstimator",
+    "FromSummaries",
     "GaussianNB",
+    "InferredTable",
     "KNN",
     "LDA",
     "LineFormat",
+    "ManyClassModel",
     "MinErrorFisher",
     "Model",
     "Moments",
+    "NeighbourIndex",
+    "Neighbourhood",
     "OneHotEncoder",
     "Preparation",
+    "PrepareTable",
     "QDA",
     "Rules",
+    "SparseLayout",
+    "SparseRules",
     "TableSpec",
     "TableStore",
+    "TiledMoments",
     "Trials",
+    "WithIndicators",
     "accuracy",
     "approx_distinct_counts",
     "approx_min_error_threshold",
@@ -158,6 +177,9 @@ __all__ = [
     "class_priors",
     "class_probabilities",
     "confusion_matrix",
+    "cooccurrences",
+    "correlated_features",
+    "cross_predict",
     "cross_validate",
     "csv_scan",
     "cv_learning_curve",
@@ -188,6 +210,7 @@ __all__ = [
     "observed_classes",
     "one_hot",
     "one_hot_levels",
+    "one_hot_sparse",
     "ordinal_encode",
     "per_class_metrics",
     "pooled_covariance",
@@ -208,9 +231,11 @@ __all__ = [
     "sentinel_columns",
     "sentinel_rate",
     "sort_results",
+    "sparse_moments",
     "stated_bayes_risk",
     "stratified_kfold",
     "stratified_split",
+    "tiled_moments",
     "union_tagged",
     "value_counts",
     "within_scatter",

@@ -10,10 +10,10 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 
-from separatrix.plans.accounts import classification, parameters, selection
-from separatrix.plans.contacts import comparison, fisher, preparation, profile, separability
+from separatrix.plans.accounts import classification, parameters, review, selection
+from separatrix.plans.contacts import comparison, fisher, levels, preparation, profile, separability
 from separatrix.plans.exports import files, lines
-from separatrix.plans.leads import scoring
+from separatrix.plans.leads import routing, scoring
 from separatrix.plans.observations import benchmarks, curves, models, refresh, risk, sampling
 from separatrix.plans.scores import decisions, offers, ranking
 from separatrix.session import build_session
@@ -21,9 +21,9 @@ from separatrix.streaming import ingest, leads, monitors
 
 _JOB_MODULES = (
     *(files, lines),
-    *(profile, preparation, fisher, separability, comparison),
-    scoring,
-    *(parameters, classification, selection),
+    *(profile, preparation, fisher, levels, separability, comparison),
+    *(scoring, routing),
+    *(parameters, classification, review, selection),
     *(sampling, benchmarks, models, refresh, risk, curves),
     *(ranking, decisions, offers),
     *(ingest, leads, monitors),

@@ -14,7 +14,7 @@ import numpy as np
 SINGULAR_SHARE = 1e-9
 
 # Means that agree to this relative precision differ only by the rounding of their sums.
-_ROUNDING = 1e-13
+MEAN_ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,31 @@ class ClassStatistics:
         mean = (origin + shift) * (count > 0)[..., None]
         return cls.without_overflow(count, mean, centred @ centred.swapaxes(2, 3))
 
+    @property
+    def n_rows(self) -> np.ndarray:
+        """The size of each group."""
+        return self.count.sum(axis=1)
+
+    @property
+    def n_lone_rows(self) -> np.ndarray:
+        """How many rows of each group are the only one of their class."""
+        return (self.count == 1).sum(axis=1)
+
     @property
     def prior(self) -> np.ndarray:
         """Each class's share of its group."""
-        return self.count / np.maximum(self.count.sum(axis=1, keepdims=True), 1)
+        return self.count / np.maximum(self.n_rows, 1)[:, None]
+
+    @property
+    def variance(self) -> np.ndarray:
+        """Population variance (G, K, p) of each feature in each class."""
+        return diagonal(self.m2) / np.maximum(self.count, 1)[..., None]
+
+    @property
+    def overall_variance(self) -> np.ndarray:
+        """Population variance (G, p) of each feature over all rows."""
+        between = self.mean_offsets(self.grand_mean) ** 2
+        return np.einsum("gk,gkp->gp", self.prior, self.variance + between)
 
     @property
     def covariance(self) -> np.ndarray:
@@ -80,7 +101,7 @@ class ClassStatistics:
         """Class means minus ``origin`` (G, p), with mere rounding differences set to zero."""
         offsets = self.mean - origin[:, None]
         scale = np.abs(origin) + np.sqrt(diagonal(self.pooled_covariance))
-        return np.where(np.abs(offsets) <= _ROUNDING * scale[:, None], 0.0, offsets)
+        return np.where(np.abs(offsets) <= MEAN_ROUNDING * scale[:, None], 0.0, offsets)
 
     @property
     def mean_difference(self) -> np.ndarray:

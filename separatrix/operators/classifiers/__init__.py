@@ -2,22 +2,25 @@
 
 from separatrix.operators.classifiers.arrays import FromArrays
 from separatrix.operators.classifiers.base import Classifier, Model
-from separatrix.operators.classifiers.estimator import AsEstimator, FromEstimator
+from separatrix.operators.classifiers.estimator import FromEstimator
 from separatrix.operators.classifiers.fisher import Fisher, MinErrorFisher
 from separatrix.operators.classifiers.gaussian import LDA, QDA, GaussianNB
 from separatrix.operators.classifiers.knn import KNN
+from separatrix.operators.classifiers.many_classes import ManyClassModel
 from separatrix.operators.classifiers.rules import RuleClassifier, Rules, fit_rules
+from separatrix.operators.classifiers.summaries import FromSummaries
 
 __all__ = [
     "KNN",
     "LDA",
     "QDA",
-    "AsEstimator",
     "Classifier",
     "Fisher",
     "FromArrays",
     "FromEstimator",
+    "FromSummaries",
     "GaussianNB",
+    "ManyClassModel",
     "MinErrorFisher",
     "Model",
     "RuleClassifier",

@@ -14,15 +14,19 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType
 
 from separatrix.functions.arrow import extended_schema, to_lists, to_tensor, to_vector
 from separatrix.functions.sql import project, quoted
-from separatrix.operators.blocks import apply_in_blocks
-from separatrix.operators.classifiers.base import Classifier, FailureGuard, Model
+from separatrix.operators.blocks import apply_by_key
+from separatrix.operators.classifiers.base import OUTPUTS, Classifier, Model
+from separatrix.operators.classifiers.failures import FailureGuard
 from separatrix.operators.examples import Examples
+from separatrix.operators.lookup import Lookup
 from separatrix.operators.sampling import repeated_training_sample
-from separatrix.session import materialize
 
 
 class ArrayEstimator(Protocol):
-    """The scikit-learn convention. ``predict_proba``, by ascending label, is used if it exists."""
+    """The scikit-learn convention.
+
+    ``predict_proba``, by ascending label, and ``decision_function`` are used if they exist.
+    """
 
     def fit(self, vectors: np.ndarray, labels: np.ndarray, /) -> object: ...
 
@@ -35,7 +39,8 @@ class FromArrays(Classifier):
 
     All groups share one job. An error in a fit or a prediction is logged and makes that group a
     failed fit. A task must hold a group's training rows, so a group of over ``max_rows`` trains on
-    a uniform sample of that size; every row is predicted.
+    a uniform sample of that size; every row is predicted. To train on all rows of a group of any
+    size, see ``FromSummaries``.
     """
 
     estimator: ArrayEstimator
@@ -58,7 +63,7 @@ class FromArrays(Classifier):
 
         groups = rows.where("NOT held_out[0]").drop("held_out").groupBy(*quoted(by))
         table = groups.applyInArrow(fit_group, extended_schema(rows, by, {"_fitted": BinaryType()}))
-        return _FittedCopies(materialize(table.where("_fitted IS NOT NULL")), by, train.classes)
+        return FittedCopies(Lookup(table.where("_fitted IS NOT NULL"), by), train.classes)
 
     def fit_and_predict(
         self, vectors: np.ndarray, labels: np.ndarray, queries: np.ndarray
@@ -74,9 +79,10 @@ class FromArrays(Classifier):
 
 
 @dataclass(frozen=True)
-class _FittedCopies(Model):
-    table: DataFrame
-    by: tuple[str, ...]
+class FittedCopies(Model):
+    """Each group's ``_fitted`` object, pickled together with the labels that it has seen."""
+
+    table: Lookup
     classes: tuple[int, ...]
 
     def predict(self, examples: Examples) -> DataFrame:
@@ -85,6 +91,7 @@ class _FittedCopies(Model):
         def predict_block(block: pa.Table, stored: pa.Table) -> pa.Table:
             result = {
                 "prediction": pa.nulls(len(block), pa.int32()),
+                "score": pa.nulls(len(block), pa.float64()),
                 "probability": pa.nulls(len(block), pa.list_(pa.float64())),
             }
             if len(block) and len(stored):
@@ -93,11 +100,9 @@ class _FittedCopies(Model):
                     result |= _outputs(fitted, seen, classes, to_tensor(block["features"], width))
             return pa.table({name: block[name] for name in carried} | result)
 
-        added = {"prediction": IntegerType(), "probability": ArrayType(DoubleType())}
-        schema = extended_schema(examples.frame, carried, added)
-        rows = apply_in_blocks(examples.frame, self.table, self.by, predict_block, schema)
-        score = "probability[1]" if len(classes) == 2 else "double(NULL)"
-        return rows.selectExpr(*quoted(carried), "prediction", f"{score} AS score", "probability")
+        types = IntegerType(), DoubleType(), ArrayType(DoubleType())
+        schema = extended_schema(examples.frame, carried, dict(zip(OUTPUTS, types)))
+        return apply_by_key(examples.frame, self.table, predict_block, schema)
 
 
 def _labels(fitted: ArrayEstimator, vectors: np.ndarray) -> np.ndarray:
@@ -112,4 +117,9 @@ def _outputs(
         shares = np.zeros((len(vectors), len(classes)))
         shares[:, np.searchsorted(classes, seen)] = fitted.predict_proba(vectors.copy())
         outputs["probability"] = to_lists(shares)
+        if len(classes) == 2:
+            outputs["score"] = pa.array(shares[:, 1])
+    if len(classes) == 2 and hasattr(fitted, "decision_function"):
+        scores = np.asarray(fitted.decision_function(vectors.copy()), float)
+        outputs["score"] = pa.array(scores.reshape(len(vectors)))
     return outputs

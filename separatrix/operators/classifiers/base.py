@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import literal_array, with_columns
+from separatrix.functions.sql import literal_array, quote, with_columns
 from separatrix.operators.examples import Examples, require_two_classes
 
 OUTPUTS = ("prediction", "score", "probability")
 
 
+class Folds(NamedTuple):
+    """Folds numbered from 0 in a ``column``. With ``also_whole``, the fold null trains on all."""
+
+    column: str
+    n_folds: int
+    also_whole: bool = False
+
+    def for_the_others(self, df: DataFrame) -> DataFrame:
+        """Each row once under every fold whose model it trains."""
+        name = quote(self.column)
+        others = f"array_remove(sequence(0, {self.n_folds - 1}), {name})"
+        if self.also_whole:
+            others = f"array_append({others}, NULL)"
+        return with_columns(df, {self.column: f"explode({others})"})
+
+
 class Model(ABC):
     """A classifier fitted to each group of some training rows."""
 
@@ -43,14 +57,9 @@ class Classifier(ABC):
     def fit(self, train: Examples) -> Model:
         """Fit every group on its labelled rows. A group that cannot be fitted stops no other."""
 
-
-class FailureGuard(AbstractContextManager):
-    """Surrounds a call of a user's classifier: its error is logged, and only the block ends."""
-
-    def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> bool:
-        if failed := isinstance(error, Exception):
-            logging.getLogger("separatrix").warning("a classifier failed on a group: %r", error)
-        return failed
+    def fit_folds(self, dealt: Examples, folds: Folds) -> Model:
+        """For each fold of rows that are also grouped by it, fit a model on the other folds."""
+        return self.fit(dealt.with_frame(folds.for_the_others(dealt.frame)))
 
 
 def class_probabilities(predictions: DataFrame, classes: Sequence[int]) -> DataFrame:

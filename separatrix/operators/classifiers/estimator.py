@@ -1,8 +1,7 @@
-"""Bridges between the classifiers of this library and ``pyspark.ml``, in both directions."""
+"""Any ``pyspark.ml`` estimator as a classifier. For the other way round, see ``AsEstimator``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from separatrix.functions.sql import aggregate, literal_array, project, quote, quoted
-from separatrix.operators.classifiers.base import Classifier, FailureGuard, Model
-from separatrix.operators.examples import Examples, observed_classes
+from separatrix.operators.classifiers.base import Classifier, Model
+from separatrix.operators.classifiers.failures import FailureGuard
+from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import join_on
 from separatrix.operators.results import union_all
 from separatrix.session import materialize, side_by_side
@@ -31,6 +31,7 @@ class FromEstimator(Classifier):
     ``prediction`` and may add ``probability`` or ``rawPrediction``. It knows nothing of groups, so
     each takes Spark jobs of its own: for very many small groups, ``FromArrays`` is far quicker. A
     group with a single class counts as a failed fit, as does one on which the estimator raises.
+    A failure of storage or of an executor ends the run instead.
     """
 
     estimator: Estimator
@@ -89,43 +90,6 @@ class _FittedEstimators(Model):
         )
 
 
-class AsEstimator(Estimator):
-    """A classifier of this library as a stage of a ``pyspark.ml.Pipeline``.
-
-    It reads the vector ``features`` and the whole number ``label``, and adds ``prediction``,
-    ``score`` and the array ``probability``. Rows with features that are not finite are left out.
-    """
-
-    def __init__(self, classifier: Classifier, id_col: str, by: Sequence[str] = ()):
-        super().__init__()
-        self.classifier, self.id_col, self.by = classifier, id_col, by
-
-    def _fit(self, dataset: DataFrame) -> Transformer:
-        width = len(dataset.select("features").first().features)
-
-        def as_examples(rows: DataFrame, label: str | None = None) -> Examples:
-            whole = rows.withColumn("_row", F.struct("*"))
-            arrays = whole.withColumn("features", vector_to_array(F.col("features")))
-            return Examples.from_vectors(
-                arrays, "features", width, label, self.id_col, self.by, keep=["_row"]
-            )
-
-        train = as_examples(dataset, "label")
-        model = self.classifier.fit(train.with_classes(observed_classes(train.frame)))
-        return _AsTransformer(model, as_examples)
-
-
-class _AsTransformer(Transformer):
-    def __init__(self, model: Model, as_examples: Callable[[DataFrame], Examples]):
-        super().__init__()
-        self.model, self.as_examples = model, as_examples
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.model.predict(self.as_examples(dataset)).selectExpr(
-            "_row.*", "double(prediction) AS prediction", "score", "probability"
-        )
-
-
 def _own_rows(rows: DataFrame, group: Row) -> DataFrame:
     """The rows of one group, with MLlib vectors."""
     for key, value in zip(group.__fields__, group):

@@ -94,7 +94,12 @@ class Fisher(_Projection):
             raise ValueError("the ridge and both costs must be finite and positive")
 
     def solve(self, statistics: ClassStatistics) -> tuple[Parameters, np.ndarray]:
-        weights = self.direction(statistics)
+        return self.solve_along(self.direction(statistics), statistics)
+
+    def solve_along(
+        self, weights: np.ndarray, statistics: ClassStatistics
+    ) -> tuple[Parameters, np.ndarray]:
+        """As ``solve``, for a direction that is already known."""
         midpoint = np.vecdot(weights, statistics.mean.mean(axis=1))
         distance = np.vecdot(weights, statistics.mean_difference)
         variance = np.einsum("gi,gij,gj->g", weights, statistics.pooled_covariance, weights)

@@ -44,10 +44,8 @@ class GaussianNB(RuleClassifier):
 
     def variances(self, statistics: ClassStatistics) -> np.ndarray:
         """The smoothed population variance (G, K, p) of each feature in each class."""
-        within = diagonal(statistics.m2) / np.maximum(statistics.count, 1)[..., None]
-        between = statistics.mean_offsets(statistics.grand_mean) ** 2
-        overall = np.einsum("gk,gkp->gp", statistics.prior, within + between)
-        return within + self.smoothing * overall.max(axis=1)[:, None, None]
+        largest = statistics.overall_variance.max(axis=1)
+        return statistics.variance + self.smoothing * largest[:, None, None]
 
     def discriminants(self, rule: Parameters, vectors: np.ndarray) -> np.ndarray:
         offsets = _offsets(rule["mean"], vectors)
@@ -129,8 +127,9 @@ class QDA(RuleClassifier):
             degenerate = np.linalg.eigvalsh(covariance)[..., 0] <= self.min_eigenvalue
         else:
             degenerate = spectrum.is_singular & (self.shrinkage == 0)
-        prior = replace(statistics, count=statistics.count * kept).prior
-        fitted = kept.any(axis=1) & ~(kept & degenerate).any(axis=1)
+        n_kept = statistics.n_rows - statistics.n_lone_rows
+        prior = statistics.count * kept / np.maximum(n_kept, 1)[:, None]
+        fitted = (n_kept > 0) & ~(kept & degenerate).any(axis=1)
         fitted &= statistics.every_class_has(self.min_class_rows)
         return self.rule_for(prior, statistics.mean, spectrum), fitted
 

@@ -45,6 +45,15 @@ class RuleClassifier(Classifier, Formula):
     def __init_subclass__(cls) -> None:
         RuleClassifier.kinds[cls.__name__] = cls
 
+    def description(self) -> tuple[str, dict]:
+        """The kind and the settings, in a form that can be stored."""
+        return type(self).__name__, asdict(self)
+
+    @staticmethod
+    def of(kind: str, settings: dict) -> RuleClassifier:
+        """The classifier of a ``description``."""
+        return RuleClassifier.kinds[kind](**settings)
+
     def fit(self, train: Examples) -> Rules:
         return fit_rules({"model": self}, train)
 
@@ -159,7 +168,7 @@ class Rules(Model):
     def save(self, store: TableStore, name: str) -> None:
         """Write the rules, with all that is needed to apply them, as one table."""
         description = {
-            "classifiers": {n: [type(c).__name__, asdict(c)] for n, c in self.classifiers.items()},
+            "classifiers": {model: own.description() for model, own in self.classifiers.items()},
             "width": self.width,
             "classes": self.classes,
             "by": self.table.keys,
@@ -171,10 +180,7 @@ class Rules(Model):
         """Read what ``save`` wrote."""
         frame = store.read(name)
         saved = settings_of(frame)
-        classifiers = {
-            model: RuleClassifier.kinds[kind](**settings)
-            for model, (kind, settings) in saved["classifiers"].items()
-        }
+        classifiers = {model: RuleClassifier.of(*own) for model, own in saved["classifiers"].items()}
         return cls(Lookup(frame, saved["by"]), classifiers, saved["width"], tuple(saved["classes"]))
 
 

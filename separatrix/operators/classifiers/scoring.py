@@ -144,14 +144,11 @@ def _score_groups(
 ) -> dict[str, pa.Array]:
     values = np.zeros((scorer.n_classes, len(vectors)))
     failed = np.ones(len(vectors), bool)
-    tile_rows = max(1, min(_TILE_ROWS, _MAX_NUMBERS // (scorer.n_classes * vectors.shape[1])))
     for place, members in groups.items():
         if not stored[place].is_valid:
             continue
-        failed[members] = False
-        rule = {name: _numbers(field)[None] for name, field in stored[place].items()}
-        # The last tile is filled up by starting over with the first rows.
-        for tile in np.resize(members, (-(-len(members) // tile_rows), tile_rows)):
+        failed[members], rule = False, rule_of(stored[place])
+        for tile, _ in equal_tiles(members, scorer.n_classes * vectors.shape[1]):
             values[:, tile] = scorer.formula.discriminants(rule, vectors[None, tile])[0]
     if scorer.n_classes == 2:
         return {name: pa.array(column, mask=failed) for name, column in zip(scorer.outputs, values)}
@@ -159,5 +156,18 @@ def _score_groups(
     return {scorer.outputs[0]: to_lists(values.T).take(fitted_rows)}
 
 
+def equal_tiles(members: np.ndarray, numbers_per_row: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Equally long runs of ``members``, and how many of each are not just there to fill it up."""
+    tile_rows = max(1, min(_TILE_ROWS, _MAX_NUMBERS // numbers_per_row))
+    for first in range(0, len(members), tile_rows):
+        own = members[first : first + tile_rows]
+        yield np.resize(own, tile_rows), len(own)
+
+
+def rule_of(stored: pa.StructScalar) -> Parameters:
+    """One stored rule, as that of the only one of G = 1 groups."""
+    return {name: _numbers(field)[None] for name, field in stored.items()}
+
+
 def _numbers(field: pa.Scalar) -> np.ndarray:
     return np.array(field.values if isinstance(field, pa.ListScalar) else field.as_py())

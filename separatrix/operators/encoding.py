@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -12,6 +14,7 @@ from separatrix.functions.sql import (
     aggregate,
     all_of,
     array,
+    distinct_names,
     is_finite,
     literal,
     literal_array,
@@ -29,6 +32,9 @@ from separatrix.operators.results import union_all
 # The answers of a yes/no column, in the order of their codes.
 NO_YES = ("no", "yes")
 
+# A cell is compared with up to this many levels one by one. Beyond that, a join is quicker.
+_MAX_SEARCHED_LEVELS = 200
+
 
 def filter_rows(
     df: DataFrame,
@@ -78,11 +84,34 @@ def select_features(df: DataFrame, label: str, id_col: str, drop: Sequence[str]
     )
 
 
+class SparseLayout(NamedTuple):
+    """The positions of sparse rows: first some numbers, then so many indicators for each column."""
+
+    n_numbers: int
+    widths: tuple[int, ...]
+
+    @property
+    def width(self) -> int:
+        """The length that a dense vector would have."""
+        return self.n_numbers + sum(self.widths)
+
+    @property
+    def columns(self) -> list[range]:
+        """The positions of each column's indicators."""
+        return [range(*ends) for ends in pairwise(accumulate(self.widths, initial=self.n_numbers))]
+
+    @property
+    def widest_column(self) -> range:
+        """The positions of the column with the most levels."""
+        return max(self.columns, key=len, default=range(0))
+
+
 class OneHotEncoder:
     """Indicators for the learned levels of some columns, by column and then in code-point order.
 
     A dropped first level, null, the sentinel and a value never seen all give zeros. The expressions
-    ``vector`` and ``unseen`` apply to rows that have been through ``locate``.
+    ``vector``, ``active`` and ``unseen`` apply to rows that have been through ``locate``. The levels
+    of a column of whole numbers are ordered by value.
     """
 
     def __init__(self, categories: Categories, columns: Sequence[str], drop_first: bool = True):
@@ -111,12 +140,13 @@ class OneHotEncoder:
         """Add each cell's place among its column's levels. Very many levels are found by a join."""
         listed = {}
         for name, place in self.places.items():
-            if self.categories.totals(name).is_listable:
+            totals, text = self.categories.totals(name), f"string({quote(name)})"
+            if totals.is_listable and totals.n_levels <= _MAX_SEARCHED_LEVELS:
                 levels = literal_array(self.categories.levels(name), "string")
-                listed[place] = f"int(coalesce(array_position({levels}, {quote(name)}), 0))"
+                listed[place] = f"int(coalesce(array_position({levels}, {text}), 0))"
             else:
-                levels = self.categories.numbered(name).toDF(name, place)
-                df = Lookup(levels, [name]).attach(df, "left")
+                levels = Lookup(self.categories.numbered(name).toDF("_level", place), ["_level"])
+                df = levels.attach(with_columns(df, {"_level": text}), "left").drop("_level")
                 listed[place] = f"int(coalesce({place}, 0))"
         return with_columns(df, listed)
 
@@ -130,11 +160,23 @@ class OneHotEncoder:
             pieces.append(f"slice({template}, {start}, {width})")
         return f"concat({', '.join(pieces)})"
 
+    def layout(self, n_numbers: int = 0) -> SparseLayout:
+        """The positions of the indicators when they follow ``n_numbers`` other features."""
+        return SparseLayout(n_numbers, tuple(self.widths.values()))
+
+    def active(self, n_numbers: int = 0) -> str:
+        """The ascending positions in that ``layout`` of the indicators that hold 1."""
+        positions = array(
+            f"IF({place} > {self.dropped}, {place} + {own.start - 1 - self.dropped}, -1)"
+            for place, own in zip(self.places.values(), self.layout(n_numbers).columns)
+        )
+        return f"array_remove(CAST({positions} AS array<int>), -1)"
+
     def unseen(self) -> str:
         """How many of a row's cells hold a value that training never met."""
         sentinel = literal(self.categories.sentinel)
         return total(
-            f"int(({place} = 0 AND {quote(name)} <> {sentinel}) <=> true)"
+            f"int(({place} = 0 AND string({quote(name)}) <> {sentinel}) <=> true)"
             for name, place in self.places.items()
         )
 
@@ -144,12 +186,7 @@ class OneHotEncoder:
         Spark ignores case in column names, so a name that would clash gets trailing underscores.
         """
         kept = [name for name in df.columns if name not in self.places]
-        taken, aliases = set(map(_without_case, kept)), []
-        for alias in self.names:
-            while _without_case(alias) in taken:
-                alias += "_"
-            taken.add(_without_case(alias))
-            aliases.append(alias)
+        aliases = distinct_names(self.names, kept)
         indicators = (
             f"int({place} = {position + 1 + self.dropped})"
             for name, place in self.places.items()
@@ -158,11 +195,6 @@ class OneHotEncoder:
         return self.locate(df).selectExpr(*quoted(kept), *indicators).toDF(*kept, *aliases)
 
 
-def _without_case(name: str) -> str:
-    """A name as Spark compares it: letter by letter, so that "ß" stays apart from "ss"."""
-    return "".join((c.upper() if len(c.upper()) == 1 else c).lower()[0] for c in name)
-
-
 def one_hot(
     df: DataFrame, columns: Sequence[str], drop_first: bool = True, sentinel: str = SENTINEL
 ) -> DataFrame:
@@ -170,6 +202,18 @@ def one_hot(
     return OneHotEncoder(Categories.fit(df, columns, sentinel), columns, drop_first).transform(df)
 
 
+def one_hot_sparse(
+    df: DataFrame, columns: Sequence[str], drop_first: bool = True, sentinel: str = SENTINEL
+) -> DataFrame:
+    """As ``one_hot``, but with one array ``indicators`` of the positions that hold 1.
+
+    A row's size does not depend on the number of levels, and long lists of them are not collected.
+    """
+    encoder = OneHotEncoder(Categories.fit(df, columns, sentinel), columns, drop_first)
+    kept = quoted(name for name in df.columns if name not in (*columns, "indicators"))
+    return encoder.locate(df).selectExpr(*kept, f"{encoder.active()} AS indicators")
+
+
 def one_hot_levels(categories: Categories, columns: Sequence[str]) -> DataFrame:
     """Every level with its ``indicator_name`` and ``indicator_index``, unless ``is_dropped``."""
     place = f"{code_of('column_name', columns)} AS place"

@@ -48,11 +48,15 @@ class Examples:
         id_col: str,
         by: Sequence[str] = (),
         keep: Sequence[str] = (),
+        label_type: str = "int",
     ) -> Examples:
-        """The rows of ``df`` whose numeric columns ``features`` are all finite."""
+        """The rows of ``df`` whose numeric columns ``features`` are all finite.
+
+        A ``ManyClassModel`` can also take labels of the ``label_type`` ``bigint``.
+        """
         usable = df.where(all_of(map(is_finite, quoted(features))))
         vector = array(f"double({name})" for name in quoted(features))
-        frame = _standard_columns(usable, vector, label, id_col, [*by, *keep])
+        frame = _standard_columns(usable, vector, label, id_col, [*by, *keep], label_type)
         return cls(frame, len(features), by=tuple(by))
 
     @classmethod
@@ -138,7 +142,12 @@ def require_two_classes(classes: Sequence[int], what: str) -> None:
 
 
 def _standard_columns(
-    df: DataFrame, vector: str, label: str | None, id_col: str, carried: Sequence[str]
+    df: DataFrame,
+    vector: str,
+    label: str | None,
+    id_col: str,
+    carried: Sequence[str],
+    label_type: str = "int",
 ) -> DataFrame:
     if clashes := RESERVED_NAMES.intersection(map(str.lower, carried)):
         raise ValueError(f"rename the columns {sorted(clashes)}: results use these names")
@@ -146,5 +155,5 @@ def _standard_columns(
         *quoted(carried),
         f"{quote(id_col)} AS row_id",
         f"{vector} AS features",
-        f"int({quote(label) if label else 'NULL'}) AS label",
+        f"{label_type}({quote(label) if label else 'NULL'}) AS label",
     )

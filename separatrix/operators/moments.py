@@ -14,10 +14,10 @@ from itertools import combinations_with_replacement, product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType
 
 from separatrix.functions.arrow import extended_schema, rows_by_key, to_lists, to_tensor, to_vector
-from separatrix.functions.matrices import ClassStatistics
+from separatrix.functions.matrices import ClassStatistics, diagonal
 from separatrix.functions.sql import (
     EARLIER_ROWS,
     aggregate,
@@ -29,6 +29,7 @@ from separatrix.functions.sql import (
     quoted,
     struct,
 )
+from separatrix.operators.blocks import map_by_key
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
 from separatrix.session import materialize
@@ -45,6 +46,9 @@ _MERGE_LOTS = 512
 # Subtracting moments loses precision when less than this share of the scatter remains.
 _SAFE_REMAINDER = 1e-4
 
+# The most numbers in the masked copies of the rows that are multiplied at once.
+_MASKED_NUMBERS = 1 << 21
+
 _VECTOR = ArrayType(DoubleType())
 
 Solver = Callable[[ClassStatistics], Mapping[str, pa.Array]]
@@ -80,6 +84,12 @@ class Moments:
         earlier = self.per_group().selectExpr(*quoted(self.by), f"{history} AS parts")
         return self._merged(earlier.selectExpr(*quoted(self.by), "inline(parts)"))
 
+    def cells(self) -> DataFrame:
+        """Each class's ``n_rows`` and centred cross-product ``m2`` of features ``i`` and ``j``."""
+        cells = self.frame.selectExpr("* EXCEPT (mean, m2)", "posexplode(m2) AS (_cell, m2)")
+        places = f"int(_cell DIV {self.width}) AS i", f"int(_cell % {self.width}) AS j"
+        return cells.selectExpr("* EXCEPT (_cell)", *places)
+
     def per_group(self) -> DataFrame:
         """One row per group, with its classes in the array ``parts``."""
         parts = "collect_list(struct(label, n_rows, mean, m2)) AS parts"
@@ -121,6 +131,44 @@ def class_moments(examples: Examples) -> Moments:
     return Moments(frame, examples.width, examples.classes, examples.by)
 
 
+def masked_moments(examples: Examples, n_trials: int) -> Moments:
+    """For each ``trial``, the moments of the rows that are not ``held_out`` in it.
+
+    No row is copied: one product, weighted by the trials' masks, gives the sums of all of them.
+    """
+    keys, width = [*examples.by, "label"], examples.width
+    step = max(_MASKED_NUMBERS // (n_trials * width), width)
+
+    def partial_moments(block: pa.Table) -> Iterator[pa.Table]:
+        for rows in block.to_batches(step):
+            masks = ~to_tensor(rows["held_out"], n_trials).T
+            trials = np.flatnonzero(masks.any(axis=1)).astype(np.int32)
+            n, mean, m2 = _masked_sums(to_tensor(rows["features"], width), masks[trials])
+            yield pa.table(
+                {key: pa.repeat(rows[key][0], len(trials)) for key in keys}
+                | {"trial": trials, "n_rows": n, "mean": to_lists(mean), "m2": to_lists(m2)}
+            )
+
+    rows = project(examples.labelled().frame, *keys, "features", "held_out")
+    added = {"trial": IntegerType(), "n_rows": LongType(), "mean": _VECTOR, "m2": _VECTOR}
+    parts = map_by_key(rows, keys, partial_moments, extended_schema(rows, keys, added))
+    by = (*examples.by, "trial")
+    return Moments(_merge_in_lots(parts, [*by, "label"], width), width, examples.classes, by)
+
+
+def _masked_sums(vectors: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sizes (T), means (T, p) and centred cross-products (T, p, p) under masks (T, n)."""
+    origin = np.partition(vectors, len(vectors) // 2, axis=0)[len(vectors) // 2]
+    offsets, n = vectors - origin, masks.sum(axis=1)
+    weighted = masks[:, None] * np.ascontiguousarray(offsets.T)
+    products, shift = weighted @ offsets, weighted.sum(axis=2) / n[:, None]
+    mean, m2 = origin + shift, products - shift[:, :, None] * shift[:, None] * n[:, None, None]
+    # A trial whose rows lie close together and far from the origin is summed afresh.
+    for trial in np.flatnonzero(~(diagonal(m2) >= _SAFE_REMAINDER * diagonal(products)).all(axis=1)):
+        _, mean[trial], m2[trial] = _accumulate(None, vectors[masks[trial]])
+    return n, mean, m2
+
+
 def moments_of_other_segments(examples: Examples, segment: str) -> Moments:
     """For each value of the column ``segment``, the moments of the rest of its group.
 
@@ -201,7 +249,10 @@ def _matrix_moments(rows: DataFrame, keys: Sequence[str], width: int) -> DataFra
     schema = extended_schema(rows, keys, {"n_rows": LongType(), "mean": _VECTOR, "m2": _VECTOR})
     if len(keys) > 1:  # With many groups, a batch would otherwise hold only a row or two of each.
         rows = rows.sortWithinPartitions(*quoted(keys))
-    parts = rows.mapInArrow(partial_moments, schema)
+    return _merge_in_lots(rows.mapInArrow(partial_moments, schema), keys, width)
+
+
+def _merge_in_lots(parts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     lots = parts.selectExpr("*", f"spark_partition_id() % {_MERGE_LOTS} AS _lot")
     return _merge(_merge(lots, [*keys, "_lot"], width), keys, width)
 

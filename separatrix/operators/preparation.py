@@ -20,7 +20,7 @@ from separatrix.functions.sql import (
     with_columns,
 )
 from separatrix.operators.categories import Categories
-from separatrix.operators.encoding import NO_YES, OneHotEncoder, code_of
+from separatrix.operators.encoding import NO_YES, OneHotEncoder, SparseLayout, code_of
 from separatrix.operators.examples import Examples
 from separatrix.operators.imputation import impute
 from separatrix.operators.profiling import SENTINEL
@@ -36,7 +36,7 @@ class TableSpec:
         numbers: Numeric columns, used unscaled.
         ordinals: Text columns with their levels from low to high.
         flags: Yes/no columns.
-        nominals: Text columns that become indicators.
+        nominals: Columns of text or whole numbers that become indicators.
         sentinel: The text of a withheld answer.
     """
 
@@ -114,44 +114,50 @@ class Preparation:
     @property
     def width(self) -> int:
         """The length of ``features``."""
-        return len(self.spec.numbers) + len(self.spec.coded) + sum(self.encoder.widths.values())
+        return self.layout.width
 
     def feature_table(self) -> DataFrame:
         """``feature_names`` as a table, however many there are."""
         return self.encoder.name_table([*self.spec.numbers, *self.spec.coded])
 
-    def transform(self, df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    @property
+    def layout(self) -> SparseLayout:
+        """The positions of the features in the result of ``transform_sparse``."""
+        return self.encoder.layout(len(self.spec.numbers) + len(self.spec.coded))
+
+    def transform(
+        self, df: DataFrame, id_cols: Sequence[str], keep: Sequence[str] = ()
+    ) -> DataFrame:
         """The codable rows as ids, ``label``, ``n_imputed``, ``n_features`` and ``features``."""
-        spec = self.spec
-        filled = impute(spec.codable(df), self.categories, id_cols, spec.texts, self.seed)
-        plain = [*quoted(spec.numbers), *(code_of(*entry) for entry in spec.coded.items())]
-        vectors = array(f"double({entry})" for entry in plain), self.encoder.vector("double")
-        label = code_of(spec.label, NO_YES) if spec.label in df.columns else "int(NULL)"
-        return self.encoder.locate(filled).selectExpr(
-            *quoted(id_cols),
-            f"{label} AS label",
-            f"{unfused('n_imputed')} AS n_imputed",
-            f"{self.width} AS n_features",
-            f"concat({', '.join(vectors)}) AS features",
-        )
+        features = f"concat({self._numbers}, {self.encoder.vector('double')}) AS features"
+        return self._coded(df, id_cols, keep, features)
+
+    def transform_sparse(
+        self, df: DataFrame, id_cols: Sequence[str], keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """As ``transform``, in rows whose size does not depend on the number of levels.
+
+        ``features`` ends before the indicators, and ``indicators`` lists the positions that hold 1.
+        """
+        indicators = f"{self.encoder.active(self.layout.n_numbers)} AS indicators"
+        return self._coded(df, id_cols, keep, f"{self._numbers} AS features", indicators)
 
     def flatten(self, df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
         """The values of ``transform`` as named columns in the table's order, indicators last."""
-        spec = self.spec
-        filled = impute(spec.codable(df), self.categories, id_cols, spec.texts, self.seed)
+        spec, filled = self.spec, self._imputed(df, id_cols)
         levels = spec.coded | {spec.label: NO_YES}
         used = [name for name in df.columns if name in {*spec.numbers, *levels, *spec.nominals}]
         codes = {name: code_of(name, levels[name]) for name in used if name in levels}
         return self.encoder.transform(with_columns(project(filled, *id_cols, *used), codes))
 
     def examples(self, prepared: DataFrame, id_col: str) -> Examples:
-        """The result of ``transform`` as input for classifiers."""
+        """The result of ``transform`` or ``transform_sparse`` as input for classifiers."""
         rows = prepared.selectExpr("*", f"{quote(id_col)} AS row_id")
-        return Examples(rows, self.width)
+        return Examples(rows, self.layout.n_numbers if "indicators" in rows.columns else self.width)
 
     def save(self, store: TableStore, name: str) -> None:
         """Write the counts, the column roles and the seed as one table."""
-        settings = {"spec": asdict(self.spec), "seed": self.seed}
+        settings = {"spec": asdict(self.spec), "seed": self.seed, "whole": self.categories.whole}
         store.write(name, with_settings(self.categories.counts, settings))
 
     @classmethod
@@ -160,7 +166,28 @@ class Preparation:
         counts = store.read(name)
         saved = settings_of(counts)
         spec = TableSpec(**saved["spec"])
-        return cls(spec, Categories(counts, spec.sentinel), saved["seed"])
+        return cls(spec, Categories(counts, spec.sentinel, saved.get("whole", ())), saved["seed"])
+
+    @property
+    def _numbers(self) -> str:
+        plain = [*quoted(self.spec.numbers), *(code_of(*entry) for entry in self.spec.coded.items())]
+        return array(f"double({entry})" for entry in plain)
+
+    def _imputed(self, df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+        texts = [name for name in self.spec.texts if name not in self.categories.whole]
+        return impute(self.spec.codable(df), self.categories, id_cols, texts, self.seed)
+
+    def _coded(
+        self, df: DataFrame, id_cols: Sequence[str], keep: Sequence[str], *vectors: str
+    ) -> DataFrame:
+        label = code_of(self.spec.label, NO_YES) if self.spec.label in df.columns else "int(NULL)"
+        return self.encoder.locate(self._imputed(df, id_cols)).selectExpr(
+            *quoted([*id_cols, *keep]),
+            f"{label} AS label",
+            f"{unfused('n_imputed')} AS n_imputed",
+            f"{self.width} AS n_features",
+            *vectors,
+        )
 
 
 def prepare_table(

@@ -92,6 +92,8 @@ def max_pooled_rows(examples: Examples, models: Mapping[str, object]) -> int:
     """The largest sample that can be pooled; 0 if a model can only be fitted by Spark jobs."""
     if not all(isinstance(model, (RuleClassifier, KNN, FromArrays)) for model in models.values()):
         return 0
+    if any(model.slack for model in models.values() if isinstance(model, KNN)):
+        return 0  # A pooled search is always exact, and would give other figures.
     own_bounds = (model.max_rows for model in models.values() if isinstance(model, FromArrays))
     return min(MAX_POOLED_ROWS, MAX_POOLED_VALUES // examples.width, *own_bounds)
 

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from separatrix.functions.sql import aggregate, literal, literal_array, over, project, quote, quoted
 from separatrix.operators.examples import BINARY, require_two_classes
-from separatrix.operators.lookup import join_on
+from separatrix.operators.lookup import Lookup, join_on
 from separatrix.operators.moments import Moments
+from separatrix.operators.tiles import TiledMoments
+from separatrix.session import materialize
+
+AnyMoments = Moments | TiledMoments
+
+_POOLED = "try_divide(m2, n_rows - n_classes) AS covariance"
 
 
 def class_priors(
@@ -52,13 +59,13 @@ def class_means(moments: Moments) -> DataFrame:
     return project(_features(moments), *moments.by, "label", "feature_index", "n_rows", "mean")
 
 
-def class_covariance(moments: Moments) -> DataFrame:
+def class_covariance(moments: AnyMoments) -> DataFrame:
     """Each class's sample ``covariance`` of features ``i`` and ``j``; null for a lone row."""
     covariance = "try_divide(m2, n_rows - 1) AS covariance"
-    return _cells(moments).selectExpr(*quoted(moments.by), "label", "i", "j", "n_rows", covariance)
+    return moments.cells().selectExpr(*quoted(moments.by), "label", "i", "j", "n_rows", covariance)
 
 
-def within_scatter(moments: Moments, ridge: float = 1e-3) -> DataFrame:
+def within_scatter(moments: AnyMoments, ridge: float = 1e-3) -> DataFrame:
     """The unweighted sum of the class covariances, plus ``ridge`` on the diagonal.
 
     ``scatter`` is null unless every class has at least two rows.
@@ -68,11 +75,29 @@ def within_scatter(moments: Moments, ridge: float = 1e-3) -> DataFrame:
     return _matrix(moments, f"IF({complete}, {scatter}, NULL) AS scatter")
 
 
-def pooled_covariance(moments: Moments) -> DataFrame:
+def pooled_covariance(moments: AnyMoments) -> DataFrame:
     """The ``covariance`` within classes, with divisor rows minus classes; null if that is 0."""
+    if isinstance(moments, TiledMoments):
+        return moments.pooled().cells().selectExpr(*quoted(moments.by), "i", "j", _POOLED)
     return _matrix(moments, "try_divide(sum(m2), sum(n_rows - 1)) AS covariance")
 
 
+def correlated_features(moments: TiledMoments, min_correlation: float = 0.99) -> DataFrame:
+    """The features ``i`` < ``j`` whose ``correlation`` within classes is that strong, either way.
+
+    Such pairs make a covariance matrix nearly singular. Constant features correlate with none.
+    """
+    pooled, by = moments.pooled(), moments.by
+    pooled = replace(pooled, frame=materialize(pooled.frame))
+    pairs = pooled.cells().where("i < j")
+    for side in "ij":
+        scales = pooled.diagonal().selectExpr(*quoted(by), side, f"sqrt(m2) AS _scale_{side}")
+        pairs = Lookup(scales, [*by, side]).attach(pairs)
+    correlation = "try_divide(m2, _scale_i * _scale_j) AS correlation"
+    pairs = pairs.selectExpr(*quoted(by), "i", "j", _POOLED, correlation)
+    return pairs.where(f"abs(correlation) >= {literal(float(min_correlation))}")
+
+
 def naive_bayes_parameters(moments: Moments, smoothing: float = 1e-9) -> DataFrame:
     """What ``GaussianNB`` learns: ``prior``, ``mean`` and ``variance`` by class and feature."""
     feature = [*moments.by, "feature_index"]
@@ -96,14 +121,9 @@ def _features(moments: Moments) -> DataFrame:
     return moments.frame.selectExpr("* EXCEPT (mean)", "posexplode(mean) AS (feature_index, mean)")
 
 
-def _cells(moments: Moments) -> DataFrame:
-    cells = moments.frame.selectExpr("* EXCEPT (mean, m2)", "posexplode(m2) AS (cell, m2)")
-    return cells.selectExpr("* EXCEPT (cell)", *_coordinates("cell", moments.width))
-
-
-def _matrix(moments: Moments, measure: str) -> DataFrame:
+def _matrix(moments: AnyMoments, measure: str) -> DataFrame:
     """Combine the classes cell by cell. An ungrouped matrix has its cells even without rows."""
-    cells = _cells(moments)
+    cells = moments.cells()
     if not moments.by:
         blank = cells.sparkSession.range(moments.width**2, numPartitions=1)
         blank = blank.selectExpr(*_coordinates("id", moments.width))

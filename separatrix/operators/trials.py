@@ -6,6 +6,7 @@ many Spark jobs as a single split.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,18 +14,20 @@ from functools import partial
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import array, project
+from separatrix.functions.sql import aggregate, array, project, with_columns
 from separatrix.operators.classifiers import (
     KNN,
     Classifier,
     FromEstimator,
+    Model,
     RuleClassifier,
     fit_rules,
 )
-from separatrix.operators.classifiers.base import OUTPUTS
+from separatrix.operators.classifiers.base import OUTPUTS, Folds
 from separatrix.operators.classifiers.knn import count_votes, neighbour_counts, verdicts
 from separatrix.operators.examples import Examples
-from separatrix.operators.moments import Moments, class_moments
+from separatrix.operators.lookup import Lookup
+from separatrix.operators.moments import Moments, class_moments, masked_moments
 from separatrix.operators.neighbours import neighbour_labels
 from separatrix.operators.neighbours.across_trials import fits_a_ballot, tallies_across_trials
 from separatrix.operators.results import union_all, union_tagged
@@ -91,16 +94,25 @@ class Trials:
         return self.examples.with_frame(_by_trial(self.examples.frame, tested=False), "trial")
 
     def training_moments(self) -> Moments:
-        """The class moments of ``train``. Folds are summarised once each and then merged."""
+        """The class moments of ``train``, from one look at each row however many trials it has."""
         if self.are_folds:
             return class_moments(self.test()).of_other_folds("trial", self.count)
+        if self.count > 1:
+            return masked_moments(self.examples, self.count)
         return class_moments(self.train())
 
+    def fit(self, classifier: Classifier) -> Model:
+        """One model for each group and ``trial``."""
+        if self.are_folds:
+            return classifier.fit_folds(self.test(), Folds("trial", self.count))
+        return classifier.fit(self.train())
+
 
 def predict_held_out(trials: Trials, models: Models, outputs: Sequence[str] = OUTPUTS) -> DataFrame:
     """Every test row of every ``trial``, once per ``model``, predicted without having seen it.
 
-    All moment-based models share their passes, and all ``KNN`` models share one search.
+    All moment-based models share their passes, and all exact ``KNN`` models share one search. An
+    inexact one has its own, so that its figures never depend on its companions.
     """
     if not models:
         raise ValueError("no models to evaluate")
@@ -112,21 +124,48 @@ def predict_held_out(trials: Trials, models: Models, outputs: Sequence[str] = OU
     def by_rules() -> DataFrame:
         return fit_rules(rules, train, trials.training_moments()).predict_each(test, outputs)
 
-    def by_votes() -> DataFrame:
-        slack = min(voter.slack for voter in voters.values())
-        tallies = _held_out_tallies(trials, neighbour_counts(voters), slack)
-        return verdicts(tallies, voters, train.classes, outputs)
+    def by_votes(sharing: Mapping[str, KNN], slack: float) -> DataFrame:
+        tallies = _held_out_tallies(trials, neighbour_counts(sharing), slack)
+        return verdicts(tallies, sharing, train.classes, outputs)
 
     def on_its_own(name: str, model: Classifier | Estimator) -> DataFrame:
-        classifier = FromEstimator(model) if isinstance(model, Estimator) else model
-        return union_tagged({name: classifier.fit(train).predict(test)}, "model")
+        return union_tagged({name: trials.fit(_as_classifier(model)).predict(test)}, "model")
 
-    shared = [step for step, members in [(by_rules, rules), (by_votes, voters)] if members]
+    searches = defaultdict(dict)
+    for name, voter in voters.items():
+        searches[voter.slack, voter.k if voter.slack else None][name] = voter
+    shared = [by_rules] if rules else []
+    shared += [partial(by_votes, sharing, slack) for (slack, _), sharing in searches.items()]
     single = [partial(on_its_own, name, model) for name, model in others.items()]
     parts = side_by_side(test.frame.sparkSession, *shared, *single)
     return union_all(project(part, *test.carried, "model", *outputs) for part in parts)
 
 
+def cross_predict(
+    examples: Examples, classifier: Classifier | Estimator, folds: int = 5, seed: int = 42
+) -> DataFrame:
+    """Predict every labelled and unlabelled row by a model of its group that never saw it.
+
+    The labelled rows are dealt into stratified folds, and each ``fold`` is predicted from all the
+    others. Unlabelled rows have the fold null, and a model of all labelled rows. ``n_train`` counts
+    the rows that a row's model was given, even if its fit failed. Rows with a label outside the
+    classes are left out.
+    """
+    labelled, plan = examples.labelled().frame, Folds("fold", folds, also_whole=True)
+    dealt = stratified_kfold(labelled, "label", "row_id", folds, seed, examples.by)
+    dealt = examples.with_frame(dealt, "fold").materialized()
+    model = _as_classifier(classifier).fit_folds(dealt, plan)
+    sizes = plan.for_the_others(aggregate(dealt.frame, dealt.by, "count(*) AS _rows"))
+    sizes = Lookup(aggregate(sizes, dealt.by, "sum(_rows) AS n_train"), dealt.by)
+    rows = dealt.frame.unionByName(examples.unlabelled().frame, allowMissingColumns=True)
+    rows = with_columns(sizes.attach(rows, "left"), {"n_train": "coalesce(n_train, 0)"})
+    return model.predict(dealt.with_frame(rows))
+
+
+def _as_classifier(model: Classifier | Estimator) -> Classifier:
+    return FromEstimator(model) if isinstance(model, Estimator) else model
+
+
 def _by_trial(rows: DataFrame, tested: bool) -> DataFrame:
     every_trial = rows.selectExpr("* EXCEPT (held_out)", "posexplode(held_out) AS (trial, _tested)")
     return every_trial.where(f"_tested = {tested}").drop("_tested")

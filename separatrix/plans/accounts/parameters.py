@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame, SparkSession
 
-from separatrix.functions.sql import literal_array
+from separatrix.functions.sql import literal_array, with_columns
 from separatrix.operators import statistics
 from separatrix.operators.classifiers import LDA
 from separatrix.operators.examples import Examples
 from separatrix.operators.moments import class_moments
+from separatrix.operators.tiles import tiled_moments
 from separatrix.plans.accounts.inputs import read_accounts, read_profiles
 from separatrix.sources.tables import read_table
 
@@ -32,6 +35,27 @@ def pooled_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.pooled_covariance(class_moments(vectors.with_classes(None)))
 
 
+def collinear_profile_terms(
+    spark: SparkSession, data_dir: str, min_correlation: float = 0.99, tile_width: int = 128
+) -> DataFrame:
+    """Among a profile's features and their products, the pairs that all but repeat each other.
+
+    A quadratic model should have only one of each pair. The terms grow with the square of the
+    features, and their matrix with the fourth power, so it is built in tiles.
+    """
+    profiles = read_profiles(spark, data_dir)
+    plain = [f"x{j}" for j in range(profiles.width)]
+    terms = [*plain, *map("*".join, combinations_with_replacement(plain, 2))]
+    with_later = f"(a, j) -> transform(slice(features, j + 1, {profiles.width}), b -> a * b)"
+    expanded = {"features": f"concat(features, flatten(transform(features, {with_later})))"}
+    wide = Examples(with_columns(profiles.frame, expanded), len(terms), classes=None)
+    pairs = statistics.correlated_features(tiled_moments(wide, tile_width), min_correlation)
+    names = literal_array(terms, "string")
+    return pairs.selectExpr(
+        f"{names}[i] AS term_a", f"{names}[j] AS term_b", "covariance", "correlation"
+    )
+
+
 def gaussian_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priors, means and smoothed variances of naive Bayes."""
     return statistics.naive_bayes_parameters(class_moments(read_profiles(spark, data_dir)))

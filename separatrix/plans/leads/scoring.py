@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from separatrix.functions.sql import project
@@ -18,6 +19,7 @@ from separatrix.session import materialize
 from separatrix.sources.keyed_table import KeyedTable
 from separatrix.sources.store import TableStore
 from separatrix.sources.tables import read_table
+from separatrix.stages import AsEstimator, PrepareTable
 
 VERSION_KEYS = ("lead_id", "revision")
 
@@ -80,6 +82,23 @@ def score_current_leads(
     return store.write("scored_leads", scored.unionByName(unscored, allowMissingColumns=True))
 
 
+def score_leads_with_ml_pipeline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 11
+) -> DataFrame:
+    """Save preparation and a linear discriminant as a ``pyspark.ml`` model, and score leads by it.
+
+    The folder ``pipeline``, which must be new, can be loaded by any tool that serves such models.
+    Leads that cannot be coded are left out.
+    """
+    path = f"{TableStore.open(spark, output_dir, 'lead_pipeline').folder}/pipeline"
+    stages = PrepareTable(CAMPAIGN, ["id"], seed=seed), AsEstimator(LDA(min_class_rows=2), "id")
+    contacts = read_contacts(spark, data_dir).withColumnRenamed("contact_id", "id")
+    Pipeline(stages=list(stages)).fit(contacts).save(path)
+    leads = _latest(read_table(spark, data_dir, "campaign_leads")).selectExpr("*", "lead_id AS id")
+    scored = PipelineModel.load(path).transform(leads)
+    return scored.selectExpr(*VERSION_KEYS, "score AS log_odds", "int(prediction)")
+
+
 def lead_scores_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str | None = None
 ) -> DataFrame:

@@ -1,24 +1,60 @@
-"""A baseline written on plain arrays, and a pattern for classifiers to wrap in ``FromArrays``."""
+"""A baseline on plain arrays, and a pattern for ``FromArrays`` and for ``FromSummaries``."""
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 import numpy as np
 
 
 class NearestMean:
-    """Predicts whichever of the classes 0 and 1 has the nearer mean, and 0 on a tie."""
+    """Predicts whichever of the classes 0 and 1 has the nearer mean, and 0 on a tie.
+
+    A class of under ``min_class_rows`` training rows is an error.
+    """
 
-    def __init__(self, min_class_rows: int = 1):
-        self.min_class_rows = min_class_rows
+    def __init__(self, min_class_rows: int = 1, means: np.ndarray | None = None):
+        self.min_class_rows, self.means = min_class_rows, means
 
     def fit(self, vectors: np.ndarray, labels: np.ndarray) -> NearestMean:
-        """Learn both means. A class of under ``min_class_rows`` rows is an error."""
+        """Learn both means from rows that are all at hand."""
         classes = [vectors[labels == label] for label in (0, 1)]
-        if min(map(len, classes)) < self.min_class_rows:
-            raise ValueError(f"each class needs {self.min_class_rows} training rows")
+        self._require_enough(min(map(len, classes)))
         self.means = np.array([rows.mean(axis=0) for rows in classes])
         return self
 
+    def partial_fit(self, vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Each class's size and sums. They are exact, so that even a tie never depends on order."""
+        classes = (vectors[labels == label] for label in (0, 1))
+        return np.array([[len(rows), *map(_exact_sum, rows.T.tolist())] for rows in classes], object)
+
+    def merge(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The sizes and sums of two sets of rows together."""
+        return first + second
+
+    def finish(self, state: np.ndarray) -> NearestMean:
+        """The classifier with the means of all those rows."""
+        self._require_enough(state[:, 0].min())
+        return NearestMean(self.min_class_rows, (state[:, 1:] / state[:, :1]).astype(float))
+
+    def decision_function(self, vectors: np.ndarray) -> np.ndarray:
+        """The squared distance to class 0's mean minus that to class 1's, on unscaled features."""
+        first, second = self.means
+        return (((vectors - first) + (vectors - second)) * (second - first)).sum(axis=1)
+
     def predict(self, vectors: np.ndarray) -> np.ndarray:
-        """The class of each vector, by Euclidean distance on unscaled features."""
-        return ((vectors[:, None] - self.means) ** 2).sum(axis=2).argmin(axis=1)
+        """The class of each vector."""
+        return (self.decision_function(vectors) > 0).astype(int)
+
+    def _require_enough(self, n_rows: int) -> None:
+        if n_rows < self.min_class_rows:
+            raise ValueError(f"each class needs {self.min_class_rows} training rows")
+
+
+def _exact_sum(values: list[float]) -> Fraction:
+    """Take out the rounded sum until nothing is left."""
+    taken = []
+    while rest := math.fsum(values + taken):
+        taken.append(-rest)
+    return -sum(map(Fraction, taken), Fraction())

@@ -6,11 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from separatrix.operators.classifiers import LDA, QDA, Classifier, GaussianNB, MinErrorFisher
+from separatrix.operators.classifiers import (
+    LDA,
+    QDA,
+    Classifier,
+    FromSummaries,
+    GaussianNB,
+    MinErrorFisher,
+)
 from separatrix.operators.classifiers.knn import neighbour_labels, vote
 from separatrix.operators.examples import Examples
 from separatrix.operators.selection import BestModels
+from separatrix.operators.trials import cross_predict
 from separatrix.operators.validation import NEIGHBOUR_COUNTS, knn_models
+from separatrix.plans.observations.centroid import NearestMean
 from separatrix.plans.observations.inputs import by_cohort, by_scenario
 from separatrix.sources.store import TableStore
 
@@ -35,6 +44,19 @@ def qda_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify(by_scenario(spark, data_dir), QDA(min_class_rows=2))
 
 
+def custom_classifier_full_training(
+    spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 123
+) -> DataFrame:
+    """Train a home-made classifier on all labelled rows of each scenario, however many there are.
+
+    Labelled observations are scored out of fold, and unlabelled ones by a model of all folds.
+    """
+    classifier = FromSummaries(NearestMean(min_class_rows=5))
+    return cross_predict(by_scenario(spark, data_dir), classifier, folds, seed).selectExpr(
+        "row_id AS obs_id", "scenario_id", "label", "fold", "n_train", "score", "prediction"
+    )
+
+
 def knn_classify_by_cohort(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = NEIGHBOUR_COUNTS
 ) -> DataFrame:

@@ -187,3 +187,15 @@ def test_more_folds_and_segments_take_no_more_jobs(spark):
         return count_jobs(spark, lambda: sx.cross_validate(rows, folds=folds))
 
     assert jobs(folds=12, segments=30) <= jobs(folds=2, segments=2) + 2
+
+
+def test_inexact_neighbours_depend_on_neither_other_sizes_nor_other_models(spark):
+    rows = examples(spark, *normal_classes(2100, width=6, shift=0.3))
+
+    def risks(largest, **companions):
+        design = sx.CurveDesign(sizes=(1900, largest), replicates=1)
+        curve = sx.learning_curve(rows, {"rough": sx.KNN(5, slack=3)} | companions, design)
+        return dict(curve.where("n = 1900").select("model", "mean_risk").collect())
+
+    in_company = risks(2001, exact=sx.KNN(5), deep=sx.KNN(21, slack=3))
+    assert risks(2000)["rough"] == in_company["rough"] != in_company["exact"]
