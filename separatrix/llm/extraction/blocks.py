@@ -1,28 +1,25 @@
-"""Cutting a web page into its leaf blocks of text, with what the markup says about each."""
+"""Cutting a web page into its leaf blocks of text, each with its place in the tree of elements."""
 
 from __future__ import annotations
 
 import re
-import zlib
-from collections import Counter
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, field
 from html import unescape
 from html.parser import HTMLParser
 
-PATH_BITS = 96
-ELSEWHERE, IN_MAIN, IN_ARTICLE = range(3)
-
-# Kinds of HTML elements.
-_INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp"
-    " small span strike strong sub sup time tt u var".split()
+# Kinds of HTML elements. Any element that is not a box is inline, and never ends a block.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BOXES = _HEADINGS | frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset"
+    " figcaption figure footer form header hgroup legend li main menu nav ol p pre search section"
+    " summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio canvas datalist iframe noscript object script select style svg template textarea title"
-    " video".split()
+    "audio button canvas datalist iframe noscript object script select style svg template textarea"
+    " title video".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -33,48 +30,39 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, roles and words in classes and ids that mark the furniture of a page, or its content.
-_FURNITURE = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs button comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog footer form gdpr"
-    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " promo recommended related replies reply search share sharing sidebar signup social sponsor"
-    " sponsored subscribe toolbar widget".split()
-)
-_CONTENT = frozenset("article content entry main post story".split())
-
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes that describe a state or a topic, as in "has-sidebar" or "tag-cookies".
-_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``path`` has a bit for the hash of every name on it and on its ancestors."""
+    """An element. Its ``names`` are its tag and the words of its class, role and id."""
 
     tag: str
+    names: list[str] = field(default_factory=list)
     parent: Element | None = None
-    path: int = 0
-    zone: int = ELSEWHERE
-    is_furniture: bool = False
+    # The nearest box above an inline element.
+    box: Element | None = None
     is_unseen: bool = False
-    # The text in this element's paragraphs, and then the most that it or an ancestor has.
-    mass: float = 0.0
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between two block borders."""
+    """A run of text between two borders of boxes, and the innermost element that holds it all."""
 
     text: str
     element: Element
     link_share: float
 
+    @property
+    def box(self) -> Element:
+        """The box that the block stands in."""
+        return self.element.box or self.element
+
     @property
     def is_heading(self) -> bool:
         """Whether the block is a heading of any level."""
-        return self.element.tag in _HEADINGS
+        return self.box.tag in _HEADINGS
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -84,18 +72,37 @@ def leaf_blocks(html: str) -> list[Block]:
     return reader.finish()
 
 
+def ancestors_first(blocks: list[Block]) -> list[Element]:
+    """The elements that hold any of the blocks, each after its parent."""
+    listed = {}
+    for block in blocks:
+        chain, element = [], block.element
+        while element and element not in listed:
+            chain.append(element)
+            element = element.parent
+        listed |= dict.fromkeys(reversed(chain))
+    return list(listed)
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.current = Element("")
-        self.elements, self.blocks = [], []
-        self.open_tags = Counter()
+        self.current, self.blocks = Element(""), []
+        self.open_elements = defaultdict(list)
         self.pieces, self.link_chars, self.in_link = [], 0, False
+        # What holds the block's text so far, and what would hold it if more text followed.
+        self.holder = self.wider_holder = None
+
+    @property
+    def box(self) -> Element:
+        return self.current.box or self.current
 
     def handle_data(self, data: str) -> None:
         if not self.current.is_unseen:
             self.pieces.append(data)
             self.link_chars += len(data) * self.in_link
+            if data and not data.isspace():
+                self.holder = self.wider_holder = self.wider_holder or self.current
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -104,19 +111,17 @@ class _BlockReader(HTMLParser):
             self._end_block()
         elif tag not in _VOID and tag not in ("html", "head", "body"):
             attributes = {name: value or "" for name, value in attrs}
-            names = _names(tag, attributes)
-            unseen = tag in _UNSEEN or _is_hidden(attributes)
-            in_code = self.open_tags["pre"] > 0
-            if tag not in _INLINE or unseen or not (in_code or _FURNITURE.isdisjoint(names)):
-                self._open(tag, names, unseen)
+            self._open(tag, _names(tag, attributes), tag in _UNSEEN or _is_hidden(attributes))
             self.in_link |= tag == "a" and "href" in attributes
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _HEADINGS and self.current.tag in _HEADINGS:
-            tag = self.current.tag
-        if self.open_tags[tag]:
-            while self._close() != tag:
-                pass
+        if tag in _HEADINGS and self.box.tag in _HEADINGS:
+            tag = self.box.tag
+        if self.open_elements[tag]:
+            element = self.open_elements[tag][-1]
+            # As in "<b><p>one</b> two", a box outlasts the inline element that it began in.
+            if element.box in (None, self.box) or element.is_unseen or "-" in tag:
+                self._close(element)
         elif tag == "p":
             self._end_block()
         self.in_link &= tag != "a"
@@ -130,78 +135,44 @@ class _BlockReader(HTMLParser):
         if not re.match(r"<[!/?a-zA-Z]", self.rawdata):
             self.handle_data(unescape(self.rawdata))
         self._end_block()
-        for element in self.elements:
-            element.is_furniture |= element.parent.is_furniture
-            element.mass = max(element.mass, element.parent.mass)
         return self.blocks
 
     def _open(self, tag: str, names: list[str], unseen: bool) -> None:
-        if not unseen and not self.current.is_unseen:
-            self._end_block()
-            ended = () if tag in _INLINE else {"p", *_ENDED_BY.get(tag, ())}
-            while self.current.tag in ended:
-                self._close()
-        parent = self.current
-        element = Element(tag, parent, parent.path, parent.zone)
-        for name in names:
-            element.path |= 1 << zlib.crc32(name.encode()) % PATH_BITS
-        if not _CONTENT.isdisjoint(names):
-            element.zone = max(parent.zone, IN_ARTICLE if tag == "article" else IN_MAIN)
-        # The header of an article holds its title; any other is the page's.
-        is_page_header = "header" in names and element.zone == ELSEWHERE
-        element.is_furniture = is_page_header or not _FURNITURE.isdisjoint(names)
-        element.is_unseen = unseen or parent.is_unseen
-        if tag == "main" and not self.open_tags["main"]:
-            _clear_wrappers(element)
-        self.elements.append(element)
-        self.open_tags[tag] += 1
-        self.current = element
-
-    def _close(self) -> str:
-        element = self.current
-        if not element.is_unseen:
+        unseen |= self.current.is_unseen
+        if tag in _BOXES and not unseen:
             self._end_block()
-        self.open_tags[element.tag] -= 1
-        self.current = element.parent
-        return element.tag
+            while self.box.tag == "p" or self.box.tag in _ENDED_BY.get(tag, ()):
+                self._close(self.box)
+        box = None if tag in _BOXES else self.box
+        self.current = Element(tag, names, self.current, box, unseen)
+        self.open_elements[tag].append(self.current)
+
+    def _close(self, outermost: Element) -> None:
+        while self.current is not outermost.parent:
+            element = self.open_elements[self.current.tag].pop()
+            if not element.box and not element.is_unseen:
+                self._end_block()
+            if element is self.wider_holder:
+                self.wider_holder = element.parent
+            self.current = element.parent
 
     def _end_block(self) -> None:
-        if not self.pieces:
-            return
-        raw = "".join(self.pieces)
-        if text := " ".join(raw.split()):
-            block = Block(text, self.current, self.link_chars / len(raw))
-            self.blocks.append(block)
-            _weigh(block)
-        self.pieces, self.link_chars = [], 0
+        if self.holder:
+            raw = "".join(self.pieces)
+            text = " ".join(raw.split())
+            self.blocks.append(Block(text, self.holder, self.link_chars / len(raw)))
+        self.pieces, self.link_chars, self.holder, self.wider_holder = [], 0, None, None
 
 
 def _names(tag: str, attributes: dict[str, str]) -> list[str]:
-    if not attributes:
-        return [tag]
-    # The id of a heading repeats its words, and says nothing of its place.
-    keys = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    labels = _MODIFIER.sub("", " ".join(attributes.get(key, "") for key in keys))
-    return [tag, *map(str.lower, _NAME.findall(labels))]
+    if not attributes and "-" not in tag:
+        return [f"<{tag}"]
+    of_id = _NAME.findall(attributes.get("id", ""))
+    # Such an id repeats a title. Only its last word may say what kind of thing a section is.
+    of_id = [] if tag in _HEADINGS else of_id[-1:] if tag == "section" else of_id
+    labels = attributes.get("class", ""), attributes.get("role", ""), tag * ("-" in tag)
+    return [f"<{tag}", *map(str.lower, _NAME.findall(" ".join(labels)) + of_id)]
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-
-
-def _clear_wrappers(element: Element | None) -> None:
-    """What holds the main content is a wrapper, even if it is a form or named after a sidebar."""
-    while element is not None:
-        element.is_furniture, element = False, element.parent
-
-
-def _weigh(block: Block) -> None:
-    """Credit a block's text outside links to its container, and half as much to the next one."""
-    container = block.element
-    if container.tag not in ("div", "section", "td") and container.parent:
-        container = container.parent
-    outer = container.parent or container
-    if not (block.element.is_furniture or container.is_furniture or outer.is_furniture):
-        chars = len(block.text) * (1 - block.link_share)
-        container.mass += chars
-        outer.mass += chars / 2

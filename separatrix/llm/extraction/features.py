@@ -1,63 +1,119 @@
-"""The vectors that describe blocks, and the training labels that a page's own markup implies."""
+"""The vectors that describe blocks: their layout, their tag path and their hashed words.
+
+Nothing here knows what any class name means. A name on the path is only told apart by the standing
+of the element that bears it, since "sidebar" says one thing on a small box and another on what
+holds the page's title.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from separatrix.llm.batches import split_words, to_bytes
-from separatrix.llm.extraction.blocks import ELSEWHERE, IN_ARTICLE, PATH_BITS, Block
+from separatrix.llm.extraction.blocks import Block, Element, ancestors_first
 
+PATH_BITS = 448
 WORD_BITS = 6
 
-# The columns of a block's vector: what its tag path says of it, its layout, and two hashed bags.
-FURNITURE, INSIDE, OUTSIDE, DENSEST, LINKS, HEADING, LENGTH, POSITION = range(8)
-ROLES = slice(FURNITURE, OUTSIDE + 1)
-LAYOUT = slice(DENSEST, POSITION + 1)
+# The columns of a block's vector.
+LAYOUT = slice(0, 9)
 PATH = slice(LAYOUT.stop, LAYOUT.stop + PATH_BITS)
 WORDS = slice(PATH.stop, PATH.stop + 2**WORD_BITS)
 WIDTH = WORDS.stop
 
-_MOSTLY_LINKS = 0.5
+# The marks of small elements, of large ones, and of those that hold a title. A large one holds over
+# this share of the page's text outside links.
+_STANDINGS = ("", "+", "^")
+_LARGE = 0.6
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def block_vectors(pages: Sequence[list[Block]]) -> np.ndarray:
+def path_vocabulary(pages: Iterable[list[Block]]) -> dict[str, int]:
+    """A column for each of the steps of a path that most of the pages have."""
+    counts = Counter()
+    for outline in map(_Outline, pages):
+        counts.update({step for element in outline.elements for step in outline.steps(element)})
+    common = sorted(counts, key=lambda step: (-counts[step], step))[:PATH_BITS]
+    return {step: column for column, step in enumerate(common)}
+
+
+def columns_of(names: Sequence[str], vocabulary: Mapping[str, int]) -> list[np.ndarray]:
+    """For each standing, the columns that some names have in a block's vector."""
+    steps = ([standing + name for name in names] for standing in _STANDINGS)
+    places = ([vocabulary[step] for step in own if step in vocabulary] for own in steps)
+    return [PATH.start + np.array(own, int) for own in places]
+
+
+def block_vectors(pages: Sequence[list[Block]], vocabulary: Mapping[str, int]) -> np.ndarray:
     """One row for every block of every page."""
     blocks = [block for page in pages for block in page]
     vectors = np.zeros((len(blocks), WIDTH), np.float32)
     if blocks:
-        vectors[:, : LAYOUT.stop] = [row for page in pages for row in _roles_and_layout(page)]
-        paths = b"".join(block.element.path.to_bytes(PATH_BITS // 8) for block in blocks)
+        outlines = list(map(_Outline, pages))
+        vectors[:, LAYOUT] = [row for outline in outlines for row in outline.layout()]
+        paths = b"".join(path for outline in outlines for path in outline.paths(vocabulary))
         vectors[:, PATH] = np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(len(blocks), -1)
         vectors[:, WORDS] = _hashed_words([block.text for block in blocks])
     return vectors
 
 
-def markup_labels(vectors: np.ndarray) -> np.ndarray:
-    """Whether markup makes a block content: by marking it, or failing that by its dense text."""
-    is_prose = (vectors[:, DENSEST] == 1) & (vectors[:, LINKS] < _MOSTLY_LINKS)
-    is_content = (vectors[:, INSIDE] > 0) | (is_prose & (vectors[:, OUTSIDE] == 0))
-    return is_content & (vectors[:, FURNITURE] == 0)
-
-
-def _roles_and_layout(page: list[Block]) -> list[tuple]:
-    plain = [block.element for block in page if not block.element.is_furniture]
-    zone = max((element.zone for element in plain), default=ELSEWHERE)
-    mass = max((element.mass for element in plain), default=0) or 1
-    rows = []
-    for place, block in enumerate(page):
-        element = block.element
-        in_zone = element.zone == zone or (element.tag == "h1" and element.zone != ELSEWHERE)
-        inside = in_zone and (zone == IN_ARTICLE or block.link_share < _MOSTLY_LINKS)
-        marked = zone != ELSEWHERE
-        roles = element.is_furniture, marked and inside, marked and not inside
-        length, position = len(block.text).bit_length() / 12, (place + 0.5) / len(page)
-        density = min(element.mass / mass, 1) ** 4
-        rows.append((*roles, density, block.link_share, block.is_heading, min(length, 1), position))
-    return rows
+class _Outline:
+    """The elements of a page, with how much text each holds and whether it holds a title."""
+
+    def __init__(self, blocks: list[Block]):
+        self.blocks, self.elements = blocks, ancestors_first(blocks)
+        # ``chars`` counts all text outside links, and ``mass`` only that of nearby paragraphs.
+        self.chars, self.mass = (dict.fromkeys([None, *self.elements], 0.0) for _ in range(2))
+        self.titled = {element for element in self.elements if element.tag in ("h1", "main")}
+        for block in blocks:
+            self._weigh(block)
+        for element in reversed(self.elements):
+            self.chars[element.parent] += self.chars[element]
+            if element in self.titled:
+                self.titled.add(element.parent)
+        for element in self.elements:
+            self.mass[element] = max(self.mass[element], self.mass[element.parent])
+
+    def steps(self, element: Element) -> list[str]:
+        """An element's names, each with a mark for its standing."""
+        is_large = self.chars[element] > _LARGE * self.chars[None]
+        standing = _STANDINGS[2 if element in self.titled else int(is_large)]
+        return [standing + name for name in element.names]
+
+    def paths(self, vocabulary: Mapping[str, int]) -> list[bytes]:
+        """For each block, a bit for every known step from the root down to it."""
+        bits = {None: 0}
+        for element in self.elements:
+            own = {1 << vocabulary[step] for step in self.steps(element) if step in vocabulary}
+            bits[element] = bits[element.parent] | sum(own)
+        return [bits[block.element].to_bytes(PATH_BITS // 8) for block in self.blocks]
+
+    def layout(self) -> list[tuple]:
+        """For each block its size, links and surroundings, and which landmarks the page has."""
+        most, whole = max(self.mass.values()) or 1, self.chars[None] or 1
+        tags = {element.tag for element in self.elements}
+        titled_tags = {element.tag for element in self.titled if element}
+        landmarks = "main" in tags, "article" in titled_tags, "h1" in tags
+        rows = []
+        for place, block in enumerate(self.blocks):
+            length, position = len(block.text).bit_length() / 12, (place + 0.5) / len(self.blocks)
+            around = (self.mass[block.element] / most) ** 4, self.chars[block.box.parent] / whole
+            own = block.link_share, block.is_heading, min(length, 1), position
+            rows.append((*own, *around, *landmarks))
+        return rows
+
+    def _weigh(self, block: Block) -> None:
+        """Credit a block's text outside links to its container, and half as much to the next."""
+        chars, container = len(block.text) * (1 - block.link_share), block.box
+        if container.tag not in ("div", "section", "td") and container.parent:
+            container = container.parent
+        self.chars[block.element] += chars
+        self.mass[container] += chars
+        self.mass[container.parent or container] += chars / 2
 
 
 def _hashed_words(texts: list[str]) -> np.ndarray:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -14,18 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from separatrix.functions.arrow import to_vector
-from separatrix.llm.batches import map_slices
+from separatrix.llm.batches import borders_of, bounded_runs, map_slices, ranges
 from separatrix.llm.extraction import features
-from separatrix.llm.extraction.blocks import leaf_blocks
+from separatrix.llm.extraction.blocks import Block, leaf_blocks
+from separatrix.llm.extraction.lessons import FURNITURE, Composer, Lesson, own_labels
 from separatrix.llm.extraction.lstm import Batch, BiLSTM
 from separatrix.llm.rows import whole_text
 from separatrix.llm.samples import sample_texts
 
 _PAGES_PER_BATCH = 24
-# How a page is shown in training: the share of its blocks that is swapped for others, and whether
-# its markup is hidden.
-_DISGUISES = np.array([(0.0, 0), (0.0, 0), (0.2, 0), (1.0, 0), (0.0, 1)])
-_PATH_NOISE = 0.04
+# Training reads at most so many consecutive blocks of a page at a time.
+_WINDOW = 64
 
 
 @dataclass(frozen=True)
@@ -33,89 +30,87 @@ class BlockLabeller:
     """A bidirectional LSTM that reads all blocks of a page and tells content from furniture."""
 
     network: BiLSTM
+    vocabulary: Mapping[str, int]
 
     @classmethod
     def fit(
         cls,
         pages: DataFrame,
         html: str = "html",
-        sample_size: int = 400,
-        window: int = 64,
-        units: int = 16,
-        n_batches: int = 300,
+        sample_size: int = 200,
+        max_page_bytes: int = 200_000,
         seed: int = 0,
+        **training: int,
     ) -> BlockLabeller:
-        """Learn from at most ``window`` consecutive blocks of each of ``sample_size`` pages.
-
-        No hand labels are needed. Pages whose markup tells their article from their furniture
-        label themselves. They are also shown with that markup hidden, which teaches the network to
-        decide from words, layout and context on pages that have none.
-        """
+        """``train`` on at most ``sample_size`` distinct pages of up to ``max_page_bytes`` each."""
         rows = pages.select(whole_text(html).alias("text"))
-        vectors = map_slices(partial(_training_vectors, window), F.col("text"), "array<float>")
+        rows = rows.where(F.octet_length("text") <= max_page_bytes)
         sample = sample_texts(rows, sample_size, seed)
-        sample = sample.select("place", vectors.alias("vectors")).toArrow().sort_by("place")
-        sequences = [to_vector(v.values).reshape(-1, features.WIDTH) for v in sample["vectors"]]
-        blank = np.zeros((1, features.WIDTH), np.float32)
-        sequences = [sequence for sequence in sequences if len(sequence)] or [blank]
+        return cls.train(sample.toArrow().sort_by("place")["text"].to_pylist(), seed, **training)
 
-        rng = np.random.default_rng(seed)
+    @classmethod
+    def train(
+        cls,
+        htmls: Sequence[str],
+        seed: int = 0,
+        n_layouts: int = 2000,
+        units: int = 24,
+        n_batches: int = 800,
+    ) -> BlockLabeller:
+        """Learn from those pages that label themselves, and from their texts in ``n_layouts``."""
+        pages, rng = list(map(leaf_blocks, htmls)), np.random.default_rng(seed)
+        composer = Composer([block.text for page in pages for block in page[:_WINDOW]], seed)
+        lessons = [(page, labels) for page in pages if (labels := own_labels(page))]
+        lessons += [composer.lesson() for _ in range(n_layouts)]
+        vocabulary = features.path_vocabulary(page for page, _ in lessons)
         network = BiLSTM.random(features.WIDTH, units, rng)
-        network.fit(_batches(sequences, rng), n_batches)
-        return cls(network)
+        network.fit(_batches(lessons, vocabulary, rng), n_batches)
+        return cls(network, vocabulary)
 
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
         """Add or replace ``text``: each whole page's content blocks, joined by empty lines.
 
         Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left
-        out, as are scripts, styles and hidden elements. Character references are decoded, and white
-        space within a block becomes one space. A null page, or one without content, gives the empty
-        text. Broken markup is read as far as it goes. Rows are neither moved nor merged.
+        out, as are scripts, styles and hidden elements; a block with even odds is kept. Character
+        references are decoded, and white space within a block becomes one space. A null page, or
+        one without content, gives the empty text. Broken markup is read as far as it goes. Rows are
+        neither moved nor merged.
         """
-        text = map_slices(self._main_texts, whole_text(html), "string", slice_bytes=1 << 20)
+        text = map_slices(self.main_texts, whole_text(html), "string", slice_bytes=1 << 20)
         return pages.withColumn("text", text)
 
-    def _main_texts(self, htmls: pa.Array) -> pa.Array:
-        pages = [leaf_blocks(html) for html in to_vector(htmls)]
-        lengths = np.fromiter(map(len, pages), np.int64)
-        is_content = self.network.probabilities(features.block_vectors(pages), lengths) > 0.5
-        chosen = map(compress, pages, np.split(is_content, lengths.cumsum()))
-        return pa.array(["\n\n".join(block.text for block in blocks) for blocks in chosen])
-
-
-def _training_vectors(window: int, htmls: pa.Array) -> pa.Array:
-    windows = []
-    for html in to_vector(htmls):
-        vectors = features.block_vectors([leaf_blocks(html)])
-        start = zlib.crc32(html.encode()) % max(len(vectors) - window + 1, 1)
-        windows.append(vectors[start : start + window].flatten())
-    return pa.array(windows, pa.list_(pa.float32()))
+    def main_texts(self, htmls: pa.Array) -> pa.Array:
+        """What ``extract`` gives for some pages."""
+        pages, texts = [leaf_blocks(html) for html in to_vector(htmls)], []
+        for run in bounded_runs(np.fromiter(map(len, pages), np.int64), 8192):
+            texts += ("\n\n".join(b.text for b in blocks) for blocks in self._content(pages[run]))
+        return pa.array(texts, pa.string())
 
-
-def _batches(sequences: Sequence[np.ndarray], rng: np.random.Generator) -> Iterator[Batch]:
-    pool = np.concatenate(sequences)
+    def _content(self, pages: Sequence[list[Block]]) -> Iterator[Iterator[Block]]:
+        lengths = np.fromiter(map(len, pages), np.int64)
+        vectors = features.block_vectors(pages, self.vocabulary)
+        is_content = self.network.probabilities(vectors, lengths) >= 0.5
+        return map(compress, pages, np.split(is_content, lengths.cumsum()))
+
+
+def _batches(
+    lessons: Sequence[Lesson], vocabulary: Mapping[str, int], rng: np.random.Generator
+) -> Iterator[Batch]:
+    """Pages of similar length share a batch, which then takes few steps in time."""
+    lessons = sorted(lessons, key=lambda lesson: len(lesson[1]))
+    sizes = np.array([len(labels) for _, labels in lessons])
+    labels, starts = np.concatenate([own for _, own in lessons]), borders_of(sizes)
+    vectors = np.empty((len(labels), features.WIDTH), np.uint8)
+    for run in bounded_runs(sizes, 8192):
+        exact = features.block_vectors([page for page, _ in lessons[run]], vocabulary)
+        vectors[starts[run.start] : starts[run.stop]] = np.rint(exact * 255)
+    synonyms = features.columns_of(FURNITURE, vocabulary)
     while True:
-        pages = [sequences[page] for page in rng.integers(len(sequences), size=_PAGES_PER_BATCH)]
-        vectors, lengths = np.concatenate(pages), np.fromiter(map(len, pages), np.int64)
-        swap_rate, is_hidden = np.repeat(rng.choice(_DISGUISES, len(pages)), lengths, axis=0).T
-        swapped = rng.random(len(vectors)) < swap_rate
-        vectors[swapped] = _recast(rng.choice(pool, swapped.sum()), rng)
-        labels = features.markup_labels(vectors)
-        vectors[is_hidden > 0, features.ROLES] = vectors[is_hidden > 0, features.PATH] = 0
-        yield vectors, lengths, labels
-
-
-def _recast(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Give blocks random roles, tags and layouts, such as an advert in the midst of an article.
-
-    A sample from few sites would otherwise teach that furniture only ever stands at the edges.
-    """
-    is_furniture = rng.random(len(vectors)) < 0.3
-    is_inside = rng.random(len(vectors)) < 0.7
-    is_marked = ~is_furniture | (rng.random(len(vectors)) < 0.7)
-    roles = is_furniture, is_marked & is_inside, is_marked & ~is_inside
-    vectors[:, features.ROLES] = np.column_stack(roles)
-    layout, path = vectors[:, features.LAYOUT], vectors[:, features.PATH]
-    layout[:] = np.clip(rng.uniform(-0.5, 1.5, layout.shape), 0, 1)
-    path[rng.random(path.shape) < _PATH_NOISE] = 1
-    return vectors
+        near = rng.integers(len(sizes)) + rng.integers(len(sizes) // 2 + 1, size=_PAGES_PER_BATCH)
+        pages = near % len(sizes)
+        lengths = np.minimum(sizes[pages], _WINDOW)
+        rows = ranges(starts[pages] + rng.integers(sizes[pages] - lengths + 1), lengths)
+        batch = vectors[rows]
+        for columns in synonyms:  # Trading places shows each name in every setting.
+            batch[:, columns] = batch[:, rng.permutation(columns)]
+        yield batch / np.float32(255), lengths, labels[rows]

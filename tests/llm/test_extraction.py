@@ -4,10 +4,12 @@ import html
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from separatrix.llm import BlockLabeller, jobs
 from separatrix.llm.extraction.blocks import leaf_blocks
+from separatrix.llm.extraction.lessons import own_labels
 from separatrix.llm.extraction.lstm import BiLSTM
 from tests.compare import assert_same
 from tests.frames import column, frame
@@ -23,6 +25,25 @@ CLUTTERED = """<body class="has-sidebar"><form><header><h1>Site</h1><ul>{menu}</
     <aside><p>{noise}</aside></main><div>{noise}</div></form>"""
 UNMARKED = "<div><ul>{menu}</ul></div><div><div>{article}</div></div><div><p>Terms apply</div>"
 
+# Names and teasers that would make a rule lose the story.
+MISLEADING = [
+    '<article class="post comments-open">{article}</article><footer>{noise}</footer>',
+    '<div class="content-sidebar-wrap"><article>{article}</article><aside>{noise}</aside></div>',
+    "<form><nav>{menu}</nav><article>{article}</article><footer>{noise}</footer></form>",
+    '<form><ul>{menu}</ul><div id="content">{article}</div></form>',
+    "<nav>{menu}</nav><main>{article}</main><article><h2>Next</h2><p>{noise}</p></article>",
+    "<article><p>{noise}</p></article><main>{article}</main>",
+]
+
+# Shapes and names that no training page has.
+HELD_OUT = [
+    '<table><tr><td class="leftMenu"><ul>{menu}</ul><td class="story ads-free">{article}</table>',
+    '<div class="site menu-closed"><site-nav>{menu}</site-nav><section>{article}</section></div>',
+    '<div id="top-banner">{noise}</div><div role=main class="layout-sidebar-left">{article}</div>',
+    """<div class="grid"><div class="rail widget-zone"><p>{noise}</div><div class="blog-post">
+    {article}<p class="shareThis">{noise}</p></div><ol id="user-replies"><li>{noise}</ol></div>""",
+]
+
 
 def page(layout, seed, n_paragraphs=6):
     """A page, and its main text."""
@@ -48,10 +69,14 @@ def labeller(spark):
         ('<title>t</title>a<script>"</p>"</script><!-- <p>c --><style>s</style>b', ["ab"]),
         ('<p title="a>b">1 < 2<span hidden>x</span><div style="display: none">y</div>', ["1 < 2"]),
         ("<![bogus x]><table><tr><td>a<td>b</table></i></div>c<hr>d<a href='cut", list("abcd")),
+        ('<p>The <span class="share-price">price of 12</span> rose.', ["The price of 12 rose."]),
+        ("<p>A <acronym>NATO</acronym> <x-y>jet</x-y><b><p>it</b> flew", ["A NATO jet", "it flew"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("text<script>never closed", ["text"]),
     ],
-    ids=["inline", "references", "unseen", "hidden", "broken", "deep", "open script"],
+    ids=[
+        "inline", "references", "unseen", "hidden", "broken", "span", "rare", "deep", "open script"
+    ],
 )
 def test_leaf_blocks(markup, blocks):
     assert [block.text for block in leaf_blocks(markup)] == blocks
@@ -72,6 +97,30 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_the_forward_pass_equals_a_cell_run_step_by_step():
+    rng = np.random.default_rng(1)
+    network = BiLSTM(*(10 * w.astype(float) for w in vars(BiLSTM.random(3, 2, rng)).values()))
+    x, lengths = rng.normal(size=(10, 3)), np.array([3, 0, 6, 1])
+
+    def sigmoid(value):
+        return 1 / (1 + np.exp(-value))
+
+    def read(rows, way):
+        hidden = cell = np.zeros(2)
+        for row in rows:
+            gates = row @ network.inputs[way] + hidden @ network.recurrent[way]
+            gates += network.bias[way, 0]
+            admit, keep, show, candidate = gates.reshape(4, 2)
+            cell = sigmoid(keep) * cell + sigmoid(admit) * np.tanh(candidate)
+            hidden = sigmoid(show) * np.tanh(cell)
+            yield hidden @ network.output[way, :, 0]
+
+    pages = np.split(x, lengths.cumsum()[:-1])
+    logits = [np.add([*read(rows, 0)], [*read(rows[::-1], 1)][::-1]) for rows in pages]
+    expected = sigmoid(np.concatenate(logits) + network.offset)
+    assert network.probabilities(x, lengths) == pytest.approx(expected)
+
+
 def test_context_flows_both_ways_but_not_between_pages():
     rng = np.random.default_rng(0)
     network, x, lengths = BiLSTM.random(3, 4, rng), rng.normal(size=(8, 3)), np.array([3, 5])
@@ -87,6 +136,28 @@ def test_articles_are_found_in_layouts_seen_and_unseen(spark, labeller, layout):
     assert np.mean(np.array(found) == np.array(texts)) >= (0.9 if layout is UNMARKED else 1)
 
 
+def share_found(labeller, layout):
+    htmls, texts = zip(*(page(layout, 7000 + 20 * n, 2 + n % 9) for n in range(30)))
+    return np.mean(np.array(labeller.main_texts(pa.array(htmls))) == np.array(texts))
+
+
+@pytest.mark.parametrize("layout", MISLEADING, ids=range(len(MISLEADING)))
+def test_misleading_wrappers_and_teasers_do_not_cost_the_story(labeller, layout):
+    assert share_found(labeller, layout) == 1
+
+
+def test_a_section_named_after_its_topic_stays(labeller):
+    section = '<section id="social-policy"><h2>Social policy</h2><p>It has changed a lot.</section>'
+    markup, text = page(PLAIN.replace("</article>", section + "</article>"), 1)
+    expected = f"{text}\n\nSocial policy\n\nIt has changed a lot."
+    assert labeller.main_texts(pa.array([markup])).to_pylist() == [expected]
+
+
+def test_the_network_reads_layouts_that_markup_alone_cannot(labeller):
+    assert all(own_labels(leaf_blocks(page(layout, 1)[0])) is None for layout in HELD_OUT)
+    assert np.mean([share_found(labeller, layout) for layout in HELD_OUT]) > 0.9
+
+
 def test_null_empty_repeated_and_very_long_pages(spark, labeller):
     long, text = page(CLUTTERED, 1, 3000)
     pages = pages_of(spark, [None, "", f"<nav>{MENU}</nav>", long, long])
