@@ -21,7 +21,7 @@ from separatrix.functions.arrow import to_lists, to_tensor, to_vector
 from separatrix.llm.batches import map_slices, to_bytes
 from separatrix.llm.rows import column, pack, unpack, whole_text
 from separatrix.llm.samples import sample_texts
-from separatrix.operators.ordered import first_rows
+from separatrix.operators.lookup import Lookup
 
 UNDETERMINED = "und"
 
@@ -38,7 +38,9 @@ FAMILIES = {
     "turkic": ("az", "kk", "ky", "tr", "uz"),
 }
 
-MAX_MODEL_BYTES = 64 << 20
+# So many machines, and so many bytes of text, are worked on at a time.
+_BLOCK_MACHINES = 256
+_PIECE_BYTES = 2 << 20
 _LONGEST_NGRAM = 4
 _MIXER = np.uint32(0x9E3779B1)
 # A text on the edge of a machine's margin scores 0.95.
@@ -71,8 +73,8 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the rows that have a label and a letter, each machine in a task of its own.
 
-        A machine sees at most ``sample_size`` distinct whole texts on either side. With so many
-        languages that the weights would exceed ``MAX_MODEL_BYTES``, fewer features are used.
+        A machine sees at most ``sample_size`` distinct whole texts on either side. The languages
+        of a side share these equally, and each has at least one.
         """
         rows = docs.select(whole_text(text), column(lang).cast("string")).toDF("text", "lang")
         rows = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
@@ -84,7 +86,7 @@ class LanguageModel:
             present.setdefault(family_of.get(language, language), []).append(language)
 
         contests = _contests(present)
-        width = max(2, min(n_features, MAX_MODEL_BYTES // (4 * len(contests) or 1)))
+        width = max(2, n_features)
         if len(languages) < 2:
             return cls(present, np.zeros((len(contests), width), np.float32))
         return cls(present, _train(sample, contests, sample_size, width, cost))
@@ -95,7 +97,8 @@ class LanguageModel:
         The score grows with the narrowest margin on the way to the language; 0.5 is a toss-up,
         which goes to the first language in alphabetical order. A null text, one without a letter,
         and any text under a model that had nothing to learn from get ``und``, no family and 0.
-        Rows are neither moved nor merged, and columns of these three names are replaced.
+        Rows are neither moved nor merged, so an empty table stays empty. Columns of these three
+        names are replaced.
         """
         content = whole_text(text)
         readable = F.when(_has_letter(content), content).otherwise("")
@@ -118,7 +121,9 @@ class LanguageModel:
         language = np.full(len(texts), UNDETERMINED, object)
         family, score = np.full(len(texts), None), np.zeros(len(texts))
         readable = to_vector(pc.binary_length(texts)) > 0
-        decisions = ngram_features(texts, self.weights.shape[1]) @ self.weights.T.astype(float)
+        features = ngram_features(texts, self.weights.shape[1])
+        blocks = np.split(self.weights, range(_BLOCK_MACHINES, len(self.weights), _BLOCK_MACHINES))
+        decisions = np.hstack([features @ block.T.astype(float) for block in blocks])
         by_family, by_pair = np.split(decisions, [len(self.families)], axis=1)
         for position, (name, members) in enumerate(self.families.items()):
             rows = np.flatnonzero(readable & (by_family.argmax(axis=1) == position))
@@ -141,16 +146,20 @@ def ngram_features(texts: pa.Array, width: int) -> np.ndarray:
     borders = borders - np.searchsorted(np.flatnonzero(repeats_space), borders)
     data = data[~repeats_space]
 
-    row_start = np.repeat(np.arange(len(texts)) * width, np.diff(borders))
     cells = len(texts) * width
-    counts, hashes = np.zeros(cells + 1, np.int64), np.zeros(len(data) + 1, np.uint32)
-    for extra in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] + data[extra:]) * _MIXER
-        cell = row_start[: len(hashes)] + ((hashes >> 16) * np.int64(width - 1) >> 16)
-        # An n-gram that runs on into the next text is counted in the spare cell.
-        overrun = (borders[1:, None] - np.arange(1, extra + 1)).ravel()
-        cell[overrun[(overrun >= 0) & (overrun < len(cell))]] = cells
-        counts += np.bincount(cell, minlength=cells + 1)
+    counts = np.zeros(cells + 1, np.int64)
+    for start in range(0, len(data), _PIECE_BYTES):
+        piece = data[start : start + _PIECE_BYTES + _LONGEST_NGRAM - 1]
+        lengths = np.diff((borders - start).clip(0, len(piece)))
+        row_start = np.repeat(np.arange(len(texts)) * width, lengths)
+        hashes = np.zeros(len(piece) + 1, np.uint32)
+        for extra in range(min(_LONGEST_NGRAM, len(piece))):
+            hashes = (hashes[:-1] + piece[extra:]) * _MIXER
+            cell = row_start[: len(hashes)] + ((hashes >> 16) * np.int64(width - 1) >> 16)
+            # An n-gram that runs on into the next text is counted in the spare cell.
+            overrun = (borders[1:, None] - start - np.arange(1, extra + 1)).ravel()
+            cell[overrun[(overrun >= 0) & (overrun < len(cell))]] = cells
+            counts += np.bincount(cell[:_PIECE_BYTES], minlength=cells + 1)
     counts = counts[:cells].reshape(len(texts), width)
     features = np.sqrt(counts / counts.sum(axis=1, keepdims=True))
     features[:, -1] = 1
@@ -189,17 +198,15 @@ def _contests(families: Mapping[str, Sequence[str]]) -> list[Contest]:
 def _train(
     sample: DataFrame, contests: Sequence[Contest], size: int, width: int, cost: float
 ) -> np.ndarray:
-    # The languages of one side share its places equally.
     entries = [
-        (machine, side, language, -(-size // len(languages)))
+        (machine, side, language, max(size // len(languages), 1))
         for machine, contest in enumerate(contests)
         for side, languages in zip((1, -1), contest)
-        for language in languages[:size]
+        for language in languages
     ]
     schema = "machine int, side int, lang string, places int"
-    entries = F.broadcast(sample.sparkSession.createDataFrame(entries, schema))
-    rows = sample.join(entries, "lang").where("place <= places").repartition("machine")
-    rows = first_rows(rows, ["machine", "side"], "place, lang", size)
+    entries = Lookup(sample.sparkSession.createDataFrame(entries, schema), ["lang"])
+    rows = entries.attach(sample).where("place <= places")
 
     def fit(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])

@@ -1,5 +1,7 @@
 """Language identification, by held-out accuracy and on awkward rows."""
 
+import math
+import re
 import zlib
 
 import numpy as np
@@ -7,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from separatrix.llm import LanguageModel, jobs
+from separatrix.llm import LanguageModel, jobs, language
 from separatrix.llm.language import fit_svm, ngram_features
 from separatrix.llm.samples import sample_texts
 from tests.compare import assert_same, fetch
@@ -86,3 +88,39 @@ def test_job_is_accurate_on_held_out_documents(spark, data_root):
     assert list(result.held_out) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in result.doc_id]
     assert (result.lang_pred == result.lang)[result.held_out].mean() > 0.97
     assert result.score.between(0, 1).all()
+
+
+def plain_features(text, width):
+    data, counts = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode()), np.zeros(width)
+    for start in range(len(data)):
+        code = 0
+        for byte in data[start : start + 4]:
+            code = (code + byte) * 0x9E3779B1 % 2**32
+            counts[(code >> 16) * (width - 1) >> 16] += 1
+    return np.append(np.sqrt(counts / counts.sum())[:-1], 1)
+
+
+def test_verdicts_equal_a_plain_vote_in_any_pieces(model, monkeypatch):
+    monkeypatch.setattr(language, "_PIECE_BYTES", 13)
+    monkeypatch.setattr(language, "_BLOCK_MACHINES", 2)
+    texts = [prose(seed, 1 + seed % 9, lang) for seed in range(200, 212) for lang in SYLLABLES]
+    for text, verdict in zip(texts, model._classify(pa.array(texts)).to_pylist()):
+        mainland, english, de_es, de_fr, es_fr = model.weights @ plain_features(text, 8192)
+        duels = {"de": [de_es, de_fr], "es": [-de_es, es_fr], "fr": [-de_fr, -es_fr]}
+        winner = max(duels, key=lambda lang: (sum(m > 0 for m in duels[lang]), min(duels[lang])))
+        winner, margins = (winner, duels[winner]) if mainland >= english else ("en", [])
+        score = 1 / (1 + math.exp(-3 * min([abs(mainland - english) / 2, *margins])))
+        assert (verdict["lang_pred"], verdict["score"]) == (winner, pytest.approx(score, abs=1e-6))
+
+
+def test_a_toss_up_goes_to_the_first_language(spark, model):
+    undecided = LanguageModel(model.families, np.zeros_like(model.weights))
+    assert undecided.predict(documents(spark, ["any"])).first()[-3:] == ("de", "mainland", 0.5)
+
+
+def test_no_language_is_cut_from_a_side_of_many(spark):
+    rows = [(n, f"{letter * 5} shared words", letter, None) for n, letter in enumerate("bcfgjk")]
+    docs = frame(spark, DOCUMENTS, rows)
+    model = LanguageModel.fit(docs, sample_size=2)
+    decisions = ngram_features(pa.array([row[1] for row in rows]), 8192) @ model.weights.T
+    assert np.array_equal(decisions > 0, np.eye(6, dtype=bool)) and np.abs(decisions).min() > 0.5
