@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from separatrix.functions.sql import aggregate, total, with_columns
 from separatrix.functions.vectors import count_below
@@ -19,7 +20,7 @@ from separatrix.llm.rows import column, pack, unpack
 from separatrix.operators.lookup import Lookup
 from separatrix.operators.ordered import running_totals
 from separatrix.session import materialize, side_by_side
-from separatrix.sources.store import TableStore
+from separatrix.sources.store import TableStore, settings_of, with_settings
 
 SHARDS, MANIFEST = "shards", "shard_manifest"
 _MAX_BITS = 12
@@ -106,26 +107,33 @@ def write_shards(
 ) -> DataFrame:
     """Publish a folder per shard, and return the manifest published beside them.
 
-    A shard of up to ``run_rows`` rows is one file. A larger one may be written by several tasks, and
-    its files then follow the slots in the order of their names. The manifest has each shard's
-    ``n_rows`` and the ``min`` and ``max`` of every dimension.
+    A shard of up to ``run_rows`` rows is one file. A larger one may be written by several tasks,
+    and its files then follow the slots in the order of their names. The manifest has each shard's
+    ``n_rows``, and in the struct ``bounds`` the ``min`` and ``max`` of every dimension, whatever
+    its name. An empty table gives an empty manifest.
     """
     runs = sharded.repartitionByRange("shard", F.expr(f"slot DIV {run_rows}"))
     ordered = runs.sortWithinPartitions("shard", "slot")
     written = store.write(SHARDS, ordered, partition_by=["shard"])
-    bounds = (
+    ends = (
         F.struct(F.min(column(name)).alias("min"), F.max(column(name)).alias("max")).alias(name)
         for name in dimensions
     )
-    manifest = written.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)
-    return store.write(MANIFEST, manifest)
+    figures = F.struct(*ends).alias("bounds"), F.count("*").alias("n_rows")
+    manifest = written.groupBy("shard").agg(*figures)
+    return store.write(MANIFEST, with_settings(manifest, sharded.schema.jsonValue()))
 
 
 def read_shards(store: TableStore, between: Mapping[str, tuple[object, object]]) -> DataFrame:
-    """The rows within closed ranges of some dimensions, from only the shards that may hold any."""
-    manifest, rows = store.read(MANIFEST), store.read(SHARDS)
+    """The rows within closed ranges of some dimensions, from only the shards that may hold any.
+
+    A null lies in no range. An empty table comes back empty, with its columns.
+    """
+    manifest = store.read(MANIFEST)
+    rows = store.read_all([SHARDS], StructType.fromJson(settings_of(manifest)))
     for name, (low, high) in between.items():
-        manifest = manifest.where((column(name)["max"] >= low) & (column(name)["min"] <= high))
+        bounds = F.col("bounds")[name]
+        manifest = manifest.where((bounds["max"] >= low) & (bounds["min"] <= high))
         rows = rows.where(column(name).between(low, high))
     shards = [row.shard for row in manifest.select("shard").collect()]
     return rows.where(F.col("shard").isin(shards))

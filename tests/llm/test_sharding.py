@@ -79,3 +79,40 @@ def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path
         files = sorted(tmp_path.glob(f"shards/*/shard={shard}/part-*.parquet"))
         slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
         assert len(files) > 1 and slots == list(range(200))
+
+
+def place_on_curve(x, y, side):
+    """The classic walk down the quadrants of a square, turning as it goes."""
+    place = 0
+    while side := side // 2:
+        right, up = x // side, y // side
+        place, x, y = place + side * side * (3 * right ^ up), x % side, y % side
+        if not up:
+            x, y = (side - 1 - y, side - 1 - x) if right else (y, x)
+    return place
+
+
+def test_cells_curve_shards_and_slots_equal_a_plain_sort(spark, many_partitions):
+    rng = np.random.default_rng(0)
+    values = np.column_stack([rng.geometric(0.1, 500), rng.integers(0, 1000, 500)])
+    below, equal = (values[:, None] > values).sum(axis=1), (values[:, None] == values).sum(axis=1)
+    middle_rank = below + equal / 2
+    curve = [place_on_curve(x, y, 8) for x, y in (middle_rank * 8 // 500).astype(int).tolist()]
+    order, shards = sorted(range(500), key=curve.__getitem__), [n * 7 // 500 for n in range(500)]
+    expected = [
+        {"doc_id": row, "curve": curve[row], "shard": shard, "slot": place - shards.index(shard)}
+        for place, (row, shard) in enumerate(zip(order, shards))
+    ]
+    docs = frame(
+        spark, "doc_id long, x long, y long", [(n, *v) for n, v in enumerate(values.tolist())]
+    )
+    assert_same(hilbert_shards(docs, ["x", "y"], 7, bits=3).drop("x", "y"), expected)
+
+
+@pytest.mark.parametrize("n_docs", [0, 40])
+def test_stores_of_no_rows_and_with_clashing_dimensions(spark, tmp_path, n_docs):
+    docs = spark.range(n_docs).selectExpr("id AS doc_id", "id AS n_rows", "id % 3 AS bounds")
+    store, dimensions = TableStore(spark, str(tmp_path)), ["n_rows", "bounds"]
+    write_shards(store, hilbert_shards(docs, dimensions, 4), dimensions)
+    found = read_shards(store, {"n_rows": (5, 20), "bounds": (1, 1)})
+    assert_same(found.select(*docs.columns), docs.where("n_rows BETWEEN 5 AND 20 AND bounds = 1"))
