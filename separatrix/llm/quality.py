@@ -2,22 +2,24 @@
 
 Public vocabularies were fitted to ordinary prose. Junk shows in how they cut it: few characters
 per token, many raw bytes, or the same few tokens over and over. What is ordinary differs between
-languages and scripts, so each pair of the two gets its own bands, from all its documents.
+languages and scripts, so each common pair of the two gets its own bands, from all its documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from separatrix.functions.sql import aggregate, with_columns
+from separatrix.functions.sql import aggregate, array, over, with_columns
 from separatrix.llm.batches import map_slices
 from separatrix.llm.rows import column, pack, unpack, whole_text
-from separatrix.llm.text_measures import COUNTS, FERTILITY, MEASURES_TYPE, TextMeter
-from separatrix.operators.lookup import Lookup
+from separatrix.llm.text_measures import COUNTS, FERTILITY, MEASURES_TYPE, NO_SCRIPT, TextMeter
+from separatrix.operators.lookup import Lookup, join_on
 from separatrix.session import materialize
 
 # Large slices repeat more of their words.
@@ -67,6 +69,8 @@ def assess_quality(
     bands: Mapping[str, Band] = BANDS,
     min_words: int = 50,
     max_repeat_pct: int = 50,
+    min_band_texts: int = 10,
+    min_script_share: float = 0.05,
 ) -> DataFrame:
     """The columns ``keep`` (by default all) of every row, with its measures and its verdict.
 
@@ -78,13 +82,33 @@ def assess_quality(
     - ``script``, and the means over the vocabularies of ``chars_per_token``, ``fallback_share`` and
       ``token_entropy``, which are null without a word.
     - ``base_failed``: under ``min_words`` words, or over ``max_repeat_pct`` percent repeated.
-    - ``kept``, and otherwise the ``reason``: ``base``, or the first measure outside its band.
+    - ``kept``, and otherwise the ``reason``: ``base``, ``no_letters``, or the first measure outside
+      its band.
 
-    Bands come from the texts that pass the base rules, with copies counted once. Rows without a
-    language, or all rows if ``lang`` is None, are banded by script alone. Repeated rows come back
-    as often as they went in, and results replace columns of the same name.
+    Bands come from the texts that have letters and pass the base rules, with copies counted once.
+    Junk must not set its own band, so a language and script get one only with ``min_band_texts``
+    texts that are ``min_script_share`` of the language's. Otherwise the band is the first that has
+    so many texts of the language's and the script's, and at last the whole table's. Rows without a
+    language, or all rows if ``lang`` is None, start at the script's.
+
+    Texts and words of any length are measured whole. Repeated rows come back as often as they went
+    in, an empty table stays empty, and results replace columns of the same name.
     """
-    judged = _judge(docs, vocabulary_files, text, lang, keep, bands, min_words, max_repeat_pct)
+    meter = TextMeter.load(docs.sparkSession, vocabulary_files)
+    measures = map_slices(meter.measure, whole_text(text), MEASURES_TYPE, _SLICE_BYTES)
+    rows = pack(docs, keep, lang=_language(lang), measures=measures)
+    rows = rows.select("row", "lang", "measures.*")
+    base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_pct} * n_words"
+    rows = materialize(with_columns(rows, {"base_failed": base_failed}))
+
+    ordinary = rows.where(f"NOT base_failed AND script <> '{NO_SCRIPT}'")
+    rows = _limits(ordinary, bands, min_band_texts, min_script_share).attach(rows, "left")
+    outside = " ".join(
+        f"WHEN {name} NOT BETWEEN band.min_{name} AND band.max_{name} THEN '{name}'"
+        for name in bands
+    )
+    reason = f"CASE WHEN base_failed THEN 'base' WHEN band IS NULL THEN 'no_letters' {outside} END"
+    judged = with_columns(rows, {"reason": reason, "kept": f"{reason} IS NULL"})
     return unpack(judged, *COUNTS, "base_failed", "kept", "reason", "script", *FERTILITY)
 
 
@@ -93,36 +117,32 @@ def filter_quality(
     vocabulary_files: Sequence[str],
     text: str = "text",
     lang: str | None = "lang",
-    bands: Mapping[str, Band] = BANDS,
-    min_words: int = 50,
-    max_repeat_pct: int = 50,
+    **rules: Any,
 ) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, unchanged."""
-    judged = _judge(docs, vocabulary_files, text, lang, None, bands, min_words, max_repeat_pct)
-    return unpack(judged.where("kept"))
+    """The rows that ``assess_quality`` keeps under the same ``rules``, unchanged."""
+    rows = pack(docs, text=whole_text(text), lang=_language(lang))
+    return unpack(assess_quality(rows, vocabulary_files, keep=["row"], **rules).where("kept"))
 
 
-def _judge(
-    docs: DataFrame,
-    vocabulary_files: Sequence[str],
-    text: str,
-    lang: str | None,
-    keep: Sequence[str] | None,
-    bands: Mapping[str, Band],
-    min_words: int,
-    max_repeat_pct: int,
-) -> DataFrame:
-    meter = TextMeter.load(docs.sparkSession, vocabulary_files)
-    measures = map_slices(meter.measure, whole_text(text), MEASURES_TYPE, _SLICE_BYTES)
-    language = (F.lit(None) if lang is None else column(lang)).cast("string")
-    rows = pack(docs, keep, lang=language, measures=measures).select("row", "lang", "measures.*")
-    base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_pct} * n_words"
-    rows = materialize(with_columns(rows, {"base_failed": base_failed}))
+def _language(lang: str | None) -> Column:
+    return (F.lit(None) if lang is None else column(lang)).cast("string")
+
 
+def _limits(
+    ordinary: DataFrame, bands: Mapping[str, Band], min_texts: int, min_share: float
+) -> Lookup:
+    """The ``band`` of each language and script, from the narrowest pool with enough texts."""
     group = ["lang", "script"]
-    ordinary = rows.where("NOT base_failed").select(*group, *FERTILITY).distinct()
-    limits = [limit for measure, band in bands.items() for limit in band.limits(measure)]
-    rows = Lookup(aggregate(ordinary, group, *limits), group).attach(rows, "left")
-    outside = (f"WHEN {m} NOT BETWEEN min_{m} AND max_{m} THEN '{m}'" for m in bands)
-    reason = f"CASE WHEN base_failed THEN 'base' {' '.join(outside)} END"
-    return with_columns(rows, {"reason": reason, "kept": f"{reason} IS NULL"})
+    scopes = map(", ".join, product(["lang", "string(NULL)"], ["script", "string(NULL)"]))
+    pools = f"posexplode({array(f'array({scope})' for scope in scopes)}) AS (breadth, pool)"
+    texts = materialize(ordinary.select(*group, *FERTILITY).distinct())
+    limits = ", ".join(limit for measure, band in bands.items() for limit in band.limits(measure))
+    measured = "count(*) AS n_texts", f"struct({limits}) AS band"
+    known = aggregate(texts.selectExpr("*", pools), ["breadth", "pool"], *measured)
+    share = f"n / sum(n) {over(['lang'])} AS share"
+    groups = aggregate(texts, group, "count(*) AS n").selectExpr(*group, share)
+    groups = groups.selectExpr("*", pools)
+    applies = f"(breadth > 0 OR share >= {min_share}) AND (breadth > 1 OR lang IS NOT NULL)"
+    offers = join_on(groups, known, ["breadth", "pool"])
+    offers = offers.where(f"breadth = {len(scopes) - 1} OR (n_texts >= {min_texts} AND {applies})")
+    return Lookup(aggregate(offers, group, "min_by(band, breadth) AS band"), group)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import chain
 from pathlib import Path
 
@@ -27,18 +29,22 @@ MEASURES_TYPE = ", ".join(
     [*(f"{n} long" for n in COUNTS), "script string", *(f"{n} double" for n in FERTILITY)]
 )
 
-# Unicode scripts that are told apart. Any other letters, or none, count as "Other".
+# Unicode scripts that are told apart, after the names for no letter and for any other letters.
+NO_SCRIPT = "None"
 SCRIPTS = (
-    *("Other", "Latin", "Greek", "Cyrillic", "Armenian", "Hebrew", "Arabic", "Devanagari"),
+    *(NO_SCRIPT, "Other"),
+    *("Latin", "Greek", "Cyrillic", "Armenian", "Hebrew", "Arabic", "Devanagari"),
     *("Bengali", "Tamil", "Thai", "Georgian", "Ethiopic", "Han", "Hangul", "Katakana", "Hiragana"),
 )
 
+# The planes of Unicode beyond this hold no letters.
+_LAST_LETTER_PLANE = 3
+
 _SYMBOLS = "[#*$%&|<>]"
 _REPEAT_WINDOW = 3
 _WORDS_AT_ONCE = 50_000
-# Longer unbroken runs are tokenised in pieces of this size, since merging them may take
-# quadratic time. No character is left out.
-_PIECE_CHARS = 4096
+# The library may take quadratic time to merge a longer word, so a heap does the same merges.
+_LONG_WORD = 4096
 
 
 @dataclass(frozen=True)
@@ -80,11 +86,38 @@ class Vocabulary:
             return engine.encode(words, num_threads=1)
         encode = engine.encode_ordinary
 
-        def in_pieces(word: str) -> list[int]:
-            starts = range(0, len(word), _PIECE_CHARS)
-            return [token for at in starts for token in encode(word[at : at + _PIECE_CHARS])]
+        def by_heap(word: str) -> list[int]:
+            pieces = regex.findall(SPLIT_PATTERN, word)
+            return [token for piece in pieces for token in _merge(piece.encode(), engine)]
+
+        return [(encode if len(word) < _LONG_WORD else by_heap)(" " + word) for word in words]
+
+
+def _merge(piece: bytes, engine: tiktoken.Encoding) -> list[int]:
+    """Join the neighbours that make the lowest-ranked token, the leftmost first, while any do."""
+
+    def offer(start: int, stop: int) -> None:
+        with suppress(KeyError):
+            heappush(queue, (engine.encode_single_token(piece[start:stop]), start, stop))
 
-        return [(encode if len(word) < _PIECE_CHARS else in_pieces)(" " + word) for word in words]
+    queue, size = [], len(piece)
+    offer(0, size)
+    if queue:
+        return [queue[0][0]]
+    after = {start: start + 1 for start in range(size)}
+    before = {stop: start for start, stop in after.items()}
+    for start in range(size - 1):
+        offer(start, start + 2)
+    while queue:
+        _, start, stop = heappop(queue)
+        if after.get(after.get(start)) == stop:
+            del after[after[start]]
+            after[start], before[stop] = stop, start
+            if start > 0:
+                offer(before[start], stop)
+            if stop < size:
+                offer(start, after[stop])
+    return [engine.encode_single_token(piece[start:stop]) for start, stop in after.items()]
 
 
 @dataclass(frozen=True)
@@ -97,10 +130,11 @@ class TextMeter:
     @classmethod
     def load(cls, spark: SparkSession, vocabulary_files: Sequence[str]) -> TextMeter:
         """A meter that averages fertility over the given vocabularies."""
-        characters = "".join(map(chr, range(0x10000)))
+        characters = "".join(map(chr, range((_LAST_LETTER_PLANE + 1) << 16)))
         script_of = np.zeros(len(characters), np.uint8)
-        for number, script in enumerate(SCRIPTS[1:], 1):
-            for run in regex.finditer(rf"\p{{Script={script}}}+", characters):
+        classes = [r"\p{L}", *(rf"\p{{Script={script}}}" for script in SCRIPTS[2:])]
+        for number, members in enumerate(classes, 1):
+            for run in regex.finditer(members + "+", characters):
                 script_of[run.start() : run.end()] = number
         return cls([Vocabulary.load(spark, file) for file in vocabulary_files], script_of)
 

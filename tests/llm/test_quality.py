@@ -6,11 +6,15 @@ import re
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from separatrix.llm import assess_quality, filter_quality, jobs, vocabulary_path
+from separatrix.llm.quality import BANDS
+from separatrix.llm.text_measures import Vocabulary
 from tests.compare import assert_same, fetch
 from tests.frames import column, frame
 from tests.llm.texts import AWKWARD, DOCUMENTS, documents, prose
@@ -93,3 +97,48 @@ def test_job_agrees_with_hand_labels(spark, data_root):
     judged = fetch(result.where("NOT base_failed")).merge(tables.pandas("labels"))
     kept = judged.groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.2
+
+
+def test_a_very_long_word_gets_exactly_the_tokens_of_each_vocabulary(spark, files):
+    glued = "".join(words_of(prose(9, 6000, "de")))
+    words = [
+        glued[:22_000], re.sub(r"\W", "", glued)[:22_000], "a" * 4103, "=" * 5000 + "日本" * 2500
+    ]
+    pieces, ranks = (Vocabulary.load(spark, file) for file in files)
+    assert pieces.tokenize(pa.array(words)).to_pylist() == pieces.engine.value.encode(words)
+    expected = [ranks.engine.value.encode_ordinary(" " + word) for word in words]
+    assert ranks.tokenize(pa.array(words)).to_pylist() == expected
+    row = assess_quality(documents(spark, [words[0]]), files[1:]).first()
+    assert row.chars_per_token == pytest.approx(22_000 / len(expected[0]))
+
+
+def test_junk_cannot_set_its_own_band(spark, files):
+    # Deliberately corrupted texts, made up for this test.
+    rng = random.Random(1)
+
+    def noise(alphabet):
+        return " ".join("".join(rng.choices(alphabet, k=6)) for _ in range(200))
+
+    ethiopic, gothic = ([chr(first + n) for n in range(17)] for first in (0x1200, 0x10330))
+    cyrillic = str.maketrans("abdeghilnorstuwy", "абдегхилнорстувы")
+    rows = [(prose(n, 200), "en") for n in range(240)] + [(prose(n, 200), "rare") for n in range(2)]
+    rows += [(prose(n, 200).translate(cyrillic), "en") for n in range(20)]
+    junk = [(noise("0123456789#*$%&|<>"), "en"), (noise(gothic), "xx"), (noise(gothic), None)]
+    junk += [(noise(ethiopic), "en") for _ in range(11)]
+    docs = frame(spark, DOCUMENTS, [(n, *row, None) for n, row in enumerate(rows + junk)])
+    result = fetch(assess_quality(docs, files)).sort_values("doc_id")
+    assert list(result.kept) == [True] * len(rows) + [False] * len(junk)
+    assert list(result.script[len(rows) :][:4]) == ["None", "Other", "Other", "Ethiopic"]
+
+    usual = result[result.script != "None"]
+    for row in usual.itertuples():
+        own, script = usual.lang == row.lang, usual.script == row.script
+        pools = [own & script] * bool((own & script).sum() >= 0.05 * own.sum()) + [own, script]
+        pool = next((usual[mask] for mask in pools if mask.sum() >= 10), usual)
+        inside = []
+        for name, band in BANDS.items():
+            low, high = np.quantile(pool[name].round(3), [0.25, 0.75], method="inverted_cdf")
+            least = min(low - 3 * (high - low), low * band.floor)
+            most = max(high + 3 * (high - low), high * band.ceiling + band.slack)
+            inside.append(least <= getattr(row, name) <= most)
+        assert row.kept == all(inside)
