@@ -119,9 +119,17 @@ def filter_quality(
     lang: str | None = "lang",
     **rules: Any,
 ) -> DataFrame:
-    """The rows that ``assess_quality`` keeps under the same ``rules``, unchanged."""
-    rows = pack(docs, text=whole_text(text), lang=_language(lang))
-    return unpack(assess_quality(rows, vocabulary_files, keep=["row"], **rules).where("kept"))
+    """The rows that ``assess_quality`` keeps under the same ``rules``, unchanged.
+
+    Only measures are stored. The rejected texts are known by 96 bits of hash, which are broadcast
+    if they measure small, and are joined by a salted shuffle if not.
+    """
+    content = whole_text(text), _language(lang)
+    hashes = {"key": F.xxhash64(*content), "check": F.hash(*content)}
+    rows = pack(docs, text=content[0], lang=content[1], **hashes)
+    verdicts = assess_quality(rows, vocabulary_files, keep=["key", "check"], **rules)
+    rejected = Lookup(verdicts.where("NOT kept").select(*hashes, "kept").distinct(), list(hashes))
+    return unpack(rejected.attach(rows.drop("text", "lang"), "left").where("kept IS NULL"))
 
 
 def _language(lang: str | None) -> Column:
