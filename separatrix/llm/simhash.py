@@ -22,7 +22,7 @@ from separatrix.llm.batches import borders_of, map_slices, ranges, split_words
 from separatrix.llm.bk_trees import hamming_links
 from separatrix.llm.components import connected_components
 from separatrix.llm.rows import column, pack, unpack, whole_text
-from separatrix.operators.lookup import join_salted
+from separatrix.operators.lookup import Lookup, join_salted
 from separatrix.operators.ordered import first_rows
 from separatrix.session import materialize
 
@@ -52,24 +52,35 @@ class SimHash:
         """For each row its id, its ``fingerprint``, and as ``component_id`` its group's least id.
 
         Repeated rows come back as often as they went in. Null ids take part, but name a group only
-        if it has no other. Other columns are left out.
+        if it has no other. Other columns are left out, and an empty table stays empty.
         """
         rows = self._rooted(pack(docs, [id_col], fingerprint=self.fingerprint(text)))
         names = rows.groupBy("root").agg(F.min(F.col("row")[id_col]).alias("component_id"))
         return unpack(join_salted(rows, names, ["root"], "inner"), "fingerprint", "component_id")
 
     def deduplicate(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-        """Exactly one row of each group, unchanged: one with the least id, null ids coming last."""
-        # A struct as key would be cast for the join, which then shuffles the texts a second time.
+        """Exactly one row of each group, unchanged: one with the least id, null ids coming last.
+
+        Only rows in groups of two or more are listed. While that list measures small it is
+        broadcast, and no text is shuffled but those of rows that repeat both id and text. An empty
+        table stays empty.
+        """
         key = F.concat_ws(":", column(id_col).cast("string"), F.xxhash64(whole_text(text)))
         prints = pack(docs, [], id=column(id_col), key=key, fingerprint=self.fingerprint(text))
-        first = "min(struct(id IS NULL, id, key)).key AS key"
-        chosen = aggregate(self._rooted(prints.drop("row")), ["root"], first).select("key")
-
-        rows = pack(docs, key=key)
+        keys = aggregate(self._rooted(prints.drop("row")), ["root", "id", "key"], "count(*) AS n")
+        first = "min(struct(id IS NULL, id, key)).key AS chosen"
+        groups = aggregate(keys, ["root"], first, "sum(n) AS size").where("size > 1")
+        members = join_salted(keys, groups, ["root"], "inner").where("key <> chosen OR n > 1")
+        members = members.selectExpr("key", "key = chosen AS stays")
+        fates = Lookup(members, ["key"], ["any(stays) AS repeats"])
+
+        rows = fates.attach(pack(docs, key=key), "left")
+        alone = unpack(rows.where("stays IS NULL"))
+        if not fates.summary.repeats:
+            return alone
         others = [F.col("row")[name] for name in docs.columns if name != text]
-        rows = rows.withColumn("tie", F.struct(*others).cast("string"))
-        return unpack(first_rows(rows, ["key"], "tie").join(chosen.hint("merge"), "key", "semi"))
+        repeated = rows.where("stays").withColumn("tie", F.struct(*others).cast("string"))
+        return alone.union(unpack(first_rows(repeated, ["key"], "tie")))
 
     def _rooted(self, prints: DataFrame) -> DataFrame:
         """Add ``root``, the least fingerprint of each row's group."""
