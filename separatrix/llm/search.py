@@ -3,24 +3,31 @@
 Every vector's distances to a few pivots are computed once. By the triangle inequality, the largest
 difference between two vectors' entries is a lower bound on their distance, and so gives an upper
 bound on their inner product. Candidates are scored in the order of that bound until it falls below
-the k-th best score. Queries and candidates meet in blocks of bounded size.
+the k-th best score.
+
+Candidates lie in bounded blocks, by nearest pivot and norm. A query first meets the block that is
+nearest to it, and then only those whose ranges of distances allow a better score than it has found.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from separatrix.functions.arrow import contiguous, to_lists, to_tensor, to_vector
 from separatrix.functions.draws import draw, to_unit
-from separatrix.functions.sql import over
+from separatrix.functions.sql import aggregate, array, over
 from separatrix.llm.batches import map_slices
 from separatrix.llm.rows import column
+from separatrix.operators.blocks import apply_in_blocks
+from separatrix.operators.lookup import Lookup
 from separatrix.session import materialize, shuffle_partitions
 
 _LONG = np.iinfo(np.int64)
@@ -60,7 +67,7 @@ def top_k_search(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = (_usable(side, id_col, vector) for side in (queries, candidates))
-    (n_queries, query_width), (n_candidates, width) = map(_shape, (queries, candidates))
+    (_, query_width), (n_candidates, width) = map(_shape, (queries, candidates))
     width = max(width, query_width)
     block_rows = max(1, block_numbers // (width + n_pivots))
     pivots = _choose_pivots(candidates, n_candidates, min(pivot_sample, block_rows), n_pivots)
@@ -68,26 +75,95 @@ def top_k_search(
         partial(_distances, pivots), F.col("vector"), "array<double>", row_bytes=8 * width
     )
 
-    tasks = shuffle_partitions(queries.sparkSession)
-    across = math.ceil(max(n_queries, 1) / block_rows)
-    to_fill_tasks = min(math.ceil(tasks / across), n_candidates // _MIN_BLOCK_ROWS)
-    down = max(1, math.ceil(n_candidates / block_rows), to_fill_tasks)
+    to_fill_tasks = min(shuffle_partitions(queries.sparkSession), n_candidates // _MIN_BLOCK_ROWS)
+    n_blocks = max(1, math.ceil(n_candidates / block_rows), to_fill_tasks)
+    offered = _in_blocks(candidates.withColumn("table", table), n_blocks)
+    nearest, promising = _routes(offered, len(pivots), n_blocks)
+    asking = queries.withColumn("table", table).withColumn("first_block", nearest)
+    asking = materialize(asking.selectExpr("*", "id AS row_id"))
+
+    def meet(rows: DataFrame) -> DataFrame:
+        def search(some: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_block(some, block, k, len(pivots))
+
+        schema = StructType.fromDDL(_HITS_TYPE)
+        return apply_in_blocks(rows, offered, ["block"], search, schema, block_rows)
+
+    def best(hits: DataFrame) -> DataFrame:
+        rank = f"row_number() {over(['query_id'], 'score DESC, vec_id')} AS rank"
+        return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+    anything = F.lit(int(_LONG.min))
+    at_home = asking.withColumns({"block": F.col("first_block"), "floor": anything})
+    first = materialize(best(meet(at_home)))
+    floors = first.where(f"rank = {k}").selectExpr("query_id AS id", "score AS floor")
+    again = asking.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", anything))
+    again = materialize(again.withColumn("blocks", promising))
+    others = "explode(array_remove(blocks, first_block)) AS block"
+    visits = again.selectExpr("* EXCEPT (blocks)", others)
+    return best(first.drop("rank").unionByName(meet(visits)))
+
+
+class BlockRanges(NamedTuple):
+    """The ``numbers`` of some blocks, and each one's least and greatest distance to every pivot."""
+
+    numbers: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-    def dealt(side: DataFrame, copies: int, meeting: str) -> GroupedData:
-        side = side.withColumn("table", table)
-        side = side.selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS copy")
-        side = side.selectExpr("id", "vector", "table", f"{meeting} AS meeting")
-        side = side.selectExpr("*", f"int(meeting % {tasks}) AS task")
-        return side.repartitionById(tasks, "task").groupBy("task", "meeting")
+    def nearest(self, distances: np.ndarray) -> np.ndarray:
+        """For each query, the block whose ranges are best centred on its own distances."""
+        middle = (self.low + self.high) / 2
+        return self.numbers[((middle**2).sum(axis=1) - 2 * distances @ middle.T).argmin(axis=1)]
 
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_block(asking, offered, k, len(pivots))
+    def promising(self, distances: np.ndarray, floor: int) -> np.ndarray:
+        """The blocks that may hold a candidate with a score of at least ``floor`` for one query."""
+        apart = np.maximum(self.low - distances, distances - self.high).max(axis=1, initial=0)
+        bounds = _bounds(distances, self.high[:, 0], self.high.max(axis=1), apart)
+        return self.numbers[bounds >= floor]
 
-    asking = dealt(queries, down, f"pmod(xxhash64(id), {across}) * {down} + copy")
-    offered = dealt(candidates, across, f"copy * {down} + pmod(xxhash64(id), {down})")
-    hits = asking.cogroup(offered).applyInArrow(search, _HITS_TYPE)
-    rank = f"row_number() {over(['query_id'], 'score DESC, vec_id')} AS rank"
-    return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+def _bounds(
+    distances: np.ndarray, norms: np.ndarray, reach: np.ndarray, apart: np.ndarray
+) -> np.ndarray:
+    """The highest scores of candidates that are at least ``apart`` from a query."""
+    bounds = (distances[0] ** 2 + norms**2 - apart**2) / 2
+    return np.maximum(bounds + _SLACK * (reach + distances.max()) ** 2, _LONG.min)
+
+
+def _in_blocks(candidates: DataFrame, n_blocks: int) -> DataFrame:
+    """Add ``block``. Ids part equal vectors, so no block is crowded by copies."""
+    to_pivots = "slice(table, 2, size(table))"
+    nearest = F.expr(f"array_position({to_pivots}, array_min({to_pivots}))")
+    order = nearest, F.expr("table[0]"), "id"
+    ordered = materialize(candidates).repartitionByRange(n_blocks, *order)
+    return materialize(ordered.withColumn("block", F.spark_partition_id()))
+
+
+def _routes(offered: DataFrame, n_pivots: int, n_blocks: int) -> tuple[Column, Column]:
+    """A query's first block, and the array of those that may beat its ``floor``.
+
+    If the ranges of the blocks are too many to broadcast, a query meets every block.
+    """
+    ends = (array(f"{end}(table[{p}])" for p in range(n_pivots)) for end in ("min", "max"))
+    listed = Lookup(aggregate(offered, ["block"], *ends).toDF("block", "low", "high"), ["block"])
+    if listed.is_empty or not listed.is_small:
+        return F.pmod(F.hash("id"), n_blocks), F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    numbers, *ends = listed.frame.toArrow().sort_by("block").columns
+    ranges = BlockRanges(to_vector(numbers), *(to_tensor(end, n_pivots) for end in ends))
+
+    def nearest(tables: pa.Array) -> pa.Array:
+        return pa.array(ranges.nearest(to_tensor(tables, n_pivots)))
+
+    def promising(queries: pa.StructArray) -> pa.Array:
+        tables = to_tensor(queries.field("table"), n_pivots)
+        floors = to_vector(queries.field("floor"))
+        return pa.array(list(map(ranges.promising, tables, floors)), pa.list_(pa.int32()))
+
+    return (
+        map_slices(nearest, F.col("table"), "int", row_bytes=8 * n_blocks),
+        map_slices(promising, F.struct("table", "floor"), "array<int>", row_bytes=4 * n_blocks),
+    )
 
 
 def _usable(rows: DataFrame, id_col: str, vector: str | Column) -> DataFrame:
@@ -139,14 +215,13 @@ class PivotTable:
         self.reach = distances.max(axis=1)
 
     def search(
-        self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int
+        self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: int = _LONG.min
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of a query's best candidates, from the best down."""
+        """The ids and scores of a query's best candidates, from the best down to ``floor``."""
         apart = np.abs(self.distances - distances[:, None]).max(axis=0)
-        bounds = (distances[0] ** 2 + self.distances[0] ** 2 - apart**2) / 2
-        bounds = np.maximum(bounds + _SLACK * (self.reach + distances.max()) ** 2, _LONG.min)
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self.ids[waiting] != own_id]
+        bounds = _bounds(distances, self.distances[0], self.reach, apart)
+        waiting = np.flatnonzero((bounds >= floor) & (self.ids != own_id))
+        waiting = waiting[np.argsort(-bounds[waiting])]
 
         ids = scores = np.zeros(0, np.int64)
         step = 4 * k
@@ -175,7 +250,7 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, n_pivots: int
         return to_vector(side["id"]), vectors, to_tensor(side["table"], n_pivots)
 
     table, hits = PivotTable(*arrays(candidates)), [np.zeros((3, 0), np.int64)]
-    for query_id, query, distances in zip(*arrays(queries)):
-        ids, scores = table.search(query_id, query, distances, k)
-        hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
+    for query_id, query, distances, floor in zip(*arrays(queries), to_vector(queries["floor"])):
+        ids, scores = table.search(query_id, query, distances, k, floor)
+        hits.append(np.stack([np.full(len(ids), query_id), ids, scores])[:, scores >= floor])
     return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])

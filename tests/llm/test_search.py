@@ -6,8 +6,9 @@ import duckdb
 import numpy as np
 import pytest
 
-from separatrix.llm import jobs, quantize, top_k_search
+from separatrix.llm import jobs, quantize, search, top_k_search
 from separatrix.llm.search import PivotTable, pivot_distances
+from separatrix.operators.lookup import BROADCAST_BYTES_SETTING
 from separatrix.plans.statements import statement_of
 from tests.compare import assert_same
 from tests.frames import column, frame
@@ -72,3 +73,27 @@ def test_job_matches_its_statement(spark, small_tables):
     expected = database.sql(statement_of(jobs.similar_embeddings)).df()
     assert len(expected) > 0
     assert_same(jobs.similar_embeddings(spark, small_tables.dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("limit", "most_visits"), [(1 << 20, 100), (10, 500)], ids=["ranges", "none"]
+)
+def test_whole_blocks_of_clustered_vectors_are_skipped(
+    spark, configure, monkeypatch, limit, most_visits
+):
+    def counting(rows, *arguments):
+        visits.append(rows.count())
+        return apply_in_blocks(rows, *arguments)
+
+    visits, apply_in_blocks = [], search.apply_in_blocks
+    monkeypatch.setattr(search, "apply_in_blocks", counting)
+    configure(BROADCAST_BYTES_SETTING, limit)
+    rng = np.random.default_rng(1)
+    centres = rng.choice([-400, 400], (20, 16))
+    vectors = centres[np.arange(2000) % 20] + rng.integers(-9, 9, (2000, 16))
+    rows = list(enumerate(vectors.tolist()))
+    found = top_k_search(
+        frame(spark, VECTORS, rows[:10]), frame(spark, VECTORS, rows), block_numbers=48 * 40
+    )
+    assert_same(found, brute_force(rows[:10], rows, 10))
+    assert sum(visits) <= most_visits
