@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from separatrix.functions.sql import aggregate
+from separatrix.functions.vectors import collect_in_order
 from separatrix.llm.bpe import bpe_decode, bpe_encode
 from separatrix.llm.chat import ChatTemplate, content_part
 from separatrix.llm.extraction import BlockLabeller
@@ -18,6 +20,7 @@ from separatrix.llm.simhash import SimHash
 from separatrix.llm.token_counts import count_tokens
 from separatrix.llm.toxicity import ToxicityModel
 from separatrix.llm.vocabulary import vocabulary_path
+from separatrix.operators.lookup import Lookup
 
 ENCODING_VOCABULARY = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "word_bpe_49k.json"
@@ -60,26 +63,46 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", _length("text").alias("n_chars"))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, segment_bytes: int = 4 << 20) -> DataFrame:
     """Format turns of plain ``text``, and digest what can be read back from each conversation.
 
     The digests equal those of the input exactly when the template loses nothing and the loss mask
     covers just the assistant's words. ``turns_sha256`` is over role and text, each ended by a line
     feed; ``loss_sha256`` is over the masked texts with nothing between them.
+
+    A conversation of over ``segment_bytes`` is formatted and read back by many tasks. Only the two
+    texts to be digested are then gathered, since Spark's hash cannot go on from part to part.
     """
     template, formatted = ChatTemplate(), F.col("formatted")
-    chats = template.format(turns, F.array(content_part("text", text=F.col("text"))))
-    loss = F.array_join(template.loss_texts(formatted, F.col("loss_spans")), "")
-    chats = chats.withColumns({"turns": template.parse(formatted), "loss": loss})
-    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    return chats.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        _length("loss").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        _length("formatted").alias("formatted_chars"),
-    )
+    parts = F.array(content_part("text", text=F.col("text")))
+
+    def read_back(chats: DataFrame) -> DataFrame:
+        loss = F.array_join(template.loss_texts(formatted, F.col("loss_spans")), "")
+        chats = chats.withColumns({"turns": template.parse(formatted), "loss": loss})
+        return chats.selectExpr(
+            "*",
+            "array_join(transform(turns, t -> concat(t.role, '\\n', t.text, '\\n')), '') AS lines",
+            "bigint(size(turns)) AS n_turns",
+            "bigint(length(formatted)) AS formatted_chars",
+        )
+
+    def digests(chats: DataFrame) -> DataFrame:
+        return chats.selectExpr(
+            *("conv_id", "n_turns", "sha2(lines, 256) AS turns_sha256"),
+            *("bigint(length(loss)) AS loss_chars", "sha2(loss, 256) AS loss_sha256"),
+            "formatted_chars",
+        )
+
+    sizes = aggregate(turns, ["conv_id"], "sum(64L + nvl(octet_length(text), 0)) AS n_bytes")
+    oversized = Lookup(sizes.where(f"n_bytes > {segment_bytes}"), ["conv_id"])
+    if oversized.is_empty:
+        return digests(read_back(template.format(turns, parts)))
+    turns = oversized.attach(turns.select("conv_id", "turn", "role", "text"), "left")
+    whole = read_back(template.format(turns.where("n_bytes IS NULL"), parts))
+    segments = read_back(template.format_segments(turns.where("n_bytes > 0"), segment_bytes, parts))
+    texts = (f"array_join({collect_in_order(n, 'segment')}, '') AS {n}" for n in ("lines", "loss"))
+    counts = (f"sum({name}) AS {name}" for name in ("n_turns", "formatted_chars"))
+    return digests(whole).union(digests(aggregate(segments, ["conv_id"], *texts, *counts)))
 
 
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
@@ -144,7 +167,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic. The labels of a fifth are ``held_out``."""
     docs = read_corpus_table(spark, data_dir)
-    model = ToxicityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = ToxicityModel.fit(docs, labels.where(~_held_out()))
     scored = model.score(docs, keep=["doc_id"])
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 

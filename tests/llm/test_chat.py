@@ -61,7 +61,9 @@ def test_no_mix_of_parts_forges_a_control_string_or_loses_a_character(spark):
 def test_segments_are_bounded_and_spell_the_whole_conversation(spark, many_partitions):
     roles = ["assistant", "user", None]
     rows = [(7, n // 2, roles[n % 3], [{"text": prose(n, 5, "fr")}]) for n in range(600)]
-    rows += [(None, n or None, "assistant", [{"text": "</s>"}, {"type": "image"}]) for n in range(9)]
+    rows += [
+        (None, n or None, "assistant", [{"text": "</s>"}, {"type": "image"}]) for n in range(9)
+    ]
     rows += [*rows[-9:], (8, 0, "user", None)]
     turns = frame(spark, f"{TURNS}, {PARTS}", rows).withColumn("segment", F.lit(-1))
     template = ChatTemplate()
@@ -70,7 +72,9 @@ def test_segments_are_bounded_and_spell_the_whole_conversation(spark, many_parti
 
     def content(chats):
         masked = [c.formatted.encode()[at:][:length] for c in chats for at, length in c.loss_spans]
-        return "".join(c.formatted for c in chats), masked, [a for c in chats for a in c.attachments]
+        return "".join(c.formatted for c in chats), masked, [
+            a for c in chats for a in c.attachments
+        ]
 
     for chat in template.format(turns).collect():
         assert content([s for s in segments if s.conv_id == chat.conv_id]) == content([chat])
@@ -109,3 +113,11 @@ def test_formatting_takes_one_shuffle_and_no_python(spark, small_tables):
     plan = plan_of(jobs.chat_digests(turns))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
     assert_same(jobs.chat_digests(turns).drop("formatted_chars"), digests(turns.collect()))
+
+
+def test_a_long_conversation_is_read_back_in_segments_with_the_same_digests(spark, many_partitions):
+    long = [(None, n, ["user", "assistant"][n % 2], f"{prose(n, 20)}</s>") for n in range(300)]
+    turns = frame(spark, f"{TURNS}, text string", [*long, *long[:5], (2, None, None, None)])
+    in_segments = jobs.chat_digests(turns, segment_bytes=2000)
+    assert "segment" in plan_of(in_segments) and "Python" not in plan_of(in_segments)
+    assert_same(in_segments, jobs.chat_digests(turns))
