@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stored stages.
 
 Every stage takes the session, what the stage before it kept, and the folder of the tables. All but
-the last return the columns that they were given, and an empty table stays empty.
+the last return the columns that they were given, whatever their names, and an empty table stays
+empty. Every stage reads each text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from separatrix import llm
+from separatrix.functions.sql import distinct_names
 from separatrix.llm.jobs import ENCODING_VOCABULARY, FERTILITY_VOCABULARIES, read_corpus_table
 from separatrix.llm.rows import pack, unpack
+from separatrix.operators.lookup import join_on
 from separatrix.sources.store import TableStore
 
 
@@ -21,12 +24,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are null, have no letter, or are in no clear language.
 
     The languages are learned from the rows with a ``lang``, and all rows are judged by their text.
+    Repeated rows share their fate.
     """
     return llm.LanguageModel.fit(docs).filter(docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, short or repetitive, or tokenise unlike their language."""
+    """Drop the texts that are null, short or repetitive, or tokenise unlike their language.
+
+    Repeated rows share their fate, and count once towards what is usual in a language.
+    """
     return llm.filter_quality(docs, [llm.vocabulary_path(name) for name in FERTILITY_VOCABULARIES])
 
 
@@ -39,13 +46,28 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Thin out large sources and repeat rows of small ones, keeping the number of words.
 
     Rows without a source are a source of their own, and texts without a word are left out.
+    Repeated rows are read together. In which order is told by ``reading_order``.
     """
+    return unpack(_mix(docs))
+
+
+def reading_order(docs: DataFrame) -> DataFrame:
+    """When ``mix_to_weights`` reads each ``doc_id`` of a ``source``: ``epoch`` and ``progress``."""
+    reads = _mix(docs.select("doc_id", "source", "text"))
+    return reads.select("doc_id", "source", "epoch", "progress").distinct()
+
+
+def _mix(docs: DataFrame) -> DataFrame:
     rows = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), words=llm.word_count("text"))
-    return unpack(llm.mix_sources(rows, "words"))
+    return llm.mix_sources(rows, "words")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by its ``token_ids`` and ``n_tokens``; a null text has none."""
+    """Replace the text of every row by its ``token_ids`` and ``n_tokens``; a null text has none.
+
+    Repeated rows stay. A column that already has one of the two names gets a trailing underscore.
+    """
+    docs = docs.toDF(*distinct_names(docs.columns, beside=["token_ids", "n_tokens"]))
     encoded = llm.bpe_encode(docs, llm.vocabulary_path(ENCODING_VOCABULARY))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -63,10 +85,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, writing each as Parquet and reading it back.
 
     The tables go to ``output_dir``, where a later run resumes after the last finished stage, or
-    else to a new folder in the session's shared one.
+    else to a new folder in the session's shared one. Parquet keeps no order, so the mix's
+    ``reading_order`` is stored beside them: see ``training_stream``.
     """
     store = TableStore.open(spark, output_dir, "corpus_pipeline", resume=True)
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
+        if stage is mix_to_weights:
+            store.stage("reading_order", partial(reading_order, docs))
         docs = store.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def training_stream(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The ``token_ids`` of a finished ``run``, in an order that keeps the sources' weights."""
+    store, keys = TableStore(spark, output_dir), ["doc_id", "source"]
+    encoded = store.read(STAGES[-1][0]).select(*keys, "token_ids").distinct()
+    return join_on(store.read("reading_order"), encoded, keys).orderBy("progress", *keys)
