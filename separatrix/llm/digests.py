@@ -14,7 +14,7 @@ from separatrix.functions.sql import project, quote
 
 
 def digest_pieces(pieces: DataFrame, key: str, order: str, texts: Sequence[str]) -> DataFrame:
-    """For each ``key``, the hexadecimal digest of each of the columns ``texts``, joined in ``order``.
+    """For each ``key``, the hexadecimal digest of each column of ``texts``, joined in ``order``.
 
     The hash is sequential by its definition, so one task reads all pieces of a key. They stream
     through it from a sort that can spill, and only the state of the hash is held.

@@ -116,7 +116,7 @@ def mix_sources(
 
     Rows with no tokens, or a null count, are never read. A null source is a source like any other.
     Rows of a source that share an id are read together. The added columns replace any of the same
-    name.
+    name. An empty table stays empty.
     """
     size = F.greatest(column(tokens).cast("long"), F.lit(0))
     rows = pack(docs, source=column(source), id=column(id_col), n_tokens=size)

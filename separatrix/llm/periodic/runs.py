@@ -40,9 +40,10 @@ def periodic_runs(
     """Add every text's ``runs``, and the text ``collapsed`` to the first period of each.
 
     Words lie between ASCII white space and are numbered from 0. A run is a stretch of at least
-    ``min_words`` words and ``min_repeats`` times its smallest ``period``, which no neighbouring word
-    continues. Runs may overlap or nest, and are listed by ``start`` and then ``period``, with their
-    ``length``. ``collapsed`` joins by single spaces the words that follow no run's first period.
+    ``min_words`` words and ``min_repeats`` times its smallest ``period``, which no neighbouring
+    word continues. Runs may overlap or nest, and are listed by ``start`` and then ``period``, with
+    their ``length``. ``collapsed`` joins by single spaces the words that follow no run's first
+    period.
 
     Nothing is shuffled, and a task needs about 200 bytes for each word of its longest text, which
     is searched whole. A null or empty text has no runs and collapses to the empty text. Repeated
@@ -78,7 +79,8 @@ def _search_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Struc
 
     borders = borders_of(spans)
     hosts = np.searchsorted(borders, begins, side="right") - 1
-    runs = pa.StructArray.from_arrays([begins - borders[hosts], ends - begins, periods], _RUN_FIELDS)
+    fields = begins - borders[hosts], ends - begins, periods
+    runs = pa.StructArray.from_arrays(fields, _RUN_FIELDS)
     tally = partial(np.bincount, minlength=len(symbols))
     kept = ((tally(begins + periods) - tally(ends)).cumsum() == 0)[places]
     left = to_ragged(words.filter(kept), np.bincount(owners[kept], minlength=len(texts)))

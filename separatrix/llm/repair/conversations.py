@@ -13,7 +13,7 @@ from functools import lru_cache
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -76,7 +76,7 @@ def plan_repairs(
 
 
 def repaired_turns(repairs: DataFrame) -> DataFrame:
-    """The conversations after ``plan_repairs``: ``conv_id``, ``turn`` from 0, ``role`` and ``text``.
+    """The turns after ``plan_repairs``: ``conv_id``, ``turn`` from 0, ``role`` and ``text``.
 
     ``edit`` is the letter that made the turn, and ``source_turn`` its number before.
     """
@@ -216,7 +216,8 @@ def _with_edits(segments: DataFrame, grammar: RoleGrammar, parser: RepairParser)
             yield pa.array([plan(*request) for request in batch.to_pylist()], _PLAN)
 
     request = F.expr(f"concat(array(entry, exit), {_codes(grammar)})")
-    planned = segments.withColumn("plan", F.arrow_udf(plan_batches, from_arrow_type(_PLAN))(request))
+    planner = F.arrow_udf(plan_batches, from_arrow_type(_PLAN))
+    planned = segments.withColumn("plan", planner(request))
     edit = struct(
         letter="s.letter",
         new_role="IF(s.letter = 'K', turns[s.place].role, s.role)",

@@ -73,8 +73,10 @@ class RepairParser:
         if ACCEPT not in self.parse([], is_last=True):
             raise ValueError("the grammar must allow a conversation of assignable roles alone")
 
-    def parse(self, tokens: Sequence[Token], is_last: bool, entry: int = START) -> dict[int, Repair]:
-        """The best repair for each state in which the tokens can end; ``ACCEPT`` if they are last."""
+    def parse(
+        self, tokens: Sequence[Token], is_last: bool, entry: int = START
+    ) -> dict[int, Repair]:
+        """The best repair for each state that the tokens can end in, or ``ACCEPT`` if last."""
         tops = [_Top(0, 0, "", self.stacks[entry], None)]
         for token in tokens:
             moved = (new for top in self._between_turns(tops) for new in self._consume(top, token))

@@ -18,7 +18,9 @@ def sample_texts(rows: DataFrame, size: int, seed: int, by: Sequence[str] = ())
     The texts with the lowest hashes are taken, so neither copies nor partitioning sway the sample.
     Little more than the sample gets past the scan, however large a group is.
     """
-    rows = rows.selectExpr(*quoted(by), "text", f"{to_unit(draw(seed, 'sample', ['text']))} AS draw")
+    rows = rows.selectExpr(
+        *quoted(by), "text", f"{to_unit(draw(seed, 'sample', ['text']))} AS draw"
+    )
     rate = f"try_divide({1.5 * size + 20}D, approx_count_distinct(draw)) AS rate"
     rates = Lookup(aggregate(rows, by, rate), by)
     drawn = rates.attach(rows).where("draw < rate").drop("rate").distinct()

@@ -87,7 +87,7 @@ class FactorizationMachine:
 
 
 def loss_gradient(table: np.ndarray, batch: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The gradient of the mean logistic loss of dense rows, laid out like the parameter ``table``."""
+    """The gradient of the mean logistic loss of dense rows, laid out like the ``table``."""
     factors, sums, squares = table[:-1, 1:], batch @ table[:-1], batch * batch
     pairs = ((sums[:, 1:] ** 2).sum(axis=1) - squares @ (factors**2).sum(axis=1)) / 2
     errors = (_logistic(table[-1, 0] + sums[:, 0] + pairs) - labels) / len(labels)

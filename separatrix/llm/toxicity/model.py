@@ -65,12 +65,14 @@ class ToxicityModel:
         marks = labels.select(key, column(label).cast("int").alias("label"))
         marks = marks.where("id IS NOT NULL AND label IN (0, 1)").distinct()
         marks, marked = materialize_measured(marks, _CLASS_SIZES)
-        drawn = repeated_training_sample(marks, "id", str(max_class_rows), 1, training.seed, ["label"])
+        bound = str(max_class_rows)
+        drawn = repeated_training_sample(marks, "id", bound, 1, training.seed, ["label"])
         chosen = F.broadcast(drawn.where("NOT held_out[0]").select("id", "label"))
         texts = docs.select(key, whole_text(text).alias("text")).join(chosen, "id")
         texts = aggregate(texts, ["id", "label"], "min(text) AS text").drop("id")
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        sample, sizes = materialize_measured(texts.repartition(cores, "text").distinct(), _CLASS_SIZES)
+        texts = texts.repartition(cores, "text").distinct()
+        sample, sizes = materialize_measured(texts, _CLASS_SIZES)
         hashes = _choose_terms(sample, *sizes, n_telling, n_common)
         machine = _fit_machine(sample, hashes, training)
         thinned = [max(n / max_class_rows, 1) for n in marked]
@@ -97,7 +99,7 @@ class ToxicityModel:
     def save(self, store: TableStore, name: str) -> None:
         """Write the model as a table with one row per term."""
         machine = self.machine
-        terms = {"term": self.hashes, "factors": to_lists(machine.factors), "weight": machine.weights}
+        terms = dict(term=self.hashes, factors=to_lists(machine.factors), weight=machine.weights)
         settings = {"bias": machine.bias, "n_factors": machine.factors.shape[1]}
         store.write(name, with_settings(store.spark.createDataFrame(pa.table(terms)), settings))
 
@@ -128,7 +130,7 @@ def _choose_terms(
     counts = materialize(counts.where("clean + toxic > 1"))
 
     def purity(clean: Column, toxic: Column) -> Column:
-        return sum(n * F.coalesce(F.ln(F.try_divide(n, clean + toxic)), F.lit(0)) for n in (clean, toxic))
+        return sum(n * F.zeroifnull(F.ln(F.try_divide(n, clean + toxic))) for n in (clean, toxic))
 
     clean, toxic = F.col("clean"), F.col("toxic")
     information = purity(clean, toxic) + purity(n_clean - clean, n_toxic - toxic)
@@ -153,7 +155,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sum_by_term(counts: pa.Table) -> pa.Table:
-    sums = counts.group_by("term", use_threads=False).aggregate([("clean", "sum"), ("toxic", "sum")])
+    by_term = counts.group_by("term", use_threads=False)
+    sums = by_term.aggregate([("clean", "sum"), ("toxic", "sum")])
     return sums.rename_columns(["term", "clean", "toxic"])
 
 
@@ -165,7 +168,8 @@ def _fit_machine(sample: DataFrame, hashes: np.ndarray, training: Training) -> F
         lists = to_ragged(slots.astype(np.int32), counts), to_ragged(np.float32(values), counts)
         return pa.StructArray.from_arrays(lists, ["slots", "values"])
 
-    found = map_slices(describe, F.col("text"), "slots array<int>, values array<float>", _SLICE_BYTES)
+    result_type = "slots array<int>, values array<float>"
+    found = map_slices(describe, F.col("text"), result_type, _SLICE_BYTES)
     rows = sample.select("label", F.xxhash64("text").alias("order"), found.alias("found"))
     rows = rows.select("label", "order", "found.*").toArrow()
     if not len(rows):

@@ -56,7 +56,9 @@ def faults(turns: list[Turn]) -> list[str | None]:
     seen, found = set(), []
     for _, role, text in turns:
         last = "".join(words_of(text))[-1:]
-        checks = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        checks = {
+            "blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"
+        }
         found.append(next((name for name, holds in checks.items() if holds), None))
         seen.add((role, text))
     return found
@@ -72,7 +74,9 @@ def cheapest_repair(turns: list[Turn]) -> tuple[int, str, tuple[str, ...]]:
         if place < len(turns) and flaws[place] in (None, "truncated"):
             (_, own, text), surcharge = turns[place], 3 * bool(flaws[place])
             yield surcharge, "K", place + 1, own, text
-            yield from ((3 + surcharge, "R", place + 1, role, text) for role in ("user", "assistant"))
+            yield from (
+                (3 + surcharge, "R", place + 1, role, text) for role in ("user", "assistant")
+            )
 
     @cache
     def best(place: int, last: str, inserted: int) -> tuple[int, str, tuple[str, ...]]:

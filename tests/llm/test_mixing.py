@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from separatrix.functions.draws import draw
 from separatrix.llm import Temperature, jobs, mix_sources
 from tests.compare import assert_same, fetch
 from tests.frames import frame, plan_of
@@ -74,3 +75,28 @@ def test_job_spends_its_budget_without_python_or_shuffling_texts(spark, small_ta
     sources = mix.groupby("source").agg({"n_tokens": "sum", "quota": "first", "weight": "first"})
     assert (sources.quota - sources.n_tokens).between(0, words.max()).all()
     assert sources.quota.sum() == pytest.approx(words.sum(), abs=len(sources))
+
+
+def test_rows_and_epochs_equal_a_reader_that_walks_the_blocks(spark):
+    docs = spark.range(600).selectExpr(
+        "id AS doc_id", "IF(id % 9 = 0, 'a', 'b') AS source", "1 + id % 7 AS size"
+    )
+    mixed = fetch(mix_sources(docs, "size", block_tokens=40))
+    rows = fetch(docs.selectExpr("*", f"{draw(0, 'mix', ['doc_id'])} AS draw"))
+    blocks = spark.range(500).selectExpr(
+        "explode(array('a', 'b')) AS source", "int(id % 5) AS lap", "id DIV 5 AS block"
+    )
+    drawn = blocks.selectExpr("*", draw(0, "block order", blocks.columns))
+    turns = {row[:3]: row[3] for row in drawn.collect()}
+    for source, own in rows.groupby("source"):
+        read, n_blocks = mixed[mixed.source == source], -(-own["size"].sum() // 40)
+        walk = sorted(
+            (epoch, turns[source, epoch, row.draw % n_blocks], row.draw, row.doc_id, row.size)
+            for epoch in range(5)
+            for row in own.itertuples()
+        )
+        within = np.cumsum([step[-1] for step in walk]) <= read.quota.iloc[0]
+        got = read.merge(own).sort_values(["progress", "draw"])
+        assert list(zip(got.epoch, got.doc_id)) == [
+            (step[0], step[3]) for step in walk[: within.sum()]
+        ]

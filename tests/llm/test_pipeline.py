@@ -2,17 +2,20 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from separatrix import TableStore
 from separatrix.llm import jobs, vocabulary_path
+from tests.compare import fetch
 from tests.frames import frame
 from tests.llm.texts import DOCUMENTS, prose
 
 # Columns that the operators also use for their own results and steps.
 CLASHING = ["score", "kept", "fingerprint", "epoch", "weight", "row", "key", "words", "a.b"]
+CLASHING += ["n_tokens", "token_ids", "progress", "stays", "check"]
 
 
 def run(spark, tmp_path, rows):
@@ -31,7 +34,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         (n, prose(n, 600, lang), lang if n > 1 else None, "big" if n % 6 else None)
         for n, lang in enumerate(languages)
     ]
-    unreadable = [(100, None, "en", "big"), (101, "", None, None), (102, "1 2 3 " * 90, "en", "big")]
+    unreadable = [
+        (100, None, "en", "big"), (101, "", None, None), (102, "1 2 3 " * 90, "en", "big")
+    ]
     poor = [(103, prose(103, 20), "en", "big"), (104, f"{prose(104, 30)} " * 9, "en", "big")]
     copies = [clean[2], (105, clean[2][1], "en", "big"), (None, clean[4][1] + "\n", "en", "big")]
     known, good, unique, mixed, encoded = run(spark, tmp_path, clean + unreadable + poor + copies)
@@ -44,6 +49,10 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_path(jobs.ENCODING_VOCABULARY))
     expected = sorted((row.doc_id, tokenizer.encode(row.text).ids) for row in mixed)
     assert sorted((row.doc_id, row.token_ids) for row in encoded) == expected
+    assert {(row.n_tokens_, row.token_ids_) for row in encoded} == {(7, 7)}
+    stream = corpus_pipeline.training_stream(spark, f"{tmp_path}/out").collect()
+    assert sorted((row.doc_id, row.token_ids) for row in stream) == expected
+    assert [row.progress for row in stream] == sorted(row.progress for row in stream)
 
     corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     assert not list(tmp_path.glob("out/*/v000002"))
@@ -52,3 +61,17 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(None, prose(0, 40_000), None, None)]], ids=["none", "one"])
 def test_tiny_tables_pass_through(spark, tmp_path, rows):
     assert [len(stage) for stage in run(spark, tmp_path, rows)] == [len(rows)] * 5
+
+
+def test_every_tenth_of_the_reading_order_has_the_weights_of_the_mix(spark):
+    source = "CASE WHEN id % 10 = 0 THEN 'small' WHEN id % 10 < 4 THEN 'middle' ELSE 'big' END"
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", f"{source} AS source", "repeat('a ', 9000) AS text"
+    )
+    order = fetch(corpus_pipeline.reading_order(docs)).sort_values("progress")
+    mixed = fetch(corpus_pipeline.mix_to_weights(spark, docs, "").drop("text"))
+    assert sorted(order.doc_id) == sorted(mixed.doc_id)
+    weights = mixed.source.value_counts(normalize=True)
+    assert weights["small"] > 0.2
+    for _, tenth in order.groupby(np.arange(len(order)) * 10 // len(order)):
+        assert (tenth.source.value_counts(normalize=True) - weights).abs().max() < 0.05

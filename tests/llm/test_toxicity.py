@@ -67,7 +67,9 @@ def test_scores_and_gradients_equal_the_sum_over_all_pairs():
     rows = rng.random((9, 6)) * (rng.random((9, 6)) < 0.6)
 
     def by_pairs(t):
-        pairs = sum(t[i, 1:] @ t[j, 1:] * rows[:, i] * rows[:, j] for i, j in combinations(range(6), 2))
+        pairs = sum(
+            t[i, 1:] @ t[j, 1:] * rows[:, i] * rows[:, j] for i, j in combinations(range(6), 2)
+        )
         return 1 / (1 + np.exp(-t[-1, 0] - rows @ t[:-1, 0] - pairs))
 
     def loss(t):
@@ -88,7 +90,8 @@ def test_pairs_are_learned_that_additive_weights_miss(spark):
 
 
 def test_unseen_inflections_are_caught_and_a_saved_model_scores_alike(spark, model, tmp_path):
-    test, store = frame(spark, LABELLED, list(insulting(1000, 200))), TableStore(spark, str(tmp_path))
+    test = frame(spark, LABELLED, list(insulting(1000, 200)))
+    store = TableStore(spark, str(tmp_path))
     assert accuracy(model, test) == 1 and model.filter(test).count() == 150
     model.save(store, "model")
     scores = [column(m.score(test), "score", "doc_id") for m in (model, model.load(store, "model"))]
@@ -104,7 +107,9 @@ def test_training_ignores_order_copies_and_odd_labels(spark, model):
 
 
 def test_the_bias_makes_up_for_a_thinned_class(spark):
-    docs = spark.range(1100).selectExpr("id AS doc_id", "repeat('-', id) AS text", "int(id < 100) AS toxic")
+    docs = spark.range(1100).selectExpr(
+        "id AS doc_id", "repeat('-', id) AS text", "int(id < 100) AS toxic"
+    )
     fitted = ToxicityModel.fit(docs, docs, max_class_rows=100, training=QUICK)
     assert fitted.score(docs).first().score == pytest.approx(1 / 11, abs=0.005)
 
@@ -118,7 +123,9 @@ def test_awkward_and_very_long_texts_are_scored_whole(spark, model):
 
 
 def test_clashing_columns_and_empty_tables(spark, model):
-    docs = spark.range(1).selectExpr("id AS doc_id", "'hi' AS text", "1 AS row", "'x' AS SCORE", "0 toxic")
+    docs = spark.range(1).selectExpr(
+        "id AS doc_id", "'hi' AS text", "1 AS row", "'x' AS SCORE", "0 toxic"
+    )
     assert model.score(docs).columns == ["doc_id", "text", "row", "toxic", "score", "predicted"]
     assert model.filter(docs).collect() == docs.collect()
     assert "Exchange" not in plan_of(model.score(docs))
