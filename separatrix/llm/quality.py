@@ -141,7 +141,7 @@ def _limits(
 ) -> Lookup:
     """The ``band`` of each language and script, from the narrowest pool with enough texts."""
     group = ["lang", "script"]
-    scopes = map(", ".join, product(["lang", "string(NULL)"], ["script", "string(NULL)"]))
+    scopes = list(map(", ".join, product(["lang", "string(NULL)"], ["script", "string(NULL)"])))
     pools = f"posexplode({array(f'array({scope})' for scope in scopes)}) AS (breadth, pool)"
     texts = materialize(ordinary.select(*group, *FERTILITY).distinct())
     limits = ", ".join(limit for measure, band in bands.items() for limit in band.limits(measure))
