@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import aggregate, over, quoted, with_columns
+from separatrix.functions.sql import aggregate, quoted
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
+from separatrix.operators.ordered import numbered
 from separatrix.operators.results import risk_summary, union_tagged
 from separatrix.operators.sampling import replicate_samples, sample_candidates, training_quotas
 from separatrix.operators.small_samples import CurveDesign, max_pooled_rows, pooled_risks
@@ -107,17 +108,20 @@ def _split_in_draw_order(samples: Examples, design: CurveDesign) -> Trials:
     """The rows of each class that were drawn first fill its training quota."""
     strata = [*samples.by, "label"]
     quotas = Lookup(training_quotas(samples.frame, "label", design.test_size, samples.by), strata)
-    held_out = f"array(row_number() {over(strata, 'draw_no')} > _quota) AS held_out"
-    rows = quotas.attach(samples.frame).selectExpr("* EXCEPT (_rows, _quota, draw_no)", held_out)
+    rows = quotas.attach(numbered(samples.frame, strata, ["draw_no"], "_turn", max(design.sizes)))
+    held_out = "array(_turn > _quota) AS held_out"
+    rows = rows.selectExpr("* EXCEPT (_rows, _quota, _turn, draw_no)", held_out)
     return Trials(samples.with_frame(rows).materialized(), 1)
 
 
 def _fold_in_draw_order(samples: Examples, design: CurveDesign) -> Trials:
     """The rows are dealt out class after class, first as drawn and in later repeats reshuffled."""
-    place = f"row_number() {over(samples.by, 'label, draw_no')} - 1"
-    rows = with_columns(samples.frame, {"_place": place})
+    largest = max(design.sizes)
+    rows = numbered(samples.frame, samples.by, ["label", "draw_no"], "_place", largest)
     rows = rows.selectExpr("*", f"explode(sequence(0, {design.n_repeats - 1})) AS repeat_no")
-    order = f"label, IF(repeat_no = 0, '', {design.reshuffle_sql('repeat_no', '_place')}), _place"
-    fold = f"(row_number() {over([*samples.by, 'repeat_no'], order)} - 1) % {design.folds} AS fold"
-    rows = rows.selectExpr("* EXCEPT (_place, draw_no)", fold)
+    key = f"IF(repeat_no = 0, '', {design.reshuffle_sql('repeat_no', '_place - 1')}) AS _key"
+    order = ["label", "_key", "_place"]
+    rows = numbered(rows.selectExpr("*", key), [*samples.by, "repeat_no"], order, "_turn", largest)
+    fold = f"(_turn - 1) % {design.folds} AS fold"
+    rows = rows.selectExpr("* EXCEPT (_place, _key, _turn, draw_no)", fold)
     return Trials.from_folds(samples.with_frame(rows, "repeat_no").materialized(), design.folds)

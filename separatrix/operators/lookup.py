@@ -90,7 +90,9 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Join by shuffle, spreading the rows of each crowded key over several tasks."""
     crowded = F.broadcast(_crowded_keys(rows, keys))
     hashable = [f.name for f in rows.schema if "map<" not in f.dataType.simpleString()]
-    salt = f"IF(_ways IS NULL, 0, pmod(hash({', '.join(quoted(hashable))}), _ways)) AS _salt"
+    # The partition's number parts equal rows too and, unlike their order, is the same on a retry.
+    spread = f"hash(spark_partition_id(), {', '.join(quoted(hashable))})"
+    salt = f"IF(_ways IS NULL, 0, pmod({spread}, _ways)) AS _salt"
     every_salt = "explode(sequence(0, coalesce(_ways, 1) - 1)) AS _salt"
     left = join_on(rows, crowded, keys, "left").selectExpr("* EXCEPT (_ways)", salt)
     right = join_on(table, crowded, keys, "left").selectExpr("* EXCEPT (_ways)", every_salt)

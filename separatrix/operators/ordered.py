@@ -11,12 +11,23 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, aggregate, over, quote, quoted
+from separatrix.functions.sql import (
+    EARLIER_ROWS,
+    ROWS_SO_FAR,
+    aggregate,
+    over,
+    quote,
+    quoted,
+    with_columns,
+)
 from separatrix.operators.lookup import Lookup
 from separatrix.session import materialize, shuffle_partitions
 
 RANGE = "_range"
 
+# Groups that are known to have no more rows than this are sorted by one task each.
+MAX_SORTED_ROWS = 1_000_000
+
 
 def in_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the column ``RANGE``, which never falls as a group's rows rise in ``order``.
@@ -55,13 +66,22 @@ def running_totals(
     return rows.selectExpr(*quoted(df.columns), *running)
 
 
+def numbered(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], name: str, max_group_rows: int
+) -> DataFrame:
+    """Add ``name``: each row's place from 1 in its group of about ``max_group_rows`` at most."""
+    if max_group_rows <= MAX_SORTED_ROWS:
+        return with_columns(df, {name: f"row_number() {over(by, ', '.join(quoted(order)))}"})
+    return with_columns(running_totals(df, by, order, {name: "1L"}), {name: f"int({quote(name)})"})
+
+
 def first_rows(df: DataFrame, by: Sequence[str], order: str, count: int = 1) -> DataFrame:
     """The first ``count`` rows of each group, in the SQL ordering ``order``.
 
     Spark applies the limit on both sides of the shuffle, so a crowded group arrives thinned out.
     """
-    numbered = df.selectExpr("*", f"row_number() {over(by, order)} AS _place")
-    return numbered.where(f"_place <= {count}").drop("_place")
+    ranked = df.selectExpr("*", f"row_number() {over(by, order)} AS _place")
+    return ranked.where(f"_place <= {count}").drop("_place")
 
 
 def _with_range(df: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -29,6 +29,7 @@ from separatrix.functions.sql import (
 )
 from separatrix.functions.vectors import collect_in_order
 from separatrix.operators.lookup import Lookup
+from separatrix.operators.ordered import numbered
 from separatrix.operators.results import union_all
 from separatrix.session import shuffle_partitions
 
@@ -169,9 +170,8 @@ def replicate_samples(
         .where(f"{to_unit('_draw')} <= reach")
         .selectExpr(*quoted(df.columns), "first_replicate + _place AS replicate", "_draw", "sizes")
     )
-    draw_no = f"row_number() {over([*by, 'replicate'], f'_draw, {quote(id_col)}')} AS draw_no"
     return (
-        per_replicate.selectExpr("*", draw_no)
+        numbered(per_replicate, [*by, "replicate"], ["_draw", id_col], "draw_no", max(sizes))
         .selectExpr("* EXCEPT (_draw, sizes)", "explode(sizes) AS n")
         .where("draw_no <= n")
     )

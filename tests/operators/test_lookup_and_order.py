@@ -38,6 +38,15 @@ def test_a_crowded_key_is_spread_over_tasks(spark, skewed, configure):
     assert shares.max() < 0.12
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_copies_of_one_row_are_spread_too(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, 10)
+    copies = spark.range(0, 4000, 1, 40).selectExpr("id DIV 4000 AS key")
+    joined = Lookup(spark.range(9).toDF("key"), ["key"]).attach(copies)
+    tasks = fetch(joined.selectExpr("spark_partition_id() AS task")).value_counts()
+    assert tasks.sum() == 4000 and len(tasks) > 3
+
+
 def test_the_measured_size_includes_nested_values(spark, configure):
     configure(BROADCAST_BYTES_SETTING, 50_000)
     for length, small in [(10, True), (10_000, False)]:

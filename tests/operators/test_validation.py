@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 
 import separatrix as sx
-from separatrix.operators import small_samples
+from separatrix.operators import ordered, small_samples
 from separatrix.operators.classifiers import estimator
 from separatrix.operators.neighbours import across_trials
 from separatrix.operators.sampling import Lots
@@ -75,6 +75,14 @@ def test_pooled_and_distributed_curves_agree(population, monkeypatch):
     assert np.allclose(large.mean_risk, TRUE_RISK[0.5], atol=0.02)
 
 
+def test_samples_too_large_for_one_sort_are_divided_alike(population, monkeypatch, many_partitions):
+    design, models = sx.CurveDesign(sizes=(40, 90), replicates=2, n_repeats=2), {"lda": sx.LDA()}
+    pooled = fetch(sx.risk_by_segment(population, models, design=design))
+    monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 0)
+    monkeypatch.setattr(ordered, "MAX_SORTED_ROWS", 0)
+    assert_same(sx.risk_by_segment(population, models, design=design), pooled)
+
+
 def test_samples_of_one_group_are_fitted_in_many_tasks(spark, population, monkeypatch, tmp_path):
     class Witness(NearestMean):
         def fit(self, vectors, labels):
