@@ -37,7 +37,8 @@ class FailureGuard(AbstractContextManager):
 
 def _is_own_error(error: BaseException) -> bool:
     if isinstance(error, PythonException):  # Of an error in a Python worker, only text arrives.
-        named = (getattr(builtins, name, object) for name in re.findall(r"(?m)^\w+Error", str(error)))
+        names = re.findall(r"(?m)^\w+Error", str(error))
+        named = (getattr(builtins, name, object) for name in names)
         return not any(issubclass(kind, _PYTHON_TROUBLE) for kind in named)
     thrown = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
     if thrown is not None:

@@ -66,7 +66,8 @@ class FromSummaries(Classifier):
         return self._trained(folds.for_the_others(own), others)
 
     def _first_states(self, train: Examples) -> DataFrame:
-        rows, summarise = _training_rows(train), partial(_state, train.by, train.width, self.estimator)
+        rows = _training_rows(train)
+        summarise = partial(_state, train.by, train.width, self.estimator)
         schema = extended_schema(rows, train.by, {"state": BinaryType()})
         return map_by_key(rows, train.by, lambda block: [summarise(block)], schema)
 

@@ -110,8 +110,8 @@ class OneHotEncoder:
     """Indicators for the learned levels of some columns, by column and then in code-point order.
 
     A dropped first level, null, the sentinel and a value never seen all give zeros. The expressions
-    ``vector``, ``active`` and ``unseen`` apply to rows that have been through ``locate``. The levels
-    of a column of whole numbers are ordered by value.
+    ``vector``, ``active`` and ``unseen`` apply to rows that have been through ``locate``. The
+    levels of a column of whole numbers are ordered by value.
     """
 
     def __init__(self, categories: Categories, columns: Sequence[str], drop_first: bool = True):

@@ -164,7 +164,8 @@ def _masked_sums(vectors: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, ..
     products, shift = weighted @ offsets, weighted.sum(axis=2) / n[:, None]
     mean, m2 = origin + shift, products - shift[:, :, None] * shift[:, None] * n[:, None, None]
     # A trial whose rows lie close together and far from the origin is summed afresh.
-    for trial in np.flatnonzero(~(diagonal(m2) >= _SAFE_REMAINDER * diagonal(products)).all(axis=1)):
+    is_precise = (diagonal(m2) >= _SAFE_REMAINDER * diagonal(products)).all(axis=1)
+    for trial in np.flatnonzero(~is_precise):
         _, mean[trial], m2[trial] = _accumulate(None, vectors[masks[trial]])
     return n, mean, m2
 

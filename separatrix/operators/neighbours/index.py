@@ -1,7 +1,7 @@
 """The neighbour index: bounded cells of training rows, each built once and stored with its extent.
 
-The index is a table like any other. It can serve many searches, be saved, and be searched by another
-job that has no access to the training rows.
+The index is a table like any other. It can serve many searches, be saved, and be searched by
+another job that has no access to the training rows.
 """
 
 from __future__ import annotations
@@ -54,7 +54,9 @@ class NeighbourIndex:
     columns: StructType
 
     @classmethod
-    def build(cls, train: Examples, max_k: int, carry: Sequence[str] = ("label",)) -> NeighbourIndex:
+    def build(
+        cls, train: Examples, max_k: int, carry: Sequence[str] = ("label",)
+    ) -> NeighbourIndex:
         """Index all rows of ``train`` with their columns ``carry``. They are shuffled once."""
         require_positive(max_k=max_k)
         setting = train.frame.sparkSession.conf.get(CELL_ROWS_SETTING, None)
@@ -109,8 +111,10 @@ class NeighbourIndex:
 
 
 def _least_distances(points: np.ndarray, extents: pa.StructArray) -> np.ndarray:
-    """How far each point is at least from every row of a cell, by the cell's box and by its ball."""
-    low, high, centre = (to_tensor(extents.field(n), points.shape[1]) for n in ("low", "high", "centre"))
+    """How far each point is at least from every row of a cell, by its box and by its ball."""
+    low, high, centre = (
+        to_tensor(extents.field(n), points.shape[1]) for n in ("low", "high", "centre")
+    )
     with np.errstate(over="ignore", invalid="ignore"):
         offsets = points - np.minimum(np.maximum(points, low), high), points - centre
         to_box, to_centre = (np.sqrt(np.vecdot(offset, offset)) * _SAFELY for offset in offsets)

@@ -170,7 +170,8 @@ class Preparation:
 
     @property
     def _numbers(self) -> str:
-        plain = [*quoted(self.spec.numbers), *(code_of(*entry) for entry in self.spec.coded.items())]
+        codes = (code_of(*entry) for entry in self.spec.coded.items())
+        plain = [*quoted(self.spec.numbers), *codes]
         return array(f"double({entry})" for entry in plain)
 
     def _imputed(self, df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
@@ -191,7 +192,8 @@ class Preparation:
 
 
 def prepare_table(
-    df: DataFrame, spec: TableSpec, id_cols: Sequence[str], seed: int = 11
+    df: DataFrame, spec: TableSpec, id_cols: Sequence[str], seed: int = 11, sparse: bool = False
 ) -> DataFrame:
     """Fit a ``Preparation`` on a table and apply it to the same table."""
-    return Preparation.fit(df, spec, seed).transform(df, id_cols)
+    fitted = Preparation.fit(df, spec, seed)
+    return (fitted.transform_sparse if sparse else fitted.transform)(df, id_cols)

@@ -48,7 +48,7 @@ from separatrix.operators.moments import Moments, class_moments
 from separatrix.operators.sparse.equations import solve_equations
 from separatrix.operators.sparse.moments import SparseMoments, sparse_moments
 from separatrix.session import materialize
-from separatrix.sources.store import TableStore, settings_of, with_settings
+from separatrix.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -148,7 +148,8 @@ def _fit_naive_bayes(classifier: GaussianNB, moments: SparseMoments) -> SparseRu
     share = f"n_ones / {total(f'counts[{slot}]' for slot in slots)}"
     spread = f"max({share} * (1 - {share})) AS largest", "count(*) AS n_used"
     spreads = aggregate(groups.attach(used, columns=["counts"]), by, *spread)
-    floor = f"nullif({literal(classifier.smoothing)} * greatest(largest, plain.largest), 0) AS floor"
+    smoothing = literal(classifier.smoothing)
+    floor = f"nullif({smoothing} * greatest(largest, plain.largest), 0) AS floor"
     groups = Lookup(join_on(groups.frame, spreads, by, "left").selectExpr("*", floor), by)
 
     variance = "transform(mean, m -> m * (1 - m) + floor) AS variance"
@@ -194,13 +195,15 @@ def _fit_fisher(classifier: Fisher, moments: SparseMoments) -> SparseRules:
     uncut = _rules(classifier, numbers, directions, struct(weights="weights", threshold="0D"))
     train = Examples(moments.rows, width, numbers.classes, by)
     scores = SparseRules(uncut, levels).predict(train, ["score"])
-    line = Examples(scores.selectExpr("*", "array(nvl(score, 0)) AS features"), 1, train.classes, by)
+    projected = scores.selectExpr("*", "array(nvl(score, 0)) AS features")
+    line = Examples(projected, 1, train.classes, by)
 
     def cut(statistics: ClassStatistics) -> dict[str, pa.Array]:
         along = np.ones((len(statistics.count), 1))
         return {"cut": to_structs(*classifier.solve_along(along, statistics))}
 
-    cuts = join_on(class_moments(line).solve(cut, {"cut": classifier.schema}), directions, by, "left")
+    cuts = class_moments(line).solve(cut, {"cut": classifier.schema})
+    cuts = join_on(cuts, directions, by, "left")
     fields = {name: f"cut.{name}" for name in ("midpoint", "slope", "threshold")}
     rule = f"IF(cut IS NOT NULL, {struct(weights='weights', **fields)}, NULL)"
     return SparseRules(_rules(classifier, numbers, cuts, rule), levels)
@@ -219,7 +222,8 @@ def _fisher_direction(moments: SparseMoments, ridge: float) -> DataFrame:
     scatter = f"sum(value / (n[int(label = {second})] - 1))"
     # A ridge that is lost in the rounding of a huge variance would leave the matrix singular.
     extra = f"IF(i = j AND i < {layout.width}, greatest({literal(ridge)}, 1e-15D * {scatter}), 0)"
-    cells = aggregate(viable.attach(moments.products()), [*by, "i", "j"], f"{scatter} + {extra} AS value")
+    products = viable.attach(moments.products())
+    cells = aggregate(products, [*by, "i", "j"], f"{scatter} + {extra} AS value")
     difference = f"sum(IF(label = {second}, mean, -mean))"
     is_real = f"abs({difference}) > {MEAN_ROUNDING}D * max(abs(mean) + sqrt(variance))"
     means = viable.attach(moments.features()).withColumnRenamed("position", "i")
@@ -228,7 +232,9 @@ def _fisher_direction(moments: SparseMoments, ridge: float) -> DataFrame:
     return solution.where(f"i < {layout.width}")
 
 
-def _rules(classifier: GaussianNB | Fisher, numbers: Moments, groups: DataFrame, rule: str) -> Rules:
+def _rules(
+    classifier: GaussianNB | Fisher, numbers: Moments, groups: DataFrame, rule: str
+) -> Rules:
     kept = [name for name in groups.columns if name in (*numbers.by, "counts")]
     table = Lookup(groups.selectExpr(*quoted(kept), f"{rule} AS rule0"), numbers.by)
     return Rules(table, {"model": classifier}, numbers.width, numbers.classes)

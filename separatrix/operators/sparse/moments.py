@@ -60,7 +60,7 @@ class SparseMoments:
 
         def cells(rows: DataFrame, i: str, j: str, value: str) -> DataFrame:
             places = dict.fromkeys([(i, j), (j, i)])
-            both = array(struct(i=row, j=column, value=f"double({value})") for row, column in places)
+            both = array(struct(i=a, j=b, value=f"double({value})") for a, b in places)
             return rows.selectExpr(*quoted(keys), f"inline({both})")
 
         with_numbers = self.ones.selectExpr("*", "posexplode(sums) AS (number, product)")
@@ -79,7 +79,7 @@ class SparseMoments:
 def sparse_moments(examples: Examples, layout: SparseLayout) -> SparseMoments:
     """Summarise rows whose ``features`` are the numbers, and that carry their ``indicators``."""
     if examples.width != layout.n_numbers or not examples.width:
-        raise ValueError("the features must be the layout's numbers; if it has none, add a constant")
+        raise ValueError("the features must be the layout's numbers; without any, add a constant")
     keys, rows = [*examples.by, "label"], examples.labelled().frame
     numbers = class_moments(examples)
     classes = Lookup(numbers.frame, keys)
@@ -100,4 +100,5 @@ def cooccurrences(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each group and each two ``indicators`` ``i`` < ``j``, the ``n_rows`` that have both."""
     firsts = rows.selectExpr(*quoted(by), "indicators", "posexplode(indicators) AS (_place, i)")
     later = "explode(slice(indicators, _place + 2, size(indicators))) AS j"
-    return aggregate(firsts.selectExpr(*quoted(by), "i", later), [*by, "i", "j"], "count(*) AS n_rows")
+    pairs = firsts.selectExpr(*quoted(by), "i", later)
+    return aggregate(pairs, [*by, "i", "j"], "count(*) AS n_rows")

@@ -1,8 +1,8 @@
 """Class moments of vectors so wide that their p × p matrix must not lie in one row or task.
 
-The upper triangle is cut into square tiles. A task multiplies a bounded stretch of its rows one tile
-at a time. Each partial tile carries its own count and means, so that tiles merge independently of
-each other (Chan, Golub and LeVeque, 1979), and one pass over the rows is enough.
+The upper triangle is cut into square tiles. A task multiplies a bounded stretch of its rows one
+tile at a time. Each partial tile carries its own count and means, so that tiles merge independently
+of each other (Chan, Golub and LeVeque, 1979), and one pass over the rows is enough.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ _Tile = tuple[int, int, np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class TiledMoments:
-    """One row per group, ``label`` and tile. Class statistics take these in place of ``Moments``."""
+    """One row per group, ``label`` and tile. Covariances take these in place of ``Moments``."""
 
     frame: DataFrame
     width: int
@@ -63,12 +63,14 @@ class TiledMoments:
             for row in (batch[n : n + 1] for batch in batches for n in range(len(batch))):
                 n_rows, n_classes, _, _, m2 = pickle.loads(row["state"][0].as_py())
                 sizes = {"n_rows": [n_rows], "n_classes": [n_classes], "_side": [m2.shape[1]]}
-                yield pa.record_batch({k: row[k] for k in keys} | sizes | {"m2": to_lists(m2[None])})
+                identity = {key: row[key] for key in keys}
+                yield pa.record_batch(identity | sizes | {"m2": to_lists(m2[None])})
 
         added = dict.fromkeys(["n_rows", "n_classes", "_side"], LongType())
         schema = extended_schema(self.frame, keys, added | {"m2": ArrayType(DoubleType())})
         i, j = "int(first_i + _cell DIV _side)", "int(first_j + _cell % _side)"
-        places = f"slice({array([struct(i=i, j=j), struct(i=j, j=i)])}, 1, 1 + int(first_i < first_j))"
+        mirrored = array([struct(i=i, j=j), struct(i=j, j=i)])
+        places = f"slice({mirrored}, 1, 1 + int(first_i < first_j))"
         return (
             self.frame.mapInArrow(unpack, schema)
             .selectExpr("* EXCEPT (m2)", "posexplode(m2) AS (_cell, m2)")

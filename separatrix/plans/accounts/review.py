@@ -20,7 +20,9 @@ def account_plan_review(
     return review_account_plans(spark, data_dir, folder, k)
 
 
-def index_accounts(spark: SparkSession, data_dir: str, index_dir: str, max_k: int = 22) -> DataFrame:
+def index_accounts(
+    spark: SparkSession, data_dir: str, index_dir: str, max_k: int = 22
+) -> DataFrame:
     """Save the accounts whose plan is known as a neighbour ``index``, and list its cells."""
     index = NeighbourIndex.build(read_profiles(spark, data_dir).labelled(), max_k)
     index.save(TableStore(spark, index_dir), "index")

@@ -27,7 +27,8 @@ class NearestMean:
     def partial_fit(self, vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Each class's size and sums. They are exact, so that even a tie never depends on order."""
         classes = (vectors[labels == label] for label in (0, 1))
-        return np.array([[len(rows), *map(_exact_sum, rows.T.tolist())] for rows in classes], object)
+        sums = [[len(rows), *map(_exact_sum, rows.T.tolist())] for rows in classes]
+        return np.array(sums, object)
 
     def merge(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The sizes and sums of two sets of rows together."""

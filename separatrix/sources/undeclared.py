@@ -41,8 +41,8 @@ class InferredTable:
     Attributes:
         lines: The data lines, split into fields and stored.
         headers: The names of each file that has a valid header.
-        columns: One row per ``column_name``: its ``inferred_type``, the ``n_values`` that voted, and
-            the ``n_misfits`` among them that lack the type.
+        columns: One row per ``column_name``: its ``inferred_type``, the ``n_values`` that voted,
+            and the ``n_misfits`` among them that lack the type.
         types: The type of each column, in the order of their earliest places in a header.
     """
 
@@ -71,7 +71,7 @@ class InferredTable:
         if not 0 < share <= 1:
             raise ValueError("min_share must be above 0 and at most 1")
         lines = number_lines(with_fields(read_lines(spark.read, path), separator))
-        is_valid = "size(array_distinct(_fields)) = size(_fields) AND NOT array_contains(_fields, '')"
+        is_valid = "size(array_distinct(array_remove(_fields, ''))) = size(_fields)"
         valid = lines.where(f"_is_first AND {is_valid}").selectExpr("_path", "_fields AS _names")
         headers, lines = Lookup(valid, ["_path"]), lines.where(f"NOT _is_first AND NOT {IS_EMPTY}")
 
@@ -90,7 +90,8 @@ class InferredTable:
             f" WHEN n_{kind} * {share.denominator} >= {needed} THEN ('{kind}', n_values - n_{kind})"
             for kind in number_types
         )
-        verdict = f"inline(array(CASE {verdicts} ELSE ('string', 0L) END)) AS (inferred_type, n_misfits)"
+        winner = f"CASE {verdicts} ELSE ('string', 0L) END"
+        verdict = f"inline(array({winner})) AS (inferred_type, n_misfits)"
         name = f"{unquoted('name')} AS column_name"
         columns = materialize(votes.selectExpr("place", name, "n_values", verdict))
         types = {row.column_name: row.inferred_type for row in sorted(columns.collect())}
@@ -122,13 +123,14 @@ class InferredTable:
         return self._parsed().selectExpr(*self._cells(self.stored_names((mark,))), whole)
 
     def _parsed(self) -> DataFrame:
-        """Add ``_texts``, the fields in the order of the columns; the first ``_misfit``; ``_reason``."""
+        """Add the fields in the columns' order as ``_texts``, their ``_misfit`` and ``_reason``."""
         names = f"transform(_names, name -> {unquoted('name')})"
-        places = f"transform({literal_array(self.types, 'string')}, c -> array_position({names}, c))"
+        columns = literal_array(self.types, "string")
+        places = f"transform({columns}, column -> array_position({names}, column))"
         lines = self.headers.attach(self.lines, "left", ["_names", f"{places} AS _places"])
         texts = "transform(_places, place -> nullif(get(_fields, int(place) - 1), ''))"
         misfits = (
-            f"IF(NOT {is_number(f'_texts[{slot}]', kind)} AND _texts[{slot}] IS NOT NULL, {slot}, NULL)"
+            f"IF(_texts[{slot}] IS NULL OR {is_number(f'_texts[{slot}]', kind)}, NULL, {slot})"
             for slot, kind in enumerate(self.types.values())
             if kind != "string"
         )

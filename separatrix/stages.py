@@ -13,6 +13,7 @@ from dataclasses import asdict
 from pyspark.ml import Estimator
 from pyspark.ml import Model as MLModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed
 from pyspark.ml.util import (
@@ -23,8 +24,9 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from separatrix.functions.sql import quote, quoted
+from separatrix.functions.sql import quote, quoted, struct
 from separatrix.operators.classifiers import KNN, Classifier, Model, RuleClassifier, Rules
 from separatrix.operators.classifiers.knn import Neighbourhood
 from separatrix.operators.examples import Examples, observed_classes
@@ -73,7 +75,10 @@ class _PreparationParams(HasSeed):
         lambda spec: asdict(spec if isinstance(spec, TableSpec) else TableSpec(**spec)),
     )
     idCols = Param(
-        Params._dummy(), "idCols", "the columns that decide a row's draws", TypeConverters.toListString
+        Params._dummy(), "idCols", "what decides a row's draws", TypeConverters.toListString
+    )
+    sparse = Param(
+        Params._dummy(), "sparse", "whether to give sparse vectors", TypeConverters.toBoolean
     )
 
 
@@ -81,14 +86,14 @@ class PrepareTable(_Stage, _PreparationParams, Estimator):
     """A ``Preparation`` as a stage. It adds the vector ``featuresCol`` and the coded ``labelCol``.
 
     All other columns are kept as they came. Rows that cannot be coded are left out; to set them
-    aside, see ``TableSpec.uncodable``.
+    aside, see ``TableSpec.uncodable``. With ``sparse``, MLlib gets sparse vectors.
     """
 
     def __init__(
         self, spec: TableSpec | None = None, idCols: Sequence[str] | None = None, **params: object
     ):
         super().__init__()
-        self._setDefault(seed=11)
+        self._setDefault(seed=11, sparse=False)
         self._set_given(spec=spec, idCols=idCols, **params)
 
     def _fit(self, dataset: DataFrame) -> PrepareTableModel:
@@ -106,10 +111,12 @@ class PrepareTableModel(_FittedStage, _PreparationParams):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features, label = self.getFeaturesCol(), self.getLabelCol()
         whole = _with_row(dataset, but=[features, label])
-        prepared = self.preparation.transform(whole, self.getOrDefault("idCols"), keep=["_row"])
+        code, vector = self.preparation.transform, array_to_vector(F.col("features"))
+        if self.getOrDefault("sparse"):
+            code, vector = self.preparation.transform_sparse, _sparse_vector()
+        prepared = code(whole, self.getOrDefault("idCols"), keep=["_row"])
         prepared = prepared.withColumn("features", _once(F.col("features")))
-        vector = array_to_vector(F.col("features")).alias(features)
-        return prepared.select("_row.*", F.col("label").alias(label), vector)
+        return prepared.select("_row.*", F.col("label").alias(label), vector.alias(features))
 
     def _save_tables(self, store: TableStore) -> None:
         self.preparation.save(store, "preparation")
@@ -129,7 +136,7 @@ class _ClassifierParams(HasPredictionCol):
     classifier = Param(Params._dummy(), "classifier", "the classifier to fit", _described)
     idCol = Param(Params._dummy(), "idCol", "the unique id of a row", TypeConverters.toString)
     by = Param(
-        Params._dummy(), "by", "the columns whose groups get a model each", TypeConverters.toListString
+        Params._dummy(), "by", "columns whose groups get a model each", TypeConverters.toListString
     )
 
     def getClassifier(self) -> Classifier:
@@ -198,6 +205,15 @@ class ClassifierModel(_FittedStage, _ClassifierParams):
         self.model = kind.load(store, "model")
 
 
+def _sparse_vector() -> Column:
+    """The ``features`` and ``indicators`` of a sparse row, in the fields of MLlib's vector type."""
+    indices = "concat(transform(features, (x, j) -> j), indicators)"
+    values = "concat(features, array_repeat(1D, size(indicators)))"
+    fields = struct(type="0Y", size="n_features", indices=indices, values=values)
+    typed = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.expr(struct(vector=fields))), typed)["vector"]
+
+
 def _once(value: Column) -> Column:
     """The value from a generator, so that no later filter computes it again or for other rows."""
     return F.explode(F.array(value))

@@ -35,7 +35,9 @@ def test_many_level_scoring_equals_dense_models(spark, tables, tmp_path):
         "fisher_threshold": fisher.threshold,
         "fisher_prediction": fisher.prediction,
     }
-    assert_same(many_level_campaign_scoring(spark, tables.dir, str(tmp_path)), pd.DataFrame(expected))
+    assert_same(
+        many_level_campaign_scoring(spark, tables.dir, str(tmp_path)), pd.DataFrame(expected)
+    )
     stored = fetch(TableStore(spark, str(tmp_path)).read("parameters")).sort_values("position")
     names = [f"{name}_{int(level) if name == 'branch_id' else level}" for name, level in levels]
     assert stored.feature.tolist() == NUMBERS + names
@@ -47,11 +49,14 @@ def test_many_level_scoring_equals_dense_models(spark, tables, tmp_path):
 
 def test_routing_equals_dense_models(spark, tables):
     calls = tables.contacts().dropna(subset="branch_id")
-    leads = tables.pandas("campaign_leads").sort_values("revision").drop_duplicates("lead_id", keep="last")
+    versions = tables.pandas("campaign_leads").sort_values("revision")
+    leads = versions.drop_duplicates("lead_id", keep="last")
     usable = with_vectors(leads, NUMBERS).sort_values("lead_id")
     result = fetch(routing.route_leads_to_branches(spark, tables.dir)).sort_values("lead_id")
     assert len(result) == 3 * len(leads)
-    plain = {"naive_bayes": brute.naive_bayes, "lda": brute.lda, "qda": partial(brute.qda, shrinkage=0.1)}
+    plain = {
+        "naive_bayes": brute.naive_bayes, "lda": brute.lda, "qda": partial(brute.qda, shrinkage=0.1)
+    }
     for name, routed in result.dropna().groupby("model"):
         verdict = brute.apply(plain[name], calls.assign(label=calls.branch_id), usable)
         assert routed.branch_id.tolist() == verdict.prediction.tolist()
@@ -73,7 +78,9 @@ def test_full_training_follows_from_its_folds(spark, tables):
             if min(map(len, classes)) < 5:
                 assert test.score.isna().all() and test.prediction.isna().all()
                 continue
-            first, second = (((brute.vectors(test) - brute.mean(x)) ** 2).sum(axis=1) for x in classes)
+            first, second = (
+                ((brute.vectors(test) - brute.mean(x)) ** 2).sum(axis=1) for x in classes
+            )
             assert np.allclose(test.score, first - second, 1e-7, 1e-9)
             assert (test.prediction == (test.score > 0)).all()
 

@@ -25,7 +25,8 @@ def test_a_saved_index_serves_any_k_up_to_its_own(spark, configure, monkeypatch,
     points, queries = wide_points(rng, 6000), wide_points(rng, 200)
     NeighbourIndex.build(examples(spark, points), max_k=9).save(store, "index")
     index = NeighbourIndex.load(store, "index")
-    assert index.cells.rows.selectExpr("max(length(_body))", "max(_page) > 1").first() == (3000, True)
+    largest, last = index.cells.rows.selectExpr("max(length(_body))", "max(_page)").first()
+    assert largest == 3000 and last > 1
     for k in (1, 9):
         found = nearest_neighbours(index, examples(spark, queries), k)
         assert "FlatMapGroupsInArrow" not in plan_of(found)

@@ -18,17 +18,23 @@ def both_forms(spark, rows=300, classes=(0, 1), group=None):
     """The same rows, dense and sparse. One level is never used, and one by a single class."""
     rng = np.random.default_rng(0)
     y = rng.choice(classes, rows)
-    levels = [rng.integers(0, 4, rows), rng.integers(0, 8, rows) + (y == 1), rng.integers(0, 3, rows)]
+    levels = [
+        rng.integers(0, 4, rows), rng.integers(0, 8, rows) + (y == 1), rng.integers(0, 3, rows)
+    ]
     indicators = (np.eye(width + 1)[own, 1:] for own, width in zip(levels, (3, 9, 2)))
     x = np.column_stack([rng.normal(size=rows) + y, rng.normal(1e4, 50, rows), *indicators])
     dense = examples(spark, x, y, group, classes)
     active = "filter(sequence(2, 15), j -> features[j] = 1) AS indicators"
-    sparse = dense.frame.selectExpr("* EXCEPT (features)", active, "slice(features, 1, 2) AS features")
+    sparse = dense.frame.selectExpr(
+        "* EXCEPT (features)", active, "slice(features, 1, 2) AS features"
+    )
     return dense, sx.Examples(sparse, 2, classes, dense.by).materialized()
 
 
 @pytest.mark.parametrize("limit", [1 << 20, 10], ids=["broadcast", "shuffled"])
-@pytest.mark.parametrize("classifier", [sx.GaussianNB(), sx.Fisher(cost_fn=3.0)], ids=["nb", "fisher"])
+@pytest.mark.parametrize(
+    "classifier", [sx.GaussianNB(), sx.Fisher(cost_fn=3.0)], ids=["nb", "fisher"]
+)
 def test_every_group_gets_its_dense_model(spark, configure, monkeypatch, classifier, limit):
     monkeypatch.setattr(equations, "MAX_DENSE_UNKNOWNS", 9)
     dense, sparse = both_forms(spark, group=[7, 8, 8, *[None, 1, 1] * 99])
@@ -39,7 +45,8 @@ def test_every_group_gets_its_dense_model(spark, configure, monkeypatch, classif
 
 
 def test_naive_bayes_with_several_classes_survives_saving(spark, tmp_path):
-    (dense, sparse), store = both_forms(spark, classes=(1, 4, 6)), sx.TableStore(spark, str(tmp_path))
+    dense, sparse = both_forms(spark, classes=(1, 4, 6))
+    store = sx.TableStore(spark, str(tmp_path))
     sx.WithIndicators(sx.GaussianNB(), LAYOUT).fit(sparse).save(store, "model")
     predicted = sx.SparseRules.load(store, "model").predict(sparse).drop("indicators")
     assert_same(predicted, sx.GaussianNB().fit(dense).predict(dense))
@@ -50,8 +57,12 @@ def test_conjugate_gradients_solve_each_group(spark, monkeypatch):
     rng = np.random.default_rng(1)
     factors, targets = rng.normal(size=(3, 9, 5)) * [1, 10, 100, 1, 1], rng.normal(size=(3, 5))
     matrices, targets[2] = factors.mT @ factors, 0
-    cells = frame(spark, "g int, i int, j int, value double", [(*at, v) for at, v in np.ndenumerate(matrices)])
-    sides = frame(spark, "g int, i int, value double", [(*at, v) for at, v in np.ndenumerate(targets)])
+    cells = frame(
+        spark, "g int, i int, j int, value double", [(*at, v) for at, v in np.ndenumerate(matrices)]
+    )
+    sides = frame(
+        spark, "g int, i int, value double", [(*at, v) for at, v in np.ndenumerate(targets)]
+    )
     exact = np.linalg.solve(matrices, targets[..., None])[..., 0]
     expected = [{"g": g, "i": i, "value": value} for (g, i), value in np.ndenumerate(exact)]
     assert_same(equations.solve_equations(cells, sides, ["g"], 5, range(0)), expected)
@@ -111,11 +122,13 @@ def test_fifty_thousand_levels(spark):
     weights = []
     for label, mean in enumerate(means):
         variance = np.append(x[y == label].var(), (mean * (1 - mean))[1:]) + 1e-9 * x.var()
-        weights.append(np.log(n[label]) - (np.log(variance) + (sample - mean) ** 2 / variance).sum(1) / 2)
+        distances = (np.log(variance) + (sample - mean) ** 2 / variance).sum(axis=1)
+        weights.append(np.log(n[label]) - distances / 2)
     expected = brute.from_log_weights(np.arange(2), weights).score
     assert column(bayes.predict(rows.where("id < 40")), "score") == pytest.approx(expected, 1e-9)
 
     scores = np.array(column(fisher.predict(rows), "score"))
-    direction = fisher.numbers.parameters().first().weights + column(fisher.levels.frame, "weight", "position")
+    direction = fisher.numbers.parameters().first().weights
+    direction += column(fisher.levels.frame, "weight", "position")
     scatter = sum(sums(scores - scores[y == c].mean(), c) / (n[c] - 1) for c in (0, 1))
     assert np.allclose(scatter + 1e-3 * np.array(direction), means[1] - means[0], 1e-8, 1e-13)

@@ -85,7 +85,9 @@ def test_a_large_group_trains_on_every_row_of_the_other_folds(spark, monkeypatch
     brute.assert_even_folds(large.dropna(subset="label").astype({"fold": int}))
     for fold, test in large.groupby("fold", dropna=False):
         train = large[large.label.notna() & (large.fold != fold)].row_id
-        first, second = (((x[test.row_id] - x[train][y[train] == c].mean(0)) ** 2).sum(1) for c in (0, 1))
+        first, second = (
+            ((x[test.row_id] - x[train][y[train] == c].mean(0)) ** 2).sum(1) for c in (0, 1)
+        )
         assert (test.n_train == len(train)).all() and len(train) > 100_000
         assert np.allclose(test.score, first - second, 0, 1e-10)
         assert (test.prediction == (test.score > 0)).all()

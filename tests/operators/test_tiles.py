@@ -11,7 +11,9 @@ from tests.compare import assert_same, fetch
 from tests.frames import examples, normal_classes, plan_of
 
 
-@pytest.mark.parametrize("statistic", [sx.class_covariance, sx.pooled_covariance, sx.within_scatter])
+@pytest.mark.parametrize(
+    "statistic", [sx.class_covariance, sx.pooled_covariance, sx.within_scatter]
+)
 def test_tiles_give_the_same_tables(spark, monkeypatch, statistic):
     monkeypatch.setattr(merging, "FAN_IN", 3)
     x, y = normal_classes(200, width=8)

@@ -28,7 +28,9 @@ def folder_of(path, **files):
     ],
 )
 def test_a_type_needs_nineteen_of_twenty_values(spark, tmp_path, odd_values, kind, n_misfits):
-    found = InferredTable.read(spark, folder_of(tmp_path, a=["n", *["1"] * 19], b=["n", *odd_values]))
+    found = InferredTable.read(
+        spark, folder_of(tmp_path, a=["n", *["1"] * 19], b=["n", *odd_values])
+    )
     n_values = 19 + sum(value != '""' for value in odd_values)
     assert found.columns.collect() == [("n", kind, n_values, n_misfits)]
     assert found.rejected().count() == n_misfits
@@ -37,7 +39,15 @@ def test_a_type_needs_nineteen_of_twenty_values(spark, tmp_path, odd_values, kin
 def test_columns_are_matched_by_name_and_every_line_is_accounted_for(spark, tmp_path):
     folder = folder_of(
         tmp_path / "in",
-        a=['﻿"n";"a.""b`";N\r', *['1;" x;y ";-inf\r'] * 30, "", "\r", 'n;"a.""b`";N', "2;x", '3;"x;4'],
+        a=[
+            '\ufeff"n";"a.""b`";N\r',
+            *['1;" x;y ";-inf\r'] * 30,
+            "",
+            "\r",
+            'n;"a.""b`";N',
+            "2;x",
+            '3;"x;4',
+        ],
         b=["N;n;extra", "nan;2;", "0.5;;", "1;two;"],
         c=["n;n", "1;2"],
         d=["n;", "1;2"],

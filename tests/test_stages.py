@@ -21,7 +21,9 @@ def table(spark):
     rng, rows = np.random.default_rng(0), []
     for key in range(400):
         texts = rng.choice(["s", "l", "unknown"]), rng.choice(["a", "b", "unknown"])
-        rows.append((key, rng.normal() * (1 + key % 2 * 9), *texts, key % 11, ["no", "yes"][key % 2]))
+        rows.append(
+            (key, rng.normal() * (1 + key % 2 * 9), *texts, key % 11, ["no", "yes"][key % 2])
+        )
     schema = "id long, x double, size string, job string, shop long, y string"
     return frame(spark, schema, [*rows, (400, None, "s", "a", 1, "no")])
 
@@ -44,9 +46,10 @@ def test_a_grid_of_classifiers_is_tuned_with_other_column_names(table):
     names = {"featuresCol": "v.1", "labelCol": "y"}
     prepared = sx.PrepareTable(SPEC, ["id"], **names).fit(table).transform(table)
     stage = sx.AsEstimator(idCol="id", predictionCol="guess", **names)
+    grid = ParamGridBuilder().addGrid(stage.classifier, [sx.LDA(), sx.QDA(0.1)])
     tuner = TrainValidationSplit(
         estimator=stage,
-        estimatorParamMaps=ParamGridBuilder().addGrid(stage.classifier, [sx.LDA(), sx.QDA(0.1)]).build(),
+        estimatorParamMaps=grid.build(),
         evaluator=BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y"),
         seed=1,
     )
@@ -55,11 +58,20 @@ def test_a_grid_of_classifiers_is_tuned_with_other_column_names(table):
 
 
 def test_preparation_feeds_mllib(table):
-    fitted = Pipeline(stages=[sx.PrepareTable(SPEC, ["id"]), LogisticRegression(maxIter=2)]).fit(table)
+    fitted = Pipeline(
+        stages=[sx.PrepareTable(SPEC, ["id"]), LogisticRegression(maxIter=2)]
+    ).fit(table)
     assert fitted.stages[1].numFeatures == len(fitted.stages[0].preparation.feature_names) == 13
     assert fitted.transform(table).count() == 400
 
 
+def test_sparse_vectors_equal_the_dense_ones(table):
+    stages = (sx.PrepareTable(SPEC, ["id"], sparse=sparse) for sparse in (False, True))
+    dense, sparse = (stage.fit(table).transform(table).orderBy("id").collect() for stage in stages)
+    assert all(len(row.features.indices) <= 4 for row in sparse)
+    assert [list(row.features.toArray()) for row in sparse] == [list(row.features) for row in dense]
+
+
 def test_a_model_of_outside_code_refuses_to_be_saved(table, tmp_path):
     prepared = sx.PrepareTable(SPEC, ["id"]).fit(table).transform(table)
     fitted = sx.AsEstimator(sx.FromSummaries(NearestMean()), "id", by=["shop"]).fit(prepared)
