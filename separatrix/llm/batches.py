@@ -35,6 +35,8 @@ def map_slices(
         for batch in batches:
             for rows in bounded_runs(_sizes(batch) + row_bytes, slice_bytes):
                 yield kernel(batch[rows])
+                # Arrow would keep what the kernel freed, and workers outlive their tasks.
+                pa.default_memory_pool().release_unused()
 
     # Unless told otherwise, the optimiser repeats the call in every filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
