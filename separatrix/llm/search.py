@@ -31,8 +31,8 @@ from separatrix.operators.lookup import Lookup
 from separatrix.session import materialize, shuffle_partitions
 
 _LONG = np.iinfo(np.int64)
-_MIN_BLOCK_ROWS = 1024
-# Bounds are widened by this share of the squared distances involved, far more than their rounding.
+_MIN_BLOCK_ROWS = 2048
+# Bounds are widened by this share of the squared distances involved, more than their rounding.
 _SLACK = 1e-6
 _HITS_TYPE = "query_id long, vec_id long, score long"
 
@@ -75,7 +75,8 @@ def top_k_search(
         partial(_distances, pivots), F.col("vector"), "array<double>", row_bytes=8 * width
     )
 
-    to_fill_tasks = min(shuffle_partitions(queries.sparkSession), n_candidates // _MIN_BLOCK_ROWS)
+    tasks = 4 * shuffle_partitions(queries.sparkSession)
+    to_fill_tasks = min(tasks, n_candidates // _MIN_BLOCK_ROWS)
     n_blocks = max(1, math.ceil(n_candidates / block_rows), to_fill_tasks)
     offered = _in_blocks(candidates.withColumn("table", table), n_blocks)
     nearest, promising = _routes(offered, len(pivots), n_blocks)
@@ -211,15 +212,16 @@ class PivotTable:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.distances = np.ascontiguousarray(distances.T)
-        self.reach = distances.max(axis=1)
+        self.doubles, self.distances = vectors.astype(float), distances.T.astype(np.float32, "C")
+        self.norms, self.reach = distances[:, 0].copy(), distances.max(axis=1)
 
     def search(
         self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: int = _LONG.min
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of a query's best candidates, from the best down to ``floor``."""
-        apart = np.abs(self.distances - distances[:, None]).max(axis=0)
-        bounds = _bounds(distances, self.distances[0], self.reach, apart)
+        gaps = self.distances - distances[:, None].astype(np.float32)
+        apart = np.abs(gaps, out=gaps).max(axis=0).astype(float)
+        bounds = _bounds(distances, self.norms, self.reach, apart)
         waiting = np.flatnonzero((bounds >= floor) & (self.ids != own_id))
         waiting = waiting[np.argsort(-bounds[waiting])]
 
@@ -237,10 +239,10 @@ class PivotTable:
 
     def score(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         """The exact inner products of some candidates with a query."""
-        vectors, query = self.vectors[rows, : len(query)], query[: self.vectors.shape[1]]
-        if self.distances[0, rows].max() * np.linalg.norm(query) < _LONG.max / 2:
-            return vectors @ query
-        exact = vectors.astype(object) @ query.astype(object)
+        width = min(len(query), self.vectors.shape[1])
+        if self.norms[rows].max() * np.linalg.norm(query) < 2**52:  # Doubles then add exactly.
+            return (self.doubles.take(rows, axis=0)[:, :width] @ query[:width]).astype(np.int64)
+        exact = self.vectors[rows, :width].astype(object) @ query[:width].astype(object)
         return np.clip(exact, _LONG.min, _LONG.max).astype(np.int64)
 
 
