@@ -21,6 +21,7 @@ from separatrix.llm.token_counts import count_tokens
 from separatrix.llm.toxicity import ToxicityModel
 from separatrix.llm.vocabulary import vocabulary_path
 from separatrix.operators.lookup import Lookup
+from separatrix.session import materialize
 
 ENCODING_VOCABULARY = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "word_bpe_49k.json"
@@ -117,7 +118,7 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> D
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
     )
-    return hilbert_shards(docs, ["source", "lang", "size"], n_shards).selectExpr(
+    return hilbert_shards(materialize(docs), ["source", "lang", "size"], n_shards).selectExpr(
         *("doc_id", "size", "text_crc32", "'rows' AS law"),
         *("shard", "slot", "int(NULL) AS grown_shard", "curve"),
     )
