@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any, Protocol
 
 import numpy as np
@@ -103,16 +103,15 @@ def _state(
 
 
 def _merge_states(states: Iterator[bytes | None]) -> bytes | None:
-    merged = None
-    with FailureGuard():
-        for stored in states:
-            if stored is None:
-                return None
-            estimator, state, seen = cloudpickle.loads(stored)
-            if merged:
-                state, seen = estimator.merge(merged[1], state), np.union1d(merged[2], seen)
-            merged = estimator, state, seen
-        return cloudpickle.dumps(merged)
+    def merged(first: bytes | None, second: bytes | None) -> bytes | None:
+        if first is None or second is None:
+            return None
+        (estimator, state, seen), (_, other, also_seen) = map(cloudpickle.loads, (first, second))
+        with FailureGuard():
+            both = estimator, estimator.merge(state, other), np.union1d(seen, also_seen)
+            return cloudpickle.dumps(both)
+
+    return reduce(merged, states)
 
 
 def _finish(states: DataFrame, by: tuple[str, ...]) -> Lookup:
