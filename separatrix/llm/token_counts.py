@@ -55,11 +55,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 
 @dataclass(frozen=True)
 class Merges:
-    """A vocabulary's merges: sorted ``pairs`` with their ``ranks``, and each rank's ``product``."""
+    """A vocabulary's merges: sorted ``pairs`` with their ``ranks``, and each rank's ``product``.
+
+    ``joins`` says for two bytes whether any merge puts them side by side.
+    """
 
     pairs: np.ndarray
     ranks: np.ndarray
     product: np.ndarray
+    joins: np.ndarray
 
     @classmethod
     def of(cls, vocabulary: dict[str, int], merges: list[list[str] | str]) -> Merges:
@@ -68,7 +72,11 @@ class Merges:
         pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
         product = np.array([vocabulary[left + right] for left, right in merges], np.int32)
         ranks = np.argsort(pairs).astype(np.int32)
-        return cls(pairs[ranks], ranks, product)
+        byte_of = {character: byte for byte, character in enumerate(byte_alphabet())}
+        joins = np.zeros((256, 256), bool)
+        for left, right in merges:
+            joins[byte_of[left[-1]], byte_of[right[0]]] = True
+        return cls(pairs[ranks], ranks, product, joins)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of symbols."""
@@ -184,4 +192,9 @@ class TokenCounter:
     def _merge(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         symbols, last = self.inner_symbol[data], lengths.cumsum() - 1
         symbols[last] = self.final_symbol[data[last]]
-        return self.merges.survivors(symbols, lengths)
+        # Cut where no merge can cross, or a long word would be rescanned for each of its merges.
+        is_end = np.append(~self.merges.joins[data[:-1], data[1:]], True)[: len(data)]
+        is_end[last] = True
+        ends = np.flatnonzero(is_end)
+        left = self.merges.survivors(symbols, np.diff(ends, prepend=-1))
+        return np.diff(left.cumsum()[np.searchsorted(ends, last)], prepend=0)

@@ -1,5 +1,8 @@
 """Token counts equal those of the tokenizers library."""
 
+import random
+import string
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -61,3 +64,9 @@ def test_job_counts_every_document_where_it_is_read(spark, small_tables):
     counted = jobs.document_token_counts(spark, small_tables.dir)
     assert_same(counted, expected)
     assert "Exchange" not in plan_of(counted)
+
+
+def test_one_long_word_of_random_letters(file):
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=300_000))
+    counts = TokenCounter.load(file).count(pa.array([word])).to_pylist()
+    assert counts == library_counts(Tokenizer.from_file(file), [word])
