@@ -184,7 +184,8 @@ def _routed(segments: DataFrame, grammar: RoleGrammar, parser: RepairParser) ->
         .selectExpr("conv_id", "posexplode(legs) AS (segment, leg)")
         .selectExpr("conv_id", "bigint(segment)", "leg[0] AS entry", "leg[1] AS exit")
     )
-    routed = join_on(segments, materialize(legs), ["conv_id", "segment"])
+    # Were the segments broadcast, they would all meet in the task that holds their route.
+    routed = join_on(segments, materialize(legs).hint("merge"), ["conv_id", "segment"])
     return routed.selectExpr("*", "false AS is_whole")
 
 
