@@ -1,7 +1,7 @@
 """Preparation and classifiers as ``pyspark.ml`` stages, which can be tuned, saved and loaded.
 
-A fitted stage keeps what it learned in tables beside its metadata, so saving it moves nothing
-through the driver, however many levels, groups or training rows it has.
+A fitted stage keeps what it learned in tables beside its metadata, so saving it collects nothing,
+however many levels, groups or training rows it has.
 """
 
 from __future__ import annotations
