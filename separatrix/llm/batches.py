@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from separatrix.functions.arrow import to_vector
@@ -18,6 +18,16 @@ _MAY_END_SPACE = np.zeros(256, bool)
 _MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
 
 
+def bound_arrow_batches(spark: SparkSession, max_bytes: int = 12 << 20) -> None:
+    """Have the session send texts to Python in small batches, unless it has chosen a size itself.
+
+    Several copies of a batch lie outside the JVM's heap, for every running task.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, max_bytes)
+
+
 def map_slices(
     kernel: Callable[[pa.Array], pa.Array],
     values: Column,
