@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from separatrix import llm
 from separatrix.functions.sql import distinct_names
+from separatrix.llm.batches import bound_arrow_batches
 from separatrix.llm.jobs import ENCODING_VOCABULARY, FERTILITY_VOCABULARIES, read_corpus_table
 from separatrix.llm.rows import pack, unpack
 from separatrix.operators.lookup import join_on
@@ -26,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the rows with a ``lang``, and all rows are judged by their text.
     Repeated rows share their fate.
     """
+    bound_arrow_batches(spark)
     return llm.LanguageModel.fit(docs).filter(docs)
 
 
@@ -34,11 +36,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Repeated rows share their fate, and count once towards what is usual in a language.
     """
+    bound_arrow_batches(spark)
     return llm.filter_quality(docs, [llm.vocabulary_path(name) for name in FERTILITY_VOCABULARIES])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near or exact copies: one with the least id."""
+    bound_arrow_batches(spark)
     return llm.SimHash(shingle_words=3, max_distance=3).deduplicate(docs)
 
 
@@ -67,6 +71,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows stay. A column that already has one of the two names gets a trailing underscore.
     """
+    bound_arrow_batches(spark)
     docs = docs.toDF(*distinct_names(docs.columns, beside=["token_ids", "n_tokens"]))
     encoded = llm.bpe_encode(docs, llm.vocabulary_path(ENCODING_VOCABULARY))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
