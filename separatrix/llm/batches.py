@@ -18,7 +18,7 @@ _MAY_END_SPACE = np.zeros(256, bool)
 _MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
 
 
-def bound_arrow_batches(spark: SparkSession, max_bytes: int = 12 << 20) -> None:
+def bound_arrow_batches(spark: SparkSession, max_bytes: int = 6 << 20) -> None:
     """Have the session send texts to Python in small batches, unless it has chosen a size itself.
 
     Several copies of a batch lie outside the JVM's heap, for every running task.
@@ -45,8 +45,9 @@ def map_slices(
         for batch in batches:
             for rows in bounded_runs(_sizes(batch) + row_bytes, slice_bytes):
                 yield kernel(batch[rows])
-                # Arrow would keep what the kernel freed, and workers outlive their tasks.
+                # Allocators keep what the kernel freed, and workers outlive their tasks.
                 pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # Unless told otherwise, the optimiser repeats the call in every filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
