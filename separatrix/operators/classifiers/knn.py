@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -58,6 +58,10 @@ class Neighbourhood(Model):
         labels = neighbour_labels(self.index, examples, self.classifier.k, self.classifier.slack)
         return vote(labels, {"model": self.classifier}, self.classes).drop("model")
 
+    def extended(self, train: Examples) -> Neighbourhood:
+        """The model that has also learned from more rows, as far as they are of its classes."""
+        return replace(self, index=self.index.extended(train.with_classes(self.classes).labelled()))
+
     def save(self, store: TableStore, name: str) -> None:
         """Write the index, with all that is needed to hold votes in it."""
         self.index.save(store, name, classifier=asdict(self.classifier), classes=self.classes)

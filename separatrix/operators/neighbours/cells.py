@@ -24,12 +24,14 @@ from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.lookup import Lookup, join_on
 from separatrix.operators.neighbours.trees import halving_cut
 from separatrix.operators.ordered import first_rows
+from separatrix.operators.results import union_all
 
 FAN_OUT = 64
 SAMPLE_ROWS = 4096
 
 # The empty name. As a constant, it would be folded away and leave a join without a key.
 _WHOLE_SPACE = "substring(string(row_id), 1, 0) AS _cell"
+_DEPTH = "regexp_count(_cell, '/')"
 
 # A box lists the features that it restricts, each to low < value <= high.
 _Box = dict[int, tuple[float, float]]
@@ -86,21 +88,40 @@ def cut_into_cells(
     train: DataFrame, by: Sequence[str], width: int, k: int, cell_rows: int
 ) -> Cells:
     """Place the training rows in cells of at most ``cell_rows``, which must be at least ``k``."""
+    return split_crowded(Cells(train.selectExpr("*", _WHOLE_SPACE), []), by, width, k, cell_rows)
+
+
+def split_crowded(cells: Cells, by: Sequence[str], width: int, k: int, cell_rows: int) -> Cells:
+    """Cut further every cell that has more than ``cell_rows``. No earlier cut is moved."""
     keys = [*by, "_cell"]
-    rows, levels = train.selectExpr("*", _WHOLE_SPACE), []
+    rows, levels = cells.rows, []
     while True:
         sizes = aggregate(rows, keys, "count(*) AS _rows").where(f"_rows > {cell_rows}")
-        if levels:
-            sizes = join_on(sizes, _walls_by_cell(levels[-1], by), keys)
+        if parents := levels[-1:] or cells.levels:
+            walls = union_all(_walls_by_cell(parent, by) for parent in parents)
+            sizes = join_on(sizes, walls, keys, "left")
         crowded = Lookup(sizes, keys)
         if crowded.is_empty:
-            return Cells(rows, levels)
+            return Cells(rows, _merged_levels(cells.levels, levels))
         level = _cut_level(rows, crowded, width, cell_rows)
         thinned = _without_spare_copies(rows, level, k)
         rows = _descend(level.attach(thinned, "left", ["_cuts"])).drop("_box")
         levels.append(level)
 
 
+def _merged_levels(earlier: Sequence[Lookup], added: Sequence[Lookup]) -> list[Lookup]:
+    """File each new cut at the depth of its cell, so that levels follow depth and not updates."""
+    if not earlier or not added:
+        return [*earlier, *added]
+    levels, cuts = dict(enumerate(earlier)), union_all(level.frame for level in added)
+    for (depth,) in cuts.selectExpr(_DEPTH).distinct().collect():
+        own = cuts.where(f"{_DEPTH} = {depth}")
+        if depth in levels:
+            own = own.unionByName(levels[depth].frame)
+        levels[depth] = Lookup(own, added[0].keys)
+    return [levels[depth] for depth in sorted(levels)]
+
+
 def _descend(rows: DataFrame) -> DataFrame:
     """Follow each row's ``_cuts``, if its cell has any, to the number of its ``_box``."""
     step = "IF(box = cut.box AND features[cut.feature] > cut.value, cut.to, box)"
@@ -135,7 +156,7 @@ def _cut_level(rows: DataFrame, crowded: Lookup, width: int, cell_rows: int) ->
 
     def cut(sample: pa.Table) -> pa.Table:
         cell = sample.slice(0, 1).to_pylist()[0]
-        outer = {wall["feature"]: (wall["low"], wall["high"]) for wall in cell.get("_walls", [])}
+        outer = {wall["feature"]: (wall["low"], wall["high"]) for wall in cell.get("_walls") or []}
         # Aim well below the limit, so that sampling error seldom calls for another level.
         capacity = 0.8 * cell_rows * sample.num_rows / cell["_rows"]
         points, copied = _set_copies_aside(to_tensor(sample["features"], width), capacity)

@@ -1,13 +1,13 @@
 """The neighbour index: bounded cells of training rows, each built once and stored with its extent.
 
-The index is a table like any other. It can serve many searches, be saved, and be searched by
-another job that has no access to the training rows.
+The index is a table like any other. It can serve many searches, be saved, and be searched or
+extended by another job that has no access to the training rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from separatrix.functions.arrow import extended_schema, to_tensor, to_vector
-from separatrix.functions.sql import project, quoted
+from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
-from separatrix.operators.neighbours.cells import Cells, cut_into_cells
-from separatrix.operators.neighbours.pages import build_pages
+from separatrix.operators.neighbours.cells import Cells, cut_into_cells, split_crowded
+from separatrix.operators.neighbours.pages import build_pages, stored_rows
 from separatrix.operators.sampling import require_positive
 from separatrix.session import materialize
 from separatrix.sources.store import TableStore, settings_of, with_settings
@@ -59,15 +59,34 @@ class NeighbourIndex:
     ) -> NeighbourIndex:
         """Index all rows of ``train`` with their columns ``carry``. They are shuffled once."""
         require_positive(max_k=max_k)
-        setting = train.frame.sparkSession.conf.get(CELL_ROWS_SETTING, None)
-        cell_rows = min(int(setting or DEFAULT_CELL_ROWS), MAX_CELL_NUMBERS // train.width)
         stored = list(dict.fromkeys(["row_id", *carry]))
         rows = project(train.frame, *train.by, "features", *stored)
-        cells = cut_into_cells(rows, train.by, train.width, max_k, max(cell_rows, 2 * max_k))
+        cells = cut_into_cells(rows, train.by, train.width, max_k, _cell_rows(train, max_k))
         pages = materialize(build_pages(cells.rows, [*train.by, "_cell"], train.width, max_k))
         columns = extended_schema(rows, stored, {})
         return cls(Cells(pages, cells.levels), train.by, train.width, max_k, columns)
 
+    def extended(self, new: Examples) -> NeighbourIndex:
+        """The index with more rows, whose ids it must not hold yet. This one stays as it is.
+
+        Only the cells that gain a row are opened and built again, and those that overflow are cut.
+        An exact search then finds what it would in an index of all the rows built at once.
+        """
+        if (new.by, new.width) != (self.by, self.width):
+            raise ValueError(f"the index holds {self.width} features, grouped by {self.by}")
+        keys, shape = [*self.by, "_cell"], (self.width, self.max_k)
+        arrivals = project(new.frame, *self.by, "features", *self.columns.names)
+        arrivals = self.cells.with_home_cell(arrivals).drop("_room")
+        touched = Lookup(aggregate(arrivals, keys, "count(*) AS _arrivals"), keys)
+        if touched.is_empty:
+            return self
+        residents = stored_rows(touched.attach(self.cells.rows), keys, self.columns)
+        opened = Cells(materialize(residents.unionByName(arrivals)), self.cells.levels)
+        cells = split_crowded(opened, self.by, *shape, _cell_rows(new, self.max_k))
+        kept = touched.attach(self.cells.rows, "left").where("_arrivals IS NULL").drop("_arrivals")
+        pages = build_pages(cells.rows, keys, *shape).unionByName(kept)
+        return replace(self, cells=Cells(materialize(pages), cells.levels))
+
     def extents(self) -> DataFrame:
         """Each ``cell`` with its ``n_rows``, ``centre`` and ``radius``, and its box's corners."""
         return self._extents.frame.selectExpr(*quoted(self.by), "_cell AS cell", "_extent.*")
@@ -110,6 +129,11 @@ class NeighbourIndex:
         return Lookup(project(self.cells.rows.where("_page = 0"), *keys, "_extent"), keys)
 
 
+def _cell_rows(rows: Examples, max_k: int) -> int:
+    setting = rows.frame.sparkSession.conf.get(CELL_ROWS_SETTING, None)
+    return max(min(int(setting or DEFAULT_CELL_ROWS), MAX_CELL_NUMBERS // rows.width), 2 * max_k)
+
+
 def _least_distances(points: np.ndarray, extents: pa.StructArray) -> np.ndarray:
     """How far each point is at least from every row of a cell, by its box and by its ball."""
     low, high, centre = (

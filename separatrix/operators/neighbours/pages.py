@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from separatrix.functions.arrow import extended_schema, to_tensor, to_vector
 from separatrix.functions.sql import quoted
@@ -47,6 +47,18 @@ def build_pages(rows: DataFrame, keys: Sequence[str], width: int, k: int) -> Dat
     return cells.groupBy(*quoted(keys)).applyInArrow(build, extended_schema(rows, keys, added))
 
 
+def stored_rows(pages: DataFrame, keys: Sequence[str], columns: StructType) -> DataFrame:
+    """The rows in the pages of whole cells: their keys, ``features`` and stored ``columns``."""
+    added = {"features": from_arrow_type(_VECTOR)} | {f.name: f.dataType for f in columns}
+
+    def rows_of(cell: pa.Table) -> pa.Table:
+        rows, _ = unpack(cell)
+        shared = {key: pa.repeat(cell[key][0], len(rows)) for key in keys}
+        return pa.table(shared | {name: rows[name] for name in added})
+
+    return pages.groupBy(*quoted(keys)).applyInArrow(rows_of, extended_schema(pages, keys, added))
+
+
 def unpack(pages: pa.Table) -> tuple[pa.Table, Tree]:
     """The rows of one cell in the order of their ids, and its tree."""
     body = b"".join(pages.sort_by("_page")["_body"].to_pylist())

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from separatrix import KNN, Neighbourhood, NeighbourIndex, TableStore, nearest_neighbours
+from separatrix.operators.lookup import BROADCAST_BYTES_SETTING
 from separatrix.operators.neighbours import pages
 from separatrix.operators.neighbours.index import CELL_ROWS_SETTING
 from tests import brute
@@ -68,3 +69,54 @@ def test_distances_that_overflow_lose_no_neighbour(spark, configure):
     with np.errstate(over="ignore"):
         expected = [list(brute.neighbours(points, query, 3)[0]) for query in points]
     assert column(found.selectExpr("row_id", "neighbours.row_id AS ids"), "ids") == expected
+
+
+def neighbour_ids(index, queries, k):
+    found = nearest_neighbours(index, queries, k)
+    return column(found.selectExpr("row_id", "neighbours.row_id AS ids"), "ids")
+
+
+def test_an_index_grows_from_nothing_through_saved_versions(spark, configure, tmp_path):
+    configure(CELL_ROWS_SETTING, 150)
+    rng, store = np.random.default_rng(4), TableStore(spark, str(tmp_path))
+    points = wide_points(rng, 1800)
+    rows = examples(spark, points).materialized()
+    index = NeighbourIndex.build(rows.where("false"), 4)
+    # Smaller ids come later, and must displace the copies of the common vector that were kept.
+    for first, last in [(1700, 1799), (1200, 1699), (0, 1199)]:
+        index.extended(rows.where(f"row_id BETWEEN {first} AND {last}")).save(store, "index")
+        index = NeighbourIndex.load(store, "index")
+    cells = index.extents().collect()
+    assert max(cell.n_rows for cell in cells) <= 150
+    assert len(index.cells.levels) == max(cell.cell.count("/") for cell in cells) > 1
+    queries = np.vstack([points[:20], wide_points(rng, 80)])
+    expected = [list(brute.neighbours(points, query, 4)[0]) for query in queries]
+    assert neighbour_ids(index, examples(spark, queries), 4) == expected
+
+
+def test_cuts_of_separate_updates_share_a_level_and_other_cells_stay(spark, configure):
+    configure(CELL_ROWS_SETTING, 100)
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(700, 2)) + np.repeat([0, 50, -50], [400, 150, 150])[:, None]
+    rows = examples(spark, points).materialized()
+    first = NeighbourIndex.build(rows.where("row_id < 400"), 3)
+    last = first.extended(rows.where("row_id BETWEEN 400 AND 549"))
+    last = last.extended(rows.where("row_id >= 550"))
+    before, after = ({c.cell: c for c in index.extents().collect()} for index in (first, last))
+    assert sum(after.get(name) != cell for name, cell in before.items()) == 2
+    assert (len(first.cells.levels), len(last.cells.levels)) == (1, 2)
+    assert neighbour_ids(last, rows, 3) == [list(brute.neighbours(points, p, 3)[0]) for p in points]
+    assert last.extended(rows.where("false")) is last
+    with pytest.raises(ValueError, match="2 features"):
+        last.extended(examples(spark, [[1.0]]))
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 10], ids=["broadcast", "shuffled"])
+def test_a_model_learns_new_groups_and_ignores_other_labels(spark, configure, limit):
+    rng = np.random.default_rng(6)
+    labels, groups = rng.choice([0, 1, 9, None], 120), [None, 1, 2] * 20 + [None, 1, 3] * 20
+    rows = examples(spark, wide_points(rng, 120), labels, groups).materialized()
+    expected = KNN(3).fit(rows).predict(rows).toArrow().to_pylist()
+    configure(BROADCAST_BYTES_SETTING, limit)
+    model = KNN(3).fit(rows.where("row_id < 60")).extended(rows.where("row_id >= 60"))
+    assert_same(model.predict(rows), expected)
