@@ -1,4 +1,7 @@
-"""Refreshing every scenario's Fisher model after each monthly load, from stored moments."""
+"""Refreshing every scenario's models after each monthly load, without reading earlier loads.
+
+Fisher's discriminant carries stored moments from month to month, and nearest neighbours an index.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from separatrix.operators.classifiers import Fisher
+from separatrix.operators.classifiers import KNN, Fisher
+from separatrix.operators.classifiers.knn import Neighbourhood
+from separatrix.operators.examples import Examples
 from separatrix.operators.moments import class_moments
 from separatrix.plans.observations.inputs import as_examples
 from separatrix.session import materialize
@@ -18,6 +23,9 @@ _MODEL_COLUMNS = (
     "scenario_id bigint, month_start date, n0 bigint, n1 bigint, w1 double, w2 double,"
     " midpoint double"
 )
+_PREDICTION_COLUMNS = (
+    "obs_id bigint, scenario_id bigint, month_start date, label int, prediction int, score double"
+)
 
 
 def incremental_model_refresh(
@@ -29,12 +37,7 @@ def incremental_model_refresh(
     """
     store = TableStore.open(spark, output_dir, "incremental_model_refresh")
     observations = read_table(spark, data_dir, "observations")
-    applied = _applied_months(store)
-    fresh = observations
-    if applied:
-        fresh = observations.where(f"loaded_on >= DATE '{applied[-1]}'")
-    months = fresh.selectExpr("trunc(loaded_on, 'month')").distinct()
-    for (month,) in sorted(months.collect()):
+    for month in _months_to_apply(observations, _applied_months(store, "models")):
         apply_month(observations, month, store)
     return store.read_parts("models", _MODEL_COLUMNS)
 
@@ -45,14 +48,12 @@ def apply_month(observations: DataFrame, month: date, store: TableStore) -> None
     The latest month may be applied again, say after more of its rows have come. It starts from the
     same earlier state each time, so no row counts twice.
     """
-    applied = _applied_months(store)
+    applied = _applied_months(store, "models")
     if applied and month < applied[-1]:
         if month in applied:
             return
         raise ValueError(f"cannot add {month} after {applied[-1]}")
-    start = f"DATE '{month}'"
-    load = observations.where(f"loaded_on >= {start} AND loaded_on < add_months({start}, 1)")
-    moments = class_moments(as_examples(load, "scenario_id"))
+    moments = class_moments(_load_of(observations, month))
     added = moments = replace(moments, frame=materialize(moments.frame))
     if earlier := [other for other in applied if other < month]:
         before = store.read_all([f"moments/{earlier[-1]}"], added.frame.schema)
@@ -62,7 +63,7 @@ def apply_month(observations: DataFrame, month: date, store: TableStore) -> None
     refreshed = models.join(added.frame, "scenario_id", "left_semi")
     version = refreshed.selectExpr(
         "scenario_id",
-        f"{start} AS month_start",
+        f"DATE '{month}' AS month_start",
         "counts[0] AS n0",
         "counts[1] AS n1",
         "weights[0] AS w1",
@@ -72,6 +73,51 @@ def apply_month(observations: DataFrame, month: date, store: TableStore) -> None
     store.write(f"models/{month}", version)
 
 
-def _applied_months(store: TableStore) -> list[date]:
-    complete = filter(store.has, store.parts("models"))
-    return [date.fromisoformat(part.removeprefix("models/")) for part in complete]
+def incremental_knn_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5
+) -> DataFrame:
+    """Classify each month's load by its neighbours in earlier loads, and then add it to the index.
+
+    No row votes on itself, so comparing ``prediction`` with ``label`` gives an honest monthly
+    error. Predictions are null until a scenario has labelled rows. Publishes ``index/<month>`` and
+    ``predictions/<month>``; given the same ``output_dir``, it resumes with the latest month.
+    """
+    store = TableStore.open(spark, output_dir, "incremental_knn_refresh")
+    observations = read_table(spark, data_dir, "observations")
+    for month in _months_to_apply(observations, _applied_months(store, "predictions")):
+        _classify_and_index(_load_of(observations, month).materialized(), month, store, KNN(k))
+    return store.read_parts("predictions", _PREDICTION_COLUMNS)
+
+
+def _classify_and_index(load: Examples, month: date, store: TableStore, classifier: KNN) -> None:
+    """The predictions are written last, since they mark the month as applied."""
+    if earlier := [other for other in _applied_months(store, "predictions") if other < month]:
+        model = Neighbourhood.load(store, f"index/{earlier[-1]}")
+    else:
+        model = classifier.fit(load.where("false"))
+    if model.classifier != classifier:
+        raise ValueError(f"{store.folder} holds the index of {model.classifier}")
+    model.extended(load).save(store, f"index/{month}")
+    predictions = model.predict(load).selectExpr(
+        *("row_id AS obs_id", "scenario_id", f"DATE '{month}' AS month_start"),
+        *("label", "prediction", "score"),
+    )
+    store.write(f"predictions/{month}", predictions)
+
+
+def _load_of(observations: DataFrame, month: date) -> Examples:
+    start = f"DATE '{month}'"
+    load = observations.where(f"loaded_on >= {start} AND loaded_on < add_months({start}, 1)")
+    return as_examples(load, "scenario_id")
+
+
+def _months_to_apply(observations: DataFrame, applied: list[date]) -> list[date]:
+    if applied:
+        observations = observations.where(f"loaded_on >= DATE '{applied[-1]}'")
+    months = observations.selectExpr("trunc(loaded_on, 'month')").distinct()
+    return sorted(month for (month,) in months.collect())
+
+
+def _applied_months(store: TableStore, table: str) -> list[date]:
+    complete = filter(store.has, store.parts(table))
+    return [date.fromisoformat(part.removeprefix(f"{table}/")) for part in complete]

@@ -10,7 +10,11 @@ from pyspark.errors import StreamingQueryException
 from separatrix import TableStore
 from separatrix.plans.exports.files import campaign_study, ingest_exports
 from separatrix.plans.leads.scoring import lead_scores_upsert
-from separatrix.plans.observations.refresh import apply_month, incremental_model_refresh
+from separatrix.plans.observations.refresh import (
+    apply_month,
+    incremental_knn_refresh,
+    incremental_model_refresh,
+)
 from separatrix.plans.statements import statement_of
 from separatrix.sources.tables import read_table
 from separatrix.streaming.ingest import stream_exports
@@ -128,6 +132,18 @@ def test_a_refresh_in_mid_month_loses_nothing(spark, small_tables, tmp_path):
     assert_same(result, so_far.sql(statement_of(incremental_model_refresh)))
 
 
+def test_a_neighbour_index_resumes_without_earlier_loads(spark, small_tables, tmp_path):
+    day, output = pc.field("loaded_on"), str(tmp_path / "output")
+    rows = small_tables.arrow("observations").filter(day < date(2025, 10, 1))
+    whole = add_file(tmp_path / "whole", "observations", rows)
+    run_until_written("index/2025-09", lambda: incremental_knn_refresh(spark, whole.dir, output))
+    later = add_file(tmp_path / "later", "observations", rows.filter(day >= date(2025, 8, 1)))
+    expected = whole.sql(statement_of(incremental_knn_refresh))
+    assert_same(incremental_knn_refresh(spark, later.dir, output), expected)
+    with pytest.raises(ValueError, match="holds the index"):
+        incremental_knn_refresh(spark, later.dir, output, k=3)
+
+
 def deliver(tables, folder, which=slice(None)):
     folder.mkdir(exist_ok=True)
     lines = tables.pandas("contact_export_lines").sort_values("line_no")
