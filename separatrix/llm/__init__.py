@@ -9,7 +9,7 @@ from separatrix.llm.chat import ChatTemplate, PartVisitor, content_part
 from separatrix.llm.extraction import BlockLabeller
 from separatrix.llm.language import LanguageModel
 from separatrix.llm.mixing import Temperature, mix_sources, word_count
-from separatrix.llm.periodic import periodic_runs, strongest_run
+from separatrix.llm.periodic import collapse_runs, periodic_runs, strongest_run
 from separatrix.llm.quality import Band, assess_quality, filter_quality
 from separatrix.llm.repair import (
     EditCosts,
@@ -40,6 +40,7 @@ __all__ = [
     "assess_quality",
     "bpe_decode",
     "bpe_encode",
+    "collapse_runs",
     "content_part",
     "count_tokens",
     "filter_quality",

@@ -1,5 +1,5 @@
 """Finding and collapsing the stretches of a text in which the same words go round in a loop."""
 
-from separatrix.llm.periodic.runs import periodic_runs, strongest_run
+from separatrix.llm.periodic.runs import collapse_runs, periodic_runs, strongest_run
 
-__all__ = ["periodic_runs", "strongest_run"]
+__all__ = ["collapse_runs", "periodic_runs", "strongest_run"]

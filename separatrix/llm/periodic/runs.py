@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from separatrix.functions.arrow import to_ragged, to_vector
-from separatrix.llm.batches import borders_of, map_slices, split_words
+from separatrix.functions.sql import quote
+from separatrix.llm.batches import borders_of, map_slices, split_words, to_bytes, to_strings
 from separatrix.llm.periodic.indexes import SuffixArray, WaveletTree
 from separatrix.llm.rows import column, pack, unpack, whole_text
 
@@ -29,6 +30,8 @@ _RESULT = "runs array<struct<start: bigint, length: bigint, period: bigint>>, co
 # The indexes of so much text stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 
+_IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
+
 
 def periodic_runs(
     docs: DataFrame,
@@ -50,13 +53,28 @@ def periodic_runs(
     rows get equal results, and an empty table stays empty. The columns ``keep``, by default all,
     are carried along, unless they are named like a result.
     """
-    if min_words < 1 or min_repeats < 3:
-        raise ValueError("min_words must be positive, and min_repeats at least 3")
+    _check_limits(min_words, min_repeats)
     kernel = partial(_search_texts, min_words=min_words, min_repeats=min_repeats)
     rows = pack(docs, keep, found=map_slices(kernel, whole_text(text), _RESULT, _SLICE_BYTES))
     return unpack(rows.select("row", "found.*"), "runs", "collapsed")
 
 
+def collapse_runs(
+    docs: DataFrame, text: str = "text", min_words: int = 24, min_repeats: int = 3
+) -> DataFrame:
+    """Cut the repeats of all ``periodic_runs`` out of the column ``text``, and keep its layout.
+
+    A word that goes takes the white space before it along. Every other byte stays, so lines and
+    paragraphs survive, and a text without runs is unchanged, as are null and empty ones. Texts of
+    any length are searched whole. All rows and other columns are kept, and nothing is shuffled.
+    """
+    _check_limits(min_words, min_repeats)
+    kernel = partial(_cut_repeats, min_words=min_words, min_repeats=min_repeats)
+    rows = pack(docs, cut=map_slices(kernel, whole_text(text), "string", _SLICE_BYTES))
+    shortened = F.coalesce("cut", F.col("row")[text].cast("string"))
+    return unpack(rows.select(F.col("row").withField(quote(text), shortened).alias("row")))
+
+
 def strongest_run(runs: str | Column = "runs") -> Column:
     """The run with the most repeats by exact length over period, the first on ties; else null."""
 
@@ -67,13 +85,42 @@ def strongest_run(runs: str | Column = "runs") -> Column:
     return F.aggregate(column(runs), F.get(column(runs), 0), stronger)
 
 
+def _check_limits(min_words: int, min_repeats: int) -> None:
+    if min_words < 1 or min_repeats < 3:
+        raise ValueError("min_words must be positive, and min_repeats at least 3")
+
+
 def _search_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.StructArray:
-    """All texts of a slice share one index, in which no two of them have a symbol in common."""
     words, owners = split_words(texts)
+    runs, kept = _search_words(words, owners, len(texts), min_words, min_repeats)
+    left = to_ragged(words.filter(kept), np.bincount(owners[kept], minlength=len(texts)))
+    collapsed = pc.binary_join(left, pa.scalar(" ", words.type))
+    return pa.StructArray.from_arrays([runs, collapsed], ["runs", "collapsed"])
+
+
+def _cut_repeats(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
+    """The shortened texts, with null for each that has no run and need not travel back."""
+    words, owners = split_words(texts)
+    _, kept = _search_words(words, owners, len(texts), min_words, min_repeats)
+    data, borders = to_bytes(texts)
+    word_ends = np.flatnonzero(~_IS_SPACE[data])[to_bytes(words)[1][1:] - 1] + 1
+    spans = np.diff(word_ends, prepend=0, append=len(data))
+    lost = np.bincount(owners[~kept], spans[:-1][~kept], len(texts)).astype(np.int64)
+    cut = to_strings(data[np.repeat(np.append(kept, True), spans)], borders - borders_of(lost))
+    return cut.take(pa.array(np.arange(len(texts)), mask=lost == 0))
+
+
+def _search_words(
+    words: pa.Array, owners: np.ndarray, n_texts: int, min_words: int, min_repeats: int
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Each text's runs, and whether each word is kept.
+
+    All texts of a slice share one index, in which no two of them have a symbol in common.
+    """
     coded = words.dictionary_encode()
-    spans = np.bincount(owners, minlength=len(texts)) + 1  # Each ends in a symbol of its own.
+    spans = np.bincount(owners, minlength=n_texts) + 1  # Each ends in a symbol of its own.
     places = np.arange(len(words)) + owners
-    symbols = np.repeat(np.arange(len(texts)) * (len(coded.dictionary) + 1), spans)
+    symbols = np.repeat(np.arange(n_texts) * (len(coded.dictionary) + 1), spans)
     symbols[places] += to_vector(coded.indices) + 1
     begins, ends, periods = find_runs(symbols, min_words, min_repeats)
 
@@ -83,10 +130,7 @@ def _search_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Struc
     runs = pa.StructArray.from_arrays(fields, _RUN_FIELDS)
     tally = partial(np.bincount, minlength=len(symbols))
     kept = ((tally(begins + periods) - tally(ends)).cumsum() == 0)[places]
-    left = to_ragged(words.filter(kept), np.bincount(owners[kept], minlength=len(texts)))
-    collapsed = pc.binary_join(left, pa.scalar(" ", words.type))
-    listed = to_ragged(runs, np.bincount(hosts, minlength=len(texts)))
-    return pa.StructArray.from_arrays([listed, collapsed], ["runs", "collapsed"])
+    return to_ragged(runs, np.bincount(hosts, minlength=n_texts)), kept
 
 
 def find_runs(symbols: np.ndarray, min_length: int, min_repeats: int) -> np.ndarray:
