@@ -85,6 +85,18 @@ class FactorizationMachine:
         pairs = (all_products - row_sums((self.factors**2).sum(axis=1), power=2)) / 2
         return _logistic(self.bias + row_sums(self.weights) + pairs)
 
+    def contributions(self, slots: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of one row's slots that add to its log-odds, and what each adds.
+
+        A slot paired with itself stands for its own weight.
+        """
+        active = np.flatnonzero(self.factors[slots].any(axis=1))
+        scaled = self.factors[slots[active]] * values[active, None]
+        i, j = np.triu_indices(len(active), 1)
+        pairs = np.hstack([[slots, slots], [slots[active[i]], slots[active[j]]]]).T
+        amounts = np.concatenate([self.weights[slots] * values, (scaled @ scaled.T)[i, j]])
+        return pairs[amounts != 0], amounts[amounts != 0]
+
 
 def loss_gradient(table: np.ndarray, batch: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The gradient of the mean logistic loss of dense rows, laid out like the ``table``."""

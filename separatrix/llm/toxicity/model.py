@@ -9,15 +9,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from separatrix.functions.arrow import contiguous, to_lists, to_ragged, to_tensor, to_vector
 from separatrix.functions.sql import aggregate
-from separatrix.llm.batches import bounded_runs, map_slices, to_bytes
+from separatrix.llm.batches import borders_of, bounded_runs, map_slices, to_bytes
 from separatrix.llm.rows import column, pack, unpack, whole_text
 from separatrix.llm.toxicity.machine import FactorizationMachine, Features, Training
 from separatrix.llm.toxicity.terms import TermHasher, TermTable
@@ -28,6 +30,11 @@ from separatrix.sources.store import TableStore, settings_of, with_settings
 _CLASS_SIZES = ("count_if(label = 0) AS clean", "count_if(label = 1) AS toxic")
 _SLICE_BYTES = 1 << 19
 
+_REASON = pa.struct({"terms": pa.list_(pa.string()), "log_odds": pa.float64()})
+_EVIDENCE = pa.struct(
+    {"term_log_odds": pa.float64(), "pair_log_odds": pa.float64(), "reasons": pa.list_(_REASON)}
+)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -96,6 +103,41 @@ class ToxicityModel:
         """The rows that score below ``threshold``, with all their columns unchanged."""
         return unpack(pack(docs, score=self._score(text)).where(F.col("score") < threshold))
 
+    def explain(
+        self,
+        docs: DataFrame,
+        text: str | Column = "text",
+        n_reasons: int = 5,
+        keep: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Add the evidence behind each score, so that a person can review what would be removed.
+
+        With the bias, ``term_log_odds`` and ``pair_log_odds`` sum to the score's log-odds.
+        ``reasons`` lists the ``n_reasons`` single ``terms`` or pairs of them that raise it most, by
+        falling ``log_odds`` and on ties by hash. A stem ends in a hyphen. The model stores no
+        words: they are spelled from the text itself. Null and empty texts have zeros and no
+        reasons. Long texts, repeated rows, empty tables and ``keep`` are treated as by ``score``.
+        """
+        require_positive(n_reasons=n_reasons)
+        table, machine = TermTable(self.hashes), self.machine
+
+        def evidence(own_text: str, slots: np.ndarray, values: np.ndarray) -> tuple:
+            pairs, amounts = machine.contributions(slots, values)
+            best = np.lexsort([pairs[:, 1], pairs[:, 0], -amounts])[:n_reasons]
+            best, is_single = best[amounts[best] > 0], pairs[:, 0] == pairs[:, 1]
+            names = table.spellings(own_text, pairs[best].ravel())
+            reasons = [(sorted({names[slot] for slot in pairs[n]}), amounts[n]) for n in best]
+            return amounts[is_single].sum(), amounts[~is_single].sum(), reasons
+
+        def explain_slice(texts: pa.Array) -> pa.Array:
+            slots, values, counts = table.features(texts)
+            rows = zip(texts.to_pylist(), pairwise(borders_of(counts)))
+            return pa.array([evidence(t, slots[a:b], values[a:b]) for t, (a, b) in rows], _EVIDENCE)
+
+        result_type = from_arrow_type(_EVIDENCE).simpleString()
+        found = map_slices(explain_slice, whole_text(text), result_type, _SLICE_BYTES)
+        return unpack(pack(docs, keep, found=found).select("row", "found.*"), *_EVIDENCE.names)
+
     def save(self, store: TableStore, name: str) -> None:
         """Write the model as a table with one row per term."""
         machine = self.machine

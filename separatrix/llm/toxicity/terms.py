@@ -38,15 +38,32 @@ class TermHasher:
     def terms(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Lots of term hashes, each with the position of its text. Whole words have odd hashes."""
         strings = texts.to_pylist()
-        joined, borders = " ".join(strings) + " ", borders_of([len(s) + 1 for s in strings])
-        word_break, start = regex.compile(f"[^{_WORD_CLASS}]|[{_UNSPACED_CLASS}]"), 0
-        while start < len(joined):
-            stop = word_break.search(joined, min(start + _PIECE_CHARACTERS, len(joined) - 1)).end()
-            letters = self._fold(joined[start:stop])
+        borders = borders_of([len(s) + 1 for s in strings])
+        for start, letters in self._pieces(" ".join(strings) + " "):
             firsts, lengths = _words(letters)
             owners = np.searchsorted(borders, firsts + start, side="right") - 1
             for members, hashes in _hashes(letters, firsts, lengths):
                 yield owners[members], hashes.view(np.int64)
+
+    def spellings(self, text: str, wanted: np.ndarray) -> dict[int, str]:
+        """The terms of a text that have the ``wanted`` hashes. A stem ends in a hyphen."""
+        found = {}
+        for _, letters in self._pieces(text + " "):
+            firsts, lengths = _words(letters)
+            lots = zip([0, *STEM_LENGTHS], _hashes(letters, firsts, lengths))
+            for stem, (members, hashes) in lots:
+                met, places, _ = np.intersect1d(hashes.view(np.int64), wanted, return_indices=True)
+                for term, word in zip(met.tolist(), members[places]):
+                    points = letters[firsts[word] :][: stem or lengths[word]] % _STANDS_ALONE
+                    found[term] = "".join(map(chr, points)) + ("-" if stem else "")
+        return found
+
+    def _pieces(self, text: str) -> Iterator[tuple[int, np.ndarray]]:
+        """The start and the folded letters of each piece of a text that ends in a space."""
+        word_break, start = regex.compile(f"[^{_WORD_CLASS}]|[{_UNSPACED_CLASS}]"), 0
+        while start < len(text):
+            stop = word_break.search(text, min(start + _PIECE_CHARACTERS, len(text) - 1)).end()
+            yield start, self._fold(text[start:stop])
             start = stop
 
     def _fold(self, text: str) -> np.ndarray:
@@ -95,6 +112,11 @@ class TermTable:
         values = np.log1p(occurrences / np.maximum(n_words[owners] / 100, 1))
         return Features(slots, values, np.bincount(owners, minlength=len(texts)))
 
+    def spellings(self, text: str, slots: np.ndarray) -> dict[int, str]:
+        """How a text spells the terms in some of its slots."""
+        names = self._hasher.spellings(text, self.hashes[slots]) if len(slots) else {}
+        return {slot: names[self.hashes[slot]] for slot in slots.tolist()}
+
 
 def _words(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and its length."""

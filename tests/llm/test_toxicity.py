@@ -139,3 +139,36 @@ def test_held_out_documents_get_their_labels(spark, data_root):
     judged = scored.join(read_corpus_table(spark, folder, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
+def test_reasons_name_the_abusive_pair(spark):
+    train, test = (frame(spark, LABELLED, list(paired(*ids))) for ids in [(0, 800), (1000, 40)])
+    toxic = ToxicityModel.fit(train, train).explain(test.where("toxic = 1"), n_reasons=1).collect()
+    assert len(toxic) == 20
+    for row in toxic:
+        jibe, *_, group = row.text.split()
+        assert row.pair_log_odds > 0
+        assert {term[:3] for term in row.reasons[0].terms} == {jibe[:3], group[:3]}
+
+
+def test_evidence_adds_up_to_the_score_and_is_spelled_from_the_text(spark, monkeypatch):
+    monkeypatch.setattr(terms, "_PIECE_CHARACTERS", 5000)
+    known, rng = "Gribble ZORGS 猫 été", np.random.default_rng(1)
+    hashes = np.unique(np.concatenate([h for _, h in terms.TermHasher().terms(pa.array([known]))]))
+    machine = FactorizationMachine(-1.0, np.ones(len(hashes)), rng.normal(size=(len(hashes), 2)))
+    model = ToxicityModel(hashes, machine)
+    docs = documents(spark, [known, known, f"{prose(1, 50_000)} {known}", None, *AWKWARD])
+    clashing = docs.selectExpr("*", "1 AS found", "2 AS row", "3 AS Reasons")
+    rows = model.explain(model.score(clashing), n_reasons=1000).orderBy("doc_id").collect()
+    for row in rows:
+        log_odds = machine.bias + row.term_log_odds + row.pair_log_odds
+        assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(row.score)
+        amounts = [reason.log_odds for reason in row.reasons]
+        assert amounts == sorted(amounts, reverse=True) and min(amounts, default=1) > 0
+    stems = {f"{word[:n]}-" for word in ("gribble", "zorgs", "été") for n in range(3, 8)}
+    for row in rows[:3]:
+        singles = {reason.terms[0] for reason in row.reasons if len(reason.terms) == 1}
+        assert singles == {"gribble", "zorgs", "猫", "été", *stems}
+    assert rows[0].reasons == rows[1].reasons and (rows[0].found, rows[0].row) == (1, 2)
+    assert (rows[3].term_log_odds, rows[3].pair_log_odds, rows[3].reasons) == (0, 0, [])
+    assert model.explain(docs.limit(0)).count() == 0
