@@ -71,6 +71,10 @@ class Moments:
         """The moments of both sets of rows together."""
         return self._merged(self.frame.unionByName(other.frame))
 
+    def regrouped(self, rekey: Callable[[DataFrame], DataFrame]) -> Moments:
+        """The moments of new groups, under whose keys ``rekey`` lists the rows of the old ones."""
+        return self._merged(rekey(self.frame))
+
     def of_other_folds(self, fold: str, folds: int) -> Moments:
         """For each value 0 .. folds - 1 of the key ``fold``, the moments of all the others."""
         name = quote(fold)

@@ -39,15 +39,14 @@ from separatrix.functions.sql import (
 from separatrix.functions.vectors import collect_in_order
 from separatrix.operators.blocks import apply_by_key
 from separatrix.operators.classifiers import Classifier, Fisher, GaussianNB, Model, Rules
-from separatrix.operators.classifiers.base import OUTPUTS
+from separatrix.operators.classifiers.base import OUTPUTS, Folds
 from separatrix.operators.classifiers.rules import rule_schema
 from separatrix.operators.encoding import SparseLayout
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup, join_on
-from separatrix.operators.moments import Moments, class_moments
+from separatrix.operators.moments import Moments
 from separatrix.operators.sparse.equations import solve_equations
 from separatrix.operators.sparse.moments import SparseMoments, sparse_moments
-from separatrix.session import materialize
 from separatrix.sources.store import TableStore
 
 
@@ -65,6 +64,10 @@ class WithIndicators(Classifier):
     def fit(self, train: Examples) -> SparseRules:
         return self.fit_moments(sparse_moments(train, self.layout))
 
+    def fit_folds(self, dealt: Examples, folds: Folds) -> SparseRules:
+        """Every row is counted in its own fold only, and the counts of the folds are merged."""
+        return self.fit_moments(sparse_moments(dealt, self.layout).regrouped(folds.for_the_others))
+
     def fit_moments(self, moments: SparseMoments) -> SparseRules:
         """Fit from moments that several classifiers can share."""
         self.classifier.check_classes(moments.numbers.classes)
@@ -183,26 +186,20 @@ def _fit_naive_bayes(classifier: GaussianNB, moments: SparseMoments) -> SparseRu
 def _fit_fisher(classifier: Fisher, moments: SparseMoments) -> SparseRules:
     numbers = moments.numbers
     by, width = numbers.by, numbers.width
-    weights = materialize(_fisher_direction(moments, classifier.ridge))
-    levels = weights.where(f"i >= {width}").selectExpr(
-        *quoted(by), "i AS position", "value AS weight", "array(0D, value) AS gain"
+    solution = _fisher_direction(moments, classifier.ridge)
+    weights = Lookup(solution.withColumnRenamed("value", "weight"), [*by, "i"])
+    levels = weights.frame.where(f"i >= {width}").selectExpr(
+        *quoted(by), "i AS position", "weight", "array(0D, weight) AS gain"
     )
     levels = Lookup(levels, [*by, "position"])
-    listed = f"{collect_in_order('value', 'i')} AS weights"
-    directions = aggregate(weights.where(f"i < {width}"), by, listed).where("size(weights) > 0")
-
-    # The threshold follows from the moments of the training rows' scores.
-    uncut = _rules(classifier, numbers, directions, struct(weights="weights", threshold="0D"))
-    train = Examples(moments.rows, width, numbers.classes, by)
-    scores = SparseRules(uncut, levels).predict(train, ["score"])
-    projected = scores.selectExpr("*", "array(nvl(score, 0)) AS features")
-    line = Examples(projected, 1, train.classes, by)
+    listed = f"{collect_in_order('weight', 'i')} AS weights"
+    directions = aggregate(weights.frame.where(f"i < {width}"), by, listed)
 
     def cut(statistics: ClassStatistics) -> dict[str, pa.Array]:
         along = np.ones((len(statistics.count), 1))
         return {"cut": to_structs(*classifier.solve_along(along, statistics))}
 
-    cuts = class_moments(line).solve(cut, {"cut": classifier.schema})
+    cuts = moments.along(weights).solve(cut, {"cut": classifier.schema})
     cuts = join_on(cuts, directions, by, "left")
     fields = {name: f"cut.{name}" for name in ("midpoint", "slope", "threshold")}
     rule = f"IF(cut IS NOT NULL, {struct(weights='weights', **fields)}, NULL)"
@@ -222,7 +219,7 @@ def _fisher_direction(moments: SparseMoments, ridge: float) -> DataFrame:
     scatter = f"sum(value / (n[int(label = {second})] - 1))"
     # A ridge that is lost in the rounding of a huge variance would leave the matrix singular.
     extra = f"IF(i = j AND i < {layout.width}, greatest({literal(ridge)}, 1e-15D * {scatter}), 0)"
-    products = viable.attach(moments.products())
+    products = viable.attach(moments.products)
     cells = aggregate(products, [*by, "i", "j"], f"{scatter} + {extra} AS value")
     difference = f"sum(IF(label = {second}, mean, -mean))"
     is_real = f"abs({difference}) > {MEAN_ROUNDING}D * max(abs(mean) + sqrt(variance))"

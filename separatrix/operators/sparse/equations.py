@@ -2,12 +2,14 @@
 
 The levels of one column never share a row, so their block of the matrix is diagonal and can be
 eliminated exactly, a lot of levels at a time. If few unknowns are then left, one task solves for
-them. If several columns have many levels, conjugate gradients run on the whole table instead.
+them. If several columns have many levels, conjugate gradients run instead: inside a task for a
+group whose cells measure few enough, and on the table for the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,13 @@ from separatrix.session import materialize
 # The most unknowns in any dense matrix.
 MAX_DENSE_UNKNOWNS = 1024
 
+# The most cells of a sparse matrix that one task holds.
+MAX_TASK_CELLS = 1 << 22
+
 # Iteration ends when the residual has shrunk by this factor. Running out of steps is an error.
 _TOLERANCE = 1e-12
 _MAX_STEPS = 2000
+_UNSOLVED = f"no solution within {_MAX_STEPS} steps: try a larger ridge"
 
 # The column of the right-hand side.
 _TARGET = -1
@@ -40,12 +46,16 @@ def solve_equations(
     system = materialize(cells.unionByName(targets.selectExpr("*", f"{_TARGET} AS j")))
     if n_unknowns - len(diagonal) <= MAX_DENSE_UNKNOWNS:
         return _by_elimination(system, by, diagonal)
-    return _by_conjugate_gradients(system, by)
+    sizes = aggregate(system, by, "count(*) AS _cells")
+    large = Lookup(sizes.where(f"_cells > {MAX_TASK_CELLS}"), by)
+    if large.is_empty:
+        return _iterate_in_tasks(system, by)
+    small = _iterate_in_tasks(large.attach(system, "left").where("_cells IS NULL"), by)
+    return small.unionByName(_iterate_on_table(materialize(large.attach(system)), by))
 
 
 def _by_elimination(system: DataFrame, by: Sequence[str], diagonal: range) -> DataFrame:
-    def with_keys(source: pa.Table, **columns: np.ndarray) -> pa.Table:
-        return pa.table({key: pa.repeat(source[key][0], len(columns["i"])) for key in by} | columns)
+    with_keys = partial(_with_keys, by)
 
     def schur_terms(lot: pa.Table) -> pa.Table:
         rows, columns, matrix = _dense(lot)
@@ -73,6 +83,10 @@ def _by_elimination(system: DataFrame, by: Sequence[str], diagonal: range) -> Da
     return substituted.unionByName(known.frame.withColumnsRenamed({"j": "i", "_known": "value"}))
 
 
+def _with_keys(by: Sequence[str], source: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table({key: pa.repeat(source[key][0], len(columns["i"])) for key in by} | columns)
+
+
 def _dense(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows and the columns that some cells lie in, and the matrix of just those."""
     (rows, i), (columns, j) = (np.unique(to_vector(cells[n]), return_inverse=True) for n in "ij")
@@ -81,7 +95,37 @@ def _dense(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, columns, matrix
 
 
-def _by_conjugate_gradients(system: DataFrame, by: Sequence[str]) -> DataFrame:
+def _iterate_in_tasks(system: DataFrame, by: Sequence[str]) -> DataFrame:
+    def solve(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([("i", "ascending"), ("j", "ascending")])  # A retry rounds alike.
+        i, j, value = (to_vector(cells[name]) for name in ("i", "j", "value"))
+        (unknowns, rows), inside = np.unique(i, return_inverse=True), j != _TARGET
+        matrix = rows[inside], np.searchsorted(unknowns, j[inside]), value[inside]
+        target = np.bincount(rows, np.where(inside, 0, value))
+        return _with_keys(by, cells, i=unknowns, value=_conjugate_gradients(*matrix, target))
+
+    schema = extended_schema(system, [*by, "i", "value"], {})
+    return system.groupBy(*quoted(by)).applyInArrow(solve, schema)
+
+
+def _conjugate_gradients(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    pivots = np.bincount(rows, values * (rows == columns))
+    x, residual, direction = np.zeros(len(target)), target, target / pivots
+    first = norm = residual @ direction
+    for _ in range(_MAX_STEPS):
+        if not norm > _TOLERANCE**2 * first:
+            return x
+        image = np.bincount(rows, values * direction[columns])
+        step = norm / (direction @ image)
+        x, residual = x + step * direction, residual - step * image
+        last, norm = norm, residual @ (residual / pivots)
+        direction = residual / pivots + norm / last * direction
+    raise ArithmeticError(_UNSOLVED)
+
+
+def _iterate_on_table(system: DataFrame, by: Sequence[str]) -> DataFrame:
     """Scaled by the diagonal, with one reduction a step (Chronopoulos and Gear, 1989)."""
     unknown, matrix = [*by, "i"], system.where(f"j <> {_TARGET}")
     begun = "sum(value * int(i = j)) AS pivot", f"sum(value * int(j = {_TARGET})) AS residual"
@@ -109,4 +153,4 @@ def _by_conjugate_gradients(system: DataFrame, by: Sequence[str]) -> DataFrame:
         moved = {"x": "x + _step * direction", "residual": "residual - _step * image"}
         rows = with_columns(rows, moved | {"_last": "_norm", "_first": "coalesce(_first, _norm)"})
         state = project(rows, *state.columns)
-    raise ArithmeticError(f"no solution within {_MAX_STEPS} steps: try a larger ridge")
+    raise ArithmeticError(_UNSOLVED)

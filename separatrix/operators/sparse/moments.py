@@ -7,12 +7,13 @@ the number of levels.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from separatrix.functions.sql import aggregate, array, literal_array, quoted, struct
+from separatrix.functions.sql import aggregate, array, literal_array, project, quoted, struct
 from separatrix.operators.encoding import SparseLayout
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
@@ -26,17 +27,56 @@ class SparseMoments:
     """What is known of each class of each group.
 
     Attributes:
-        rows: The labelled rows, with the column ``indicators``.
-        layout: Where their numbers and indicators stand.
+        layout: Where the numbers and indicators stand.
         numbers: The moments of the numbers.
         ones: For each indicator ``position`` that a class uses: the class's ``n_rows``, the
             ``n_ones`` of them that have it, and the ``sums`` of those rows' centred numbers.
+        pairs: Each class's ``cooccurrences``, which are counted only if a classifier needs them.
     """
 
-    rows: DataFrame
     layout: SparseLayout
     numbers: Moments
     ones: DataFrame
+    pairs: DataFrame
+
+    def regrouped(self, rekey: Callable[[DataFrame], DataFrame]) -> SparseMoments:
+        """As ``Moments.regrouped``. Counts add up, and sums are centred on the new means."""
+        keys, numbers = [*self.numbers.by, "label"], self.numbers.regrouped(rekey)
+        old, new = Lookup(self.numbers.frame, keys), Lookup(numbers.frame, keys)
+        parts = rekey(old.attach(self.ones, columns=["mean AS _old"]).drop("n_rows"))
+        sums = (f"sum(sums[{j}] + n_ones * (_old[{j}] - mean[{j}]))" for j in range(numbers.width))
+        ones = aggregate(
+            new.attach(parts, columns=["n_rows", "mean"]),
+            [*keys, "n_rows", "position"],
+            "sum(n_ones) AS n_ones",
+            f"{array(sums)} AS sums",
+        )
+        pairs = aggregate(rekey(self.pairs), [*keys, "i", "j"], "sum(n_rows) AS n_rows")
+        numbers = replace(numbers, frame=new.frame)
+        return SparseMoments(self.layout, numbers, materialize(ones), pairs)
+
+    def along(self, weights: Lookup) -> Moments:
+        """The moments of the rows' weighted sums, given each group's ``weight`` of feature ``i``."""
+        keys = [*self.numbers.by, "label"]
+        means = weights.attach(self.features().withColumnRenamed("position", "i")).selectExpr(
+            *quoted(keys), "weight * mean AS _mean", f"i >= {self.numbers.width} AS _is_indicator"
+        )
+        halves = weights.attach(self.products).selectExpr(
+            *quoted(keys), "j AS i", "value * weight AS _half"
+        )
+        squares = weights.attach(halves).selectExpr(*quoted(keys), "_half * weight AS _square")
+        terms = project(self.numbers.frame, *keys, "n_rows")
+        for more in (means, squares):
+            terms = terms.unionByName(more, allowMissingColumns=True)
+        centred = "sum(_square) - sum(n_rows) * pow(sum(IF(_is_indicator, _mean, 0)), 2)"
+        frame = aggregate(
+            terms,
+            keys,
+            "sum(n_rows) AS n_rows",
+            "array(nvl(sum(_mean), 0)) AS mean",
+            f"array(greatest({centred}, 0)) AS m2",
+        )
+        return replace(self.numbers, frame=frame, width=1)
 
     def features(self) -> DataFrame:
         """Each class's ``mean`` and population ``variance`` at every ``position`` that it uses."""
@@ -48,6 +88,7 @@ class SparseMoments:
         indicators = shares.selectExpr("*", "mean * (1 - mean) AS variance")
         return numbers.selectExpr(*keys, "mean", variance).unionByName(indicators)
 
+    @cached_property
     def products(self) -> DataFrame:
         """Each class's symmetric matrix of summed products as cells ``i``, ``j`` and ``value``.
 
@@ -64,20 +105,24 @@ class SparseMoments:
             return rows.selectExpr(*quoted(keys), f"inline({both})")
 
         with_numbers = self.ones.selectExpr("*", "posexplode(sums) AS (number, product)")
-        return union_all(
+        matrix = union_all(
             [
                 self.numbers.cells().selectExpr(*quoted(keys), "i", "j", "m2 AS value"),
                 cells(with_numbers, "position", "number", "product"),
                 cells(self.ones, "position", "position", "n_ones"),
-                cells(cooccurrences(self.rows, keys), "i", "j", "n_rows"),
+                cells(self.pairs, "i", "j", "n_rows"),
                 cells(self.ones, "position", constant, "n_ones"),
                 cells(self.numbers.frame, constant, constant, "n_rows"),
             ]
         )
+        return materialize(matrix)
 
 
 def sparse_moments(examples: Examples, layout: SparseLayout) -> SparseMoments:
-    """Summarise rows whose ``features`` are the numbers, and that carry their ``indicators``."""
+    """Summarise rows whose ``features`` are the numbers, and that carry their ``indicators``.
+
+    Indicators beyond the layout are ignored, so the same rows can train models with fewer columns.
+    """
     if examples.width != layout.n_numbers or not examples.width:
         raise ValueError("the features must be the layout's numbers; without any, add a constant")
     keys, rows = [*examples.by, "label"], examples.labelled().frame
@@ -87,13 +132,15 @@ def sparse_moments(examples: Examples, layout: SparseLayout) -> SparseMoments:
     centred = classes.attach(rows, columns=["n_rows", "mean"]).selectExpr(
         *quoted([*keys, "n_rows", "indicators"]), *(f"{x} AS {name}" for name, x in offsets.items())
     )
+    active = centred.selectExpr("* EXCEPT (indicators)", "explode(indicators) AS position")
     ones = aggregate(
-        centred.selectExpr("* EXCEPT (indicators)", "explode(indicators) AS position"),
+        active.where(f"position < {layout.width}"),
         [*keys, "n_rows", "position"],
         "count(*) AS n_ones",
         f"{array(f'sum({name})' for name in offsets)} AS sums",
     )
-    return SparseMoments(rows, layout, replace(numbers, frame=classes.frame), materialize(ones))
+    pairs = cooccurrences(rows, keys).where(f"j < {layout.width}")
+    return SparseMoments(layout, replace(numbers, frame=classes.frame), materialize(ones), pairs)
 
 
 def cooccurrences(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

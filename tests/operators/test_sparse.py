@@ -52,7 +52,9 @@ def test_naive_bayes_with_several_classes_survives_saving(spark, tmp_path):
     assert_same(predicted, sx.GaussianNB().fit(dense).predict(dense))
 
 
-def test_conjugate_gradients_solve_each_group(spark, monkeypatch):
+@pytest.mark.parametrize("task_cells", [30, 29], ids=["in tasks", "on the table"])
+def test_conjugate_gradients_solve_each_group(spark, monkeypatch, task_cells):
+    monkeypatch.setattr(equations, "MAX_TASK_CELLS", task_cells)
     monkeypatch.setattr(equations, "MAX_DENSE_UNKNOWNS", 2)
     rng = np.random.default_rng(1)
     factors, targets = rng.normal(size=(3, 9, 5)) * [1, 10, 100, 1, 1], rng.normal(size=(3, 5))
@@ -68,6 +70,47 @@ def test_conjugate_gradients_solve_each_group(spark, monkeypatch):
     assert_same(equations.solve_equations(cells, sides, ["g"], 5, range(0)), expected)
 
 
+def test_large_and_small_systems_are_solved_together(spark, monkeypatch):
+    monkeypatch.setattr(equations, "MAX_DENSE_UNKNOWNS", 1)
+    monkeypatch.setattr(equations, "MAX_TASK_CELLS", 2)
+    cells = [(None, 0, 0, 2.0), (None, 0, 3, 1.0), (None, 3, 0, 1.0), (None, 3, 3, 2.0)]
+    cells = frame(spark, "g int, i int, j int, value double", [*cells, (1, 2, 2, 4.0)])
+    sides = frame(spark, "g int, i int, value double", [(None, 0, 3.0), (1, 2, 2.0)])
+    expected = frame(spark, sides.schema.toDDL(), [(None, 0, 2.0), (None, 3, -1.0), (1, 2, 0.5)])
+    assert_same(equations.solve_equations(cells, sides, ["g"], 4, range(0)), expected)
+
+
+def test_fisher_with_two_wide_columns_equals_the_dense_model(spark):
+    n_levels, n_rows, rng = 1100, 6000, np.random.default_rng(3)
+    levels = rng.integers(0, n_levels, (n_rows, 2)) + [1, 1 + n_levels]
+    levels[::3, 0] = 7
+    y = (rng.random(n_rows) < 0.2 + 0.3 * (levels % 2).sum(axis=1)).astype(int)
+    x = np.zeros((n_rows, 1 + 2 * n_levels))
+    x[:, 0] = rng.normal(size=n_rows) + y
+    np.put_along_axis(x, levels, 1, axis=1)
+    rows = examples(spark, np.column_stack([x[:, 0], levels]), y).frame.selectExpr(
+        "* EXCEPT (features)",
+        "slice(features, 1, 1) AS features",
+        "CAST(slice(features, 2, 2) AS array<int>) AS indicators",
+    )
+    sparse, layout = sx.Examples(rows, 1), sx.SparseLayout(1, (n_levels, n_levels))
+    model = sx.WithIndicators(sx.Fisher(), layout).fit(sparse)
+    found, expected = model.predict(sparse, ["score", "threshold"]), brute.fisher(x, y, x)
+    assert column(found, "score") == pytest.approx(expected.score, 1e-7, 1e-9)
+    assert found.first().threshold == pytest.approx(expected.threshold, 1e-7)
+
+
+@pytest.mark.parametrize("classifier", [sx.GaussianNB(), sx.Fisher()], ids=["nb", "fisher"])
+def test_merged_folds_give_the_models_of_their_rows(spark, classifier):
+    def with_unlabelled(rows):
+        label = "IF(row_id % 10 = 9, NULL, label) AS label"
+        return rows.with_frame(rows.frame.selectExpr("* EXCEPT (label)", label))
+
+    dense, sparse = map(with_unlabelled, both_forms(spark, group=[7, 8, 8, *[None, 1, 1] * 99]))
+    predicted = sx.cross_predict(sparse, sx.WithIndicators(classifier, LAYOUT), folds=3)
+    assert_same(predicted.drop("indicators"), sx.cross_predict(dense, classifier, folds=3))
+
+
 def test_sparse_models_take_part_in_cross_validation(spark):
     dense, sparse = both_forms(spark)
     result = sx.cross_validate(sparse, {"fisher": sx.WithIndicators(sx.Fisher(), LAYOUT)})
