@@ -11,6 +11,7 @@ from separatrix.operators.encoding import OneHotEncoder
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup, join_on
 from separatrix.operators.sparse import SparseRules, WithIndicators, cooccurrences, sparse_moments
+from separatrix.operators.validation import cross_validate
 from separatrix.plans.contacts.inputs import CAMPAIGN, NUMBERS, numeric_examples, read_contacts
 from separatrix.session import side_by_side
 from separatrix.sources.store import TableStore
@@ -57,6 +58,30 @@ def many_level_campaign_scoring(
     return result
 
 
+def many_level_cross_validation(
+    spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42
+) -> DataFrame:
+    """Whether a call's answers, and then its branch, are worth having as features.
+
+    Naive Bayes and Fisher are cross-validated on shared folds with each ``feature_set``: the
+    ``numbers`` alone, with the ``answers``, and with the ``branches`` as well.
+    """
+    encoder, rows = _encode(read_contacts(spark, data_dir), len(NUMBERS))
+    branches = encoder.layout(len(NUMBERS))
+    answers = branches._replace(widths=branches.widths[: len(CAMPAIGN.nominals)])
+    models = {}
+    for name, classifier in (("naive_bayes", GaussianNB()), ("fisher", Fisher())):
+        models[f"{name}/numbers"] = classifier
+        models[f"{name}/answers"] = WithIndicators(classifier, answers)
+        models[f"{name}/branches"] = WithIndicators(classifier, branches)
+    calls = numeric_examples(rows, keep=["indicators"])
+    return cross_validate(calls, models, folds=folds, seed=seed).selectExpr(
+        "split_part(model, '/', 1) AS model",
+        "split_part(model, '/', 2) AS feature_set",
+        "* EXCEPT (model)",
+    )
+
+
 def level_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many calls have each two indicators in common, which shows levels that go together."""
     encoder, rows = _encode(read_contacts(spark, data_dir), 0)

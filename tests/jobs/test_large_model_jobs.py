@@ -6,8 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from separatrix import TableStore
-from separatrix.plans.contacts.levels import LEVEL_COLUMNS, many_level_campaign_scoring
+from separatrix import TableStore, stratified_kfold
+from separatrix.plans.contacts.inputs import numeric_examples, read_contacts
+from separatrix.plans.contacts.levels import (
+    LEVEL_COLUMNS,
+    many_level_campaign_scoring,
+    many_level_cross_validation,
+)
 from separatrix.plans.leads import routing, scoring
 from separatrix.plans.observations.models import custom_classifier_full_training
 from tests import brute
@@ -15,14 +20,21 @@ from tests.compare import assert_same, fetch
 from tests.tables import NUMBERS, with_vectors
 
 
-def test_many_level_scoring_equals_dense_models(spark, tables, tmp_path):
-    everyone, calls = tables.pandas("campaign_contacts"), tables.contacts()
+def dense_vectors(tables, calls, columns):
+    """The levels of some columns, and the calls' numbers followed by those levels' indicators."""
+    everyone = tables.pandas("campaign_contacts")
     levels = [
         (name, level)
-        for name in LEVEL_COLUMNS
+        for name in columns
         for level in sorted(set(everyone[name].dropna()) - {"unknown"})[1:]
     ]
     x = np.column_stack([brute.vectors(calls), *(calls[name] == level for name, level in levels)])
+    return levels, x
+
+
+def test_many_level_scoring_equals_dense_models(spark, tables, tmp_path):
+    calls = tables.contacts()
+    levels, x = dense_vectors(tables, calls, LEVEL_COLUMNS)
     train, y = x[calls.label.notna()], calls.label.dropna().to_numpy(int)
     bayes, fisher = brute.naive_bayes(train, y, x), brute.fisher(train, y, x)
     expected = {
@@ -47,6 +59,22 @@ def test_many_level_scoring_equals_dense_models(spark, tables, tmp_path):
     assert np.allclose(np.stack(stored.nb_variances)[:, 0], train[y == 0].var(axis=0) + floor)
 
 
+def test_many_level_cross_validation_equals_dense_models(spark, tables):
+    rows = numeric_examples(read_contacts(spark, tables.dir)).labelled().frame
+    dealt = stratified_kfold(rows, "label", "row_id", 5, 42)
+    calls = tables.contacts().merge(fetch(dealt.selectExpr("row_id AS contact_id", "fold")))
+    y, tests = calls.label.to_numpy(int), [(calls.fold == fold).to_numpy() for fold in range(5)]
+    columns = {"numbers": (), "answers": LEVEL_COLUMNS[:-1], "branches": LEVEL_COLUMNS}
+    results = many_level_cross_validation(spark, tables.dir).collect()
+    assert len({(row.model, row.feature_set) for row in results}) == len(results) == 6
+    for row in results:
+        _, x = dense_vectors(tables, calls, columns[row.feature_set])
+        classify = getattr(brute, row.model)
+        folds = [(y[test], classify(x[~test], y[~test], x[test])) for test in tests]
+        assert row.accuracies == pytest.approx([np.mean(v.prediction == own) for own, v in folds])
+        assert row.auc == pytest.approx(np.mean([brute.auc(own == 1, v.score) for own, v in folds]))
+
+
 def test_routing_equals_dense_models(spark, tables):
     calls = tables.contacts().dropna(subset="branch_id")
     versions = tables.pandas("campaign_leads").sort_values("revision")
