@@ -56,7 +56,7 @@ class SparseMoments:
         return SparseMoments(self.layout, numbers, materialize(ones), pairs)
 
     def along(self, weights: Lookup) -> Moments:
-        """The moments of the rows' weighted sums, given each group's ``weight`` of feature ``i``."""
+        """The moments of the rows' weighted sums, given each feature ``i``'s ``weight``."""
         keys = [*self.numbers.by, "label"]
         means = weights.attach(self.features().withColumnRenamed("position", "i")).selectExpr(
             *quoted(keys), "weight * mean AS _mean", f"i >= {self.numbers.width} AS _is_indicator"
