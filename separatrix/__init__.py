@@ -21,6 +21,7 @@ from separatrix.operators.classifiers import (
     QDA,
     Classifier,
     Fisher,
+    FittedCopies,
     FromArrays,
     FromEstimator,
     FromSummaries,
@@ -133,6 +134,7 @@ __all__ = [
     "CurveDesign",
     "Examples",
     "Fisher",
+    "FittedCopies",
     "FromArrays",
     "FromEstimator",
     "FromSummaries",

@@ -1,6 +1,6 @@
 """Classifiers. Each one fits a separate model for every group of its ``Examples``."""
 
-from separatrix.operators.classifiers.arrays import FromArrays
+from separatrix.operators.classifiers.arrays import FittedCopies, FromArrays
 from separatrix.operators.classifiers.base import Classifier, Model
 from separatrix.operators.classifiers.estimator import FromEstimator
 from separatrix.operators.classifiers.fisher import Fisher, MinErrorFisher
@@ -16,6 +16,7 @@ __all__ = [
     "QDA",
     "Classifier",
     "Fisher",
+    "FittedCopies",
     "FromArrays",
     "FromEstimator",
     "FromSummaries",

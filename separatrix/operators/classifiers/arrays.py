@@ -20,6 +20,7 @@ from separatrix.operators.classifiers.failures import FailureGuard
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
 from separatrix.operators.sampling import repeated_training_sample
+from separatrix.sources.store import TableStore, settings_of, with_settings
 
 
 class ArrayEstimator(Protocol):
@@ -104,6 +105,19 @@ class FittedCopies(Model):
         schema = extended_schema(examples.frame, carried, dict(zip(OUTPUTS, types)))
         return apply_by_key(examples.frame, self.table, predict_block, schema)
 
+    def save(self, store: TableStore, name: str) -> None:
+        """Write the fitted objects as a table with one row per group."""
+        settings = {"classes": self.classes, "by": self.table.keys}
+        store.write(name, with_settings(self.table.frame, settings))
+
+    @classmethod
+    def load(cls, store: TableStore, name: str) -> FittedCopies:
+        """Read what ``save`` wrote. Unpickling runs code, so the store must be one you trust."""
+        frame = store.read(name)
+        saved = settings_of(frame)
+        classes = None if saved["classes"] is None else tuple(saved["classes"])
+        return cls(Lookup(frame, saved["by"]), classes)
+
 
 def _labels(fitted: ArrayEstimator, vectors: np.ndarray) -> np.ndarray:
     return np.asarray(fitted.predict(vectors.copy()), np.int32).reshape(len(vectors))

@@ -6,7 +6,7 @@ into a model. No training row is shuffled, and none is left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, Protocol
@@ -23,7 +23,7 @@ from separatrix.operators.blocks import apply_by_key, map_by_key
 from separatrix.operators.classifiers.arrays import FittedCopies
 from separatrix.operators.classifiers.base import Classifier, Folds, Model
 from separatrix.operators.classifiers.failures import FailureGuard
-from separatrix.operators.examples import Examples
+from separatrix.operators.examples import BINARY, Examples
 from separatrix.operators.lookup import Lookup
 from separatrix.operators.merging import merge_in_tree
 from separatrix.operators.sampling import require_positive
@@ -59,11 +59,21 @@ class FromSummaries(Classifier):
     def fit(self, train: Examples) -> Model:
         return self._trained(self._first_states(train), train)
 
+    def summarise(self, train: Examples) -> DataFrame:
+        """Each group's keys and pickled ``state``: a table to keep in place of its rows."""
+        return merge_in_tree(self._first_states(train), train.by, _merge_states)
+
+    def fit_summaries(self, states: DataFrame, classes: Sequence[int] = BINARY) -> FittedCopies:
+        """Fit from any union of what ``summarise`` gave, such as the states of earlier loads."""
+        if self.passes > 1:
+            raise ValueError("every further pass needs the training rows themselves")
+        by = tuple(name for name in states.columns if name != "state")
+        return FittedCopies(_finish(merge_in_tree(states, by, _merge_states), by), tuple(classes))
+
     def fit_folds(self, dealt: Examples, folds: Folds) -> Model:
         """Every row is summarised once, and the states of the folds are then merged."""
-        own = merge_in_tree(self._first_states(dealt), dealt.by, _merge_states)
         others = dealt.with_frame(folds.for_the_others(dealt.frame))
-        return self._trained(folds.for_the_others(own), others)
+        return self._trained(folds.for_the_others(self.summarise(dealt)), others)
 
     def _first_states(self, train: Examples) -> DataFrame:
         rows = _training_rows(train)

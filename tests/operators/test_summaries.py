@@ -142,3 +142,18 @@ def test_a_study_skips_a_refused_fold_but_ends_on_lost_files(spark, tmp_path):
     for message, action in actions.items():
         with pytest.raises(Exception, match=message):
             sx.cv_risk(rows, {"unlucky": Acting(action)}, folds=2)
+
+
+def test_stored_summaries_of_loads_give_the_model_of_all_rows(spark, tmp_path):
+    x, y = normal_classes(300)
+    groups, store = np.array([None, 1] * 100 + [1, 2] * 50), sx.TableStore(spark, str(tmp_path))
+    rows, classifier = examples(spark, x, y, groups), sx.FromSummaries(NearestMean())
+    for load, chosen in enumerate(["row_id < 120", "false", "row_id >= 120"]):
+        store.write(f"states/{load}", classifier.summarise(rows.where(chosen)))
+    classifier.fit_summaries(store.read_parts("states")).save(store, "model")
+    scores = np.array(column(sx.FittedCopies.load(store, "model").predict(rows), "score"))
+    for own in (groups == key for key in (None, 1, 2)):
+        first, second = (((x[own] - x[own & (y == c)].mean(axis=0)) ** 2).sum(1) for c in (0, 1))
+        assert np.allclose(scores[own], first - second)
+    with pytest.raises(ValueError, match="rows themselves"):
+        sx.FromSummaries(NearestMean(), passes=2).fit_summaries(store.read_parts("states"))
