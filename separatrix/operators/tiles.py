@@ -25,8 +25,11 @@ from separatrix.operators.examples import Examples
 from separatrix.operators.merging import merge_in_tree
 from separatrix.operators.sampling import require_positive
 
-# The more rows a task multiplies at once, the fewer partial tiles are shuffled.
-_STRETCH_BYTES = 128 << 20
+# The more rows a task multiplies at once, the fewer partial tiles are shuffled. So many rows for
+# each feature make the tiles a small share of them; these bounds on their bytes come first.
+_ROWS_PER_FEATURE = 16
+_MIN_STRETCH_BYTES = 4 << 20
+_MAX_STRETCH_BYTES = 128 << 20
 
 _CORNER = ("first_i", "first_j")
 
@@ -105,7 +108,8 @@ def tiled_moments(examples: Examples, tile_width: int = 256) -> TiledMoments:
 
     rows = project(examples.labelled().frame, *keys, "features").sortWithinPartitions(*quoted(keys))
     added = dict.fromkeys(_CORNER, LongType()) | {"state": BinaryType()}
-    parts = map_by_key(rows, keys, multiply, extended_schema(rows, keys, added), _STRETCH_BYTES)
+    stretch = min(max(8 * _ROWS_PER_FEATURE * width**2, _MIN_STRETCH_BYTES), _MAX_STRETCH_BYTES)
+    parts = map_by_key(rows, keys, multiply, extended_schema(rows, keys, added), stretch)
     frame = merge_in_tree(parts, [*keys, *_CORNER], fold)
     return TiledMoments(frame, width, examples.classes, examples.by)
 

@@ -5,6 +5,7 @@ import pytest
 
 import separatrix as sx
 from separatrix.operators import merging
+from separatrix.operators import tiles as tiling
 from separatrix.operators.moments import masked_moments
 from tests import brute
 from tests.compare import assert_same, fetch
@@ -35,6 +36,21 @@ def test_five_thousand_features(spark):
     assert len(cells) == matrix.size and np.allclose(matrix, brute.pooled(x, y), 1e-9, 1e-12)
 
 
+def test_a_task_multiplies_few_rows_at_once_if_its_matrix_is_small(spark, monkeypatch, tmp_path):
+    read = tiling.to_tensor
+
+    def recorded(vectors, width):
+        (tmp_path / str(len(vectors))).touch()
+        return read(vectors, width)
+
+    monkeypatch.setattr(tiling, "to_tensor", recorded)
+    columns = "id AS row_id", "array_repeat(double(id % 2), 100) AS features", "0 AS label"
+    rows = sx.Examples(spark.range(50_000, numPartitions=1).selectExpr(*columns), 100)
+    cells = fetch(sx.tiled_moments(rows).cells())
+    assert (cells.n_rows == 50_000).all() and np.allclose(cells.m2, 12_500)
+    assert max(int(note.name) for note in tmp_path.iterdir()) <= 10_000
+
+
 def test_correlated_features_across_tiles(spark):
     x, y = normal_classes(100, width=7)
     x[:, 6], x[:, 3] = 5 * y - 2 * x[:, 1], 4
