@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from separatrix.functions.arrow import extended_schema, to_tensor, to_vector
+from separatrix.functions.arrow import extended_schema, release_memory, to_tensor, to_vector
 from separatrix.functions.sql import quoted
 from separatrix.operators.neighbours.trees import Tree
 from separatrix.session import shuffle_partitions
 
 PAGE_BYTES = 1 << 20
 
+# A cell's radius is measured on so many numbers at a time.
+_SLICE_NUMBERS = 1 << 18
+
 _VECTOR = pa.list_(pa.float64())
 _EXTENT = pa.struct(
     {"n_rows": pa.int64(), "centre": _VECTOR, "radius": pa.float64()}
@@ -28,11 +31,17 @@ def build_pages(rows: DataFrame, keys: Sequence[str], width: int, k: int) -> Dat
     """Grow the tree of every cell. The ``_page`` 0 of a cell also has its ``_extent``."""
 
     def build(cell: pa.Table) -> pa.Table:
+        pages = paged(cell)
+        release_memory()
+        return pages
+
+    def paged(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("row_id")
         points = to_tensor(cell["features"], width)
         with np.errstate(over="ignore", invalid="ignore"):
             tree, centre = Tree.grow(points, k), points.mean(axis=0)
-            radius = np.linalg.norm(points - centre, axis=1).max()
+            slices = np.array_split(points, min(points.size // _SLICE_NUMBERS + 1, len(points)))
+            radius = np.max([np.linalg.norm(some - centre, axis=1).max() for some in slices])
         extent = len(points), centre, radius, points.min(axis=0), points.max(axis=0)
         body = _pack(cell.drop_columns(keys), tree)
         pages = [body[start : start + PAGE_BYTES] for start in range(0, len(body), PAGE_BYTES)]

@@ -31,6 +31,9 @@ from separatrix.session import materialize
 
 Searchable = Examples | NeighbourIndex
 
+# The most numbers in a block of queries and in what it finds.
+BLOCK_NUMBERS = 1 << 22
+
 
 def nearest_neighbours(
     train: Searchable,
@@ -124,7 +127,7 @@ class _Search:
             "_entries": ArrayType(self.entry),
         }
         schema, keys = extended_schema(queries, kept, added), [*self.index.by, "_cell"]
-        return apply_in_blocks(queries, self._pages(), keys, search_block, schema)
+        return apply_in_blocks(queries, self._pages(), keys, search_block, schema, self._block_rows)
 
     def abroad(self, balls: DataFrame) -> DataFrame:
         """Each query's keys once per other cell that has ``_entries`` within its radius."""
@@ -140,7 +143,8 @@ class _Search:
         past_walls = self.index.cells.with_other_cells(balls, reach)
         probes = materialize(self.index.within_reach(past_walls, reach))
         schema = extended_schema(probes, [*by, "row_id"], {"_entries": ArrayType(self.entry)})
-        return apply_in_blocks(probes, self._pages(), [*by, "_cell"], search_block, schema)
+        keys = [*by, "_cell"]
+        return apply_in_blocks(probes, self._pages(), keys, search_block, schema, self._block_rows)
 
     def completed(self, found: DataFrame) -> DataFrame:
         """Improve the neighbours of each open query by those in the cells around its own."""
@@ -158,6 +162,10 @@ class _Search:
         )
         return found.where("NOT _open").unionByName(improved)
 
+    @property
+    def _block_rows(self) -> int:
+        return max(1, BLOCK_NUMBERS // (self.index.width + 2 * self.k))
+
     def _pages(self) -> DataFrame:
         return self.index.cells.rows.drop("_extent")
 
