@@ -1,8 +1,9 @@
 """One neighbour search that serves all folds or replicates.
 
 The search runs among all rows and asks for more than k neighbours. Each trial then strikes out the
-rows that it holds out. The rare row left with too few is searched again within its own trial, so
-the result is exact.
+rows that it holds out. A large search first asks for just enough to settle most rows, and goes
+deeper for the others. The rare row still left with too few is searched again within its own trial,
+so the result is exact.
 """
 
 from __future__ import annotations
@@ -16,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
 from separatrix.functions.arrow import extended_schema, to_lists, to_tensor, to_vector
-from separatrix.functions.sql import aggregate, literal_array, total
+from separatrix.functions.sql import aggregate, array, literal_array, quoted, total
 from separatrix.operators.classifiers.knn import count_votes
 from separatrix.operators.examples import Examples
 from separatrix.operators.lookup import Lookup
+from separatrix.operators.neighbours.index import NeighbourIndex
 from separatrix.operators.neighbours.search import neighbour_labels, neighbour_lists
-from separatrix.session import materialize
+from separatrix.operators.results import union_all
+from separatrix.session import materialize, materialize_measured
+
+# From so many features and neighbours of all rows together, a short first search repays its jobs.
+TWO_STAGE_NUMBERS = 1 << 25
 
 
 def fits_a_ballot(n_trials: int, n_classes: int) -> bool:
@@ -42,21 +48,41 @@ def tallies_across_trials(
     ``examples`` has the array ``held_out``, and ``train`` lists the same rows by training trial.
     ``ks`` must be ascending.
     """
-    width = _search_width(ks[-1], training_share, examples.frame.count() * n_trials)
+    n_rows, n_classes = examples.frame.count(), len(examples.classes)
+    widths = [_search_width(ks[-1], training_share, n_rows * n_trials)]
+    if not slack and n_rows * (examples.width + widths[0]) >= TWO_STAGE_NUMBERS:
+        # This leaves about three rows in a hundred unsettled in some trial that tests them.
+        short = _search_width(ks[-1], training_share, n_trials * (1 - training_share) / 3)
+        widths = sorted({short, *widths})
     mask = total(f"shiftleft(bigint(held_out[{trial}]), {trial})" for trial in range(n_trials))
     slot = f"array_position({literal_array(examples.classes, 'int')}, label) - 1"
-    voters = examples.frame.selectExpr("*", f"shiftleft({slot}, {n_trials}) + {mask} AS ballot")
-    found = neighbour_lists(examples.with_frame(voters), examples, width, ["ballot"], slack)
-    found = found.selectExpr("* EXCEPT (neighbours)", "neighbours.ballot AS ballots")
-    rows = materialize(_count_valid_ballots(found, len(examples.classes), n_trials, ks, width))
-    settled = rows.where("features IS NULL").drop("features")
-    again = rows.where("features IS NOT NULL").drop("tallies")
-    if again.isEmpty():
-        return settled
+    kind = "int" if n_classes << n_trials < 1 << 31 else "bigint"
+    ballot = f"{kind}(shiftleft({slot}, {n_trials}) + {mask}) AS ballot"
+    voters = examples.with_frame(examples.frame.selectExpr("*", ballot))
+    index, queries, settled = NeighbourIndex.build(voters, widths[-1], ["ballot"]), examples, []
+    for width in widths:
+        found = neighbour_lists(index, queries, width, ["ballot"], slack)
+        found = found.selectExpr("* EXCEPT (neighbours)", "neighbours.ballot AS ballots")
+        rows, unsettled = materialize_measured(
+            _count_valid_ballots(found, n_classes, n_trials, ks, width), ["count(features) AS n"]
+        )
+        settled.append(rows.where("features IS NULL").drop("features"))
+        if not unsettled.n:
+            return union_all(settled)
+        again = materialize(rows.where("features IS NOT NULL").drop("tallies"))
+        queries = examples.with_frame(_once_per_row(again, examples.by, n_trials))
     affected = Lookup(aggregate(again, train.by, "count(*) AS _again"), train.by)
     own_trials = train.with_frame(affected.attach(train.frame))
     labels = neighbour_labels(own_trials, train.with_frame(again), ks[-1], slack)
-    return settled.unionByName(count_votes(labels, ks, examples.classes))
+    return union_all([*settled, count_votes(labels, ks, examples.classes)])
+
+
+def _once_per_row(rows: DataFrame, by: Sequence[str], n_trials: int) -> DataFrame:
+    """Rows that are listed by ``trial``, each once and ``held_out`` in just those trials."""
+    row = f"first(struct({', '.join(quoted(rows.drop('trial').columns))})) AS _row"
+    held_out = array(f"any(trial = {trial})" for trial in range(n_trials))
+    merged = aggregate(rows, [*by, "row_id"], row, f"{held_out} AS held_out")
+    return materialize(merged.selectExpr("_row.*", "held_out"))
 
 
 def _count_valid_ballots(
@@ -72,8 +98,10 @@ def _count_valid_ballots(
     def strike_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = to_vector(batch["ballots"].value_lengths())
-            ballots = np.full((batch.num_rows, width), -1)  # Padding is held out of every trial.
-            ballots[np.arange(width) < lengths[:, None]] = to_vector(batch["ballots"].flatten())
+            listed = to_vector(batch["ballots"].flatten())
+            # Padding is held out of every trial.
+            ballots = np.full((batch.num_rows, width), -1, listed.dtype)
+            ballots[np.arange(width) < lengths[:, None]] = listed
             for trial, tested in enumerate(to_tensor(batch["held_out"], n_trials).T):
                 rows = np.flatnonzero(tested)
                 own = ballots[rows]
@@ -96,7 +124,7 @@ def _count_valid_ballots(
     return found.mapInArrow(strike_out, extended_schema(found, [*carried, "features"], added))
 
 
-def _search_width(k: int, training_share: float, n_searches: int) -> int:
+def _search_width(k: int, training_share: float, n_searches: float) -> int:
     """Enough neighbours, the row itself included, that all searches will likely find k to train."""
 
     def too_few(others: int) -> float:
