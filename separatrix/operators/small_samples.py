@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha1
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
-from separatrix.functions.arrow import extended_schema, to_tensor, to_vector
+from separatrix.functions.arrow import contiguous, extended_schema, to_tensor, to_vector
 from separatrix.functions.matrices import ClassStatistics
-from separatrix.functions.sql import aggregate, quoted
+from separatrix.functions.sql import aggregate, project, quoted
 from separatrix.operators.classifiers import KNN, Classifier, FromArrays, RuleClassifier
 from separatrix.operators.examples import Examples
+from separatrix.operators.moments import Moments, dense_moments
 from separatrix.operators.neighbours.within_cell import Cell
+from separatrix.operators.pools import in_pools, whole_pools
 from separatrix.operators.sampling import Lots, require_positive, training_share
 from separatrix.session import shuffle_partitions
 
@@ -137,6 +140,82 @@ def pooled_risks(
     return pools.mapInArrow(measure, extended_schema(pools, by, _RESULT))
 
 
+def pooled_fold_risks(
+    dealt: Examples, training: Moments, models: Mapping[str, Classifier], n_folds: int
+) -> DataFrame:
+    """``n_test`` and ``risk`` of each ``model`` with each fold, as ``trial``, left out in turn.
+
+    The rows need their ``fold`` and their group's size ``_rows``. They are shuffled once. The
+    ``training`` moments of all trials head each pool, so its rules are those of any other fit down
+    to their rounding, which decides the side of a row that lies on a cut.
+    """
+    by, width, classes = dealt.by, dealt.width, dealt.classes
+    for model in models.values():
+        model.check_classes(classes)
+    listed = "collect_list(struct(trial, label, n_rows, mean, m2)) AS parts"
+    by_trial = f"transform(sequence(0, {n_folds - 1}), t -> filter(parts, p -> p.trial = t))"
+    summaries = aggregate(training.frame, by, listed, f"sum(n_rows) DIV {n_folds - 1} AS _rows")
+    headed = project(dealt.frame, *by, "_rows", "row_id", "label", "features", "fold").unionByName(
+        summaries.selectExpr("* EXCEPT (parts)", f"{by_trial} AS parts"), allowMissingColumns=True
+    )
+    pools = in_pools(headed, by, "_rows").drop("_rows", "row_id")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch, borders in whole_pools(batches):
+            heads, rows = stretch.take(borders[:-1]), stretch.filter(~to_vector(stretch["_first"]))
+            moments, parts = contiguous(heads["parts"]).flatten(), []
+            borders = borders - np.arange(len(borders))
+            for numbers, folds, train, test in _fold_samples(rows, borders, width, classes):
+                arrays = dense_moments(moments.take(numbers * n_folds + folds), classes, width)
+                known = ClassStatistics.without_overflow(*arrays)
+                risks = dict.fromkeys(models, np.full(len(folds), np.nan))
+                with np.errstate(all="ignore"):
+                    for name, predicted, fitted in _predict(train, test, classes, models, known):
+                        errors = (predicted != test.slots).mean(axis=1)
+                        risks[name] = np.where(fitted, errors, np.nan)
+                trials = {key: heads[key].take(numbers) for key in by}
+                trials |= {"trial": folds, "n_test": np.full(len(folds), test.slots.shape[1])}
+                for name, risk in risks.items():
+                    own = {"model": [name] * len(risk), "risk": pa.array(risk, from_pandas=True)}
+                    parts.append(pa.table(trials | own))
+            yield from pa.concat_tables(parts).combine_chunks().to_batches()
+
+    added = {"trial": IntegerType(), "n_test": LongType()}
+    added |= {name: _RESULT[name] for name in ("model", "risk")}
+    return pools.mapInArrow(measure, extended_schema(pools, by, added))
+
+
+def _fold_samples(
+    rows: pa.Table, borders: np.ndarray, width: int, classes: Sequence[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray, _Samples, _Samples]]:
+    """Batches of equally large training and test sides, with each one's pool and fold."""
+    everything, dealt = _all_rows(rows, width, classes), to_vector(rows["fold"])
+    by_size = defaultdict(list)
+    for number, (start, stop) in enumerate(pairwise(borders.tolist())):
+        members = start + everything.slots[start:stop].argsort(kind="stable")
+        for fold, n_test in enumerate(np.bincount(dealt[start:stop]).tolist()):
+            if n_test:
+                by_size[stop - start, n_test].append((number, fold, members))
+    for (n, _), entries in by_size.items():
+        for numbers, folds, members in _in_batches(entries, n, width, len(classes)):
+            samples, tested = everything.take(members), dealt[members] == folds[:, None]
+            yield numbers, folds.astype(np.int32), samples.where(~tested), samples.where(tested)
+
+
+def _all_rows(rows: pa.Table, width: int, classes: Sequence[int]) -> _Samples:
+    slots = np.searchsorted(classes, to_vector(rows["label"])).astype(np.int32)
+    return _Samples(to_tensor(rows["features"], width), slots, np.arange(len(rows)))
+
+
+def _in_batches(
+    entries: Sequence[tuple], n: int, width: int, n_classes: int
+) -> Iterator[Iterator[np.ndarray]]:
+    """The fields of entries for samples of n rows as arrays, a bounded number at a time."""
+    step = max(1, _BATCH_VALUES // (max(n, width) * width * n_classes))
+    for first in range(0, len(entries), step):
+        yield map(np.array, zip(*entries[first : first + step]))
+
+
 def _unpack(
     batch: pa.RecordBatch, width: int, classes: Sequence[int]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, _Samples]]:
@@ -203,14 +282,18 @@ def _test_masks(
 
 
 def _predict(
-    train: _Samples, test: _Samples, classes: Sequence[int], models: Mapping[str, Classifier]
+    train: _Samples,
+    test: _Samples,
+    classes: Sequence[int],
+    models: Mapping[str, Classifier],
+    statistics: ClassStatistics | None = None,
 ) -> Iterator[tuple[str, np.ndarray, np.ndarray | bool]]:
     """Each model's predicted class positions, and in which samples it could be fitted."""
     n_train, n_classes = train.slots.shape[1], len(classes)
     rules = {name: m for name, m in models.items() if isinstance(m, RuleClassifier)}
     voters = {name: m for name, m in models.items() if isinstance(m, KNN) and m.quorum <= n_train}
     if rules and n_train >= 2:
-        statistics = ClassStatistics.of_samples(train.vectors, train.slots, n_classes)
+        statistics = statistics or ClassStatistics.of_samples(train.vectors, train.slots, n_classes)
         for name, model in rules.items():
             rule, fitted = model.solve(statistics)
             rule = model.tune_samples(rule, train.vectors, train.slots)

@@ -33,7 +33,12 @@ from separatrix.operators.sampling import (
     split_draw,
     training_rows,
 )
-from separatrix.operators.small_samples import CurveDesign, max_pooled_rows, pooled_risks
+from separatrix.operators.small_samples import (
+    CurveDesign,
+    max_pooled_rows,
+    pooled_fold_risks,
+    pooled_risks,
+)
 from separatrix.operators.trials import Models, Trials, predict_held_out
 
 # The usual line-up for a prepared two-class table.
@@ -127,12 +132,7 @@ def split_risks(
     Small groups are pooled, which gives the same splits and risks with far less shuffling.
     """
     rows, by = examples.labelled().frame, examples.by
-    is_small = f"_rows <= {max_pooled_rows(examples, models)}"
-    groups = Lookup(
-        aggregate(rows, by, "count(*) AS _rows"),
-        by,
-        [f"any({is_small}) AS any_small", f"every({is_small}) AS all_small"],
-    )
+    groups, is_small = _group_sizes(examples.with_frame(rows), models)
     parts = []
     if groups.summary.any_small:
         sized = groups.attach(rows)
@@ -150,6 +150,33 @@ def split_risks(
     return union_all(parts)
 
 
+def fold_risks(dealt: Examples, models: Models, folds: int) -> DataFrame:
+    """``trial_risks`` of the folds that the column ``fold`` of grouped rows describes.
+
+    Small groups are pooled. The rules of very many groups are too large to broadcast, and joining
+    them by shuffle would move every row several times for each fold that it trains.
+    """
+    dealt, parts = dealt.materialized(), []
+    groups, is_small = _group_sizes(dealt, models)
+    if groups.summary.any_small:
+        sized = groups.attach(dealt.frame)
+        small = dealt.with_frame(sized.where(is_small))
+        training = Trials.from_folds(small, folds).training_moments()
+        parts.append(pooled_fold_risks(small, training, models, folds))
+        dealt = dealt.with_frame(sized.where(f"NOT {is_small}").drop("_rows"))
+    if not groups.summary.all_small:
+        parts.append(trial_risks(Trials.from_folds(dealt, folds), models))
+    return union_all(parts)
+
+
+def _group_sizes(examples: Examples, models: Models) -> tuple[Lookup, str]:
+    """Each group's ``_rows``, and the condition on them under which it can be pooled."""
+    is_small = f"_rows <= {max_pooled_rows(examples, models)}"
+    sizes = aggregate(examples.frame, examples.by, "count(*) AS _rows")
+    measures = [f"any({is_small}) AS any_small", f"every({is_small}) AS all_small"]
+    return Lookup(sizes, examples.by, measures), is_small
+
+
 def holdout_risk(
     examples: Examples,
     models: Models = RISK_MODELS,
@@ -176,8 +203,8 @@ def cv_risk(
     dealt = repeated_stratified_kfold(
         examples.labelled().frame, "label", "row_id", folds, n_repeats, seed, examples.by
     )
-    trials = Trials.from_folds(examples.with_frame(dealt, "repeat_no").materialized(), folds)
-    risks = trial_risks(trials, models).selectExpr("*", f"repeat_no * {folds} + trial AS run")
+    risks = fold_risks(examples.with_frame(dealt, "repeat_no"), models, folds)
+    risks = risks.selectExpr("*", f"repeat_no * {folds} + trial AS run")
     n_rows = f"sum(n_test) DIV {n_repeats} AS n_rows"
     return risk_summary(risks, [*examples.by, "model"], listed_by="run", measures=[n_rows])
 
