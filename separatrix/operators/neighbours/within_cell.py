@@ -77,7 +77,7 @@ class Cell:
             for askers, products, norms, error in self._tiles(queries, visitors, rows, blur):
                 limit = (radius[askers] + error - norms).astype(products.dtype)
                 hits = np.flatnonzero(~(products > limit[:, None]))
-                asker, row = np.divmod(hits, len(rows))
+                asker, row = _split(hits, len(rows))
                 rough = products.take(hits) + norms[asker]
                 pending.append((askers[asker], rows[row], rough, error[asker]))
                 n_pending += len(hits)
@@ -171,10 +171,10 @@ class Cell:
             return best
         askers, rows, rough, error = map(np.concatenate, zip(*pending))
         _tighten(radius, askers, rough + error, self.k)
-        hopeful = ~(rough - error > radius[askers])
+        hopeful = np.flatnonzero(~(rough - error > radius[askers]))
         askers, rows = askers[hopeful], rows[hopeful]
         distances = self._exact_distances(queries, askers, rows)
-        within = distances <= radius[askers]
+        within = np.flatnonzero(distances <= radius[askers])
         fresh = askers[within], rows[within], distances[within]
         askers, rows, distances = map(np.concatenate, zip(best, fresh))
         levels, nearness = np.unique(distances, return_inverse=True)
@@ -182,8 +182,9 @@ class Cell:
         ranking = np.sort(np.ravel_multi_index((askers, nearness, rows), shape))
         counts = np.bincount(askers, minlength=len(queries))
         places = np.arange(len(ranking)) - np.repeat(counts.cumsum() - counts, counts)
-        askers, nearness, rows = np.unravel_index(ranking[places < self.k], shape)
-        last = places[places < self.k] == self.k - 1
+        askers, rest = _split(ranking[places < self.k], shape[1] * shape[2])
+        nearness, rows = _split(rest, shape[2])
+        last = np.minimum(counts, self.k).cumsum()[counts >= self.k] - 1
         radius[askers[last]] = np.minimum(radius[askers[last]], levels[nearness[last]])
         return askers, rows, levels[nearness]
 
@@ -200,6 +201,12 @@ class Cell:
         return distances
 
 
+def _split(codes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.divmod``, which lacks the fast path that plain division by one number has."""
+    quotients = codes // base
+    return quotients, codes - quotients * base
+
+
 def _tighten(radius: np.ndarray, askers: np.ndarray, ceilings: np.ndarray, k: int) -> None:
     """Lower each radius to the k-th smallest ceiling on a distance, which spares exact sums."""
     # The upper half of a double's bits, rounded up, sorts in one key with the query's position.
