@@ -33,3 +33,12 @@ def test_winners_of_small_groups_are_chosen_without_joining_folds(groups, joined
     assert not joined_rows
     monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 0)
     assert_same(sx.BestModels.fit(groups).choices(), pooled)
+
+
+def test_only_large_groups_are_joined_and_every_fold_risk_stays(groups, joined_rows, monkeypatch):
+    models = {**validation.RISK_MODELS, "knn": sx.KNN(3)}
+    monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 200)
+    mixed = fetch(sx.cv_risk(groups, models, n_repeats=2))
+    assert joined_rows == [2 * 400]
+    monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 0)
+    assert_same(sx.cv_risk(groups, models, n_repeats=2), mixed)
