@@ -20,3 +20,17 @@ def test_probes_carry_neither_all_boxes_nor_an_extent(rows):
     probes = index.within_reach(index.cells.with_other_cells(queries.frame, "2D"), "2D")
     assert "lambda" not in plan_of(probes) and "_extent" not in plan_of(probes)
     assert probes.count() == 10 * (index.extents().count() - 1)
+
+
+def test_a_row_follows_only_the_cuts_on_its_way(rows):
+    cells = NeighbourIndex.build(rows, 3).cells
+    (level,) = cells.levels
+    boxes = level.frame.first()["_boxes"]
+    assert level.summary.height < len(boxes) / 4
+    placed = cells.with_home_cell(rows.frame)
+    assert "aggregate(_cuts" not in plan_of(placed)
+    assert len(plan_of(placed.where("_cell <> ''"))) < 1.5 * len(plan_of(placed))
+    for row in placed.collect():
+        walls, x = boxes[int(row["_cell"][1:])], row.features
+        inset = min(min(x[w.feature] - w.low, w.high - x[w.feature]) for w in walls)
+        assert inset >= 0 and row["_room"] == inset * inset
