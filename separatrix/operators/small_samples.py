@@ -22,14 +22,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from separatrix.functions.arrow import contiguous, extended_schema, to_tensor, to_vector
 from separatrix.functions.matrices import ClassStatistics
-from separatrix.functions.sql import aggregate, project, quoted
+from separatrix.functions.sql import aggregate, project
 from separatrix.operators.classifiers import KNN, Classifier, FromArrays, RuleClassifier
 from separatrix.operators.examples import Examples
 from separatrix.operators.moments import Moments, dense_moments
 from separatrix.operators.neighbours.within_cell import Cell
 from separatrix.operators.pools import in_pools, whole_pools
 from separatrix.operators.sampling import Lots, require_positive, training_share
-from separatrix.session import shuffle_partitions
 
 # Samples are pooled only up to this many rows, and up to this many numbers in their vectors.
 MAX_POOLED_ROWS = 2_000
@@ -117,25 +116,22 @@ def pooled_risks(
     for model in models.values():
         model.check_classes(classes)
     keys = [*by, "first_replicate"]
-    gathered = drawn.frame.repartition(shuffle_partitions(drawn.frame.sparkSession), *quoted(keys))
-    pools = aggregate(
-        gathered.selectExpr("*", f"{lots.draws} AS draws"),
-        keys,
-        "first(sizes) AS sizes",
-        "sort_array(collect_list(struct(row_id, label, features, draws))) AS pool",
-    )
+    pools = in_pools(drawn.frame, keys, "array_max(sizes)")
+    pools = pools.selectExpr("*", f"{lots.draws} AS draws")
+    pools = project(pools, *keys, "_first", "sizes", "label", "features", "draws")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for sources, replicates, samples in _unpack(batch, width, classes):
-                identity = {key: batch[key].take(sources) for key in by} | {"replicate": replicates}
+        for rows, borders in whole_pools(batches):
+            for starts, replicates, samples in _unpack(rows, borders, width, classes):
+                identity = {key: rows[key].take(starts) for key in by} | {"replicate": replicates}
                 n = pa.scalar(samples.slots.shape[1], pa.int32())
                 for method in methods:
                     for model, risk, n_failed in _risks(samples, classes, models, method, design):
                         tags = {"n": n, "method": method, "model": model}
                         columns = {name: pa.repeat(tag, len(risk)) for name, tag in tags.items()}
                         columns["risk"] = pa.array(risk, from_pandas=True)
-                        yield pa.record_batch(identity | columns | {"n_failed_folds": n_failed})
+                        columns["n_failed_folds"] = n_failed
+                        yield from pa.table(identity | columns).to_batches()
 
     return pools.mapInArrow(measure, extended_schema(pools, by, _RESULT))
 
@@ -217,26 +213,21 @@ def _in_batches(
 
 
 def _unpack(
-    batch: pa.RecordBatch, width: int, classes: Sequence[int]
+    rows: pa.Table, borders: np.ndarray, width: int, classes: Sequence[int]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, _Samples]]:
-    """Batches of equally large samples, with the pool and the replicate that each comes from."""
-    rows = batch["pool"].flatten()
-    slots = np.searchsorted(classes, to_vector(rows.field("label"))).astype(np.int32)
-    everything = _Samples(to_tensor(rows.field("features"), width), slots, np.arange(len(rows)))
-    by_size, start = defaultdict(list), 0
-    for source, length in enumerate(batch["pool"].value_lengths().to_pylist()):
-        orders = start + to_tensor(rows.field("draws").slice(start, length), -1).T.argsort(axis=1)
-        for n in batch["sizes"][source].as_py():
-            numbered = enumerate(orders[:, :n], batch["first_replicate"][source].as_py())
-            by_size[n] += [(source, replicate, members) for replicate, members in numbered]
-        start += length
+    """Batches of equally large samples, with the first row of each one's pool and its replicate."""
+    everything, by_size = _all_rows(rows, width, classes), defaultdict(list)
+    slots, draws = everything.slots, contiguous(rows["draws"])
+    for start, stop in pairwise(borders.tolist()):
+        orders = start + to_tensor(draws[start:stop], -1).T.argsort(axis=1)
+        for n in rows["sizes"][start].as_py():
+            numbered = enumerate(orders[:, :n], rows["first_replicate"][start].as_py())
+            by_size[n] += [(start, replicate, members) for replicate, members in numbered]
     for n, entries in by_size.items():
-        step = max(1, _BATCH_VALUES // (max(n, width) * width * len(classes)))
-        for first in range(0, len(entries), step):
-            sources, replicates, members = map(np.array, zip(*entries[first : first + step]))
+        for starts, replicates, members in _in_batches(entries, n, width, len(classes)):
             by_class = slots[members].argsort(axis=1, kind="stable")
             samples = everything.take(np.take_along_axis(members, by_class, axis=1))
-            yield sources, replicates.astype(np.int32), samples
+            yield starts, replicates.astype(np.int32), samples
 
 
 def _risks(
