@@ -19,10 +19,20 @@ from separatrix.session import shuffle_partitions
 
 STRETCH_BYTES = 4 << 20
 
+# A task sorts about this many bytes of rows at most, so that it need not spill them.
+SORTED_BYTES = 128 << 20
 
-def in_pools(rows: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Line up each key's rows by id and mark the ``_first``. Pools of one ``size`` are adjacent."""
-    gathered = rows.repartition(shuffle_partitions(rows.sparkSession), *quoted(keys))
+
+def in_pools(
+    rows: DataFrame, keys: Sequence[str], size: str, n_rows: int = 0, width: int = 0
+) -> DataFrame:
+    """Line up each key's rows by id and mark the ``_first``. Pools of one ``size`` are adjacent.
+
+    The number of tasks grows with the expected ``n_rows`` and the ``width`` of their vectors.
+    """
+    n_bytes = n_rows * 8 * (width + len(rows.columns) + 8)
+    tasks = max(shuffle_partitions(rows.sparkSession), n_bytes // SORTED_BYTES + 1)
+    gathered = rows.repartition(tasks, *quoted(keys))
     first = f"row_number() {over(['_size', *keys], 'row_id')} = 1 AS _first"
     return gathered.selectExpr("*", f"{size} AS _size").selectExpr("* EXCEPT (_size)", first)
 

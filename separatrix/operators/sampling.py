@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from separatrix.functions.draws import draw, redraw, to_unit
@@ -43,7 +44,8 @@ _TAIL = 47
 DRAWS_PER_LOT = 20
 _LOTS_PER_TASK = 4
 
-_NOT_UNIQUE = "raise_error('cannot meet the quota exactly: row ids must be unique')"
+_REPEATED_IDS = "cannot meet the quota exactly: row ids must be unique"
+_NOT_UNIQUE = f"raise_error('{_REPEATED_IDS}')"
 
 # Maps a row's draw and the number of a cut to the draw by which that cut orders the rows.
 _Ordering = Callable[[str, str], str]
@@ -112,11 +114,9 @@ def stratified_kfold(
     df: DataFrame, label: str, id_col: str, k: int = 5, seed: int = 42, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``fold``, from 0 to k - 1. Fold sizes differ by at most 1, overall and in each class."""
-    if k < 2:
-        raise ValueError("cross-validation needs at least two folds")
+    first_fold, row_draw = fold_draws(seed, by, id_col, k)
     strata = [*by, label]
     # Fold sizes are those of dealing the classes out one after another, from a random first fold.
-    first_fold = f"pmod({draw(seed, 'first fold', by)}, {k})"
     dealt = f"coalesce(sum(_rows) {over(by, quote(label), EARLIER_ROWS)}, 0)"
     counts = aggregate(df, strata, "count(*) AS _rows")
     counts = counts.selectExpr("*", f"{first_fold} + {dealt} AS _start")
@@ -127,7 +127,7 @@ def stratified_kfold(
     rank = f"{in_first_folds('_start + _rows')} - {in_first_folds('_start')}"
     ranks = f"transform(sequence(1, {k - 1}), folds -> {rank}) AS _ranks"
     rows = _with_cutoffs(
-        df.selectExpr("*", f"{draw(seed, 'fold', [*by, id_col])} AS _draw"),
+        df.selectExpr("*", f"{row_draw} AS _draw"),
         counts.selectExpr(*quoted(strata), "_rows", ranks),
         strata,
         _same_order,
@@ -146,9 +146,35 @@ def repeated_stratified_kfold(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Each row once per ``repeat_no``, with its ``fold`` in an independent deal."""
+    return stratified_kfold(with_repeats(df, n_repeats), label, id_col, k, seed, [*by, "repeat_no"])
+
+
+def with_repeats(df: DataFrame, n_repeats: int) -> DataFrame:
+    """Each row once per ``repeat_no``."""
     require_positive(n_repeats=n_repeats)
-    repeats = df.selectExpr("*", f"explode(sequence(0, {n_repeats - 1})) AS repeat_no")
-    return stratified_kfold(repeats, label, id_col, k, seed, [*by, "repeat_no"])
+    return df.selectExpr("*", f"explode(sequence(0, {n_repeats - 1})) AS repeat_no")
+
+
+def fold_draws(seed: int, by: Sequence[str], id_col: str, k: int) -> tuple[str, str]:
+    """The fold at which a group's deal starts, and the draw that orders the rows of a class."""
+    if k < 2:
+        raise ValueError("cross-validation needs at least two folds")
+    return f"pmod({draw(seed, 'first fold', by)}, {k})", draw(seed, "fold", [*by, id_col])
+
+
+def folds_of_whole_groups(
+    borders: np.ndarray, labels: np.ndarray, first_folds: np.ndarray, draws: np.ndarray, k: int
+) -> np.ndarray:
+    """The folds of ``stratified_kfold``, from the ``fold_draws`` of groups between ``borders``."""
+    groups = np.repeat(borders[:-1], np.diff(borders))
+    order = np.lexsort((draws, labels, groups))
+    strata = np.r_[0, (np.diff(groups) != 0) | (np.diff(labels[order]) != 0)].cumsum()
+    dealt = np.sort(strata * k + (first_folds + np.arange(len(order)) - groups) % k) % k
+    if ((np.diff(strata) == 0) & (np.diff(draws[order]) == 0) & (np.diff(dealt) != 0)).any():
+        raise ValueError(_REPEATED_IDS)
+    folds = np.empty_like(dealt)
+    folds[order] = dealt
+    return folds
 
 
 def replicate_samples(
@@ -194,26 +220,36 @@ def sample_candidates(
     filled = f"filter({literal_array(sorted(set(sizes)), 'int')}, n -> n <= _rows) AS sizes"
     groups = aggregate(df, by, "count(*) AS _rows").selectExpr("*", filled).where("size(sizes) > 0")
     reach = f"(array_max(sizes) + {_margin('array_max(sizes)')}) / _rows AS reach"
-    groups = Lookup(groups.selectExpr("* EXCEPT (_rows)", reach), by)
+    in_any_sample = f"_rows * least(reach * {min(replicates, DRAWS_PER_LOT)}, 1)"
+    groups = Lookup(groups.selectExpr("*", reach), by, [f"ceil(sum({in_any_sample})) AS n_pooled"])
     lots = Lots.for_groups(groups, replicates)
-    dealt = lots.deal(groups.attach(df), draw(seed, "sample", [*by, id_col]))
+    rows = groups.attach(df, columns=["sizes", "reach"])
+    dealt = lots.deal(rows, draw(seed, "sample", [*by, id_col]))
     return dealt.where(f"{to_unit(f'array_min({lots.draws})')} <= reach"), lots
 
 
 @dataclass(frozen=True)
 class Lots:
-    """Replicates in lots of ``size``, whose rows travel together. No draw depends on the size."""
+    """Replicates in lots of ``size``, whose rows travel together. No draw depends on the size.
+
+    All lots together are expected to hold up to ``n_rows`` rows.
+    """
 
     replicates: int
     size: int
+    n_rows: int = 0
 
     @classmethod
     def for_groups(cls, groups: Lookup, replicates: int) -> Lots:
-        """Large lots shuffle less, but few groups need small ones to give every task some work."""
+        """Large lots shuffle less, but few groups need small ones to give every task some work.
+
+        The summary of ``groups`` has ``n_pooled``, the rows that one lot holds of all groups.
+        """
         require_positive(replicates=replicates)
         wanted = _LOTS_PER_TASK * shuffle_partitions(groups.frame.sparkSession)
-        size = min(groups.summary.n_rows * replicates // wanted, replicates, DRAWS_PER_LOT)
-        return cls(replicates, max(size, 1))
+        size = max(min(groups.summary.n_rows * replicates // wanted, replicates, DRAWS_PER_LOT), 1)
+        n_lots = len(range(0, replicates, size))
+        return cls(replicates, size, n_lots * (groups.summary.n_pooled or 0))
 
     def deal(self, df: DataFrame, row_draw: str) -> DataFrame:
         """Each row with its ``row_draw``, once per lot, which begins at ``first_replicate``."""

@@ -22,13 +22,19 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from separatrix.functions.arrow import contiguous, extended_schema, to_tensor, to_vector
 from separatrix.functions.matrices import ClassStatistics
-from separatrix.functions.sql import aggregate, project
+from separatrix.functions.sql import project
 from separatrix.operators.classifiers import KNN, Classifier, FromArrays, RuleClassifier
 from separatrix.operators.examples import Examples
-from separatrix.operators.moments import Moments, dense_moments
+from separatrix.operators.moments import pooled_training_moments
 from separatrix.operators.neighbours.within_cell import Cell
 from separatrix.operators.pools import in_pools, whole_pools
-from separatrix.operators.sampling import Lots, require_positive, training_share
+from separatrix.operators.sampling import (
+    Lots,
+    fold_draws,
+    folds_of_whole_groups,
+    require_positive,
+    training_share,
+)
 
 # Samples are pooled only up to this many rows, and up to this many numbers in their vectors.
 MAX_POOLED_ROWS = 2_000
@@ -116,7 +122,7 @@ def pooled_risks(
     for model in models.values():
         model.check_classes(classes)
     keys = [*by, "first_replicate"]
-    pools = in_pools(drawn.frame, keys, "array_max(sizes)")
+    pools = in_pools(drawn.frame, keys, "array_max(sizes)", lots.n_rows, width)
     pools = pools.selectExpr("*", f"{lots.draws} AS draws")
     pools = project(pools, *keys, "_first", "sizes", "label", "features", "draws")
 
@@ -137,33 +143,28 @@ def pooled_risks(
 
 
 def pooled_fold_risks(
-    dealt: Examples, training: Moments, models: Mapping[str, Classifier], n_folds: int
+    examples: Examples, n_rows: int, models: Mapping[str, Classifier], n_folds: int, seed: int
 ) -> DataFrame:
     """``n_test`` and ``risk`` of each ``model`` with each fold, as ``trial``, left out in turn.
 
-    The rows need their ``fold`` and their group's size ``_rows``. They are shuffled once. The
-    ``training`` moments of all trials head each pool, so its rules are those of any other fit down
-    to their rounding, which decides the side of a row that lies on a cut.
+    The ``n_rows`` rows need their group's size ``_rows``. They are shuffled once and nothing else
+    is: the task that holds a group deals it as ``stratified_kfold`` does, and sums its moments.
     """
-    by, width, classes = dealt.by, dealt.width, dealt.classes
+    by, width, classes = examples.by, examples.width, examples.classes
     for model in models.values():
         model.check_classes(classes)
-    listed = "collect_list(struct(trial, label, n_rows, mean, m2)) AS parts"
-    by_trial = f"transform(sequence(0, {n_folds - 1}), t -> filter(parts, p -> p.trial = t))"
-    summaries = aggregate(training.frame, by, listed, f"sum(n_rows) DIV {n_folds - 1} AS _rows")
-    headed = project(dealt.frame, *by, "_rows", "row_id", "label", "features", "fold").unionByName(
-        summaries.selectExpr("* EXCEPT (parts)", f"{by_trial} AS parts"), allowMissingColumns=True
+    first_fold, row_draw = fold_draws(seed, by, "row_id", n_folds)
+    members = project(examples.frame, *by, "_rows", "row_id", "label", "features")
+    pools = in_pools(members, by, "_rows", n_rows, width).selectExpr(
+        "* EXCEPT (_rows, row_id)", f"{first_fold} AS _first_fold", f"{row_draw} AS _draw"
     )
-    pools = in_pools(headed, by, "_rows").drop("_rows", "row_id")
+    max_pools = max(1, _BATCH_VALUES // (n_folds * len(classes) * width * width))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch, borders in whole_pools(batches):
-            heads, rows = stretch.take(borders[:-1]), stretch.filter(~to_vector(stretch["_first"]))
-            moments, parts = contiguous(heads["parts"]).flatten(), []
-            borders = borders - np.arange(len(borders))
-            for numbers, folds, train, test in _fold_samples(rows, borders, width, classes):
-                arrays = dense_moments(moments.take(numbers * n_folds + folds), classes, width)
-                known = ClassStatistics.without_overflow(*arrays)
+        for rows, borders in _few_pools(batches, max_pools):
+            heads, parts = rows.select(by).take(borders[:-1]), []
+            samples = _fold_samples(rows, borders, width, classes, n_folds)
+            for numbers, folds, train, test, known in samples:
                 risks = dict.fromkeys(models, np.full(len(folds), np.nan))
                 with np.errstate(all="ignore"):
                     for name, predicted, fitted in _predict(train, test, classes, models, known):
@@ -181,11 +182,27 @@ def pooled_fold_risks(
     return pools.mapInArrow(measure, extended_schema(pools, by, added))
 
 
+def _few_pools(
+    batches: Iterator[pa.RecordBatch], max_pools: int
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """As ``whole_pools``, a bounded number at a time: a pool's moments may outweigh its rows."""
+    for rows, borders in whole_pools(batches):
+        for first in range(0, len(borders) - 1, max_pools):
+            own = borders[first : first + max_pools + 1]
+            yield rows[own[0] : own[-1]], own - own[0]
+
+
 def _fold_samples(
-    rows: pa.Table, borders: np.ndarray, width: int, classes: Sequence[int]
-) -> Iterator[tuple[np.ndarray, np.ndarray, _Samples, _Samples]]:
-    """Batches of equally large training and test sides, with each one's pool and fold."""
-    everything, dealt = _all_rows(rows, width, classes), to_vector(rows["fold"])
+    rows: pa.Table, borders: np.ndarray, width: int, classes: Sequence[int], n_folds: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, _Samples, _Samples, ClassStatistics]]:
+    """Batches of equally large trials: their pools, folds, two sides and training statistics."""
+    everything, shape = _all_rows(rows, width, classes), (len(borders) - 1, n_folds, len(classes))
+    draws = to_vector(rows["_first_fold"]), to_vector(rows["_draw"])
+    dealt = folds_of_whole_groups(borders, everything.slots, *draws, n_folds)
+    pools = np.repeat(np.arange(shape[0]), np.diff(borders))
+    parts = np.ravel_multi_index((pools, dealt, everything.slots), shape)
+    with np.errstate(over="ignore", invalid="ignore"):
+        moments = pooled_training_moments(everything.vectors, parts, shape)
     by_size = defaultdict(list)
     for number, (start, stop) in enumerate(pairwise(borders.tolist())):
         members = start + everything.slots[start:stop].argsort(kind="stable")
@@ -195,7 +212,9 @@ def _fold_samples(
     for (n, _), entries in by_size.items():
         for numbers, folds, members in _in_batches(entries, n, width, len(classes)):
             samples, tested = everything.take(members), dealt[members] == folds[:, None]
-            yield numbers, folds.astype(np.int32), samples.where(~tested), samples.where(tested)
+            sides = samples.where(~tested), samples.where(tested)
+            known = ClassStatistics.without_overflow(*(own[numbers, folds] for own in moments))
+            yield numbers, folds.astype(np.int32), *sides, known
 
 
 def _all_rows(rows: pa.Table, width: int, classes: Sequence[int]) -> _Samples:

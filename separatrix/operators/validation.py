@@ -30,8 +30,10 @@ from separatrix.operators.results import mark_best, risk_summary, union_all
 from separatrix.operators.sampling import (
     Lots,
     repeated_stratified_kfold,
+    require_positive,
     split_draw,
     training_rows,
+    with_repeats,
 )
 from separatrix.operators.small_samples import (
     CurveDesign,
@@ -150,22 +152,27 @@ def split_risks(
     return union_all(parts)
 
 
-def fold_risks(dealt: Examples, models: Models, folds: int) -> DataFrame:
-    """``trial_risks`` of the folds that the column ``fold`` of grouped rows describes.
+def fold_risks(
+    examples: Examples, models: Models, folds: int, n_repeats: int, seed: int
+) -> DataFrame:
+    """``trial_risks`` of the stratified folds of each ``repeat_no``.
 
-    Small groups are pooled. The rules of very many groups are too large to broadcast, and joining
-    them by shuffle would move every row several times for each fold that it trains.
+    Small groups are pooled, which gives the same folds. The cut-offs and rules of very many groups
+    are too large to broadcast, and joining them by shuffle would move every row many times.
     """
-    dealt, parts = dealt.materialized(), []
-    groups, is_small = _group_sizes(dealt, models)
-    if groups.summary.any_small:
-        sized = groups.attach(dealt.frame)
-        small = dealt.with_frame(sized.where(is_small))
-        training = Trials.from_folds(small, folds).training_moments()
-        parts.append(pooled_fold_risks(small, training, models, folds))
-        dealt = dealt.with_frame(sized.where(f"NOT {is_small}").drop("_rows"))
-    if not groups.summary.all_small:
-        parts.append(trial_risks(Trials.from_folds(dealt, folds), models))
+    require_positive(n_repeats=n_repeats)
+    rows, by = examples.labelled().frame, examples.by
+    groups, is_small = _group_sizes(examples.with_frame(rows), models)
+    parts = []
+    if groups.summary.n_pooled:
+        sized, n_rows = groups.attach(rows), groups.summary.n_pooled * n_repeats
+        small = examples.with_frame(with_repeats(sized.where(is_small), n_repeats), "repeat_no")
+        parts.append(pooled_fold_risks(small, n_rows, models, folds, seed))
+        rows = sized.where(f"NOT {is_small}").drop("_rows")
+    if not (parts and groups.summary.all_small):
+        dealt = repeated_stratified_kfold(rows, "label", "row_id", folds, n_repeats, seed, by)
+        large = examples.with_frame(dealt, "repeat_no").materialized()
+        parts.append(trial_risks(Trials.from_folds(large, folds), models))
     return union_all(parts)
 
 
@@ -174,6 +181,7 @@ def _group_sizes(examples: Examples, models: Models) -> tuple[Lookup, str]:
     is_small = f"_rows <= {max_pooled_rows(examples, models)}"
     sizes = aggregate(examples.frame, examples.by, "count(*) AS _rows")
     measures = [f"any({is_small}) AS any_small", f"every({is_small}) AS all_small"]
+    measures.append(f"sum(IF({is_small}, _rows, 0)) AS n_pooled")
     return Lookup(sizes, examples.by, measures), is_small
 
 
@@ -200,10 +208,7 @@ def cv_risk(
 
     ``mean_risk`` is the cross-validated risk, which skips failed folds. ``n_rows`` counts the rows.
     """
-    dealt = repeated_stratified_kfold(
-        examples.labelled().frame, "label", "row_id", folds, n_repeats, seed, examples.by
-    )
-    risks = fold_risks(examples.with_frame(dealt, "repeat_no"), models, folds)
+    risks = fold_risks(examples, models, folds, n_repeats, seed)
     risks = risks.selectExpr("*", f"repeat_no * {folds} + trial AS run")
     n_rows = f"sum(n_test) DIV {n_repeats} AS n_rows"
     return risk_summary(risks, [*examples.by, "model"], listed_by="run", measures=[n_rows])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 import separatrix as sx
-from separatrix.operators import small_samples, validation
+from separatrix.operators import pools, sampling, small_samples, validation
 from tests.compare import assert_same, fetch
 from tests.frames import examples, normal_classes
 
@@ -42,3 +42,35 @@ def test_only_large_groups_are_joined_and_every_fold_risk_stays(groups, joined_r
     assert joined_rows == [2 * 400]
     monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 0)
     assert_same(sx.cv_risk(groups, models, n_repeats=2), mixed)
+
+
+@pytest.mark.parametrize("folds", [2, 7])
+def test_only_large_groups_are_joined_to_the_cutoffs_of_their_folds(groups, monkeypatch, folds):
+    counts, with_cutoffs = [], sampling._with_cutoffs
+
+    def counted(rows, *rest):
+        counts.append(rows.count())
+        return with_cutoffs(rows, *rest)
+
+    models = {"qda": sx.QDA(min_class_rows=2)}
+    monkeypatch.setattr(sampling, "_with_cutoffs", counted)
+    monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 200)
+    mixed = fetch(sx.cv_risk(groups, models, folds))
+    assert counts == [400]
+    monkeypatch.setattr(small_samples, "MAX_POOLED_ROWS", 0)
+    assert_same(sx.cv_risk(groups, models, folds), mixed)
+
+
+def test_more_pooled_rows_are_sorted_by_more_tasks(groups, monkeypatch):
+    monkeypatch.setattr(pools, "SORTED_BYTES", 4096)
+    once, fourfold = (
+        validation.fold_risks(groups, validation.RISK_MODELS, 5, n, 1).rdd.getNumPartitions()
+        for n in (1, 4)
+    )
+    assert 3 * once < fourfold <= 4 * once
+
+
+def test_a_repeated_id_is_never_dealt_into_two_folds():
+    zeros = np.zeros(2, int)
+    with pytest.raises(ValueError, match="row ids must be unique"):
+        sampling.folds_of_whole_groups(np.array([0, 2]), zeros, zeros, zeros, 2)
