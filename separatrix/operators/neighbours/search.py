@@ -15,7 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from separatrix.functions.arrow import contiguous, extended_schema, to_ragged, to_tensor, to_vector
 from separatrix.functions.sql import aggregate, project, quoted
@@ -27,7 +34,7 @@ from separatrix.operators.neighbours.pages import unpack
 from separatrix.operators.neighbours.within_cell import Cell
 from separatrix.operators.ordered import first_rows
 from separatrix.operators.sampling import require_positive
-from separatrix.session import materialize
+from separatrix.session import materialize, materialize_measured
 
 Searchable = Examples | NeighbourIndex
 
@@ -85,7 +92,7 @@ def neighbour_lists(
     search = _Search(index, k, slack, fields, entry)
     found = search.at_home(index.cells.with_home_cell(queries.frame))
     if index.cells.levels:
-        found = search.completed(materialize(found))
+        found = search.completed(found)
     return project(found, *queries.frame.columns, "neighbours")
 
 
@@ -103,13 +110,18 @@ class _Search:
         """Add the ``neighbours`` in each query's own cell, and the ``_radius`` that holds them.
 
         Where that radius reaches a wall the query is ``_open``, and also gets their ``_entries``.
+        If the index has a ``router``, the query's ``_visits`` to other cells are listed at once.
         """
         match, kept, fields = self._matcher(), queries.columns, self.fields
-        stretch = (1 + self.slack) ** 2
+        stretch, route = (1 + self.slack) ** 2, self.index.router
 
         def search_block(block: pa.Table, pages: pa.Table) -> pa.Table:
             matches = match(block, pages, np.full(len(block), np.inf))
-            is_open = to_vector(block["_room"]) <= matches.radius / stretch
+            reach, visits = matches.radius / stretch, pa.nulls(len(block), pa.list_(pa.string()))
+            is_open = to_vector(block["_room"]) <= reach
+            if route and is_open.any():
+                visits = route(block, np.where(is_open, reach, -1))
+                is_open = to_vector(visits.is_null()) | (to_vector(visits.value_lengths()) > 0)
             lists = pa.StructArray.from_arrays(list(map(matches.lists, fields)), names=fields)
             return (
                 block.select(kept)
@@ -117,6 +129,7 @@ class _Search:
                 .append_column("_radius", pa.array(matches.radius))
                 .append_column("_open", pa.array(is_open))
                 .append_column("_entries", matches.entries(is_open))
+                .append_column("_visits", visits)
             )
 
         arrays = [StructField(name, ArrayType(self.entry[name].dataType)) for name in fields]
@@ -125,11 +138,12 @@ class _Search:
             "_radius": DoubleType(),
             "_open": BooleanType(),
             "_entries": ArrayType(self.entry),
+            "_visits": ArrayType(StringType()),
         }
         schema, keys = extended_schema(queries, kept, added), [*self.index.by, "_cell"]
         return apply_in_blocks(queries, self._pages(), keys, search_block, schema, self._block_rows)
 
-    def abroad(self, balls: DataFrame) -> DataFrame:
+    def abroad(self, probes: DataFrame) -> DataFrame:
         """Each query's keys once per other cell that has ``_entries`` within its radius."""
         match, by = self._matcher(), self.index.by
 
@@ -139,17 +153,15 @@ class _Search:
             found = block.select([*by, "row_id"]).append_column("_entries", entries)
             return found.filter(to_vector(entries.value_lengths()) > 0)
 
-        reach = f"_radius / {(1 + self.slack) ** 2}D"
-        past_walls = self.index.cells.with_other_cells(balls, reach)
-        probes = materialize(self.index.within_reach(past_walls, reach))
         schema = extended_schema(probes, [*by, "row_id"], {"_entries": ArrayType(self.entry)})
         keys = [*by, "_cell"]
         return apply_in_blocks(probes, self._pages(), keys, search_block, schema, self._block_rows)
 
     def completed(self, found: DataFrame) -> DataFrame:
         """Improve the neighbours of each open query by those in the cells around its own."""
+        found, summary = materialize_measured(found, ["any(_open AND _visits IS NULL) AS unlisted"])
         query, near_a_wall = [*self.index.by, "row_id"], found.where("_open")
-        offers = self.abroad(project(near_a_wall, *query, "features", "_radius", "_cell"))
+        offers = self.abroad(self._probes(near_a_wall, summary.unlisted))
         # However many cells answer, the k best entries are in the k lists that start best.
         nearest = first_rows(offers, query, "_entries[0].distance2, _entries[0].row_id", self.k)
         others = aggregate(nearest, query, "flatten(collect_list(_entries)) AS _others")
@@ -162,6 +174,17 @@ class _Search:
         )
         return found.where("NOT _open").unionByName(improved)
 
+    def _probes(self, balls: DataFrame, any_unlisted: bool) -> DataFrame:
+        """Each query once per other ``_cell`` within its reach, be it listed or found by joins."""
+        ball = [*self.index.by, "row_id", "features", "_radius"]
+        listed = balls.selectExpr(*quoted(ball), "explode(_visits) AS _cell")
+        if not any_unlisted:
+            return listed
+        reach = f"_radius / {(1 + self.slack) ** 2}D"
+        unlisted = project(balls.where("_visits IS NULL"), *ball, "_cell")
+        past_walls = self.index.cells.with_other_cells(unlisted, reach)
+        return listed.unionByName(materialize(self.index.within_reach(past_walls, reach)))
+
     @property
     def _block_rows(self) -> int:
         return max(1, BLOCK_NUMBERS // (self.index.width + 2 * self.k))

@@ -8,17 +8,18 @@ exactly, feature by feature, so that ties are real ties. All distances here are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
+from separatrix.operators.neighbours.sieve import SINGLE_RANGE, Candidates, Sieve, Targets
 from separatrix.operators.neighbours.trees import Node, Tree, leaf_rows
 
 # Covers the rounding error of distances taken from matrix products and of distances to leaves.
 _ROUNDING = 1e-9
 
-# Single precision halves the cost of the products. It is used for squared lengths in this range,
-# where it neither overflows nor underflows, if its error stays below this share of a usual radius.
-_SINGLE_RANGE = (1e-20, 1e20)
+# Single precision halves the cost of the products. It is used where its error stays below this
+# share of a usual radius.
 _SINGLE_BLUR = 0.01
 
 # Candidates are thinned out to each query's best whenever this many have piled up.
@@ -41,6 +42,7 @@ class Cell:
         tree = tree or Tree.grow(points, k)
         self.points, self.k, self.leaf_rows = points, k, leaf_rows(points.shape[1], k)
         self.order, self.root = tree.order, tree.root(points)
+        self._prepared: dict[int, Targets] = {}
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray, slack: float = 0.0) -> Matches:
         """Each query's k nearest rows within its radius, sorted by query and then by nearness.
@@ -72,20 +74,42 @@ class Cell:
         best = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         pending, n_pending = [], 0
         blur = _SINGLE_BLUR * np.median(radius) if self.root.halves else 0.0
+        sieve = Sieve.of(queries - self._centre, radius) if blur > 0 else None
         for leaf, visitors in self._leaves_within(queries, reach):
-            rows = self.order[leaf.start : leaf.stop]
-            for askers, products, norms, error in self._tiles(queries, visitors, rows, blur):
-                limit = (radius[askers] + error - norms).astype(products.dtype)
-                hits = np.flatnonzero(~(products > limit[:, None]))
-                asker, row = _split(hits, len(rows))
-                rough = products.take(hits) + norms[asker]
-                pending.append((askers[asker], rows[row], rough, error[asker]))
-                n_pending += len(hits)
+            if sieve and (targets := self._targets(leaf)).error < blur:
+                lots = sieve.candidates(visitors, targets)
+            else:
+                lots = self._close_candidates(queries, visitors, leaf, radius, blur)
+            for candidates in lots:
+                pending.append(candidates)
+                n_pending += len(candidates[0])
                 if n_pending > _PENDING_CANDIDATES:
                     best = self._keep_best(queries, best, pending, radius)
+                    sieve = sieve and Sieve.of(queries - self._centre, radius)
                     pending, n_pending = [], 0
         return self._keep_best(queries, best, pending, radius)
 
+    @cached_property
+    def _centre(self) -> np.ndarray:
+        return np.median(self.points[:: len(self.points) // 256 + 1], axis=0)
+
+    def _targets(self, leaf: Node) -> Targets:
+        if leaf.start not in self._prepared:
+            rows = self.order[leaf.start : leaf.stop]
+            self._prepared[leaf.start] = Targets.of(rows, self.points[rows] - self._centre)
+        return self._prepared[leaf.start]
+
+    def _close_candidates(
+        self, queries: np.ndarray, visitors: np.ndarray, leaf: Node, radius: np.ndarray, blur: float
+    ) -> Iterator[Candidates]:
+        """As a ``Sieve`` gives them, but measured from a leaf too far from the centre for one."""
+        rows = self.order[leaf.start : leaf.stop]
+        for askers, products, norms, error in self._tiles(queries, visitors, rows, blur):
+            limit = (radius[askers] + error - norms).astype(products.dtype)
+            hits = np.flatnonzero(~(products > limit[:, None]))
+            asker, row = _split(hits, len(rows))
+            yield askers[asker], rows[row], products.take(hits) + norms[asker], error[asker]
+
     def _own_leaves(self, queries: np.ndarray) -> Iterator[tuple[Node, np.ndarray]]:
         """Each leaf with the queries that belong to it, neighbouring leaves one after another."""
         pending = [(self.root, np.arange(len(queries)))]
@@ -117,7 +141,7 @@ class Cell:
         self, queries: np.ndarray, reach: np.ndarray
     ) -> Iterator[tuple[Node, np.ndarray]]:
         """Each leaf with the queries that belong to it or lie within ``reach`` of its box."""
-        everyone = np.arange(len(queries))
+        everyone, columns = np.arange(len(queries)), np.ascontiguousarray(queries.T)
         outside = ((queries - queries.clip(self.root.low, self.root.high)) ** 2).sum(axis=1)
         pending = [(self.root, everyone, outside, np.ones(len(queries), bool))]
         while pending:
@@ -125,12 +149,12 @@ class Cell:
             if not node.halves:
                 yield node, visitors
                 continue
-            values = queries[visitors, node.feature]
+            values, limit = columns[node.feature].take(visitors), reach.take(visitors)
             other_features = distance - node.gap(node.feature, values)
             for half, side in zip(node.halves, (values <= node.cut, values > node.cut)):
                 closer, home = other_features + half.gap(node.feature, values), at_home & side
-                goes = home | ~(closer > reach[visitors])
-                if goes.any():
+                (goes,) = (home | ~(closer > limit)).nonzero()
+                if len(goes):
                     pending.append((half, visitors[goes], closer[goes], home[goes]))
 
     def _tiles(
@@ -145,14 +169,14 @@ class Cell:
         target_norms = np.vecdot(targets, targets)
         factors, spread = np.vstack([-2 * targets.T, target_norms]), target_norms.max()
         single_rounding = 2 * (len(factors) + 2) * float(np.finfo(np.float32).eps)
-        may_blur = _SINGLE_RANGE[0] < spread and single_rounding * spread < blur
+        may_blur = SINGLE_RANGE[0] < spread and single_rounding * spread < blur
         step = max(1, _TILE // len(rows))
         for first in range(0, len(visitors), step):
             askers = visitors[first : first + step]
             offsets = queries.take(askers, axis=0)
             offsets -= centre
             norms = np.vecdot(offsets, offsets)
-            single = may_blur and norms.max() + spread < _SINGLE_RANGE[1]
+            single = may_blur and norms.max() + spread < SINGLE_RANGE[1]
             dtype, rounding = (np.float32, single_rounding) if single else (np.float64, _ROUNDING)
             sources = np.empty((len(askers), len(factors)), dtype)
             sources[:, :-1], sources[:, -1] = offsets, 1
@@ -163,7 +187,7 @@ class Cell:
         self,
         queries: np.ndarray,
         best: Matches,
-        pending: list[tuple[np.ndarray, ...]],
+        pending: list[Candidates],
         radius: np.ndarray,
     ) -> Matches:
         """Merge candidates into the best matches so far, and tighten ``radius`` in place."""

@@ -24,7 +24,8 @@ def index_accounts(
     spark: SparkSession, data_dir: str, index_dir: str, max_k: int = 22
 ) -> DataFrame:
     """Save the accounts whose plan is known as a neighbour ``index``, and list its cells."""
-    index = NeighbourIndex.build(read_profiles(spark, data_dir).labelled(), max_k)
+    # Every level of cells takes two passes over the rows, so their vectors are decoded only once.
+    index = NeighbourIndex.build(read_profiles(spark, data_dir).labelled().materialized(), max_k)
     index.save(TableStore(spark, index_dir), "index")
     return index.extents().select("cell", "n_rows", "radius")
 
